@@ -1,0 +1,304 @@
+"""Decision trees, forests and boosted trees, trained by Spark ML on pre-aggregated rows.
+
+Spark ML only ever splits between bins, and reads its input once per level of every boosted tree.
+Rows that share all their bins are therefore merged first into one weighted cell, which leaves each
+split's gain as it was. With few features the cells stop growing with the table, so hundreds of
+training passes cost about as much as one scan.
+"""
+
+import math
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
+from functools import cached_property, partial
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Transformer, classification, regression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ogive.functions.sql import array, bounds_below, columns, constant, literal, number
+from ogive.models.target import Target
+from ogive.operators.encoding import Encoder, summarize_samples
+from ogive.operators.sampling import Samples
+from ogive.session import checkpoint, concurrently, shared_folder, task_rows
+from ogive.sources.files import Folder
+
+BINS = 32
+
+# Spark ML's limit, which stands in for a tree of unlimited depth.
+MAX_DEPTH = 30
+
+_MODEL_TYPES = {
+    model.__name__: model
+    for model in (
+        regression.DecisionTreeRegressionModel,
+        regression.RandomForestRegressionModel,
+        regression.GBTRegressionModel,
+        classification.DecisionTreeClassificationModel,
+        classification.RandomForestClassificationModel,
+        classification.GBTClassificationModel,
+    )
+}
+
+Helpers = dict[str, Callable[[DataFrame], DataFrame]]
+
+
+@dataclass(frozen=True)
+class Cells:
+    """One sample's ``features``, ``label`` and ``weight`` per cell. ``edges`` are each number's upper bin limits."""
+
+    table: DataFrame
+    edges: Sequence[Sequence[float]]
+    rows: float
+    target: Target
+    seed: int
+
+    def settings(self, depth: int | None, min_leaf: int = 1) -> dict:
+        """The Spark ML parameters that all tree learners share."""
+        return {
+            "maxDepth": 0 if 2 * min_leaf > self.rows else min(depth or MAX_DEPTH, MAX_DEPTH),
+            "minWeightFractionPerNode": min((min_leaf - 0.5) / self.rows, 0.499) if min_leaf > 1 else 0.0,
+            "maxBins": BINS + 1,
+            "weightCol": "weight",
+            "seed": self.seed,
+        }
+
+
+def aggregate_cells(
+    rows: DataFrame, target: Target, encoders: Sequence[Encoder], samples: Samples, seed: int
+) -> list[Cells]:
+    """Bin each sample's numbers at its own exact quantiles, and merge the rows of each cell."""
+    values = [number(feature.name) for feature in encoders[0].numbers]
+    summaries = summarize_samples(rows, values, samples, [Fraction(i, BINS) for i in range(BINS)])
+
+    def cells_of(sample: int) -> Cells:
+        edges = [sorted(set(summary.quantiles) - {None, summary.maximum}) for summary in summaries[sample]]
+        binned = rows.selectExpr(
+            f"{_bins(encoders[sample], edges)} AS bins", f"{target.label} AS y", f"{samples.weights}[{sample}] AS w"
+        )
+        # Rounding the mean to single precision hides the order of summation, so that reruns split alike.
+        merged = checkpoint(
+            binned.where("w > 0")
+            .groupBy("bins", *(["y"] if target.has_many_classes else []))
+            .agg(*columns("DOUBLE(sum(w)) AS weight", f"DOUBLE({'' if target.classes else 'FLOAT'}(sum(w * y) / sum(w))) AS label"))
+        )
+        count, weight = merged.selectExpr("count(*)", "sum(weight)").first()
+        arranged = merged.repartition(math.ceil(count / task_rows(rows.sparkSession)), "bins")
+        table = arranged.sortWithinPartitions("bins", "label").select(array_to_vector("bins").alias("features"), "label", "weight")
+        return Cells(checkpoint(table), edges, weight, target, seed)
+
+    return concurrently(*(partial(cells_of, sample) for sample in range(samples.count)))
+
+
+@dataclass(frozen=True)
+class SingleTree:
+    """A grown tree, cut back below ``depth`` and at nodes of fewer than ``min_split`` rows."""
+
+    model: Transformer
+    grown: pd.DataFrame
+    edges: Sequence[Sequence[float]]
+    depth: int | None = None
+    min_split: int = 2
+
+    @cached_property
+    def nodes(self) -> pd.DataFrame:
+        """The grown nodes in preorder. ``stop`` is the node at which rows bound for each one really stop.
+
+        ``node_id`` is 1 at the root, and 2i and 2i+1 for the children of i.
+        """
+        node_id, stop = np.ones(len(self.grown), np.int64), np.arange(len(self.grown))
+        splits = np.zeros(len(self.grown), bool)
+        for i, left, right, rows in self.grown.loc[self.grown["left"] >= 0, ["left", "right", "rows"]].itertuples():
+            splits[i] = stop[i] == i and rows >= self.min_split and node_id[i] < 2 ** (self.depth or MAX_DEPTH)
+            node_id[left], node_id[right] = 2 * node_id[i], 2 * node_id[i] + 1
+            if not splits[i]:
+                stop[left] = stop[right] = stop[i]
+        return self.grown.assign(node_id=node_id, stop=stop, splits=splits)
+
+    def helpers(self, encoder: Encoder) -> Helpers:
+        """The number of the grown leaf that each row reaches, as a column."""
+        return _helpers(encoder, self.edges, [self.model], "leafCol")
+
+    def estimate(self, encoder: Encoder) -> str:
+        """SQL for the mean outcome, or the class shares, of the row's node."""
+        values = self._per_leaf("value")
+        return f"{constant(values, 'array<array<double>>' if values.dtype == object else 'array<double>')}[{self.leaf}]"
+
+    @property
+    def leaf(self) -> str:
+        """SQL for the number of the grown leaf, once the helpers are added."""
+        return f"INT({_output(self.model)})"
+
+    def leaf_node_ids(self) -> list[int]:
+        """For each grown leaf, the ``node_id`` at which its rows stop."""
+        return self._per_leaf("node_id").tolist()
+
+    def importances(self) -> np.ndarray:
+        """Each term's share of the impurity that the splits remove."""
+        used = self.nodes[self.nodes["splits"]]
+        return _shares(np.bincount(used["term"], used["gain"] * used["rows"], self.model.numFeatures))
+
+    def save(self, folder: Folder) -> dict:
+        """Write the Spark ML model."""
+        saved = _save_models(folder, [self.model])
+        return {"models": saved, "edges": self.edges, "depth": self.depth, "min_split": self.min_split}
+
+    @classmethod
+    def load(cls, folder: Folder, saved: dict) -> "SingleTree":
+        """Undo :meth:`save`."""
+        (model,) = _load_models(folder, saved["models"])
+        return cls(model, _read_nodes(folder, model), saved["edges"], saved["depth"], saved["min_split"])
+
+    def _per_leaf(self, column: str) -> np.ndarray:
+        return self.nodes[column].to_numpy()[self.nodes.loc[self.nodes["left"] < 0, "stop"]]
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """Forests that are averaged by their ``shares``, or, without shares, one boosted model per class."""
+
+    models: Sequence[Transformer]
+    edges: Sequence[Sequence[float]]
+    shares: Sequence[float] | None
+
+    def helpers(self, encoder: Encoder) -> Helpers:
+        """Each model's output as a column."""
+        output = "probabilityCol" if self.models[0].hasParam("probabilityCol") else "predictionCol"
+        return _helpers(encoder, self.edges, self.models, output)
+
+    def estimate(self, encoder: Encoder) -> str:
+        """SQL for the expected value, the positive class's probability, or all classes' probabilities."""
+        outputs = [_output(model) for model in self.models]
+        if self.shares is None:
+            return array(f"{own}[1] / ({' + '.join(f'{other}[1]' for other in outputs)})" for own in outputs)
+
+        def mean(part: str = "") -> str:
+            return " + ".join(f"{literal(share)} * {out}{part}" for share, out in zip(self.shares, outputs, strict=True))
+
+        classes = getattr(self.models[0], "numClasses", 0)
+        return array(mean(f"[{i}]") for i in range(classes)) if classes > 2 else f"({mean('[1]' if classes else '')})"
+
+    def importances(self) -> np.ndarray:
+        """Each term's share of the impurity that the splits remove."""
+        return _shares(np.average([model.featureImportances.toArray() for model in self.models], 0, self.shares))
+
+    def save(self, folder: Folder) -> dict:
+        """Write the Spark ML models."""
+        return {"models": _save_models(folder, self.models), "edges": self.edges, "shares": self.shares}
+
+    @classmethod
+    def load(cls, folder: Folder, saved: dict) -> "TreeEnsemble":
+        """Undo :meth:`save`."""
+        return cls(_load_models(folder, saved["models"]), saved["edges"], saved["shares"])
+
+
+def fit_single_trees(cells: Cells, settings: Sequence[Mapping]) -> list[SingleTree]:
+    """Trees that differ only in ``depth`` and ``min_split``, all cut from one grown tree.
+
+    Two classes are fitted as a regression on 0 and 1. Its variance is half the Gini impurity, so the
+    splits are the same, and Spark ML does not then merge leaves that differ only in probability.
+    """
+    learner = classification.DecisionTreeClassifier if cells.target.has_many_classes else regression.DecisionTreeRegressor
+    deepest = max(own["depth"] or MAX_DEPTH for own in settings)
+    model = learner(**cells.settings(deepest, settings[0]["min_leaf"])).fit(cells.table)
+    spark = cells.table.sparkSession
+    folder = Folder(spark, f"{shared_folder(spark)}/trees/{uuid.uuid4().hex}")
+    _save_models(folder, [model])
+    grown = _read_nodes(folder, model)
+    return [SingleTree(model, grown, cells.edges, own["depth"], own["min_split"]) for own in settings]
+
+
+def fit_forests(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]:
+    """Forests that differ only in ``trees``; a larger one reuses the smaller. Trees resample whole cells."""
+    learner = classification.RandomForestClassifier if cells.target.has_many_classes else regression.RandomForestRegressor
+    ends = sorted({own["trees"] for own in settings})
+    sizes, tried = np.diff([0, *ends]).tolist(), "sqrt" if cells.target.classes else "all"
+    parts = []
+    for i, size in enumerate(sizes):
+        common = replace(cells, seed=cells.seed + i).settings(settings[0]["depth"], settings[0]["min_leaf"])
+        parts.append(learner(numTrees=size, featureSubsetStrategy=tried, **common).fit(cells.table))
+    counts = (ends.index(own["trees"]) + 1 for own in settings)
+    return [TreeEnsemble(parts[:count], cells.edges, _shares(np.array(sizes[:count])).tolist()) for count in counts]
+
+
+def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]:
+    """Boosted models that differ only in ``trees``; a shorter one is the start of the longest."""
+    common = cells.settings(settings[0]["depth"]) | {"maxIter": max(own["trees"] for own in settings)}
+    rate, classes = settings[0]["rate"], range(len(cells.target.classes))
+
+    def against_rest(share: str) -> Transformer:
+        sides = f"stack(2, 1D, weight * {share}, 0D, weight * (1 - {share})) AS (label, weight)"
+        table = cells.table.selectExpr("features", sides).where("weight > 0")
+        return classification.GBTClassifier(stepSize=rate, **common).fit(table)
+
+    if cells.target.has_many_classes:
+        models, shares = concurrently(*(partial(against_rest, f"INT(label = {i})") for i in classes)), None
+    elif classes:
+        models, shares = [against_rest("label")], [1.0]
+    else:
+        # Spark ML's gradient of the squared error is twice the residual.
+        models, shares = [regression.GBTRegressor(stepSize=rate / 2, **common).fit(cells.table)], [1.0]
+    return [TreeEnsemble([_first_trees(m, own["trees"]) for m in models], cells.edges, shares) for own in settings]
+
+
+def _first_trees(model: Transformer, count: int) -> Transformer:
+    """A boosted model of the first trees only, through the constructor that Spark ML offers on the JVM."""
+    if count >= model.getNumTrees:
+        return model
+    whole, jvm = model._java_obj, SparkSession.active()._jvm
+    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
+    return type(model)(getattr(jvm, whole.getClass().getName())(f"{model.uid}_{count}", trees, weights))
+
+
+def _bins(encoder: Encoder, edges: Sequence[Sequence[float]]) -> str:
+    raw = (feature.value for feature in encoder.unscaled().numbers)
+    bins = [bounds_below([literal(edge) for edge in own], value) for own, value in zip(edges, raw, strict=True)]
+    return encoder.with_indicators(bins, [category.index for category in encoder.categories])
+
+
+def _output(model: Transformer) -> str:
+    return f"_output_{id(model)}"
+
+
+def _helpers(encoder: Encoder, edges: Sequence, models: Sequence[Transformer], output: str) -> Helpers:
+    vector = f"_bins_{id(edges)}"
+
+    def apply(model: Transformer, df: DataFrame) -> DataFrame:
+        unused = {name: "" for name in ("predictionCol", "rawPredictionCol", "probabilityCol") if model.hasParam(name)}
+        names = unused | {"featuresCol": vector, output: _output(model)}
+        df = model.transform(df, {model.getParam(name): column for name, column in names.items()})
+        return df.withColumn(_output(model), vector_to_array(_output(model))) if output == "probabilityCol" else df
+
+    binned = {vector: lambda df: df.withColumn(vector, array_to_vector(F.expr(_bins(encoder, edges))))}
+    return binned | {_output(model): partial(apply, model) for model in models}
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / (amounts.sum() or 1.0)
+
+
+def _save_models(folder: Folder, models: Sequence[Transformer]) -> list[str]:
+    for i, model in enumerate(models):
+        model.save((folder / f"model{i}").path)
+    return [type(model).__name__ for model in models]
+
+
+def _load_models(folder: Folder, types: Sequence[str]) -> list[Transformer]:
+    return [_MODEL_TYPES[name].load((folder / f"model{i}").path) for i, name in enumerate(types)]
+
+
+def _read_nodes(folder: Folder, model: Transformer) -> pd.DataFrame:
+    """The node table of a saved tree, which the Python API of Spark ML does not expose otherwise."""
+    rows, value = "impurityStats[0]", "prediction"
+    if model.hasParam("probabilityCol"):
+        rows = "aggregate(impurityStats, 0D, (total, count) -> total + count)"
+        value = f"transform(impurityStats, count -> count / {rows})"
+    nodes = folder.spark.read.parquet((folder / "model0" / "data").path).selectExpr(
+        *("id", "leftChild AS left", "rightChild AS right", "gain", f"{rows} AS rows", f"{value} AS value"),
+        *("split.featureIndex AS term", "get(split.leftCategoriesOrThreshold, 0) AS bin"),
+    )
+    return nodes.toArrow().sort_by("id").to_pandas()

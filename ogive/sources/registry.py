@@ -1,0 +1,90 @@
+"""The registry of run records, and the store of the fitted models that belong to them."""
+
+import re
+import uuid
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ogive.models.model import DESCRIPTION_FILE, Model
+from ogive.models.runs import Run
+from ogive.session import concurrently
+from ogive.sources.files import Folder
+from ogive.sources.outputs import StoredTable
+from ogive.sources.tables import small_table
+from ogive.validation import require
+
+NO_FILTER = "All"
+
+_METRICS = "array<struct<scale:string, name:string, value:double>>"
+RUN_SCHEMA = f"""
+    run_id string, workspace_id bigint, created_at timestamp_ntz, task_type string, model_family string,
+    model_name string, target string, features array<string>,
+    split_config struct<test_size:double, random_state:int, rows_used:bigint, cv_folds:int>,
+    preprocessing struct<positive_class:string, threshold:double, classes:array<string>, reference_class:string>,
+    tuning struct<search_type:string, scoring:string, best_cv_score:double, runtime_seconds:double>,
+    statistical_summary array<struct<name:string, value:double>>, train_metrics {_METRICS}, test_metrics {_METRICS},
+    coefficients array<struct<term:string, estimate:double, odds_ratio:double>>,
+    importances array<struct<feature:string, importance:double, importance_type:string>>, notes string
+"""
+
+_REMOVED = "_REMOVED"
+
+
+class ModelStore:
+    """Fitted models under their run ids. Removing one withdraws it and leaves its files alone."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def save(self, model: Model, run_id: str | None = None) -> str:
+        """Store a model and return its run id, which is made up if none is given."""
+        run_id = str(uuid.uuid4()) if run_id is None else run_id
+        model.save(self._home(run_id), run_id)
+        return run_id
+
+    def load(self, run_id: str) -> Model:
+        """The model of a run."""
+        if self._home(run_id).has(_REMOVED):
+            raise FileNotFoundError(f"The model of run {run_id} was removed.")
+        return Model.load(self._home(run_id), run_id)
+
+    def run_ids(self) -> list[str]:
+        """The runs that have a usable model."""
+        homes = {run_id: self._home(run_id) for run_id in self.folder.names()}
+        return [run_id for run_id, home in homes.items() if home.has(DESCRIPTION_FILE) and not home.has(_REMOVED)]
+
+    def remove(self, *run_ids: str) -> None:
+        """Withdraw the models of these runs, if they have any. Pass all :meth:`run_ids` to clear the store."""
+        for run_id in set(run_ids) & set(self.run_ids()):
+            self._home(run_id).write_text(_REMOVED, "")
+
+    def _home(self, run_id: str) -> Folder:
+        require(re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id), f"Not a usable run id: {run_id!r}.")
+        return self.folder / run_id
+
+
+class Registry:
+    """Run records of every kind of model in one layout, which the comparison tables read."""
+
+    def __init__(self, folder: Folder, model_folder: Folder | None = None):
+        self._table = StoredTable(folder / "model_runs")
+        self.models = ModelStore(model_folder or folder / "models")
+
+    def record(self, runs: Sequence[Run], workspace_id: int = 0) -> None:
+        """Save the runs' models and then append their records, so that no record lacks its model."""
+        concurrently(*(partial(self.models.save, run.model, run.run_id) for run in runs))
+        self.append(small_table(self._table.folder.spark, [run.record(workspace_id) for run in runs], RUN_SCHEMA))
+
+    def append(self, records: DataFrame) -> None:
+        """Add the records whose run is not registered yet."""
+        self._table.append_new(records, ["run_id"])
+
+    def runs(self, task_type: str = NO_FILTER, target: str = NO_FILTER, model_family: str = NO_FILTER) -> DataFrame:
+        """The stored records that match each given value exactly."""
+        records = self._table.all_parts()
+        for column, wanted in {"task_type": task_type, "target": target, "model_family": model_family}.items():
+            records = records if wanted == NO_FILTER else records.where(F.col(column) == wanted)
+        return records

@@ -1,0 +1,43 @@
+"""Input tables, and small tables made from computed statistics."""
+
+import math
+from collections.abc import Iterable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+ROW_ID = "row_id"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the named table lies in a data folder."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named Parquet file or folder of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, such as one per model term, given as tuples or dicts.
+
+    NaN becomes null, and keys that the schema lacks are ignored. The rows are handed over through
+    Arrow, so reading the table starts no Python task.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(_plain(records), to_arrow_schema(struct)), struct)
+
+
+def _plain(value: object) -> object:
+    if isinstance(value, np.generic | np.ndarray):
+        value = value.tolist()
+    if isinstance(value, Mapping):
+        return {key: _plain(item) for key, item in value.items()}
+    if isinstance(value, list | tuple):
+        return [_plain(item) for item in value]
+    return None if isinstance(value, float) and math.isnan(value) else value
