@@ -250,7 +250,7 @@ def _first_trees(model: Transformer, count: int) -> Transformer:
     if count >= model.getNumTrees:
         return model
     whole, jvm = model._java_obj, SparkSession.active()._jvm
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
     return type(model)(getattr(jvm, whole.getClass().getName())(f"{model.uid}_{count}", trees, weights))
 
 

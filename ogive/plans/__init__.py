@@ -4,3 +4,30 @@ Every job takes ``(spark, data_dir)`` and returns its main result. Jobs that als
 or logs take an ``output_dir``; without one they use a fresh folder under ``spark.checkpoint.dir``.
 A ``.sql`` file beside a job states the same result in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def statement(job: Job) -> str | None:
+    """The DuckDB statement that gives the job's result over views named like the tables, if there is one."""
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -1,0 +1,39 @@
+"""Compare tables regardless of row order, and run DuckDB statements over a data folder."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+
+
+def run_statement(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement over views of the folder's tables."""
+    with duckdb.connect() as connection:
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
+        return pa.table(connection.sql(sql))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+    """Demand the same columns and the same rows, with doubles equal up to the tolerance."""
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    for left, right in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+        assert all(_close(left[name], right[name], tolerance) for name in left), f"{left} != {right}"
+
+
+def _sorted_rows(table: pa.Table) -> list[dict]:
+    inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+
+    def order(row: dict) -> tuple:
+        return repr([value for name, value in row.items() if name not in inexact]), [row[name] or 0 for name in inexact]
+
+    return sorted(table.to_pylist(), key=order)
+
+
+def _close(left: object, right: object, tolerance: float) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+    return type(left) is type(right) and left == right
