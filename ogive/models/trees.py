@@ -9,7 +9,7 @@ training passes cost about as much as one scan.
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
 
@@ -24,13 +24,18 @@ from ogive.functions.sql import array, bounds_below, columns, constant, literal,
 from ogive.models.target import Target
 from ogive.operators.encoding import Encoder, summarize_samples
 from ogive.operators.sampling import Samples
-from ogive.session import checkpoint, concurrently, shared_folder, task_rows
+from ogive.session import checkpoint, checkpoint_measuring, concurrently, shared_folder, task_rows
 from ogive.sources.files import Folder
 
 BINS = 32
 
 # Spark ML's limit, which stands in for a tree of unlimited depth.
 MAX_DEPTH = 30
+# Deeper trees remember each cell's node, instead of being sent to the tasks again for every level.
+SHALLOW_DEPTH = 6
+# Starting a task, and sending off one node's histogram, cost about as much as reading this many cells.
+TASK_START_CELLS = 1024
+NODE_CELLS = 16
 
 _MODEL_TYPES = {
     model.__name__: model
@@ -49,24 +54,38 @@ Helpers = dict[str, Callable[[DataFrame], DataFrame]]
 
 @dataclass(frozen=True)
 class Cells:
-    """One sample's ``features``, ``label`` and ``weight`` per cell. ``edges`` are each number's upper bin limits."""
+    """One sample's ``bins``, ``label`` and ``weight`` per cell. ``edges`` are each number's upper bin limits."""
 
     table: DataFrame
     edges: Sequence[Sequence[float]]
+    count: int
     rows: float
     target: Target
     seed: int
 
     def settings(self, depth: int | None, min_leaf: int = 1) -> dict:
         """The Spark ML parameters that all tree learners share."""
+        depth = 0 if 2 * min_leaf > self.rows else min(depth or MAX_DEPTH, MAX_DEPTH)
         return {
-            "maxDepth": 0 if 2 * min_leaf > self.rows else min(depth or MAX_DEPTH, MAX_DEPTH),
+            "maxDepth": depth,
             "minWeightFractionPerNode": min((min_leaf - 0.5) / self.rows, 0.499) if min_leaf > 1 else 0.0,
             "maxBins": BINS + 1,
+            "cacheNodeIds": depth > SHALLOW_DEPTH,
             "weightCol": "weight",
             "seed": self.seed,
         }
 
+    def arranged(self, depth: int | None) -> DataFrame:
+        """The cells as Spark ML's input, in an order that repeats from run to run.
+
+        Every level of a tree is a job, whose tasks each cost a start and a histogram per node. A task
+        therefore gets enough cells to outweigh both.
+        """
+        per_task = max(math.sqrt(TASK_START_CELLS * self.count), NODE_CELLS << (depth or MAX_DEPTH))
+        tasks = math.ceil(self.count / min(per_task, task_rows(self.table.sparkSession)))
+        ordered = self.table.repartition(tasks, "bins").sortWithinPartitions("bins", "label")
+        return checkpoint(ordered.select(array_to_vector("bins").alias("features"), "label", "weight"))
+
 
 def aggregate_cells(
     rows: DataFrame, target: Target, encoders: Sequence[Encoder], samples: Samples, seed: int
@@ -74,22 +93,21 @@ def aggregate_cells(
     """Bin each sample's numbers at its own exact quantiles, and merge the rows of each cell."""
     values = [number(feature.name) for feature in encoders[0].numbers]
     summaries = summarize_samples(rows, values, samples, [Fraction(i, BINS) for i in range(BINS)])
+    # Rounding a mean to single precision hides the order of summation, so that reruns split alike.
+    label = "sum(w * y) / sum(w)" if target.classes else "DOUBLE(FLOAT(sum(w * y) / sum(w)))"
 
     def cells_of(sample: int) -> Cells:
         edges = [sorted(set(summary.quantiles) - {None, summary.maximum}) for summary in summaries[sample]]
         binned = rows.selectExpr(
             f"{_bins(encoders[sample], edges)} AS bins", f"{target.label} AS y", f"{samples.weights}[{sample}] AS w"
         )
-        # Rounding the mean to single precision hides the order of summation, so that reruns split alike.
-        merged = checkpoint(
+        merged = (
             binned.where("w > 0")
             .groupBy("bins", *(["y"] if target.has_many_classes else []))
-            .agg(*columns("DOUBLE(sum(w)) AS weight", f"DOUBLE({'' if target.classes else 'FLOAT'}(sum(w * y) / sum(w))) AS label"))
+            .agg(*columns("DOUBLE(sum(w)) AS weight", f"{label} AS label"))
         )
-        count, weight = merged.selectExpr("count(*)", "sum(weight)").first()
-        arranged = merged.repartition(math.ceil(count / task_rows(rows.sparkSession)), "bins")
-        table = arranged.sortWithinPartitions("bins", "label").select(array_to_vector("bins").alias("features"), "label", "weight")
-        return Cells(checkpoint(table), edges, weight, target, seed)
+        table, count, weight = checkpoint_measuring(merged, "count(*)", "sum(weight)")
+        return Cells(table, edges, count, weight, target, seed)
 
     return concurrently(*(partial(cells_of, sample) for sample in range(samples.count)))
 
@@ -204,7 +222,7 @@ def fit_single_trees(cells: Cells, settings: Sequence[Mapping]) -> list[SingleTr
     """
     learner = classification.DecisionTreeClassifier if cells.target.has_many_classes else regression.DecisionTreeRegressor
     deepest = max(own["depth"] or MAX_DEPTH for own in settings)
-    model = learner(**cells.settings(deepest, settings[0]["min_leaf"])).fit(cells.table)
+    model = learner(**cells.settings(deepest, settings[0]["min_leaf"])).fit(cells.arranged(deepest))
     spark = cells.table.sparkSession
     folder = Folder(spark, f"{shared_folder(spark)}/trees/{uuid.uuid4().hex}")
     _save_models(folder, [model])
@@ -217,10 +235,9 @@ def fit_forests(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
     learner = classification.RandomForestClassifier if cells.target.has_many_classes else regression.RandomForestRegressor
     ends = sorted({own["trees"] for own in settings})
     sizes, tried = np.diff([0, *ends]).tolist(), "sqrt" if cells.target.classes else "all"
-    parts = []
-    for i, size in enumerate(sizes):
-        common = replace(cells, seed=cells.seed + i).settings(settings[0]["depth"], settings[0]["min_leaf"])
-        parts.append(learner(numTrees=size, featureSubsetStrategy=tried, **common).fit(cells.table))
+    depth, min_leaf = settings[0]["depth"], settings[0]["min_leaf"]
+    common, table = cells.settings(depth, min_leaf) | {"featureSubsetStrategy": tried}, cells.arranged(depth)
+    parts = [learner(numTrees=size, **common).setSeed(cells.seed + i).fit(table) for i, size in enumerate(sizes)]
     counts = (ends.index(own["trees"]) + 1 for own in settings)
     return [TreeEnsemble(parts[:count], cells.edges, _shares(np.array(sizes[:count])).tolist()) for count in counts]
 
@@ -229,11 +246,12 @@ def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
     """Boosted models that differ only in ``trees``; a shorter one is the start of the longest."""
     common = cells.settings(settings[0]["depth"]) | {"maxIter": max(own["trees"] for own in settings)}
     rate, classes = settings[0]["rate"], range(len(cells.target.classes))
+    table = cells.arranged(settings[0]["depth"])
 
     def against_rest(share: str) -> Transformer:
         sides = f"stack(2, 1D, weight * {share}, 0D, weight * (1 - {share})) AS (label, weight)"
-        table = cells.table.selectExpr("features", sides).where("weight > 0")
-        return classification.GBTClassifier(stepSize=rate, **common).fit(table)
+        two_classes = table.selectExpr("features", sides).where("weight > 0")
+        return classification.GBTClassifier(stepSize=rate, **common).fit(checkpoint(two_classes))
 
     if cells.target.has_many_classes:
         models, shares = concurrently(*(partial(against_rest, f"INT(label = {i})") for i in classes)), None
@@ -241,7 +259,7 @@ def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
         models, shares = [against_rest("label")], [1.0]
     else:
         # Spark ML's gradient of the squared error is twice the residual.
-        models, shares = [regression.GBTRegressor(stepSize=rate / 2, **common).fit(cells.table)], [1.0]
+        models, shares = [regression.GBTRegressor(stepSize=rate / 2, **common).fit(table)], [1.0]
     return [TreeEnsemble([_first_trees(m, own["trees"]) for m in models], cells.edges, shares) for own in settings]
 
 

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.ogive.taskRows"
 DEFAULT_TASK_ROWS = 250_000
@@ -25,6 +26,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("ogive").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -51,6 +53,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_measuring(df: DataFrame, *aggregates: str) -> tuple:
+    """The :func:`checkpoint` of ``df``, followed by the values of SQL aggregates that are taken on the way."""
+    observation, names = Observation(), [f"measure{i}" for i in range(len(aggregates))]
+    measures = (F.expr(sql).alias(name) for sql, name in zip(aggregates, names, strict=True))
+    stored, values = checkpoint(df.observe(observation, *measures)), observation.get
+    return stored, *(values[name] for name in names)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several passes read it. Lost blocks are recomputed."""

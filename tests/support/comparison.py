@@ -4,6 +4,8 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -23,6 +25,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         assert all(_close(left[name], right[name], tolerance) for name in left), f"{left} != {right}"
 
 
+def assert_close(actual: object, expected: object, tolerance: float = 1e-7) -> None:
+    """Demand numbers that are equal up to a relative tolerance, and missing in the same places."""
+    np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), tolerance, tolerance / 100)
+
+
+def assert_columns(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-7) -> None:
+    """Demand the same keys, and under each key the expected value in every expected numeric column."""
+    assert sorted(actual.index) == sorted(expected.index)
+    for name in expected:
+        assert_close(actual.loc[expected.index, name], expected[name], tolerance)
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
 
