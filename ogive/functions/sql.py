@@ -63,8 +63,8 @@ def array(expressions: Iterable[str]) -> str:
 
 def constant(value: object, data_type: str = "array<double>") -> str:
     """Nested lists and dicts as one constant, which the optimizer folds before any row is read."""
-    text = json.dumps(value, default=lambda item: item.tolist())
-    return f"from_json({literal(text)}, '{data_type}')"
+    text = json.dumps(value, default=lambda item: item.tolist() if hasattr(item, "tolist") else str(item))
+    return f"from_json({literal(text)}, {literal(data_type)})"
 
 
 def one_of(expression: str, values: Iterable[object]) -> str:
@@ -122,6 +122,14 @@ def dot(vector: str, weights: Sequence[float]) -> str:
     return "(" + " + ".join(f"{vector}[{i}] * {literal(float(w))}" for i, w in enumerate(weights)) + ")"
 
 
+def distance(left: str, right: str, dimensions: int) -> str:
+    """The Euclidean distance between two array columns."""
+    if dimensions > MAX_INLINE_TERMS:
+        squares = f"zip_with({left}, {right}, (_a, _b) -> (_a - _b) * (_a - _b))"
+        return f"sqrt(aggregate({squares}, 0D, (_sum, _square) -> _sum + _square))"
+    return "sqrt(" + " + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(dimensions)) + ")"
+
+
 def bounds_below(bounds: Sequence[str], key: str) -> str:
     """How many of the ascending constant ``bounds`` lie strictly below ``key``, by binary search."""
     if len(bounds) > MAX_INLINE_TERMS:

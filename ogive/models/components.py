@@ -13,7 +13,7 @@ from ogive.operators.encoding import Encoder, NumberInput
 from ogive.operators.pca import PrincipalComponents
 from ogive.operators.sampling import Samples, Split, with_split
 from ogive.session import concurrently
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 
 
 def component_regressions(df: DataFrame, target: Target, features: Sequence[str], split: Split = Split()) -> DataFrame:

@@ -19,7 +19,7 @@ from ogive.operators.encoding import Preprocessing, learn_encoders
 from ogive.operators.ordering import running_totals
 from ogive.operators.readiness import MANY_ZEROS_SHARE
 from ogive.session import checkpoint
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require
 
 # The limits above which a diagnostic is flagged.

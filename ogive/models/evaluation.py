@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import literal, rows_of
 from ogive.models.model import Model, with_estimates
-from ogive.models.target import BINARY, COUNT, ORDINAL, LabelFacts, Target
+from ogive.models.target import LabelFacts, Target
 from ogive.operators import metrics
 from ogive.operators.sampling import Split, with_split
 from ogive.session import cached, checkpoint, concurrently
+from ogive.tasks import BINARY, COUNT, ORDINAL
 
 Metrics = dict[str, float]
 

@@ -27,11 +27,11 @@ from ogive.models.model import Model, with_estimates
 from ogive.models.runs import tree_importances
 from ogive.models.selection import CURVE_METRICS, ERROR_METRICS, scoring_metrics
 from ogive.models.trees import SingleTree
-from ogive.operators.encoding import summarize_samples
 from ogive.operators.ordering import number_rows, range_count
+from ogive.operators.quantiles import summarize_samples
 from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, uniform
-from ogive.session import checkpoint, concurrently
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.session import checkpoint, concurrently, spread
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import is_numeric, require
 
 _STEP_TYPE = "struct<node_id:int, term:int, feature:string, threshold:double, direction:string>"
@@ -197,7 +197,7 @@ def _what_if(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]
         require(name in model.encoder.features, f"{name} is not a feature of the model.")
         values = constant([case.get(name) for case in cases], f"array<{_grid_type(rows, name)}>")
         changed[name] = f"coalesce({values}[_case], CAST({quoted(name)} AS {_grid_type(rows, name)}))"
-    copies = rows.selectExpr("*", f"explode({constant(list(range(len(cases))), 'array<int>')}) AS _case")
+    copies = spread(rows).selectExpr("*", f"explode({constant(list(range(len(cases))), 'array<int>')}) AS _case")
     prepared, (estimate,) = with_estimates(with_expressions(copies, changed), [model])
     if model.target.has_many_classes:
         require(of_class in model.target.classes, "Name the class whose probability is to be followed.")

@@ -14,7 +14,7 @@ from ogive.models.training import Spec, Trainer
 from ogive.operators.encoding import UNSCALED, Preprocessing
 from ogive.operators.sampling import DEFAULT_SEED, Samples, bootstrap_weights
 from ogive.session import cached, spread
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 from ogive.validation import require
 
 

@@ -11,7 +11,7 @@ from ogive.operators.encoding import Encoder
 from ogive.operators.neighbours import first_copies, with_neighbours
 from ogive.session import checkpoint
 from ogive.sources.files import Folder
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 
 
 def training_points(rows: DataFrame, encoder: Encoder, neighbours: int, outcomes: list[str], key: str) -> DataFrame:

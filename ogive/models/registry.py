@@ -13,7 +13,7 @@ from ogive.models.runs import Run
 from ogive.session import concurrently
 from ogive.sources.files import Folder
 from ogive.sources.outputs import StoredTable
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 from ogive.validation import require
 
 NO_FILTER = "All"

@@ -15,7 +15,7 @@ from ogive.models.evaluation import Holdout, Metrics, evaluate, measure, score_p
 from ogive.models.linear import LinearPredictor
 from ogive.models.model import Model
 from ogive.models.statistical import Inference, fit_statistical
-from ogive.models.target import BINARY, MULTICLASS, Target
+from ogive.models.target import Target
 from ogive.models.training import Fitted, Spec, Trainer
 from ogive.models.trees import SingleTree, TreeEnsemble
 from ogive.operators.encoding import STANDARDIZED, Preprocessing
@@ -23,6 +23,7 @@ from ogive.operators.metrics import curve_summaries, threshold_curves
 from ogive.operators.sampling import Split
 from ogive.operators.transformations import Outcome, inverse
 from ogive.session import concurrently
+from ogive.tasks import BINARY, MULTICLASS
 
 # Metrics that a record lists under their plain name. All others get a train_ or test_ prefix.
 _UNPREFIXED = ("mean_deviance", "cv_")

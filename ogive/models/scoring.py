@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import NULL_NUMBER, array, first_match, literal, number, one_of, quoted
 from ogive.models.model import Model, with_estimates
-from ogive.models.target import BINARY
+from ogive.tasks import BINARY, DEFAULT_THRESHOLD
 from ogive.validation import require, require_columns
 
-DEFAULT_THRESHOLD = 0.5
-
 
 def request_threshold(requests: DataFrame, model: Model) -> str:
     """SQL for the class threshold: the request's own, else the model's saved one, else one half."""

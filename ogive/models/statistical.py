@@ -20,11 +20,12 @@ from ogive.models.least_squares import information_criteria, ordinary
 from ogive.models.linear import LinearPredictor
 from ogive.models.model import Model
 from ogive.models.newton import Fit, Likelihood, maximize
-from ogive.models.target import BINARY, COUNT, MULTICLASS, ORDINAL, REGRESSION, LabelFacts, Target
+from ogive.models.target import LabelFacts, Target
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.encoding import TREATMENT_CODED, Encoder, learn_encoders
 from ogive.session import concurrently
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.tables import ROW_ID, small_table
+from ogive.tasks import BINARY, COUNT, MULTICLASS, ORDINAL, REGRESSION
 from ogive.validation import require
 
 CONFIDENCE = 0.95

@@ -7,15 +7,10 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import array, columns, first_match, is_present, literal, number, one_of, quoted
 from ogive.operators.cleaning import complete_cases
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
+from ogive.tasks import BINARY, CLASS_TASKS, COUNT, MULTICLASS, NUMERIC_TASKS, ORDINAL, REGRESSION
 from ogive.validation import require, require_columns, require_numeric
 
-REGRESSION = "regression"
-COUNT = "count_regression"
-BINARY = "binary_classification"
-MULTICLASS = "multiclass_classification"
-ORDINAL = "ordinal_classification"
-
 MIN_ROWS = 3
 MAX_CLASSES = 100
 
@@ -39,7 +34,7 @@ class Target:
     classes: Sequence = ()
 
     def __post_init__(self):
-        require(self.task in (REGRESSION, COUNT, BINARY, MULTICLASS, ORDINAL), f"Unknown task type {self.task}.")
+        require(self.task in (*NUMERIC_TASKS, *CLASS_TASKS), f"Unknown task type {self.task}.")
         require(len(set(self.classes)) == len(self.classes), "A class is listed twice.")
         require(self.task != BINARY or len(self.classes) == 2, f"{self.name} must have exactly two classes.")
         require(not self.has_many_classes or len(self.classes) >= 3, f"{self.name} must have at least three classes.")

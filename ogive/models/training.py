@@ -19,7 +19,7 @@ from ogive.models.target import Target
 from ogive.operators.encoding import STANDARDIZED, Preprocessing, learn_encoders
 from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, MAX_DRAWS, Samples
 from ogive.session import cached, concurrently
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 from ogive.validation import require
 
 # The model families with their default settings. A depth of None means as deep as Spark ML allows.
@@ -144,7 +144,7 @@ class Trainer:
 
     def _memorize(self, specs: list[Spec], sample: int) -> list[Fitted]:
         searched = max(spec.settings["neighbours"] for spec in specs)
-        drawn = self.rows.selectExpr("*", f"posexplode(array_repeat(0, {self.samples.weights}[{sample}])) AS (_draw, _)")
+        drawn = self.rows.selectExpr("*", f"posexplode(array_repeat(0, {self.samples.weight(sample)})) AS (_draw, _)")
         outcome, unique_key = [f"{self.target.label} AS outcome"], f"{quoted(self.key)} * {MAX_DRAWS}L + _draw"
         stored = training_points(drawn, self.encoders[sample], searched, outcome, unique_key)
         predictor = partial(NearestPredictor, stored, searched, class_count=len(self.target.classes))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ogive.functions.sql import array, bounds_below, columns, constant, literal, number
 from ogive.models.target import Target
-from ogive.operators.encoding import Encoder, summarize_samples
+from ogive.operators.encoding import Encoder
+from ogive.operators.quantiles import summarize_samples
 from ogive.operators.sampling import Samples
 from ogive.session import checkpoint, checkpoint_measuring, concurrently, shared_folder, task_rows
 from ogive.sources.files import Folder
@@ -34,7 +35,7 @@ MAX_DEPTH = 30
 # Deeper trees remember each cell's node, instead of being sent to the tasks again for every level.
 SHALLOW_DEPTH = 6
 # Starting a task, and sending off one node's histogram, cost about as much as reading this many cells.
-TASK_START_CELLS = 1024
+TASK_START_CELLS = 8192
 NODE_CELLS = 16
 
 _MODEL_TYPES = {
@@ -99,7 +100,7 @@ def aggregate_cells(
     def cells_of(sample: int) -> Cells:
         edges = [sorted(set(summary.quantiles) - {None, summary.maximum}) for summary in summaries[sample]]
         binned = rows.selectExpr(
-            f"{_bins(encoders[sample], edges)} AS bins", f"{target.label} AS y", f"{samples.weights}[{sample}] AS w"
+            f"{_bins(encoders[sample], edges)} AS bins", f"{target.label} AS y", f"{samples.weight(sample)} AS w"
         )
         merged = (
             binned.where("w > 0")

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from ogive.functions.distributions import chi_square_tail, reported
 from ogive.functions.sql import columns, constant, is_present, literal, number, quoted, rows_of, text
 from ogive.operators.cleaning import complete_cases
+from ogive.operators.describe import describe_columns, describe_groups
 from ogive.operators.joins import lookup
-from ogive.operators.quantiles import describe
-from ogive.operators.shapes import describe_columns
 from ogive.session import checkpoint, task_rows
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 from ogive.validation import require, require_columns, require_numeric
 
 
 def grouped_summary(df: DataFrame, name: str, by: str) -> DataFrame:
     """Count, mean, exact median, sample deviation and range of a numeric column per level of ``by``."""
     require_numeric(df, [name])
-    described = describe(complete_cases(df, [by, name]).selectExpr(f"{quoted(by)} AS level", f"{number(name)} AS x"), ["level"], "x")
+    values = complete_cases(df, [by, name]).selectExpr(f"{quoted(by)} AS level", f"{number(name)} AS x")
+    described = describe_groups(values, ["level"], "x")
     return described.selectExpr(f"level AS {quoted(by)}", "row_count", "mean", "median", "std", "min", "max")
 
 

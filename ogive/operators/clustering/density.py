@@ -19,7 +19,7 @@ from ogive.operators.joins import lookup
 from ogive.operators.neighbours import first_copies, with_neighbours
 from ogive.operators.ordering import number_rows
 from ogive.session import checkpoint
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 from ogive.validation import require, require_new_columns
 
 NOISE = -1

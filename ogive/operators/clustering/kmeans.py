@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, constant, dot, literal, quoted
+from ogive.functions.sql import array, constant, distance, dot, literal, quoted
 from ogive.operators.batches import as_matrix, reduce_batches
 from ogive.operators.clustering.micro import MICRO_CLUSTERS, Sketch, sketch, squared_distances, with_micro_cluster
 from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
 from ogive.session import cached
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_new_columns
 
 RESTARTS = 20
@@ -46,8 +46,9 @@ def kmeans(
     clusters = sketch(assigned, "_point", len(features), ["_nearest"], key)
     numbers = constant([nearest for (nearest,) in clusters.keys], "array<int>")
     mean = f"{constant(clusters.centres, 'array<array<double>>')}[cluster]"
-    return assigned.selectExpr("*", f"INT(array_position({numbers}, _nearest)) - 1 AS cluster").selectExpr(
-        *map(quoted, df.columns), "cluster", f"{distance('_point', mean)} AS distance"
+    numbered = assigned.selectExpr("*", f"INT(array_position({numbers}, _nearest)) - 1 AS cluster")
+    return numbered.selectExpr("*", f"{mean} AS _mean").selectExpr(
+        *map(quoted, df.columns), "cluster", f"{distance('_point', '_mean', len(features))} AS distance"
     )
 
 
@@ -64,11 +65,6 @@ def elbow(
     return small_table(df.sparkSession, table, "k int, row_count bigint, inertia double")
 
 
-def distance(left: str, right: str) -> str:
-    """SQL for the Euclidean distance between two arrays."""
-    return f"sqrt(aggregate(zip_with({left}, {right}, (_a, _b) -> _a - _b), 0D, (_sum, _gap) -> _sum + _gap * _gap))"
-
-
 def _fit(
     df: DataFrame, point: str, dimensions: int, ks: Sequence[int], tolerance: float, seed: int, key: str
 ) -> list[tuple[np.ndarray, float]]:

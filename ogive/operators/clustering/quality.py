@@ -8,15 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ogive.functions.sql import array, columns, quoted, text
-from ogive.operators.batches import as_matrix, as_numbers
-from ogive.operators.clustering.kmeans import distance
+from ogive.functions.sql import columns, distance, quoted, text
+from ogive.operators.batches import as_matrix
 from ogive.operators.clustering.micro import MICRO_CLUSTERS, Sketch, sketch, squared_distances, with_micro_cluster
+from ogive.operators.describe import describe_columns
 from ogive.operators.encoding import feature_space
-from ogive.operators.joins import lookup
 from ogive.operators.sampling import DEFAULT_SEED
-from ogive.operators.shapes import describe_columns
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_columns, require_new_columns
 
 # Both measures set every cluster against every other, so they hold one summary row for each.
@@ -45,20 +43,11 @@ def quality_scores(df: DataFrame, features: Sequence[str], label: str, scale: bo
     labelled, rows, count = _labelled_points(df, features, label, scale)
     scores = None, None
     if 2 <= count < rows:
-        means = array(f"avg(_point[{i}])" for i in range(len(features)))
-        centres = labelled.groupBy("_label").agg(*columns(f"{means} AS _centre"))
-        points = labelled.groupBy("_label", "_point").count()
-        clusters = (
-            lookup(points, centres, ["_label"], spread_by="_point")
-            .selectExpr("_label", "_centre", "count", f"{distance('_point', '_centre')} AS gap")
-            .groupBy("_label", "_centre")
-            .agg(*columns("sum(count)", *(f"IF(count(*) > 1, sum(count * pow(gap, {k})), 0)" for k in (1, 2))))
-            .toArrow()
-        )
-        centres, (sizes, distances, squares) = as_matrix(clusters[1]), map(as_numbers, clusters.columns[2:])
+        clusters = sketch(labelled, "_point", len(features), ["_label"], "_label")
+        centres, sizes, within = clusters.centres, clusters.sizes, clusters.sizes @ clusters.variances
         between = sizes @ ((centres - sizes @ centres / rows) ** 2).sum(axis=1)
-        ratio = between * (rows - count) / (squares.sum() * (count - 1)) if squares.any() else 1.0
-        scores = _davies_bouldin(centres, distances / sizes), ratio
+        variance_ratio = between * (rows - count) / (within * (count - 1)) if within else 1.0
+        scores = _davies_bouldin(centres, _mean_radii(labelled, clusters)), variance_ratio
     schema = "row_count bigint, cluster_count bigint, davies_bouldin double, calinski_harabasz double"
     return small_table(df.sparkSession, [(rows, count, *scores)], schema)
 
@@ -124,6 +113,16 @@ def _labelled_points(df: DataFrame, features: Sequence[str], label: str, scale:
     return labelled, rows, count
 
 
+def _mean_radii(labelled: DataFrame, clusters: Sketch) -> np.ndarray:
+    """Each cluster's mean distance to its centre."""
+    labels = [label for (label,) in clusters.keys]
+    known = zip(labels, clusters.centres, strict=True)
+    centres = F.broadcast(small_table(labelled.sparkSession, known, "_label string, _centre array<double>"))
+    gap = distance("_point", "_centre", clusters.centres.shape[1])
+    radii = dict(labelled.join(centres, "_label").groupBy("_label").agg(*columns(f"avg({gap})")).collect())
+    return np.array([radii[label] for label in labels]) * (clusters.variances > 0)
+
+
 def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
     worst = []
     for centre, own in zip(centres, spreads, strict=True):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns
 from ogive.operators.joins import lookup
-from ogive.session import checkpoint, task_rows
+from ogive.session import checkpoint, checkpoint_measuring, task_rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,17 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node joins the neighbour that a hash ranks first, which shrinks the graph by a constant
     factor per step. What is left once it fits one task is finished there.
     """
-    edges = checkpoint(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    edges, count = _distinct_edges(edges, "a", "b")
     contractions = []
-    while edges.count() > task_rows(edges.sparkSession):
+    while count > task_rows(edges.sparkSession):
         around = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
         leader = f"min_by(other, xxhash64(other, {len(contractions)})) AS leader"
         leaders = checkpoint(around.groupBy("node").agg(*columns(leader)))
         contractions.append(leaders)
         for end, other in (("a", "b"), ("b", "a")):
             edges = lookup(edges, leaders.toDF(end, f"new_{end}"), [end], spread_by=other)
-        shrunk = edges.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = checkpoint(shrunk.distinct())
+        edges, count = _distinct_edges(edges, "new_a", "new_b")
+
     components = edges.coalesce(1).mapInPandas(_finish, "node long, component long")
     for leaders in reversed(contractions):
         expanded = lookup(leaders, components.toDF("leader", "component"), ["leader"], spread_by="node")
@@ -35,6 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _distinct_edges(edges: DataFrame, a: str, b: str) -> tuple[DataFrame, int]:
+    undirected = edges.where(f"{a} <> {b}").selectExpr(f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b")
+    return checkpoint_measuring(undirected.distinct(), "count(*)")
+
+
 def _finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     frames = list(frames)
     if not frames:

@@ -20,7 +20,7 @@ from ogive.functions.sql import array, columns, constant, literal, quoted, rows_
 from ogive.operators.joins import lookup
 from ogive.operators.ordering import range_index, running_totals
 from ogive.session import checkpoint, concurrently, task_rows
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_columns
 
 HIGH_CORRELATION = 0.8

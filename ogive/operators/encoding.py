@@ -23,10 +23,10 @@ from ogive.functions.sql import (
 )
 from ogive.operators.batches import as_numbers
 from ogive.operators.profiling import value_counts
-from ogive.operators.quantiles import Summary, summarize_columns, summarize_series
+from ogive.operators.quantiles import Summary, summarize_columns, summarize_samples
 from ogive.operators.sampling import ALL_ROWS, Samples
 from ogive.session import checkpoint, concurrently
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 from ogive.validation import is_numeric, require, require_columns
 
 MAX_LEVELS = 100_000
@@ -261,18 +261,6 @@ def feature_space(df: DataFrame, features: Sequence[str], scale: bool = True) ->
     return Encoder(inputs).point, summaries[0].count + summaries[0].missing
 
 
-def summarize_samples(
-    df: DataFrame, expressions: Sequence[str], samples: Samples, probabilities: Sequence[float] = (0.5,)
-) -> list[list[Summary]]:
-    """Summaries of double expressions within each sample."""
-    width = len(expressions)
-    if not width:
-        return [[] for _ in range(samples.count)]
-    values = _sample_cells(df, expressions, samples).selectExpr(f"sample * {width} + item AS series", "value", "weight")
-    summaries = summarize_series(values, samples.count * width, probabilities)
-    return [summaries[start : start + width] for start in range(0, len(summaries), width)]
-
-
 def input_specs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """What a form needs to ask for each feature: its kind, its options if few, and a default."""
     require_columns(df, features)
@@ -302,20 +290,15 @@ def _choices(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[list[str],
     return {name: (sorted(row.value for row in listed if row.variable == name), mode) for name, _, mode in facts}
 
 
-def _sample_cells(df: DataFrame, expressions: Sequence[str], samples: Samples) -> DataFrame:
-    return (
-        df.selectExpr(f"{array(expressions)} AS row", f"posexplode({samples.weights}) AS (sample, weight)")
-        .where("weight > 0")
-        .selectExpr("sample", "weight", "posexplode(row) AS (item, value)")
-    )
-
-
 def _level_counts(df: DataFrame, names: Sequence[str], samples: Samples) -> dict[tuple[int, int], dict[str, int]]:
     if not names:
         return {}
-    cells = _sample_cells(df, [f"CAST({quoted(name)} AS STRING)" for name in names], samples)
+    labels = array(f"CAST({quoted(name)} AS STRING)" for name in names)
+    cells = df.selectExpr(f"{samples.membership} AS membership", f"posexplode({labels}) AS (item, level)")
+    in_samples = cells.selectExpr("item", "level", samples.members("membership"))
+    levels = in_samples.where("level IS NOT NULL AND weight > 0").groupBy("sample", "item", "level").sum("weight")
     limit = MAX_LEVELS * samples.count
-    found = cells.where("value IS NOT NULL").groupBy("sample", "item", "value").sum("weight").limit(limit + 1).collect()
+    found = levels.take(limit + 1)
     require(len(found) <= limit, f"{', '.join(names)} have over {MAX_LEVELS} levels, too many for indicators.")
     counts = {}
     for sample, item, level, rows in found:

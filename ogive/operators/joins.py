@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from ogive.functions.sql import quoted
-from ogive.session import checkpoint, shuffle_width, task_rows
+from ogive.session import checkpoint_measuring, shuffle_width, task_rows
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -20,20 +20,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     per salt that its key really has: a hot key spreads over all tasks and a rare key stays one row.
     """
     keys = list(keys)
-    table = checkpoint(table)
-    if _fits_broadcast(table):
+    table, count, size = checkpoint_measuring(table, "count(*)", f"coalesce(sum({_row_bytes(table)}), 0)")
+    if count <= task_rows(table.sparkSession) and size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shuffle_width(rows.sparkSession)}) AS _salt")
     copies = salted.select(*map(quoted, keys), "_salt").distinct().join(table.hint("merge"), keys)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _row_bytes(table: DataFrame) -> str:
     sizes = [f"{8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
-    rows, size = table.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").first()
-    return rows <= task_rows(table.sparkSession) and size <= MAX_BROADCAST_BYTES
+    return " + ".join(sizes)

@@ -54,7 +54,8 @@ def with_neighbours(queries: DataFrame, stored: DataFrame, search: Search) -> Da
     cells = math.ceil(count * max(1.0, dimensions / NARROW_POINT) / task_rows(stored.sparkSession))
     if cells == 1:
         return join.broadcast(queries)
-    return join.partitioned(queries, min(cells, MAX_CELLS) * SAMPLES_PER_CELL / count, dimensions)
+    cells = min(max(cells, stored.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
+    return join.partitioned(queries, cells * SAMPLES_PER_CELL / count, dimensions)
 
 
 class _Join:

@@ -4,11 +4,12 @@ The order is cut into consecutive ranges. A window runs inside each range, and t
 earlier ranges are added on. A row's range is a pure function of the row, so retried tasks agree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import bounds_below, columns, literal, number, quoted
+from ogive.functions.sql import bounds_below, columns, constant, literal, number, quoted
 from ogive.session import shuffle_width
 from ogive.validation import require
 
@@ -63,20 +64,12 @@ def running_totals(
     """
     keys = [*map(quoted, groups), "_range"]
     ranged = df.selectExpr("*", f"{ranges or range_index(df, order)} AS _range")
-    group = f"PARTITION BY {', '.join(keys[:-1])}" if groups else ""
-    earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        ranged.groupBy(*keys)
-        .agg(*columns(*(f"sum({amount}) AS _in_{name}" for name, amount in amounts.items())))
-        .selectExpr(
-            *keys,
-            *(f"coalesce(sum(_in_{name}) OVER ({earlier}), 0) AS _before_{name}" for name in amounts),
-            *(f"sum(_in_{name}) OVER ({group}) AS {name}_total" for name in amounts),
-        )
-    )
+    per_range = ranged.groupBy(*keys).agg(*columns(*(f"sum({sql}) AS _in_{name}" for name, sql in amounts.items())))
+
     inside = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     partial = ranged.selectExpr("*", *(f"sum({sql}) OVER ({inside}) AS _in_{name}" for name, sql in amounts.items()))
-    return partial.join(carried, [*groups, "_range"]).selectExpr(
+    carried = _join_carries(partial, per_range, groups, amounts) if groups else _add_carries(partial, per_range, amounts)
+    return carried.selectExpr(
         *map(quoted, df.columns),
         *(f"_before_{name} + _in_{name} AS {name}" for name in amounts),
         *(f"{name}_total" for name in amounts),
@@ -104,3 +97,27 @@ def rolling_mean(df: DataFrame, column: str, order: Sequence[str], window: int)
         .where(f"_block = _position DIV {size}")
         .drop("_position", "_block")
     )
+
+
+def _join_carries(rows: DataFrame, per_range: DataFrame, groups: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """Give each row the sums of its group's earlier ranges, and of all its ranges."""
+    group = f"PARTITION BY {', '.join(map(quoted, groups))}"
+    earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carries = per_range.selectExpr(
+        *map(quoted, groups),
+        "_range",
+        *(f"coalesce(sum(_in_{name}) OVER ({earlier}), 0) AS _before_{name}" for name in names),
+        *(f"sum(_in_{name}) OVER ({group}) AS {name}_total" for name in names),
+    )
+    return rows.join(carries, [*groups, "_range"])
+
+
+def _add_carries(rows: DataFrame, per_range: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Like :func:`_join_carries` for a single group, whose one sum per range needs no join."""
+    sums, carries = {row["_range"]: row for row in per_range.collect()}, []
+    for name in names:
+        column = f"_in_{name}"
+        inside = (sums[i][column] or 0 if i in sums else 0 for i in range(max(sums, default=0) + 1))
+        before = constant([0, *accumulate(inside)], f"array<{dict(per_range.dtypes)[column]}>")
+        carries += [f"{before}[_range] AS _before_{name}", f"element_at({before}, -1) AS {name}_total"]
+    return rows.selectExpr("*", *carries)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns, quoted
 from ogive.operators.steps import Change, keep_results
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_new_columns
 
 

@@ -15,7 +15,7 @@ from ogive.operators.outliers.detection import Detection, require_flagged_share
 from ogive.operators.quantiles import summarize
 from ogive.operators.sampling import DEFAULT_SEED, uniform
 from ogive.session import checkpoint, spread
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 from ogive.validation import require
 
 # Rows are drawn by hash with this much to spare, and each tree keeps exactly as many as it needs.

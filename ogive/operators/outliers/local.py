@@ -12,7 +12,7 @@ from ogive.operators.neighbours import first_copies, with_neighbours
 from ogive.operators.outliers.detection import Detection, require_flagged_share
 from ogive.operators.quantiles import FENCE_TOLERANCE, summarize
 from ogive.session import checkpoint
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 from ogive.validation import require
 
 # Keeps the density of a row among its own copies finite.

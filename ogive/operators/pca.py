@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ogive.functions.sql import dot, literal, quoted
 from ogive.operators.batches import point_moments
 from ogive.operators.encoding import feature_space
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 from ogive.validation import require, require_new_columns
 
 DOMINANT_FEATURES = 3

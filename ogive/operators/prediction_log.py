@@ -7,9 +7,9 @@ drops the repeats. These functions work on streams as well.
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import one_of
-from ogive.models.target import BINARY, COUNT, MULTICLASS, ORDINAL, REGRESSION
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.metrics import ACTUAL_PROBABILITY
+from ogive.tasks import BINARY, MULTICLASS, NUMERIC_TASKS, ORDINAL
 
 
 def binary_predictions(log: DataFrame, *extra: str) -> DataFrame:
@@ -20,7 +20,7 @@ def binary_predictions(log: DataFrame, *extra: str) -> DataFrame:
 
 def numeric_predictions(log: DataFrame) -> DataFrame:
     """Regression and count predictions that have both a value and an outcome."""
-    usable = complete_cases(log.where(one_of("task_type", (REGRESSION, COUNT))), ["actual_value", "predicted_value"])
+    usable = complete_cases(log.where(one_of("task_type", NUMERIC_TASKS)), ["actual_value", "predicted_value"])
     return _once(usable, "task_type", "actual_value", "predicted_value")
 
 

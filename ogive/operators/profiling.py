@@ -1,22 +1,30 @@
 """What a data set holds: size, duplicates, missing values, frequencies and a summary per column."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, TimestampNTZType, TimestampType
 
+from ogive.functions.moments import sample_kurtosis, sample_skewness
 from ogive.functions.parsing import parse_date
 from ogive.functions.sql import NULL_NUMBER, NULL_TEXT, columns, literal, number, one_of, present, quoted, rows_of, text
+from ogive.operators.describe import describe_columns, numeric_cells
 from ogive.operators.ordering import number_rows
-from ogive.operators.quantiles import describe_counts
 from ogive.operators.steps import missing_cells
-from ogive.sources.tables import ROW_ID, small_table
+from ogive.session import concurrently
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require_columns
 
-NUMERIC_STATISTICS = ("mean", "std", "min", "q1", "median", "q3", "max", "skewness", "kurtosis")
 PREVIEW_ROWS = 50
 
+_SUMMARY_SCHEMA = """
+    variable string, missing_count bigint, missing_pct double, unique_count bigint,
+    mean double, std double, min double, q1 double, median double, q3 double, max double,
+    skewness double, kurtosis double, top_value string, top_count bigint, top_pct double
+"""
+
 
 def variables(df: DataFrame, key: str = ROW_ID) -> list[str]:
     """The columns that hold data, which is all but the row key."""
@@ -80,8 +88,8 @@ def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every distinct value of every column, from one scan and one shuffle.
 
     Numbers are in ``value`` and everything but doubles is, exactly, in ``label``; ``known`` is false
-    for the missing values. Every column has a row, even in an empty table. Distinct counts, modes,
-    quantiles and types all follow from this table.
+    for the missing values. Every column has a row, even in an empty table. Distinct counts, modes
+    and types all follow from this table.
     """
     require_columns(df, names)
 
@@ -100,34 +108,43 @@ def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return counted.selectExpr("*", "value IS NOT NULL OR label IS NOT NULL AS known")
 
 
-def column_summary(df: DataFrame, counts: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """One row per variable of ``counts``, the checkpointed :func:`frequencies` of ``df``.
+def column_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """One row per column with its numbers of missing and of distinct values.
 
-    The ``numeric`` variables get moments and exact quartiles. The others get their most frequent
+    The ``numeric`` columns get moments and exact quartiles. The others get their most frequent
     value, which among equally frequent ones is the smallest.
     """
-    is_numeric = one_of("variable", numeric)
     times = [field.name for field in df.schema if isinstance(field.dataType, TimestampType | TimestampNTZType)]
-    totals = counts.groupBy("variable").agg(
-        *columns(
-            "sum(row_count) AS rows",
-            "sum(IF(known, 0, row_count)) AS missing_count",
-            "count_if(known) AS unique_count",
-            f"min(struct(-row_count AS rarity, value, label)) FILTER (WHERE known AND NOT {is_numeric}) AS top",
+    top = "min(struct(-row_count AS rarity, value, label))"
+    counts = (
+        frequencies(df, names)
+        .groupBy("variable")
+        .agg(
+            *columns(
+                "sum(row_count) AS rows",
+                "sum(IF(known, 0, row_count)) AS missing_count",
+                "count_if(known) AS unique_count",
+                f"{top} FILTER (WHERE known AND NOT {one_of('variable', numeric)}) AS top",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (rows, top)",
+            "try_divide(100D * missing_count, rows) AS missing_pct",
+            f"IF({one_of('variable', times)}, left(top.label, 19), nvl(top.label, STRING(top.value))) AS top_value",
+            "-top.rarity AS top_count",
+            "try_divide(-100D * top.rarity, rows) AS top_pct",
         )
     )
-    numbers = counts.where(f"{is_numeric} AND value IS NOT NULL").select("variable", "value", "row_count")
-    one_per_variable = F.broadcast(describe_counts(numbers, ["variable"]))
-    return totals.join(one_per_variable, "variable", "left").selectExpr(
-        "variable",
-        "missing_count",
-        "try_divide(100D * missing_count, rows) AS missing_pct",
-        "unique_count",
-        *NUMERIC_STATISTICS,
-        f"IF({one_of('variable', times)}, left(top.label, 19), coalesce(top.label, STRING(top.value))) AS top_value",
-        "-top.rarity AS top_count",
-        "try_divide(-100D * top.rarity, rows) AS top_pct",
-    )
+    parts = [counts.collect]
+    if numeric:
+        shape = columns(f"{sample_skewness('value')} AS skewness", f"{sample_kurtosis('value')} AS kurtosis")
+        parts.append(numeric_cells(df, numeric).groupBy("variable").agg(*shape).collect)
+        parts.append(lambda: describe_columns(df, numeric).collect())
+
+    described = {name: {} for name in names}
+    for row in chain.from_iterable(concurrently(*parts)):
+        described[row.variable] |= row.asDict()
+    return small_table(df.sparkSession, described.values(), _SUMMARY_SCHEMA)
 
 
 def sketch_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str]) -> DataFrame:

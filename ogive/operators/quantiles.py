@@ -1,13 +1,13 @@
-"""Exact, linearly interpolated quantiles in bounded memory.
+"""Exact, linearly interpolated quantiles of a few series, in bounded memory and without sorting.
 
-Spark's ``percentile`` gathers all of a group's distinct values in one task. Here a few series are
-narrowed down with histograms, which shuffles almost nothing, and any number of groups is handled
-by running totals over value counts, which splits even the largest group across tasks.
+Spark's ``percentile`` gathers all of a series' distinct values in one task. Here each pass counts
+the values into a histogram, and the next looks only inside the bins that hold a wanted rank, until
+such a bin is a single value: two passes for millions of rows, three or four for trillions.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -15,21 +15,24 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, columns, constant, literal, number, quoted
-from ogive.operators.ordering import range_index, running_totals
+from ogive.functions.sql import array, columns, constant, literal, number
+from ogive.operators.sampling import ALL_ROWS, Samples
 from ogive.validation import require, require_numeric
 
 QUARTILES = (0.25, 0.5, 0.75)
-
 # A value must lie this far beyond a fence to count as outside; closer is rounding noise.
 FENCE_TOLERANCE = 1e-9
 
 # How many histogram bins one narrowing pass may bring back, over all series.
 HISTOGRAM_BINS = 1 << 18
 MIN_BINS_PER_SPAN = 64
+# A variance below this share of the squared mean has lost digits, and is measured again about the mean.
+FRAGILE_VARIANCE = 1e-9
 
-# The first histogram needs no prior look at the data: its bins are slices of each power of two.
-_LOG_BIN = "IF(value = 0, 0, signum(value) * (rint(32 * log2(abs(value))) + 40000))"
+# The first histogram needs no prior look at the data: a value's bin is the value rounded to six
+# significant bits (Veltkamp's splitting), which cuts every power of two into 32 slices.
+_STRETCHED = f"value * {literal(2.0**47 + 1)}"
+_COARSE_BIN = f"nanvl({_STRETCHED} - ({_STRETCHED} - value), {_STRETCHED})"
 _SPANS_TYPE = "array<array<struct<span:int, low:double, high:double, listed:boolean>>>"
 
 
@@ -45,6 +48,11 @@ class Summary:
     minimum: float | None = None
     maximum: float | None = None
 
+    @property
+    def sample_deviation(self) -> float | None:
+        """The standard deviation with divisor ``count - 1``."""
+        return math.sqrt(self.variance * self.count / (self.count - 1)) if self.count > 1 else None
+
     def filled(self, fill: float) -> tuple[float, float]:
         """Mean and population deviation once missing values take ``fill``. No spread counts as 1."""
         if not self.count:
@@ -63,10 +71,13 @@ class _Span(NamedTuple):
     rows: int
 
 
+# For each wanted (series, rank), the span that is known to hold it.
+_Spans = dict[tuple[int, int], _Span]
+
+
 def summarize(df: DataFrame, expressions: Sequence[str], probabilities: Sequence[float] = (0.5,)) -> list[Summary]:
     """Counts, mean, population variance, range and exact quantiles of each double expression."""
-    values = df.selectExpr(f"posexplode({array(expressions)}) AS (series, value)", "1 AS weight")
-    return summarize_series(values, len(expressions), probabilities)
+    return summarize_samples(df, expressions, ALL_ROWS, probabilities)[0]
 
 
 def summarize_columns(df: DataFrame, names: Sequence[str], probabilities: Sequence[float] = (0.5,)) -> list[Summary]:
@@ -78,41 +89,98 @@ def summarize_columns(df: DataFrame, names: Sequence[str], probabilities: Sequen
     return summaries
 
 
-def summarize_series(values: DataFrame, series_count: int, probabilities: Sequence[float]) -> list[Summary]:
-    """Summarize rows of ``series`` (from 0), ``value`` and a positive whole ``weight``.
-
-    Each pass finds the histogram bin that holds a wanted rank and the next looks only inside it,
-    until the bin is a single value: two passes for millions of rows, three or four for trillions.
-    """
-    probabilities = [Fraction(p).limit_denominator(10**9) for p in probabilities]
-    bins = (
-        values.selectExpr("*", f"{_LOG_BIN} AS bin")
-        .selectExpr("*", "signum(bin) * pow(2, (abs(bin) - 40000) / 32) AS centre")
-        .groupBy("series", "bin")
-        .agg(
-            *columns("sum(weight) AS rows", "min(value) AS low", "max(value) AS high", "max(centre) AS centre"),
-            *columns("sum(weight * (value - centre)) AS first", "sum(weight * pow(value - centre, 2)) AS second"),
+def summarize_samples(
+    df: DataFrame, expressions: Sequence[str], samples: Samples, probabilities: Sequence[float] = (0.5,)
+) -> list[list[Summary]]:
+    """:func:`summarize` within each sample, all in the same passes."""
+    width = len(expressions)
+    if not (width and samples.count):
+        return [[] for _ in range(samples.count)]
+    summaries = _Series(df, expressions, samples).summaries([Fraction(p).limit_denominator() for p in probabilities])
+    return [summaries[start : start + width] for start in range(0, len(summaries), width)]
+
+
+class _Series:
+    """Each expression within each sample, numbered sample by sample."""
+
+    def __init__(self, df: DataFrame, expressions: Sequence[str], samples: Samples):
+        self.width, self.count = len(expressions), len(expressions) * samples.count
+        self.samples = samples
+        rows = df.selectExpr(f"{array(expressions)} AS row", f"{samples.membership} AS membership")
+        self.cells = rows.selectExpr("membership", "posexplode_outer(row) AS (item, value)")
+
+    def summaries(self, probabilities: Sequence[Fraction]) -> list[Summary]:
+        histogram = self._coarse_histogram()
+        missing = histogram[histogram["low"].isna()].set_index("series")["rows"].to_dict()
+        bins = dict(list(histogram.dropna(subset="low").groupby("series")))
+
+        spans: _Spans = {}
+        for series, own in bins.items():
+            last = int(own["rows"].sum()) - 1
+            ranks = sorted({nearest(p * last) for p in probabilities for nearest in (math.floor, math.ceil)})
+            spans |= _spans_holding(series, ranks, own, 0)
+        while unsettled := {key: span for key, span in spans.items() if span.low < span.high}:
+            spans |= self._narrow(unsettled)
+
+        found = (_summary(i, bins.get(i), int(missing.get(i, 0)), probabilities, spans) for i in range(self.count))
+        return self._with_precise_variances(list(found))
+
+    def _values(self, cells: DataFrame) -> DataFrame:
+        in_samples = cells.selectExpr("* EXCEPT (membership)", self.samples.members("membership")).where("weight > 0")
+        return in_samples.selectExpr("*", f"sample * {self.width} + item AS series")
+
+    def _coarse_histogram(self) -> pd.DataFrame:
+        bins = (
+            self._values(self.cells.selectExpr("*", f"{_COARSE_BIN} AS centre"))
+            .selectExpr("*", "value - centre AS gap")
+            .groupBy("series", "centre")
+            .agg(
+                *columns("sum(weight) AS rows", "min(value) AS low", "max(value) AS high"),
+                *columns("sum(weight * gap) AS first", "sum(weight * gap * gap) AS second"),
+            )
         )
-    )
-    histogram = bins.toArrow().to_pandas().sort_values(["series", "low"])
-    missing = histogram[histogram["low"].isna()].set_index("series")["rows"].to_dict()
-    by_series = dict(list(histogram.dropna(subset="low").groupby("series")))
-
-    spans: dict[tuple[int, int], _Span] = {}
-    for series, own in by_series.items():
-        last = int(own["rows"].sum()) - 1
-        ranks = sorted({nearest(p * last) for p in probabilities for nearest in (math.floor, math.ceil)})
-        spans |= _spans_holding(series, ranks, own, 0)
-    while unsettled := {key: span for key, span in spans.items() if span.low < span.high}:
-        spans |= _narrow(values, series_count, unsettled)
-
-    return [
-        _summary(series, by_series.get(series), int(missing.get(series, 0)), probabilities, spans)
-        for series in range(series_count)
-    ]
-
-
-def _spans_holding(series: int, ranks: list[int], bins: pd.DataFrame, before: int) -> dict[tuple[int, int], _Span]:
+        return bins.toArrow().to_pandas().sort_values(["series", "low"])
+
+    def _narrow(self, wanted: _Spans) -> _Spans:
+        ranks: dict[_Span, list[int]] = {}
+        for (_, rank), span in wanted.items():
+            ranks.setdefault(span, []).append(rank)
+        spans = list(ranks)
+        fan_out = max(MIN_BINS_PER_SPAN, HISTOGRAM_BINS // len(spans))
+
+        searched, lowest, highest = [[] for _ in range(self.count)], [math.inf] * self.width, [-math.inf] * self.width
+        for i, (series, low, high, _, rows) in enumerate(spans):
+            searched[series].append({"span": i, "low": low, "high": high, "listed": rows <= fan_out})
+            item = series % self.width
+            lowest[item], highest[item] = min(lowest[item], low), max(highest[item], high)
+        candidates = self.cells.where(f"value >= {constant(lowest)}[item] AND value <= {constant(highest)}[item]")
+        bins = (
+            self._values(candidates)
+            .selectExpr("value", "weight", f"inline({constant(searched, _SPANS_TYPE)}[series])")
+            .where("value >= low AND value <= high")
+            .groupBy("span", *columns(f"IF(listed, value, rint((value - low) / (high - low) * {fan_out}))"))
+            .agg(*columns("sum(weight) AS rows", "min(value) AS low", "max(value) AS high"))
+        )
+
+        narrowed: _Spans = {}
+        for i, own in bins.toArrow().to_pandas().sort_values("low").groupby("span"):
+            if own["rows"].sum() == spans[i].rows:
+                narrowed |= _spans_holding(spans[i].series, ranks[spans[i]], own, spans[i].before)
+        if len(narrowed) < len(wanted):
+            raise RuntimeError("The table changed between two passes; checkpoint it first.")
+        return narrowed
+
+    def _with_precise_variances(self, summaries: list[Summary]) -> list[Summary]:
+        varying = (summary for summary in summaries if summary.minimum != summary.maximum)
+        if not any(summary.variance < FRAGILE_VARIANCE * summary.mean * summary.mean for summary in varying):
+            return summaries
+        gap = f"value - {constant([summary.mean for summary in summaries])}[series]"
+        by_series = self._values(self.cells.where("value IS NOT NULL")).groupBy("series")
+        variances = dict(by_series.agg(*columns(f"sum(weight * pow({gap}, 2)) / sum(weight)")).collect())
+        return [replace(summary, variance=variances.get(i)) for i, summary in enumerate(summaries)]
+
+
+def _spans_holding(series: int, ranks: list[int], bins: pd.DataFrame, before: int) -> _Spans:
     rows, low, high = (bins[name].to_numpy() for name in ("rows", "low", "high"))
     ends = before + rows.cumsum()
     return {
@@ -121,36 +189,14 @@ def _spans_holding(series: int, ranks: list[int], bins: pd.DataFrame, before: in
     }
 
 
-def _narrow(values: DataFrame, series_count: int, wanted: Mapping[tuple[int, int], _Span]) -> dict:
-    ranks: dict[_Span, list[int]] = {}
-    for (_, rank), span in wanted.items():
-        ranks.setdefault(span, []).append(rank)
-    spans = list(ranks)
-    fan_out = max(MIN_BINS_PER_SPAN, HISTOGRAM_BINS // len(spans))
-    searched = [[] for _ in range(series_count)]
-    for i, span in enumerate(spans):
-        searched[span.series].append({"span": i, "low": span.low, "high": span.high, "listed": span.rows <= fan_out})
-    bins = (
-        values.selectExpr("value", "weight", f"inline({constant(searched, _SPANS_TYPE)}[series])")
-        .where("value >= low AND value <= high")
-        .groupBy("span", *columns(f"IF(listed, value, rint((value - low) / (high - low) * {fan_out}))"))
-        .agg(*columns("sum(weight) AS rows", "min(value) AS low", "max(value) AS high"))
-    )
-    narrowed = {}
-    for i, own in bins.toArrow().to_pandas().sort_values("low").groupby("span"):
-        narrowed |= _spans_holding(spans[i].series, ranks[spans[i]], own, spans[i].before)
-    if len(narrowed) < len(wanted):
-        raise RuntimeError("The table changed between two passes; checkpoint it first.")
-    return narrowed
-
-
 def _summary(
-    series: int, bins: pd.DataFrame | None, missing: int, probabilities: Sequence[float], spans: Mapping
+    series: int, bins: pd.DataFrame | None, missing: int, probabilities: Sequence[Fraction], spans: Mapping
 ) -> Summary:
     if bins is None:
         return Summary(0, missing, (None,) * len(probabilities))
     rows, centre, first, second = (bins[name].to_numpy() for name in ("rows", "centre", "first", "second"))
     count, low, high = int(rows.sum()), float(bins["low"].iloc[0]), float(bins["high"].iloc[-1])
+
     quantiles = []
     for p in probabilities:
         position = p * (count - 1)
@@ -158,56 +204,9 @@ def _summary(
         quantiles.append(below if below == above else below + (above - below) * (position % 1))
     if low == high:
         return Summary(count, missing, tuple(quantiles), low, 0.0, low, high)
-    mean = float((rows * centre + first).sum() / count)
-    gap = centre - mean
-    variance = float((second + 2 * gap * first + rows * gap * gap).sum() / count)
-    return Summary(count, missing, tuple(quantiles), mean, max(variance, 0.0), low, high)
 
-
-def count_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The ``row_count`` of each non-null ``value`` of a double expression in each non-null group."""
-    values = df.selectExpr(*map(quoted, groups), f"{value} AS value")
-    known = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in values.columns)
-    return values.where(known).groupBy(*map(quoted, groups), "value").agg(*columns("count(*) AS row_count"))
-
-
-def describe_counts(counts: DataFrame, groups: Sequence[str], ranges: str | None = None) -> DataFrame:
-    """Describe each group of :func:`count_values`.
-
-    Gives row_count, mean, sample std, min, q1, median, q3, max, and bias-corrected skewness and
-    excess kurtosis. The last two are null below three and four values, else 0 without variance.
-    """
-    amounts = {"_rows": "row_count", "_mass": "row_count * value"}
-    ranked = running_totals(counts, ["value"], amounts, groups, ranges)
-    picks, quartiles = [], []
-    for name, p in zip(("q1", "median", "q3"), map(literal, QUARTILES), strict=True):
-        picks += [f"min(IF(_rows > {f}({p} * (_rows_total - 1)), value, NULL)) AS _{f}_{name}" for f in ("floor", "ceil")]
-        between = f"_floor_{name} + (_ceil_{name} - _floor_{name}) * mod({p} * (_n - 1), 1)"
-        quartiles.append(f"IF(_floor_{name} = _ceil_{name}, _floor_{name}, {between}) AS {name}")
-    moments = (f"sum(row_count * pow(value - _mass_total / _rows_total, {k}) / _rows_total) AS _m{k}" for k in (2, 3, 4))
-    basics = ("DOUBLE(sum(row_count)) AS _n", "max(_mass_total) AS _sum", "min(value) AS _min", "max(value) AS _max")
-
-    def shape(least_rows: int, formula: str) -> str:
-        return f"CASE WHEN _n < {least_rows} THEN NULL WHEN _min = _max OR _m2 * _m2 = 0 THEN 0D ELSE {formula} END"
-
-    return (
-        ranked.groupBy(*map(quoted, groups))
-        .agg(*columns(*basics, *moments, *picks))
-        .selectExpr(
-            *map(quoted, groups),
-            "BIGINT(_n) AS row_count",
-            "_sum / _n AS mean",
-            shape(2, "sqrt(_m2 * _n / (_n - 1))") + " AS std",
-            "_min AS min",
-            *quartiles,
-            "_max AS max",
-            shape(3, "_m3 / pow(_m2, 1.5D) * sqrt(_n * (_n - 1)) / (_n - 2)") + " AS skewness",
-            shape(4, "(_n - 1) / ((_n - 2) * (_n - 3)) * ((_n + 1) * (_m4 / (_m2 * _m2) - 3) + 6)") + " AS kurtosis",
-        )
-    )
-
-
-def describe(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """:func:`describe_counts` of a double expression, for any number of groups of any size."""
-    values = df.selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    return describe_counts(count_values(df, groups, value), groups, range_index(values, ["value"]))
+    with np.errstate(all="ignore"):
+        mean = float((rows * centre + first).sum() / count)
+        gap = centre - mean
+        variance = float((second + 2 * gap * first + rows * gap * gap).sum() / count)
+    return Summary(count, missing, tuple(quantiles), mean, max(variance, 0.0), low, high)

@@ -11,7 +11,8 @@ from ogive.functions.sql import NULL_NUMBER, NULL_TEXT, columns, first_match, li
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.variable_types import CATEGORICAL_TYPES, detect_types
 from ogive.session import concurrently
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
+from ogive.tasks import BINARY, CLASS_TASKS, COUNT, REGRESSION
 from ogive.validation import require_columns
 
 # The limits at which a column or a planned model is flagged.
@@ -37,7 +38,7 @@ class PlannedModel:
 
     target: str
     features: Sequence[str]
-    task: str = "regression"
+    task: str = REGRESSION
     random_split: bool = True
 
 
@@ -80,8 +81,8 @@ def model_readiness(
 
 
 def _describe_sample(df: DataFrame, plan: PlannedModel) -> Row:
-    label = text(df, plan.target) if plan.task.endswith("classification") else NULL_TEXT
-    count = coerce_number(df, plan.target) if plan.task == "count_regression" else NULL_NUMBER
+    label = text(df, plan.target) if plan.task in CLASS_TASKS else NULL_TEXT
+    count = coerce_number(df, plan.target) if plan.task == COUNT else NULL_NUMBER
     rows = complete_cases(df, [plan.target, *plan.features]).selectExpr(f"{label} AS label", f"{count} AS y")
     checks = {"zeros": "y = 0", "negatives": "y < 0", "fractions": "y <> rint(y)", "rows": "true"}
     classes = rows.groupBy("label").agg(*columns(*(f"count_if({test}) AS {name}" for name, test in checks.items())))
@@ -103,10 +104,10 @@ def _assess(plan: PlannedModel, sample: Row, flags: Mapping[str, Row]) -> dict:
     }
     if sample.classes:
         facts["rare_class"] = sample.smallest_class / sample.rows <= RARE_CLASS_SHARE
-    if sample.rows and plan.task == "binary_classification":
+    if sample.rows and plan.task == BINARY:
         facts["events_per_variable"] = sample.smallest_class / len(plan.features)
         facts["low_events"] = facts["events_per_variable"] < MIN_EVENTS_PER_VARIABLE
-    if sample.rows and plan.task == "count_regression":
+    if sample.rows and plan.task == COUNT:
         facts["zero_ratio"] = sample.zeros / sample.rows
         facts["many_zeros"] = facts["zero_ratio"] >= MANY_ZEROS_SHARE
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import first_match, literal, one_of, rows_of
-from ogive.models.target import BINARY, COUNT, MULTICLASS, ORDINAL, REGRESSION
+from ogive.tasks import BINARY, CLASS_TASKS, COUNT, MULTICLASS, NUMERIC_TASKS, ORDINAL, REGRESSION
 
 TOP_EFFECTS = 5
 UNSTABLE_RELATIVE_STD = 0.25
@@ -35,13 +35,12 @@ DISPERSION = {
 }
 
 # Train/test checks: the task types each applies to, the metric's names, and the warning limits.
-_NUMERIC_TASKS, _CLASS_TASKS = (REGRESSION, COUNT), (BINARY, MULTICLASS, ORDINAL)
 OVERFITTING_CHECKS = {
-    "rmse_ratio": (_NUMERIC_TASKS, ("{}_rmse", "RMSE", "rmse"), (1.25, 1.5)),
-    "r2_gap": (_NUMERIC_TASKS, ("{}_r2", "R-squared", "r2"), (0.1, 0.2)),
-    "accuracy_gap": (_CLASS_TASKS, ("{}_accuracy", "accuracy"), (0.1,)),
-    "f1_gap": (_CLASS_TASKS, ("{}_f1", "f1", "F1"), (0.05, 0.1)),
-    "auc_gap": (_CLASS_TASKS, ("{}_roc_auc", "roc_auc", "ROC AUC"), (0.05, 0.1)),
+    "rmse_ratio": (NUMERIC_TASKS, ("{}_rmse", "RMSE", "rmse"), (1.25, 1.5)),
+    "r2_gap": (NUMERIC_TASKS, ("{}_r2", "R-squared", "r2"), (0.1, 0.2)),
+    "accuracy_gap": (CLASS_TASKS, ("{}_accuracy", "accuracy"), (0.1,)),
+    "f1_gap": (CLASS_TASKS, ("{}_f1", "f1", "F1"), (0.05, 0.1)),
+    "auc_gap": (CLASS_TASKS, ("{}_roc_auc", "roc_auc", "ROC AUC"), (0.05, 0.1)),
 }
 
 _PARTS = ("train", "test")

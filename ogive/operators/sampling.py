@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import array, bounds_below, columns, first_match, literal, quoted
 from ogive.operators.ordering import range_count, running_totals
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 from ogive.validation import require, require_columns, require_new_columns
 
 DEFAULT_SEED = 42
@@ -51,17 +51,35 @@ class Split:
 class Samples:
     """Overlapping samples of one table, so that one pass can serve all of them.
 
-    ``weights`` is SQL for an array that says how often the row occurs in each sample.
+    ``membership`` is SQL for an array that says how often the row occurs in each sample.
     """
 
     count: int = 1
-    weights: str = "array(1)"
+    membership: str = "array(1)"
 
     @classmethod
     def where(cls, conditions: Sequence[str]) -> "Samples":
         """One sample per condition, of the rows that meet it."""
         return cls(len(conditions), array(f"TINYINT({condition})" for condition in conditions))
 
+    def weight(self, sample: int) -> str:
+        """SQL for how often the row occurs in one sample."""
+        return f"INT({self.membership}[{sample}])"
+
+    def members(self, membership: str) -> str:
+        """A generator of the row's ``sample`` and ``weight`` pairs, from a column that holds its membership."""
+        return f"posexplode_outer({membership}) AS (sample, weight)"
+
+
+class Groups(Samples):
+    """Samples that do not overlap. ``membership`` is SQL for the position of the row's only one."""
+
+    def weight(self, sample: int) -> str:
+        return f"INT({self.membership} = {sample})"
+
+    def members(self, membership: str) -> str:
+        return f"inline(array(struct({membership} AS sample, 1 AS weight)))"
+
 
 ALL_ROWS = Samples()
 

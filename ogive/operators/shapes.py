@@ -1,23 +1,28 @@
 """The shape of numeric columns: histograms, box plots, and the transformations that a shape calls for."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ogive.functions.sql import array, columns, first_match, literal, number, quoted, rows_of
+from ogive.functions.moments import sample_skewness
+from ogive.functions.sql import array, columns, constant, first_match, literal, number, one_of, quoted, rows_of, text
+from ogive.operators.cleaning import complete_cases
+from ogive.operators.describe import count_values, describe_counts, describe_groups
 from ogive.operators.joins import lookup
-from ogive.operators.quantiles import FENCE_TOLERANCE, count_values, describe, describe_counts
-from ogive.session import checkpoint
-from ogive.sources.tables import small_table
+from ogive.operators.quantiles import FENCE_TOLERANCE, summarize
+from ogive.session import checkpoint, concurrently
+from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_numeric
 
 WHISKER_IQRS = 1.5
+FEW_VALUES = 5
 
 # Shape problems in the order they are tested, each with its test and the methods that address it.
 SHAPE_ISSUES = (
     ("all_missing", "row_count IS NULL", ()),
-    ("too_few_unique_values", "unique_count <= 5", ()),
+    ("too_few_unique_values", "has_few_values", ()),
     (
         "count_like_right_skew",
         "min >= 0 AND max <= 100 AND whole_count / row_count >= 0.95 AND skewness >= 1",
@@ -32,17 +37,6 @@ SHAPE_ISSUES = (
 )
 
 
-def numeric_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Numeric columns in long form, as ``variable`` and ``value``, beside the columns to keep."""
-    require_numeric(df, names)
-    return df.selectExpr(*map(quoted, keep), rows_of({"variable": literal(n), "value": number(n)} for n in names))
-
-
-def describe_columns(df: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Count, moments, exact quartiles and range of each numeric column within each group."""
-    return describe(numeric_cells(df, names, groups), [*groups, "variable"], "value")
-
-
 def histogram(df: DataFrame, names: Sequence[str], bins: int = 20, flag: str | None = None) -> DataFrame:
     """Equal-width bins from each column's minimum to its maximum, empty bins included.
 
@@ -84,24 +78,65 @@ def histogram(df: DataFrame, names: Sequence[str], bins: int = 20, flag: str | N
 def box_plot(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Quartiles, whiskers and outlier counts over all values (scope ``all``) and per level of ``by``."""
     require_numeric(df, [name])
-    scopes = [{"scope": "'all'", "category": "''"}]
+    groups, scopes = ["scope", "category"], [{"scope": "'all'", "category": "''"}]
     if by:
-        scopes.append({"scope": literal(by), "category": f"CAST({quoted(by)} AS STRING)"})
-    scoped = df.selectExpr(f"{number(name)} AS value", rows_of(scopes))
-    return _against_fences(scoped, ["scope", "category"]).select(
-        "scope", "category", "row_count", "q1", "median", "q3", "whisker_low", "whisker_high", "outlier_count"
+        scopes.append({"scope": literal(by), "category": text(df, by)})
+    counts = checkpoint(count_values(df.selectExpr(f"{number(name)} AS value", rows_of(scopes)), groups, "value"))
+    boxes = describe_counts(counts, groups).select(*groups, "row_count", "q1", "median", "q3")
+    outside = _beyond_whiskers("value", "q1", "q3")
+    return (
+        lookup(counts, boxes, groups, spread_by="value")
+        .groupBy(*boxes.columns)
+        .agg(
+            *columns(
+                f"min(IF({outside}, NULL, value)) AS whisker_low",
+                f"max(IF({outside}, NULL, value)) AS whisker_high",
+                f"sum(IF({outside}, copies, 0)) AS outlier_count",
+            )
+        )
     )
 
 
+def box_plot_outliers(df: DataFrame, name: str, by: str, key: str = ROW_ID) -> DataFrame:
+    """The rows that a box plot per level of ``by`` draws as single points."""
+    require_numeric(df, [name])
+    boxes = describe_groups(df, [by], number(name)).selectExpr(quoted(by), "q1 AS _q1", "q3 AS _q3")
+    boxed = lookup(complete_cases(df, [by, name]), boxes, [by], spread_by=quoted(key), how="inner")
+    return boxed.where(_beyond_whiskers(number(name), "_q1", "_q3")).select(*map(quoted, df.columns))
+
+
 def suggest_transformations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Diagnose each numeric column's shape and list the transformations worth trying."""
-    shapes = _against_fences(numeric_cells(df, names), ["variable"]).withColumns(
-        {"skewness": F.expr("coalesce(skewness, 0)"), "outlier_count": F.expr("IF(q3 > q1, outlier_count, 0)")}
+    require_numeric(df, names)
+    values = [number(name) for name in names]
+    estimates, summaries = concurrently(
+        df.selectExpr(*(f"approx_count_distinct({value})" for value in values)).first,
+        partial(summarize, df, values, (0.25, 0.75)),
+    )
+    q1, q3 = (f"{constant(quartiles)}[item]" for quartiles in zip(*(s.quantiles for s in summaries), strict=True))
+    # Only a column that may have few distinct values needs their exact number, and for it that is cheap.
+    may_be_few = one_of("item", [i for i, estimate in enumerate(estimates) if estimate <= 10 * FEW_VALUES])
+    shapes = (
+        df.selectExpr(f"posexplode({array(values)}) AS (item, value)")
+        .where("value IS NOT NULL")
+        .groupBy("item")
+        .agg(
+            *columns(
+                *("count(*) AS row_count", "min(value) AS min", "max(value) AS max"),
+                f"coalesce({sample_skewness('value')}, 0) AS skewness",
+                f"count(DISTINCT IF({may_be_few}, value, NULL)) BETWEEN 1 AND {FEW_VALUES} AS has_few_values",
+                f"count_if({q3} > {q1} AND {_beyond_whiskers('value', q1, q3)}) AS outlier_count",
+                "count_if(value = 0) AS zero_count",
+                "count_if(value < 0) AS negative_count",
+                "count_if(value = rint(value)) AS whole_count",
+            )
+        )
     )
-    listed = small_table(df.sparkSession, [(name,) for name in names], "variable string")
+
+    listed = small_table(df.sparkSession, enumerate(names), "item int, variable string")
     issue = first_match((test, literal(name)) for name, test, _ in SHAPE_ISSUES)
     methods = first_match((test, array(map(literal, methods))) for _, test, methods in SHAPE_ISSUES)
-    return listed.join(F.broadcast(shapes), "variable", "left").selectExpr(
+    return listed.join(F.broadcast(shapes), "item", "left").selectExpr(
         "variable",
         "skewness",
         *(f"coalesce({name}, 0) AS {name}" for name in ("zero_count", "negative_count", "outlier_count")),
@@ -110,22 +145,6 @@ def suggest_transformations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _against_fences(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Describe each group, then count its values by where they lie."""
-    counts = checkpoint(count_values(values, groups, "value"))
-    described = describe_counts(counts, groups)
-    reach = f"{WHISKER_IQRS}D * (q3 - q1)"
-    outside = f"greatest(q1 - {reach} - value, value - (q3 + {reach})) > {literal(FENCE_TOLERANCE)}"
-    tallies = {"outlier": outside, "zero": "value = 0", "negative": "value < 0", "whole": "value = rint(value)"}
-    return (
-        lookup(counts.withColumnRenamed("row_count", "copies"), described, groups, spread_by="value")
-        .groupBy(*described.columns)
-        .agg(
-            *columns(
-                f"min(IF({outside}, NULL, value)) AS whisker_low",
-                f"max(IF({outside}, NULL, value)) AS whisker_high",
-                "count(*) AS unique_count",
-                *(f"sum(IF({test}, copies, 0)) AS {name}_count" for name, test in tallies.items()),
-            )
-        )
-    )
+def _beyond_whiskers(value: str, q1: str, q3: str) -> str:
+    reach = f"{literal(WHISKER_IQRS)} * ({q3} - {q1})"
+    return f"greatest({q1} - {reach} - {value}, {value} - ({q3} + {reach})) > {literal(FENCE_TOLERANCE)}"

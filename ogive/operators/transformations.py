@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from ogive.functions import power
+from ogive.functions.moments import sample_skewness
 from ogive.functions.parsing import coerce_number
-from ogive.functions.sql import NULL_NUMBER, array, columns, is_present, literal, quoted
+from ogive.functions.sql import NULL_NUMBER, array, columns, is_present, quoted
 from ogive.operators.power_fit import fit_powers
 from ogive.operators.steps import Change, LogEntry
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 from ogive.validation import require, require_columns, require_new_columns
 
 POWER_METHODS = ("boxcox", "yeojohnson")
@@ -140,12 +141,11 @@ def target_candidates(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per target and invertible method: whether it is allowed, and the skewness before and after."""
     outcomes = prepare(df, [Transformation(method, [target]) for target in targets for method in TARGET_METHODS])
     series = [*(coerce_number(df, target) for target in targets), *(outcome.expression for outcome in outcomes)]
-    corrected = "skewness(value) * sqrt(count(*) * (count(*) - 1D)) / (count(*) - 2)"
     skewness = dict(
         df.selectExpr(f"posexplode({array(series)}) AS (series, value)")
         .where("value IS NOT NULL")
         .groupBy("series")
-        .agg(*columns(f"CASE WHEN count(*) < 3 THEN NULL WHEN min(value) = max(value) THEN 0 ELSE {corrected} END"))
+        .agg(*columns(sample_skewness("value")))
         .collect()
     )
     rows = []

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 from ogive.functions.parsing import parse_number, parse_timestamp
 from ogive.functions.sql import array, columns, first_match, literal, one_of, quoted, rows_of, text
 from ogive.operators.profiling import frequencies
-from ogive.sources.tables import ROW_ID
+from ogive.tables import ROW_ID
 
 NUMERIC_TYPES = ("continuous_numeric", "discrete_numeric")
 CATEGORICAL_TYPES = ("nominal_categorical", "ordinal_categorical_candidate")

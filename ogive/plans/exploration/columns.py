@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ogive.functions.sql import literal
-from ogive.models.target import BINARY, COUNT
 from ogive.operators import profiling, readiness, shapes, variable_types
 from ogive.plans.studies import SUBSCRIBER_NUMBERS
-from ogive.session import checkpoint, concurrently
+from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import read_table
+from ogive.tables import read_table
+from ogive.tasks import BINARY, COUNT
 
 DATA_SETS = ("subscribers", "accounts", "policies", "survey_responses", "measurements")
 
@@ -47,9 +47,9 @@ def eda_column_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
     names = profiling.variables(subscribers)
 
     def write_summary() -> DataFrame:
-        counts = checkpoint(profiling.frequencies(subscribers, names))
-        summary = outputs.write("column_summary", profiling.column_summary(subscribers, counts, SUBSCRIBER_NUMBERS))
-        outputs.write("missing_values", summary.select("variable", "missing_count", "missing_pct"))
+        summary = profiling.column_summary(subscribers, names, SUBSCRIBER_NUMBERS)
+        missing = summary.select("variable", "missing_count", "missing_pct")
+        outputs.write_all(column_summary=summary, missing_values=missing.coalesce(1))
         return summary
 
     return concurrently(write_summary, lambda: outputs.write("overview", profiling.overview(subscribers, names)))[0]

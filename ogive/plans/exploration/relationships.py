@@ -8,7 +8,7 @@ from ogive.operators.ordering import rolling_mean
 from ogive.plans.studies import SUBSCRIBER_NUMBERS
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import ROW_ID, read_table
+from ogive.tables import ROW_ID, read_table
 
 
 def grouped_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

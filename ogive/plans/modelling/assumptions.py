@@ -12,7 +12,7 @@ from ogive.models.statistical import complete_rows, fit_statistical
 from ogive.plans.studies import CLAIMS, FIFTH, FIFTH_UP, POLICY_FEATURES, SPEND, SPEND_FEATURES
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import ROW_ID, read_table
+from ogive.tables import ROW_ID, read_table
 
 INFLUENCE_MEASURES = (
     "fitted_value",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ogive.models import explain
 from ogive.models.evaluation import hold_out
 from ogive.models.model import Model
+from ogive.models.registry import Registry
 from ogive.models.runs import coefficients, run_models
 from ogive.models.training import Spec, fit_models
 from ogive.operators.encoding import UNSCALED, Preprocessing
@@ -14,8 +15,7 @@ from ogive.operators.sampling import sample_rows
 from ogive.plans.studies import CHURN, CHURN_FEATURES, FIFTH_UP, REQUEST_FEATURES, SPEND
 from ogive.session import checkpoint, concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.registry import Registry
-from ogive.sources.tables import read_table, small_table
+from ogive.tables import read_table, small_table
 
 TREE_FEATURES = ("tenure_months", "usage_hours", "support_tickets")
 TOP_FEATURES = 20

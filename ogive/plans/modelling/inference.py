@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ogive.models.components import component_regressions
 from ogive.models.evaluation import class_report, evaluate, hold_out, score_parts
+from ogive.models.registry import Registry
 from ogive.models.runs import Run, run_statistical, run_transformed_target, run_with_best_threshold
 from ogive.models.statistical import complete_rows, fit_statistical
 from ogive.models.target import Target
@@ -23,9 +24,8 @@ from ogive.plans import studies
 from ogive.plans.studies import CHURN, CHURN_FEATURES, FIFTH, FIFTH_BY_CLASS, FIFTH_UP, SPEND, SPEND_FEATURES
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.registry import Registry
-from ogive.sources.tables import read_table, small_table, table_path
 from ogive.sources.workspace import Workspace
+from ogive.tables import read_table, small_table, table_path
 
 Z_TEST = ("term", "estimate", "std_error", "statistic AS z_value", "p_value")
 RATE_RATIOS = ("ratio AS incidence_rate_ratio", "ratio_ci_lower AS irr_ci_lower", "ratio_ci_upper AS irr_ci_upper")

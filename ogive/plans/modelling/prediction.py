@@ -11,6 +11,7 @@ from ogive.models.evaluation import hold_out
 from ogive.models.intervals import bootstrap_intervals, with_intervals
 from ogive.models.model import Model
 from ogive.models.nearest import predict_number_and_class
+from ogive.models.registry import ModelStore
 from ogive.models.statistical import complete_rows, fit_statistical
 from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
@@ -19,8 +20,7 @@ from ogive.plans import studies
 from ogive.plans.studies import CHURN, CHURN_FEATURES, MAIN_READINGS, REQUEST_FEATURES, SPEND, SPEND_FEATURES
 from ogive.session import cached, concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.registry import ModelStore
-from ogive.sources.tables import ROW_ID, read_table
+from ogive.tables import ROW_ID, read_table
 
 REQUEST_ID = "request_id"
 

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ogive.models.scoring import DEFAULT_THRESHOLD
-from ogive.models.target import COUNT, ORDINAL
 from ogive.operators import metrics
 from ogive.operators.joins import lookup
 from ogive.operators.prediction_log import binary_predictions, class_predictions, numeric_predictions
 from ogive.session import checkpoint
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import read_table
+from ogive.tables import read_table
+from ogive.tasks import COUNT, DEFAULT_THRESHOLD, ORDINAL
 
 BY_RUN = ["run_id"]
 

@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ogive.models.target import MULTICLASS, ORDINAL
+from ogive.models.registry import Registry
 from ogive.operators import run_reports
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.registry import Registry
-from ogive.sources.tables import read_table
+from ogive.tables import read_table
+from ogive.tasks import MULTICLASS, ORDINAL
 
 
 def model_run_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ogive.functions.sql import literal
 from ogive.models import scoring
+from ogive.models.registry import ModelStore
 from ogive.models.training import Spec, fit_models
 from ogive.plans.studies import CHURN, CHURN_FEATURES, SUBSCRIBER_NUMBERS
 from ogive.sources.outputs import Outputs
-from ogive.sources.registry import ModelStore
-from ogive.sources.tables import read_table
 from ogive.streaming import monitoring
 from ogive.streaming.inbox import Inbox
 from ogive.streaming.sinks import AppendSink, UpsertSink
+from ogive.tables import read_table
 
 REQUEST_SCHEMA = """
     request_id bigint, requested_at timestamp_ntz, model_name string, threshold double,

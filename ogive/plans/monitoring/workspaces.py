@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ogive.operators import workspace_history
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import read_table
 from ogive.streaming.inbox import divide
+from ogive.tables import read_table
 
 SECTION_DETAILS = ("features", "train_metrics", "test_metrics", "coefficients", "importances")
 

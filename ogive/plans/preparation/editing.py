@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ogive.functions.sql import NULL_NUMBER, literal
 from ogive.operators import cleaning, transformations
-from ogive.operators.shapes import describe_columns
+from ogive.operators.describe import describe_columns
 from ogive.operators.steps import apply_steps
 from ogive.operators.transformations import Transformation
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import ROW_ID, read_table, table_path
 from ogive.sources.workspace import Workspace
+from ogive.tables import ROW_ID, read_table, table_path
 
 CLEANING_STEPS = (
     partial(cleaning.drop_missing_rows, column="monthly_spend"),

@@ -9,7 +9,7 @@ from ogive.operators.profiling import PREVIEW_ROWS
 from ogive.session import cached, concurrently, spread
 from ogive.sources import csv
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import read_table
+from ogive.tables import read_table
 
 VISIT_HEADER = ("Visit ID", "门店", "amount.net", "value", "value", "visit date", "free text")
 VISIT_SCHEMA = "visit_code string, shop string, amount double, value double, value_1 double, visit_date date, free_text string"

@@ -10,7 +10,7 @@ from ogive.operators import encoding, sampling
 from ogive.plans.studies import FIFTH_UP
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import ROW_ID, read_table, small_table
+from ogive.tables import ROW_ID, read_table, small_table
 
 
 def split_and_fold_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

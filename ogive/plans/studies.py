@@ -2,8 +2,9 @@
 
 import math
 
-from ogive.models.target import BINARY, COUNT, MULTICLASS, ORDINAL, Target
+from ogive.models.target import Target
 from ogive.operators.sampling import Split
+from ogive.tasks import BINARY, COUNT, MULTICLASS, ORDINAL
 
 SUBSCRIBER_NUMBERS = (
     "age",

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ogive.functions.sql import number
 from ogive.operators import shapes
+from ogive.operators.describe import numeric_cells
 from ogive.operators.outliers import distance, isolation, local
 from ogive.operators.outliers.detection import flag_summary, top_outliers
 from ogive.plans.studies import MAIN_READINGS, READINGS
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.sources.tables import ROW_ID, read_table, table_path
 from ogive.sources.workspace import Workspace
+from ogive.tables import ROW_ID, read_table, table_path
 
 AMOUNTS = ("income", "usage_hours", "balance", "monthly_spend")
 NEIGHBOUR_SLACK = 0.5
@@ -87,7 +88,7 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str, output_dir: s
     concurrently(
         lambda: workspace.save(detection.as_column("is_anomaly")),
         lambda: outputs.write("top_anomalies", top_outliers(scored, 20)),
-        lambda: outputs.write("values_by_status", shapes.numeric_cells(scored, READINGS, keep=(ROW_ID, "is_outlier"))),
+        lambda: outputs.write("values_by_status", numeric_cells(scored, READINGS, keep=(ROW_ID, "is_outlier"))),
         lambda: outputs.write("score_histogram", shapes.histogram(scored, ["outlier_score"], flag="is_outlier")),
     )
     return scored.selectExpr(ROW_ID, "outlier_score AS anomaly_score", "is_outlier AS is_anomaly")

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV files, job outputs, workspaces and registries."""
+"""Reading and writing: CSV files, versioned job outputs and workspaces."""

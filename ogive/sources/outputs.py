@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ogive.session import concurrently, shared_folder
 from ogive.sources.files import Folder
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 
 CSV_OPTIONS = {
     "header": "true",

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ogive.operators.steps import LOG_SCHEMA, Change, LogEntry, Step
 from ogive.session import concurrently
 from ogive.sources.files import Folder
-from ogive.sources.tables import small_table
+from ogive.tables import small_table
 
 STATE_FORMAT = 1
 

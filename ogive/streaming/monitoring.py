@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns, literal
-from ogive.models.scoring import DEFAULT_THRESHOLD
+from ogive.operators.describe import numeric_cells
 from ogive.operators.metrics import binary_metrics
 from ogive.operators.prediction_log import binary_predictions
-from ogive.operators.shapes import numeric_cells
+from ogive.tasks import DEFAULT_THRESHOLD
 
 
 def input_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:

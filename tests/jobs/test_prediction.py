@@ -109,8 +109,8 @@ def test_bootstrap_intervals_are_near_those_of_many_more_resamples(result, table
     random = np.random.default_rng(0)
     refits = np.array([predictions(random.choice(training, len(training))) for _ in range(1000)])
     lower, upper = np.quantile(refits, [0.025, 0.975], axis=0)
-    misses = abs(rows[["bootstrap_mean", "lower_bound", "upper_bound"]].T - [refits.mean(axis=0), lower, upper])
-    assert np.mean(misses.max() <= (upper - lower) / 4) >= 0.9
+    misses = rows[["bootstrap_mean", "lower_bound", "upper_bound"]] - np.c_[refits.mean(axis=0), lower, upper]
+    assert np.mean(abs(misses).max(axis=1) <= (upper - lower) / 4) >= 0.9
 
 
 @checks(prediction.knn_predictions)
