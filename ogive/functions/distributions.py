@@ -1,11 +1,13 @@
 """Tail probabilities and quantiles of the normal, Student t, F and chi-square distributions."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import count
 from statistics import NormalDist
 
-from ogive.functions.sql import first_match, literal
+from pyspark.sql import DataFrame
+
+from ogive.functions.sql import constant, quoted
 
 SMALLEST_P_VALUE = 1e-12
 
@@ -34,23 +36,23 @@ _FAR_TAIL = (
 )
 
 
-def normal_quantile(p: str) -> str:
-    """SQL for the standard normal quantile of a probability strictly between 0 and 1."""
+def with_normal_quantile(df: DataFrame, probability: str, name: str) -> DataFrame:
+    """Add the standard normal quantile of an expression that lies strictly between 0 and 1."""
 
-    def rational(coefficients: Sequence[str], x: str) -> str:
-        sides = []
-        for side in coefficients:
-            terms = [literal(float(term)) for term in side.split()]
-            sides.append("(" + f" + {x} * (".join(terms) + ")" * len(terms))
-        return " / ".join(sides)
+    def polynomial(side: int) -> str:
+        terms = [f"_table[{8 * side + power}]" for power in range(8)]
+        return "(" + " + _x * (".join(terms) + ")" * len(terms)
 
-    offset = f"({p} - 0.5D)"
-    depth = f"sqrt(-ln(least({p}, 1 - {p})))"
-    centre = rational(_CENTRE, f"(0.180625D - {offset} * {offset})")
-    tail, far_tail = rational(_TAIL, f"({depth} - 1.6D)"), rational(_FAR_TAIL, f"({depth} - 5D)")
-    return first_match(
-        [(f"abs({offset}) <= 0.425D", f"{offset} * {centre}"), (f"{depth} <= 5", f"signum({offset}) * {tail}")],
-        f"signum({offset}) * {far_tail}",
+    tables = [[float(term) for side in region for term in side.split()] for region in (_CENTRE, _TAIL, _FAR_TAIL)]
+    depth = f"sqrt(-ln(least({probability}, 1 - {probability})))"
+    region = "CASE WHEN abs(_offset) <= 0.425D THEN 0 WHEN _depth <= 5 THEN 1 ELSE 2 END"
+    x = "CASE _region WHEN 0 THEN 0.180625D - _offset * _offset WHEN 1 THEN _depth - 1.6D ELSE _depth - 5 END"
+    quantile = f"IF(_region = 0, _offset, signum(_offset)) * {polynomial(0)} / {polynomial(1)}"
+    return (
+        df.selectExpr("*", f"{probability} - 0.5D AS _offset", f"{depth} AS _depth")
+        .selectExpr("*", f"{region} AS _region")
+        .selectExpr("*", f"{x} AS _x", f"{constant(tables, 'array<array<double>>')}[_region] AS _table")
+        .selectExpr(*map(quoted, df.columns), f"{quantile} AS {quoted(name)}")
     )
 
 

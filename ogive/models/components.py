@@ -30,6 +30,7 @@ def component_regressions(df: DataFrame, target: Target, features: Sequence[str]
         used = [*range(count), len(features)]
         fit = ordinary(train.of_columns(used))
         statistics, error = fit.statistics(), math.sqrt(mean_squared_error(test.of_columns(used), fit.coefficients))
-        table.append((count, components.variance_ratios[:count].sum(), statistics["R-squared"], statistics["AIC"], error))
+        explained = components.variance_ratios[:count].sum()
+        table.append((count, explained, statistics["R-squared"], statistics["AIC"], error))
     schema = "components int, cumulative_ratio double, r_squared double, aic double, test_rmse double"
     return small_table(df.sparkSession, table, schema)

@@ -23,7 +23,8 @@ class Design:
         width = max(len(encoder.terms) for encoder in encoders)
         require(width <= MAX_TERMS, f"The features make {width} terms; at most {MAX_TERMS} can be fitted.")
         self.encoders = encoders
-        self.inputs = rows.selectExpr(*encoders[0].raw_inputs(), f"{label} AS _label", f"{samples.membership} AS _weights")
+        outcome = f"{label} AS _label", f"{samples.membership} AS _weights"
+        self.inputs = rows.selectExpr(*encoders[0].raw_inputs(), *outcome)
 
     def moments(self) -> list[Moments]:
         """Per sample, the moments of the terms followed by the label. One pass serves all samples."""

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ogive.functions.distributions import normal_quantile
+from ogive.functions.distributions import with_normal_quantile
 from ogive.functions.sql import first_match, largest, literal, quoted
 from ogive.models.design import Design
 from ogive.models.evaluation import Holdout
@@ -18,7 +18,7 @@ from ogive.models.runs import Run
 from ogive.operators.encoding import Preprocessing, learn_encoders
 from ogive.operators.ordering import running_totals
 from ogive.operators.readiness import MANY_ZEROS_SHARE
-from ogive.session import checkpoint
+from ogive.session import checkpoint_measuring
 from ogive.tables import ROW_ID, small_table
 from ogive.validation import require
 
@@ -105,12 +105,13 @@ def normal_qq(df: DataFrame, column: str = "residual", key: str = ROW_ID) -> Dat
     value = quoted(column)
     ranked = running_totals(df.select(quoted(key), value), [value, quoted(key)], {"rank": "1"})
     last = "pow(0.5D, 1 / rank_total)"
-    position = first_match([("rank = rank_total", last), ("rank = 1", f"1 - {last}")], "(rank - 0.3175D) / (rank_total + 0.365D)")
-    points = checkpoint(
-        ranked.selectExpr("rank", value, f"{position} AS _p").selectExpr("rank", value, f"{normal_quantile('_p')} AS theoretical_quantile")
-    )
-    slope, intercept = points.selectExpr(*(f"regr_{part}({value}, theoretical_quantile)" for part in ("slope", "intercept"))).first()
-    return points.selectExpr("*", f"DOUBLE({literal(intercept)} + {literal(slope)} * theoretical_quantile) AS line_value")
+    ends = [("rank = rank_total", last), ("rank = 1", f"1 - {last}")]
+    placed = ranked.selectExpr("rank", value, first_match(ends, "(rank - 0.3175D) / (rank_total + 0.365D)") + " AS _p")
+    points = with_normal_quantile(placed, "_p", "theoretical_quantile").drop("_p")
+    line = (f"regr_{part}({value}, theoretical_quantile)" for part in ("intercept", "slope"))
+    points, intercept, slope = checkpoint_measuring(points, *line)
+    on_line = f"DOUBLE({literal(intercept)} + {literal(slope)} * theoretical_quantile)"
+    return points.selectExpr("*", f"{on_line} AS line_value")
 
 
 def collinearity(df: DataFrame, features: Sequence[str]) -> Collinearity:
@@ -133,12 +134,13 @@ def collinearity(df: DataFrame, features: Sequence[str]) -> Collinearity:
     spectrum = np.linalg.eigvalsh(correlation)
     condition = math.sqrt(spectrum[-1] / spectrum[0]) if spectrum[0] > COLLINEAR * spectrum[-1] else math.inf
 
-    risks = ["strong_warning" if vif > VIF_STRONG_WARNING else "warning" if vif > VIF_WARNING else "ok" for vif in factors]
+    risks = np.select([factors > VIF_STRONG_WARNING, factors > VIF_WARNING], ["strong_warning", "warning"], "ok")
     inflation = [(*row, condition) for row in zip(terms, factors, risks, strict=True)]
     pairs = [(terms[i], terms[j], correlation[i, j]) for i, j in combinations(range(len(terms)), 2)]
-    warning = f"The condition number is {condition:.1f}, above {CONDITION_WARNING}: the predictors are nearly collinear."
+    warning = f"The condition number is {condition:.1f}, above {CONDITION_WARNING}: predictors are nearly collinear."
+    schema = "feature string, vif double, risk_level string, condition_number double"
     return Collinearity(
-        small_table(df.sparkSession, inflation, "feature string, vif double, risk_level string, condition_number double"),
+        small_table(df.sparkSession, inflation, schema),
         small_table(df.sparkSession, pairs, "feature_1 string, feature_2 string, correlation double"),
         [warning] if condition > CONDITION_WARNING else [],
     )

@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import literal, rows_of
-from ogive.models.model import Model, with_estimates
+from ogive.functions.sql import array, literal
+from ogive.models.model import Model, with_chosen_estimate
 from ogive.models.target import LabelFacts, Target
 from ogive.operators import metrics
 from ogive.operators.sampling import Split, with_split
@@ -18,6 +18,8 @@ from ogive.tasks import BINARY, COUNT, ORDINAL
 
 Metrics = dict[str, float]
 
+_GROUPS = ("model", "part")
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -47,24 +49,22 @@ def hold_out(rows: DataFrame, target: Target, split: Split) -> Iterator[Holdout]
         yield Holdout(marked, split, facts)
 
 
-def score_parts(rows: DataFrame, models: Sequence[Model], parts: Sequence[str]) -> DataFrame:
+def score_parts(rows: DataFrame, models: Sequence[Model], part: str) -> DataFrame:
     """The predictions of models of one target beside the outcomes, from a single pass.
 
-    ``parts`` gives, per model, SQL that names the part a row belongs to, or is null to leave it out.
     The result has the position of the ``model``, the ``part``, and the prediction log's columns.
+    ``part`` is SQL that names the part a row belongs to, or is null to leave it out. It may refer to
+    the position as ``_model``.
     """
     target, threshold = models[0].target, models[0].threshold
-    wanted = " OR ".join(f"{part} IS NOT NULL" for part in dict.fromkeys(parts))
-    prepared, estimates = with_estimates(rows.where(wanted), models)
-    scored = prepared.selectExpr(
-        target.outcome,
-        *(f"{part} AS _part{i}" for i, part in enumerate(parts)),
-        *(f"IF({part} IS NULL, NULL, {estimates[i]}) AS _estimate{i}" for i, part in enumerate(parts)),
+    prepared, estimate = with_chosen_estimate(rows, models, "_model")
+    scored = (
+        prepared.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS _model")
+        .where(f"({part}) IS NOT NULL")
+        .selectExpr("_model AS model", f"{part} AS part", target.outcome, f"{estimate} AS estimate")
     )
-    stacked = rows_of({"model": str(i), "part": f"_part{i}", "estimate": f"_estimate{i}"} for i in range(len(models)))
-    outcome = scored.columns[0]
     predictions = target.predictions("estimate", None if threshold is None else literal(threshold))
-    return scored.selectExpr(outcome, stacked).where("part IS NOT NULL").selectExpr("model", "part", outcome, *predictions)
+    return scored.selectExpr("* EXCEPT (estimate)", *predictions)
 
 
 def measure(scored: DataFrame, target: Target, curves: bool = True) -> dict[tuple[int, str], Metrics]:
@@ -72,22 +72,15 @@ def measure(scored: DataFrame, target: Target, curves: bool = True) -> dict[tupl
 
     ``curves=False`` skips the areas under a binary model's curves, which need a sort.
     """
-    groups = ["model", "part"]
     if target.has_many_classes:
-        ordered = {"order": f"array({', '.join(f'STRING({literal(c)})' for c in target.classes)})"}
-        cells = checkpoint(metrics.confusion_cells(scored.selectExpr("*", metrics.ACTUAL_PROBABILITY), groups))
-        table = metrics.multiclass_metrics(cells, groups, **(ordered if target.task == ORDINAL else {}))
-        tables = [table if target.task == ORDINAL else table.drop("ordered_mae")]
+        builders = [_class_metrics]
     elif target.task == BINARY:
-        tables = [metrics.binary_metrics(scored, groups).selectExpr("*", "tp + fp + tn + fn AS row_count")]
-        if curves:
-            areas = metrics.curve_summaries(metrics.threshold_curves(scored, groups), groups)
-            tables.append(areas.selectExpr(*groups, "roc_auc", "average_precision AS pr_auc", "pr_auc_trapezoid"))
+        builders = [_threshold_metrics, _curve_areas] if curves else [_threshold_metrics]
     else:
-        table = metrics.regression_metrics(scored, groups, is_count=literal(target.task == COUNT))
-        tables = [table if target.task == COUNT else table.drop("mean_deviance")]
+        builders = [_errors]
+
     results = {}
-    for rows in concurrently(*(table.collect for table in tables)):
+    for rows in concurrently(*(lambda build=build: build(scored, target).collect() for build in builders)):
         for row in rows:
             values = {name: math.nan if value is None else value for name, value in row.asDict().items()}
             results.setdefault((values.pop("model"), values.pop("part")), {}).update(values)
@@ -96,12 +89,38 @@ def measure(scored: DataFrame, target: Target, curves: bool = True) -> dict[tupl
 
 def evaluate(holdout: Holdout, models: Sequence[Model]) -> list[dict[str, Metrics]]:
     """Per model, its ``train`` and ``test`` metrics."""
-    measured = measure(score_parts(holdout.rows, models, ["split"] * len(models)), models[0].target)
+    measured = measure(score_parts(holdout.rows, models, "split"), models[0].target)
     return [{part: measured.get((i, part), {}) for part in ("train", "test")} for i in range(len(models))]
 
 
 def class_report(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The confusion matrices of multiclass or ordinal models on the rows, with metrics per class."""
-    scored = score_parts(rows, models, [literal(model.name) for model in models])
-    named = scored.selectExpr("*", "part AS model_name", metrics.ACTUAL_PROBABILITY)
+    named = score_by_name(rows, models).selectExpr("*", metrics.ACTUAL_PROBABILITY)
     return metrics.confusion_matrix(checkpoint(metrics.confusion_cells(named, ["model_name"])), ["model_name"])
+
+
+def score_by_name(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Every model's predictions of all rows beside the outcomes, under its ``model_name``."""
+    names = array(literal(model.name) for model in models)
+    return score_parts(rows, models, f"{names}[_model]").withColumnRenamed("part", "model_name")
+
+
+def _errors(scored: DataFrame, target: Target) -> DataFrame:
+    table = metrics.regression_metrics(scored, _GROUPS, is_count=literal(target.task == COUNT))
+    return table if target.task == COUNT else table.drop("mean_deviance")
+
+
+def _threshold_metrics(scored: DataFrame, target: Target) -> DataFrame:
+    return metrics.binary_metrics(scored, _GROUPS).selectExpr("*", "tp + fp + tn + fn AS row_count")
+
+
+def _curve_areas(scored: DataFrame, target: Target) -> DataFrame:
+    areas = metrics.curve_summaries(metrics.threshold_curves(scored, _GROUPS), _GROUPS)
+    return areas.selectExpr(*_GROUPS, "roc_auc", "average_precision AS pr_auc", "pr_auc_trapezoid")
+
+
+def _class_metrics(scored: DataFrame, target: Target) -> DataFrame:
+    cells = checkpoint(metrics.confusion_cells(scored.selectExpr("*", metrics.ACTUAL_PROBABILITY), _GROUPS))
+    if target.task == ORDINAL:
+        return metrics.multiclass_metrics(cells, _GROUPS, order=target.class_texts)
+    return metrics.multiclass_metrics(cells, _GROUPS).drop("ordered_mae")

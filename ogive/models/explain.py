@@ -94,7 +94,8 @@ def partial_dependence_2d(
     means = _mean_predictions(rows, model, [{first: a, second: b} for (_, a), (_, b) in points], of_class)
     table = [(i, j, a, b, mean) for ((i, a), (j, b)), mean in zip(points, means, strict=True)]
     values = ", ".join(f"{quoted(name)} {_grid_type(rows, name)}" for name in (first, second))
-    return small_table(rows.sparkSession, table, f"first_index int, second_index int, {values}, average_prediction double")
+    schema = f"first_index int, second_index int, {values}, average_prediction double"
+    return small_table(rows.sparkSession, table, schema)
 
 
 def ice_curves(
@@ -108,7 +109,12 @@ def ice_curves(
 
 
 def permutation_importance(
-    rows: DataFrame, model: Model, repeats: int = 5, scoring: str | None = None, seed: int = DEFAULT_SEED, key: str = ROW_ID
+    rows: DataFrame,
+    model: Model,
+    repeats: int = 5,
+    scoring: str | None = None,
+    seed: int = DEFAULT_SEED,
+    key: str = ROW_ID,
 ) -> DataFrame:
     """How much worse the model scores on the rows when one feature's values are shuffled among them.
 
@@ -121,12 +127,15 @@ def permutation_importance(
     drawn = copies.selectExpr("*", f"{uniform(quoted(key), str(seed), '_repeat')} AS _draw")
     ranges = f"coalesce(INT(_draw * {range_count(rows)}), 0)"
     placed = checkpoint(number_rows(drawn, ["_draw", quoted(key)], "_place", ["_repeat"], ranges))
-    donors = placed.selectExpr("_repeat", "_place", *(f"{quoted(name)} AS _donor{i}" for i, name in enumerate(features)))
+    donated = (f"{quoted(name)} AS _donor{i}" for i, name in enumerate(features))
+    donors = placed.selectExpr("_repeat", "_place", *donated)
     cases = f"explode(sequence(0, IF(_repeat = 0, 0, {len(features) - 1}))) AS _feature"
     paired = placed.where("_repeat = 0").drop("_repeat").join(donors, "_place").selectExpr("*", cases)
-    shuffled = with_expressions(paired, {n: f"IF(_feature = {i}, _donor{i}, {quoted(n)})" for i, n in enumerate(features)})
-    scored = score_parts(shuffled, [model], ["concat(_repeat, '/', _feature)"])
-    scores = {part: metrics[scoring] for (_, part), metrics in measure(scored, model.target, scoring in CURVE_METRICS).items()}
+    swaps = {name: f"IF(_feature = {i}, _donor{i}, {quoted(name)})" for i, name in enumerate(features)}
+    shuffled = with_expressions(paired, swaps)
+    scored = score_parts(shuffled, [model], "concat(_repeat, '/', _feature)")
+    measured = measure(scored, model.target, scoring in CURVE_METRICS)
+    scores = {part: metrics[scoring] for (_, part), metrics in measured.items()}
 
     baseline, sign, table = scores["0/0"], 1 if scoring in ERROR_METRICS else -1, []
     for i, name in enumerate(features):
@@ -151,8 +160,8 @@ def tree_rules(spark: SparkSession, model: Model) -> DataFrame:
 
     ``estimate`` is the mean outcome of the node's rows, or their class shares.
     """
-    schema = f"node_id int, depth int, feature string, threshold double, row_count bigint, estimate {_estimate_type(model)}"
-    return small_table(spark, _tree_nodes(model).values(), schema)
+    schema = "node_id int, depth int, feature string, threshold double, row_count bigint"
+    return small_table(spark, _tree_nodes(model).values(), f"{schema}, estimate {_estimate_type(model)}")
 
 
 def decision_paths(df: DataFrame, model: Model) -> DataFrame:
@@ -166,7 +175,8 @@ def decision_paths(df: DataFrame, model: Model) -> DataFrame:
         leaves.append({"leaf_id": node_id, "leaf_rows": nodes[node_id]["row_count"], "steps": steps})
     table = constant(leaves, f"array<struct<leaf_id:int, leaf_rows:bigint, steps:array<{_STEP_TYPE}>>>")
     prepared, (estimate,) = with_estimates(df, [model])
-    located = prepared.selectExpr("*", f"{table}[{model.predictor.leaf}] AS _leaf", f"{model.encoder.unscaled().point} AS _values")
+    leaf, values = f"{table}[{model.predictor.leaf}]", model.encoder.unscaled().point
+    located = prepared.selectExpr("*", f"{leaf} AS _leaf", f"{values} AS _values")
     step = "struct(s.node_id, s.feature, s.threshold, _values[s.term] AS value, s.direction)"
     return located.selectExpr(
         *map(quoted, df.columns),
@@ -182,7 +192,8 @@ def _tree_nodes(model: Model) -> dict[int, dict]:
     require(isinstance(tree, SingleTree), f"Rules and paths need a decision tree, not a {model.name} model.")
     described, terms = {}, model.encoder.terms
     for node in tree.nodes[tree.nodes["stop"] == tree.nodes["id"]].itertuples():
-        row = {"node_id": node.node_id, "depth": node.node_id.bit_length() - 1, "row_count": round(node.rows), "estimate": node.value}
+        depth = node.node_id.bit_length() - 1
+        row = {"node_id": node.node_id, "depth": depth, "row_count": round(node.rows), "estimate": node.value}
         if node.splits:
             threshold = tree.edges[node.term][int(node.bin)] if node.term < len(tree.edges) else node.bin
             row |= {"term": node.term, "feature": terms[node.term], "threshold": threshold}
@@ -205,8 +216,9 @@ def _what_if(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]
     return prepared.selectExpr("*", f"{estimate} AS _prediction")
 
 
-def _mean_predictions(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]], of_class: object) -> list[float]:
-    return [mean for _, mean in sorted(_what_if(rows, model, cases, of_class).groupBy("_case").avg("_prediction").collect())]
+def _mean_predictions(rows: DataFrame, model: Model, cases: Sequence[Mapping], of_class: object) -> list[float]:
+    means = _what_if(rows, model, cases, of_class).groupBy("_case").avg("_prediction")
+    return [mean for _, mean in sorted(means.collect())]
 
 
 def _grid_type(rows: DataFrame, name: str) -> str:

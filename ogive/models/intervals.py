@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ogive.functions.distributions import critical_value
 from ogive.functions.sql import array, literal, quoted
@@ -30,12 +31,12 @@ def with_intervals(df: DataFrame, model: Model, level: float = 0.95) -> DataFram
     require(getattr(predictor, "covariance", None) is not None, f"A {model.name} model has no classical intervals.")
     encoder.require_inputs(df)
     response, critical = INVERSE_LINKS[predictor.link], literal(critical_value(level, predictor.degrees))
-    spreads = {"mean": "_leverage"} | ({"obs": "(_leverage + 1)"} if predictor.link == "identity" else {})
-    bounds = (
-        response.format(f"_eta {sign} {critical} * sqrt({literal(predictor.error_variance)} * {spread})") + f" AS {kind}_ci_{end}"
-        for kind, spread in spreads.items()
-        for end, sign in (("lower", "-"), ("upper", "+"))
-    )
+    variances = {"mean": "_leverage"} | ({"obs": "(_leverage + 1)"} if predictor.link == "identity" else {})
+    bounds = []
+    for kind, variance in variances.items():
+        margin = f"{critical} * sqrt({literal(predictor.error_variance)} * {variance})"
+        bounds.append(response.format(f"_eta - {margin}") + f" AS {kind}_ci_lower")
+        bounds.append(response.format(f"_eta + {margin}") + f" AS {kind}_ci_upper")
     eta, leverage = encoder.linear(predictor.coefficients[0]), encoder.quadratic(np.asarray(predictor.covariance))
     scored = df.selectExpr("*", f"{eta} AS _eta", f"abs({leverage}) AS _leverage")
     return scored.selectExpr(*map(quoted, df.columns), f"{response.format('_eta')} AS estimate", *bounds)
@@ -61,8 +62,9 @@ def bootstrap_intervals(
     require(resamples >= 2, "A bootstrap needs at least two resamples.")
     require(0 < level < 1, "The confidence level must lie between 0 and 1.")
     require(not target.classes, "Bootstrap intervals are for numeric targets.")
-    weights = f"concat(array(1Y), {bootstrap_weights(resamples, key, seed)}) AS _draws"
-    with cached(spread(target.usable_rows(training, features, key)).selectExpr("*", weights)) as rows:
+    # The first sample is the table itself, for the point prediction.
+    weights = F.array_prepend(bootstrap_weights(resamples, key, seed), F.lit(1).cast("tinyint"))
+    with cached(spread(target.usable_rows(training, features, key)).withColumn("_draws", weights)) as rows:
         target.check(rows)
         trainer = Trainer(rows, target, features, preprocessing, Samples(resamples + 1, "_draws"), seed, key)
         models = [fitted.model for fitted in sorted(trainer.fit([spec]), key=lambda fitted: fitted.sample)]

@@ -1,12 +1,13 @@
 """Models that are linear in their terms, scored as plain Spark expressions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, literal
-from ogive.operators.encoding import Encoder
+from ogive.functions.sql import array, constant, literal, number, quoted
+from ogive.operators.encoding import CategoryInput, Encoder
 from ogive.sources.files import Folder
 
 # From the linear predictor to the response, for links that have a single output.
@@ -57,3 +58,27 @@ class LinearPredictor:
     @property
     def _scores(self) -> str:
         return f"_scores_{id(self)}"
+
+
+def chosen_estimate(encoders: Sequence[Encoder], predictors: Sequence[LinearPredictor], position: str) -> str:
+    """SQL for the estimate of the model at ``position`` among single-output models of the same features.
+
+    Parameters are looked up in constant arrays, so the generated code does not grow with the models.
+    """
+
+    def own(values: Iterable[float | None]) -> str:
+        return f"{constant(list(values))}[{position}]"
+
+    weights = [np.asarray(predictor.coefficients[0][1:]) for predictor in predictors]
+    parts = [own(predictor.coefficients[0][0] for predictor in predictors)]
+    for i, inputs in enumerate(zip(*(encoder.numbers for encoder in encoders), strict=True)):
+        value = f"coalesce({number(inputs[0].name)}, {own(x.fill for x in inputs)}) - {own(x.centre for x in inputs)}"
+        parts.append(f"({value}) * {own(w[i] / x.scale for w, x in zip(weights, inputs, strict=True))}")
+    for blocks in zip(*(encoder.blocks() for encoder in encoders), strict=True):
+        name, levels = blocks[0][0].name, sorted({level for category, _ in blocks for level in category.levels})
+        effects = [dict(zip(c.levels, w[block], strict=True)) for w, (c, block) in zip(weights, blocks, strict=True)]
+        table = constant([[effect.get(level, 0) for level in levels] for effect in effects], "array<array<double>>")
+        listed = f"coalesce(get({table}[{position}], {CategoryInput(name, levels).index}), 0D)"
+        filled = own(effect.get(category.fill, 0) for effect, (category, _) in zip(effects, blocks, strict=True))
+        parts.append(f"IF({quoted(name)} IS NULL, {filled}, {listed})")
+    return INVERSE_LINKS[predictors[0].link].format(" + ".join(parts))

@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import literal, quoted
-from ogive.models.linear import LinearPredictor
+from ogive.functions.sql import first_match, literal, quoted
+from ogive.models.linear import INVERSE_LINKS, LinearPredictor, chosen_estimate
 from ogive.models.nearest import NearestPredictor
 from ogive.models.target import Target
 from ogive.models.trees import SingleTree, TreeEnsemble
@@ -79,3 +79,14 @@ def with_estimates(df: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, l
     for add_column in helpers.values():
         df = add_column(df)
     return df, [model.predictor.estimate(model.encoder) for model in models]
+
+
+def with_chosen_estimate(df: DataFrame, models: Sequence[Model], position: str) -> tuple[DataFrame, str]:
+    """Like :func:`with_estimates`, with one SQL expression for the output of the model at ``position``."""
+    prepared, estimates = with_estimates(df, models)
+    if len(models) == 1:
+        return prepared, estimates[0]
+    (link, _), *other_forms = {(getattr(m.predictor, "link", None), tuple(m.encoder.features)) for m in models}
+    if link in INVERSE_LINKS and not other_forms:
+        return prepared, chosen_estimate([m.encoder for m in models], [m.predictor for m in models], position)
+    return prepared, first_match((f"{position} = {i}", estimate) for i, estimate in enumerate(estimates))

@@ -40,6 +40,7 @@ class Fit:
     covariance: np.ndarray | None = None
     step: np.ndarray | float = 0.0
     decrement: float = np.inf
+    directions: int = 0
     converged: bool = False
 
     def advance(self, value: float, gradient: np.ndarray, information: np.ndarray) -> None:
@@ -51,12 +52,15 @@ class Fit:
             self.step = self.step / 2
             return
         gradient = gradient - self.penalty * trial
-        self.covariance = _inverse(information + np.diag(self.penalty * np.ones(len(trial))))
+        self.covariance, directions = _inverse(information + np.diag(self.penalty * np.ones(len(trial))))
+        self.directions = max(self.directions, directions)
         self.parameters, self.value, self.step = trial, float(value), self.covariance @ gradient
         previous, self.decrement = self.decrement, float(gradient @ self.step)
         if self.decrement < TOLERANCE:
-            # Steps toward a real optimum shrink quadratically; toward one at infinity, only by a constant factor.
-            self.parameters, self.converged = trial + self.step, self.decrement < 0.1 * previous
+            # Steps toward a real optimum shrink quadratically. Toward one at infinity they shrink only
+            # by a constant factor, until the likelihood has gone flat in that direction.
+            self.parameters = trial + self.step
+            self.converged = self.decrement < 0.1 * previous and directions == self.directions
 
 
 def maximize(design: Design, likelihood: Likelihood, fits: Sequence[Fit]) -> None:
@@ -85,10 +89,10 @@ def _evaluate(
     return results
 
 
-def _inverse(information: np.ndarray) -> np.ndarray:
-    """Invert on a unit diagonal, with curvatures taken as positive so that a step always leads uphill."""
+def _inverse(information: np.ndarray) -> tuple[np.ndarray, int]:
+    """The inverse and the rank. Curvatures are taken as positive, so that a step always leads uphill."""
     scale = np.sqrt(abs(np.diag(information)))
     scale[scale == 0] = 1
     curvatures, axes = np.linalg.eigh(information / np.outer(scale, scale))
     kept = abs(curvatures) > FLAT * abs(curvatures).max()
-    return (axes[:, kept] / abs(curvatures[kept])) @ axes[:, kept].T / np.outer(scale, scale)
+    return (axes[:, kept] / abs(curvatures[kept])) @ axes[:, kept].T / np.outer(scale, scale), int(kept.sum())

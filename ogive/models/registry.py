@@ -82,6 +82,11 @@ class Registry:
         """Add the records whose run is not registered yet."""
         self._table.append_new(records, ["run_id"])
 
+    def clear(self) -> None:
+        """Withdraw all records and models."""
+        self._table.write(small_table(self._table.folder.spark, [], RUN_SCHEMA), whole=True)
+        self.models.remove(*self.models.run_ids())
+
     def runs(self, task_type: str = NO_FILTER, target: str = NO_FILTER, model_family: str = NO_FILTER) -> DataFrame:
         """The stored records that match each given value exactly."""
         records = self._table.all_parts()

@@ -2,7 +2,6 @@
 
 import datetime
 import json
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -106,7 +105,11 @@ class Run:
         if not self.inference:
             return coefficients(self.model)
         return [
-            {"term": ":".join(filter(None, (row.get("class_label"), row["term"]))), "estimate": row["estimate"], "odds_ratio": row.get("ratio")}
+            {
+                "term": ":".join(filter(None, (row.get("class_label"), row["term"]))),
+                "estimate": row["estimate"],
+                "odds_ratio": row.get("ratio"),
+            }
             for row in self.inference.coefficients
         ]
 
@@ -119,7 +122,7 @@ def coefficients(model: Model) -> list[dict]:
     prefixes = [f"{label}:" for label in model.target.classes] if len(rows) > 1 else [""]
     with np.errstate(over="ignore"):
         return [
-            {"term": prefix + term, "estimate": value, "odds_ratio": np.exp(value) if model.target.classes else math.nan}
+            {"term": prefix + term, "estimate": value, "odds_ratio": np.exp(value) if model.target.classes else None}
             for prefix, row in zip(prefixes, rows, strict=True)
             for term, value in zip(["intercept", *model.encoder.terms], row, strict=True)
         ]
@@ -141,7 +144,7 @@ def run_statistical(holdout: Holdout, target: Target, features: Sequence[str], f
 def run_with_best_threshold(holdout: Holdout, target: Target, features: Sequence[str]) -> Run:
     """Fit a logistic model and give it the class threshold with the best F1 on the train rows."""
     inference = fit_statistical(holdout.train, target, features, "logit")
-    curve = threshold_curves(score_parts(holdout.train, [inference.model], ["split"]), ["part"])
+    curve = threshold_curves(score_parts(holdout.train, [inference.model], "split"), ["part"])
     model = replace(inference.model, threshold=curve_summaries(curve, ["part"]).first().best_threshold)
     return Run(model, holdout.split, *evaluate(holdout, [model]), inference)
 
@@ -149,7 +152,8 @@ def run_with_best_threshold(holdout: Holdout, target: Target, features: Sequence
 def run_transformed_target(holdout: Holdout, target: Target, features: Sequence[str], outcome: Outcome) -> Run:
     """Fit least squares on an accepted transformation of the target, and measure it on both scales.
 
-    Predictions are taken back to the original scale without any bias correction.
+    Predictions are taken back to the original scale without any bias correction. One that no original
+    value can produce is left out of the original scale's metrics, as their ``row_count`` shows.
     """
     entry = outcome.entry
     stand_in = Target(*entry.new_columns)
@@ -160,7 +164,7 @@ def run_transformed_target(holdout: Holdout, target: Target, features: Sequence[
         "0 AS model", "split AS part", target.outcome, f"{back} AS predicted_value"
     )
     (transformed,), original = concurrently(
-        partial(evaluate, holdout, [inference.model]), partial(measure, restored, target)
+        partial(evaluate, holdout, [inference.model]), partial(measure, restored.dropna(), target)
     )
     by_part = {part: original.get((0, part), {}) for part in transformed}
     return Run(inference.model, holdout.split, transformed, inference, by_part)
@@ -177,7 +181,8 @@ def run_models(
 
     def measured(group: list[Fitted]) -> list[tuple[Spec, Run]]:
         results = evaluate(holdout, [fitted.model for fitted in group])
-        return [(fitted.spec, Run(fitted.model, holdout.split, own)) for fitted, own in zip(group, results, strict=True)]
+        pairs = zip(group, results, strict=True)
+        return [(fitted.spec, Run(fitted.model, holdout.split, metrics)) for fitted, metrics in pairs]
 
     trainer = Trainer(holdout.train, target, features, preprocessing, seed=holdout.split.seed, key=holdout.split.key)
     runs = dict(trainer.fit(specs, then=measured))

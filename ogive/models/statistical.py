@@ -6,8 +6,8 @@ that are scored later are encoded with the fitted levels, so a prediction never
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,9 @@ from ogive.validation import require
 
 CONFIDENCE = 0.95
 INTERCEPT = "const"
+ORIGIN_ROWS = 25
 
+_SEPARATED = "the features may separate the classes perfectly"
 _COEFFICIENT_SCHEMA = (
     "class_label string, term string, estimate double, std_error double, statistic double, p_value double, "
     "ci_lower double, ci_upper double, ratio double, ratio_ci_lower double, ratio_ci_upper double, cutpoint double"
@@ -61,7 +63,8 @@ def fit_statistical(rows: DataFrame, target: Target, features: Sequence[str], fa
     require(family in FAMILIES, f"Unknown statistical model {family}; choose from {', '.join(FAMILIES)}.")
     task, fitter = FAMILIES[family]
     require(target.task == task, f"The {family} model needs a {task} target.")
-    facts, (encoder,) = concurrently(partial(target.check, rows), partial(learn_encoders, rows, features, TREATMENT_CODED))
+    learn_levels = partial(learn_encoders, rows, features, TREATMENT_CODED)
+    facts, (encoder,) = concurrently(partial(target.check, rows), learn_levels)
     return fitter(_Problem(family, rows, target, encoder, facts))
 
 
@@ -79,20 +82,35 @@ class _Problem:
     def terms(self) -> list[str]:
         return [INTERCEPT, *self.encoder.terms]
 
-    @property
-    def design(self) -> Design:
-        return Design(self.rows, self.target.label, [self.encoder])
+    @cached_property
+    def origin(self) -> np.ndarray:
+        """A typical value of each term. Measuring from it keeps digits and has no effect on the optimum."""
+        origin, numbers = np.zeros(len(self.encoder.terms)), [feature.value for feature in self.encoder.numbers]
+        if numbers:
+            origin[: len(numbers)] = np.median(self.rows.selectExpr(*numbers).take(ORIGIN_ROWS), axis=0)
+        return origin
+
+    def uncentring(self, outputs: int = 1, extra: int = 0) -> np.ndarray:
+        """The map from intercepts at the origin, each followed by its slopes, to intercepts at zero."""
+        matrix = np.eye(outputs * len(self.terms) + extra)
+        for first in range(0, len(matrix) - extra, len(self.terms)):
+            matrix[first, first + 1 : first + len(self.terms)] = -self.origin
+        return matrix
 
     def without_slopes(self, intercept: float) -> np.ndarray:
         return np.append(intercept, np.zeros(len(self.encoder.terms)))
 
-    def maximize(self, likelihood: Likelihood, start: np.ndarray, suspicion: str) -> Fit:
+    def maximize(self, likelihood: Likelihood, start: np.ndarray, uncentring: np.ndarray, suspicion: str) -> Fit:
+        numbers = [replace(feature, centre=centre) for feature, centre in zip(self.encoder.numbers, self.origin)]
         fit = Fit(0, start)
-        maximize(self.design, likelihood, [fit])
+        maximize(Design(self.rows, self.target.label, [replace(self.encoder, numbers=numbers)]), likelihood, [fit])
         self.statistics |= information_criteria(fit.value, len(start), self.facts.rows)
         if not fit.converged:
             self.warnings.append(f"The {self.family} fit did not converge; {suspicion}.")
-        return fit
+        if fit.directions < len(start):
+            self.warnings.append("Some terms are collinear, so their estimates are not unique.")
+        covariance = uncentring @ fit.covariance @ uncentring.T
+        return replace(fit, parameters=uncentring @ fit.parameters, covariance=covariance)
 
     def result(self, predictor: LinearPredictor, coefficients: list[dict]) -> Inference:
         model = Model(self.family, self.target, self.encoder, predictor)
@@ -116,19 +134,21 @@ def _tests(
 
 
 def _ols(problem: _Problem) -> Inference:
-    fit = ordinary(*problem.design.moments())
+    fit = ordinary(*Design(problem.rows, problem.target.label, [problem.encoder]).moments())
     problem.statistics |= fit.statistics()
     problem.statistics["F p-value"] = reported(f_tail(problem.statistics["F-statistic"], fit.rank - 1, fit.degrees))
     if fit.rank < len(problem.terms):
         problem.warnings.append("Some terms are collinear; the estimates are the smallest that fit.")
     tests = _tests(problem.terms, fit.coefficients, fit.residual_variance * np.diag(fit.gram_inverse), 0, fit.degrees)
-    predictor = LinearPredictor("identity", [fit.coefficients], (), fit.gram_inverse, fit.residual_variance, fit.degrees)
+    uncertainty = {"covariance": fit.gram_inverse, "error_variance": fit.residual_variance, "degrees": fit.degrees}
+    predictor = LinearPredictor("identity", [fit.coefficients], **uncertainty)
     return problem.result(predictor, tests)
 
 
 def _logit(problem: _Problem) -> Inference:
     counts = np.array(problem.facts.class_rows)
-    fit = problem.maximize(likelihoods.logistic, problem.without_slopes(math.log(counts[1] / counts[0])), _SEPARATED)
+    start = problem.without_slopes(math.log(counts[1] / counts[0]))
+    fit = problem.maximize(likelihoods.logistic, start, problem.uncentring(), _SEPARATED)
     problem.statistics["Pseudo R-squared"] = 1 - fit.value / float(counts @ np.log(counts / counts.sum()))
     tests = _tests(problem.terms, fit.parameters, np.diag(fit.covariance), len(problem.terms))
     return problem.result(LinearPredictor("logit", [fit.parameters], covariance=fit.covariance), tests)
@@ -137,7 +157,8 @@ def _logit(problem: _Problem) -> Inference:
 def _multinomial_logit(problem: _Problem) -> Inference:
     (baseline, *counts), terms = problem.facts.class_rows, problem.terms
     start = np.concatenate([problem.without_slopes(math.log(count / baseline)) for count in counts])
-    fit = problem.maximize(partial(likelihoods.multinomial, fixed=1), start, _SEPARATED)
+    likelihood = partial(likelihoods.multinomial, fixed=1)
+    fit = problem.maximize(likelihood, start, problem.uncentring(len(counts)), _SEPARATED)
     estimates, variances = fit.parameters.reshape(len(counts), -1), np.diag(fit.covariance).reshape(len(counts), -1)
     tests = [
         row | {"class_label": str(label)}
@@ -151,7 +172,9 @@ def _ordinal_logit(problem: _Problem) -> Inference:
     classes, width = problem.target.classes, len(problem.encoder.terms)
     shares = np.cumsum(problem.facts.class_rows)[:-1] / problem.facts.rows
     start = np.append(np.zeros(width), np.log(shares / (1 - shares)))
-    fit = problem.maximize(likelihoods.proportional_odds, start, _SEPARATED)
+    uncentring = np.eye(len(start))
+    uncentring[width:, :width] = problem.origin
+    fit = problem.maximize(likelihoods.proportional_odds, start, uncentring, _SEPARATED)
     slopes, cuts = fit.parameters[:width], fit.parameters[width:]
 
     # Later cuts are reported as the logarithm of their step, a scale on which any value is allowed.
@@ -166,7 +189,8 @@ def _ordinal_logit(problem: _Problem) -> Inference:
 
 
 def _poisson(problem: _Problem) -> Inference:
-    fit = problem.maximize(likelihoods.poisson, _count_start(problem), "a group of rows may have only zero counts")
+    suspicion = "a group of rows may have only zero counts"
+    fit = problem.maximize(likelihoods.poisson, _count_start(problem), problem.uncentring(), suspicion)
     predictor = LinearPredictor("log", [fit.parameters], covariance=fit.covariance)
     _add_goodness_of_fit(problem, predictor, 0.0)
     return problem.result(predictor, _tests(problem.terms, fit.parameters, np.diag(fit.covariance), len(problem.terms)))
@@ -175,8 +199,8 @@ def _poisson(problem: _Problem) -> Inference:
 def _negative_binomial(problem: _Problem) -> Inference:
     facts, start = problem.facts, _count_start(problem)
     guess = max((facts.variance - facts.mean) / facts.mean**2, 0.05)
-    suspicion = "the counts may not be overdispersed"
-    fit = problem.maximize(likelihoods.negative_binomial, np.append(start, math.log(guess)), suspicion)
+    parameters, suspicion = np.append(start, math.log(guess)), "the counts may not be overdispersed"
+    fit = problem.maximize(likelihoods.negative_binomial, parameters, problem.uncentring(extra=1), suspicion)
     coefficients, alpha = fit.parameters[:-1], math.exp(fit.parameters[-1])
     predictor = LinearPredictor("log", [coefficients], covariance=fit.covariance[:-1, :-1])
     problem.statistics["alpha"] = alpha
@@ -209,8 +233,6 @@ def _add_goodness_of_fit(problem: _Problem, predictor: LinearPredictor, alpha: f
     }
 
 
-_SEPARATED = "the features may separate the classes perfectly"
-
 # Each statistical model with the task it serves.
 FAMILIES: dict[str, tuple[str, Callable[[_Problem], Inference]]] = {
     "ols": (REGRESSION, _ols),

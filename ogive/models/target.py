@@ -66,7 +66,7 @@ class Target:
     def outcome(self) -> str:
         """SQL for the observed outcome, named as in the prediction log."""
         if self.has_many_classes:
-            return f"get({self._class_texts}, INT({self.label})) AS actual_class"
+            return f"get({self.class_texts}, INT({self.label})) AS actual_class"
         return f"{self.label} = 1 AS is_positive" if self.task == BINARY else f"{self.label} AS actual_value"
 
     def predictions(self, estimate: str, threshold: str | None = None) -> list[str]:
@@ -75,8 +75,8 @@ class Target:
         Without a threshold the likelier class is predicted, and the one listed first among equals.
         """
         if self.has_many_classes:
-            texts = self._class_texts
-            pairs = (f"named_struct('label', {texts}[{i}], 'probability', {estimate}[{i}])" for i in range(len(self.classes)))
+            texts, positions = self.class_texts, range(len(self.classes))
+            pairs = (f"struct({texts}[{i}] AS label, {estimate}[{i}] AS probability)" for i in positions)
             likeliest = f"INT(array_position({estimate}, array_max({estimate}))) - 1"
             return [f"{array(pairs)} AS class_probabilities", f"get({texts}, {likeliest}) AS predicted_class"]
         if self.task == BINARY:
@@ -118,5 +118,6 @@ class Target:
         return facts
 
     @property
-    def _class_texts(self) -> str:
+    def class_texts(self) -> str:
+        """SQL for the array of the classes as text."""
         return array(f"STRING({literal(value)})" for value in self.classes)

@@ -96,7 +96,8 @@ class Trainer:
         """
         allowed = CLASSIFIERS if self.target.classes else REGRESSORS
         require(specs, "Choose at least one model.")
-        require(all(spec.name in allowed for spec in specs), f"For {self.target.task}, choose from {', '.join(allowed)}.")
+        unsuited = {spec.name for spec in specs} - set(allowed)
+        require(not unsuited, f"For {self.target.task}, choose from {', '.join(allowed)}.")
         samples, tasks = range(self.samples.count), []
         if any(spec.name in _TREE_LEARNERS for spec in specs):
             cells = trees.aggregate_cells(self.rows, self.target, self.encoders, self.samples, self.seed)
@@ -104,7 +105,8 @@ class Trainer:
                 groups = {}
                 for spec in (spec for spec in specs if spec.name == name):
                     groups.setdefault(tuple(spec.settings[setting] for setting in decisive), []).append(spec)
-                tasks += [partial(self._grow, learner, group, i, cells[i]) for group in groups.values() for i in samples]
+                for group in groups.values():
+                    tasks += [partial(self._grow, learner, group, sample, cells[sample]) for sample in samples]
         if nearest := [spec for spec in specs if spec.name == "knn"]:
             tasks += [partial(self._memorize, nearest, sample) for sample in samples]
         if solved := [spec for spec in specs if spec.name in _SOLVERS]:
@@ -130,7 +132,8 @@ class Trainer:
         for sample, encoder in enumerate(self.encoders):
             penalized = np.tile(np.arange(len(encoder.terms) + 1) > 0, outputs)
             for spec in specs:
-                problems.append((spec, Fit(sample, np.zeros(len(penalized)), penalized / spec.settings["inverse_penalty"])))
+                penalty = penalized / spec.settings["inverse_penalty"]
+                problems.append((spec, Fit(sample, np.zeros(len(penalty)), penalty)))
         design = Design(self.rows, self.target.label, self.encoders, self.samples)
         maximize(design, likelihood, [fit for _, fit in problems])
         return [
@@ -164,6 +167,7 @@ def fit_models(
 ) -> list[Model]:
     """Fit one model per spec on all rows that have a usable target."""
     with cached(target.usable_rows(df, features, key)) as rows:
-        _, trainer = concurrently(partial(target.check, rows), partial(Trainer, rows, target, features, preprocessing, key=key))
+        prepare = partial(Trainer, rows, target, features, preprocessing, key=key)
+        _, trainer = concurrently(partial(target.check, rows), prepare)
         models = {fitted.spec: fitted.model for fitted in trainer.fit(specs)}
     return [models[spec] for spec in specs]

@@ -16,7 +16,9 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 from pyspark.ml import Transformer, classification, regression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,7 +198,8 @@ class TreeEnsemble:
             return array(f"{own}[1] / ({' + '.join(f'{other}[1]' for other in outputs)})" for own in outputs)
 
         def mean(part: str = "") -> str:
-            return " + ".join(f"{literal(share)} * {out}{part}" for share, out in zip(self.shares, outputs, strict=True))
+            weighted = zip(map(literal, self.shares), outputs, strict=True)
+            return " + ".join(f"{share} * {output}{part}" for share, output in weighted)
 
         classes = getattr(self.models[0], "numClasses", 0)
         return array(mean(f"[{i}]") for i in range(classes)) if classes > 2 else f"({mean('[1]' if classes else '')})"
@@ -221,7 +224,7 @@ def fit_single_trees(cells: Cells, settings: Sequence[Mapping]) -> list[SingleTr
     Two classes are fitted as a regression on 0 and 1. Its variance is half the Gini impurity, so the
     splits are the same, and Spark ML does not then merge leaves that differ only in probability.
     """
-    learner = classification.DecisionTreeClassifier if cells.target.has_many_classes else regression.DecisionTreeRegressor
+    learner = DecisionTreeClassifier if cells.target.has_many_classes else DecisionTreeRegressor
     deepest = max(own["depth"] or MAX_DEPTH for own in settings)
     model = learner(**cells.settings(deepest, settings[0]["min_leaf"])).fit(cells.arranged(deepest))
     spark = cells.table.sparkSession
@@ -233,7 +236,7 @@ def fit_single_trees(cells: Cells, settings: Sequence[Mapping]) -> list[SingleTr
 
 def fit_forests(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]:
     """Forests that differ only in ``trees``; a larger one reuses the smaller. Trees resample whole cells."""
-    learner = classification.RandomForestClassifier if cells.target.has_many_classes else regression.RandomForestRegressor
+    learner = RandomForestClassifier if cells.target.has_many_classes else RandomForestRegressor
     ends = sorted({own["trees"] for own in settings})
     sizes, tried = np.diff([0, *ends]).tolist(), "sqrt" if cells.target.classes else "all"
     depth, min_leaf = settings[0]["depth"], settings[0]["min_leaf"]
@@ -252,7 +255,7 @@ def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
     def against_rest(share: str) -> Transformer:
         sides = f"stack(2, 1D, weight * {share}, 0D, weight * (1 - {share})) AS (label, weight)"
         two_classes = table.selectExpr("features", sides).where("weight > 0")
-        return classification.GBTClassifier(stepSize=rate, **common).fit(checkpoint(two_classes))
+        return GBTClassifier(stepSize=rate, **common).fit(checkpoint(two_classes))
 
     if cells.target.has_many_classes:
         models, shares = concurrently(*(partial(against_rest, f"INT(label = {i})") for i in classes)), None
@@ -260,7 +263,7 @@ def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
         models, shares = [against_rest("label")], [1.0]
     else:
         # Spark ML's gradient of the squared error is twice the residual.
-        models, shares = [regression.GBTRegressor(stepSize=rate / 2, **common).fit(table)], [1.0]
+        models, shares = [GBTRegressor(stepSize=rate / 2, **common).fit(table)], [1.0]
     return [TreeEnsemble([_first_trees(m, own["trees"]) for m in models], cells.edges, shares) for own in settings]
 
 

@@ -1,6 +1,8 @@
 """A k-d tree with bounding boxes. It cuts space into Spark partitions and searches inside each."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -89,9 +91,30 @@ class Search:
     slack: float = 0.0
     per_label: bool = False
 
+    def squared_reach(self, radii: np.ndarray) -> np.ndarray:
+        """How far from queries that have matches within these radii a better match must be looked for, squared."""
+        return (radii / (1 + self.slack)) ** 2
+
+
+class Matches(NamedTuple):
+    """Parallel arrays of a query's position, a stored point's position, and their distance."""
+
+    askers: np.ndarray
+    positions: np.ndarray
+    distances: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence["Matches"]) -> "Matches":
+        """The matches of all parts, in order."""
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def take(self, chosen: np.ndarray) -> "Matches":
+        """The matches that an index or mask array picks."""
+        return Matches(*(values[chosen] for values in self))
+
 
 class PointIndex:
-    """The points of one task, arranged for nearest-neighbour searches."""
+    """The points of one task, stored leaf by leaf for nearest-neighbour searches."""
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, labels: np.ndarray):
         tree = self.tree = BoxTree(points, LEAF_POINTS)
@@ -103,62 +126,82 @@ class PointIndex:
         label_ranges = np.column_stack([extreme.reduceat(self.labels, starts) for extreme in (np.minimum, np.maximum)])
         tree.enclose(leaves, np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts), label_ranges)
 
-    def nearest(self, queries: np.ndarray, labels: np.ndarray | None, radii: np.ndarray, search: Search) -> list:
-        """Arrays of (query, stored row, distance), by query and nearest first. Equal labels never match."""
+    def nearest(self, queries: np.ndarray, labels: np.ndarray | None, radii: np.ndarray, search: Search) -> Matches:
+        """The matches by query, nearest first, with the points' original positions. Equal labels never match."""
         found = []
         for start in range(0, len(queries), QUERY_CHUNK):
             part = slice(start, start + QUERY_CHUNK)
-            own_labels = None if labels is None else labels[part]
-            askers, positions, distances = self._search(queries[part], own_labels, radii[part].copy(), search)
-            found.append((askers + start, self.tree.order[positions], distances))
-        return [np.concatenate(part) for part in zip(*found, strict=True)]
-
-    def _search(self, queries: np.ndarray, labels: np.ndarray | None, radii: np.ndarray, search: Search) -> list:
-        def measure(askers: np.ndarray, positions: np.ndarray) -> np.ndarray:
-            squares = sum((axis[positions] - own[askers]) ** 2 for axis, own in zip(self.coordinates, queries.T))
-            return np.sqrt(squares if labels is None else np.where(self.labels[positions] == labels[askers], np.nan, squares))
-
-        def keep_best(parts: list) -> list:
-            askers, positions, distances = (np.concatenate(part) for part in zip(*parts, strict=True))
-            order = np.lexsort((self.ids[positions], distances, askers.astype(np.uint16)))
-            place = np.arange(len(order)) - np.searchsorted(askers[order], np.arange(len(queries)))[askers[order]]
-            last = order[place == search.k - 1]
-            radii[askers[last]] = np.minimum(radii[askers[last]], distances[last])
-            if search.per_label:
-                groups = np.unique(labels, return_inverse=True)[1]
-                shortest = np.full(len(queries), np.inf)
-                np.minimum.at(shortest, groups, radii)
-                radii[:] = shortest[groups]
-            return [values[order[place < search.k]] for values in (askers, positions, distances)]
-
-        # The points stored around a query's own leaf give a first radius.
-        tree, width = self.tree, min(len(self.ids), 2 * LEAF_POINTS + 2 * search.k)
-        home = tree.locate(queries, labels)
-        first = np.clip((tree.start[home] + tree.stop[home] - width) // 2, 0, len(self.ids) - width)
-        distances = measure(np.arange(len(queries))[:, None], first[:, None] + np.arange(width))
-        if width >= search.k:
-            radii[:] = np.fmin(radii, np.partition(distances, search.k - 1)[:, search.k - 1])
-        askers, offsets = np.nonzero(distances <= radii[:, None])
-        best = keep_best([(askers, first[askers] + offsets, distances[askers, offsets])])
-
+            own = _Probe(self, queries[part], None if labels is None else labels[part], radii[part], search).run()
+            found.append(Matches(own.askers + start, self.tree.order[own.positions], own.distances))
+        return Matches.joined(found)
+
+
+class _Probe:
+    """The search for a chunk of queries, whose radii shrink as matches are found."""
+
+    def __init__(
+        self, index: PointIndex, queries: np.ndarray, labels: np.ndarray | None, radii: np.ndarray, search: Search
+    ):
+        self.index, self.queries, self.labels, self.radii, self.search = index, queries, labels, radii, search
+        home = index.tree.locate(queries, labels)
+        self.width = min(len(index.ids), 2 * LEAF_POINTS + 2 * search.k)
+        centred = (index.tree.start[home] + index.tree.stop[home] - self.width) // 2
+        self.first = np.clip(centred, 0, len(index.ids) - self.width)
+
+    def run(self) -> Matches:
+        best = self._keep_best(self._around_home())
+        visitors, leaves, gaps = self.index.tree.reach(self.queries, self.search.squared_reach(self.radii), self.labels)
         # Close leaves are read first: they shrink the radius, which rules out most of the others.
-        visitors, leaves, gaps = tree.reach(queries, (radii / (1 + search.slack)) ** 2, labels)
         for share in (0.4, 1 + 1e-12):
-            due = gaps <= (share * radii[visitors] / (1 + search.slack)) ** 2
-            parts = [best]
-            for pairs in np.array_split(np.flatnonzero(due), np.count_nonzero(due) // PAIR_CHUNK + 1):
-                starts, sizes = tree.start[leaves[pairs]], (tree.stop - tree.start)[leaves[pairs]]
-                askers = np.repeat(visitors[pairs], sizes)
-                positions = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-                distances = measure(askers, positions)
-                close = np.flatnonzero(distances <= radii[askers])
-                offsets = positions[close] - first[askers[close]]
-                new = close[(offsets < 0) | (offsets >= width)]
-                parts.append((askers[new], positions[new], distances[new]))
-            best = keep_best(parts)
+            due = gaps <= self.search.squared_reach(share * self.radii[visitors])
+            chunks = np.array_split(np.flatnonzero(due), np.count_nonzero(due) // PAIR_CHUNK + 1)
+            found = (self._in_leaves(visitors[pairs], leaves[pairs]) for pairs in chunks)
+            best = self._keep_best(Matches.joined([best, *found]))
             visitors, leaves, gaps = visitors[~due], leaves[~due], gaps[~due]
         return best
 
+    def _around_home(self) -> Matches:
+        """Matches among the ``width`` points stored around each query's own leaf, which give a first radius."""
+        askers, last = np.arange(len(self.queries))[:, None], self.search.k - 1
+        distances = self._distances(askers, self.first[:, None] + np.arange(self.width))
+        if self.width > last:
+            self.radii = np.fmin(self.radii, np.partition(distances, last)[:, last])
+        askers, offsets = np.nonzero(distances <= self.radii[:, None])
+        return Matches(askers, self.first[askers] + offsets, distances[askers, offsets])
+
+    def _in_leaves(self, visitors: np.ndarray, leaves: np.ndarray) -> Matches:
+        """Matches in the visited leaves, other than those around the query's home."""
+        starts = self.index.tree.start[leaves]
+        sizes = self.index.tree.stop[leaves] - starts
+        askers = np.repeat(visitors, sizes)
+        positions = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        distances = self._distances(askers, positions)
+        close = Matches(askers, positions, distances).take(np.flatnonzero(distances <= self.radii[askers]))
+        offsets = close.positions - self.first[close.askers]
+        return close.take((offsets < 0) | (offsets >= self.width))
+
+    def _distances(self, askers: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """NaN between equal labels, which no radius includes."""
+        axes = zip(self.index.coordinates, self.queries.T, strict=True)
+        distances = np.sqrt(sum((stored[positions] - asked[askers]) ** 2 for stored, asked in axes))
+        if self.labels is not None:
+            distances[self.index.labels[positions] == self.labels[askers]] = np.nan
+        return distances
+
+    def _keep_best(self, matches: Matches) -> Matches:
+        """Each query's k best matches in order. The last of them becomes its radius."""
+        keys = self.index.ids[matches.positions], matches.distances, matches.askers.astype(np.uint16)
+        ordered = matches.take(np.lexsort(keys))
+        starts = np.searchsorted(ordered.askers, np.arange(len(self.queries)))
+        place = np.arange(len(ordered.askers)) - starts[ordered.askers]
+        last, self.radii = ordered.take(place == self.search.k - 1), self.radii.copy()
+        self.radii[last.askers] = np.minimum(self.radii[last.askers], last.distances)
+        if self.search.per_label:
+            groups, shortest = np.unique(self.labels, return_inverse=True)[1], np.full(len(self.queries), np.inf)
+            np.minimum.at(shortest, groups, self.radii)
+            self.radii = shortest[groups]
+        return ordered.take(place < self.search.k)
+
 
 def _plane(points: np.ndarray) -> tuple[int, float]:
     """The widest axis and the cut on it that halves the points most evenly without parting equal values."""

@@ -11,23 +11,29 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import columns, literal, one_of, quoted
+from ogive.functions.sql import columns, constant, literal, one_of, quoted, with_expressions
 from ogive.operators.box_tree import Search
 from ogive.operators.components import connected_components
 from ogive.operators.encoding import feature_space
 from ogive.operators.joins import lookup
 from ogive.operators.neighbours import first_copies, with_neighbours
 from ogive.operators.ordering import number_rows
-from ogive.session import checkpoint
+from ogive.session import checkpoint, checkpoint_measuring
 from ogive.tables import ROW_ID
 from ogive.validation import require, require_new_columns
 
 NOISE = -1
+# How many of the nearest other cells each grid cell is linked to before the Borůvka steps.
 CELL_LINKS = 12
 
 
 def dbscan(
-    df: DataFrame, features: Sequence[str], radius: float = 0.5, min_rows: int = 5, scale: bool = True, key: str = ROW_ID
+    df: DataFrame,
+    features: Sequence[str],
+    radius: float = 0.5,
+    min_rows: int = 5,
+    scale: bool = True,
+    key: str = ROW_ID,
 ) -> DataFrame:
     """Add ``cluster`` and ``is_core``.
 
@@ -39,21 +45,17 @@ def dbscan(
     require_new_columns(df, ["cluster", "is_core"])
     point, _ = feature_space(df, features, scale)
     rows = df.selectExpr(f"BIGINT({quoted(key)}) AS id", f"{point} AS point")
-    stored = checkpoint(first_copies(rows, min_rows).selectExpr("*", f"{_grid_cell(radius, len(features))} AS cell"))
-    crowded = stored.groupBy("cell").count().where(f"count >= {min_rows}")
-    points = lookup(stored.where("copy = 1"), crowded, ["cell"], spread_by="id")
-    sparse = checkpoint(points.where("count IS NULL").select("id", "point", "cell"))
-    searched = checkpoint(with_neighbours(sparse, stored.selectExpr("id", "point", "copy"), Search(min_rows, radius)))
-    core = points.where("count IS NOT NULL").select(*sparse.columns)
-    core = checkpoint(core.union(searched.where(f"size(neighbours) = {min_rows}").select(*sparse.columns)))
+    core, others = _split_off_core(rows, radius, min_rows, len(features))
 
     groups, _ = _join_groups(_link_cells(core, radius), radius)
     firsts = checkpoint(groups.groupBy("label").agg(*columns("min(id) AS first")))
     numbers = number_rows(firsts, ["first"], "number").selectExpr("label", "number - 1 AS cluster")
     clustered = lookup(groups, numbers, ["label"], spread_by="id")
-    contacts = searched.where(f"size(neighbours) < {min_rows}").selectExpr("point", "explode(neighbours.id) AS id")
+
+    contacts = others.selectExpr("point", "explode(neighbours.id) AS id")
     borders = contacts.join(clustered.select("id", "cluster"), "id").groupBy("point").min("cluster")
-    labels = clustered.selectExpr("point AS _point", "cluster", "true AS is_core").union(borders.selectExpr("*", "false"))
+    cores = clustered.selectExpr("point AS _point", "cluster", "true AS is_core")
+    labels = cores.union(borders.selectExpr("*", "false"))
     return lookup(df.selectExpr("*", f"{point} AS _point"), labels, ["_point"], spread_by=quoted(key)).selectExpr(
         *map(quoted, df.columns), f"coalesce(cluster, {NOISE}) AS cluster", "coalesce(is_core, false) AS is_core"
     )
@@ -71,30 +73,52 @@ def single_linkage(
     require(1 <= clusters <= row_count, f"Cannot make {clusters} clusters of {row_count} rows.")
     if clusters == 1:
         return df.selectExpr("*", "0 AS cluster")
-    rows = df.selectExpr(f"BIGINT({quoted(key)}) AS id", f"{point} AS point")
-    points = checkpoint(first_copies(rows, 1).selectExpr("id", "point", "id AS label"))
+    key = quoted(key)
+    rows = df.selectExpr(f"BIGINT({key}) AS id", f"{point} AS point")
+    parts, part_count = _cut_spanning_tree(first_copies(rows, 1), clusters - 1, len(features))
+    parts = parts.selectExpr("point AS _point", "label AS _part", "id AS _first")
+    labelled = lookup(df.selectExpr("*", f"{point} AS _point"), parts, ["_point"], spread_by=key)
+
+    # With fewer distinct points than clusters, the copies that would merge last stay single.
+    part = "_part"
+    if part_count < clusters:
+        copies = labelled.where(f"{key} <> _first").selectExpr("_first", f"{key} AS id")
+        single = [row.id for row in copies.orderBy("_first", "id", ascending=False).take(clusters - part_count)]
+        part = f"IF({one_of(key, single)}, {key}, _part)"
+        parts = labelled.selectExpr(f"{part} AS _part", f"{key} AS _first")
+
+    first_keys = dict(parts.groupBy("_part").min("_first").collect())
+    ordered = constant(sorted(first_keys, key=first_keys.get), "array<bigint>")
+    return labelled.selectExpr(*map(quoted, df.columns), f"INT(array_position({ordered}, {part})) - 1 AS cluster")
+
 
+def _split_off_core(rows: DataFrame, radius: float, min_rows: int, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct core points with their ``cell``, and all other points with all their ``neighbours``.
+
+    The points of a crowded cell are core for certain, so only those of sparse cells are searched.
+    """
+    stored = checkpoint(first_copies(rows, min_rows).selectExpr("*", f"{_grid_cell(radius, dimensions)} AS cell"))
+    crowded = stored.groupBy("cell").count().where(f"count >= {min_rows}")
+    points, kept = lookup(stored.where("copy = 1"), crowded, ["cell"], spread_by="id"), ("id", "point", "cell")
+    sparse = checkpoint(points.where("count IS NULL").select(*kept))
+    searched = checkpoint(with_neighbours(sparse, stored.select("id", "point"), Search(min_rows, radius)))
+    has_enough = f"size(neighbours) = {min_rows}"
+    core = points.where("count IS NOT NULL").select(*kept).union(searched.where(has_enough).select(*kept))
+    return checkpoint(core), searched.where(f"NOT {has_enough}")
+
+
+def _cut_spanning_tree(points: DataFrame, cuts: int, dimensions: int) -> tuple[DataFrame, int]:
+    """Distinct points with the ``label`` of their part once the longest edges are cut, and the number of parts."""
+    points = checkpoint(points.selectExpr("id", "point", "id AS label"))
     # The loneliest points are still single below this height, so no shorter edge is ever cut.
     gaps = with_neighbours(points, points, Search(1)).selectExpr("coalesce(get(neighbours, 0).distance, 1) AS gap")
-    height = gaps.orderBy("gap", ascending=False).limit(clusters - 1).collect()[-1].gap
-    safe = math.nextafter(height, 0)
-    groups = _link_cells(points.selectExpr("id", "point", f"{_grid_cell(safe, len(features))} AS cell"), safe)
+    safe = math.nextafter(gaps.orderBy("gap", ascending=False).take(cuts)[-1].gap, 0)
+    groups = _link_cells(points.selectExpr("id", "point", f"{_grid_cell(safe, dimensions)} AS cell"), safe)
+
     _, tree = _join_groups(groups, math.inf)
-    cut = tree.orderBy("distance", "lower", "higher", ascending=False).limit(clusters - 1).collect()
+    cut = tree.orderBy("distance", "lower", "higher", ascending=False).take(cuts)
     is_cut = " OR ".join(f"(lower = {edge.lower} AND higher = {edge.higher})" for edge in cut) or "false"
-    parts = _relabel(groups, tree.where(f"NOT ({is_cut})")).selectExpr("point AS _point", "label AS _part", "id AS _first")
-    labelled = lookup(df.selectExpr("*", f"{point} AS _point"), parts, ["_point"], spread_by=quoted(key))
-
-    # With fewer distinct points than clusters, the copies that would merge last stay single.
-    part = "_part"
-    if len(cut) < clusters - 1:
-        copies = labelled.where(f"{quoted(key)} <> _first").selectExpr("_first", f"{quoted(key)} AS id")
-        single = [row.id for row in copies.orderBy("_first", "id", ascending=False).take(clusters - 1 - len(cut))]
-        part = f"IF({one_of(quoted(key), single)}, {quoted(key)}, _part)"
-        parts = labelled.selectExpr(f"{part} AS _part", f"{quoted(key)} AS _first")
-    ordered = sorted(parts.groupBy("_part").min("_first").collect(), key=lambda row: row[1])
-    number = " ".join(f"WHEN {row[0]} THEN {i}" for i, row in enumerate(ordered))
-    return labelled.selectExpr(*map(quoted, df.columns), f"CASE {part} {number} END AS cluster")
+    return _relabel(groups, tree.where(f"NOT ({is_cut})")), len(cut) + 1
 
 
 def _grid_cell(radius: float, dimensions: int) -> str:
@@ -109,7 +133,8 @@ def _link_cells(points: DataFrame, radius: float) -> DataFrame:
     firsts = checkpoint(points.groupBy("cell").agg(*columns("min(id) AS label", "min_by(point, id) AS point")))
     ends = firsts.selectExpr("label AS id", "label", "point")
     links = with_neighbours(ends, ends, Search(CELL_LINKS, radius)).selectExpr("id AS a", "explode(neighbours.id) AS b")
-    cells = _relabel(firsts.selectExpr("cell", "label", "label AS id"), links).drop("id")
+    merged = firsts.join(connected_components(links).toDF("label", "joined"), "label", "left")
+    cells = merged.selectExpr("cell", "coalesce(joined, label) AS label")
     return checkpoint(lookup(points, cells, ["cell"], spread_by="id").drop("cell"))
 
 
@@ -121,18 +146,24 @@ def _join_groups(groups: DataFrame, radius: float) -> tuple[DataFrame, DataFrame
         if count < 2:
             break
         # The largest group need not search: any edge that it has is found from the other end.
-        asking, stored = groups.where(f"label <> {largest}"), groups.selectExpr("*", "label AS other")
-        found = with_neighbours(asking, stored, Search(1, radius, per_label=True))
-        edge = "struct(to.distance, least(id, to.id) AS lower, greatest(id, to.id) AS higher, to.other)"
-        exits = found.selectExpr("*", "explode(neighbours) AS to").groupBy("label").agg(*columns(f"min({edge}) AS e"))
-        ends = "least(label, e.other) AS a", "greatest(label, e.other) AS b"
-        edges.append(checkpoint(exits.selectExpr(*ends, "e.distance", "e.lower", "e.higher").distinct()))
-        if edges[-1].isEmpty():
+        exits = _shortest_exits(groups.where(f"label <> {largest}"), groups, radius)
+        exits, found = checkpoint_measuring(exits, "count(*)")
+        if not found:
             break
-        groups = checkpoint(_relabel(groups, edges[-1]))
+        edges.append(exits)
+        groups = checkpoint(_relabel(groups, exits))
     return groups, reduce(DataFrame.union, edges)
 
 
+def _shortest_exits(asking: DataFrame, groups: DataFrame, radius: float) -> DataFrame:
+    """Each asking group's shortest edge out: the groups ``a`` and ``b``, its length, and its two row keys."""
+    found = with_neighbours(asking, groups.selectExpr("*", "label AS other"), Search(1, radius, per_label=True))
+    edge = "struct(to.distance, least(id, to.id) AS lower, greatest(id, to.id) AS higher, to.other)"
+    exits = found.selectExpr("*", "explode(neighbours) AS to").groupBy("label").agg(*columns(f"min({edge}) AS e"))
+    ends = "least(label, e.other) AS a", "greatest(label, e.other) AS b"
+    return exits.selectExpr(*ends, "e.distance", "e.lower", "e.higher").distinct()
+
+
 def _relabel(groups: DataFrame, edges: DataFrame) -> DataFrame:
     merged = lookup(groups, connected_components(edges).toDF("label", "joined"), ["label"], spread_by="id")
-    return merged.selectExpr(*("coalesce(joined, label) AS label" if c == "label" else c for c in groups.columns))
+    return with_expressions(merged, {"label": "coalesce(joined, label)"}).drop("joined")

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, constant, distance, dot, literal, quoted
-from ogive.operators.batches import as_matrix, reduce_batches
+from ogive.functions.sql import constant, distance, quoted
+from ogive.operators.batches import as_matrix, map_points, reduce_batches
 from ogive.operators.clustering.micro import MICRO_CLUSTERS, Sketch, sketch, squared_distances, with_micro_cluster
 from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
@@ -37,12 +37,8 @@ def kmeans(
     require(1 <= k <= rows, f"Cannot make {k} clusters of {rows} rows.")
     ((centres, _),) = _fit(df, point, len(features), [k], LABEL_TOLERANCE, seed, key)
     require(len(centres) == k, f"Cannot make {k} clusters of {len(centres)} distinct points.")
-    remoteness = array(f"{literal(float(centre @ centre))} - {dot('_point', 2 * centre)}" for centre in centres)
-    assigned = (
-        df.selectExpr("*", f"{point} AS _point")
-        .selectExpr("*", f"{remoteness} AS _remoteness")
-        .selectExpr("*", "INT(array_position(_remoteness, array_min(_remoteness))) AS _nearest")
-    )
+    nearest = map_points(lambda points: squared_distances(points, centres).argmin(axis=1), "long", "_point")
+    assigned = df.selectExpr("*", f"{point} AS _point").withColumn("_nearest", nearest)
     clusters = sketch(assigned, "_point", len(features), ["_nearest"], key)
     numbers = constant([nearest for (nearest,) in clusters.keys], "array<int>")
     mean = f"{constant(clusters.centres, 'array<array<double>>')}[cluster]"
@@ -53,7 +49,12 @@ def kmeans(
 
 
 def elbow(
-    df: DataFrame, features: Sequence[str], max_k: int = 10, scale: bool = True, seed: int = DEFAULT_SEED, key: str = ROW_ID
+    df: DataFrame,
+    features: Sequence[str],
+    max_k: int = 10,
+    scale: bool = True,
+    seed: int = DEFAULT_SEED,
+    key: str = ROW_ID,
 ) -> DataFrame:
     """The inertia over all rows for each k from 1 to ``max_k``, or to the number of rows."""
     require(max_k >= 1, "Ask for at least one cluster.")

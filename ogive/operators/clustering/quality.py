@@ -82,11 +82,13 @@ class _Silhouettes:
         self.names = sorted(set(labels))
         self.clusters = pc.index_in(pa.array(labels), pa.array(self.names)).to_numpy()
         self.micros, self.starts = np.array(micros), np.searchsorted(self.clusters, np.arange(len(self.names)))
-        self.sizes, self.centres, self.variances = summary.sizes[order], summary.centres[order], summary.variances[order]
+        self.sizes = summary.sizes[order]
+        self.centres, self.variances = summary.centres[order], summary.variances[order]
 
     def __call__(self, points: np.ndarray, labels: pa.Array, micros: np.ndarray) -> np.ndarray:
         clusters = pc.index_in(labels, pa.array(self.names, labels.type)).to_numpy()
-        blocks = np.array_split(np.arange(len(points)), min(len(points), len(points) * len(self.sizes) // DISTANCE_BLOCK + 1))
+        block_rows = max(DISTANCE_BLOCK // len(self.sizes), 1)
+        blocks = (slice(start, start + block_rows) for start in range(0, len(points), block_rows))
         return np.concatenate([self._block(points[rows], clusters[rows], micros[rows]) for rows in blocks])
 
     def _block(self, points: np.ndarray, clusters: np.ndarray, micros: np.ndarray) -> np.ndarray:

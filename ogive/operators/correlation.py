@@ -42,7 +42,7 @@ def with_strength(pairs: DataFrame, threshold: float = HIGH_CORRELATION) -> Data
     )
 
 
-def as_matrix(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+def as_square(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pairs as a square table, with one row per variable that has any correlation."""
     sides = ("variable_1", "variable_2")
     cells = rows_of({"variable": a, "other": b, "r": "1D" if a == b else "correlation"} for a in sides for b in sides)
@@ -160,7 +160,8 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = points["weight"].to_numpy()
         found = np.zeros(len(values))
         found[0] = _inversions(ranks, weights)
-        yield pd.DataFrame({"pair": pair, "x": values, "y": stripe, "weight": np.bincount(ranks, weights), "found": found})
+        merged = np.bincount(ranks, weights)
+        yield pd.DataFrame({"pair": pair, "x": values, "y": stripe, "weight": merged, "found": found})
 
 
 def _inversions(ranks: np.ndarray, weights: np.ndarray) -> float:

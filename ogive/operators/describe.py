@@ -61,7 +61,8 @@ def describe_groups(df: DataFrame, groups: Sequence[str], value: str) -> DataFra
 def count_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """The number of ``copies`` of each non-null ``value`` of a double expression in each non-null group."""
     values = df.selectExpr(*map(quoted, groups), f"{value} AS value")
-    return complete_cases(values, values.columns).groupBy(*map(quoted, groups), "value").agg(*columns("count(*) AS copies"))
+    by_value = complete_cases(values, values.columns).groupBy(*map(quoted, groups), "value")
+    return by_value.agg(*columns("count(*) AS copies"))
 
 
 def describe_counts(counts: DataFrame, groups: Sequence[str], ranges: str | None = None) -> DataFrame:

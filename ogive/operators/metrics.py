@@ -22,10 +22,8 @@ CONFUSION_COUNTS = (
     "count_if(NOT predicted_positive AND is_positive) AS fn",
 )
 BRIER_SCORE = "avg(pow(probability - INT(is_positive), 2)) AS brier_score"
-ACTUAL_PROBABILITY = (
-    "nanvl(get(class_probabilities, INT(array_position(class_probabilities.label, actual_class)) - 1).probability, NULL) "
-    "AS actual_probability"
-)
+_ACTUAL_POSITION = "INT(array_position(class_probabilities.label, actual_class)) - 1"
+ACTUAL_PROBABILITY = f"nanvl(get(class_probabilities, {_ACTUAL_POSITION}).probability, NULL) AS actual_probability"
 
 
 def regression_metrics(df: DataFrame, groups: Sequence[str], is_count: str = "false") -> DataFrame:
@@ -35,15 +33,17 @@ def regression_metrics(df: DataFrame, groups: Sequence[str], is_count: str = "fa
     row meets ``is_count`` and has no negative outcome.
     """
     expected = f"greatest(predicted_value, {literal(SMALLEST_EXPECTED_COUNT)})"
-    deviance = f"2 * (IF(actual_value > 0, actual_value * ln(actual_value / {expected}), 0) - actual_value + {expected})"
+    surprise = f"IF(actual_value > 0, actual_value * ln(actual_value / {expected}), 0)"
+    deviance = f"avg(IF({is_count}, 2 * ({surprise} - actual_value + {expected}), NULL))"
+    variance = "IF(min(actual_value) < max(actual_value), var_pop(actual_value), NULL)"
     squared_error = "avg(pow(actual_value - predicted_value, 2))"
     return df.groupBy(*groups).agg(
         *columns(
             "count(*) AS row_count",
             f"sqrt({squared_error}) AS rmse",
             "avg(abs(actual_value - predicted_value)) AS mae",
-            f"IF(min(actual_value) < max(actual_value), 1 - try_divide({squared_error}, var_pop(actual_value)), NULL) AS r2",
-            f"IF(bool_and({is_count} AND actual_value >= 0), avg(IF({is_count}, {deviance}, NULL)), NULL) AS mean_deviance",
+            f"1 - try_divide({squared_error}, {variance}) AS r2",
+            f"IF(bool_and({is_count} AND actual_value >= 0), {deviance}, NULL) AS mean_deviance",
         )
     )
 
@@ -126,7 +126,10 @@ def calibration(df: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFra
     # A group has fewer than two cells per bin, so gathering them is bounded.
     return (
         cells.groupBy(*groups)
-        .agg(*columns("collect_list(struct(up, down, rows, mass, positives)) AS cells", "sum(positives) / sum(rows) AS rate"))
+        .agg(
+            *columns("collect_list(struct(up, down, rows, mass, positives)) AS cells"),
+            *columns("sum(positives) / sum(rows) AS rate"),
+        )
         .where("rate > 0 AND rate < 1")
         .selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
         .selectExpr(
@@ -182,21 +185,25 @@ def confusion_matrix(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's full matrix, empty cells included, with the class metrics on its diagonal."""
     classes = class_metrics(cells, groups).withColumnRenamed("label", "actual_class")
     frame = classes.join(classes.selectExpr(*groups, "actual_class AS predicted_class"), list(groups))
-    diagonal = (f"IF(actual_class = predicted_class, {name}, NULL) AS {name}" for name in ("support", "precision", "recall", "f1"))
+    per_class = ("support", "precision", "recall", "f1")
+    diagonal = (f"IF(actual_class = predicted_class, {name}, NULL) AS {name}" for name in per_class)
     return frame.join(cells, [*groups, "actual_class", "predicted_class"], "left").selectExpr(
         *groups, "actual_class", "predicted_class", "coalesce(row_count, 0) AS row_count", *diagonal
     )
 
 
-def multiclass_metrics(cells: DataFrame, groups: Sequence[str], order: str = "CAST(NULL AS array<string>)") -> DataFrame:
+def multiclass_metrics(
+    cells: DataFrame, groups: Sequence[str], order: str = "CAST(NULL AS array<string>)"
+) -> DataFrame:
     """Accuracy, macro and weighted means, and log loss from :func:`confusion_cells`.
 
     ``order`` is SQL for an ordinal group's classes, lowest first. If it covers the group's labels,
     the group gets ``ordered_mae``, and its macro means also count the listed classes that never occur.
     """
     actual, predicted = (f"nullif(array_position({order}, {side}_class), 0)" for side in ("actual", "predicted"))
+    listed = f"array_size(array_distinct(array_compact({order})))"
     overall = (
-        cells.selectExpr("*", f"abs({actual} - {predicted}) AS steps", f"array_size(array_distinct(array_compact({order}))) AS listed")
+        cells.selectExpr("*", f"abs({actual} - {predicted}) AS steps", f"{listed} AS listed")
         .groupBy(*groups)
         .agg(
             *columns(
@@ -209,7 +216,8 @@ def multiclass_metrics(cells: DataFrame, groups: Sequence[str], order: str = "CA
     )
     sums = (f"sum({name}) AS {name}" for name in ("hits", "precision", "recall", "f1"))
     by_class = class_metrics(cells, groups).groupBy(*groups)
-    return overall.join(by_class.agg(*columns("count(*) AS labels", "sum(f1 * support) AS weighted", *sums)), list(groups)).selectExpr(
+    class_totals = by_class.agg(*columns("count(*) AS labels", "sum(f1 * support) AS weighted", *sums))
+    return overall.join(class_totals, list(groups)).selectExpr(
         *groups,
         "row_count",
         "hits / row_count AS accuracy",

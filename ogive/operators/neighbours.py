@@ -1,15 +1,16 @@
 """An exact nearest-neighbour join that never compares all pairs.
 
-Few stored points are broadcast. Many are cut into cells of equal size by a k-d tree learned from a
-sample. A query is first answered in its own cell, which bounds its radius, and then visits only
-those other cells that its ball touches. A cell that draws too many queries is served by several tasks.
+The stored points are cut into cells of equal size by a k-d tree learned from a sample. A query is
+first answered in its own cell, which bounds its radius, and then visits only those other cells that
+its ball touches. A cell that draws too many queries is served by several tasks. Stored points that
+are few enough to be a single cell are broadcast instead, so that the queries need no shuffle.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -23,7 +24,6 @@ from ogive.session import checkpoint, shuffle_width, spread, task_rows
 
 MAX_CELLS = 1 << 16
 SAMPLES_PER_CELL = 32
-
 # A point of up to this many coordinates counts as one narrow row.
 NARROW_POINT = 16
 
@@ -34,7 +34,8 @@ def first_copies(points: DataFrame, copies: int) -> DataFrame:
     No search for that many neighbours can return the others. Spark applies the rank limit before
     the shuffle, so a point that holds much of the table does not overload a task.
     """
-    return points.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY id) AS copy").where(f"copy <= {copies}")
+    numbered = points.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY id) AS copy")
+    return numbered.where(f"copy <= {copies}")
 
 
 def with_neighbours(queries: DataFrame, stored: DataFrame, search: Search) -> DataFrame:
@@ -44,105 +45,126 @@ def with_neighbours(queries: DataFrame, stored: DataFrame, search: Search) -> Da
     bigint ``label``, rows with equal labels are never neighbours. A neighbour is a struct of
     ``distance``, ``id`` and the other stored columns. Costly inputs should be checkpointed first.
     """
-    labelled = "label" in queries.columns and "label" in stored.columns
-    payload = [quoted(name) for name in stored.columns if name not in ("point", "label", "id")]
-    stored = stored.selectExpr("point", "BIGINT(label) AS label" if labelled else "0L AS label", "BIGINT(id) AS id", *payload)
-    join = _Join(stored, search, "BIGINT(label)" if labelled else "CAST(NULL AS BIGINT)")
+    spark, join = stored.sparkSession, _Join(stored, search, "label" in set(queries.columns) & set(stored.columns))
     count, dimensions = stored.selectExpr("count(*)", "max(size(point))").first()
     if not count:
         return queries.withColumn("neighbours", F.array().cast(join.result_type))
-    cells = math.ceil(count * max(1.0, dimensions / NARROW_POINT) / task_rows(stored.sparkSession))
+    cells = math.ceil(count * max(1.0, dimensions / NARROW_POINT) / task_rows(spark))
     if cells == 1:
         return join.broadcast(queries)
-    cells = min(max(cells, stored.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
+    cells = min(max(cells, spark.sparkContext.defaultParallelism), MAX_CELLS)
     return join.partitioned(queries, cells * SAMPLES_PER_CELL / count, dimensions)
 
 
 class _Join:
-    def __init__(self, stored: DataFrame, search: Search, label: str):
-        self.stored, self.search, self.label = stored, search, label
-        carried = (StructField(field.name, field.dataType) for field in stored.schema.fields[2:])
+    """One search over one stored table."""
+
+    def __init__(self, stored: DataFrame, search: Search, labelled: bool):
+        payload = [quoted(name) for name in stored.columns if name not in ("point", "label", "id")]
+        label = "BIGINT(label)" if labelled else "0L"
+        self.stored = stored.selectExpr("point", f"{label} AS label", "BIGINT(id) AS id", *payload)
+        self.search = search
+        self.query_label = F.expr(label if labelled else "CAST(NULL AS BIGINT)")
+        carried = (StructField(field.name, field.dataType) for field in self.stored.schema.fields[2:])
         self.result_type = ArrayType(StructType([StructField("distance", DoubleType()), *carried]))
 
     def broadcast(self, queries: DataFrame) -> DataFrame:
-        rows, search = self.stored.toArrow(), self.search
-        index, carried = _index(rows), rows.drop_columns(["point", "label"]).combine_chunks()
+        cell, search = _Cell(self.stored.toArrow()), self.search
 
         @F.arrow_udf(self.result_type)
         def nearest(points: pa.Array, labels: pa.Array) -> pa.Array:
-            return _answer(index, carried, points, labels, np.full(len(points), search.radius), search)
+            return cell.answer(points, labels, np.full(len(points), search.radius, float), search)
 
         # Declared non-deterministic only so that the optimizer does not run the search twice.
-        return spread(queries).withColumn("neighbours", nearest.asNondeterministic()("point", F.expr(self.label)))
+        return spread(queries).withColumn("neighbours", nearest.asNondeterministic()("point", self.query_label))
 
     def partitioned(self, queries: DataFrame, sample_share: float, dimensions: int) -> DataFrame:
         tree, cells = self._cut_into_cells(sample_share, dimensions)
+        search, limit = self.search, F.lit(float(self.search.radius))
 
-        @F.arrow_udf("long")
-        def own_cell(points: pa.Array, labels: pa.Array) -> pa.Array:
-            return pa.array(tree.locate(as_matrix(points), _labels(labels)))
+        numbered = queries.withColumns({"_query": F.monotonically_increasing_id(), "_label": self.query_label})
+        placed = checkpoint(numbered.withColumn("_cell", _own_cell(tree)))
+        at_home = checkpoint(placed.join(self._visit(placed.withColumn("_radius", limit), cells), "_query"))
 
-        @F.arrow_udf("array<long>")
-        def touched_cells(points: pa.Array, labels: pa.Array, radii: pa.Array) -> pa.Array:
-            askers, leaves, _ = tree.reach(as_matrix(points), as_numbers(radii) ** 2, _labels(labels))
-            order = np.argsort(askers)
-            return _lists(askers[order], pa.array(leaves[order]), len(points))
+        radius = F.coalesce(F.get("neighbours", search.k - 1).distance, limit)
+        balls = at_home.select("_query", "point", "_label", "_cell", radius.alias("_radius"))
+        if search.per_label:
+            shortest = balls.groupBy("_label").agg(F.min("_radius").alias("_radius"))
+            balls = lookup(balls.drop("_radius"), shortest, ["_label"], spread_by="_query")
+        other_cells = F.array_except(_touched_cells(tree, search), F.array("_cell"))
+        abroad = self._visit(checkpoint(balls.withColumn("_cell", F.explode(other_cells))), cells)
 
-        numbered = checkpoint(
-            queries.selectExpr("*", "monotonically_increasing_id() AS _query", f"{self.label} AS _label").withColumn(
-                "_cell", own_cell("point", "_label")
-            )
-        )
-        asked = numbered.selectExpr("_query", "point", "_label", "_cell", f"{literal(float(self.search.radius))} AS _radius")
-        at_home = checkpoint(numbered.join(self._visit(asked, cells), "_query"))
-        radius = f"coalesce(get(neighbours, {self.search.k - 1}).distance, {literal(float(self.search.radius))})"
-        bounded = at_home.selectExpr("_query", "point", "_label", "_cell", f"{radius} AS _radius")
-        if self.search.per_label:
-            shortest = bounded.groupBy("_label").agg(F.min("_radius").alias("_radius"))
-            bounded = lookup(bounded.drop("_radius"), shortest, ["_label"], spread_by="_query")
-        touched = touched_cells("point", "_label", F.expr(f"_radius / {literal(1.0 + self.search.slack)}"))
-        visits = checkpoint(bounded.withColumn("_cell", F.explode(F.array_except(touched, F.array("_cell")))))
-        elsewhere = self._visit(visits, cells).groupBy("_query").agg(*columns("flatten(collect_list(neighbours)) AS _more"))
-        merged = f"slice(sort_array(concat(neighbours, coalesce(_more, array()))), 1, {self.search.k})"
-        return at_home.join(elsewhere, "_query", "left").selectExpr(*map(quoted, queries.columns), f"{merged} AS neighbours")
+        # A query has at most one list of k neighbours per cell that it touched.
+        more = abroad.groupBy("_query").agg(*columns("flatten(collect_list(neighbours)) AS _more"))
+        merged = f"slice(sort_array(concat(neighbours, coalesce(_more, array()))), 1, {search.k}) AS neighbours"
+        return at_home.join(more, "_query", "left").selectExpr(*map(quoted, queries.columns), merged)
 
     def _cut_into_cells(self, sample_share: float, dimensions: int) -> tuple[BoxTree, DataFrame]:
+        """A tree whose leaves are the cells, with their true boxes, and the stored rows with their ``_cell``."""
         sample = self.stored.where(f"{uniform('id')} < {literal(sample_share)}").select("point").toArrow()
         tree = BoxTree(as_matrix(sample["point"]), SAMPLES_PER_CELL)
         cells = checkpoint(self.stored.withColumn("_cell", map_points(tree.locate, "long", "point")))
-        corners = (array(f"{side}(point[{i}])" for i in range(dimensions)) + f" AS {side}" for side in ("min", "max"))
-        boxes = cells.groupBy("_cell").agg(*columns(*corners, "min(label) AS first", "max(label) AS last")).toArrow()
+        low, high = (array(f"{side}(point[{i}])" for i in range(dimensions)) for side in ("min", "max"))
+        extents = columns(f"{low} AS low", f"{high} AS high", "min(label) AS first", "max(label) AS last")
+        boxes = cells.groupBy("_cell").agg(*extents).toArrow()
         label_ranges = np.column_stack([boxes["first"].to_numpy(), boxes["last"].to_numpy()])
-        tree.enclose(boxes["_cell"].to_numpy(), as_matrix(boxes["min"]), as_matrix(boxes["max"]), label_ranges)
+        tree.enclose(boxes["_cell"].to_numpy(), as_matrix(boxes["low"]), as_matrix(boxes["high"]), label_ranges)
         return tree, cells
 
     def _visit(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
         """Answer each visit from the stored points of the cell that it names."""
         spark, search, result_type = visits.sparkSession, self.search, to_arrow_type(self.result_type)
-        load = dict(visits.groupBy("_cell").count().collect())
-        tasks = [math.ceil(load.get(cell, 0) / task_rows(spark)) for cell in range(max(load, default=0) + 1)]
-        shards = f"get({constant(tasks, 'array<bigint>')}, INT(_cell))"
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
             found = pa.array([[]] * len(asked), result_type)
             if len(asked) and len(rows):
-                carried = rows.drop_columns(["point", "label", "_cell", "_shard"]).combine_chunks()
-                found = _answer(_index(rows), carried, asked["point"], asked["_label"], as_numbers(asked["_radius"]), search)
+                cell = _Cell(rows.drop_columns(["_cell", "_shard"]))
+                found = cell.answer(asked["point"], asked["_label"], as_numbers(asked["_radius"]), search)
             return pa.table({"_query": asked["_query"], "neighbours": found})
 
-        asking, serving = (
-            side.repartition(max(shuffle_width(spark), sum(tasks)), "_cell", "_shard").groupBy("_cell", "_shard")
-            for side in (
-                visits.selectExpr("*", f"pmod(xxhash64(_query), {shards}) AS _shard"),
-                cells.where(f"{shards} > 0").selectExpr("*", f"explode(sequence(0L, {shards} - 1)) AS _shard"),
-            )
+        load = dict(visits.groupBy("_cell").count().collect())
+        tasks = [math.ceil(load.get(cell, 0) / task_rows(spark)) for cell in range(max(load, default=0) + 1)]
+        shards = f"get({constant(tasks, 'array<bigint>')}, INT(_cell))"
+        question = ("_query", "point", "_label", "_radius", "_cell")
+        sides = (
+            visits.selectExpr(*question, f"pmod(xxhash64(_query), {shards}) AS _shard"),
+            cells.where(f"{shards} > 0").selectExpr("*", f"explode(sequence(0L, {shards} - 1)) AS _shard"),
         )
+        width = max(shuffle_width(spark), 2 * sum(tasks))
+        asking, serving = (side.repartition(width, "_cell", "_shard").groupBy("_cell", "_shard") for side in sides)
         schema = StructType([StructField("_query", LongType()), StructField("neighbours", self.result_type)])
         return asking.cogroup(serving).applyInArrow(answer, schema)
 
 
-def _index(rows: pa.Table) -> PointIndex:
-    return PointIndex(as_matrix(rows["point"]), rows["id"].to_numpy(), rows["label"].to_numpy())
+class _Cell:
+    """The stored rows that one task searches."""
+
+    def __init__(self, rows: pa.Table):
+        self.index = PointIndex(as_matrix(rows["point"]), rows["id"].to_numpy(), rows["label"].to_numpy())
+        self.carried = rows.drop_columns(["point", "label"]).combine_chunks()
+
+    def answer(self, points: pa.Array, labels: pa.Array, radii: np.ndarray, search: Search) -> pa.Array:
+        askers, rows, distances = self.index.nearest(as_matrix(points), _labels(labels), radii, search)
+        fields = [pa.array(distances), *(column.chunk(0).take(rows) for column in self.carried.columns)]
+        return _lists(askers, pa.StructArray.from_arrays(fields, ["distance", *self.carried.column_names]), len(points))
+
+
+def _own_cell(tree: BoxTree) -> Column:
+    @F.arrow_udf("long")
+    def own_cell(points: pa.Array, labels: pa.Array) -> pa.Array:
+        return pa.array(tree.locate(as_matrix(points), _labels(labels)))
+
+    return own_cell("point", "_label")
+
+
+def _touched_cells(tree: BoxTree, search: Search) -> Column:
+    @F.arrow_udf("array<long>")
+    def touched_cells(points: pa.Array, labels: pa.Array, radii: pa.Array) -> pa.Array:
+        askers, leaves, _ = tree.reach(as_matrix(points), search.squared_reach(as_numbers(radii)), _labels(labels))
+        order = np.argsort(askers)
+        return _lists(askers[order], pa.array(leaves[order]), len(points))
+
+    return touched_cells("point", "_label", "_radius")
 
 
 def _labels(column: pa.Array) -> np.ndarray | None:
@@ -150,12 +172,5 @@ def _labels(column: pa.Array) -> np.ndarray | None:
 
 
 def _lists(owners: np.ndarray, items: pa.Array, length: int) -> pa.Array:
+    """The items as one list per owner from 0 to ``length - 1``. The owners must be sorted."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(length + 1)).astype(np.int32), items)
-
-
-def _answer(
-    index: PointIndex, carried: pa.Table, points: pa.Array, labels: pa.Array, radii: np.ndarray, search: Search
-) -> pa.Array:
-    askers, rows, distances = index.nearest(as_matrix(points), _labels(labels), radii, search)
-    fields = [pa.array(distances), *(column.chunk(0).take(rows) for column in carried.columns)]
-    return _lists(askers, pa.StructArray.from_arrays(fields, ["distance", *carried.column_names]), len(points))

@@ -68,7 +68,10 @@ def running_totals(
 
     inside = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     partial = ranged.selectExpr("*", *(f"sum({sql}) OVER ({inside}) AS _in_{name}" for name, sql in amounts.items()))
-    carried = _join_carries(partial, per_range, groups, amounts) if groups else _add_carries(partial, per_range, amounts)
+    if groups:
+        carried = _join_carries(partial, per_range, groups, amounts)
+    else:
+        carried = _add_carries(partial, per_range, amounts)
     return carried.selectExpr(
         *map(quoted, df.columns),
         *(f"_before_{name} + _in_{name} AS {name}" for name in amounts),

@@ -42,7 +42,8 @@ def iqr_anomalies(df: DataFrame, features: Sequence[str], multiplier: float = 1.
     values = [feature.value for feature in _median_filled(df, features, scale=False)]
     quartiles = [summary.quantiles for summary in summarize(df, values, (0.25, 0.75))]
     limits, excesses = _fences(features, values, quartiles, multiplier)
-    score = largest(f"{excess} / {literal(q3 - q1 or 1.0)}" for excess, (q1, q3) in zip(excesses, quartiles, strict=True))
+    ranges = (literal(q3 - q1 or 1.0) for q1, q3 in quartiles)
+    score = largest(f"{excess} / {iqr}" for excess, iqr in zip(excesses, ranges, strict=True))
     return Detection("filled_iqr", df, features, {"multiplier": multiplier}, df, score, f"{score} > 0", limits)
 
 
@@ -76,7 +77,8 @@ def mahalanobis(df: DataFrame, features: Sequence[str], probability: float = 0.9
     variances, axes = np.linalg.eigh(moments.scatter / (rows - 1))
     varying = variances > 1e-13 * variances.max()
     whitening = (axes[:, varying] / np.sqrt(variances[varying])).T
-    score = " + ".join(["0D", *(f"pow({dot('_point', axis)} - {literal(axis @ moments.mean)}, 2)" for axis in whitening)])
+    squares = (f"pow({dot('_point', axis)} - {literal(axis @ moments.mean)}, 2)" for axis in whitening)
+    score = " + ".join(["0D", *squares])
     cutoff = chi_square_quantile(probability, len(features))
     scored = df.selectExpr("*", f"{point} AS _point").selectExpr("*", f"{score} AS _score")
     flag, limits = f"_score > {literal(cutoff)}", [("outlier_score", None, cutoff)]

@@ -62,13 +62,12 @@ class PrincipalComponents:
             order = np.argsort(-sign * loadings, kind="stable")[:DOMINANT_FEATURES]
             return [{"feature": self.features[i], "loading": loadings[i]} for i in order]
 
-        shares = zip(self.loadings, self.variance_ratios, np.cumsum(self.variance_ratios), strict=True)
+        totals, rows = np.cumsum(self.variance_ratios), []
+        for i, axis in enumerate(self.loadings):
+            rows.append((i + 1, self.variance_ratios[i], totals[i], leaders(axis, 1), leaders(axis, -1)))
+        shares = "component int, explained_variance_ratio double, cumulative_ratio double"
         listed = "array<struct<feature:string, loading:double>>"
-        return small_table(
-            spark,
-            [(i, share, total, leaders(axis, 1), leaders(axis, -1)) for i, (axis, share, total) in enumerate(shares, 1)],
-            f"component int, explained_variance_ratio double, cumulative_ratio double, highest {listed}, lowest {listed}",
-        )
+        return small_table(spark, rows, f"{shares}, highest {listed}, lowest {listed}")
 
     def loadings_table(self, spark: SparkSession) -> DataFrame:
         """One row per component and feature, ranked by the size of the loading."""

@@ -1,15 +1,37 @@
 """What a data set holds: size, duplicates, missing values, frequencies and a summary per column."""
 
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    MapType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from ogive.functions.moments import sample_kurtosis, sample_skewness
 from ogive.functions.parsing import parse_date
-from ogive.functions.sql import NULL_NUMBER, NULL_TEXT, columns, literal, number, one_of, present, quoted, rows_of, text
+from ogive.functions.sql import (
+    NULL_NUMBER,
+    NULL_TEXT,
+    columns,
+    constant,
+    first_match,
+    literal,
+    number,
+    one_of,
+    present,
+    quoted,
+    rows_of,
+    text,
+)
 from ogive.operators.describe import describe_columns, numeric_cells
 from ogive.operators.ordering import number_rows
 from ogive.operators.steps import missing_cells
@@ -32,19 +54,29 @@ def variables(df: DataFrame, key: str = ROW_ID) -> list[str]:
 
 
 def preview(df: DataFrame, rows: int = PREVIEW_ROWS, key: str = ROW_ID) -> DataFrame:
-    """The first rows in key order."""
-    return df.orderBy(quoted(key)).limit(rows)
+    """The first rows in key order, with every missing value shown as null."""
+    first = df.orderBy(quoted(key)).limit(rows)
+    return first.selectExpr(*(f"{present(df, name)} AS {quoted(name)}" for name in df.columns))
 
 
 def overview(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row with the numbers of rows, columns, repeats of earlier rows, and missing cells."""
+    """One row with the numbers of rows, columns, repeats of earlier rows, and missing cells.
+
+    Only a 128-bit fingerprint of each row is shuffled, however wide the table. Among a trillion
+    different rows, the chance that any two share one is about 1e-15.
+    """
     require_columns(df, names)
-    distinct = df.groupBy(*columns(*(f"{present(df, name)} AS {quoted(name)}" for name in names)))
-    return distinct.agg(*columns("count(*) AS _copies")).selectExpr(
-        "coalesce(sum(_copies), 0) AS row_count",
+    # The hash skips nulls, also inside nested values, so their places are spelled out.
+    nested = [name for name in names if isinstance(df.schema[name].dataType, ArrayType | MapType | StructType)]
+    values = (f"to_json({quoted(name)})" if name in nested else present(df, name) for name in names)
+    cells = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    rows = df.selectExpr(*(f"xxhash64({i}, {cells}) AS half{i}" for i in (0, 1)), f"{missing_cells(df, names)} AS gaps")
+    distinct = rows.groupBy(*rows.columns).agg(*columns("count(*) AS copies"))
+    return distinct.selectExpr(
+        "coalesce(sum(copies), 0) AS row_count",
         f"{len(names)} AS column_count",
-        "coalesce(sum(_copies - 1), 0) AS duplicated_rows",
-        f"coalesce(sum(_copies * {missing_cells(df, names)}), 0) AS missing_values",
+        "coalesce(sum(copies - 1), 0) AS duplicated_rows",
+        "coalesce(sum(copies * gaps), 0) AS missing_values",
     )
 
 
@@ -87,25 +119,33 @@ def daily_counts(df: DataFrame, name: str) -> DataFrame:
 def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every distinct value of every column, from one scan and one shuffle.
 
-    Numbers are in ``value`` and everything but doubles is, exactly, in ``label``; ``known`` is false
-    for the missing values. Every column has a row, even in an empty table. Distinct counts, modes
-    and types all follow from this table.
+    Numbers are in ``value``, and whatever a double cannot hold exactly is in ``label`` as text;
+    ``known`` is false for the missing values. Every column has a row, even in an empty table.
+    Distinct counts, modes and types all follow from this table.
     """
     require_columns(df, names)
 
-    def cell(name: str) -> dict[str, str]:
+    def cell(position: int, name: str) -> dict[str, str]:
         data_type = df.schema[name].dataType
         return {
-            "variable": literal(name),
+            "position": str(position),
             "value": number(name) if isinstance(data_type, NumericType) else NULL_NUMBER,
-            "label": NULL_TEXT if isinstance(data_type, DoubleType) else text(df, name),
+            "label": NULL_TEXT if isinstance(data_type, DoubleType | IntegerType) else text(df, name),
         }
 
-    cells = df.selectExpr(rows_of(map(cell, names)), "1L AS row_count")
-    schema = "variable string, value double, label string, row_count bigint"
-    placeholders = small_table(df.sparkSession, [(name, None, None, 0) for name in names], schema).coalesce(1)
-    counted = cells.union(placeholders).groupBy("variable", "value", "label").agg(F.sum("row_count").alias("row_count"))
-    return counted.selectExpr("*", "value IS NOT NULL OR label IS NOT NULL AS known")
+    cells = df.selectExpr(rows_of(starmap(cell, enumerate(names))), "1L AS row_count")
+    placeholders = df.sparkSession.range(0, len(names), 1, 1).selectExpr("INT(id)", NULL_NUMBER, NULL_TEXT, "0L")
+    counted = cells.union(placeholders).groupBy("position", "value", "label").agg(F.sum("row_count").alias("row_count"))
+    return counted.selectExpr(
+        f"{constant(list(names), 'array<string>')}[position] AS variable",
+        *("value", "label", "row_count"),
+        "value IS NOT NULL OR label IS NOT NULL AS known",
+    )
+
+
+def stored_as(df: DataFrame, *types: type) -> str:
+    """SQL for whether the column of ``df`` that ``variable`` names has one of the types."""
+    return one_of("variable", [field.name for field in df.schema if isinstance(field.dataType, types)])
 
 
 def column_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str]) -> DataFrame:
@@ -114,8 +154,14 @@ def column_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str])
     The ``numeric`` columns get moments and exact quartiles. The others get their most frequent
     value, which among equally frequent ones is the smallest.
     """
-    times = [field.name for field in df.schema if isinstance(field.dataType, TimestampType | TimestampNTZType)]
     top = "min(struct(-row_count AS rarity, value, label))"
+    top_text = first_match(
+        [
+            (stored_as(df, TimestampType, TimestampNTZType), "left(top.label, 19)"),
+            (stored_as(df, IntegerType), "STRING(INT(top.value))"),
+        ],
+        "coalesce(top.label, STRING(top.value))",
+    )
     counts = (
         frequencies(df, names)
         .groupBy("variable")
@@ -130,7 +176,7 @@ def column_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str])
         .selectExpr(
             "* EXCEPT (rows, top)",
             "try_divide(100D * missing_count, rows) AS missing_pct",
-            f"IF({one_of('variable', times)}, left(top.label, 19), nvl(top.label, STRING(top.value))) AS top_value",
+            f"{top_text} AS top_value",
             "-top.rarity AS top_count",
             "try_divide(-100D * top.rarity, rows) AS top_pct",
         )

@@ -5,11 +5,12 @@ counts, even if its value is null, so that an older spelling never overrides a n
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import first_match, literal, one_of, rows_of
-from ogive.tasks import BINARY, CLASS_TASKS, COUNT, MULTICLASS, NUMERIC_TASKS, ORDINAL, REGRESSION
+from ogive.functions.sql import array, constant, first_match, literal, one_of, rows_of
+from ogive.tasks import BINARY, CLASS_TASKS, COUNT, NUMERIC_TASKS, ORDINAL, REGRESSION
 
 TOP_EFFECTS = 5
 UNSTABLE_RELATIVE_STD = 0.25
@@ -24,7 +25,7 @@ BINARY_METRICS = {
     "roc_auc": "ROC AUC",
     "pr_auc": "PR AUC",
 }
-MULTICLASS_METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1", "log_loss", "ordered_mae")
+MULTICLASS_METRICS = "accuracy macro_precision macro_recall macro_f1 weighted_f1 log_loss ordered_mae".split()
 CV_METRICS = ("rmse", "mae", "r2", "accuracy", "precision", "recall", "f1", "roc_auc")
 CRITERIA = {"aic": "AIC", "bic": "BIC"}
 DISPERSION = {
@@ -46,6 +47,10 @@ OVERFITTING_CHECKS = {
 _PARTS = ("train", "test")
 _TUNING = ("tuning.search_type AS tuning_method", "tuning.best_cv_score")
 
+# Per result column, the list of a record that it comes from and the names that are tried in it.
+Sources = dict[str, tuple[str, Sequence[str]]]
+_LISTS = (*_PARTS, "summary")
+
 
 def run_overview(runs: DataFrame) -> DataFrame:
     """One line per run, with its features as text."""
@@ -55,78 +60,75 @@ def run_overview(runs: DataFrame) -> DataFrame:
 
 def compare_regression(runs: DataFrame) -> DataFrame:
     """Regression runs on errors, cross-validation, information criteria and tuning."""
-    return _with_metrics(runs, [REGRESSION], prefer_transformed=True).selectExpr(
-        *("run_id", "model_name", "model_family", "target"),
-        *_split_and_cv_metrics(REGRESSION_METRICS),
-        *summary_values(CRITERIA | {"adjusted_r_squared": "Adjusted R-squared"}),
-        *_TUNING,
-    )
+    sources = _split_and_cv(REGRESSION_METRICS) | from_summary(CRITERIA | {"adjusted_r_squared": "Adjusted R-squared"})
+    found = with_values(runs.where(one_of("task_type", [REGRESSION])), sources, prefer_transformed=True)
+    return found.selectExpr("run_id", "model_name", "model_family", "target", *sources, *_TUNING)
 
 
 def compare_binary(runs: DataFrame) -> DataFrame:
     """Binary classification runs on metrics, cross-validation, information criteria and tuning."""
-    return _with_metrics(runs, [BINARY]).selectExpr(
-        *("run_id", "model_name", "model_family", "target", "preprocessing.positive_class"),
-        *_split_and_cv_metrics(BINARY_METRICS),
-        *summary_values(CRITERIA | {"pseudo_r_squared": "Pseudo R-squared"}),
-        *_TUNING,
+    sources = _split_and_cv(BINARY_METRICS) | from_summary(CRITERIA | {"pseudo_r_squared": "Pseudo R-squared"})
+    return with_values(runs.where(one_of("task_type", [BINARY])), sources).selectExpr(
+        "run_id", "model_name", "model_family", "target", "preprocessing.positive_class", *sources, *_TUNING
     )
 
 
-def compare_many_classes(runs: DataFrame) -> DataFrame:
-    """Multiclass and ordinal runs on metrics and information criteria. Ordinal runs prefer unprefixed names."""
-
-    def metric(part: str, name: str) -> str:
-        own = f"{part}_{name}"
-        return f"IF(task_type = '{ORDINAL}', {_value(part, [name, own])}, {_value(part, [own, name])}) AS {own}"
-
-    return _with_metrics(runs, [MULTICLASS, ORDINAL]).selectExpr(
+def compare_many_classes(runs: DataFrame, task: str) -> DataFrame:
+    """Multiclass or ordinal runs on metrics and information criteria. Ordinal runs prefer unprefixed names."""
+    forms = ("{name}", "{part}_{name}") if task == ORDINAL else ("{part}_{name}", "{name}")
+    sources = {
+        f"{part}_{name}": (part, [form.format(part=part, name=name) for form in forms])
+        for name, part in product(MULTICLASS_METRICS, _PARTS)
+    } | from_summary(CRITERIA)
+    return with_values(runs.where(one_of("task_type", [task])), sources).selectExpr(
         *("run_id", "task_type", "model_name", "target"),
         "concat_ws(', ', preprocessing.classes) AS classes",
         "preprocessing.reference_class",
-        *(metric(part, name) for name in MULTICLASS_METRICS for part in _PARTS),
-        *summary_values(CRITERIA),
+        *sources,
     )
 
 
 def compare_counts(runs: DataFrame) -> DataFrame:
     """Count regression runs on errors, deviance and dispersion."""
-    errors = ((part, name, f"{part}_{name}") for name in ("rmse", "mae") for part in _PARTS)
-    return _with_metrics(runs, [COUNT]).selectExpr(
-        *("run_id", "model_name", "target"),
-        *(f"{_value(part, [name, name.upper(), own])} AS {own}" for part, name, own in errors),
-        *(f"{_value(part, ['mean_deviance'])} AS {part}_mean_deviance" for part in _PARTS),
-        *summary_values(CRITERIA | DISPERSION),
+    errors = product(("rmse", "mae"), _PARTS)
+    sources = {f"{part}_{name}": (part, [name, name.upper(), f"{part}_{name}"]) for name, part in errors}
+    sources |= {f"{part}_mean_deviance": (part, ["mean_deviance"]) for part in _PARTS}
+    sources |= from_summary(CRITERIA | DISPERSION)
+    return with_values(runs.where(one_of("task_type", [COUNT])), sources).select(
+        "run_id", "model_name", "target", *sources
     )
 
 
 def overfitting(runs: DataFrame) -> DataFrame:
     """Rate each run's gaps between train and test metrics."""
-    checks = []
+    sources, checks = {}, []
     for metric, (tasks, names, limits) in OVERFITTING_CHECKS.items():
-        train, test = (_value(part, [name.format(part) for name in names]) for part in _PARTS)
-        applies, value = one_of("task_type", tasks), f"try_divide({test}, {train})" if "ratio" in metric else f"{train} - {test}"
-        warning, strong = (*limits, float("inf"))[:2]
-        checks.append(
-            {"metric": literal(metric), "applies": applies, "value": f"IF({applies}, {value}, NULL)"}
-            | {"warning": literal(warning), "strong": literal(strong)}
-        )
-    rated = _with_metrics(runs, prefer_transformed=True).selectExpr("run_id", rows_of(checks)).where("applies")
-    return rated.selectExpr("run_id", "metric", "value", _risk_level("value", {"strong_warning": "strong", "warning": "warning"}))
+        sources |= {f"{part}_{metric}": (part, [name.format(part) for name in names]) for part in _PARTS}
+        checks.append({"metric": metric, "tasks": tasks, "limits": limits})
+    listed = constant(checks, "array<struct<metric:string, tasks:array<string>, limits:array<double>>>")
+    train, test = "_entries[2 * check].value", "_entries[2 * check + 1].value"
+    value = f"nanvl(IF(endswith(metric, 'ratio'), try_divide({test}, {train}), {train} - {test}), NULL)"
+    return (
+        _with_entries(runs, sources, prefer_transformed=True)
+        .selectExpr("*", f"posexplode({listed}) AS (check, rule)")
+        .where("array_contains(rule.tasks, task_type)")
+        .selectExpr("*", "rule.metric")
+        .selectExpr("*", f"{value} AS value")
+        .selectExpr("run_id", "metric", "value", _risk_level("value", "rule.limits[0]", "get(rule.limits, 1)"))
+    )
 
 
 def cv_stability(runs: DataFrame) -> DataFrame:
     """Rate how much each run's cross-validation scores vary between folds, relative to their mean."""
-    entries = rows_of(
-        {"metric": f"'cv_{name}'", "mean": _entry("test", [f"cv_{name}_mean"]), "std": _entry("test", [f"cv_{name}_std"])}
-        for name in CV_METRICS
-    )
+    names = [f"cv_{metric}_{statistic}" for metric, statistic in product(CV_METRICS, ("mean", "std"))]
+    metrics = constant([f"cv_{metric}" for metric in CV_METRICS], "array<string>")
     return (
-        _with_metrics(runs, prefer_transformed=True)
-        .selectExpr("run_id", entries)
+        _with_entries(runs, {name: ("test", [name]) for name in names}, prefer_transformed=True)
+        .selectExpr("*", f"posexplode({metrics}) AS (position, metric)")
+        .selectExpr("*", "_entries[2 * position] AS mean", "_entries[2 * position + 1] AS std")
         .where("mean IS NOT NULL OR std IS NOT NULL")
         .selectExpr("run_id", "metric", "nanvl(abs(try_divide(std.value, mean.value)), NULL) AS relative_std")
-        .selectExpr("*", _risk_level("relative_std", {"warning": literal(UNSTABLE_RELATIVE_STD)}))
+        .selectExpr("*", _risk_level("relative_std", literal(UNSTABLE_RELATIVE_STD)))
     )
 
 
@@ -151,39 +153,42 @@ def top_effects(runs: DataFrame, count: int = TOP_EFFECTS) -> DataFrame:
     )
 
 
-def summary_values(names: Mapping[str, str]) -> list[str]:
-    """SQL for one column per ``{column: entry name}`` of a record's statistical summary."""
-    return [f"{_value('statistical_summary', [entry])} AS {column}" for column, entry in names.items()]
+def from_summary(names: Mapping[str, str]) -> Sources:
+    """The sources for ``{column: entry name}`` of a record's statistical summary."""
+    return {column: ("summary", [name]) for column, name in names.items()}
 
 
-def _with_metrics(runs: DataFrame, tasks: Sequence[str] = (), prefer_transformed: bool = False) -> DataFrame:
-    """Add the entries that count as ``train`` and ``test``: those on the transformed scale, or without a scale."""
-    lists = []
-    for part in _PARTS:
-        is_transformed = f"exists({part}_metrics, m -> m.scale = 'transformed_scale')"
-        plain, transformed = (f"filter({part}_metrics, m -> m.scale <=> {s})" for s in ("NULL", "'transformed_scale'"))
-        lists.append((f"IF({is_transformed}, {transformed}, {plain})" if prefer_transformed else plain) + f" AS {part}")
-    return (runs.where(one_of("task_type", tasks)) if tasks else runs).selectExpr("*", *lists)
-
-
-def _split_and_cv_metrics(metrics: Mapping[str, str]) -> list[str]:
-    split = ((part, f"{part}_{name}", alias) for name, alias in metrics.items() for part in _PARTS)
-    folded = (f"cv_{name}_{statistic}" for name in metrics if name in CV_METRICS for statistic in ("mean", "std"))
-    return [
-        *(f"{_value(part, [own, alias])} AS {own}" for part, own, alias in split),
-        *(f"{_value('test', [own])} AS {own}" for own in folded),
-    ]
-
-
-def _entry(entries: str, names: Sequence[str]) -> str:
-    positions = ", ".join(f"nullif(array_position({entries}.name, {literal(name)}), 0)" for name in names)
-    return f"get({entries}, INT(coalesce({positions})) - 1)"
-
+def with_values(runs: DataFrame, sources: Sources, prefer_transformed: bool = False) -> DataFrame:
+    """Add one column per source, which is null where the record has no number for it."""
+    values = (f"nanvl(get(_entries, {i}).value, NULL) AS {column}" for i, column in enumerate(sources))
+    return _with_entries(runs, sources, prefer_transformed).selectExpr(*runs.columns, *values)
 
-def _value(entries: str, names: Sequence[str]) -> str:
-    return f"nanvl({_entry(entries, names)}.value, NULL)"
 
-
-def _risk_level(value: str, limits: Mapping[str, str]) -> str:
-    exceeded = ((f"{value} > {limit}", literal(level)) for level, limit in limits.items())
-    return first_match([(f"{value} IS NULL", "'not_available'"), *exceeded], "'ok'") + " AS risk_level"
+def _with_entries(runs: DataFrame, sources: Sources, prefer_transformed: bool) -> DataFrame:
+    """Add ``_entries`` with each source's entry, from the metrics without a scale or on the transformed one."""
+    lists = []
+    for metrics in (f"{part}_metrics" for part in _PARTS):
+        is_transformed = f"array_contains({metrics}.scale, 'transformed_scale')" if prefer_transformed else "false"
+        plain, transformed = (f"filter({metrics}, m -> m.scale <=> {s})" for s in ("NULL", "'transformed_scale'"))
+        lists.append(f"transform(IF({is_transformed}, {transformed}, {plain}), m -> struct(m.name, m.value))")
+    wanted = [{"list": _LISTS.index(source), "names": names} for source, names in sources.values()]
+    positions = "transform(s.names, name -> INT(array_position(_lists[s.list].name, name)))"
+    entry = f"get(_lists[s.list], get(array_remove({positions}, 0), 0) - 1)"
+    entries = f"transform({constant(wanted, 'array<struct<list:int, names:array<string>>>')}, s -> {entry})"
+    listed = runs.selectExpr("*", f"{array([*lists, 'statistical_summary'])} AS _lists")
+    return listed.selectExpr("*", f"{entries} AS _entries")
+
+
+def _split_and_cv(metrics: Mapping[str, str]) -> Sources:
+    split = {f"{part}_{name}": (part, [f"{part}_{name}", metrics[name]]) for name, part in product(metrics, _PARTS)}
+    folded = (f"cv_{name}_{statistic}" for name, statistic in product(metrics, ("mean", "std")) if name in CV_METRICS)
+    return split | {name: ("test", [name]) for name in folded}
+
+
+def _risk_level(value: str, limit: str, strong_limit: str = "NULL") -> str:
+    levels = [
+        (f"{value} IS NULL", "'not_available'"),
+        (f"{value} > {strong_limit}", "'strong_warning'"),
+        (f"{value} > {limit}", "'warning'"),
+    ]
+    return first_match(levels, "'ok'") + " AS risk_level"

@@ -8,11 +8,14 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ogive.functions.sql import array, bounds_below, columns, first_match, literal, quoted
+from ogive.functions.sql import array, columns, first_match, literal, quoted
 from ogive.operators.ordering import range_count, running_totals
 from ogive.tables import ROW_ID
 from ogive.validation import require, require_columns, require_new_columns
@@ -23,9 +26,8 @@ MINORITY_SHARE = 0.1
 # No row is drawn more often than this into one resample; the chance of more is about 1e-14.
 MAX_DRAWS = 15
 
-# Hex digits of the hash that the first pass of a split counts by, and that each later pass adds.
-FIRST_DIGITS = 3
-NEXT_DIGITS = 4
+# How many further hex digits of the hash each pass of a split counts by.
+PREFIX_DIGITS = 3
 _HASH_DIGITS = 32
 
 
@@ -60,7 +62,7 @@ class Samples:
     @classmethod
     def where(cls, conditions: Sequence[str]) -> "Samples":
         """One sample per condition, of the rows that meet it."""
-        return cls(len(conditions), array(f"TINYINT({condition})" for condition in conditions))
+        return cls(len(conditions), array(f"TINYINT(({condition}) IS TRUE)" for condition in conditions))
 
     def weight(self, sample: int) -> str:
         """SQL for how often the row occurs in one sample."""
@@ -103,27 +105,7 @@ def with_split(df: DataFrame, split: Split, stratum: str = "0") -> DataFrame:
     require_columns(df, [split.key])
     require_new_columns(df, ["split"])
     draw = shuffle_key(split.key, split.seed)
-    hashed = df.selectExpr(f"{stratum} AS stratum", f"{draw} AS draw")
-    last_test, still_wanted = {}, {}
-    searched, digits = "true", FIRST_DIGITS
-    while searched:
-        counts = hashed.where(searched).groupBy("stratum", *columns(f"left(draw, {digits}) AS prefix")).count()
-        straddling, most_rows = [], 0
-        for value, own in counts.toArrow().to_pandas().sort_values("prefix").groupby("stratum"):
-            through = own["count"].cumsum().to_numpy()
-            wanted = still_wanted.get(value) or split.test_rows(int(through[-1]))
-            if not wanted:
-                continue
-            position = through.searchsorted(wanted)
-            prefix, rows = own["prefix"].iloc[position], int(own["count"].iloc[position])
-            if through[position] == wanted or digits >= _HASH_DIGITS:
-                last_test[value] = prefix.ljust(_HASH_DIGITS, "f")
-            else:
-                still_wanted[value] = wanted - int(through[position]) + rows
-                straddling.append(f"(stratum = {literal(value)} AND startswith(draw, '{prefix}'))")
-                most_rows = max(most_rows, rows)
-        searched = " OR ".join(straddling)
-        digits = _HASH_DIGITS if most_rows <= 16**NEXT_DIGITS else digits + NEXT_DIGITS
+    last_test = _last_test_hashes(df.selectExpr(f"{stratum} AS stratum", f"{draw} AS draw"), split)
     limit = first_match(((f"{stratum} = {literal(value)}", f"'{last}'") for value, last in last_test.items()), "''")
     return df.selectExpr("*", f"IF({draw} <= {limit}, 'test', 'train') AS split")
 
@@ -159,12 +141,17 @@ def sample_rows(df: DataFrame, size: int, key: str = ROW_ID, seed: int = DEFAULT
     return df.orderBy(*columns(shuffle_key(key, seed))).limit(size)
 
 
-def bootstrap_weights(resamples: int, key: str = ROW_ID, seed: int = DEFAULT_SEED) -> str:
-    """SQL for how often a row is drawn into each resample with replacement: Poisson with mean 1."""
-    cumulative = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
-    bounds = [literal(int((probability - 0.5) * 2**64)) for probability in cumulative]
-    draws = f"transform(sequence(1, {resamples}), _resample -> xxhash64({quoted(key)}, {int(seed)}, _resample))"
-    return f"transform({draws}, _draw -> TINYINT({bounds_below(bounds, '_draw')}))"
+def bootstrap_weights(resamples: int, key: str = ROW_ID, seed: int = DEFAULT_SEED) -> Column:
+    """How often a row is drawn into each resample with replacement: Poisson with mean 1, fixed by its key."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS)])
+
+    @F.arrow_udf("array<tinyint>")
+    def draw(hashes: pa.Array) -> pa.Array:
+        shares = pd.util.hash_array(np.add.outer(hashes.to_numpy(), np.arange(resamples)).ravel()) / 2.0**64
+        draws = np.searchsorted(cumulative, shares).astype(np.int8)
+        return pa.ListArray.from_arrays(np.arange(0, len(draws) + 1, resamples, np.int32), draws)
+
+    return draw(F.xxhash64(quoted(key), F.lit(seed)))
 
 
 def class_balance_warnings(df: DataFrame, label: str, split_column: str = "split") -> list[str]:
@@ -178,3 +165,26 @@ def class_balance_warnings(df: DataFrame, label: str, split_column: str = "split
         elif smallest < MINORITY_SHARE:
             warnings.append(f"The smallest class holds only {smallest:.1%} of the {name} rows of {split_column}.")
     return warnings
+
+
+def _last_test_hashes(hashed: DataFrame, split: Split) -> dict[object, str]:
+    """Hashes are uniform, so the cut lies near the test share, and prefixes are longer the nearer they are to it."""
+    expected = f"{int(split.test_share * 16**8):08x}"
+    shared_digits = first_match(((f"NOT startswith(draw, '{expected[: i + 1]}')", str(i)) for i in range(8)), "8")
+    last_test, wanted, searched, digits = {}, {}, "true", f"{shared_digits} + {PREFIX_DIGITS}"
+    while searched:
+        counts = hashed.where(searched).groupBy("stratum", *columns(f"left(draw, {digits}) AS prefix")).count()
+        straddling = []
+        for stratum, own in counts.toArrow().to_pandas().sort_values("prefix").groupby("stratum"):
+            through = own["count"].cumsum().to_numpy()
+            if not wanted.setdefault(stratum, split.test_rows(int(through[-1]))):
+                continue
+            position = through.searchsorted(wanted[stratum])
+            prefix, rows = own["prefix"].iloc[position], own["count"].iloc[position]
+            if through[position] == wanted[stratum] or len(prefix) == _HASH_DIGITS:
+                last_test[stratum] = prefix.ljust(_HASH_DIGITS, "f")
+            else:
+                wanted[stratum] -= through[position] - rows
+                straddling.append(f"(stratum = {literal(stratum)} AND startswith(draw, '{prefix}'))")
+        searched, digits = " OR ".join(straddling), f"{digits} + {PREFIX_DIGITS}"
+    return last_test

@@ -79,7 +79,7 @@ class Outcome:
 def prepare(df: DataFrame, transformations: Sequence[Transformation]) -> list[Outcome]:
     """Check all transformations in one pass, and fit the powers of those that pass."""
     for transformation in transformations:
-        require_columns(df, transformation.sources)
+        require_columns(df, sorted(set(transformation.sources)))
     facts = df.selectExpr("count(*)", *(_facts(df, transformation) for transformation in transformations)).first()
     rows, facts = facts[0], facts[1:]
     refusals = [_refusal(transformation, fact) for transformation, fact in zip(transformations, facts, strict=True)]

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from ogive.functions.parsing import parse_number, parse_timestamp
-from ogive.functions.sql import array, columns, first_match, literal, one_of, quoted, rows_of, text
-from ogive.operators.profiling import frequencies
+from ogive.functions.sql import array, columns, constant, first_match, literal, one_of, quoted, rows_of, text
+from ogive.operators.profiling import frequencies, preview, stored_as
 from ogive.tables import ROW_ID
 
 NUMERIC_TYPES = ("continuous_numeric", "discrete_numeric")
@@ -17,7 +16,7 @@ EXAMPLE_COUNT = 5
 
 # Parts of a column's name that suggest an identifier, and a count.
 ID_WORDS = ("id", "code", "key")
-COUNT_WORDS = ("count", "num", "visits", "events", "frequency", "qty", "quantity", "orders", "claims", "clicks", "cases")
+COUNT_WORDS = "count num visits events frequency qty quantity orders claims clicks cases".split()
 
 # Ordered answer scales, lowest level first.
 RATING_SCALE = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -46,13 +45,10 @@ def detect_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
     into datetime, numeric, categorical and other, which decides how two columns are compared.
     """
 
-    def stored_as(*types: type) -> str:
-        return one_of("variable", [name for name in names if isinstance(df.schema[name].dataType, types)])
-
     def named(words: Sequence[str]) -> str:
         return f"lower(variable) RLIKE {literal('|'.join(words))}"
 
-    is_text = stored_as(StringType)
+    is_text, is_time = stored_as(df, StringType), stored_as(df, DateType, TimestampType, TimestampNTZType)
     values = frequencies(df, names).selectExpr(
         "*",
         f"IF({is_text}, {parse_number('label')}, value) AS number",
@@ -79,7 +75,7 @@ def detect_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
         [
             ("unique_count <= 1", "'constant'"),
             ("unique_count = 2", "'binary'"),
-            (f"{stored_as(DateType, TimestampType, TimestampNTZType)} OR dates / filled >= 0.8", "'datetime'"),
+            (f"{is_time} OR dates / filled >= 0.8", "'datetime'"),
             (f"{named(ID_WORDS)} AND {variety} >= 0.9", "'id_like'"),
             (f"{is_text} AND characters / filled >= 30 AND {variety} >= 0.5 AND unique_count >= 10", "'text'"),
             ("exists(scale_levels, s -> s % 2 = 0 AND bit_count(s) >= 3)", "'ordinal_categorical_candidate'"),
@@ -109,27 +105,20 @@ def detect_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def example_values(df: DataFrame, names: Sequence[str], key: str = ROW_ID) -> DataFrame:
+def example_values(df: DataFrame, names: Sequence[str], key: str = ROW_ID) -> dict[str, list[str]]:
     """The first five non-missing values of each column in key order, as text.
 
-    Spark applies the rank limit before the shuffle, so each partition sends five values per column.
+    The table's first rows supply them for most columns. Only sparse columns are searched in full.
     """
-    cells = rows_of({"variable": literal(name), "value": text(df, name)} for name in names)
-    return (
-        df.selectExpr(f"{quoted(key)} AS position", cells)
-        .where("value IS NOT NULL")
-        .selectExpr("variable", "value", "row_number() OVER (PARTITION BY variable ORDER BY position) AS place")
-        .where(f"place <= {EXAMPLE_COUNT}")
-        .groupBy("variable")
-        .agg(*columns("sort_array(collect_list(struct(place, value))).value AS example_values"))
-    )
+    examples = _first_values(preview(df, key=key), names, key)
+    sparse = [name for name in names if len(examples[name]) < EXAMPLE_COUNT]
+    return examples | (_first_values(df, sparse, key) if sparse else {})
 
 
 def schema_table(df: DataFrame, key: str = ROW_ID) -> DataFrame:
     """The types and counts of all columns, with example values."""
-    one_per_variable = F.broadcast(example_values(df, df.columns, key))
-    described = detect_types(df, df.columns).join(one_per_variable, "variable", "left")
-    return described.withColumn("example_values", F.expr("coalesce(example_values, array())"))
+    examples = constant(example_values(df, df.columns, key), "map<string, array<string>>")
+    return detect_types(df, df.columns).selectExpr("*", f"{examples}[variable] AS example_values")
 
 
 def recommend_models(df: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -139,3 +128,16 @@ def recommend_models(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     return detect_types(df, targets).selectExpr(
         "variable AS target", "target_type", "missing_count", "unique_count", f"{recommended} AS recommended"
     )
+
+
+def _first_values(df: DataFrame, names: Sequence[str], key: str) -> dict[str, list[str]]:
+    """Spark applies the rank limit before the shuffle, so each partition sends five values per column."""
+    cells = rows_of({"variable": literal(name), "value": text(df, name)} for name in names)
+    first = (
+        df.selectExpr(f"{quoted(key)} AS position", cells)
+        .where("value IS NOT NULL")
+        .selectExpr("row_number() OVER (PARTITION BY variable ORDER BY position) AS place", "variable", "value")
+        .where(f"place <= {EXAMPLE_COUNT}")
+        .collect()
+    )
+    return {name: [row.value for row in sorted(first) if row.variable == name] for name in names}

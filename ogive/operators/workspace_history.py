@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from ogive.functions.sql import columns, first_match, one_of
 from ogive.operators.joins import lookup
 from ogive.operators.ordering import number_rows
-from ogive.operators.run_reports import CRITERIA, summary_values
+from ogive.operators.run_reports import CRITERIA, from_summary, with_values
 
 # Actions that change the working table, which makes every fitted model stale.
 TABLE_ACTIONS = ("upload", "clean", "transform", "reset")
 CLEARING_ACTIONS = (*TABLE_ACTIONS, "clear_artifacts")
 
+ARTIFACT_STATE_SCHEMA = """
+    workspace_id bigint, run_id string, occurred_at timestamp_ntz, event_id bigint, action string, artifact_path string
+"""
+
 _ORDER = "struct(occurred_at, event_id)"
 _REJECTION = first_match(
     [
@@ -31,19 +35,20 @@ def rejected_saves(events: DataFrame) -> DataFrame:
     return saves.selectExpr(*described).where("reason IS NOT NULL").distinct()
 
 
-def merge_artifact_events(state: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Merge events into the registry's state, which is None at first.
+def merge_artifact_events(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Merge events into the registry's state, which is empty at first.
 
     The state keeps each run's last save or removal and, under a null run, each workspace's last
     clearing. Those markers are what keeps a late save from bringing back a model that is gone.
     """
     clears = one_of("action", CLEARING_ACTIONS)
-    saves, removes = f"action = 'save_artifact' AND {_REJECTION} IS NULL", "action = 'remove_artifact' AND run_id IS NOT NULL"
+    saves = f"action = 'save_artifact' AND {_REJECTION} IS NULL"
+    removes = "action = 'remove_artifact' AND run_id IS NOT NULL"
     changes = events.where(f"{clears} OR {saves} OR {removes}").selectExpr(
         "workspace_id", f"IF({clears}, NULL, run_id) AS run_id", "occurred_at", "event_id", "action", "artifact_path"
     )
     last = "max(struct(occurred_at, event_id, action, artifact_path)) AS last"
-    merged = (changes if state is None else changes.unionByName(state)).groupBy("workspace_id", "run_id")
+    merged = changes.unionByName(state).groupBy("workspace_id", "run_id")
     return merged.agg(*columns(last)).select("workspace_id", "run_id", "last.*")
 
 
@@ -59,8 +64,10 @@ def live_artifacts(state: DataFrame) -> DataFrame:
 def manifests(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Per workspace: its table sizes, its steps since the last upload or reset, and its latest run since upload."""
     size = "max(struct(occurred_at, event_id, row_count, column_count))"
-    restarts = events.where("action IN ('upload', 'reset')").groupBy("workspace_id").agg(*columns(f"max({_ORDER}) AS restart"))
-    changes = events.where("action IN ('clean', 'transform')").select("workspace_id", "occurred_at", "event_id", "action")
+    actions = events.select("workspace_id", "occurred_at", "event_id", "action")
+    last = columns(f"max({_ORDER}) AS restart")
+    restarts = actions.where("action IN ('upload', 'reset')").groupBy("workspace_id").agg(*last)
+    changes = actions.where("action IN ('clean', 'transform')")
     steps = (
         lookup(changes.distinct(), restarts, ["workspace_id"], spread_by="event_id")
         .where(f"restart IS NULL OR {_ORDER} > restart")
@@ -80,7 +87,8 @@ def manifests(events: DataFrame, runs: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(latest.created_at < original.occurred_at, NULL, latest) AS run")
         .selectExpr(
             "workspace_id",
-            *(f"{table}.{unit}_count AS {table}_{unit}s" for table in ("original", "working") for unit in ("row", "column")),
+            *("original.row_count AS original_rows", "original.column_count AS original_columns"),
+            *("working.row_count AS working_rows", "working.column_count AS working_columns"),
             "coalesce(cleaned, 0) AS cleaning_steps",
             "coalesce(transformed, 0) AS transformation_steps",
             *("run.run_id AS latest_run_id", "run.model_name", "run.target"),
@@ -92,13 +100,15 @@ def manifests(events: DataFrame, runs: DataFrame) -> DataFrame:
 
 def report_sections(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each run as a numbered section of its workspace's report, with a summary of its logged predictions."""
-    numbers = number_rows(runs.select("workspace_id", "created_at", "run_id"), ["created_at", "run_id"], "section_number", ["workspace_id"])
+    order = ["created_at", "run_id"]
+    numbers = number_rows(runs.select("workspace_id", *order), order, "section_number", ["workspace_id"])
     times = ("min(logged_at) AS first_prediction_at", "max(logged_at) AS last_prediction_at")
     logged = predictions.select("run_id", "prediction_id", "logged_at").distinct().groupBy("run_id")
-    facts = numbers.select("run_id", "section_number").join(logged.agg(*columns("count(*) AS logged", *times)), "run_id", "left")
-    return runs.join(facts, "run_id").selectExpr(
+    activity = logged.agg(*columns("count(*) AS logged", *times))
+    facts = numbers.select("run_id", "section_number").join(activity, "run_id", "left")
+    return with_values(runs.join(facts, "run_id"), from_summary(CRITERIA)).selectExpr(
         *("run_id", "workspace_id", "section_number", "model_name", "task_type", "target"),
-        *summary_values(CRITERIA),
+        *CRITERIA,
         *("coalesce(logged, 0) AS prediction_count", "first_prediction_at", "last_prediction_at"),
         *("features", "train_metrics", "test_metrics", "coefficients", "importances"),
     )

@@ -1,6 +1,7 @@
 """Jobs that look at one column at a time."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from ogive.operators import profiling, readiness, shapes, variable_types
 from ogive.plans.studies import SUBSCRIBER_NUMBERS
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
-from ogive.tables import read_table
+from ogive.tables import ROW_ID, read_table
 from ogive.tasks import BINARY, COUNT
 
 DATA_SETS = ("subscribers", "accounts", "policies", "survey_responses", "measurements")
@@ -28,14 +29,19 @@ CANDIDATE_TARGETS = {
 }
 
 
+def data_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first fifty subscribers in upload order, to see at a glance whether the data arrived as meant."""
+    return profiling.preview(read_table(spark, data_dir, "subscribers"))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, columns, repeated rows and missing cells of each data set, as a first health check."""
-    tables = {name: read_table(spark, data_dir, name) for name in DATA_SETS}
-    overviews = (
-        profiling.overview(table, profiling.variables(table)).selectExpr(f"{literal(name)} AS dataset", "*")
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.union, overviews)
+    return _per_data_set(spark, data_dir, profiling.overview)
+
+
+def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing values in every column of each data set, to decide where cleaning is needed."""
+    return _per_data_set(spark, data_dir, profiling.missing_by_column)
 
 
 def eda_column_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +72,8 @@ def variable_type_detection(spark: SparkSession, data_dir: str, output_dir: str
 
     Stores ``schema``, which adds stored types, missing counts and example values.
     """
-    schema = Outputs(spark, output_dir).write("schema", variable_types.schema_table(read_table(spark, data_dir, "subscribers")))
+    subscribers = read_table(spark, data_dir, "subscribers")
+    schema = Outputs(spark, output_dir).write("schema", variable_types.schema_table(subscribers))
     return schema.select("variable", "detected_type", "unique_count")
 
 
@@ -96,6 +103,12 @@ def boxplot_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.box_plot(read_table(spark, data_dir, "subscribers"), "monthly_spend", by="city")
 
 
+def boxplot_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the subscribers whose monthly spend lies beyond the whiskers of their own city's box plot."""
+    spend = read_table(spark, data_dir, "subscribers").select(ROW_ID, "city", "monthly_spend")
+    return shapes.box_plot_outliers(spend, "monthly_spend", by="city")
+
+
 def transformation_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each numeric subscriber column's shape problem and the transformations that could ease it."""
     return shapes.suggest_transformations(read_table(spark, data_dir, "subscribers"), SUBSCRIBER_NUMBERS)
@@ -134,3 +147,11 @@ def model_readiness(spark: SparkSession, data_dir: str, output_dir: str | None =
     ]
     checks = readiness.model_readiness(read_table(spark, data_dir, "subscribers"), plans, DECLARED_TYPES)
     return Outputs(spark, output_dir).write("model_readiness", checks).drop("warnings")
+
+
+def _per_data_set(spark: SparkSession, data_dir: str, profile: Callable[..., DataFrame]) -> DataFrame:
+    def named_profile(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        return profile(table, profiling.variables(table)).selectExpr(f"{literal(name)} AS dataset", "*")
+
+    return reduce(DataFrame.union, concurrently(*(partial(named_profile, name) for name in DATA_SETS)))

@@ -1,4 +1,6 @@
-WITH cells AS (SELECT city, plan, count(*) AS n FROM subscribers WHERE city IS NOT NULL AND plan IS NOT NULL GROUP BY ALL),
+WITH cells AS (
+    SELECT city, plan, count(*) AS n FROM subscribers WHERE city IS NOT NULL AND plan IS NOT NULL GROUP BY ALL
+),
 plans AS (SELECT plan, sum(n) AS plan_total FROM cells GROUP BY plan),
 cities AS (SELECT city, sum(n) AS city_total FROM cells GROUP BY city),
 frame AS (SELECT *, unnest((SELECT list(plan) FROM plans)) AS plan FROM cities)

@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT variable, cell.stored, CASE WHEN cell.stored <> 'DOUBLE' OR cell.text NOT LIKE '%nan' THEN cell.text END AS v
-    FROM (SELECT {'stored': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} AS "\0" FROM (SELECT * EXCLUDE (row_id) FROM subscribers))
+    FROM (SELECT {'stored': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} AS "\0"
+          FROM (SELECT * EXCLUDE (row_id) FROM subscribers))
     UNPIVOT (cell FOR variable IN (COLUMNS(*)))
 ),
 facts AS (

@@ -4,12 +4,13 @@ WITH numbers AS (
     FROM subscribers
 ),
 cells AS (
-    SELECT variable, nullif(x, 'NaN') AS x
+    SELECT variable, if(isnan(x), NULL, x) AS x
     FROM (SELECT COLUMNS(*)::DOUBLE FROM numbers) UNPIVOT INCLUDE NULLS (x FOR variable IN (COLUMNS(*)))
 ),
 texts AS (
     SELECT variable, cell.stored, CASE WHEN cell.stored <> 'DOUBLE' OR cell.text NOT LIKE '%nan' THEN cell.text END AS v
-    FROM (SELECT {'stored': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} AS "\0" FROM (SELECT * EXCLUDE (row_id) FROM subscribers))
+    FROM (SELECT {'stored': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} AS "\0"
+          FROM (SELECT * EXCLUDE (row_id) FROM subscribers))
     UNPIVOT (cell FOR variable IN (COLUMNS(*)))
 ),
 totals AS (

@@ -4,7 +4,7 @@ WITH numbers AS (
     FROM subscribers
 ),
 cells AS (
-    SELECT variable, nullif(x, 'NaN') AS x
+    SELECT variable, if(isnan(x), NULL, x) AS x
     FROM (SELECT COLUMNS(*)::DOUBLE FROM numbers) UNPIVOT INCLUDE NULLS (x FOR variable IN (COLUMNS(*)))
 ),
 spans AS (SELECT variable, min(x) AS low, max(x) - min(x) AS width FROM cells WHERE x IS NOT NULL GROUP BY variable),

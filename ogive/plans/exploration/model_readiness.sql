@@ -12,7 +12,8 @@ sparse AS (
 ),
 classes AS (SELECT count(*) AS n FROM complete WHERE churn IS NOT NULL GROUP BY churn),
 plans AS (
-    SELECT 'monthly_spend' AS target, count(nullif(monthly_spend, 'NaN')) AS n, NULL AS smallest, NULL AS zero_ratio
+    SELECT 'monthly_spend' AS target, count(if(isnan(monthly_spend), NULL, monthly_spend)) AS n, NULL AS smallest,
+           NULL AS zero_ratio
     FROM complete
     UNION ALL SELECT 'churn', coalesce(sum(n), 0)::BIGINT, min(n), NULL FROM classes
     UNION ALL SELECT 'support_tickets', count(support_tickets), NULL, avg((support_tickets = 0)::INTEGER) FROM complete

@@ -55,8 +55,14 @@ def rolling_mean_over_time(spark: SparkSession, data_dir: str, output_dir: str |
 
 def pearson_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all numeric columns, mark the strong pairs and give each pair's trend line."""
-    pairs = correlation.with_strength(correlation.pearson(read_table(spark, data_dir, "subscribers"), SUBSCRIBER_NUMBERS))
-    return pairs.select("variable_1", "variable_2", "complete_rows", "correlation", "direction", "is_high", "slope", "intercept")
+    pairs = correlation.pearson(read_table(spark, data_dir, "subscribers"), SUBSCRIBER_NUMBERS)
+    return correlation.with_strength(pairs).selectExpr("* EXCEPT (slope, intercept)", "slope", "intercept")
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the money columns' correlations out as a square for a heat map, reading the credit limit from its text."""
+    names = ("income", "balance", "credit_limit", "monthly_spend", "prior_monthly_spend")
+    return correlation.as_square(correlation.pearson(read_table(spark, data_dir, "subscribers"), names), names)
 
 
 def spearman_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT 'monthly_spend' AS target, nullif(monthly_spend, 'NaN') AS x, NULL AS word FROM subscribers
+    SELECT 'monthly_spend' AS target, if(isnan(monthly_spend), NULL, monthly_spend) AS x, NULL AS word FROM subscribers
     UNION ALL SELECT 'churn', churn, NULL FROM subscribers
     UNION ALL SELECT 'tenure_months', tenure_months, NULL FROM subscribers
     UNION ALL SELECT 'plan_type', NULL, plan_type FROM accounts

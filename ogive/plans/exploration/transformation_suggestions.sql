@@ -4,7 +4,7 @@ WITH numbers AS (
     FROM subscribers
 ),
 cells AS (
-    SELECT variable, nullif(x, 'NaN') AS x
+    SELECT variable, if(isnan(x), NULL, x) AS x
     FROM (SELECT COLUMNS(*)::DOUBLE FROM numbers) UNPIVOT INCLUDE NULLS (x FOR variable IN (COLUMNS(*)))
 ),
 boxes AS (SELECT variable, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM cells GROUP BY variable),

@@ -9,6 +9,9 @@ from ogive.models import diagnostics
 from ogive.models.evaluation import hold_out
 from ogive.models.runs import run_statistical
 from ogive.models.statistical import complete_rows, fit_statistical
+from ogive.operators.cleaning import complete_cases
+from ogive.operators.profiling import variables
+from ogive.operators.sampling import with_split
 from ogive.plans.studies import CLAIMS, FIFTH, FIFTH_UP, POLICY_FEATURES, SPEND, SPEND_FEATURES
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
@@ -34,15 +37,16 @@ def ols_influence_diagnostics(spark: SparkSession, data_dir: str, output_dir: st
     their source values, and the ten ``largest_cooks_distances``.
     """
     subscribers, outputs = read_table(spark, data_dir, "subscribers"), Outputs(spark, output_dir)
-    with hold_out(complete_rows(subscribers, SPEND, SPEND_FEATURES), SPEND, FIFTH) as holdout:
-        model = fit_statistical(holdout.train, SPEND, SPEND_FEATURES, "ols").model
-        measures = diagnostics.influence(holdout.train, model).drop("split", SPEND.name, *SPEND_FEATURES)
-        measures = outputs.write("influence", measures).select(ROW_ID, *INFLUENCE_MEASURES)
-    ranked = measures.where("cooks_distance IS NOT NULL").orderBy(*columns("-cooks_distance", ROW_ID))
-    outputs.write_all(
-        influential_rows=subscribers.join(measures.where("influential"), ROW_ID),
-        largest_cooks_distances=ranked.limit(10),
+    train = with_split(complete_cases(subscribers, [SPEND.name, *SPEND_FEATURES]), FIFTH).where("split = 'train'")
+    model = fit_statistical(train, SPEND, SPEND_FEATURES, "ols").model
+    measured = diagnostics.influence(train, model).drop("split")
+    measures, _ = outputs.write_all(
+        influence=measured.drop(*variables(subscribers)),
+        influential_rows=measured.where("influential").select(*subscribers.columns, *INFLUENCE_MEASURES),
     )
+    measures = measures.select(ROW_ID, *INFLUENCE_MEASURES)
+    ranked = measures.where("cooks_distance IS NOT NULL").orderBy(*columns("-cooks_distance", ROW_ID))
+    outputs.write("largest_cooks_distances", ranked.limit(10))
     return measures
 
 

@@ -9,10 +9,10 @@ from ogive.models.evaluation import hold_out
 from ogive.models.model import Model
 from ogive.models.registry import Registry
 from ogive.models.runs import coefficients, run_models
-from ogive.models.training import Spec, fit_models
+from ogive.models.training import Spec, Trainer, fit_models
 from ogive.operators.encoding import UNSCALED, Preprocessing
 from ogive.operators.sampling import sample_rows
-from ogive.plans.studies import CHURN, CHURN_FEATURES, FIFTH_UP, REQUEST_FEATURES, SPEND
+from ogive.plans.studies import CHURN, CHURN_FEATURES, FIFTH_BY_CLASS, FIFTH_UP, REQUEST_FEATURES, SPEND, SPEND_FEATURES
 from ogive.session import checkpoint, concurrently
 from ogive.sources.outputs import Outputs
 from ogive.tables import read_table, small_table
@@ -51,6 +51,14 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
     return importances
 
 
+def classifier_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much test accuracy a logistic churn model loses when each feature is shuffled."""
+    rows = CHURN.usable_rows(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
+    with hold_out(rows, CHURN, FIFTH_BY_CLASS) as holdout:
+        (fitted,) = Trainer(holdout.train, CHURN, CHURN_FEATURES).fit([Spec("logistic")])
+        return explain.permutation_importance(holdout.test, fitted.model, scoring="accuracy")
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank features by how much of the error in spend a forest and a boosted model remove with them.
 
@@ -91,6 +99,13 @@ def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def regression_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out a small tree of monthly spend as rules, which segment the subscribers by what they pay."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    (model,) = fit_models(subscribers, SPEND, SPEND_FEATURES, [Spec("decision_tree", depth=4)], UNSCALED)
+    return explain.tree_rules(spark, model).withColumnRenamed("estimate", "mean_spend")
+
+
 def decision_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each request's churn probability by the splits that led it to its leaf."""
     requests = read_table(spark, data_dir, "score_requests").select("request_id", *TREE_FEATURES).distinct()

@@ -27,6 +27,7 @@ from ogive.sources.outputs import Outputs
 from ogive.sources.workspace import Workspace
 from ogive.tables import read_table, small_table, table_path
 
+FIT_STATISTICS = ("R-squared", "Adjusted R-squared", "F-statistic", "AIC", "BIC")
 Z_TEST = ("term", "estimate", "std_error", "statistic AS z_value", "p_value")
 RATE_RATIOS = ("ratio AS incidence_rate_ratio", "ratio_ci_lower AS irr_ci_lower", "ratio_ci_upper AS irr_ci_upper")
 
@@ -111,7 +112,7 @@ def logistic_threshold_run(spark: SparkSession, data_dir: str, output_dir: str |
         run = run_with_best_threshold(holdout, CHURN, CHURN_FEATURES)
         splits = [{"split": part, "threshold": run.model.threshold, **own} for part, own in run.metrics.items()]
         counts = small_table(spark, splits, "split string, tp bigint, fp bigint, tn bigint, fn bigint")
-        scored = score_parts(holdout.test, [run.model], ["split"])
+        scored = score_parts(holdout.test, [run.model], "split")
         points = ("threshold", "tp", "fp", "tpr", "fpr", "precision")
         concurrently(
             lambda: outputs.write("test_curves", metrics.threshold_curves(scored, ["part"]).select(*points)),
@@ -129,29 +130,16 @@ def transformed_target_regression(spark: SparkSession, data_dir: str, output_dir
     A transformation that some spend value rules out is left out. Records the runs, and stores
     ``transformation_log``.
     """
-    subscribers, outputs = read_table(spark, data_dir, "subscribers"), Outputs(spark, output_dir)
-    checked = transformations.prepare(subscribers, [Transformation(method, [SPEND.name]) for method in ("log", "sqrt")])
-    accepted = [outcome for outcome in checked if not outcome.refusal]
-    with hold_out(complete_rows(subscribers, SPEND, SPEND_FEATURES), SPEND, FIFTH) as holdout:
-        runs = concurrently(
-            partial(run_statistical, holdout, SPEND, SPEND_FEATURES, "ols"),
-            *(partial(run_transformed_target, holdout, SPEND, SPEND_FEATURES, outcome) for outcome in accepted),
-        )
-    log = small_table(spark, [asdict(outcome.entry) for outcome in accepted], LOG_SCHEMA)
-    concurrently(partial(Registry(outputs.folder).record, runs), partial(outputs.write, "transformation_log", log))
+    return _compare_targets(Outputs(spark, output_dir), read_table(spark, data_dir, "subscribers"), ("log", "sqrt"))
 
-    rows = []
-    for method, run in zip(["none", *(outcome.entry.operation for outcome in accepted)], runs, strict=True):
-        fit = [run.inference.statistics[name] for name in ("R-squared", "Adjusted R-squared", "F-statistic", "AIC", "BIC")]
-        scales = run.metrics, run.original_metrics or run.metrics
-        rows.append((method, *fit, *(scale["test"].get(name) for scale in scales for name in ("rmse", "mae", "r2"))))
-    return small_table(
-        spark,
-        rows,
-        "method string, r_squared double, adj_r_squared double, f_statistic double, aic double, bic double, "
-        "test_rmse double, test_mae double, test_r2 double, "
-        "original_rmse double, original_mae double, original_r2 double",
-    )
+
+def power_target_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit spend and its most likely Box-Cox and Yeo-Johnson powers, and compare them in the original currency.
+
+    Records the runs, and stores ``transformation_log`` with each λ.
+    """
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return _compare_targets(Outputs(spark, output_dir), subscribers, transformations.POWER_METHODS)
 
 
 def clean_transform_fit_compare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -206,3 +194,28 @@ def _fit_and_record(
             writes.append(lambda: outputs.write("confusion_matrix", class_report(holdout.test, [run.model])))
         concurrently(*writes)
     return terms
+
+
+def _compare_targets(outputs: Outputs, subscribers: DataFrame, methods: Sequence[str]) -> DataFrame:
+    checked = transformations.prepare(subscribers, [Transformation(method, [SPEND.name]) for method in methods])
+    accepted = [outcome for outcome in checked if not outcome.refusal]
+    with hold_out(complete_rows(subscribers, SPEND, SPEND_FEATURES), SPEND, FIFTH) as holdout:
+        runs = concurrently(
+            partial(run_statistical, holdout, SPEND, SPEND_FEATURES, "ols"),
+            *(partial(run_transformed_target, holdout, SPEND, SPEND_FEATURES, outcome) for outcome in accepted),
+        )
+    log = small_table(outputs.spark, [asdict(outcome.entry) for outcome in accepted], LOG_SCHEMA)
+    concurrently(partial(Registry(outputs.folder).record, runs), partial(outputs.write, "transformation_log", log))
+
+    rows = []
+    for method, run in zip(["none", *(outcome.entry.operation for outcome in accepted)], runs, strict=True):
+        fit = [run.inference.statistics[name] for name in FIT_STATISTICS]
+        scales = run.metrics, run.original_metrics or run.metrics
+        rows.append((method, *fit, *(scale["test"].get(name) for scale in scales for name in ("rmse", "mae", "r2"))))
+    return small_table(
+        outputs.spark,
+        rows,
+        "method string, r_squared double, adj_r_squared double, f_statistic double, aic double, bic double, "
+        "test_rmse double, test_mae double, test_r2 double, "
+        "original_rmse double, original_mae double, original_r2 double",
+    )

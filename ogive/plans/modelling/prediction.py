@@ -78,11 +78,12 @@ def logit_probability_intervals(spark: SparkSession, data_dir: str, output_dir:
 
 def count_prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set every policy's expected number of claims, with a 95 % interval, beside the number observed."""
-    policies = read_table(spark, data_dir, "policies")
-    _, model = _saved_fit(Outputs(spark, output_dir), policies, studies.CLAIMS, studies.POLICY_FEATURES, "poisson")
-    return with_intervals(policies, model).selectExpr(
-        ROW_ID, "claims_count AS observed_count", "estimate AS expected_count", "mean_ci_lower", "mean_ci_upper"
-    )
+    return _expected_claims(Outputs(spark, output_dir), read_table(spark, data_dir, "policies"), "poisson")
+
+
+def negative_binomial_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every policy its expected claims with a 95 % interval that allows for overdispersion."""
+    return _expected_claims(Outputs(spark, output_dir), read_table(spark, data_dir, "policies"), "negative_binomial")
 
 
 def ordinal_class_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,6 +135,13 @@ def _saved_fit(
         return _reloaded(outputs, fit_statistical(rows, target, features, family).model)
 
 
+def _expected_claims(outputs: Outputs, policies: DataFrame, family: str) -> DataFrame:
+    _, model = _saved_fit(outputs, policies, studies.CLAIMS, studies.POLICY_FEATURES, family)
+    return with_intervals(policies, model).selectExpr(
+        ROW_ID, "claims_count AS observed_count", "estimate AS expected_count", "mean_ci_lower", "mean_ci_upper"
+    )
+
+
 def _logged(outputs: Outputs, scored: DataFrame, run_id: str, features: Sequence[str]) -> DataFrame:
     outputs.table("prediction_log").append_new(scoring.log_rows(scored, literal(run_id), features), [REQUEST_ID])
     return scored.drop(*features)

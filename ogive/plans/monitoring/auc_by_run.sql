@@ -21,7 +21,8 @@ curves AS (
     FROM counts
 ),
 steps AS (
-    SELECT *, lag(tpr) OVER down AS last_tpr, lag(fpr) OVER down AS last_fpr, lag(precision) OVER down AS last_precision,
+    SELECT *, lag(tpr) OVER down AS last_tpr, lag(fpr) OVER down AS last_fpr,
+           lag(precision) OVER down AS last_precision,
            CASE WHEN tp = 0 THEN 0 ELSE 2 * tp / (tp + fp + p) END AS f1
     FROM curves WINDOW down AS (PARTITION BY run_id ORDER BY threshold DESC)
 )

@@ -4,7 +4,8 @@ WITH usable AS (
     WHERE task_type = 'binary_classification' AND is_positive IS NOT NULL AND probability BETWEEN 0 AND 1
 ),
 decided AS (
-    SELECT usable.*, coalesce(nullif(preprocessing.threshold, 'NaN'), 0.5) AS cut, probability >= cut AS says_yes
+    SELECT usable.*, coalesce(if(isnan(preprocessing.threshold), NULL, preprocessing.threshold), 0.5) AS cut,
+           probability >= cut AS says_yes
     FROM usable LEFT JOIN model_runs USING (run_id)
 )
 SELECT run_id, cut AS threshold,

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT run_id, 'train' AS part, generate_subscripts(train_metrics, 1) AS place, unnest(train_metrics, max_depth := 2)
+    SELECT run_id, 'train' AS part, generate_subscripts(train_metrics, 1) AS place,
+           unnest(train_metrics, max_depth := 2)
     FROM model_runs
     UNION ALL BY NAME
     SELECT run_id, 'test' AS part, generate_subscripts(test_metrics, 1) AS place, unnest(test_metrics, max_depth := 2)

@@ -12,7 +12,9 @@ classes AS (
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1
     FROM labels JOIN usable USING (run_id) GROUP BY run_id, label
 ),
-frame AS (SELECT run_id, a.label AS actual_class, b.label AS predicted_class FROM labels a JOIN labels b USING (run_id)),
+frame AS (
+    SELECT run_id, a.label AS actual_class, b.label AS predicted_class FROM labels a JOIN labels b USING (run_id)
+),
 cells AS (SELECT run_id, actual_class, predicted_class, count(*) AS n FROM usable GROUP BY ALL),
 diagonal AS (SELECT *, label AS actual_class, label AS predicted_class FROM classes)
 SELECT run_id, actual_class, predicted_class, coalesce(n, 0) AS row_count, support, p AS precision, r AS recall, f1

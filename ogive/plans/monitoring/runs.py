@@ -35,10 +35,10 @@ def compare_binary_runs(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def compare_multiclass_ordinal_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the multiclass and ordinal runs side by side. Exports one CSV table named after each task type."""
-    comparison = run_reports.compare_many_classes(read_table(spark, data_dir, "model_runs"))
-    export = Outputs(spark, output_dir).export_csv
-    concurrently(*(partial(export, task, comparison.where(f"task_type = '{task}'")) for task in (MULTICLASS, ORDINAL)))
-    return comparison
+    runs, outputs = read_table(spark, data_dir, "model_runs"), Outputs(spark, output_dir)
+    comparisons = {task: run_reports.compare_many_classes(runs, task) for task in (MULTICLASS, ORDINAL)}
+    concurrently(*(partial(outputs.export_csv, task, comparison) for task, comparison in comparisons.items()))
+    return comparisons[MULTICLASS].union(comparisons[ORDINAL])
 
 
 def compare_count_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -37,7 +37,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     The model is fitted and saved in ``models`` on the first start, and only loaded on later ones.
     """
     folder = Outputs(spark, output_dir).folder
-    store, inbox, log = ModelStore(folder / "models"), Inbox(folder / "inbox", REQUEST_SCHEMA), AppendSink(folder / "prediction_log")
+    store = ModelStore(folder / "models")
+    inbox, log = Inbox(folder / "inbox", REQUEST_SCHEMA), AppendSink(folder / "prediction_log")
     if not store.run_ids():
         store.save(*fit_models(read_table(spark, data_dir, "subscribers"), CHURN, CHURN_FEATURES, [Spec("logistic")]))
     run_id = store.run_ids()[0]
@@ -53,7 +54,7 @@ def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = Outputs(spark, output_dir).folder
     inbox, profile = Inbox(folder / "inbox", SUBSCRIBER_SCHEMA), UpsertSink(folder / "profile", ["variable"])
     for _ in inbox.backfill(read_table(spark, data_dir, "subscribers")):
-        profile.drain(monitoring.input_profile(inbox.stream(), SUBSCRIBER_NUMBERS))
+        profile.drain(monitoring.input_profile(inbox.stream(), SUBSCRIBER_NUMBERS), state_partitions=1)
     return profile.read()
 
 

@@ -8,7 +8,7 @@ from ogive.operators import workspace_history
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
 from ogive.streaming.inbox import divide
-from ogive.tables import read_table
+from ogive.tables import read_table, small_table
 
 SECTION_DETAILS = ("features", "train_metrics", "test_metrics", "coefficients", "importances")
 
@@ -20,14 +20,16 @@ def artifact_registry_merge(spark: SparkSession, data_dir: str, output_dir: str
     that was merged before a stop is not merged again.
     """
     events, outputs = read_table(spark, data_dir, "workspace_events"), Outputs(spark, output_dir)
-    batches, state = divide(events, outputs.folder / "batches"), None
+    batches = divide(events, outputs.folder / "batches")
+    state = small_table(spark, [], workspace_history.ARTIFACT_STATE_SCHEMA)
     for number, name in enumerate(batches.names(), 1):
         batch = spark.read.schema(events.schema).parquet((batches / name).path)
+        merged = workspace_history.merge_artifact_events(state, batch)
         state, _ = concurrently(
-            partial(outputs.table("artifact_registry").write, workspace_history.merge_artifact_events(state, batch), number),
+            partial(outputs.table("artifact_registry").write, merged, number),
             partial(outputs.table("rejected_saves").append_new, workspace_history.rejected_saves(batch), ["event_id"]),
         )
-    return workspace_history.live_artifacts(workspace_history.merge_artifact_events(None, events) if state is None else state)
+    return workspace_history.live_artifacts(state)
 
 
 def reproducibility_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -92,7 +92,8 @@ def power_transformations(spark: SparkSession, data_dir: str, output_dir: str |
     for prefix, item in wanted.items():
         values = [NULL_NUMBER] * 3
         if parameters := logged.get(item.method):
-            values = [literal(float(parameters["lambda"])), item.name, transformations.inverse(item.method, item.name, parameters)]
+            restored = transformations.inverse(item.method, item.name, parameters)
+            values = [literal(float(parameters["lambda"])), item.name, restored]
         names = f"{item.method}_lambda", item.name, f"{prefix}_restored"
         results += [f"{value} AS {name}" for value, name in zip(values, names, strict=True)]
     return table.selectExpr(ROW_ID, *results)
@@ -124,5 +125,6 @@ def workspace_resume(spark: SparkSession, data_dir: str, output_dir: str | None
     second = Workspace.open(folder)
     second.catch_up((*FIRST_SESSION, *SECOND_SESSION))
     return second.log_table().selectExpr(
-        "step", "operation", "get(source_columns, 0) AS column_name", "rows_before", "rows_after", "missing_before", "missing_after"
+        *("step", "operation", "get(source_columns, 0) AS column_name"),
+        *("rows_before", "rows_after", "missing_before", "missing_after"),
     )

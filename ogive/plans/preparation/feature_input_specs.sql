@@ -9,7 +9,7 @@ levels AS (
     GROUP BY ALL
 )
 SELECT feature, CASE feature WHEN 'autopay' THEN 'boolean' ELSE 'numeric' END AS kind, []::VARCHAR[] AS options,
-       median(nullif(x, 'NaN')) AS default_number, NULL::VARCHAR AS default_text
+       median(if(isnan(x), NULL, x)) AS default_number, NULL::VARCHAR AS default_text
 FROM numbers GROUP BY feature
 UNION ALL
 SELECT feature, 'categorical', CASE WHEN count(level) <= 50 THEN list_sort(list_distinct(list(level))) ELSE [] END,

@@ -1,6 +1,7 @@
 WITH numbers AS (
-    SELECT row_id, nullif(COLUMNS(['age', 'income', 'tenure_months', 'usage_hours', 'balance', 'monthly_spend'])::DOUBLE,
-                          'NaN') AS "\0"
+    SELECT row_id, age::DOUBLE AS age, tenure_months::DOUBLE AS tenure_months,
+           if(isnan(income), NULL, income) AS income, if(isnan(usage_hours), NULL, usage_hours) AS usage_hours,
+           if(isnan(balance), NULL, balance) AS balance, if(isnan(monthly_spend), NULL, monthly_spend) AS monthly_spend
     FROM subscribers
 )
 SELECT row_id,

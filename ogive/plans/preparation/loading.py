@@ -12,7 +12,9 @@ from ogive.sources.outputs import Outputs
 from ogive.tables import read_table
 
 VISIT_HEADER = ("Visit ID", "门店", "amount.net", "value", "value", "visit date", "free text")
-VISIT_SCHEMA = "visit_code string, shop string, amount double, value double, value_1 double, visit_date date, free_text string"
+VISIT_SCHEMA = """
+    visit_code string, shop string, amount double, value double, value_1 double, visit_date date, free_text string
+"""
 
 
 def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,9 +29,8 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         loaded, rejected = files.where("status = 'loaded'"), files.where("status <> 'loaded'")
         records = csv.numbered_records(loaded, key)
         described = csv.infer_columns(loaded, records, key)
-        columns = described.selectExpr(key, "position", "'loaded' AS status", f"* EXCEPT ({key}, position)").unionByName(
-            rejected.selectExpr(key, "-1 AS position", "status"), allowMissingColumns=True
-        )
+        described = described.selectExpr(key, "position", "'loaded' AS status", f"* EXCEPT ({key}, position)")
+        columns = described.unionByName(rejected.selectExpr(key, "-1 AS position", "status"), allowMissingColumns=True)
         additions = {
             "originals": loaded.select(key, "file_name", "uploaded_at", "column_names", "content"),
             "working": records,
@@ -49,7 +50,8 @@ def csv_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs, key = Outputs(spark, output_dir), "upload_id"
     uploads = read_table(spark, data_dir, "uploads")
     folder = (outputs.folder / "files" / uuid.uuid4().hex).path
-    csv.write_files(uploads.where(csv.is_csv_name("file_name")).where(csv.has_header("content", VISIT_HEADER)), key, folder)
+    visit_files = uploads.where(csv.is_csv_name("file_name")).where(csv.has_header("content", VISIT_HEADER))
+    csv.write_files(visit_files, key, folder)
     with cached(csv.split_files(csv.read_files(spark, key, folder)).drop("content")) as files:
         visits, _ = outputs.write_all(
             visits=csv.typed_records(files, key, VISIT_SCHEMA),

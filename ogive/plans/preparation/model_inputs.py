@@ -21,7 +21,8 @@ def split_and_fold_assignment(spark: SparkSession, data_dir: str, output_dir: st
     outputs = Outputs(spark, output_dir)
     labelled = read_table(spark, data_dir, "subscribers").where("churn IS NOT NULL").select(ROW_ID, "churn")
     assigned = outputs.write("assignment", sampling.assign_splits(labelled, "churn"))
-    checks = (partial(sampling.class_balance_warnings, assigned, "churn", s) for s in ("random_split", "stratified_split"))
+    kinds = ("random_split", "stratified_split")
+    checks = (partial(sampling.class_balance_warnings, assigned, "churn", kind) for kind in kinds)
     outputs.warn([warning for found in concurrently(*checks) for warning in found])
     return assigned
 

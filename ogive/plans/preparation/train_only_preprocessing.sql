@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT row_id, nullif(COLUMNS(['age', 'income', 'usage_hours'])::DOUBLE, 'NaN') AS "\0", plan, city,
+    SELECT row_id, age::DOUBLE AS age, if(isnan(income), NULL, income) AS income,
+           if(isnan(usage_hours), NULL, usage_hours) AS usage_hours, plan, city,
            row_number() OVER (ORDER BY md5('42:' || row_id)) > ceil(count(*) OVER () / 5) AS is_train
     FROM subscribers
 ),

@@ -1,8 +1,9 @@
 WITH original AS (
     SELECT * EXCLUDE (legacy_ref, notes) REPLACE (
-        nullif(income, 'NaN') AS income, nullif(usage_hours, 'NaN') AS usage_hours,
-        nullif(usage_change, 'NaN') AS usage_change, nullif(balance, 'NaN') AS balance,
-        nullif(monthly_spend, 'NaN') AS monthly_spend, nullif(prior_monthly_spend, 'NaN') AS prior_monthly_spend
+        if(isnan(income), NULL, income) AS income, if(isnan(usage_hours), NULL, usage_hours) AS usage_hours,
+        if(isnan(usage_change), NULL, usage_change) AS usage_change, if(isnan(balance), NULL, balance) AS balance,
+        if(isnan(monthly_spend), NULL, monthly_spend) AS monthly_spend,
+        if(isnan(prior_monthly_spend), NULL, prior_monthly_spend) AS prior_monthly_spend
     )
     FROM subscribers
 ),

@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT row_id, variable, nullif(x, 'NaN') AS x
+    SELECT row_id, variable, if(isnan(x), NULL, x) AS x
     FROM subscribers UNPIVOT INCLUDE NULLS (x FOR variable IN (income, usage_hours, balance, monthly_spend))
 ),
 boxes AS (SELECT variable, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM cells GROUP BY variable),

@@ -9,6 +9,7 @@ from ogive.operators import shapes
 from ogive.operators.describe import numeric_cells
 from ogive.operators.outliers import distance, isolation, local
 from ogive.operators.outliers.detection import flag_summary, top_outliers
+from ogive.operators.pca import PrincipalComponents
 from ogive.plans.studies import MAIN_READINGS, READINGS
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
@@ -64,6 +65,16 @@ def mahalanobis_outliers(spark: SparkSession, data_dir: str, output_dir: str | N
     return detection.scored().select(ROW_ID, "outlier_score", "is_outlier")
 
 
+def outlier_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every measurement in the plane of two principal components, marked if a z-score is beyond 3."""
+    measurements = read_table(spark, data_dir, "measurements")
+    plane, detection = concurrently(
+        partial(PrincipalComponents.fit, measurements, READINGS, components=2),
+        partial(distance.z_scores, measurements, READINGS),
+    )
+    return plane.transform(detection.scored()).select(ROW_ID, "pc1", "pc2", "outlier_score", "is_outlier")
+
+
 def top_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the twenty measurements farthest beyond the interquartile fences, with their own readings.
 

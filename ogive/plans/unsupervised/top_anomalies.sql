@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT row_id, site, variable, nullif(x, 'NaN') AS x
+    SELECT row_id, site, variable, if(isnan(x), NULL, x) AS x
     FROM measurements UNPIVOT INCLUDE NULLS (x FOR variable IN (x1, x2, x3, x4, x5, x6, x7, x8))
 ),
 filled AS (SELECT * REPLACE (coalesce(x, median(x) OVER (PARTITION BY variable)) AS x) FROM cells),
@@ -12,7 +12,7 @@ scores AS (
     FROM filled JOIN boxes USING (variable) GROUP BY row_id
 )
 SELECT row_id, row_number() OVER (ORDER BY score DESC, row_id)::INTEGER AS rank, score AS anomaly_score, site,
-       nullif(COLUMNS('^x[1-8]$'), 'NaN') AS "\0"
+       if(isnan(COLUMNS('^x[1-8]$')), NULL, COLUMNS('^x[1-8]$')) AS "\0"
 FROM scores JOIN measurements USING (row_id)
 WHERE score > 0
 QUALIFY rank <= 20

@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT row_id, variable, nullif(x, 'NaN') AS x
+    SELECT row_id, variable, if(isnan(x), NULL, x) AS x
     FROM subscribers UNPIVOT INCLUDE NULLS (x FOR variable IN (income, usage_hours, balance, monthly_spend))
 ),
 filled AS (SELECT * REPLACE (coalesce(x, median(x) OVER (PARTITION BY variable)) AS x) FROM cells),

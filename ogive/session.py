@@ -4,7 +4,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,7 @@ TASK_ROWS_SETTING = "spark.ogive.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_SETTINGS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 _folder_lock = threading.Lock()
 
 
@@ -75,16 +76,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def preferred_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Use SQL settings for a while, except those that the session's owner has chosen already."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Use SQL settings for a while, and then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def preferred_settings(spark: SparkSession, settings: dict[str, str]) -> AbstractContextManager:
+    """:func:`temporary_settings`, except for those that the session's owner has chosen already."""
+    return temporary_settings(spark, {name: settings[name] for name in settings if spark.conf.get(name, None) is None})
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -93,10 +102,10 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle of this session spreads its rows."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """The number of tasks over which to spread shuffled rows. A single machine defaults to its cores."""
+    context, chosen = spark.sparkContext, (spark.conf.get(name, None) for name in _SHUFFLE_SETTINGS)
+    default = 1 if context.master.startswith("local") else spark.conf.get(_SHUFFLE_SETTINGS[-1])
+    return max(int(next(filter(None, chosen), default)), context.defaultParallelism)
 
 
 def spread(df: DataFrame) -> DataFrame:

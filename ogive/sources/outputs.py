@@ -24,7 +24,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_VERSION_NAME = r"v([0-9]+)-[0-9a-f]{8}"
+_WHOLE = "-whole"
+_VERSION_NAME = rf"v([0-9]+)-[0-9a-f]{{8}}(?:{_WHOLE})?"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _log = logging.getLogger(__name__)
@@ -44,17 +45,20 @@ class StoredTable:
         complete = (match for match in found if match and self.folder.has(f"{match[0]}/_SUCCESS"))
         return {int(match[1]): (self.folder / match[0]).path for match in complete}
 
-    def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] | None = None, whole: bool = False
+    ) -> DataFrame:
         """Store ``df`` as the next version and return the stored rows.
 
         A caller that numbers its batches passes ``version``; a batch stored before is not written again.
+        A ``whole`` version takes the place of all earlier parts.
         """
         versions = self.versions()
         if version is None:
             version = max(versions, default=0) + 1
         path = versions.get(version)
         if path is None:
-            path = (self.folder / f"v{version:08d}-{uuid.uuid4().hex[:8]}").path
+            path = (self.folder / f"v{version:08d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}").path
             rows = df.coalesce(1) if df.isLocal() else df
             rows.write.options(**self._options, **_MARK_COMPLETE).save(path, self.file_format, partitionBy=partition_by)
         return self.folder.spark.read.load(path, self.file_format, df.schema, **self._options)
@@ -70,7 +74,7 @@ class StoredTable:
         return self._read(self._paths()[-1:])
 
     def all_parts(self, version_column: str | None = None) -> DataFrame:
-        """The rows of every version, optionally with the number of the version that holds each."""
+        """The rows of all parts that count, optionally with the number of the version that holds each."""
         rows = self._read(self._paths())
         if version_column is None:
             return rows
@@ -81,7 +85,8 @@ class StoredTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No table is stored in {self.folder.path}.")
-        return [versions[number] for number in sorted(versions)]
+        first = max((number for number, path in versions.items() if path.endswith(_WHOLE)), default=0)
+        return [versions[number] for number in sorted(versions) if number >= first]
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.folder.spark.read.load(paths, self.file_format, **self._options)

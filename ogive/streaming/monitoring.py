@@ -29,5 +29,6 @@ def input_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def daily_run_metrics(log: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Confusion counts, accuracy and Brier score per binary run and day, counting each prediction once."""
-    rows = binary_predictions(log, "DATE(logged_at) AS day", f"probability >= {literal(threshold)} AS predicted_positive")
+    decision = f"probability >= {literal(threshold)} AS predicted_positive"
+    rows = binary_predictions(log, "DATE(logged_at) AS day", decision)
     return binary_metrics(rows, ["run_id", "day"]).drop("precision", "recall", "f1")

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ogive.functions.sql import columns, quoted
-from ogive.session import preferred_settings
+from ogive.session import preferred_settings, shuffle_width, temporary_settings
 from ogive.sources.files import Folder
 from ogive.sources.outputs import StoredTable
 
+# An upserted table is rewritten whole after this many batches, so that reading it stays cheap.
+COMPACTION_BATCHES = 50
+
 # Repeats may come however late, so every id stays in the state, which must not live on the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -37,16 +42,17 @@ class AppendSink:
 
 
 class UpsertSink:
-    """A table with one current row per key. Each batch stores only the rows that it changed."""
+    """A table with one current row per key. A batch stores only the rows that it changed."""
 
-    def __init__(self, folder: Folder, key: Sequence[str]):
+    def __init__(self, folder: Folder, key: Sequence[str], compaction_batches: int = COMPACTION_BATCHES):
         self.folder = folder
         self.key = list(key)
+        self.compaction_batches = compaction_batches
         self._changes = StoredTable(folder / "rows")
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process everything that has arrived."""
-        _run(stream.writeStream.outputMode("update").foreachBatch(self._store), self.folder)
+    def drain(self, stream: DataFrame, state_partitions: int | None = None) -> None:
+        """Process everything that has arrived. A stream with few keys can name how many tasks keep its state."""
+        _run(stream.writeStream.outputMode("update").foreachBatch(self._store), self.folder, state_partitions)
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
@@ -56,16 +62,22 @@ class UpsertSink:
         return newest.select(*self.key, "newest.*")
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        if number in self._changes.versions():
+        """Batches take the even version numbers, which leaves room for a compaction after each."""
+        if 2 * number in self._changes.versions():
             # The rows are stored, but the stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self._changes.write(batch, number)
+            self._changes.write(batch, 2 * number)
+        if (number + 1) % self.compaction_batches == 0:
+            self._changes.write(self.read(), 2 * number + 1, whole=True)
 
 
-def _run(writer: DataStreamWriter, folder: Folder) -> None:
-    with preferred_settings(folder.spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", (folder / "checkpoint").path).trigger(availableNow=True).start()
+def _run(writer: DataStreamWriter, folder: Folder, state_partitions: int | None = None) -> None:
+    """A stream keeps the settings with which it first started."""
+    spark, writer = folder.spark, writer.option("checkpointLocation", (folder / "checkpoint").path)
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_width(spark))}
+    with preferred_settings(spark, _STATE_ON_DISK), temporary_settings(spark, partitions):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

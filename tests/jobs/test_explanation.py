@@ -7,7 +7,7 @@ import pytest
 
 from ogive.plans.modelling import explanation
 from ogive.plans.modelling.explanation import TREE_FEATURES
-from ogive.plans.studies import CHURN_FEATURES, REQUEST_FEATURES
+from ogive.plans.studies import CHURN_FEATURES, REQUEST_FEATURES, SPEND_FEATURES
 from tests.support import brute_force
 from tests.support.brute_force import preprocessed
 from tests.support.comparison import assert_close
@@ -135,3 +135,31 @@ def test_paths_lead_each_request_to_the_leaf_of_its_training_rows(result, table,
         conditions = " and ".join("{feature} {direction} {threshold!r}".format(**step) for step in leaf.path)
         own = brute_force.filled(labelled, labelled, TREE_FEATURES).query(conditions)
         assert_close([leaf.leaf_rows, leaf.probability], [len(own), own.churn.mean()])
+
+
+@checks(explanation.regression_tree_rules)
+def test_regression_rules_reproduce_each_segments_mean(result, table):
+    spenders = table("subscribers").dropna(subset="monthly_spend")
+    waiting = {1: preprocessed(spenders, spenders, SPEND_FEATURES, scale=False)}
+    for node_id, node in result.by("node_id").iterrows():
+        own = waiting.pop(node_id)
+        assert_close([node.row_count, node.mean_spend], [len(own), spenders.monthly_spend[own.index].mean()])
+        if node.feature:
+            goes_left = own[node.feature] <= node.threshold
+            waiting |= {2 * node_id: own[goes_left], 2 * node_id + 1: own[~goes_left]}
+    assert not waiting
+
+
+@checks(explanation.classifier_permutation_importance)
+def test_classifier_importance_is_the_loss_in_accuracy(result, labelled):
+    (train, test), rows = brute_force.split(labelled, by="churn"), result.by("feature")
+    weights, _ = brute_force.logistic(preprocessed(train, train, CHURN_FEATURES), train.churn, 1.0)
+    random = np.random.default_rng(0)
+
+    def accuracy(**changed):
+        return np.mean((preprocessed(test.assign(**changed), train, CHURN_FEATURES) @ weights > 0) == test.churn)
+
+    assert_close(rows.baseline_accuracy, [accuracy()] * len(CHURN_FEATURES))
+    for name in CHURN_FEATURES:
+        loss = accuracy() - np.mean([accuracy(**{name: random.permutation(test[name])}) for _ in range(20)])
+        assert rows.importance[name] == pytest.approx(loss, abs=1 / math.sqrt(len(test)))

@@ -77,6 +77,17 @@ def test_transformed_targets_are_measured_on_both_scales(result, spend):
     assert sorted(result.stored("transformation_log").operation) == ["log", "sqrt"]
 
 
+@checks(inference.power_target_regression)
+def test_power_targets_are_inverted_with_their_logged_lambda(result, spend):
+    (x, y), (test_x, test_y) = spend
+    log = result.stored("transformation_log").set_index("operation")
+    for method, shift in (("boxcox", 0), ("yeojohnson", 1)):
+        power = float(dict(log.parameters[method])["lambda"])
+        predicted = test_x @ brute_force.least_squares(x, ((y + shift) ** power - 1) / power)
+        expected = brute_force.errors(test_y, (predicted * power + 1) ** (1 / power) - shift)
+        assert_close(result.by("method").loc[method, "original_rmse":], list(expected.values()))
+
+
 @checks(inference.logistic_regression_run)
 def test_logistic_regression_has_odds_ratios(result, churn):
     (x, y), _ = churn
@@ -157,7 +168,8 @@ def test_negative_binomial_estimates_the_dispersion_jointly(result, claims):
 def test_count_models_are_compared_on_dispersion_and_held_out_error(result, claims):
     (x, y), (test_x, test_y) = claims
     counts, rows = pd.concat([y, test_y]), result.by("model_name")
-    for name, (fitted, _) in {"poisson": brute_force.poisson(x, y), "negative_binomial": brute_force.negative_binomial(x, y)}.items():
+    for name in ("poisson", "negative_binomial"):
+        fitted, _ = getattr(brute_force, name)(x, y)
         beta, alpha = fitted[: x.shape[1]], sum(fitted[x.shape[1] :])
         deviance, mean = -2 * brute_force.count_likelihood(x, y, beta, alpha), np.exp(x @ beta)
         criteria = deviance + 2 * len(fitted), deviance + len(fitted) * math.log(len(y))
@@ -166,7 +178,8 @@ def test_count_models_are_compared_on_dispersion_and_held_out_error(result, clai
         held_out = brute_force.errors(test_y, mean)
         misfit = 2 * (test_y * np.log(test_y.clip(lower=1) / mean) - test_y + mean).mean()
         flags = max(ratios) > 1.5, zeros >= 0.3
-        assert_close(rows.loc[name], [*criteria, *ratios, zeros, *flags, held_out["rmse"], held_out["mae"], misfit], 1e-6)
+        expected = [*criteria, *ratios, zeros, *flags, held_out["rmse"], held_out["mae"], misfit]
+        assert_close(rows.loc[name], expected, 1e-6)
 
 
 @checks(assumptions.ols_influence_diagnostics)
@@ -204,13 +217,14 @@ def test_qq_points_pair_sorted_residuals_with_normal_quantiles(result, spend):
 
 @checks(assumptions.multicollinearity_diagnostics)
 def test_inflation_factors_come_from_regressing_each_column_on_the_others(result, table):
-    features = ("age", "income", "tenure_months", "usage_hours", "monthly_spend", "prior_monthly_spend", "plan", "channel")
+    features = ("age", "monthly_spend", "prior_monthly_spend", *studies.SPEND_FEATURES, "channel")
     subscribers = brute_force.filled(table("subscribers"), table("subscribers"), features)
     x = treatment_coded(subscribers, subscribers, features).drop(columns="const")
     expected = pd.DataFrame({"condition_number": np.linalg.cond((x - x.mean()) / x.std())}, x.columns)
     for name, own in x.items():
         others = x.drop(columns=name)
-        expected.loc[name, "vif"] = (own**2).sum() / ((own - others @ brute_force.least_squares(others, own)) ** 2).sum()
+        unexplained = own - others @ brute_force.least_squares(others, own)
+        expected.loc[name, "vif"] = (own**2).sum() / (unexplained**2).sum()
     assert_columns(result.by("feature"), expected)
     pairs = result.stored("correlations").set_index(["feature_1", "feature_2"]).correlation
     assert_close(pairs, x.corr().stack()[pairs.index])

@@ -17,7 +17,12 @@ def test_stream_scores_each_churn_request_once(result, table):
     assert_close(rows.predicted_class, probability >= requests.threshold.fillna(0.5))
 
 
-@checks(runs.compare_regression_runs, runs.compare_binary_runs, runs.compare_count_runs, runs.compare_multiclass_ordinal_runs)
+@checks(
+    runs.compare_regression_runs,
+    runs.compare_binary_runs,
+    runs.compare_count_runs,
+    runs.compare_multiclass_ordinal_runs,
+)
 def test_comparisons_are_exported_with_a_header(result):
     exports = [result.exported(folder.name) for folder in result.output_dir.iterdir()]
     assert all(list(export) == result.returned.column_names for export in exports)

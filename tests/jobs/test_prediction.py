@@ -24,14 +24,16 @@ def standard_errors(x, covariance):
 
 @checks(prediction.batch_score_requests)
 def test_requests_are_scored_by_the_model_they_name(result, table, requests):
-    spenders, labelled = table("subscribers").dropna(subset="monthly_spend"), table("subscribers").query("churn in (0, 1)")
+    spenders = table("subscribers").dropna(subset="monthly_spend")
+    labelled = table("subscribers").query("churn in (0, 1)")
     ridge = brute_force.ridge(preprocessed(spenders, spenders, REQUEST_FEATURES), spenders.monthly_spend)
     logistic, _ = brute_force.logistic(preprocessed(labelled, labelled, REQUEST_FEATURES), labelled.churn, 1.0)
     probability = brute_force.sigmoid(preprocessed(requests, labelled, REQUEST_FEATURES) @ logistic)
     expected = pd.DataFrame({"probability": probability, "threshold": requests.threshold.fillna(0.5)})
     expected["predicted_class"] = 1.0 * (expected.probability >= expected.threshold)
     expected.loc[requests.model_name != "churn"] = np.nan
-    expected["predicted_value"] = preprocessed(requests.query("model_name == 'spend'"), spenders, REQUEST_FEATURES) @ ridge
+    about_spend = requests.query("model_name == 'spend'")
+    expected["predicted_value"] = preprocessed(about_spend, spenders, REQUEST_FEATURES) @ ridge
     rows, known = result.by("request_id"), requests.model_name.isin(["spend", "churn"])
     assert_columns(rows, expected)
     assert rows.status.tolist() == np.where(known, "scored", "no_model").tolist()
@@ -63,14 +65,22 @@ def test_probability_intervals_come_from_the_log_odds(result, table, requests):
     assert_close(result.by("request_id"), np.column_stack([*bounds, classes]))
 
 
+def expected_claims(policies, fit):
+    rows = policies.dropna(subset=["claims_count", *studies.POLICY_FEATURES])
+    x = treatment_coded(policies, rows, studies.POLICY_FEATURES)
+    (beta, covariance), terms = fit(x.loc[rows.index], rows.claims_count), x.shape[1]
+    margin = Z_95 * standard_errors(x, covariance[:terms, :terms])
+    return np.column_stack([policies.claims_count, *(np.exp(x @ beta[:terms] + side * margin) for side in (0, -1, 1))])
+
+
 @checks(prediction.count_prediction_intervals)
 def test_expected_counts_have_intervals_on_the_log_scale(result, table):
-    policies, features = table("policies"), studies.POLICY_FEATURES
-    rows = policies.dropna(subset=["claims_count", *features])
-    beta, covariance = brute_force.poisson(treatment_coded(rows, rows, features), rows.claims_count)
-    x = treatment_coded(policies, rows, features)
-    bounds = (np.exp(x @ beta + z * standard_errors(x, covariance)) for z in (0, -Z_95, Z_95))
-    assert_close(result.by("row_id"), np.column_stack([policies.claims_count, *bounds]), 1e-5)
+    assert_close(result.by("row_id"), expected_claims(table("policies"), brute_force.poisson), 1e-5)
+
+
+@checks(prediction.negative_binomial_intervals)
+def test_overdispersed_counts_have_intervals_from_the_joint_information(result, table):
+    assert_close(result.by("row_id"), expected_claims(table("policies"), brute_force.negative_binomial), 1e-5)
 
 
 @checks(prediction.ordinal_class_probabilities)
@@ -78,7 +88,8 @@ def test_ordered_levels_get_their_probabilities(result, table):
     answers, levels, features = table("survey_responses"), studies.SATISFACTION.classes, studies.RESPONSE_FEATURES
     rows = answers[answers.satisfaction_level.isin(levels)].dropna(subset=list(features))
     x, scored = treatment_coded(answers, rows, features).drop(columns="const"), result.by("row_id")
-    parameters, _ = brute_force.proportional_odds(x.loc[rows.index], rows.satisfaction_level.map(levels.index).to_numpy())
+    positions = rows.satisfaction_level.map(levels.index).to_numpy()
+    parameters, _ = brute_force.proportional_odds(x.loc[rows.index], positions)
     expected = brute_force.ordered_probabilities(x, parameters)
     assert_close(scored.drop(columns="predicted_level"), expected, 1e-5)
     assert scored.predicted_level.tolist() == [None if np.isnan(p[0]) else levels[p.argmax()] for p in expected]

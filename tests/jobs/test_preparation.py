@@ -27,7 +27,7 @@ def parse_upload(upload) -> tuple[str, list[str], list[list]]:
     if not upload.file_name.lower().endswith(".csv"):
         return "unsupported", [], []
     try:
-        lines = io.StringIO((upload.content or "").removeprefix("﻿"), newline="")
+        lines = io.StringIO((upload.content or "").removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(lines, strict=True) if record] or [[]]
     except csv.Error:
         return "malformed", [], []

@@ -163,3 +163,9 @@ def test_silhouettes_are_near_the_exact_ones_and_in_plotting_order(result, cloud
     assert np.mean(abs(rows.silhouette - exact) <= 0.03) >= 0.99
     assert result.stored("mean").mean_silhouette[0] == pytest.approx(exact.mean(), abs=0.01)
     assert rows.sort_values(["site", "silhouette", "row_id"]).sample_order.tolist() == list(range(1, len(rows) + 1))
+
+
+@checks(outliers.outlier_projection)
+def test_projection_marks_rows_with_a_large_z_score(result, cloud):
+    scores = abs(cloud).max(axis=1)
+    assert_close(result.by("row_id"), np.c_[cloud @ principal_axes(cloud)[1][:2].T, scores, scores > 3])

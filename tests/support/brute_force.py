@@ -41,7 +41,8 @@ def treatment_coded(rows: pd.DataFrame, train: pd.DataFrame, features: Sequence[
 
 
 def filled(rows: pd.DataFrame, train: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
-    typical = {name: train[name].mode()[0] if train[name].dtype == object else train[name].median() for name in features}
+    learned = train[list(features)].items()
+    typical = {name: own.mode()[0] if own.dtype == object else own.median() for name, own in learned}
     return rows.fillna(typical)
 
 
