@@ -158,9 +158,10 @@ def importance_ranking(spark: SparkSession, models: Sequence[Model]) -> DataFram
 def tree_rules(spark: SparkSession, model: Model) -> DataFrame:
     """A decision tree with one row per node. Node i sends ``feature <= threshold`` to 2i and the rest to 2i+1.
 
-    ``estimate`` is the mean outcome of the node's rows, or their class shares.
+    ``rule`` states in words which rows reach the node. ``estimate`` is their mean outcome, or their
+    class shares.
     """
-    schema = "node_id int, depth int, feature string, threshold double, row_count bigint"
+    schema = "node_id int, depth int, rule string, feature string, threshold double, row_count bigint"
     return small_table(spark, _tree_nodes(model).values(), f"{schema}, estimate {_estimate_type(model)}")
 
 
@@ -190,14 +191,16 @@ def decision_paths(df: DataFrame, model: Model) -> DataFrame:
 def _tree_nodes(model: Model) -> dict[int, dict]:
     tree = model.predictor
     require(isinstance(tree, SingleTree), f"Rules and paths need a decision tree, not a {model.name} model.")
-    described, terms = {}, model.encoder.terms
+    described, conditions, terms = {}, {1: []}, model.encoder.terms
     for node in tree.nodes[tree.nodes["stop"] == tree.nodes["id"]].itertuples():
         depth = node.node_id.bit_length() - 1
         row = {"node_id": node.node_id, "depth": depth, "row_count": round(node.rows), "estimate": node.value}
         if node.splits:
             threshold = tree.edges[node.term][int(node.bin)] if node.term < len(tree.edges) else node.bin
             row |= {"term": node.term, "feature": terms[node.term], "threshold": threshold}
-        described[node.node_id] = row
+            for child, sign in enumerate(("<=", ">"), 2 * node.node_id):
+                conditions[child] = [*conditions[node.node_id], f"{terms[node.term]} {sign} {threshold}"]
+        described[node.node_id] = row | {"rule": " and ".join(conditions[node.node_id]) or "all rows"}
     return described
 
 

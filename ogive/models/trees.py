@@ -7,6 +7,7 @@ training passes cost about as much as one scan.
 """
 
 import math
+import sys
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,12 +18,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Transformer, classification, regression
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ogive.functions.sql import array, bounds_below, columns, constant, literal, number
+from ogive.functions.sql import array, columns, constant, literal, number, quoted, with_expressions
 from ogive.models.target import Target
 from ogive.operators.encoding import Encoder
 from ogive.operators.quantiles import summarize_samples
@@ -101,8 +102,8 @@ def aggregate_cells(
 
     def cells_of(sample: int) -> Cells:
         edges = [sorted(set(summary.quantiles) - {None, summary.maximum}) for summary in summaries[sample]]
-        binned = rows.selectExpr(
-            f"{_bins(encoders[sample], edges)} AS bins", f"{target.label} AS y", f"{samples.weight(sample)} AS w"
+        binned = _with_bins(rows, encoders[sample], edges, "_bins").selectExpr(
+            "_bins AS bins", f"{target.label} AS y", f"{samples.weight(sample)} AS w"
         )
         merged = (
             binned.where("w > 0")
@@ -276,10 +277,17 @@ def _first_trees(model: Transformer, count: int) -> Transformer:
     return type(model)(getattr(jvm, whole.getClass().getName())(f"{model.uid}_{count}", trees, weights))
 
 
-def _bins(encoder: Encoder, edges: Sequence[Sequence[float]]) -> str:
-    raw = (feature.value for feature in encoder.unscaled().numbers)
-    bins = [bounds_below([literal(edge) for edge in own], value) for own, value in zip(edges, raw, strict=True)]
-    return encoder.with_indicators(bins, [category.index for category in encoder.categories])
+def _with_bins(df: DataFrame, encoder: Encoder, edges: Sequence[Sequence[float]], name: str) -> DataFrame:
+    """Add the array of each number's bin, followed by the indicators."""
+    values = {f"_value{i}": feature.value for i, feature in enumerate(encoder.unscaled().numbers)}
+    bins, binned = [f"_bin{i}" for i in range(len(values))], df
+    if values:
+        # A bucket includes its lower limit, so each limit moves just past the edge that closes the bin below.
+        limits = [[-math.inf, *np.nextafter(own, math.inf).tolist(), sys.float_info.max, math.inf] for own in edges]
+        bucketizer = Bucketizer(splitsArray=limits, inputCols=list(values), outputCols=bins)
+        binned = bucketizer.transform(with_expressions(df, values))
+    terms = encoder.with_indicators(bins, [category.index for category in encoder.categories])
+    return binned.selectExpr(*map(quoted, df.columns), f"{terms} AS {name}")
 
 
 def _output(model: Transformer) -> str:
@@ -295,8 +303,10 @@ def _helpers(encoder: Encoder, edges: Sequence, models: Sequence[Transformer], o
         df = model.transform(df, {model.getParam(name): column for name, column in names.items()})
         return df.withColumn(_output(model), vector_to_array(_output(model))) if output == "probabilityCol" else df
 
-    binned = {vector: lambda df: df.withColumn(vector, array_to_vector(F.expr(_bins(encoder, edges))))}
-    return binned | {_output(model): partial(apply, model) for model in models}
+    def vectorize(df: DataFrame) -> DataFrame:
+        return _with_bins(df, encoder, edges, vector).withColumn(vector, array_to_vector(vector))
+
+    return {vector: vectorize} | {_output(model): partial(apply, model) for model in models}
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:

@@ -1,9 +1,10 @@
-"""Missing-value steps. Each returns the new table with its log entry and leaves present values alone."""
+"""Missing-value steps. Each returns the new table with its log entry. A fill leaves present values alone."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ogive.functions.parsing import coerce_number
 from ogive.functions.sql import columns, is_present, literal, number, present, text, with_expressions
 from ogive.operators.quantiles import summarize
 from ogive.operators.steps import Change, LogEntry, missing_cells
@@ -26,6 +27,16 @@ def drop_incomplete_rows(df: DataFrame) -> Change:
     return _drop(df, df.columns, "drop_all_rows_with_any_missing", [])
 
 
+def read_as_numbers(df: DataFrame, column: str) -> Change:
+    """Turn a text column into doubles, so that it can be filled or modelled. Other text becomes missing."""
+    require_columns(df, [column])
+    value = coerce_number(df, column)
+    gaps = (f"count_if({expression} IS NULL)" for expression in (present(df, column), value))
+    rows, before, after = df.selectExpr("count(*)", *gaps).first()
+    entry = LogEntry("cleaning", "read_as_numbers", [column], [], {}, rows, rows, before, after)
+    return Change(with_expressions(df, {column: value}), [entry])
+
+
 def fill_mean(df: DataFrame, column: str) -> Change:
     """Fill a numeric column, which becomes a double, with its mean."""
     require_numeric(df, [column])

@@ -14,6 +14,7 @@ from ogive.operators.clustering.micro import MICRO_CLUSTERS, Sketch, sketch, squ
 from ogive.operators.describe import describe_columns
 from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
+from ogive.session import spread
 from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_columns, require_new_columns
 
@@ -65,7 +66,7 @@ def silhouettes(
     if not 2 <= count < rows:
         return df.limit(0).selectExpr("*", "0D AS silhouette")
     pieces = MICRO_CLUSTERS if rows <= MAX_SUMMARY_ROWS else min(MICRO_CLUSTERS, max(2, MAX_SUMMARY_ROWS // count))
-    micro = with_micro_cluster(labelled, "_point", seed, pieces)
+    micro = with_micro_cluster(spread(labelled), "_point", seed, pieces)
     kernel = _Silhouettes(sketch(micro, "_point", len(features), ["_label", "_micro"], key))
 
     @F.arrow_udf("double")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ogive.functions.sql import array, columns, constant, literal, quoted
 from ogive.operators.batches import as_matrix, as_numbers, map_points
@@ -62,7 +62,9 @@ class _Join:
     def __init__(self, stored: DataFrame, search: Search, labelled: bool):
         payload = [quoted(name) for name in stored.columns if name not in ("point", "label", "id")]
         label = "BIGINT(label)" if labelled else "0L"
-        self.stored = stored.selectExpr("point", f"{label} AS label", "BIGINT(id) AS id", *payload)
+        stored = stored.selectExpr("point", f"{label} AS label", "BIGINT(id) AS id", *payload)
+        # Queries may come from the same table, and a cogroup can tell its sides apart only by fresh columns.
+        self.stored = stored.toDF(*stored.columns)
         self.search = search
         self.query_label = F.expr(label if labelled else "CAST(NULL AS BIGINT)")
         carried = (StructField(field.name, field.dataType) for field in self.stored.schema.fields[2:])
@@ -79,25 +81,26 @@ class _Join:
         return spread(queries).withColumn("neighbours", nearest.asNondeterministic()("point", self.query_label))
 
     def partitioned(self, queries: DataFrame, sample_share: float, dimensions: int) -> DataFrame:
+        """Every query is shuffled once, to its own cell. Only those near a border travel any further."""
         tree, cells = self._cut_into_cells(sample_share, dimensions)
-        search, limit = self.search, F.lit(float(self.search.radius))
+        search, limit, kept = self.search, F.lit(float(self.search.radius)), list(map(quoted, queries.columns))
 
-        numbered = queries.withColumns({"_query": F.monotonically_increasing_id(), "_label": self.query_label})
-        placed = checkpoint(numbered.withColumn("_cell", _own_cell(tree)))
-        at_home = checkpoint(placed.join(self._visit(placed.withColumn("_radius", limit), cells), "_query"))
-
-        radius = F.coalesce(F.get("neighbours", search.k - 1).distance, limit)
-        balls = at_home.select("_query", "point", "_label", "_cell", radius.alias("_radius"))
+        asked = {"_query": F.monotonically_increasing_id(), "_label": self.query_label, "_radius": limit}
+        at_home = self._visit(checkpoint(queries.withColumns(asked).withColumn("_cell", _own_cell(tree))), cells)
+        at_home = at_home.withColumn("_radius", F.coalesce(F.get("neighbours", search.k - 1).distance, limit))
         if search.per_label:
-            shortest = balls.groupBy("_label").agg(F.min("_radius").alias("_radius"))
-            balls = lookup(balls.drop("_radius"), shortest, ["_label"], spread_by="_query")
+            at_home = checkpoint(at_home)
+            shortest = at_home.groupBy("_label").agg(F.min("_radius").alias("_radius"))
+            at_home = lookup(at_home.drop("_radius"), shortest, ["_label"], spread_by="_query")
         other_cells = F.array_except(_touched_cells(tree, search), F.array("_cell"))
-        abroad = self._visit(checkpoint(balls.withColumn("_cell", F.explode(other_cells))), cells)
+        at_home = checkpoint(at_home.withColumn("_others", other_cells))
 
-        # A query has at most one list of k neighbours per cell that it touched.
-        more = abroad.groupBy("_query").agg(*columns("flatten(collect_list(neighbours)) AS _more"))
-        merged = f"slice(sort_array(concat(neighbours, coalesce(_more, array()))), 1, {search.k}) AS neighbours"
-        return at_home.join(more, "_query", "left").selectExpr(*map(quoted, queries.columns), merged)
+        # A query gets at most one list of k neighbours from each cell that it touches.
+        visits = at_home.selectExpr("_query", "point", "_label", "_radius", "explode(_others) AS _cell")
+        more = self._visit(visits, cells).groupBy("_query").agg(*columns("flatten(collect_list(neighbours)) AS _more"))
+        merged = f"slice(sort_array(concat(neighbours, _more)), 1, {search.k})"
+        near_border = at_home.where("size(_others) > 0").join(more, "_query").selectExpr(*kept, merged)
+        return at_home.where("size(_others) = 0").select(*kept, "neighbours").union(near_border)
 
     def _cut_into_cells(self, sample_share: float, dimensions: int) -> tuple[BoxTree, DataFrame]:
         """A tree whose leaves are the cells, with their true boxes, and the stored rows with their ``_cell``."""
@@ -112,7 +115,7 @@ class _Join:
         return tree, cells
 
     def _visit(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
-        """Answer each visit from the stored points of the cell that it names."""
+        """Add to each visit its ``neighbours`` among the stored points of the ``_cell`` that it names."""
         spark, search, result_type = visits.sparkSession, self.search, to_arrow_type(self.result_type)
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
@@ -120,19 +123,18 @@ class _Join:
             if len(asked) and len(rows):
                 cell = _Cell(rows.drop_columns(["_cell", "_shard"]))
                 found = cell.answer(asked["point"], asked["_label"], as_numbers(asked["_radius"]), search)
-            return pa.table({"_query": asked["_query"], "neighbours": found})
+            return asked.drop_columns("_shard").append_column("neighbours", found)
 
         load = dict(visits.groupBy("_cell").count().collect())
         tasks = [math.ceil(load.get(cell, 0) / task_rows(spark)) for cell in range(max(load, default=0) + 1)]
         shards = f"get({constant(tasks, 'array<bigint>')}, INT(_cell))"
-        question = ("_query", "point", "_label", "_radius", "_cell")
         sides = (
-            visits.selectExpr(*question, f"pmod(xxhash64(_query), {shards}) AS _shard"),
+            visits.selectExpr("*", f"pmod(xxhash64(_query), {shards}) AS _shard"),
             cells.where(f"{shards} > 0").selectExpr("*", f"explode(sequence(0L, {shards} - 1)) AS _shard"),
         )
         width = max(shuffle_width(spark), 2 * sum(tasks))
         asking, serving = (side.repartition(width, "_cell", "_shard").groupBy("_cell", "_shard") for side in sides)
-        schema = StructType([StructField("_query", LongType()), StructField("neighbours", self.result_type)])
+        schema = StructType([*visits.schema.fields, StructField("neighbours", self.result_type)])
         return asking.cogroup(serving).applyInArrow(answer, schema)
 
 

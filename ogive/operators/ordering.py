@@ -39,7 +39,7 @@ def range_index(df: DataFrame, order: Sequence[str]) -> str:
         .agg(*columns(*(f"min_by({name}, draw)" for name in names)))
         .collect()
     )
-    bounds = sorted(row[1:] for row in sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    bounds = sorted(row[1:] for row in sample)[::SAMPLES_PER_RANGE]
 
     def key(parts: Sequence[str]) -> str:
         fields = [f"CAST({part} AS {data_type})" for part, data_type in zip(parts, types, strict=True)]

@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, constant, first_match, literal, one_of, rows_of
+from ogive.functions.sql import constant, first_match, literal, one_of, rows_of
 from ogive.tasks import BINARY, CLASS_TASKS, COUNT, NUMERIC_TASKS, ORDINAL, REGRESSION
 
 TOP_EFFECTS = 5
@@ -166,17 +166,16 @@ def with_values(runs: DataFrame, sources: Sources, prefer_transformed: bool = Fa
 
 def _with_entries(runs: DataFrame, sources: Sources, prefer_transformed: bool) -> DataFrame:
     """Add ``_entries`` with each source's entry, from the metrics without a scale or on the transformed one."""
-    lists = []
-    for metrics in (f"{part}_metrics" for part in _PARTS):
-        is_transformed = f"array_contains({metrics}.scale, 'transformed_scale')" if prefer_transformed else "false"
-        plain, transformed = (f"filter({metrics}, m -> m.scale <=> {s})" for s in ("NULL", "'transformed_scale'"))
-        lists.append(f"transform(IF({is_transformed}, {transformed}, {plain}), m -> struct(m.name, m.value))")
+    is_transformed = "array_contains(metrics.scale, 'transformed_scale')" if prefer_transformed else "false"
+    plain, transformed = (f"filter(metrics, m -> m.scale <=> {scale})" for scale in ("NULL", "'transformed_scale'"))
+    counted = f"transform(IF({is_transformed}, {transformed}, {plain}), m -> struct(m.name, m.value))"
+    lists = f"concat(transform(array(train_metrics, test_metrics), metrics -> {counted}), array(statistical_summary))"
+
     wanted = [{"list": _LISTS.index(source), "names": names} for source, names in sources.values()]
     positions = "transform(s.names, name -> INT(array_position(_lists[s.list].name, name)))"
     entry = f"get(_lists[s.list], get(array_remove({positions}, 0), 0) - 1)"
     entries = f"transform({constant(wanted, 'array<struct<list:int, names:array<string>>>')}, s -> {entry})"
-    listed = runs.selectExpr("*", f"{array([*lists, 'statistical_summary'])} AS _lists")
-    return listed.selectExpr("*", f"{entries} AS _entries")
+    return runs.selectExpr("*", f"{lists} AS _lists").selectExpr("*", f"{entries} AS _entries")
 
 
 def _split_and_cv(metrics: Mapping[str, str]) -> Sources:

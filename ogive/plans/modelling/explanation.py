@@ -93,7 +93,7 @@ def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out a small churn tree as rules that a person can follow, with each node's size and churn rate."""
     return explain.tree_rules(spark, _churn_tree(spark, data_dir)).selectExpr(
-        "* EXCEPT (estimate)",
+        "* EXCEPT (rule, estimate)",
         "rint(estimate * row_count) / row_count AS positive_rate",
         "INT(2 * rint(estimate * row_count) > row_count) AS predicted_class",
     )

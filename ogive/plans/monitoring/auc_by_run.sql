@@ -1,7 +1,8 @@
 WITH usable AS (
     SELECT DISTINCT prediction_id, run_id, logged_at, probability, is_positive
     FROM predictions
-    WHERE task_type = 'binary_classification' AND is_positive IS NOT NULL AND probability BETWEEN 0 AND 1
+    WHERE task_type = 'binary_classification' AND is_positive IS NOT NULL
+      AND NOT isnan(probability) AND probability BETWEEN 0 AND 1
 ),
 marks AS (
     SELECT run_id, probability AS threshold, is_positive FROM usable

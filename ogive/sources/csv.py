@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from ogive.functions import parsing
 from ogive.functions.sql import array, columns, first_match, literal, one_of, quoted
 from ogive.session import preferred_settings, shuffle_width, spread
+from ogive.sources.files import Folder
+from ogive.tables import small_table
 from ogive.validation import require
 
 # Cell texts that stand for a missing value.
@@ -141,6 +143,8 @@ def write_files(files: DataFrame, key: str, folder: str) -> None:
 
 def read_files(spark: SparkSession, key: str, folder: str) -> DataFrame:
     """The files that :func:`write_files` placed, one row each."""
+    if not Folder(spark, folder).has_entries():
+        return small_table(spark, [], f"{quoted(key)} bigint, file_name string, content string")
     # By default Spark would start one task per subfolder just to list it.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
     with preferred_settings(spark, listing):

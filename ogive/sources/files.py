@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Nothing in it is ever deleted or overwritten."""
@@ -20,12 +22,21 @@ class Folder:
         system, path = self._locate(name)
         return system.exists(path)
 
+    def has_entries(self) -> bool:
+        """Whether the folder holds anything that is not hidden, without listing all of it."""
+        system, path = self._locate("")
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(_HIDDEN):
+                return True
+        return False
+
     def names(self) -> list[str]:
         """The entries in order, without hidden ones; none if the folder does not exist."""
         system, path = self._locate("")
         entries = system.listStatus(path) if system.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

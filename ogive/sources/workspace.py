@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ogive.operators.steps import LOG_SCHEMA, Change, LogEntry, Step
 from ogive.session import concurrently
 from ogive.sources.files import Folder
-from ogive.tables import small_table
+from ogive.tables import ROW_ID, small_table
 
 STATE_FORMAT = 1
 
@@ -58,6 +58,18 @@ class Workspace:
         workspace.reset()
         return workspace
 
+    @classmethod
+    def upload(cls, folder: Folder, df: DataFrame) -> "Workspace":
+        """Start from any table, such as a CSV file just read, by storing it as the original.
+
+        Rows that have no ``row_id`` get one, which rises with gaps in the order in which they are read.
+        """
+        if ROW_ID not in df.columns:
+            df = df.selectExpr(f"monotonically_increasing_id() AS {ROW_ID}", "*")
+        source = (folder / "originals" / uuid.uuid4().hex).path
+        df.write.parquet(source)
+        return cls.create(folder, source, df.schema)
+
     @staticmethod
     def exists(folder: Folder) -> bool:
         """Whether any state is saved in the folder."""

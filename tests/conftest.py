@@ -15,6 +15,10 @@ from tests.support.datasets import write_uneven_copy
 from tests.support.results import JobResult
 
 CONCURRENT_JOBS = 3
+UNLOGGED_EVENTS = (
+    *(f"SparkListener{kind}" for kind in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 def pytest_addoption(parser):
@@ -22,10 +26,24 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+def event_log_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(event_log_dir):
+    settings = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_log_dir),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+    }
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +94,7 @@ def started_jobs(request, spark, data_dir, tmp_path_factory):
     """Runs each job that the selected tests check once, a few at a time, as small tables leave cores idle."""
 
     def run(job, output_dir):
+        spark.sparkContext.setJobDescription(job.__name__)
         extra = [str(output_dir)] if "output_dir" in inspect.signature(job).parameters else []
         return JobResult(job, job(spark.newSession(), data_dir, *extra).toArrow(), output_dir)
 

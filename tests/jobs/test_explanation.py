@@ -140,10 +140,12 @@ def test_paths_lead_each_request_to_the_leaf_of_its_training_rows(result, table,
 @checks(explanation.regression_tree_rules)
 def test_regression_rules_reproduce_each_segments_mean(result, table):
     spenders = table("subscribers").dropna(subset="monthly_spend")
-    waiting = {1: preprocessed(spenders, spenders, SPEND_FEATURES, scale=False)}
+    terms = preprocessed(spenders, spenders, SPEND_FEATURES, scale=False)
+    waiting = {1: terms}
     for node_id, node in result.by("node_id").iterrows():
         own = waiting.pop(node_id)
         assert_close([node.row_count, node.mean_spend], [len(own), spenders.monthly_spend[own.index].mean()])
+        assert node_id == 1 or terms.query(node.rule).index.equals(own.index)
         if node.feature:
             goes_left = own[node.feature] <= node.threshold
             waiting |= {2 * node_id: own[goes_left], 2 * node_id + 1: own[~goes_left]}

@@ -5,7 +5,7 @@ import pytest
 
 from ogive.functions.sql import with_expressions
 from ogive.models import explain, scoring, selection
-from ogive.models.evaluation import hold_out, score_parts
+from ogive.models.evaluation import class_report, hold_out, score_parts
 from ogive.models.intervals import bootstrap_intervals
 from ogive.models.registry import ModelStore, Registry
 from ogive.models.runs import run_models
@@ -70,6 +70,14 @@ def test_a_model_cut_from_a_larger_one_equals_its_own_fit(customers, smaller, la
     assert not np.allclose(shared, whole)
 
 
+def test_neighbour_models_score_alike_when_partitioned(cramped, customers):
+    def report(rows):
+        models = fit_models(rows, TIER, FEATURES, [Spec("decision_tree", depth=1), Spec("knn")])
+        return fetch(class_report(rows, models), "model_name", "actual_class", "predicted_class")
+
+    assert report(cramped.createDataFrame(customers.toArrow())).equals(report(customers))
+
+
 def test_trees_respect_their_row_minimums(spark, customers):
     (model,) = fit_models(customers, AMOUNT, FEATURES, [Spec("decision_tree", depth=6, min_leaf=9, min_split=40)])
     nodes = fetch(explain.tree_rules(spark, model), "node_id")

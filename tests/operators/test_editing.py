@@ -40,6 +40,13 @@ def test_a_column_without_values_stays_missing(gappy, fill):
     assert (change.entries[0].missing_after, change.entries[0].parameters) == (5, {})
 
 
+def test_numbers_stored_as_text_can_be_read_and_filled(spark):
+    steps = [partial(step, column="limit") for step in (cleaning.read_as_numbers, cleaning.fill_mean)]
+    change = apply_steps(frame(spark, limit=[" 10 ", "3e1", "tbd", None]), steps)
+    assert fetch(change.table).limit.tolist() == [10, 30, 20, 20]
+    assert [(entry.missing_before, entry.missing_after) for entry in change.entries] == [(1, 2), (2, 0)]
+
+
 def test_each_step_sees_the_result_of_the_one_before(gappy):
     steps = [partial(cleaning.drop_missing_rows, column="the plan"), cleaning.drop_incomplete_rows]
     change = apply_steps(gappy.drop("blank"), steps)

@@ -39,6 +39,11 @@ def test_files_placed_in_a_folder_come_back_typed(spark, tmp_path):
     assert records == [(0, 1, 1.0, datetime.date(2024, 2, 29)), (0, 2, None, None), (1, 1, 3.0, None)]
 
 
+def test_placing_no_files_gives_an_empty_table(spark, tmp_path):
+    csv.write_files(frame(spark, content=["a"]).limit(0), "row_id", str(tmp_path / "files"))
+    assert csv.split_files(csv.read_files(spark, "row_id", str(tmp_path / "files"))).isEmpty()
+
+
 def test_reader_infers_types_and_makes_names_unique(spark, tmp_path):
     path = tmp_path / "sales.CSV"
     path.write_text('value,value,,paid,note\n1,1.5,yes,TRUE,"a\nb"\nNA,2,no,false,\n')

@@ -43,6 +43,13 @@ def test_a_workspace_resumes_after_its_last_saved_step(workspace):
     assert fetch(resumed.original).isna().sum().sum() == 2
 
 
+def test_a_new_upload_numbers_its_rows_and_starts_afresh(spark, workspace):
+    workspace.catch_up(STEPS[:1])
+    Workspace.upload(workspace.folder, spark.range(20))
+    reopened = Workspace.open(workspace.folder)
+    assert (fetch(reopened.working).id.tolist(), reopened.log) == (list(range(20)), [])
+
+
 def test_changes_and_resets_discard_saved_models(workspace):
     for act in (partial(workspace.catch_up, STEPS[:1]), workspace.reset):
         workspace.model_folder.write_text("model", "")

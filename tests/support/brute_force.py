@@ -185,9 +185,11 @@ def t_tail(t: float, degrees: int) -> float:
 
 
 def t_95(degrees: int) -> float:
-    """The 97.5 % point of Student's t for hundreds of degrees of freedom, by the Cornish-Fisher expansion."""
-    z = Z_95
-    return z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)
+    """The 97.5 % point of Student's t, by bisection."""
+    point = 0.0
+    for step in 8 / 2 ** np.arange(45):
+        point += step * (t_tail(point + step, degrees) > 0.05)
+    return point
 
 
 def z_tests(terms: Sequence[str], estimates: np.ndarray, covariance: np.ndarray) -> pd.DataFrame:
