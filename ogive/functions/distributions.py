@@ -86,7 +86,10 @@ def f_tail(statistic: float, numerator_degrees: float, denominator_degrees: floa
     if statistic <= 0 or math.isinf(statistic):
         return float(statistic <= 0)
     odds = statistic * numerator_degrees / denominator_degrees
-    a, b, x, rest = denominator_degrees / 2, numerator_degrees / 2, 1 / (1 + odds), odds / (1 + odds)
+    a = denominator_degrees / 2
+    b = numerator_degrees / 2
+    x = 1 / (1 + odds)
+    rest = odds / (1 + odds)
     if x < (a + 1) / (a + b + 2):
         return _incomplete_beta(a, b, x, rest)
     return 1 - _incomplete_beta(b, a, rest, x)
@@ -127,7 +130,9 @@ def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
 
 def _continued_fraction(start: float, terms: Iterator[tuple[float, float]]) -> float:
     """``start + a1 / (b1 + a2 / (b2 + ...))`` by Lentz's method."""
-    value, upper, lower = start, start, 0.0
+    value = start
+    upper = start
+    lower = 0.0
     for numerator, denominator in terms:
         upper = (denominator + numerator / upper) or 1e-300
         lower = 1 / ((denominator + numerator * lower) or 1e-300)

@@ -23,11 +23,13 @@ def inverse_box_cox(y: str, power: float) -> str:
 
 def yeo_johnson(x: str, power: float) -> str:
     """Box-Cox of ``1 + x``, mirrored with power ``2 - power`` below zero."""
-    above, below = _from_log(f"log1p({x})", power), _from_log(f"log1p(-{x})", 2 - power)
+    above = _from_log(f"log1p({x})", power)
+    below = _from_log(f"log1p(-{x})", 2 - power)
     return f"IF({x} >= 0, {above}, -{below})"
 
 
 def inverse_yeo_johnson(y: str, power: float) -> str:
     """Undo :func:`yeo_johnson`; null for values that it cannot produce."""
-    above, below = _to_log(y, power), _to_log(f"(-{y})", 2 - power)
+    above = _to_log(y, power)
+    below = _to_log(f"(-{y})", 2 - power)
     return f"IF({y} >= 0, expm1({above}), -expm1({below}))"

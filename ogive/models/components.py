@@ -29,7 +29,8 @@ def component_regressions(df: DataFrame, target: Target, features: Sequence[str]
     for count in range(1, len(features) + 1):
         used = [*range(count), len(features)]
         fit = ordinary(train.of_columns(used))
-        statistics, error = fit.statistics(), math.sqrt(mean_squared_error(test.of_columns(used), fit.coefficients))
+        statistics = fit.statistics()
+        error = math.sqrt(mean_squared_error(test.of_columns(used), fit.coefficients))
         explained = components.variance_ratios[:count].sum()
         table.append((count, explained, statistics["R-squared"], statistics["AIC"], error))
     schema = "components int, cumulative_ratio double, r_squared double, aic double, test_rmse double"

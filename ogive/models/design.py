@@ -36,7 +36,8 @@ class Design:
 
 def sample_matrices(encoders: Sequence[Encoder], batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Per sample, the terms, labels and weights of its rows in a batch of ``Design.inputs``."""
-    labels, weights = as_numbers(batch["_label"]), as_matrix(batch["_weights"])
+    labels = as_numbers(batch["_label"])
+    weights = as_matrix(batch["_weights"])
     for encoder, own in zip(encoders, weights.T, strict=True):
         rows = slice(None) if own.all() else np.flatnonzero(own)
         yield encoder.matrix(batch)[rows], labels[rows], own[rows]

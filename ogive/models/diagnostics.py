@@ -63,9 +63,13 @@ def influence(rows: DataFrame, model: Model) -> DataFrame:
 
     All measures have closed forms in the row's residual and leverage, so nothing is refitted.
     """
-    predictor, encoder, count = model.predictor, model.encoder, rows.count()
-    measured, inverse = residuals(rows, model), np.asarray(predictor.covariance)
-    terms, degrees = len(inverse), literal(float(predictor.degrees))
+    predictor = model.predictor
+    encoder = model.encoder
+    count = rows.count()
+    measured = residuals(rows, model)
+    inverse = np.asarray(predictor.covariance)
+    terms = len(inverse)
+    degrees = literal(float(predictor.degrees))
     rescale = f"nanvl(sqrt(try_divide({degrees} - 1, {degrees} - pow(standardized_residual, 2))), NULL)"
     odds = "try_divide(leverage, 1 - leverage)"
     shifts = (
@@ -124,7 +128,8 @@ def collinearity(df: DataFrame, features: Sequence[str]) -> Collinearity:
     (moments,) = Design(df, "0D", [encoder]).moments()
     varying = np.flatnonzero(np.diag(moments.scatter)).tolist()
     require(varying, "All predictors are constant.")
-    terms, moments = [encoder.terms[i] for i in varying], moments.of_columns(varying)
+    terms = [encoder.terms[i] for i in varying]
+    moments = moments.of_columns(varying)
 
     gram = moments.scatter + moments.count * np.outer(moments.mean, moments.mean)
     inverse, null_space = invert_gram(gram)
@@ -149,7 +154,8 @@ def collinearity(df: DataFrame, features: Sequence[str]) -> Collinearity:
 def compare_count_fits(holdout: Holdout, runs: Sequence[Run]) -> DataFrame:
     """Count models side by side on dispersion, zeros, information criteria and held-out error."""
     (zeros,) = holdout.rows.selectExpr(f"avg(INT({runs[0].model.target.label} = 0))").first()
-    dispersion, rows = holdout.facts.variance / holdout.facts.mean, []
+    dispersion = holdout.facts.variance / holdout.facts.mean
+    rows = []
     for run in runs:
         statistics = run.inference.statistics
         pearson = statistics["Pearson chi-square / df"]

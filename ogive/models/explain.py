@@ -27,9 +27,11 @@ from ogive.models.model import Model, with_estimates
 from ogive.models.runs import tree_importances
 from ogive.models.selection import CURVE_METRICS, ERROR_METRICS, scoring_metrics
 from ogive.models.trees import SingleTree
-from ogive.operators.ordering import number_rows, range_count
-from ogive.operators.quantiles import summarize_samples
-from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, uniform
+from ogive.operators.balance import range_count
+from ogive.operators.ordering import number_rows
+from ogive.operators.profiling import may_have_few_values
+from ogive.operators.quantiles import summarize
+from ogive.operators.sampling import DEFAULT_SEED, uniform
 from ogive.session import checkpoint, concurrently, spread
 from ogive.tables import ROW_ID, small_table
 from ogive.validation import is_numeric, require
@@ -41,28 +43,15 @@ def feature_grids(rows: DataFrame, features: Sequence[str], size: int) -> dict[s
     """Per feature, its distinct values if they are few; else evenly spaced quantiles, or the first levels."""
     require(size >= 2, "A grid needs at least two points.")
     numeric = [name for name in features if is_numeric(rows, name)]
-    cells = rows_of(
-        {"feature": literal(name), "number": number(name), "level": NULL_TEXT}
-        if name in numeric
-        else {"feature": literal(name), "number": NULL_NUMBER, "level": text(rows, name)}
-        for name in features
-    )
-    smallest = (
-        rows.selectExpr(cells)
-        .where("number IS NOT NULL OR level IS NOT NULL")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY feature ORDER BY number, level) AS place")
-        .where(f"place <= {size + 1}")
-    )
     steps = [Fraction(i, size - 1) for i in range(size)]
-    listed, (summaries,) = concurrently(
-        smallest.collect, partial(summarize_samples, rows, [number(name) for name in numeric], ALL_ROWS, steps)
+    listed, summaries = concurrently(
+        partial(_smallest_values, rows, features, size + 1),
+        partial(summarize, rows, [number(name) for name in numeric], steps),
     )
-    grids = {}
-    for name in features:
-        values = sorted(row.number if name in numeric else row.level for row in listed if row.feature == name)
-        is_continuous = name in numeric and len(values) > size
-        grids[name] = sorted(set(summaries[numeric.index(name)].quantiles)) if is_continuous else values[:size]
+    grids = {name: values[:size] for name, values in listed.items()}
+    for name, summary in zip(numeric, summaries, strict=True):
+        if name not in listed or len(listed[name]) > size:
+            grids[name] = sorted(set(summary.quantiles))
     return grids
 
 
@@ -122,7 +111,8 @@ def permutation_importance(
     takes its shuffled value from the row that has its number in the other order.
     """
     require(repeats >= 1, "Shuffle at least once.")
-    features, scoring = model.encoder.features, scoring or scoring_metrics(model.target)[0]
+    features = model.encoder.features
+    scoring = scoring or scoring_metrics(model.target)[0]
     copies = rows.selectExpr("*", f"explode(sequence(0, {repeats})) AS _repeat")
     drawn = copies.selectExpr("*", f"{uniform(quoted(key), str(seed), '_repeat')} AS _draw")
     ranges = f"coalesce(INT(_draw * {range_count(rows)}), 0)"
@@ -137,7 +127,9 @@ def permutation_importance(
     measured = measure(scored, model.target, scoring in CURVE_METRICS)
     scores = {part: metrics[scoring] for (_, part), metrics in measured.items()}
 
-    baseline, sign, table = scores["0/0"], 1 if scoring in ERROR_METRICS else -1, []
+    baseline = scores["0/0"]
+    sign = 1 if scoring in ERROR_METRICS else -1
+    table = []
     for i, name in enumerate(features):
         losses = [sign * (scores[f"{repeat}/{i}"] - baseline) for repeat in range(1, repeats + 1)]
         table.append((name, baseline, np.mean(losses), np.std(losses)))
@@ -176,7 +168,8 @@ def decision_paths(df: DataFrame, model: Model) -> DataFrame:
         leaves.append({"leaf_id": node_id, "leaf_rows": nodes[node_id]["row_count"], "steps": steps})
     table = constant(leaves, f"array<struct<leaf_id:int, leaf_rows:bigint, steps:array<{_STEP_TYPE}>>>")
     prepared, (estimate,) = with_estimates(df, [model])
-    leaf, values = f"{table}[{model.predictor.leaf}]", model.encoder.unscaled().point
+    leaf = f"{table}[{model.predictor.leaf}]"
+    values = model.encoder.unscaled().point
     located = prepared.selectExpr("*", f"{leaf} AS _leaf", f"{values} AS _values")
     step = "struct(s.node_id, s.feature, s.threshold, _values[s.term] AS value, s.direction)"
     return located.selectExpr(
@@ -188,10 +181,33 @@ def decision_paths(df: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _smallest_values(rows: DataFrame, features: Sequence[str], count: int) -> dict[str, list]:
+    """The first distinct values of each category, and of each number that may not have many more."""
+    numeric = [name for name in features if is_numeric(rows, name)]
+    cells = {name: (NULL_NUMBER, text(rows, name)) for name in features if name not in numeric}
+    cells |= {name: (number(name), NULL_TEXT) for name in may_have_few_values(rows, numeric, count)}
+    if not cells:
+        return {}
+    smallest = (
+        rows.selectExpr(rows_of({"feature": literal(name), "number": x, "level": s} for name, (x, s) in cells.items()))
+        .where("number IS NOT NULL OR level IS NOT NULL")
+        .distinct()
+        .selectExpr("*", "row_number() OVER (PARTITION BY feature ORDER BY number, level) AS place")
+        .where(f"place <= {count}")
+        .collect()
+    )
+    return {
+        name: sorted(row.number if name in numeric else row.level for row in smallest if row.feature == name)
+        for name in cells
+    }
+
+
 def _tree_nodes(model: Model) -> dict[int, dict]:
     tree = model.predictor
     require(isinstance(tree, SingleTree), f"Rules and paths need a decision tree, not a {model.name} model.")
-    described, conditions, terms = {}, {1: []}, model.encoder.terms
+    described = {}
+    conditions = {1: []}
+    terms = model.encoder.terms
     for node in tree.nodes[tree.nodes["stop"] == tree.nodes["id"]].itertuples():
         depth = node.node_id.bit_length() - 1
         row = {"node_id": node.node_id, "depth": depth, "row_count": round(node.rows), "estimate": node.value}

@@ -30,14 +30,16 @@ def with_intervals(df: DataFrame, model: Model, level: float = 0.95) -> DataFram
     require(0 < level < 1, "The confidence level must lie between 0 and 1.")
     require(getattr(predictor, "covariance", None) is not None, f"A {model.name} model has no classical intervals.")
     encoder.require_inputs(df)
-    response, critical = INVERSE_LINKS[predictor.link], literal(critical_value(level, predictor.degrees))
+    response = INVERSE_LINKS[predictor.link]
+    critical = literal(critical_value(level, predictor.degrees))
     variances = {"mean": "_leverage"} | ({"obs": "(_leverage + 1)"} if predictor.link == "identity" else {})
     bounds = []
     for kind, variance in variances.items():
         margin = f"{critical} * sqrt({literal(predictor.error_variance)} * {variance})"
         bounds.append(response.format(f"_eta - {margin}") + f" AS {kind}_ci_lower")
         bounds.append(response.format(f"_eta + {margin}") + f" AS {kind}_ci_upper")
-    eta, leverage = encoder.linear(predictor.coefficients[0]), encoder.quadratic(np.asarray(predictor.covariance))
+    eta = encoder.linear(predictor.coefficients[0])
+    leverage = encoder.quadratic(np.asarray(predictor.covariance))
     scored = df.selectExpr("*", f"{eta} AS _eta", f"abs({leverage}) AS _leverage")
     return scored.selectExpr(*map(quoted, df.columns), f"{response.format('_eta')} AS estimate", *bounds)
 

@@ -65,7 +65,8 @@ def invert_gram(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = np.sqrt(np.diag(gram))
     scale = np.where(scale > 0, scale, 1.0)
     variances, axes = np.linalg.eigh(gram / np.outer(scale, scale))
-    kept, axes = variances > COLLINEAR * variances.max(initial=0), axes / scale[:, None]
+    kept = variances > COLLINEAR * variances.max(initial=0)
+    axes = axes / scale[:, None]
     return (axes[:, kept] / variances[kept]) @ axes[:, kept].T, axes[:, ~kept]
 
 
@@ -98,7 +99,8 @@ def ridge(moments: Moments, penalty: float) -> np.ndarray:
 def lasso(moments: Moments, penalty: float) -> np.ndarray:
     """Minimize half the mean squared error plus ``penalty`` times the absolute weights, by coordinate descent."""
     covariance = moments.scatter / moments.count
-    variances, pull = np.diag(covariance)[:-1], covariance[:-1, -1].copy()
+    variances = np.diag(covariance)[:-1]
+    pull = covariance[:-1, -1].copy()
     slopes = np.zeros(len(pull))
     for _ in range(MAX_SWEEPS):
         before = slopes.copy()

@@ -30,9 +30,11 @@ def poisson(beta: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray) -> De
 
 def negative_binomial(parameters: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray) -> Derivatives:
     """Counts with variance ``mean + alpha * mean²``. The last parameter is ``ln alpha``."""
-    eta, alpha = x @ parameters[:-1], np.exp(parameters[-1])
+    eta = x @ parameters[:-1]
+    alpha = np.exp(parameters[-1])
     mean = np.exp(eta)
-    log_ratio, share = np.log1p(alpha * mean), 1 / (1 + alpha * mean)
+    log_ratio = np.log1p(alpha * mean)
+    share = 1 / (1 + alpha * mean)
     rising, slope, curvature = _rising_sums(alpha, y)
     pull = (1 + alpha * y) * mean * share
     value = w @ (rising + y * eta - (y + 1 / alpha) * log_ratio - _log_factorial(y))
@@ -46,7 +48,8 @@ def multinomial(parameters: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndar
     """Softmax regression. The first ``fixed`` classes, none or the reference class, have no weights."""
     eta = np.hstack([np.zeros((len(x), fixed)), x @ parameters.reshape(-1, x.shape[1]).T])
     log_p = eta - np.logaddexp.reduce(eta, axis=1, keepdims=True)
-    p, is_class = np.exp(log_p), y[:, None] == np.arange(eta.shape[1])
+    p = np.exp(log_p)
+    is_class = y[:, None] == np.arange(eta.shape[1])
     free = range(fixed, eta.shape[1])
     information = np.block([[_gram(x, w * p[:, a] * ((a == b) - p[:, b])) for b in free] for a in free])
     return w @ log_p[is_class], (((is_class - p).T * w) @ x)[fixed:].ravel(), information
@@ -56,8 +59,10 @@ def proportional_odds(parameters: np.ndarray, x: np.ndarray, y: np.ndarray, w: n
     """``P(y <= k) = logistic(cut_k - x·beta)``. The slopes, without an intercept, precede the cuts."""
     x, level = x[:, 1:], y.astype(int)
     slopes, cuts = parameters[: x.shape[1]], parameters[x.shape[1] :]
-    edges, eta = np.concatenate([[-np.inf], cuts, [np.inf]]), x @ slopes
-    upper, lower = edges[level + 1] - eta, edges[level] - eta
+    edges = np.concatenate([[-np.inf], cuts, [np.inf]])
+    eta = x @ slopes
+    upper = edges[level + 1] - eta
+    lower = edges[level] - eta
     p = _sigmoid(upper) * _sigmoid(-lower) * -np.expm1(lower - upper)
     scores, information = 0.0, 0.0
     for sign, z, cut in ((1, upper, level), (-1, lower, level - 1)):

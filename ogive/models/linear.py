@@ -75,7 +75,8 @@ def chosen_estimate(encoders: Sequence[Encoder], predictors: Sequence[LinearPred
         value = f"coalesce({number(inputs[0].name)}, {own(x.fill for x in inputs)}) - {own(x.centre for x in inputs)}"
         parts.append(f"({value}) * {own(w[i] / x.scale for w, x in zip(weights, inputs, strict=True))}")
     for blocks in zip(*(encoder.blocks() for encoder in encoders), strict=True):
-        name, levels = blocks[0][0].name, sorted({level for category, _ in blocks for level in category.levels})
+        name = blocks[0][0].name
+        levels = sorted({level for category, _ in blocks for level in category.levels})
         effects = [dict(zip(c.levels, w[block], strict=True)) for w, (c, block) in zip(weights, blocks, strict=True)]
         table = constant([[effect.get(level, 0) for level in levels] for effect in effects], "array<array<double>>")
         listed = f"coalesce(get({table}[{position}], {CategoryInput(name, levels).index}), 0D)"

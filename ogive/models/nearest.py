@@ -64,7 +64,8 @@ class NearestPredictor:
 
     def estimate(self, encoder: Encoder) -> str:
         """SQL for the weighted mean outcome or class shares. Under distance weights, exact matches alone count."""
-        nearest, weight = f"slice({self._found}, 1, {self.neighbours})", "1D"
+        nearest = f"slice({self._found}, 1, {self.neighbours})"
+        weight = "1D"
         if self.weights == "distance":
             weight = f"IF({self._found}[0].distance = 0, DOUBLE(_n.distance = 0), 1 / _n.distance)"
 

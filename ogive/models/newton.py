@@ -54,8 +54,11 @@ class Fit:
         gradient = gradient - self.penalty * trial
         self.covariance, directions = _inverse(information + np.diag(self.penalty * np.ones(len(trial))))
         self.directions = max(self.directions, directions)
-        self.parameters, self.value, self.step = trial, float(value), self.covariance @ gradient
-        previous, self.decrement = self.decrement, float(gradient @ self.step)
+        self.parameters = trial
+        self.value = float(value)
+        self.step = self.covariance @ gradient
+        previous = self.decrement
+        self.decrement = float(gradient @ self.step)
         if self.decrement < TOLERANCE:
             # Steps toward a real optimum shrink quadratically. Toward one at infinity they shrink only
             # by a constant factor, until the likelihood has gone flat in that direction.

@@ -30,9 +30,13 @@ def score_requests(requests: DataFrame, models: Mapping[str, Model]) -> DataFram
     require_columns(requests, ["model_name"])
     require(not any(m.target.has_many_classes for m in models.values()), "Use Model.predict for many classes.")
     prepared, estimates = with_estimates(requests, list(models.values()))
-    values, probabilities, thresholds, classes = [], [], [], []
+    values = []
+    probabilities = []
+    thresholds = []
+    classes = []
     for (name, model), estimate in zip(models.items(), estimates, strict=True):
-        is_named, threshold = f"model_name = {literal(name)}", request_threshold(requests, model)
+        is_named = f"model_name = {literal(name)}"
+        threshold = request_threshold(requests, model)
         if model.target.task == BINARY:
             probabilities.append((is_named, estimate))
             thresholds.append((is_named, threshold))

@@ -85,7 +85,8 @@ class _Problem:
     @cached_property
     def origin(self) -> np.ndarray:
         """A typical value of each term. Measuring from it keeps digits and has no effect on the optimum."""
-        origin, numbers = np.zeros(len(self.encoder.terms)), [feature.value for feature in self.encoder.numbers]
+        origin = np.zeros(len(self.encoder.terms))
+        numbers = [feature.value for feature in self.encoder.numbers]
         if numbers:
             origin[: len(numbers)] = np.median(self.rows.selectExpr(*numbers).take(ORIGIN_ROWS), axis=0)
         return origin
@@ -121,10 +122,13 @@ def _tests(
     terms: Sequence[str], estimates: np.ndarray, variances: np.ndarray, ratios: int = 0, degrees: float | None = None
 ) -> list[dict]:
     """Wald tests and intervals. The first ``ratios`` terms are also given on the exponential scale."""
-    critical, rows = critical_value(CONFIDENCE, degrees), []
+    critical = critical_value(CONFIDENCE, degrees)
+    rows = []
     with np.errstate(all="ignore"):
         for i, (term, estimate, error) in enumerate(zip(terms, estimates, np.sqrt(variances), strict=True)):
-            lower, upper, statistic = estimate - critical * error, estimate + critical * error, estimate / error
+            lower = estimate - critical * error
+            upper = estimate + critical * error
+            statistic = estimate / error
             row = {"term": term, "estimate": estimate, "std_error": error, "ci_lower": lower, "ci_upper": upper}
             row |= {"statistic": statistic, "p_value": reported(two_sided_p(float(statistic), degrees))}
             if i < ratios:
@@ -159,7 +163,8 @@ def _multinomial_logit(problem: _Problem) -> Inference:
     start = np.concatenate([problem.without_slopes(math.log(count / baseline)) for count in counts])
     likelihood = partial(likelihoods.multinomial, fixed=1)
     fit = problem.maximize(likelihood, start, problem.uncentring(len(counts)), _SEPARATED)
-    estimates, variances = fit.parameters.reshape(len(counts), -1), np.diag(fit.covariance).reshape(len(counts), -1)
+    estimates = fit.parameters.reshape(len(counts), -1)
+    variances = np.diag(fit.covariance).reshape(len(counts), -1)
     tests = [
         row | {"class_label": str(label)}
         for label, own, spread in zip(problem.target.classes[1:], estimates, variances, strict=True)
@@ -169,7 +174,8 @@ def _multinomial_logit(problem: _Problem) -> Inference:
 
 
 def _ordinal_logit(problem: _Problem) -> Inference:
-    classes, width = problem.target.classes, len(problem.encoder.terms)
+    classes = problem.target.classes
+    width = len(problem.encoder.terms)
     shares = np.cumsum(problem.facts.class_rows)[:-1] / problem.facts.rows
     start = np.append(np.zeros(width), np.log(shares / (1 - shares)))
     uncentring = np.eye(len(start))
@@ -197,11 +203,14 @@ def _poisson(problem: _Problem) -> Inference:
 
 
 def _negative_binomial(problem: _Problem) -> Inference:
-    facts, start = problem.facts, _count_start(problem)
+    facts = problem.facts
+    start = _count_start(problem)
     guess = max((facts.variance - facts.mean) / facts.mean**2, 0.05)
-    parameters, suspicion = np.append(start, math.log(guess)), "the counts may not be overdispersed"
+    parameters = np.append(start, math.log(guess))
+    suspicion = "the counts may not be overdispersed"
     fit = problem.maximize(likelihoods.negative_binomial, parameters, problem.uncentring(extra=1), suspicion)
-    coefficients, alpha = fit.parameters[:-1], math.exp(fit.parameters[-1])
+    coefficients = fit.parameters[:-1]
+    alpha = math.exp(fit.parameters[-1])
     predictor = LinearPredictor("log", [coefficients], covariance=fit.covariance[:-1, :-1])
     problem.statistics["alpha"] = alpha
     _add_goodness_of_fit(problem, predictor, alpha)

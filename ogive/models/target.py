@@ -75,7 +75,8 @@ class Target:
         Without a threshold the likelier class is predicted, and the one listed first among equals.
         """
         if self.has_many_classes:
-            texts, positions = self.class_texts, range(len(self.classes))
+            texts = self.class_texts
+            positions = range(len(self.classes))
             pairs = (f"struct({texts}[{i}] AS label, {estimate}[{i}] AS probability)" for i in positions)
             likeliest = f"INT(array_position({estimate}, array_max({estimate}))) - 1"
             return [f"{array(pairs)} AS class_probabilities", f"get({texts}, {likeliest}) AS predicted_class"]

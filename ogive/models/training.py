@@ -85,7 +85,11 @@ class Trainer:
         seed: int = DEFAULT_SEED,
         key: str = ROW_ID,
     ):
-        self.rows, self.target, self.samples, self.seed, self.key = rows, target, samples, seed, key
+        self.rows = rows
+        self.target = target
+        self.samples = samples
+        self.seed = seed
+        self.key = key
         self.encoders = learn_encoders(rows, features, preprocessing, samples)
 
     def fit(self, specs: Sequence[Spec], then: Callable[[list[Fitted]], list] = list) -> list:
@@ -98,7 +102,8 @@ class Trainer:
         require(specs, "Choose at least one model.")
         unsuited = {spec.name for spec in specs} - set(allowed)
         require(not unsuited, f"For {self.target.task}, choose from {', '.join(allowed)}.")
-        samples, tasks = range(self.samples.count), []
+        samples = range(self.samples.count)
+        tasks = []
         if any(spec.name in _TREE_LEARNERS for spec in specs):
             cells = trees.aggregate_cells(self.rows, self.target, self.encoders, self.samples, self.seed)
             for name, (learner, decisive) in _TREE_LEARNERS.items():
@@ -125,9 +130,13 @@ class Trainer:
         ]
 
     def _maximize(self, specs: list[Spec]) -> list[Fitted]:
-        link, likelihood, outputs = "logit", likelihoods.logistic, 1
+        link = "logit"
+        likelihood = likelihoods.logistic
+        outputs = 1
         if self.target.has_many_classes:
-            link, likelihood, outputs = "softmax", partial(likelihoods.multinomial, fixed=0), len(self.target.classes)
+            link = "softmax"
+            likelihood = partial(likelihoods.multinomial, fixed=0)
+            outputs = len(self.target.classes)
         problems = []
         for sample, encoder in enumerate(self.encoders):
             penalized = np.tile(np.arange(len(encoder.terms) + 1) > 0, outputs)
@@ -148,7 +157,8 @@ class Trainer:
     def _memorize(self, specs: list[Spec], sample: int) -> list[Fitted]:
         searched = max(spec.settings["neighbours"] for spec in specs)
         drawn = self.rows.selectExpr("*", f"posexplode(array_repeat(0, {self.samples.weight(sample)})) AS (_draw, _)")
-        outcome, unique_key = [f"{self.target.label} AS outcome"], f"{quoted(self.key)} * {MAX_DRAWS}L + _draw"
+        outcome = [f"{self.target.label} AS outcome"]
+        unique_key = f"{quoted(self.key)} * {MAX_DRAWS}L + _draw"
         stored = training_points(drawn, self.encoders[sample], searched, outcome, unique_key)
         predictor = partial(NearestPredictor, stored, searched, class_count=len(self.target.classes))
         return [self._fitted(spec, sample, predictor(**spec.settings)) for spec in specs]

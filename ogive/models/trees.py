@@ -132,7 +132,8 @@ class SingleTree:
 
         ``node_id`` is 1 at the root, and 2i and 2i+1 for the children of i.
         """
-        node_id, stop = np.ones(len(self.grown), np.int64), np.arange(len(self.grown))
+        node_id = np.ones(len(self.grown), np.int64)
+        stop = np.arange(len(self.grown))
         splits = np.zeros(len(self.grown), bool)
         for i, left, right, rows in self.grown.loc[self.grown["left"] >= 0, ["left", "right", "rows"]].itertuples():
             splits[i] = stop[i] == i and rows >= self.min_split and node_id[i] < 2 ** (self.depth or MAX_DEPTH)
@@ -239,9 +240,11 @@ def fit_forests(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
     """Forests that differ only in ``trees``; a larger one reuses the smaller. Trees resample whole cells."""
     learner = RandomForestClassifier if cells.target.has_many_classes else RandomForestRegressor
     ends = sorted({own["trees"] for own in settings})
-    sizes, tried = np.diff([0, *ends]).tolist(), "sqrt" if cells.target.classes else "all"
+    sizes = np.diff([0, *ends]).tolist()
+    tried = "sqrt" if cells.target.classes else "all"
     depth, min_leaf = settings[0]["depth"], settings[0]["min_leaf"]
-    common, table = cells.settings(depth, min_leaf) | {"featureSubsetStrategy": tried}, cells.arranged(depth)
+    common = cells.settings(depth, min_leaf) | {"featureSubsetStrategy": tried}
+    table = cells.arranged(depth)
     parts = [learner(numTrees=size, **common).setSeed(cells.seed + i).fit(table) for i, size in enumerate(sizes)]
     counts = (ends.index(own["trees"]) + 1 for own in settings)
     return [TreeEnsemble(parts[:count], cells.edges, _shares(np.array(sizes[:count])).tolist()) for count in counts]
@@ -250,7 +253,8 @@ def fit_forests(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
 def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]:
     """Boosted models that differ only in ``trees``; a shorter one is the start of the longest."""
     common = cells.settings(settings[0]["depth"]) | {"maxIter": max(own["trees"] for own in settings)}
-    rate, classes = settings[0]["rate"], range(len(cells.target.classes))
+    rate = settings[0]["rate"]
+    classes = range(len(cells.target.classes))
     table = cells.arranged(settings[0]["depth"])
 
     def against_rest(share: str) -> Transformer:
@@ -259,12 +263,15 @@ def fit_boosted(cells: Cells, settings: Sequence[Mapping]) -> list[TreeEnsemble]
         return GBTClassifier(stepSize=rate, **common).fit(checkpoint(two_classes))
 
     if cells.target.has_many_classes:
-        models, shares = concurrently(*(partial(against_rest, f"INT(label = {i})") for i in classes)), None
+        models = concurrently(*(partial(against_rest, f"INT(label = {i})") for i in classes))
+        shares = None
     elif classes:
-        models, shares = [against_rest("label")], [1.0]
+        models = [against_rest("label")]
+        shares = [1.0]
     else:
         # Spark ML's gradient of the squared error is twice the residual.
-        models, shares = [GBTRegressor(stepSize=rate / 2, **common).fit(table)], [1.0]
+        models = [GBTRegressor(stepSize=rate / 2, **common).fit(table)]
+        shares = [1.0]
     return [TreeEnsemble([_first_trees(m, own["trees"]) for m in models], cells.edges, shares) for own in settings]
 
 
@@ -273,14 +280,16 @@ def _first_trees(model: Transformer, count: int) -> Transformer:
     if count >= model.getNumTrees:
         return model
     whole, jvm = model._java_obj, SparkSession.active()._jvm
-    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    trees = whole.trees()[:count]
+    weights = whole.treeWeights()[:count]
     return type(model)(getattr(jvm, whole.getClass().getName())(f"{model.uid}_{count}", trees, weights))
 
 
 def _with_bins(df: DataFrame, encoder: Encoder, edges: Sequence[Sequence[float]], name: str) -> DataFrame:
     """Add the array of each number's bin, followed by the indicators."""
     values = {f"_value{i}": feature.value for i, feature in enumerate(encoder.unscaled().numbers)}
-    bins, binned = [f"_bin{i}" for i in range(len(values))], df
+    bins = [f"_bin{i}" for i in range(len(values))]
+    binned = df
     if values:
         # A bucket includes its lower limit, so each limit moves just past the edge that closes the bin below.
         limits = [[-math.inf, *np.nextafter(own, math.inf).tolist(), sys.float_info.max, math.inf] for own in edges]
@@ -330,7 +339,13 @@ def _read_nodes(folder: Folder, model: Transformer) -> pd.DataFrame:
         rows = "aggregate(impurityStats, 0D, (total, count) -> total + count)"
         value = f"transform(impurityStats, count -> count / {rows})"
     nodes = folder.spark.read.parquet((folder / "model0" / "data").path).selectExpr(
-        *("id", "leftChild AS left", "rightChild AS right", "gain", f"{rows} AS rows", f"{value} AS value"),
-        *("split.featureIndex AS term", "get(split.leftCategoriesOrThreshold, 0) AS bin"),
+        "id",
+        "leftChild AS left",
+        "rightChild AS right",
+        "gain",
+        f"{rows} AS rows",
+        f"{value} AS value",
+        "split.featureIndex AS term",
+        "get(split.leftCategoriesOrThreshold, 0) AS bin",
     )
     return nodes.toArrow().sort_by("id").to_pandas()

@@ -96,7 +96,7 @@ def chi_square_tests(df: DataFrame, names: Sequence[str]) -> DataFrame:
         margin = cells.groupBy("pair", side).agg(
             *columns(f"DOUBLE(sum(seen)) AS {side}_rows", f"min({other}) AS first_{other}")
         )
-        with_margins = lookup(with_margins, margin, ["pair", side], spread_by=other)
+        with_margins = lookup(with_margins, margin, ["pair", side])
     corrected = "pow(greatest(abs(seen - expected) - 0.5D, 0), 2) * pow(n, 3)"
     tables = (
         with_margins.selectExpr("*", f"{constant(totals)}[pair] AS n")

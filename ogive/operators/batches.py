@@ -62,10 +62,12 @@ def reduce_batches(
         summaries = total(pickle.loads(part.as_py()) for part in group.sort_by("part")["summaries"])
         return pa.table({"part": group["merged"][:1], "summaries": [pickle.dumps(summaries)]})
 
-    partials, parts = df.mapInArrow(reduce_partition, _PARTIAL_SCHEMA), df.rdd.getNumPartitions()
+    partials = df.mapInArrow(reduce_partition, _PARTIAL_SCHEMA)
+    parts = df.rdd.getNumPartitions()
     while parts > MERGE_FAN_IN:
         grouped = partials.selectExpr("*", f"part DIV {MERGE_FAN_IN} AS merged").groupBy("merged")
-        partials, parts = grouped.applyInArrow(reduce_group, _PARTIAL_SCHEMA), -(-parts // MERGE_FAN_IN)
+        partials = grouped.applyInArrow(reduce_group, _PARTIAL_SCHEMA)
+        parts = -(-parts // MERGE_FAN_IN)
     return total(pickle.loads(summaries) for _, summaries in sorted(partials.collect()))
 
 
@@ -117,6 +119,7 @@ def _moments(rows: np.ndarray, weights: np.ndarray | None) -> tuple | None:
 def _merge_moments(left: tuple, right: tuple) -> tuple:
     """The pairwise update of Chan, Golub and LeVeque (1979), which never subtracts large sums."""
     (left_count, left_mean, left_scatter), (right_count, right_mean, right_scatter) = left, right
-    count, gap = left_count + right_count, right_mean - left_mean
+    count = left_count + right_count
+    gap = right_mean - left_mean
     between = np.outer(gap, gap) * (left_count * right_count / count)
     return count, left_mean + gap * (right_count / count), left_scatter + right_scatter + between

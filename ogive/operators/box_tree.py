@@ -37,7 +37,9 @@ class BoxTree:
         self.low = np.full((len(self.child), low.shape[1]), np.inf)
         self.high = -self.low
         self.labels = np.tile([np.iinfo(np.int64).max, np.iinfo(np.int64).min], (len(self.child), 1))
-        self.low[leaves], self.high[leaves], self.labels[leaves] = low, high, label_ranges
+        self.low[leaves] = low
+        self.high[leaves] = high
+        self.labels[leaves] = label_ranges
         levels = [np.flatnonzero(self.child[:1])]
         while len(levels[-1]):
             children = np.concatenate([self.child[levels[-1]], self.child[levels[-1]] + 1])
@@ -60,7 +62,9 @@ class BoxTree:
 
     def reach(self, points: np.ndarray, squared_radii: np.ndarray, labels: np.ndarray | None) -> list[np.ndarray]:
         """Every (point, leaf, squared gap) where the leaf's box is within the point's radius."""
-        askers, nodes, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
+        askers = np.arange(len(points))
+        nodes = np.zeros(len(points), np.int64)
+        found = []
         while len(askers):
             at = points[askers]
             offsets = np.maximum(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0)
@@ -69,9 +73,11 @@ class BoxTree:
             if labels is not None:
                 near &= ~self._holds_only(nodes, labels[askers])
             children = self.child[nodes]
-            done, deeper = near & (children == 0), near & (children > 0)
+            done = near & (children == 0)
+            deeper = near & (children > 0)
             found.append((askers[done], nodes[done], gaps[done]))
-            askers, nodes = np.tile(askers[deeper], 2), np.concatenate([children[deeper], children[deeper] + 1])
+            askers = np.tile(askers[deeper], 2)
+            nodes = np.concatenate([children[deeper], children[deeper] + 1])
         return [np.concatenate(part) for part in zip(*found, strict=True)]
 
     def _holds_only(self, nodes: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -118,7 +124,9 @@ class PointIndex:
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, labels: np.ndarray):
         tree = self.tree = BoxTree(points, LEAF_POINTS)
-        points, self.ids, self.labels = points[tree.order], ids[tree.order], labels[tree.order]
+        points = points[tree.order]
+        self.ids = ids[tree.order]
+        self.labels = labels[tree.order]
         self.coordinates = np.ascontiguousarray(points.T)
         leaves = np.flatnonzero(tree.child == 0)
         leaves = leaves[np.argsort(tree.start[leaves])]
@@ -142,7 +150,11 @@ class _Probe:
     def __init__(
         self, index: PointIndex, queries: np.ndarray, labels: np.ndarray | None, radii: np.ndarray, search: Search
     ):
-        self.index, self.queries, self.labels, self.radii, self.search = index, queries, labels, radii, search
+        self.index = index
+        self.queries = queries
+        self.labels = labels
+        self.radii = radii
+        self.search = search
         home = index.tree.locate(queries, labels)
         self.width = min(len(index.ids), 2 * LEAF_POINTS + 2 * search.k)
         centred = (index.tree.start[home] + index.tree.stop[home] - self.width) // 2
@@ -157,12 +169,15 @@ class _Probe:
             chunks = np.array_split(np.flatnonzero(due), np.count_nonzero(due) // PAIR_CHUNK + 1)
             found = (self._in_leaves(visitors[pairs], leaves[pairs]) for pairs in chunks)
             best = self._keep_best(Matches.joined([best, *found]))
-            visitors, leaves, gaps = visitors[~due], leaves[~due], gaps[~due]
+            visitors = visitors[~due]
+            leaves = leaves[~due]
+            gaps = gaps[~due]
         return best
 
     def _around_home(self) -> Matches:
         """Matches among the ``width`` points stored around each query's own leaf, which give a first radius."""
-        askers, last = np.arange(len(self.queries))[:, None], self.search.k - 1
+        askers = np.arange(len(self.queries))[:, None]
+        last = self.search.k - 1
         distances = self._distances(askers, self.first[:, None] + np.arange(self.width))
         if self.width > last:
             self.radii = np.fmin(self.radii, np.partition(distances, last)[:, last])
@@ -194,10 +209,12 @@ class _Probe:
         ordered = matches.take(np.lexsort(keys))
         starts = np.searchsorted(ordered.askers, np.arange(len(self.queries)))
         place = np.arange(len(ordered.askers)) - starts[ordered.askers]
-        last, self.radii = ordered.take(place == self.search.k - 1), self.radii.copy()
+        last = ordered.take(place == self.search.k - 1)
+        self.radii = self.radii.copy()
         self.radii[last.askers] = np.minimum(self.radii[last.askers], last.distances)
         if self.search.per_label:
-            groups, shortest = np.unique(self.labels, return_inverse=True)[1], np.full(len(self.queries), np.inf)
+            groups = np.unique(self.labels, return_inverse=True)[1]
+            shortest = np.full(len(self.queries), np.inf)
             np.minimum.at(shortest, groups, self.radii)
             self.radii = shortest[groups]
         return ordered.take(place < self.search.k)

@@ -49,7 +49,8 @@ def fill_median(df: DataFrame, column: str) -> Change:
     """Fill a numeric column, which becomes a double, with its exact median."""
     require_numeric(df, [column])
     (summary,) = summarize(df, [number(column)])
-    median, rows = summary.quantiles[0], summary.count + summary.missing
+    median = summary.quantiles[0]
+    rows = summary.count + summary.missing
     return _fill(df, column, number(column), "fill_numeric_median", median, literal(median), rows, summary.missing)
 
 
@@ -76,7 +77,8 @@ def fill_label(df: DataFrame, column: str, label: str = "Missing") -> Change:
 
 
 def _drop(df: DataFrame, names: Sequence[str], operation: str, logged: list[str]) -> Change:
-    kept, gaps = complete_cases(df, names), missing_cells(df, names)
+    kept = complete_cases(df, names)
+    gaps = missing_cells(df, names)
     before, after, missing = df.selectExpr("count(*)", f"count_if({gaps} = 0)", f"coalesce(sum({gaps}), 0)").first()
     return Change(kept, [LogEntry("cleaning", operation, logged, [], {}, before, after, missing, 0)])
 

@@ -50,13 +50,13 @@ def dbscan(
     groups, _ = _join_groups(_link_cells(core, radius), radius)
     firsts = checkpoint(groups.groupBy("label").agg(*columns("min(id) AS first")))
     numbers = number_rows(firsts, ["first"], "number").selectExpr("label", "number - 1 AS cluster")
-    clustered = lookup(groups, numbers, ["label"], spread_by="id")
+    clustered = lookup(groups, numbers, ["label"])
 
     contacts = others.selectExpr("point", "explode(neighbours.id) AS id")
     borders = contacts.join(clustered.select("id", "cluster"), "id").groupBy("point").min("cluster")
     cores = clustered.selectExpr("point AS _point", "cluster", "true AS is_core")
     labels = cores.union(borders.selectExpr("*", "false"))
-    return lookup(df.selectExpr("*", f"{point} AS _point"), labels, ["_point"], spread_by=quoted(key)).selectExpr(
+    return lookup(df.selectExpr("*", f"{point} AS _point"), labels, ["_point"]).selectExpr(
         *map(quoted, df.columns), f"coalesce(cluster, {NOISE}) AS cluster", "coalesce(is_core, false) AS is_core"
     )
 
@@ -77,7 +77,7 @@ def single_linkage(
     rows = df.selectExpr(f"BIGINT({key}) AS id", f"{point} AS point")
     parts, part_count = _cut_spanning_tree(first_copies(rows, 1), clusters - 1, len(features))
     parts = parts.selectExpr("point AS _point", "label AS _part", "id AS _first")
-    labelled = lookup(df.selectExpr("*", f"{point} AS _point"), parts, ["_point"], spread_by=key)
+    labelled = lookup(df.selectExpr("*", f"{point} AS _point"), parts, ["_point"])
 
     # With fewer distinct points than clusters, the copies that would merge last stay single.
     part = "_part"
@@ -99,7 +99,8 @@ def _split_off_core(rows: DataFrame, radius: float, min_rows: int, dimensions: i
     """
     stored = checkpoint(first_copies(rows, min_rows).selectExpr("*", f"{_grid_cell(radius, dimensions)} AS cell"))
     crowded = stored.groupBy("cell").count().where(f"count >= {min_rows}")
-    points, kept = lookup(stored.where("copy = 1"), crowded, ["cell"], spread_by="id"), ("id", "point", "cell")
+    points = lookup(stored.where("copy = 1"), crowded, ["cell"])
+    kept = ("id", "point", "cell")
     sparse = checkpoint(points.where("count IS NULL").select(*kept))
     searched = checkpoint(with_neighbours(sparse, stored.select("id", "point"), Search(min_rows, radius)))
     has_enough = f"size(neighbours) = {min_rows}"
@@ -135,7 +136,7 @@ def _link_cells(points: DataFrame, radius: float) -> DataFrame:
     links = with_neighbours(ends, ends, Search(CELL_LINKS, radius)).selectExpr("id AS a", "explode(neighbours.id) AS b")
     merged = firsts.join(connected_components(links).toDF("label", "joined"), "label", "left")
     cells = merged.selectExpr("cell", "coalesce(joined, label) AS label")
-    return checkpoint(lookup(points, cells, ["cell"], spread_by="id").drop("cell"))
+    return checkpoint(lookup(points, cells, ["cell"]).drop("cell"))
 
 
 def _join_groups(groups: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
@@ -165,5 +166,5 @@ def _shortest_exits(asking: DataFrame, groups: DataFrame, radius: float) -> Data
 
 
 def _relabel(groups: DataFrame, edges: DataFrame) -> DataFrame:
-    merged = lookup(groups, connected_components(edges).toDF("label", "joined"), ["label"], spread_by="id")
+    merged = lookup(groups, connected_components(edges).toDF("label", "joined"), ["label"])
     return with_expressions(merged, {"label": "coalesce(joined, label)"}).drop("joined")

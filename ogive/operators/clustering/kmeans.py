@@ -89,7 +89,9 @@ def _fit(
 
 
 def _best_restart(summary: Sketch, k: int, random: np.random.Generator) -> np.ndarray:
-    points, weights, attempts = summary.centres, summary.sizes, []
+    points = summary.centres
+    weights = summary.sizes
+    attempts = []
     if k >= len(points):
         return points
     for _ in range(RESTARTS):

@@ -45,7 +45,9 @@ def quality_scores(df: DataFrame, features: Sequence[str], label: str, scale: bo
     scores = None, None
     if 2 <= count < rows:
         clusters = sketch(labelled, "_point", len(features), ["_label"], "_label")
-        centres, sizes, within = clusters.centres, clusters.sizes, clusters.sizes @ clusters.variances
+        centres = clusters.centres
+        sizes = clusters.sizes
+        within = clusters.sizes @ clusters.variances
         between = sizes @ ((centres - sizes @ centres / rows) ** 2).sum(axis=1)
         variance_ratio = between * (rows - count) / (within * (count - 1)) if within else 1.0
         scores = _davies_bouldin(centres, _mean_radii(labelled, clusters)), variance_ratio
@@ -82,9 +84,11 @@ class _Silhouettes:
         labels, micros = zip(*(summary.keys[i] for i in order), strict=True)
         self.names = sorted(set(labels))
         self.clusters = pc.index_in(pa.array(labels), pa.array(self.names)).to_numpy()
-        self.micros, self.starts = np.array(micros), np.searchsorted(self.clusters, np.arange(len(self.names)))
+        self.micros = np.array(micros)
+        self.starts = np.searchsorted(self.clusters, np.arange(len(self.names)))
         self.sizes = summary.sizes[order]
-        self.centres, self.variances = summary.centres[order], summary.variances[order]
+        self.centres = summary.centres[order]
+        self.variances = summary.variances[order]
 
     def __call__(self, points: np.ndarray, labels: pa.Array, micros: np.ndarray) -> np.ndarray:
         clusters = pc.index_in(labels, pa.array(self.names, labels.type)).to_numpy()
@@ -99,7 +103,8 @@ class _Silhouettes:
         shortfall = self.variances * (gaps + self.variances / 2) / (2 * points.shape[1] * mean_square**2)
         others = self.sizes - ((clusters[:, None] == self.clusters) & (micros[:, None] == self.micros))
         sums = np.sqrt(others * self.sizes * (gaps + self.variances)) * (1 - shortfall * (others > 1))
-        rows, members = np.arange(len(points)), np.add.reduceat(others, self.starts, axis=1)
+        rows = np.arange(len(points))
+        members = np.add.reduceat(others, self.starts, axis=1)
         means = np.add.reduceat(sums, self.starts, axis=1) / np.maximum(members, 1)
         inside = means[rows, clusters]
         means[rows, clusters] = np.inf

@@ -24,13 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leader = f"min_by(other, xxhash64(other, {len(contractions)})) AS leader"
         leaders = checkpoint(around.groupBy("node").agg(*columns(leader)))
         contractions.append(leaders)
-        for end, other in (("a", "b"), ("b", "a")):
-            edges = lookup(edges, leaders.toDF(end, f"new_{end}"), [end], spread_by=other)
+        for end in ("a", "b"):
+            edges = checkpoint(lookup(edges, leaders.toDF(end, f"new_{end}"), [end]))
         edges, count = _distinct_edges(edges, "new_a", "new_b")
 
     components = edges.coalesce(1).mapInPandas(_finish, "node long, component long")
     for leaders in reversed(contractions):
-        expanded = lookup(leaders, components.toDF("leader", "component"), ["leader"], spread_by="node")
+        expanded = lookup(leaders, components.toDF("leader", "component"), ["leader"])
         components = expanded.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 

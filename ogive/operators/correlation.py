@@ -75,7 +75,8 @@ def spearman(df: DataFrame, names: Sequence[str], key: str = ROW_ID) -> DataFram
     A column is ranked once for all its partners: every distinct value counts, per partner, the rows
     in which that partner is present, and running totals of those counts are the ranks.
     """
-    values, indexes = _values(df, names), range(len(names))
+    values = _values(df, names)
+    indexes = range(len(names))
     cells = df.selectExpr(
         f"{quoted(key)} AS row",
         *(f"{value} IS NOT NULL AS has{j}" for j, value in enumerate(values)),
@@ -89,7 +90,7 @@ def spearman(df: DataFrame, names: Sequence[str], key: str = ROW_ID) -> DataFram
     own_ranks = (f"max(IF(variable = {i}, centred{j}, NULL)) AS r{i}_{j}" for i in indexes for j in indexes if i != j)
     pairs = enumerate(combinations(indexes, 2))
     return (
-        lookup(cells.select("row", "variable", "value"), ranks, ["variable", "value"], spread_by="row")
+        lookup(cells.select("row", "variable", "value"), ranks, ["variable", "value"])
         .groupBy("row")
         .agg(*columns(*own_ranks))
         .selectExpr(rows_of({"pair": str(pair), "x": f"r{i}_{j}", "y": f"r{j}_{i}"} for pair, (i, j) in pairs))
@@ -115,7 +116,8 @@ def kendall(df: DataFrame, names: Sequence[str]) -> DataFrame:
         )
     )
     ties, discordant = concurrently(ties.collect, partial(_discordant_rows, points))
-    pairs, rows = list(combinations(names, 2)), []
+    pairs = list(combinations(names, 2))
+    rows = []
     for pair, count, total, tied_in_both, tied_in_x, tied_in_y in ties:
         if total > max(tied_in_x, tied_in_y):
             surplus = total - tied_in_x - tied_in_y + tied_in_both - 2 * discordant[pair]
@@ -131,7 +133,8 @@ def _discordant_rows(points: DataFrame) -> Counter:
     y stripe, or neither. Tasks count the first two cases. The third depends only on the stripes, so
     it is the same problem on the much smaller grid of stripe crossings.
     """
-    spark, discordant = points.sparkSession, Counter()
+    spark = points.sparkSession
+    discordant = Counter()
     least_stripes = spark.sparkContext.defaultParallelism
     while size := points.count():
         stripe_rows = max(task_rows(spark), 4 * math.isqrt(size))

@@ -32,8 +32,10 @@ def describe_columns(df: DataFrame, names: Sequence[str], groups: Sequence[str]
     require_numeric(df, names)
     samples, keys = ALL_ROWS, [None]
     if groups:
-        df, group = complete_cases(df, groups), f"struct({', '.join(map(quoted, groups))})"
-        distinct, most = df.select(*map(quoted, groups)).distinct(), MAX_NARROWED_SERIES // len(names)
+        df = complete_cases(df, groups)
+        group = f"struct({', '.join(map(quoted, groups))})"
+        distinct = df.select(*map(quoted, groups)).distinct()
+        most = MAX_NARROWED_SERIES // len(names)
         keys = [row.asDict() for row in distinct.take(most + 1)]
         if len(keys) > most:
             return describe_groups(numeric_cells(df, names, groups), [*groups, "variable"], "value")

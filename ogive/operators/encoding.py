@@ -159,7 +159,8 @@ class Encoder:
 
     def linear(self, coefficients: np.ndarray) -> str:
         """SQL for an intercept plus weighted terms. Its size does not depend on the number of levels."""
-        intercept, weights = coefficients[0], np.asarray(coefficients[1:], dtype=float)
+        intercept = coefficients[0]
+        weights = np.asarray(coefficients[1:], dtype=float)
         numbers = (f"{literal(weight)} * {feature.value}" for feature, weight in zip(self.numbers, weights))
         levels = (category.weight(weights[block]) for category, block in self.blocks())
         return "(" + " + ".join([literal(float(intercept)), *numbers, *levels]) + ")"
@@ -171,7 +172,8 @@ class Encoder:
         folded = np.triu(matrix) + np.triu(matrix, 1)
         factors = ["1D", *(feature.value for feature in self.numbers)]
         parts = [f"{factor} * {self.linear(row)}" for factor, row in zip(factors, folded[:dense], strict=True)]
-        blocks, folded = self.blocks(), folded[1:, 1:]
+        blocks = self.blocks()
+        folded = folded[1:, 1:]
         for i, (first, rows) in enumerate(blocks):
             parts.append(first.weight(np.diag(folded)[rows]))
             for second, other in blocks[i + 1 :]:

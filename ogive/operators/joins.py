@@ -1,38 +1,47 @@
 """A many-to-one join that stays balanced when one key holds much of the table."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
 
-from ogive.functions.sql import quoted
-from ogive.session import checkpoint_measuring, shuffle_width, task_rows
+from ogive.functions.sql import one_of, quoted
+from ogive.operators.balance import balancing_sample
+from ogive.session import checkpoint_measuring, task_rows
 
 MAX_BROADCAST_BYTES = 64 << 20
+# A key is hot if it is this often in the balancing sample, which is an eighth of one task's share.
+HOT_SAMPLES = 8
+MAX_HOT_KEYS = 4096
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with ``table``, which has at most one row per key.
 
-    The table is computed once and measured. A small one is broadcast. Otherwise the rows are salted
-    by the expression ``spread_by``, which must vary within a key, and each table row is copied once
-    per salt that its key really has: a hot key spreads over all tasks and a rare key stays one row.
+    The table is computed once and measured. A small one is broadcast. Of a large one only the rows
+    of the hot keys are, so that those keys are never shuffled, and the rest take a merge join.
+    ``rows`` is then read more than once, so a costly one should be checkpointed first.
     """
-    keys = list(keys)
-    table, count, size = checkpoint_measuring(table, "count(*)", f"coalesce(sum({_row_bytes(table)}), 0)")
+    row_bytes = " + ".join(map(_bytes, table.schema))
+    table, count, size = checkpoint_measuring(table, "count(*)", f"coalesce(sum({row_bytes}), 0)")
     if count <= task_rows(table.sparkSession) and size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), keys, how)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shuffle_width(rows.sparkSession)}) AS _salt")
-    copies = salted.select(*map(quoted, keys), "_salt").distinct().join(table.hint("merge"), keys)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _row_bytes(table: DataFrame) -> str:
-    sizes = [f"{8 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
-    return " + ".join(sizes)
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    typed = (f"CAST({quoted(key)} AS {table.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed)})"
+    frequent = Counter(balancing_sample(rows, [key_hash])).most_common(MAX_HOT_KEYS)
+    is_hot = one_of(key_hash, [value for (value,), samples in frequent if samples >= HOT_SAMPLES])
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return rows.where(f"NOT {is_hot}").join(table.hint("merge"), list(keys), how).union(hot)
+
+
+def _bytes(field: StructField) -> str:
+    name = quoted(field.name)
+    data_type = field.dataType
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"8L * (coalesce(array_size({name}), 0) + 1)"
+    if isinstance(data_type, StringType | ArrayType | MapType | StructType):
+        return f"8L + coalesce(octet_length(STRING({name})), 0)"
+    return "8L"

@@ -55,7 +55,10 @@ def binary_metrics(df: DataFrame, groups: Sequence[str]) -> DataFrame:
         .agg(*columns(*CONFUSION_COUNTS, BRIER_SCORE))
         .selectExpr(
             *groups,
-            *("tp", "fp", "tn", "fn"),
+            "tp",
+            "fp",
+            "tn",
+            "fn",
             f"{ratio('tp + tn', 'tp + fp + tn + fn')} AS accuracy",
             f"{ratio('tp', 'tp + fp')} AS precision",
             f"{ratio('tp', 'tp + fn')} AS recall",
@@ -110,20 +113,34 @@ def curve_summaries(curves: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def calibration(df: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFrame:
-    """Mean probability against observed frequency per bin, for groups that have both outcomes.
+def probability_cells(df: DataFrame, groups: Sequence[str], bins: int = 20) -> DataFrame:
+    """Merge the rows of one class that lie between the same two bin edges, or on the same edge.
 
-    Calibration bins include their upper edge. ``histogram_count`` uses bins that include the lower one.
+    A cell has its ``rows``, their summed probability as ``mass``, and their lowest ``probability``.
+    The cells serve any number of bins that divides ``bins``.
     """
-    edges = [literal(i / bins) for i in range(1, bins)]
-    cells = df.groupBy(*groups, *columns(f"{bounds_below(edges, 'probability')} AS up", f"{_bin(bins)} AS down")).agg(
-        *columns("count(*) AS rows", "sum(probability) AS mass", "count_if(is_positive) AS positives")
+    places = columns(f"{_bin_closed_above(bins)} + {_bin_closed_below(bins)} AS place")
+    sums = columns("count(*) AS rows", "sum(probability) AS mass", "min(probability) AS probability")
+    return df.groupBy(*groups, "is_positive", *places).agg(*sums).drop("place")
+
+
+def calibration(cells: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFrame:
+    """Mean probability against observed frequency per bin, from :func:`probability_cells`.
+
+    Groups without both outcomes are left out. Calibration bins include their upper edge, while
+    ``histogram_count`` uses bins that include the lower one.
+    """
+    cells = cells.selectExpr(
+        "*",
+        f"{_bin_closed_above(bins)} AS up",
+        f"{_bin_closed_below(bins)} AS down",
+        "IF(is_positive, rows, 0) AS positives",
     )
 
     def total(name: str, side: str, zero: str = "0L") -> str:
         return f"aggregate(cells, {zero}, (so_far, cell) -> so_far + IF(cell.{side} = bin - 1, cell.{name}, 0))"
 
-    # A group has fewer than two cells per bin, so gathering them is bounded.
+    # A group has only a few cells per bin, so gathering them is bounded.
     return (
         cells.groupBy(*groups)
         .agg(
@@ -145,11 +162,11 @@ def calibration(df: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFra
     )
 
 
-def probability_histogram(df: DataFrame, groups: Sequence[str], bins: int = 20) -> DataFrame:
-    """The rows in each occupied probability bin, numbered from 1, for each actual class."""
-    counts = df.groupBy(*groups, "is_positive", *columns(f"{_bin(bins)} + 1 AS bin")).count()
-    return counts.selectExpr(
-        *groups, "is_positive", "bin", f"(bin - 1) / {bins} AS lower", f"bin / {bins} AS upper", "count AS row_count"
+def probability_histogram(cells: DataFrame, groups: Sequence[str], bins: int = 20) -> DataFrame:
+    """The rows of each actual class in each occupied bin, numbered from 1, from :func:`probability_cells`."""
+    by_bin = cells.groupBy(*groups, "is_positive", *columns(f"{_bin_closed_below(bins)} + 1 AS bin"))
+    return by_bin.agg(*columns("sum(rows) AS row_count")).selectExpr(
+        *groups, "is_positive", "bin", f"(bin - 1) / {bins} AS lower", f"bin / {bins} AS upper", "row_count"
     )
 
 
@@ -173,7 +190,9 @@ def class_metrics(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
         .agg(*columns("sum(actual) AS support", "sum(predicted) AS predicted", "sum(IF(is_hit, actual, 0)) AS hits"))
         .selectExpr(
             *groups,
-            *("label", "support", "hits"),
+            "label",
+            "support",
+            "hits",
             f"{ratio('hits', 'predicted')} AS precision",
             f"{ratio('hits', 'support')} AS recall",
             f"{ratio('2 * hits', 'support + predicted')} AS f1",
@@ -228,7 +247,11 @@ def multiclass_metrics(
     )
 
 
-def _bin(bins: int) -> str:
+def _bin_closed_above(bins: int) -> str:
     """SQL for the bin of ``probability``, from 0, by comparison with the edges rather than by rounding."""
+    return bounds_below([literal(i / bins) for i in range(1, bins)], "probability")
+
+
+def _bin_closed_below(bins: int) -> str:
     edges_above = bounds_below([literal(-i / bins) for i in range(bins - 1, 0, -1)], "(0 - probability)")
     return f"({bins - 1} - {edges_above})"

@@ -45,7 +45,8 @@ def with_neighbours(queries: DataFrame, stored: DataFrame, search: Search) -> Da
     bigint ``label``, rows with equal labels are never neighbours. A neighbour is a struct of
     ``distance``, ``id`` and the other stored columns. Costly inputs should be checkpointed first.
     """
-    spark, join = stored.sparkSession, _Join(stored, search, "label" in set(queries.columns) & set(stored.columns))
+    spark = stored.sparkSession
+    join = _Join(stored, search, "label" in set(queries.columns) & set(stored.columns))
     count, dimensions = stored.selectExpr("count(*)", "max(size(point))").first()
     if not count:
         return queries.withColumn("neighbours", F.array().cast(join.result_type))
@@ -71,7 +72,8 @@ class _Join:
         self.result_type = ArrayType(StructType([StructField("distance", DoubleType()), *carried]))
 
     def broadcast(self, queries: DataFrame) -> DataFrame:
-        cell, search = _Cell(self.stored.toArrow()), self.search
+        cell = _Cell(self.stored.toArrow())
+        search = self.search
 
         @F.arrow_udf(self.result_type)
         def nearest(points: pa.Array, labels: pa.Array) -> pa.Array:
@@ -83,7 +85,9 @@ class _Join:
     def partitioned(self, queries: DataFrame, sample_share: float, dimensions: int) -> DataFrame:
         """Every query is shuffled once, to its own cell. Only those near a border travel any further."""
         tree, cells = self._cut_into_cells(sample_share, dimensions)
-        search, limit, kept = self.search, F.lit(float(self.search.radius)), list(map(quoted, queries.columns))
+        search = self.search
+        limit = F.lit(float(self.search.radius))
+        kept = list(map(quoted, queries.columns))
 
         asked = {"_query": F.monotonically_increasing_id(), "_label": self.query_label, "_radius": limit}
         at_home = self._visit(checkpoint(queries.withColumns(asked).withColumn("_cell", _own_cell(tree))), cells)
@@ -91,7 +95,7 @@ class _Join:
         if search.per_label:
             at_home = checkpoint(at_home)
             shortest = at_home.groupBy("_label").agg(F.min("_radius").alias("_radius"))
-            at_home = lookup(at_home.drop("_radius"), shortest, ["_label"], spread_by="_query")
+            at_home = lookup(at_home.drop("_radius"), shortest, ["_label"])
         other_cells = F.array_except(_touched_cells(tree, search), F.array("_cell"))
         at_home = checkpoint(at_home.withColumn("_others", other_cells))
 
@@ -116,7 +120,9 @@ class _Join:
 
     def _visit(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
         """Add to each visit its ``neighbours`` among the stored points of the ``_cell`` that it names."""
-        spark, search, result_type = visits.sparkSession, self.search, to_arrow_type(self.result_type)
+        spark = visits.sparkSession
+        search = self.search
+        result_type = to_arrow_type(self.result_type)
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
             found = pa.array([[]] * len(asked), result_type)

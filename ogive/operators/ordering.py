@@ -4,46 +4,32 @@ The order is cut into consecutive ranges. A window runs inside each range, and t
 earlier ranges are added on. A row's range is a pure function of the row, so retried tasks agree.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import bounds_below, columns, constant, literal, number, quoted
-from ogive.session import shuffle_width
+from ogive.operators.balance import balancing_sample, range_count
 from ogive.validation import require
 
-MAX_RANGES = 1 << 15
-RANGES_PER_TASK = 4
-SAMPLES_PER_RANGE = 16
 ROLLING_BLOCK_ROWS = 4096
 
 
-def range_count(df: DataFrame) -> int:
-    """How many ranges keep the tasks of a shuffle evenly filled."""
-    return min(RANGES_PER_TASK * shuffle_width(df.sparkSession), MAX_RANGES)
-
-
 def range_index(df: DataFrame, order: Sequence[str]) -> str:
     """SQL for a range number that never falls as the non-null ``order`` expressions rise.
 
     The bounds come from a fixed-size sample of the distinct values, so a frequent value does not
     crowd out the others. They only balance the work and have no effect on results.
     """
-    names = [f"k{i}" for i in range(len(order))]
-    keyed = df.selectExpr(*(f"{expression} AS {name}" for expression, name in zip(order, names, strict=True)))
-    types = [field.dataType.simpleString() for field in keyed.schema]
-    sample = (
-        keyed.selectExpr("*", f"xxhash64({', '.join(names)}) AS draw")
-        .groupBy(*columns(f"pmod(draw, {range_count(df) * SAMPLES_PER_RANGE})"))
-        .agg(*columns(*(f"min_by({name}, draw)" for name in names)))
-        .collect()
-    )
-    bounds = sorted(row[1:] for row in sample)[::SAMPLES_PER_RANGE]
+    types = [data_type for _, data_type in df.selectExpr(*order).dtypes]
+    sample = sorted(set(balancing_sample(df, order, distinct=True)))
+    bounds = sample[:: math.ceil(len(sample) / range_count(df)) or 1]
 
     def key(parts: Sequence[str]) -> str:
         fields = [f"CAST({part} AS {data_type})" for part, data_type in zip(parts, types, strict=True)]
-        named = ", ".join(f"'{name}', {field}" for name, field in zip(names, fields, strict=True))
+        named = ", ".join(f"'k{i}', {field}" for i, field in enumerate(fields))
         return f"named_struct({named})" if len(fields) > 1 else fields[0]
 
     return bounds_below([key([literal(value) for value in bound]) for bound in bounds], key(order))
@@ -117,7 +103,8 @@ def _join_carries(rows: DataFrame, per_range: DataFrame, groups: Sequence[str],
 
 def _add_carries(rows: DataFrame, per_range: DataFrame, names: Iterable[str]) -> DataFrame:
     """Like :func:`_join_carries` for a single group, whose one sum per range needs no join."""
-    sums, carries = {row["_range"]: row for row in per_range.collect()}, []
+    sums = {row["_range"]: row for row in per_range.collect()}
+    carries = []
     for name in names:
         column = f"_in_{name}"
         inside = (sums[i][column] or 0 if i in sums else 0 for i in range(max(sums, default=0) + 1))

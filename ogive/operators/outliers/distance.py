@@ -4,6 +4,7 @@ Each method learns a few statistics and is then a projection, so no row is shuff
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from ogive.validation import require
 
 # The normal distribution's third quartile, which puts a median absolute deviation on the z scale.
 MAD_TO_Z = 0.6745
+Z_THRESHOLD = 3.0
+MODIFIED_Z_THRESHOLD = 3.5
 
 
 def iqr_outliers(df: DataFrame, features: Sequence[str], multiplier: float = 1.5) -> Detection:
@@ -47,22 +50,31 @@ def iqr_anomalies(df: DataFrame, features: Sequence[str], multiplier: float = 1.
     return Detection("filled_iqr", df, features, {"multiplier": multiplier}, df, score, f"{score} > 0", limits)
 
 
-def z_scores(df: DataFrame, features: Sequence[str], threshold: float = 3.0) -> Detection:
+def z_scores(df: DataFrame, features: Sequence[str], threshold: float = Z_THRESHOLD) -> Detection:
     """Score median-filled rows by their largest distance from a mean, in population deviations."""
-    require(threshold > 0, "The threshold must be positive.")
     return _beyond("z_score", df, _median_filled(df, features, scale=True), 1.0, threshold)
 
 
-def modified_z_scores(df: DataFrame, features: Sequence[str], threshold: float = 3.5) -> Detection:
+def modified_z_scores(df: DataFrame, features: Sequence[str], threshold: float = MODIFIED_Z_THRESHOLD) -> Detection:
     """Score median-filled rows by their largest distance from a median, in scaled median absolute deviations."""
-    require(threshold > 0, "The threshold must be positive.")
-    filled = _median_filled(df, features, scale=False)
-    deviations = summarize(df, [f"abs({feature.value} - {literal(feature.fill)})" for feature in filled])
-    robust = [
-        NumberInput(feature.name, feature.fill, feature.fill, deviation.quantiles[0] or 1.0)
-        for feature, deviation in zip(filled, deviations, strict=True)
-    ]
-    return _beyond("modified_z_score", df, robust, MAD_TO_Z, threshold)
+    return both_z_scores(df, features, modified_threshold=threshold)[1]
+
+
+def both_z_scores(
+    df: DataFrame,
+    features: Sequence[str],
+    threshold: float = Z_THRESHOLD,
+    modified_threshold: float = MODIFIED_Z_THRESHOLD,
+) -> tuple[Detection, Detection]:
+    """:func:`z_scores` and :func:`modified_z_scores`, at the cost of the second alone."""
+    plain = _median_filled(df, features, scale=True)
+    centred = [NumberInput(feature.name, feature.fill, centre=feature.fill) for feature in plain]
+    deviations = summarize(df, [f"abs({feature.value})" for feature in centred])
+    robust = [replace(feature, scale=mad.quantiles[0] or 1.0) for feature, mad in zip(centred, deviations, strict=True)]
+    return (
+        _beyond("z_score", df, plain, 1.0, threshold),
+        _beyond("modified_z_score", df, robust, MAD_TO_Z, modified_threshold),
+    )
 
 
 def mahalanobis(df: DataFrame, features: Sequence[str], probability: float = 0.975) -> Detection:
@@ -81,7 +93,8 @@ def mahalanobis(df: DataFrame, features: Sequence[str], probability: float = 0.9
     score = " + ".join(["0D", *squares])
     cutoff = chi_square_quantile(probability, len(features))
     scored = df.selectExpr("*", f"{point} AS _point").selectExpr("*", f"{score} AS _score")
-    flag, limits = f"_score > {literal(cutoff)}", [("outlier_score", None, cutoff)]
+    flag = f"_score > {literal(cutoff)}"
+    limits = [("outlier_score", None, cutoff)]
     return Detection("mahalanobis", df, features, {"probability": probability}, scored, "_score", flag, limits)
 
 
@@ -93,13 +106,15 @@ def _median_filled(df: DataFrame, features: Sequence[str], scale: bool) -> list[
 def _fences(names: Sequence[str], values: Sequence[str], quartiles: Sequence[tuple], multiplier: float) -> tuple:
     limits, excesses = [], []
     for name, value, (q1, q3) in zip(names, values, quartiles, strict=True):
-        lower, upper = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+        lower = q1 - multiplier * (q3 - q1)
+        upper = q3 + multiplier * (q3 - q1)
         limits.append((name, lower, upper))
         excesses.append(f"greatest({literal(lower)} - {value}, {value} - {literal(upper)}, 0D)")
     return limits, excesses
 
 
 def _beyond(method: str, df: DataFrame, inputs: Sequence[NumberInput], factor: float, threshold: float) -> Detection:
+    require(threshold > 0, "The threshold must be positive.")
     score = f"{literal(factor)} * {largest(f'abs({feature.value})' for feature in inputs)}"
     reach = threshold / factor
     limits = [(item.name, item.centre - reach * item.scale, item.centre + reach * item.scale) for item in inputs]

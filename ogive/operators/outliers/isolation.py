@@ -58,7 +58,8 @@ def isolation_forest(
     scored = checkpoint(spread(df).withColumn("_score", score))
     (cutoff,) = summarize(scored, ["_score"], [1 - flagged_share])[0].quantiles
     parameters = {"flagged_share": flagged_share, "trees": trees, "tree_rows": tree_rows, "seed": seed}
-    excess, limits = f"(_score - {literal(cutoff)})", [("outlier_score", None, 0.0)]
+    excess = f"(_score - {literal(cutoff)})"
+    limits = [("outlier_score", None, 0.0)]
     return Detection("isolation_forest", df, features, parameters, scored, excess, f"{excess} > 0", limits)
 
 
@@ -67,7 +68,9 @@ def _grow(drawn: pa.Table, tree_rows: int, seed: int) -> pa.Table:
     points = as_matrix(drawn.sort_by("draw")["point"][:tree_rows])
     random = np.random.default_rng([seed, drawn["tree"][0].as_py()])
     height = math.ceil(math.log2(tree_rows))
-    axis, cut, length = np.zeros(2**height, int), np.full(2**height, np.inf), np.zeros(2**height)
+    axis = np.zeros(2**height, int)
+    cut = np.full(2**height, np.inf)
+    length = np.zeros(2**height)
     pending = [(1, 0, points)]
     while pending:
         node, depth, members = pending.pop()
@@ -83,7 +86,9 @@ def _grow(drawn: pa.Table, tree_rows: int, seed: int) -> pa.Table:
 
 
 def _score(axes: np.ndarray, cuts: np.ndarray, lengths: np.ndarray, points: np.ndarray) -> np.ndarray:
-    total, starts, values = np.zeros(len(points)), np.arange(len(points)) * points.shape[1], points.ravel()
+    total = np.zeros(len(points))
+    starts = np.arange(len(points)) * points.shape[1]
+    values = points.ravel()
     for axis, cut, length in zip(axes, cuts, lengths, strict=True):
         nodes = np.ones(len(points), int)
         while nodes[0] < len(cut):

@@ -51,8 +51,9 @@ def local_outlier_factor(
     scores = points.where("copy = 1").join(around, "id").join(densities, "id")
 
     by_point = scores.selectExpr("point AS _point", "around / density AS _score")
-    scored = lookup(df.selectExpr("*", f"{point} AS _point"), by_point, ["_point"], spread_by=quoted(key))
+    scored = lookup(df.selectExpr("*", f"{point} AS _point"), by_point, ["_point"])
     (cutoff,) = summarize(scored, ["_score"], [1 - flagged_share])[0].quantiles
     parameters = {"neighbours": neighbours, "flagged_share": flagged_share, "slack": slack}
-    flag, limits = f"_score > {literal(cutoff + FENCE_TOLERANCE)}", [("outlier_score", None, cutoff)]
+    flag = f"_score > {literal(cutoff + FENCE_TOLERANCE)}"
+    limits = [("outlier_score", None, cutoff)]
     return Detection("local_outlier_factor", df, features, parameters, scored, "_score", flag, limits)

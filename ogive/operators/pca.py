@@ -36,7 +36,8 @@ class PrincipalComponents:
         require(rows >= 2, "Principal components need at least two rows.")
         moments = point_moments(df, point)
         variances, axes = np.linalg.eigh(moments.scatter)
-        variances, axes = np.maximum(variances[::-1], 0), axes.T[::-1]
+        variances = np.maximum(variances[::-1], 0)
+        axes = axes.T[::-1]
         leading = axes[np.arange(len(axes)), abs(axes).round(TIE_DECIMALS).argmax(axis=1)]
         ratios = variances / (variances.sum() or np.nan)
         return cls(features, point, moments.mean, (axes * np.sign(leading)[:, None])[:components], ratios[:components])
@@ -62,7 +63,8 @@ class PrincipalComponents:
             order = np.argsort(-sign * loadings, kind="stable")[:DOMINANT_FEATURES]
             return [{"feature": self.features[i], "loading": loadings[i]} for i in order]
 
-        totals, rows = np.cumsum(self.variance_ratios), []
+        totals = np.cumsum(self.variance_ratios)
+        rows = []
         for i, axis in enumerate(self.loadings):
             rows.append((i + 1, self.variance_ratios[i], totals[i], leaders(axis, 1), leaders(axis, -1)))
         shares = "component int, explained_variance_ratio double, cumulative_ratio double"
@@ -71,7 +73,8 @@ class PrincipalComponents:
 
     def loadings_table(self, spark: SparkSession) -> DataFrame:
         """One row per component and feature, ranked by the size of the loading."""
-        rows, totals = [], np.cumsum(self.variance_ratios)
+        rows = []
+        totals = np.cumsum(self.variance_ratios)
         for i, axis in enumerate(self.loadings):
             for rank, j in enumerate(np.argsort(-abs(axis).round(TIE_DECIMALS), kind="stable"), 1):
                 shares = self.variance_ratios[i], totals[i]

@@ -55,12 +55,15 @@ class _Search:
         usable = np.isfinite(likelihood)
         best = int(np.argmax(np.where(usable, likelihood, -np.inf)))
         if best in (0, GRID_POINTS - 1):
-            self.power, self.half_width = grid[best], 4 * self.half_width
+            self.power = grid[best]
+            self.half_width = 4 * self.half_width
         elif usable.all() and self.half_width * (self.high - self.low) <= SMOOTH_WIDTH:
             peaks = Chebyshev.fit(grid, likelihood, GRID_POINTS - 1).deriv().roots()
-            self.power, self.settled = peaks[np.argmin(abs(peaks - grid[best]))].real, True
+            self.power = peaks[np.argmin(abs(peaks - grid[best]))].real
+            self.settled = True
         else:
-            self.power, self.half_width = (grid[best + 1] + grid[best - 1]) / 2, (grid[best + 1] - grid[best - 1]) / 2
+            self.power = (grid[best + 1] + grid[best - 1]) / 2
+            self.half_width = (grid[best + 1] - grid[best - 1]) / 2
 
 
 def fit_powers(df: DataFrame, requests: Sequence[tuple[str, str]]) -> list[float]:

@@ -108,6 +108,15 @@ def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.where("value IS NOT NULL").groupBy("variable", "value").agg(*columns("count(*) AS row_count"))
 
 
+def may_have_few_values(df: DataFrame, names: Sequence[str], few: int) -> list[str]:
+    """The columns that a sketch cannot rule out as having at most ``few`` distinct values.
+
+    Only these need an exact count to answer that question, and for them it shuffles next to nothing.
+    """
+    estimates = df.selectExpr(*(f"approx_count_distinct({present(df, name)})" for name in names)).first()
+    return [name for name, estimate in zip(names, estimates or (), strict=True) if estimate <= 10 * few]
+
+
 def daily_counts(df: DataFrame, name: str) -> DataFrame:
     """Rows per calendar day of a date, timestamp or text column. Text that is no date is left out."""
     require_columns(df, [name])
@@ -138,7 +147,9 @@ def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     counted = cells.union(placeholders).groupBy("position", "value", "label").agg(F.sum("row_count").alias("row_count"))
     return counted.selectExpr(
         f"{constant(list(names), 'array<string>')}[position] AS variable",
-        *("value", "label", "row_count"),
+        "value",
+        "label",
+        "row_count",
         "value IS NOT NULL OR label IS NOT NULL AS known",
     )
 
@@ -202,7 +213,8 @@ def sketch_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str])
     require_columns(df, names)
     measures, described = [], []
     for i, name in enumerate(names):
-        value, quartiles = present(df, name), f"approx_percentile({number(name)}, array(0.25, 0.5, 0.75), 5000)"
+        value = present(df, name)
+        quartiles = f"approx_percentile({number(name)}, array(0.25, 0.5, 0.75), 5000)"
         distinct = f"hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14))"
         measures += [f"count({value}) AS n{i}", f"{distinct} AS d{i}"]
         measures.append(f"{quartiles if name in numeric else 'CAST(NULL AS array<double>)'} AS q{i}")
@@ -211,7 +223,12 @@ def sketch_summary(df: DataFrame, names: Sequence[str], numeric: Sequence[str])
         df.selectExpr("count(*) AS rows", *measures)
         .selectExpr("rows", rows_of(described))
         .selectExpr(
-            *("variable", "value_count", "rows - value_count AS missing_count"),
-            *("least(estimate, value_count) AS unique_count", "q[0] AS q1", "q[1] AS median", "q[2] AS q3"),
+            "variable",
+            "value_count",
+            "rows - value_count AS missing_count",
+            "least(estimate, value_count) AS unique_count",
+            "q[0] AS q1",
+            "q[1] AS median",
+            "q[2] AS q3",
         )
     )

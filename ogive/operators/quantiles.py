@@ -57,7 +57,8 @@ class Summary:
         """Mean and population deviation once missing values take ``fill``. No spread counts as 1."""
         if not self.count:
             return fill, 1.0
-        share, gap = self.missing / (self.count + self.missing), fill - self.mean
+        share = self.missing / (self.count + self.missing)
+        gap = fill - self.mean
         return self.mean + share * gap, math.sqrt((1 - share) * (self.variance + share * gap * gap)) or 1.0
 
 
@@ -104,7 +105,8 @@ class _Series:
     """Each expression within each sample, numbered sample by sample."""
 
     def __init__(self, df: DataFrame, expressions: Sequence[str], samples: Samples):
-        self.width, self.count = len(expressions), len(expressions) * samples.count
+        self.width = len(expressions)
+        self.count = len(expressions) * samples.count
         self.samples = samples
         rows = df.selectExpr(f"{array(expressions)} AS row", f"{samples.membership} AS membership")
         self.cells = rows.selectExpr("membership", "posexplode_outer(row) AS (item, value)")
@@ -148,11 +150,14 @@ class _Series:
         spans = list(ranks)
         fan_out = max(MIN_BINS_PER_SPAN, HISTOGRAM_BINS // len(spans))
 
-        searched, lowest, highest = [[] for _ in range(self.count)], [math.inf] * self.width, [-math.inf] * self.width
+        searched = [[] for _ in range(self.count)]
+        lowest = [math.inf] * self.width
+        highest = [-math.inf] * self.width
         for i, (series, low, high, _, rows) in enumerate(spans):
             searched[series].append({"span": i, "low": low, "high": high, "listed": rows <= fan_out})
             item = series % self.width
-            lowest[item], highest[item] = min(lowest[item], low), max(highest[item], high)
+            lowest[item] = min(lowest[item], low)
+            highest[item] = max(highest[item], high)
         candidates = self.cells.where(f"value >= {constant(lowest)}[item] AND value <= {constant(highest)}[item]")
         bins = (
             self._values(candidates)
@@ -195,7 +200,9 @@ def _summary(
     if bins is None:
         return Summary(0, missing, (None,) * len(probabilities))
     rows, centre, first, second = (bins[name].to_numpy() for name in ("rows", "centre", "first", "second"))
-    count, low, high = int(rows.sum()), float(bins["low"].iloc[0]), float(bins["high"].iloc[-1])
+    count = int(rows.sum())
+    low = float(bins["low"].iloc[0])
+    high = float(bins["high"].iloc[-1])
 
     quantiles = []
     for p in probabilities:

@@ -81,7 +81,10 @@ def compare_many_classes(runs: DataFrame, task: str) -> DataFrame:
         for name, part in product(MULTICLASS_METRICS, _PARTS)
     } | from_summary(CRITERIA)
     return with_values(runs.where(one_of("task_type", [task])), sources).selectExpr(
-        *("run_id", "task_type", "model_name", "target"),
+        "run_id",
+        "task_type",
+        "model_name",
+        "target",
         "concat_ws(', ', preprocessing.classes) AS classes",
         "preprocessing.reference_class",
         *sources,

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ogive.functions.sql import array, columns, first_match, literal, quoted
-from ogive.operators.ordering import range_count, running_totals
+from ogive.operators.balance import range_count
+from ogive.operators.ordering import running_totals
 from ogive.tables import ROW_ID
 from ogive.validation import require, require_columns, require_new_columns
 
@@ -171,7 +172,10 @@ def _last_test_hashes(hashed: DataFrame, split: Split) -> dict[object, str]:
     """Hashes are uniform, so the cut lies near the test share, and prefixes are longer the nearer they are to it."""
     expected = f"{int(split.test_share * 16**8):08x}"
     shared_digits = first_match(((f"NOT startswith(draw, '{expected[: i + 1]}')", str(i)) for i in range(8)), "8")
-    last_test, wanted, searched, digits = {}, {}, "true", f"{shared_digits} + {PREFIX_DIGITS}"
+    last_test = {}
+    wanted = {}
+    searched = "true"
+    digits = f"{shared_digits} + {PREFIX_DIGITS}"
     while searched:
         counts = hashed.where(searched).groupBy("stratum", *columns(f"left(draw, {digits}) AS prefix")).count()
         straddling = []
@@ -186,5 +190,6 @@ def _last_test_hashes(hashed: DataFrame, split: Split) -> dict[object, str]:
             else:
                 wanted[stratum] -= through[position] - rows
                 straddling.append(f"(stratum = {literal(stratum)} AND startswith(draw, '{prefix}'))")
-        searched, digits = " OR ".join(straddling), f"{digits} + {PREFIX_DIGITS}"
+        searched = " OR ".join(straddling)
+        digits = f"{digits} + {PREFIX_DIGITS}"
     return last_test

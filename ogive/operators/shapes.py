@@ -11,6 +11,7 @@ from ogive.functions.sql import array, columns, constant, first_match, literal,
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.describe import count_values, describe_counts, describe_groups
 from ogive.operators.joins import lookup
+from ogive.operators.profiling import may_have_few_values
 from ogive.operators.quantiles import FENCE_TOLERANCE, summarize
 from ogive.session import checkpoint, concurrently
 from ogive.tables import ROW_ID, small_table
@@ -78,14 +79,15 @@ def histogram(df: DataFrame, names: Sequence[str], bins: int = 20, flag: str | N
 def box_plot(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Quartiles, whiskers and outlier counts over all values (scope ``all``) and per level of ``by``."""
     require_numeric(df, [name])
-    groups, scopes = ["scope", "category"], [{"scope": "'all'", "category": "''"}]
+    groups = ["scope", "category"]
+    scopes = [{"scope": "'all'", "category": "''"}]
     if by:
         scopes.append({"scope": literal(by), "category": text(df, by)})
     counts = checkpoint(count_values(df.selectExpr(f"{number(name)} AS value", rows_of(scopes)), groups, "value"))
     boxes = describe_counts(counts, groups).select(*groups, "row_count", "q1", "median", "q3")
     outside = _beyond_whiskers("value", "q1", "q3")
     return (
-        lookup(counts, boxes, groups, spread_by="value")
+        lookup(counts, boxes, groups)
         .groupBy(*boxes.columns)
         .agg(
             *columns(
@@ -101,7 +103,7 @@ def box_plot_outliers(df: DataFrame, name: str, by: str, key: str = ROW_ID) -> D
     """The rows that a box plot per level of ``by`` draws as single points."""
     require_numeric(df, [name])
     boxes = describe_groups(df, [by], number(name)).selectExpr(quoted(by), "q1 AS _q1", "q3 AS _q3")
-    boxed = lookup(complete_cases(df, [by, name]), boxes, [by], spread_by=quoted(key), how="inner")
+    boxed = lookup(complete_cases(df, [by, name]), boxes, [by], how="inner")
     return boxed.where(_beyond_whiskers(number(name), "_q1", "_q3")).select(*map(quoted, df.columns))
 
 
@@ -109,20 +111,20 @@ def suggest_transformations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Diagnose each numeric column's shape and list the transformations worth trying."""
     require_numeric(df, names)
     values = [number(name) for name in names]
-    estimates, summaries = concurrently(
-        df.selectExpr(*(f"approx_count_distinct({value})" for value in values)).first,
-        partial(summarize, df, values, (0.25, 0.75)),
+    doubtful, summaries = concurrently(
+        partial(may_have_few_values, df, names, FEW_VALUES), partial(summarize, df, values, (0.25, 0.75))
     )
     q1, q3 = (f"{constant(quartiles)}[item]" for quartiles in zip(*(s.quantiles for s in summaries), strict=True))
-    # Only a column that may have few distinct values needs their exact number, and for it that is cheap.
-    may_be_few = one_of("item", [i for i, estimate in enumerate(estimates) if estimate <= 10 * FEW_VALUES])
+    may_be_few = one_of("item", map(list(names).index, doubtful))
     shapes = (
         df.selectExpr(f"posexplode({array(values)}) AS (item, value)")
         .where("value IS NOT NULL")
         .groupBy("item")
         .agg(
             *columns(
-                *("count(*) AS row_count", "min(value) AS min", "max(value) AS max"),
+                "count(*) AS row_count",
+                "min(value) AS min",
+                "max(value) AS max",
                 f"coalesce({sample_skewness('value')}, 0) AS skewness",
                 f"count(DISTINCT IF({may_be_few}, value, NULL)) BETWEEN 1 AND {FEW_VALUES} AS has_few_values",
                 f"count_if({q3} > {q1} AND {_beyond_whiskers('value', q1, q3)}) AS outlier_count",

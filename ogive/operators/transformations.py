@@ -151,7 +151,8 @@ def target_candidates(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     rows = []
     for position, outcome in enumerate(outcomes, len(targets)):
         item, (target,) = outcome.transformation, outcome.transformation.sources
-        before, after = skewness.get(list(targets).index(target)), skewness.get(position)
+        before = skewness.get(list(targets).index(target))
+        after = skewness.get(position)
         rows.append((target, item.method, not outcome.refusal, item.power, before, after, outcome.refusal))
     schema = "target string, method string, eligible boolean, lambda double, skewness_before double, "
     return small_table(df.sparkSession, rows, schema + "skewness_after double, reason string")

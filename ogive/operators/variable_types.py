@@ -48,7 +48,8 @@ def detect_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
     def named(words: Sequence[str]) -> str:
         return f"lower(variable) RLIKE {literal('|'.join(words))}"
 
-    is_text, is_time = stored_as(df, StringType), stored_as(df, DateType, TimestampType, TimestampNTZType)
+    is_text = stored_as(df, StringType)
+    is_time = stored_as(df, DateType, TimestampType, TimestampNTZType)
     values = frequencies(df, names).selectExpr(
         "*",
         f"IF({is_text}, {parse_number('label')}, value) AS number",
@@ -70,7 +71,9 @@ def detect_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
             array(f"bit_or(IF(known, shiftleft(1, {level}), 0))" for level in levels) + " AS scale_levels",
         )
     )
-    variety, is_number, is_whole = "unique_count / filled", "numbers / filled >= 0.95", "whole / numbers >= 0.95"
+    variety = "unique_count / filled"
+    is_number = "numbers / filled >= 0.95"
+    is_whole = "whole / numbers >= 0.95"
     detected = first_match(
         [
             ("unique_count <= 1", "'constant'"),

@@ -55,7 +55,7 @@ def merge_artifact_events(state: DataFrame, events: DataFrame) -> DataFrame:
 def live_artifacts(state: DataFrame) -> DataFrame:
     """The saved models that were neither removed nor cleared afterwards."""
     clearings = state.where("run_id IS NULL").selectExpr("workspace_id", f"{_ORDER} AS cleared")
-    saves = lookup(state.where("action = 'save_artifact'"), clearings, ["workspace_id"], spread_by="event_id")
+    saves = lookup(state.where("action = 'save_artifact'"), clearings, ["workspace_id"])
     return saves.where(f"cleared IS NULL OR {_ORDER} > cleared").selectExpr(
         "workspace_id", "run_id", "artifact_path", "event_id", "occurred_at AS saved_at"
     )
@@ -69,7 +69,7 @@ def manifests(events: DataFrame, runs: DataFrame) -> DataFrame:
     restarts = actions.where("action IN ('upload', 'reset')").groupBy("workspace_id").agg(*last)
     changes = actions.where("action IN ('clean', 'transform')")
     steps = (
-        lookup(changes.distinct(), restarts, ["workspace_id"], spread_by="event_id")
+        lookup(changes.distinct(), restarts, ["workspace_id"])
         .where(f"restart IS NULL OR {_ORDER} > restart")
         .groupBy("workspace_id")
         .agg(*columns("count_if(action = 'clean') AS cleaned", "count_if(action = 'transform') AS transformed"))
@@ -87,33 +87,52 @@ def manifests(events: DataFrame, runs: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(latest.created_at < original.occurred_at, NULL, latest) AS run")
         .selectExpr(
             "workspace_id",
-            *("original.row_count AS original_rows", "original.column_count AS original_columns"),
-            *("working.row_count AS working_rows", "working.column_count AS working_columns"),
+            "original.row_count AS original_rows",
+            "original.column_count AS original_columns",
+            "working.row_count AS working_rows",
+            "working.column_count AS working_columns",
             "coalesce(cleaned, 0) AS cleaning_steps",
             "coalesce(transformed, 0) AS transformation_steps",
-            *("run.run_id AS latest_run_id", "run.model_name", "run.target"),
+            "run.run_id AS latest_run_id",
+            "run.model_name",
+            "run.target",
             *(f"run.split_config.{setting}" for setting in ("test_size", "random_state", "cv_folds")),
             "run.search_type AS tuning_method",
         )
     )
 
 
+def report_predictions(runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The logged predictions of known runs, each once, sorted by workspace and run.
+
+    Copies sort next to each other, so the one shuffle that sorts the log also serves to drop them.
+    """
+    order = ["workspace_id", "run_id", "prediction_id"]
+    known = lookup(predictions, runs.select("run_id", "workspace_id"), ["run_id"], "inner")
+    return known.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
+
+
 def report_sections(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each run as a numbered section of its workspace's report, with a summary of its logged predictions."""
+    """Each run as a numbered section of its workspace's report, with a summary of its :func:`report_predictions`."""
     order = ["created_at", "run_id"]
     numbers = number_rows(runs.select("workspace_id", *order), order, "section_number", ["workspace_id"])
     times = ("min(logged_at) AS first_prediction_at", "max(logged_at) AS last_prediction_at")
-    logged = predictions.select("run_id", "prediction_id", "logged_at").distinct().groupBy("run_id")
-    activity = logged.agg(*columns("count(*) AS logged", *times))
+    activity = predictions.groupBy("run_id").agg(*columns("count(*) AS logged", *times))
     facts = numbers.select("run_id", "section_number").join(activity, "run_id", "left")
     return with_values(runs.join(facts, "run_id"), from_summary(CRITERIA)).selectExpr(
-        *("run_id", "workspace_id", "section_number", "model_name", "task_type", "target"),
+        "run_id",
+        "workspace_id",
+        "section_number",
+        "model_name",
+        "task_type",
+        "target",
         *CRITERIA,
-        *("coalesce(logged, 0) AS prediction_count", "first_prediction_at", "last_prediction_at"),
-        *("features", "train_metrics", "test_metrics", "coefficients", "importances"),
+        "coalesce(logged, 0) AS prediction_count",
+        "first_prediction_at",
+        "last_prediction_at",
+        "features",
+        "train_metrics",
+        "test_metrics",
+        "coefficients",
+        "importances",
     )
-
-
-def report_predictions(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The logged predictions of known runs, each once, with the run's workspace."""
-    return lookup(predictions.distinct(), runs.select("run_id", "workspace_id"), ["run_id"], "prediction_id", "inner")

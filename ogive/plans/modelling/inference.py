@@ -67,7 +67,8 @@ def multinomial_logit_run(spark: SparkSession, data_dir: str, output_dir: str |
 
     Records the run and stores the test ``confusion_matrix`` with metrics per class.
     """
-    accounts, outputs = read_table(spark, data_dir, "accounts"), Outputs(spark, output_dir)
+    accounts = read_table(spark, data_dir, "accounts")
+    outputs = Outputs(spark, output_dir)
     target = replace(studies.PLAN_TYPE, classes=("starter", "corporate", "growth"))
     terms = _fit_and_record(outputs, accounts, target, studies.ACCOUNT_FEATURES, "multinomial_logit", FIFTH_BY_CLASS)
     return terms.selectExpr("class_label", *Z_TEST, "ci_lower", "ci_upper", "ratio AS odds_ratio")
@@ -78,7 +79,8 @@ def ordinal_logit_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Records the run. Stores the test ``confusion_matrix``, and ``unlisted_labels`` for answers outside the order.
     """
-    answers, outputs = read_table(spark, data_dir, "survey_responses"), Outputs(spark, output_dir)
+    answers = read_table(spark, data_dir, "survey_responses")
+    outputs = Outputs(spark, output_dir)
     target, features = studies.SATISFACTION, studies.RESPONSE_FEATURES
     terms, _ = concurrently(
         partial(_fit_and_record, outputs, answers, target, features, "ordinal_logit", FIFTH_BY_CLASS),
@@ -89,14 +91,16 @@ def ordinal_logit_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def poisson_regression_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain claim counts by Poisson regression, with an incidence rate ratio per term. Records the run."""
-    policies, outputs = read_table(spark, data_dir, "policies"), Outputs(spark, output_dir)
+    policies = read_table(spark, data_dir, "policies")
+    outputs = Outputs(spark, output_dir)
     terms = _fit_and_record(outputs, policies, studies.CLAIMS, studies.POLICY_FEATURES, "poisson", FIFTH_UP)
     return terms.selectExpr(*Z_TEST, *RATE_RATIOS)
 
 
 def negative_binomial_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain claim counts that vary more than Poisson allows, estimating the dispersion too. Records the run."""
-    policies, outputs = read_table(spark, data_dir, "policies"), Outputs(spark, output_dir)
+    policies = read_table(spark, data_dir, "policies")
+    outputs = Outputs(spark, output_dir)
     terms = _fit_and_record(outputs, policies, studies.CLAIMS, studies.POLICY_FEATURES, "negative_binomial", FIFTH_UP)
     return terms.selectExpr(*Z_TEST, *RATE_RATIOS)
 

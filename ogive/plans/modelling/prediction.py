@@ -18,7 +18,7 @@ from ogive.models.training import Spec, fit_models
 from ogive.operators.encoding import learn_encoders
 from ogive.plans import studies
 from ogive.plans.studies import CHURN, CHURN_FEATURES, MAIN_READINGS, REQUEST_FEATURES, SPEND, SPEND_FEATURES
-from ogive.session import cached, concurrently
+from ogive.session import cached, checkpoint, concurrently
 from ogive.sources.outputs import Outputs
 from ogive.tables import ROW_ID, read_table
 
@@ -30,14 +30,15 @@ def batch_score_requests(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Adds scored requests to ``prediction_log`` and the others to ``unscored``, each once even on a rerun.
     """
-    subscribers, outputs = read_table(spark, data_dir, "subscribers"), Outputs(spark, output_dir)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    outputs = Outputs(spark, output_dir)
     (spend,), (churn,) = concurrently(
         partial(fit_models, subscribers, SPEND, REQUEST_FEATURES, [Spec("ridge")]),
         partial(fit_models, subscribers, CHURN, REQUEST_FEATURES, [Spec("logistic")]),
     )
     saved = {"spend": _reloaded(outputs, spend), "churn": _reloaded(outputs, churn)}
     requests = _requests(spark, data_dir, "model_name", "threshold", *REQUEST_FEATURES)
-    scored = scoring.score_requests(requests, {name: model for name, (_, model) in saved.items()})
+    scored = checkpoint(scoring.score_requests(requests, {name: model for name, (_, model) in saved.items()}))
     run_id = first_match((f"model_name = '{name}'", literal(run_id)) for name, (run_id, _) in saved.items())
     additions = {
         "prediction_log": scoring.log_rows(scored.where("status = 'scored'"), run_id, REQUEST_FEATURES),
@@ -63,14 +64,17 @@ def logit_probability_intervals(spark: SparkSession, data_dir: str, output_dir:
 
     Adds the results to ``prediction_log``.
     """
-    outputs, requests = Outputs(spark, output_dir), _requests(spark, data_dir, "threshold", *CHURN_FEATURES)
+    outputs = Outputs(spark, output_dir)
+    requests = _requests(spark, data_dir, "threshold", *CHURN_FEATURES)
     run_id, model = _saved_fit(outputs, read_table(spark, data_dir, "subscribers"), CHURN, CHURN_FEATURES, "logit")
     threshold = scoring.request_threshold(requests, model)
     scored = with_intervals(requests, model).selectExpr(
         REQUEST_ID,
         *CHURN_FEATURES,
         f"{threshold} AS threshold",
-        *("estimate AS probability", "mean_ci_lower AS ci_lower", "mean_ci_upper AS ci_upper"),
+        "estimate AS probability",
+        "mean_ci_lower AS ci_lower",
+        "mean_ci_upper AS ci_upper",
         f"{scoring.class_at_threshold(model, 'estimate', threshold)} AS predicted_class",
     )
     return _logged(outputs, scored, run_id, CHURN_FEATURES).drop("threshold")
@@ -88,14 +92,16 @@ def negative_binomial_intervals(spark: SparkSession, data_dir: str, output_dir:
 
 def ordinal_class_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every respondent a probability for each satisfaction level, and the likeliest level."""
-    answers, target = read_table(spark, data_dir, "survey_responses"), studies.SATISFACTION
+    answers = read_table(spark, data_dir, "survey_responses")
+    target = studies.SATISFACTION
     _, model = _saved_fit(Outputs(spark, output_dir), answers, target, studies.RESPONSE_FEATURES, "ordinal_logit")
     return model.predict(answers).selectExpr(ROW_ID, *_probabilities(target), "predicted_class AS predicted_level")
 
 
 def multiclass_probability_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every account, labelled or not, a probability for each plan type, and the likeliest type."""
-    accounts, target = read_table(spark, data_dir, "accounts"), studies.PLAN_TYPE
+    accounts = read_table(spark, data_dir, "accounts")
+    target = studies.PLAN_TYPE
     (fitted,) = fit_models(accounts, target, studies.ACCOUNT_FEATURES, [Spec("logistic")])
     _, model = _reloaded(Outputs(spark, output_dir), fitted)
     return model.predict(accounts).selectExpr(ROW_ID, *_probabilities(target), "predicted_class")
@@ -104,13 +110,15 @@ def multiclass_probability_scoring(spark: SparkSession, data_dir: str, output_di
 def bootstrap_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each request's predicted spend depends on the luck of the sample, over 100 refits."""
     features = ("income", "tenure_months", "usage_hours")
-    subscribers, requests = read_table(spark, data_dir, "subscribers"), _requests(spark, data_dir, *features)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    requests = _requests(spark, data_dir, *features)
     return bootstrap_intervals(subscribers, requests, SPEND, features, Spec("linear"), resamples=100).drop(*features)
 
 
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each held-out measurement's target value and site from its five nearest training rows."""
-    target, located = Target("target_value"), read_table(spark, data_dir, "measurements").where("site IS NOT NULL")
+    target = Target("target_value")
+    located = read_table(spark, data_dir, "measurements").where("site IS NOT NULL")
     with hold_out(target.usable_rows(located, (*MAIN_READINGS, "site")), target, studies.FIFTH_UP) as holdout:
         (encoder,) = learn_encoders(holdout.train, MAIN_READINGS)
         predicted = predict_number_and_class(holdout.train, holdout.test, encoder, target.name, "site", neighbours=5)
@@ -143,6 +151,7 @@ def _expected_claims(outputs: Outputs, policies: DataFrame, family: str) -> Data
 
 
 def _logged(outputs: Outputs, scored: DataFrame, run_id: str, features: Sequence[str]) -> DataFrame:
+    scored = checkpoint(scored)
     outputs.table("prediction_log").append_new(scoring.log_rows(scored, literal(run_id), features), [REQUEST_ID])
     return scored.drop(*features)
 

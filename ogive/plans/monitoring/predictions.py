@@ -8,7 +8,7 @@ from ogive.operators.prediction_log import binary_predictions, class_predictions
 from ogive.session import checkpoint
 from ogive.sources.outputs import Outputs
 from ogive.tables import read_table
-from ogive.tasks import COUNT, DEFAULT_THRESHOLD, ORDINAL
+from ogive.tasks import BINARY, COUNT, DEFAULT_THRESHOLD, ORDINAL
 
 BY_RUN = ["run_id"]
 
@@ -17,8 +17,8 @@ def binary_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each binary run at the threshold that was saved with it, or at one half."""
     runs = read_table(spark, data_dir, "model_runs")
     saved = runs.selectExpr("run_id", "nanvl(preprocessing.threshold, NULL) AS saved").where("saved IS NOT NULL")
-    rows = lookup(binary_predictions(read_table(spark, data_dir, "predictions")), saved, BY_RUN, "prediction_id")
-    decided = rows.selectExpr("*", f"coalesce(saved, {DEFAULT_THRESHOLD}D) AS threshold")
+    log = read_table(spark, data_dir, "predictions").where(f"task_type = '{BINARY}'")
+    decided = binary_predictions(lookup(log, saved, BY_RUN), f"coalesce(saved, {DEFAULT_THRESHOLD}D) AS threshold")
     decided = decided.selectExpr("*", "probability >= threshold AS predicted_positive")
     return metrics.binary_metrics(decided, ["run_id", "threshold"])
 
@@ -41,8 +41,9 @@ def calibration_by_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     Stores ``probability_histogram`` with twenty bins per run and actual class.
     """
     rows = binary_predictions(read_table(spark, data_dir, "predictions"))
-    Outputs(spark, output_dir).write("probability_histogram", metrics.probability_histogram(rows, BY_RUN))
-    return metrics.calibration(rows, BY_RUN)
+    cells = checkpoint(metrics.probability_cells(rows, BY_RUN))
+    Outputs(spark, output_dir).write("probability_histogram", metrics.probability_histogram(cells, BY_RUN))
+    return metrics.calibration(cells, BY_RUN)
 
 
 def confusion_matrix_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def multiclass_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ordinal = read_table(spark, data_dir, "model_runs").where(f"task_type = '{ORDINAL}'")
     cells = metrics.confusion_cells(class_predictions(read_table(spark, data_dir, "predictions")), BY_RUN)
     orders = ordinal.select("run_id", "preprocessing.classes")
-    ordered = lookup(checkpoint(cells), orders, BY_RUN, spread_by="actual_class, predicted_class")
+    ordered = lookup(checkpoint(cells), orders, BY_RUN)
     return metrics.multiclass_metrics(ordered, BY_RUN, order="classes")
 
 

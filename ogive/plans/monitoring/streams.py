@@ -38,7 +38,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = Outputs(spark, output_dir).folder
     store = ModelStore(folder / "models")
-    inbox, log = Inbox(folder / "inbox", REQUEST_SCHEMA), AppendSink(folder / "prediction_log")
+    inbox = Inbox(folder / "inbox", REQUEST_SCHEMA)
+    log = AppendSink(folder / "prediction_log")
     if not store.run_ids():
         store.save(*fit_models(read_table(spark, data_dir, "subscribers"), CHURN, CHURN_FEATURES, [Spec("logistic")]))
     run_id = store.run_ids()[0]
@@ -52,7 +53,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored ``profile`` of the numeric subscriber columns current while rows arrive."""
     folder = Outputs(spark, output_dir).folder
-    inbox, profile = Inbox(folder / "inbox", SUBSCRIBER_SCHEMA), UpsertSink(folder / "profile", ["variable"])
+    inbox = Inbox(folder / "inbox", SUBSCRIBER_SCHEMA)
+    profile = UpsertSink(folder / "profile", ["variable"])
     for _ in inbox.backfill(read_table(spark, data_dir, "subscribers")):
         profile.drain(monitoring.input_profile(inbox.stream(), SUBSCRIBER_NUMBERS), state_partitions=1)
     return profile.read()
@@ -61,7 +63,8 @@ def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_daily_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each binary run's ``daily_metrics`` current while predictions are logged, however late or often."""
     folder = Outputs(spark, output_dir).folder
-    inbox, days = Inbox(folder / "inbox", PREDICTION_SCHEMA), UpsertSink(folder / "daily_metrics", ["run_id", "day"])
+    inbox = Inbox(folder / "inbox", PREDICTION_SCHEMA)
+    days = UpsertSink(folder / "daily_metrics", ["run_id", "day"])
     for _ in inbox.backfill(read_table(spark, data_dir, "predictions")):
         days.drain(monitoring.daily_run_metrics(inbox.stream()))
     return days.read()

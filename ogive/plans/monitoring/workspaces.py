@@ -19,7 +19,8 @@ def artifact_registry_merge(spark: SparkSession, data_dir: str, output_dir: str
     Keeps the merged state in ``artifact_registry`` and adds refused saves to ``rejected_saves``. A batch
     that was merged before a stop is not merged again.
     """
-    events, outputs = read_table(spark, data_dir, "workspace_events"), Outputs(spark, output_dir)
+    events = read_table(spark, data_dir, "workspace_events")
+    outputs = Outputs(spark, output_dir)
     batches = divide(events, outputs.folder / "batches")
     state = small_table(spark, [], workspace_history.ARTIFACT_STATE_SCHEMA)
     for number, name in enumerate(batches.names(), 1):
@@ -34,7 +35,8 @@ def artifact_registry_merge(spark: SparkSession, data_dir: str, output_dir: str
 
 def reproducibility_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record for each workspace what someone would need to repeat its analysis. Stores ``manifest``."""
-    events, runs = read_table(spark, data_dir, "workspace_events"), read_table(spark, data_dir, "model_runs")
+    events = read_table(spark, data_dir, "workspace_events")
+    runs = read_table(spark, data_dir, "model_runs")
     return Outputs(spark, output_dir).write("manifest", workspace_history.manifests(events, runs))
 
 
@@ -44,15 +46,9 @@ def analysis_report_tables(spark: SparkSession, data_dir: str, output_dir: str |
     Stores ``sections`` and ``section_predictions``, both sorted by workspace, so that reading one
     workspace skips the files of the others.
     """
-    runs, predictions = read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "predictions")
+    runs = read_table(spark, data_dir, "model_runs")
+    predictions = read_table(spark, data_dir, "predictions")
     outputs = Outputs(spark, output_dir)
-
-    def write_sections() -> DataFrame:
-        sections = workspace_history.report_sections(runs, predictions)
-        return outputs.write("sections", sections.orderBy("workspace_id", "section_number"))
-
-    def write_predictions() -> None:
-        logged = workspace_history.report_predictions(runs, predictions)
-        outputs.write("section_predictions", logged.orderBy("workspace_id", "run_id", "prediction_id"))
-
-    return concurrently(write_sections, write_predictions)[0].drop(*SECTION_DETAILS)
+    logged = outputs.write("section_predictions", workspace_history.report_predictions(runs, predictions))
+    sections = workspace_history.report_sections(runs, logged).orderBy("workspace_id", "section_number")
+    return outputs.write("sections", sections).drop(*SECTION_DETAILS)

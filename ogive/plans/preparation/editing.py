@@ -88,7 +88,8 @@ def power_transformations(spark: SparkSession, data_dir: str, output_dir: str |
         partial(workspace.save, transformations.add_accepted(workspace.working, outcomes)),
         partial(outputs.write, "refusals", transformations.refusals_table(workspace.working, outcomes)),
     )
-    logged, results = {entry.operation: entry.parameters for entry in Workspace.open(workspace.folder).log}, []
+    logged = {entry.operation: entry.parameters for entry in Workspace.open(workspace.folder).log}
+    results = []
     for prefix, item in wanted.items():
         values = [NULL_NUMBER] * 3
         if parameters := logged.get(item.method):
@@ -125,6 +126,11 @@ def workspace_resume(spark: SparkSession, data_dir: str, output_dir: str | None
     second = Workspace.open(folder)
     second.catch_up((*FIRST_SESSION, *SECOND_SESSION))
     return second.log_table().selectExpr(
-        *("step", "operation", "get(source_columns, 0) AS column_name"),
-        *("rows_before", "rows_after", "missing_before", "missing_after"),
+        "step",
+        "operation",
+        "get(source_columns, 0) AS column_name",
+        "rows_before",
+        "rows_after",
+        "missing_before",
+        "missing_after",
     )

@@ -24,9 +24,11 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     ``working`` (the records), ``previews`` and ``rejected``, skipping files that these hold already,
     and replaces ``columns``.
     """
-    outputs, key = Outputs(spark, output_dir), "upload_id"
+    outputs = Outputs(spark, output_dir)
+    key = "upload_id"
     with cached(csv.split_files(spread(read_table(spark, data_dir, "uploads")))) as files:
-        loaded, rejected = files.where("status = 'loaded'"), files.where("status <> 'loaded'")
+        loaded = files.where("status = 'loaded'")
+        rejected = files.where("status <> 'loaded'")
         records = csv.numbered_records(loaded, key)
         described = csv.infer_columns(loaded, records, key)
         described = described.selectExpr(key, "position", "'loaded' AS status", f"* EXCEPT ({key}, position)")
@@ -47,7 +49,8 @@ def csv_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None
     The uploads with the visit header are placed in a folder and read from there. Replaces ``visits``,
     and ``malformed``, which lists the files that gave no rows and why.
     """
-    outputs, key = Outputs(spark, output_dir), "upload_id"
+    outputs = Outputs(spark, output_dir)
+    key = "upload_id"
     uploads = read_table(spark, data_dir, "uploads")
     folder = (outputs.folder / "files" / uuid.uuid4().hex).path
     visit_files = uploads.where(csv.is_csv_name("file_name")).where(csv.has_header("content", VISIT_HEADER))

@@ -44,14 +44,14 @@ def zscore_outliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     Stores ``limits`` with each amount's range under both methods.
     """
     subscribers = read_table(spark, data_dir, "subscribers")
-    plain, robust = concurrently(
-        partial(distance.z_scores, subscribers, AMOUNTS), partial(distance.modified_z_scores, subscribers, AMOUNTS)
-    )
+    plain, robust = distance.both_z_scores(subscribers, AMOUNTS)
     Outputs(spark, output_dir).write("limits", plain.limits_table().union(robust.limits_table()))
     return subscribers.selectExpr(
         ROW_ID,
-        *(f"{plain.score} AS z_score", f"{plain.flag} AS z_outlier"),
-        *(f"{robust.score} AS modified_z_score", f"{robust.flag} AS modified_z_outlier"),
+        f"{plain.score} AS z_score",
+        f"{plain.flag} AS z_outlier",
+        f"{robust.score} AS modified_z_score",
+        f"{robust.flag} AS modified_z_outlier",
     )
 
 

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
@@ -56,9 +56,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_measuring(df: DataFrame, *aggregates: str) -> tuple:
     """The :func:`checkpoint` of ``df``, followed by the values of SQL aggregates that are taken on the way."""
-    observation, names = Observation(), [f"measure{i}" for i in range(len(aggregates))]
+    observation = Observation()
+    names = [f"measure{i}" for i in range(len(aggregates))]
     measures = (F.expr(sql).alias(name) for sql, name in zip(aggregates, names, strict=True))
-    stored, values = checkpoint(df.observe(observation, *measures)), observation.get
+    stored = checkpoint(df.observe(observation, *measures))
+    values = observation.get
     return stored, *(values[name] for name in names)
 
 
@@ -103,7 +105,8 @@ def task_rows(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which to spread shuffled rows. A single machine defaults to its cores."""
-    context, chosen = spark.sparkContext, (spark.conf.get(name, None) for name in _SHUFFLE_SETTINGS)
+    context = spark.sparkContext
+    chosen = (spark.conf.get(name, None) for name in _SHUFFLE_SETTINGS)
     default = 1 if context.master.startswith("local") else spark.conf.get(_SHUFFLE_SETTINGS[-1])
     return max(int(next(filter(None, chosen), default)), context.defaultParallelism)
 
@@ -118,10 +121,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    Once one has failed, no further one is started.
+    """
     if len(actions) < 2:
         return [action() for action in actions]
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
-        return [future.result() for future in futures]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

@@ -21,7 +21,10 @@ def input_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
                 "count(*) AS row_count",
                 "count(*) - count(value) AS missing_count",
                 "100D * (count(*) - count(value)) / count(*) AS missing_pct",
-                *("avg(value) AS mean", "stddev_samp(value) AS std", "min(value) AS min", "max(value) AS max"),
+                "avg(value) AS mean",
+                "stddev_samp(value) AS std",
+                "min(value) AS min",
+                "max(value) AS max",
             )
         )
     )

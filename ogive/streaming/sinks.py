@@ -74,7 +74,8 @@ class UpsertSink:
 
 def _run(writer: DataStreamWriter, folder: Folder, state_partitions: int | None = None) -> None:
     """A stream keeps the settings with which it first started."""
-    spark, writer = folder.spark, writer.option("checkpointLocation", (folder / "checkpoint").path)
+    spark = folder.spark
+    writer = writer.option("checkpointLocation", (folder / "checkpoint").path)
     partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_width(spark))}
     with preferred_settings(spark, _STATE_ON_DISK), temporary_settings(spark, partitions):
         query = writer.trigger(availableNow=True).start()

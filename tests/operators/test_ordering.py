@@ -47,16 +47,22 @@ def test_rolling_mean_runs_across_blocks(spark, skewed, monkeypatch, window):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join(either, skewed, how):
     names = pd.DataFrame({"g": ["hot", *map(str, range(100, 400))], "name": range(301)})
-    found = fetch(lookup(frame(either, dict(skewed)), frame(either, dict(names)).drop("row_id"), ["g"], "row_id", how))
+    found = fetch(lookup(frame(either, dict(skewed)), frame(either, dict(names)).drop("row_id"), ["g"], how))
     assert_close(found.name, skewed.merge(names, how).name)
 
 
 def test_lookup_in_a_large_table_spreads_the_hot_key(cramped, skewed):
     rows = frame(cramped, dict(skewed))
     with temporary_settings(cramped, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(rows, rows.groupBy("g").count(), ["g"], "row_id")
-        tasks = fetch(joined.selectExpr("row_id", "spark_partition_id() AS task")).task
-    assert tasks.value_counts().max() < 0.3 * len(skewed)
+        joined = lookup(rows, rows.groupBy("g").count(), ["g"])
+        task_sizes = joined.rdd.glom().map(len).collect()
+    assert sum(task_sizes) == len(skewed) and max(task_sizes) < 0.2 * len(skewed)
+
+
+def test_lookup_matches_a_hot_zero_of_either_sign(cramped):
+    rows = frame(cramped, point=[[0.0], [-0.0]] * 50)
+    table = frame(cramped, point=[[-0.0], *([float(i)] for i in range(1, 99))]).toDF("found", "point")
+    assert fetch(lookup(rows, table, ["point"])).found.tolist() == [0] * 100
 
 
 def test_components_follow_long_chains_and_stars(either):

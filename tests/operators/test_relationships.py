@@ -55,6 +55,6 @@ def test_curve_areas_allow_for_ties_and_single_classes(spark):
 
 def test_calibration_and_histogram_bins_close_on_opposite_sides(spark):
     scored = frame(spark, run=["r"] * 4, probability=[0.0, 0.3, 0.7, 1.0], is_positive=[False, False, True, True])
-    bins = fetch(metrics.calibration(scored, ["run"]), "bin")
+    bins = fetch(metrics.calibration(metrics.probability_cells(scored, ["run"]), ["run"]), "bin")
     assert bins.index[bins.row_count > 0].tolist() == [1, 3, 7, 10]
     assert bins.index[bins.histogram_count > 0].tolist() == [1, 4, 8, 10]
