@@ -68,8 +68,8 @@ def bootstrap_intervals(
     weights = F.array_prepend(bootstrap_weights(resamples, key, seed), F.lit(1).cast("tinyint"))
     with cached(spread(target.usable_rows(training, features, key)).withColumn("_draws", weights)) as rows:
         target.check(rows)
-        trainer = Trainer(rows, target, features, preprocessing, Samples(resamples + 1, "_draws"), seed, key)
-        models = [fitted.model for fitted in sorted(trainer.fit([spec]), key=lambda fitted: fitted.sample)]
+        trainer = Trainer(rows, target, features, [spec], preprocessing, Samples(resamples + 1, "_draws"), seed, key)
+        models = [fitted.model for fitted in sorted(trainer.fit(), key=lambda fitted: fitted.sample)]
     prepared, (point, *refits) = with_estimates(new_rows, models)
 
     def quantile(probability: float) -> str:

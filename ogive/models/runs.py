@@ -184,6 +184,7 @@ def run_models(
         pairs = zip(group, results, strict=True)
         return [(fitted.spec, Run(fitted.model, holdout.split, metrics)) for fitted, metrics in pairs]
 
-    trainer = Trainer(holdout.train, target, features, preprocessing, seed=holdout.split.seed, key=holdout.split.key)
-    runs = dict(trainer.fit(specs, then=measured))
+    split = holdout.split
+    trainer = Trainer(holdout.train, target, features, specs, preprocessing, seed=split.seed, key=split.key)
+    runs = dict(trainer.fit(then=measured))
     return [runs[spec] for spec in specs]

@@ -42,7 +42,7 @@ class Target:
     @classmethod
     def of_classes(cls, df: DataFrame, name: str, positive: object = None) -> "Target":
         """The column's own classes: binary if the ``positive`` one is named, else multiclass in sorted order."""
-        found = complete_cases(df, [name]).select(quoted(name)).distinct().limit(MAX_CLASSES + 1).collect()
+        found = complete_cases(df, [name]).select(quoted(name)).distinct().take(MAX_CLASSES + 1)
         require(len(found) <= MAX_CLASSES, f"{name} has over {MAX_CLASSES} classes.")
         classes = sorted(row[0] for row in found)
         if positive is None:

@@ -1,6 +1,6 @@
 """Fit machine-learning models on one or many samples of a table, sharing every pass that can be shared."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -9,14 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import quoted
-from ogive.models import least_squares, likelihoods, trees
+from ogive.models import least_squares, likelihoods, sparse, trees
 from ogive.models.design import Design
 from ogive.models.linear import LinearPredictor
 from ogive.models.model import Model, Predictor
 from ogive.models.nearest import NearestPredictor, training_points
 from ogive.models.newton import Fit, maximize
 from ogive.models.target import Target
-from ogive.operators.encoding import STANDARDIZED, Preprocessing, learn_encoders
+from ogive.operators.encoding import STANDARDIZED, Preprocessing, learn_encoders_and_quantiles
 from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, MAX_DRAWS, Samples
 from ogive.session import cached, concurrently
 from ogive.tables import ROW_ID
@@ -72,14 +72,18 @@ class Fitted:
     model: Model
 
 
+_Task = Callable[[], list[Fitted]]
+
+
 class Trainer:
-    """Cached usable rows, with preprocessing learned from each sample's own rows and no others."""
+    """Specs to fit on cached usable rows, with preprocessing learned from each sample's own rows and no others."""
 
     def __init__(
         self,
         rows: DataFrame,
         target: Target,
         features: Sequence[str],
+        specs: Sequence[Spec],
         preprocessing: Preprocessing = STANDARDIZED,
         samples: Samples = ALL_ROWS,
         seed: int = DEFAULT_SEED,
@@ -87,40 +91,59 @@ class Trainer:
     ):
         self.rows = rows
         self.target = target
+        self.specs = specs
         self.samples = samples
         self.seed = seed
         self.key = key
-        self.encoders = learn_encoders(rows, features, preprocessing, samples)
 
-    def fit(self, specs: Sequence[Spec], then: Callable[[list[Fitted]], list] = list) -> list:
+        allowed = CLASSIFIERS if target.classes else REGRESSORS
+        require(specs, "Choose at least one model.")
+        require(len(self._specs_of(allowed)) == len(specs), f"For {target.task}, choose from {', '.join(allowed)}.")
+        require(preprocessing.fill, "Machine-learning models need preprocessing that fills missing values.")
+        quantiles = trees.BIN_QUANTILES if self._specs_of(_TREE_LEARNERS) else ()
+        self.encoders, self.summaries = learn_encoders_and_quantiles(rows, features, preprocessing, samples, quantiles)
+
+    def fit(self, then: Callable[[list[Fitted]], list] = list) -> list:
         """Fit every spec on every sample, side by side.
 
         ``then`` receives each group of models that came from one fit as soon as it is ready, so that
         large models can be scored and let go. The lists that it returns are concatenated.
         """
-        allowed = CLASSIFIERS if self.target.classes else REGRESSORS
-        require(specs, "Choose at least one model.")
-        unsuited = {spec.name for spec in specs} - set(allowed)
-        require(not unsuited, f"For {self.target.task}, choose from {', '.join(allowed)}.")
-        samples = range(self.samples.count)
-        tasks = []
-        if any(spec.name in _TREE_LEARNERS for spec in specs):
-            cells = trees.aggregate_cells(self.rows, self.target, self.encoders, self.samples, self.seed)
-            for name, (learner, decisive) in _TREE_LEARNERS.items():
-                groups = {}
-                for spec in (spec for spec in specs if spec.name == name):
-                    groups.setdefault(tuple(spec.settings[setting] for setting in decisive), []).append(spec)
-                for group in groups.values():
-                    tasks += [partial(self._grow, learner, group, sample, cells[sample]) for sample in samples]
-        if nearest := [spec for spec in specs if spec.name == "knn"]:
-            tasks += [partial(self._memorize, nearest, sample) for sample in samples]
-        if solved := [spec for spec in specs if spec.name in _SOLVERS]:
-            tasks.append(partial(self._solve, solved))
-        if logistic := [spec for spec in specs if spec.name == "logistic"]:
-            tasks.append(partial(self._maximize, logistic))
+        tasks = [*self._tree_tasks(), *self._neighbour_tasks(), *self._linear_tasks()]
         results = concurrently(*(lambda task=task: then(task()) for task in tasks))
         return [item for result in results for item in result]
 
+    def _specs_of(self, families: Container[str]) -> list[Spec]:
+        return [spec for spec in self.specs if spec.name in families]
+
+    def _tree_tasks(self) -> Iterator[_Task]:
+        if not self._specs_of(_TREE_LEARNERS):
+            return
+        cells = trees.aggregate_cells(self.rows, self.target, self.encoders, self.summaries, self.samples, self.seed)
+        for family, (learner, decisive) in _TREE_LEARNERS.items():
+            groups = {}
+            for spec in self._specs_of([family]):
+                groups.setdefault(tuple(spec.settings[setting] for setting in decisive), []).append(spec)
+            # The deepest trees take longest, so they start first.
+            for group in sorted(groups.values(), key=lambda specs: -(specs[0].settings["depth"] or trees.MAX_DEPTH)):
+                for sample, own in enumerate(cells):
+                    yield partial(self._grow, learner, group, sample, own)
+
+    def _neighbour_tasks(self) -> Iterator[_Task]:
+        if specs := self._specs_of(["knn"]):
+            yield from (partial(self._memorize, specs, sample) for sample in range(self.samples.count))
+
+    def _linear_tasks(self) -> Iterator[_Task]:
+        specs = self._specs_of([*_SOLVERS, "logistic"])
+        if specs and max(len(encoder.terms) for encoder in self.encoders) > sparse.MAX_DENSE_TERMS:
+            yield from (partial(self._fit_sparse, specs, sample) for sample in range(self.samples.count))
+        elif specs:
+            yield partial(self._maximize if self.target.classes else self._solve, specs)
+
+    def _fit_sparse(self, specs: list[Spec], sample: int) -> list[Fitted]:
+        design = sparse.SparseDesign(self.rows, self.target, self.encoders[sample], self.samples.weight(sample))
+        return [self._fitted(spec, sample, design.fit(spec.name, spec.settings)) for spec in specs]
+
     def _solve(self, specs: list[Spec]) -> list[Fitted]:
         design = Design(self.rows, self.target.label, self.encoders, self.samples)
         return [
@@ -177,7 +200,7 @@ def fit_models(
 ) -> list[Model]:
     """Fit one model per spec on all rows that have a usable target."""
     with cached(target.usable_rows(df, features, key)) as rows:
-        prepare = partial(Trainer, rows, target, features, preprocessing, key=key)
+        prepare = partial(Trainer, rows, target, features, specs, preprocessing, key=key)
         _, trainer = concurrently(partial(target.check, rows), prepare)
-        models = {fitted.spec: fitted.model for fitted in trainer.fit(specs)}
+        models = {fitted.spec: fitted.model for fitted in trainer.fit()}
     return [models[spec] for spec in specs]

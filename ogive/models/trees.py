@@ -11,7 +11,6 @@ import sys
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import cached_property, partial
 
 import numpy as np
@@ -23,15 +22,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from ogive.functions.sql import array, columns, constant, literal, number, quoted, with_expressions
+from ogive.functions.sql import array, columns, constant, literal, quoted, with_expressions
 from ogive.models.target import Target
 from ogive.operators.encoding import Encoder
-from ogive.operators.quantiles import summarize_samples
+from ogive.operators.quantiles import Summary
 from ogive.operators.sampling import Samples
 from ogive.session import checkpoint, checkpoint_measuring, concurrently, shared_folder, task_rows
 from ogive.sources.files import Folder
 
 BINS = 32
+BIN_QUANTILES = tuple(i / BINS for i in range(BINS))
 
 # Spark ML's limit, which stands in for a tree of unlimited depth.
 MAX_DEPTH = 30
@@ -92,11 +92,14 @@ class Cells:
 
 
 def aggregate_cells(
-    rows: DataFrame, target: Target, encoders: Sequence[Encoder], samples: Samples, seed: int
+    rows: DataFrame,
+    target: Target,
+    encoders: Sequence[Encoder],
+    summaries: Sequence[Sequence[Summary]],
+    samples: Samples,
+    seed: int,
 ) -> list[Cells]:
-    """Bin each sample's numbers at its own exact quantiles, and merge the rows of each cell."""
-    values = [number(feature.name) for feature in encoders[0].numbers]
-    summaries = summarize_samples(rows, values, samples, [Fraction(i, BINS) for i in range(BINS)])
+    """Bin each sample's numbers at the quantiles of its summaries, and merge the rows of each cell."""
     # Rounding a mean to single precision hides the order of summation, so that reruns split alike.
     label = "sum(w * y) / sum(w)" if target.classes else "DOUBLE(FLOAT(sum(w * y) / sum(w)))"
 

@@ -65,7 +65,7 @@ def contingency_table(df: DataFrame, row_variable: str, column_variable: str) ->
         .count()
     )
     limit = task_rows(df.sparkSession)
-    heads = cells.groupBy("head").agg(*columns("sum(count) AS head_total")).limit(limit + 1).collect()
+    heads = cells.groupBy("head").agg(*columns("sum(count) AS head_total")).take(limit + 1)
     require(len(heads) <= limit, f"{column_variable} has over {limit} levels; make it the row variable.")
     all_heads = constant([row.asDict() for row in heads], "array<struct<head:string, head_total:bigint>>")
     frame = cells.groupBy("side").agg(*columns("sum(count) AS side_total")).selectExpr("*", f"inline({all_heads})")

@@ -18,7 +18,8 @@ from ogive.session import spread
 from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_columns, require_new_columns
 
-# Both measures set every cluster against every other, so they hold one summary row for each.
+# Both measures set every cluster against every other, from a bounded number of summary rows.
+MAX_CLUSTERS = 1 << 14
 MAX_SUMMARY_ROWS = 1 << 19
 DISTANCE_BLOCK = 1 << 18
 
@@ -67,7 +68,7 @@ def silhouettes(
     labelled, rows, count = _labelled_points(df, features, label, scale)
     if not 2 <= count < rows:
         return df.limit(0).selectExpr("*", "0D AS silhouette")
-    pieces = MICRO_CLUSTERS if rows <= MAX_SUMMARY_ROWS else min(MICRO_CLUSTERS, max(2, MAX_SUMMARY_ROWS // count))
+    pieces = MICRO_CLUSTERS if rows <= MAX_SUMMARY_ROWS else min(MICRO_CLUSTERS, MAX_SUMMARY_ROWS // count)
     micro = with_micro_cluster(spread(labelled), "_point", seed, pieces)
     kernel = _Silhouettes(sketch(micro, "_point", len(features), ["_label", "_micro"], key))
 
@@ -117,7 +118,7 @@ def _labelled_points(df: DataFrame, features: Sequence[str], label: str, scale:
     point, _ = feature_space(df, features, scale)
     labelled = df.selectExpr("*", f"{text(df, label)} AS _label", f"{point} AS _point").where("_label IS NOT NULL")
     rows, count = labelled.selectExpr("count(*)", "count(DISTINCT _label)").first()
-    require(count <= MAX_SUMMARY_ROWS or count == rows, f"{label} has {count} levels, too many to rate as clusters.")
+    require(count <= MAX_CLUSTERS or count == rows, f"{label} has {count} levels, too many to rate as clusters.")
     return labelled, rows, count
 
 

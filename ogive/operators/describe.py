@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import columns, constant, literal, number, quoted, rows_of
+from ogive.functions.sql import array, columns, constant, literal, number, quoted, rows_of, text
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.ordering import range_index, running_totals
 from ogive.operators.quantiles import QUARTILES, summarize_samples
@@ -30,28 +30,26 @@ def numeric_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
 def describe_columns(df: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` and :data:`STATISTICS` of each ``variable`` that has values in a group."""
     require_numeric(df, names)
-    samples, keys = ALL_ROWS, [None]
+    samples, keys = ALL_ROWS, [[]]
     if groups:
         df = complete_cases(df, groups)
-        group = f"struct({', '.join(map(quoted, groups))})"
-        distinct = df.select(*map(quoted, groups)).distinct()
+        key = array(text(df, name) for name in groups)
         most = MAX_NARROWED_SERIES // len(names)
-        keys = [row.asDict() for row in distinct.take(most + 1)]
+        keys = [texts for (texts,) in df.select(*map(quoted, groups)).distinct().selectExpr(key).take(most + 1)]
         if len(keys) > most:
             return describe_groups(numeric_cells(df, names, groups), [*groups, "variable"], "value")
-        listed = constant(keys, f"array<struct<{distinct.schema.toNullable().toDDL()}>>")
-        samples = Groups(len(keys), f"INT(array_position({listed}, {group})) - 1")
+        samples = Groups(len(keys), f"INT(array_position({constant(keys, 'array<array<string>>')}, {key})) - 1")
 
     summaries = summarize_samples(df, [number(name) for name in names], samples, QUARTILES)
     rows = [
-        (*(key or {}).values(), name, s.count, s.mean, s.sample_deviation, s.minimum, *s.quantiles, s.maximum)
-        for key, own in zip(keys, summaries, strict=True)
-        for name, s in zip(names, own, strict=True)
-        if s.count
+        (texts, name, own.count, own.mean, own.sample_deviation, own.minimum, *own.quantiles, own.maximum)
+        for texts, of_group in zip(keys, summaries, strict=True)
+        for name, own in zip(names, of_group, strict=True)
+        if own.count
     ]
-    fields = [f"{quoted(name)} {df.schema[name].dataType.simpleString()}" for name in groups]
-    fields += ["variable string", "row_count bigint", *(f"{name} double" for name in STATISTICS)]
-    return small_table(df.sparkSession, rows, ", ".join(fields))
+    schema = "texts array<string>, variable string, row_count bigint, " + ", ".join(f"{s} double" for s in STATISTICS)
+    typed = (f"CAST(texts[{i}] AS {dict(df.dtypes)[name]}) AS {quoted(name)}" for i, name in enumerate(groups))
+    return small_table(df.sparkSession, rows, schema).selectExpr(*typed, "* EXCEPT (texts)")
 
 
 def describe_groups(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

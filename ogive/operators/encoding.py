@@ -22,7 +22,7 @@ from ogive.functions.sql import (
     quoted,
 )
 from ogive.operators.batches import as_numbers
-from ogive.operators.profiling import value_counts
+from ogive.operators.profiling import MOST_FREQUENT_VALUE, value_counts
 from ogive.operators.quantiles import Summary, summarize_columns, summarize_samples
 from ogive.operators.sampling import ALL_ROWS, Samples
 from ogive.session import checkpoint, concurrently
@@ -208,16 +208,11 @@ class Encoder:
         wrong = [feature.name for feature in self.numbers if not is_numeric(df, feature.name)]
         require(not wrong, f"Columns are not numeric: {', '.join(wrong)}.")
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``<number>_scaled``, ``indicator_count``, and ``<category>_index`` for the indicator that is 1."""
+    def with_numbers(self, df: DataFrame) -> DataFrame:
+        """Add each number's term as ``<number>_scaled``."""
         self.require_inputs(df)
-        first = len(self.numbers)
-        return df.selectExpr(
-            "*",
-            *(f"{feature.value} AS {quoted(feature.name + '_scaled')}" for feature in self.numbers),
-            *(f"{block.start - first} + {c.index} AS {quoted(c.name + '_index')}" for c, block in self.blocks()),
-            f"{len(self.terms) - first} AS indicator_count",
-        )
+        terms = (f"{feature.value} AS {quoted(feature.name + '_scaled')}" for feature in self.numbers)
+        return df.selectExpr("*", *terms)
 
 
 def learn_encoders(
@@ -228,11 +223,23 @@ def learn_encoders(
     Missing numbers take the exact median and missing categories the mode, the first by code point
     among equals. Numeric and boolean columns are numbers; all others are categories.
     """
+    return learn_encoders_and_quantiles(df, features, preprocessing, samples, ())[0]
+
+
+def learn_encoders_and_quantiles(
+    df: DataFrame,
+    features: Sequence[str],
+    preprocessing: Preprocessing,
+    samples: Samples,
+    probabilities: Sequence[float],
+) -> tuple[list[Encoder], list[list[Summary]]]:
+    """:func:`learn_encoders`, and from the same passes each filled number's median and further quantiles."""
     require_columns(df, features)
     numeric = [name for name in features if is_numeric(df, name)]
     categorical = [name for name in features if name not in numeric]
+    filled = [number(name) for name in numeric if preprocessing.fill]
     summaries, counts = concurrently(
-        partial(summarize_samples, df, [number(name) for name in numeric if preprocessing.fill], samples),
+        partial(summarize_samples, df, filled, samples, (0.5, *probabilities)),
         partial(_level_counts, df, categorical, samples),
     )
 
@@ -247,13 +254,14 @@ def learn_encoders(
         mode = max(levels, key=seen.get, default=None) if preprocessing.fill else None
         return CategoryInput(name, levels[1:] if preprocessing.drop_first else levels, mode)
 
-    return [
+    encoders = [
         Encoder(
             [number_input(sample, i, name) for i, name in enumerate(numeric)],
             [category_input(sample, i, name) for i, name in enumerate(categorical)],
         )
         for sample in range(samples.count)
     ]
+    return encoders, summaries
 
 
 def feature_space(df: DataFrame, features: Sequence[str], scale: bool = True) -> tuple[str, int]:
@@ -286,7 +294,7 @@ def _choices(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[list[str],
     if not names:
         return {}
     counts = checkpoint(value_counts(df, names))
-    facts = counts.groupBy("variable").agg(*columns("count(*)", "min(struct(-row_count, value)).value")).collect()
+    facts = counts.groupBy("variable").agg(*columns("count(*)", MOST_FREQUENT_VALUE)).collect()
     few = [name for name, levels, _ in facts if levels <= MAX_OPTIONS]
     listed = counts.where(counts.variable.isin(few)).collect()
     return {name: (sorted(row.value for row in listed if row.variable == name), mode) for name, _, mode in facts}

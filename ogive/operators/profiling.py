@@ -40,6 +40,8 @@ from ogive.tables import ROW_ID, small_table
 from ogive.validation import require_columns
 
 PREVIEW_ROWS = 50
+# An aggregate over value counts. Among equally frequent values it picks the first by code point.
+MOST_FREQUENT_VALUE = "min(struct(-row_count, value)).value"
 
 _SUMMARY_SCHEMA = """
     variable string, missing_count bigint, missing_pct double, unique_count bigint,

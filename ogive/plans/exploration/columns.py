@@ -56,7 +56,7 @@ def eda_column_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
     def write_summary() -> DataFrame:
         summary = profiling.column_summary(subscribers, names, SUBSCRIBER_NUMBERS)
         missing = summary.select("variable", "missing_count", "missing_pct")
-        outputs.write_all(column_summary=summary, missing_values=missing.coalesce(1))
+        outputs.write_all(column_summary=summary, missing_values=missing)
         return summary
 
     return concurrently(write_summary, lambda: outputs.write("overview", profiling.overview(subscribers, names)))[0]

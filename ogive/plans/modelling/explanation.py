@@ -55,7 +55,7 @@ def classifier_permutation_importance(spark: SparkSession, data_dir: str) -> Dat
     """Measure how much test accuracy a logistic churn model loses when each feature is shuffled."""
     rows = CHURN.usable_rows(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
     with hold_out(rows, CHURN, FIFTH_BY_CLASS) as holdout:
-        (fitted,) = Trainer(holdout.train, CHURN, CHURN_FEATURES).fit([Spec("logistic")])
+        (fitted,) = Trainer(holdout.train, CHURN, CHURN_FEATURES, [Spec("logistic")]).fit()
         return explain.permutation_importance(holdout.test, fitted.model, scoring="accuracy")
 
 
@@ -68,7 +68,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str
     specs = [Spec("random_forest"), Spec("gradient_boosting")]
     models = fit_models(read_table(spark, data_dir, "subscribers"), SPEND, features, specs, UNSCALED)
     ranking = explain.importance_ranking(spark, models)
-    Outputs(spark, output_dir).write("top_features", ranking.where(f"rank <= {TOP_FEATURES}").coalesce(1))
+    Outputs(spark, output_dir).write("top_features", ranking.where(f"rank <= {TOP_FEATURES}"))
     return ranking
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ogive.operators import encoding, sampling
+from ogive.operators.indicators import learn_levels, with_indicators
 from ogive.plans.studies import FIFTH_UP
 from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
@@ -30,13 +31,23 @@ def split_and_fold_assignment(spark: SparkSession, data_dir: str, output_dir: st
 def train_only_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill, scale and one-hot encode all subscribers with values that only the train rows have shaped.
 
-    Stores ``encoder``, whose JSON text ``Encoder.from_dict`` turns back into the learned preprocessing.
+    Stores what later scoring needs: the ``levels`` with their indicators, and ``encoder``, whose JSON
+    text ``Encoder.from_dict`` turns back into the filling and scaling of the numbers.
     """
-    features = ("age", "income", "usage_hours", "plan", "city")
-    rows = sampling.with_split(read_table(spark, data_dir, "subscribers").select(ROW_ID, *features), FIFTH_UP)
-    (encoder,) = encoding.learn_encoders(rows.where("split = 'train'"), features)
-    Outputs(spark, output_dir).write("encoder", small_table(spark, [(json.dumps(asdict(encoder)),)], "json string"))
-    return encoder.transform(rows).drop(*features)
+    numbers = ("age", "income", "usage_hours")
+    categories = ("plan", "city")
+    outputs = Outputs(spark, output_dir)
+    subscribers = read_table(spark, data_dir, "subscribers").select(ROW_ID, *numbers, *categories)
+    rows = sampling.with_split(subscribers, FIFTH_UP)
+    train = rows.where("split = 'train'")
+
+    def learn_numbers() -> encoding.Encoder:
+        (encoder,) = encoding.learn_encoders(train, numbers)
+        outputs.write("encoder", small_table(spark, [(json.dumps(asdict(encoder)),)], "json string"))
+        return encoder
+
+    encoder, levels = concurrently(learn_numbers, lambda: outputs.write("levels", learn_levels(train, categories)))
+    return with_indicators(encoder.with_numbers(rows), levels, categories).drop(*numbers, *categories)
 
 
 def feature_input_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,7 @@ class StoredTable:
         path = versions.get(version)
         if path is None:
             path = (self.folder / f"v{version:08d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}").path
-            rows = df.coalesce(1) if df.isLocal() else df
-            rows.write.options(**self._options, **_MARK_COMPLETE).save(path, self.file_format, partitionBy=partition_by)
+            df.write.options(**self._options, **_MARK_COMPLETE).save(path, self.file_format, partitionBy=partition_by)
         return self.folder.spark.read.load(path, self.file_format, df.schema, **self._options)
 
     def append_new(self, df: DataFrame, key: Sequence[str]) -> None:

@@ -131,7 +131,7 @@ class Workspace:
         log = [*self._state.log, *change.entries]
         concurrently(
             lambda: change.table.write.parquet(working.path),
-            lambda: self._log_table(log).coalesce(1).write.parquet((home / "log").path),
+            lambda: self._log_table(log).write.parquet((home / "log").path),
         )
         self._commit(working, log)
         return self.working

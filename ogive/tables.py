@@ -30,7 +30,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
     """
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(_plain(records), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(_plain(records), to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def _plain(value: object) -> object:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ogive.functions.sql import with_expressions
-from ogive.models import explain, scoring, selection
+from ogive.models import explain, scoring, selection, sparse
 from ogive.models.evaluation import class_report, hold_out, score_parts
 from ogive.models.intervals import bootstrap_intervals
 from ogive.models.registry import ModelStore, Registry
@@ -84,9 +84,24 @@ def test_trees_respect_their_row_minimums(spark, customers):
     assert nodes.row_count.min() >= 9 and nodes.dropna().row_count.min() >= 40
 
 
+@pytest.mark.parametrize(
+    "target, specs",
+    [
+        (AMOUNT, [Spec("linear"), Spec("ridge", penalty=50), Spec("lasso", penalty=0.2)]),
+        (LEAVES, [Spec("logistic", inverse_penalty=0.1)]),
+        (TIER, [Spec("logistic", inverse_penalty=0.1)]),
+    ],
+)
+def test_sparse_fits_reach_the_optimum_of_the_exact_solvers(customers, monkeypatch, target, specs):
+    exact = fit_models(customers, target, FEATURES, specs)
+    monkeypatch.setattr(sparse, "MAX_DENSE_TERMS", 0)
+    for model, expected in zip(fit_models(customers, target, FEATURES, specs), exact, strict=True):
+        assert estimates(model, customers) == pytest.approx(estimates(expected, customers), abs=1e-4)
+
+
 def test_linear_models_scored_together_equal_each_alone(customers):
     samples = Samples.where(["row_id % 2 = 0", "`the plan` = 'plus'", "true"])
-    models = [fitted.model for fitted in Trainer(customers, AMOUNT, FEATURES, samples=samples).fit([Spec("ridge")])]
+    models = [fitted.model for fitted in Trainer(customers, AMOUNT, FEATURES, [Spec("ridge")], samples=samples).fit()]
     together = fetch(score_parts(customers, models, "row_id"), "model", "part").predicted_value
     assert_close(together, np.concatenate([estimates(model, customers) for model in models]))
 

@@ -6,6 +6,7 @@ import pytest
 
 from ogive.operators import batches, encoding
 from ogive.operators.encoding import Encoder, learn_encoders
+from ogive.operators.indicators import learn_levels, with_indicators
 from ogive.operators.sampling import Samples
 from tests.support.comparison import assert_close
 from tests.support.frames import NAN, fetch, frame
@@ -17,7 +18,17 @@ def test_each_sample_learns_from_its_own_rows_only(spark):
     assert (first.terms, first.numbers[0].fill, first.categories[0].fill) == (["x", "g_a", "g_b"], 2, "a")
     assert (second.terms, second.numbers[0].centre, second.numbers[0].scale) == (["x", "g_z"], 200, 100)
     restored = Encoder.from_dict(json.loads(json.dumps(asdict(first))))
-    assert_close(fetch(restored.transform(table)).g_index, [1, 0, 0, NAN, NAN])
+    assert_close(fetch(restored.with_numbers(table)).x_scaled, np.array([-1, 1, 0, 98, 298]) * 1.5**0.5)
+
+
+def test_indicators_are_numbered_through_all_columns(either):
+    cities = [None, "unseen", *["Zoo"] * 98, *(f"é{i:03}" for i in range(100))]
+    table = frame(either, {"the plan": list("ba") * 100}, city=cities)
+    levels = learn_levels(table.where("row_id > 1"), ["the plan", "city"])
+    rows = fetch(with_indicators(table, levels, ["the plan", "city"]))
+    assert rows["the plan_index"].tolist() == [1, 0] * 100
+    assert_close(rows.city_index, [2, NAN, *[2] * 98, *range(3, 103)])
+    assert set(rows.indicator_count) == {103}
 
 
 @pytest.mark.parametrize("levels", [3, 150])
