@@ -146,9 +146,9 @@ def bounds_below(bounds: Sequence[str], key: str) -> str:
 
 def elements_below(ascending: str, length: int, key: str) -> str:
     """How many elements of a sorted array expression lie strictly below ``key``, by binary search."""
-    steps = array(str(1 << bit) for bit in reversed(range(length.bit_length())))
-    passes = f"get({ascending}, _found + _step - 1) < {key}"
-    return f"coalesce(aggregate({steps}, 0, (_found, _step) -> IF({passes}, _found + _step, _found)), 0)"
+    steps = array(str(1 << bit) for bit in reversed(range(length.bit_length() or 1)))
+    advance = f"IF(get({ascending}, _found + _step - 1) < _key, _found + _step, _found)"
+    return f"transform(array({key}), _key -> aggregate({steps}, 0, (_found, _step) -> {advance}))[0]"
 
 
 def columns(*expressions: str) -> list[Column]:

@@ -10,7 +10,16 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import bounds_below, columns, constant, literal, number, quoted
+from ogive.functions.sql import (
+    MAX_INLINE_TERMS,
+    bounds_below,
+    columns,
+    constant,
+    elements_below,
+    literal,
+    number,
+    quoted,
+)
 from ogive.operators.balance import balancing_sample, range_count
 from ogive.validation import require
 
@@ -23,16 +32,21 @@ def range_index(df: DataFrame, order: Sequence[str]) -> str:
     The bounds come from a fixed-size sample of the distinct values, so a frequent value does not
     crowd out the others. They only balance the work and have no effect on results.
     """
-    types = [data_type for _, data_type in df.selectExpr(*order).dtypes]
     sample = sorted(set(balancing_sample(df, order, distinct=True)))
     bounds = sample[:: math.ceil(len(sample) / range_count(df)) or 1]
+    types = [data_type for _, data_type in df.selectExpr(*order).dtypes]
 
-    def key(parts: Sequence[str]) -> str:
-        fields = [f"CAST({part} AS {data_type})" for part, data_type in zip(parts, types, strict=True)]
-        named = ", ".join(f"'k{i}', {field}" for i, field in enumerate(fields))
-        return f"named_struct({named})" if len(fields) > 1 else fields[0]
+    def key(parts: Iterable[str]) -> str:
+        typed = [f"CAST({part} AS {data_type})" for part, data_type in zip(parts, types, strict=True)]
+        fields = ", ".join(f"{part} AS k{i}" for i, part in enumerate(typed))
+        return f"struct({fields})" if len(typed) > 1 else typed[0]
 
-    return bounds_below([key([literal(value) for value in bound]) for bound in bounds], key(order))
+    if len(bounds) <= MAX_INLINE_TERMS:
+        return bounds_below([key(map(literal, bound)) for bound in bounds], key(order))
+    # Thousands of bounds travel as one text, which Spark parses once.
+    texts = [{f"k{i}": str(value) for i, value in enumerate(bound)} for bound in bounds]
+    parsed = f"CAST({constant(texts, _struct_array(['string'] * len(types)))} AS {_struct_array(types)})"
+    return elements_below(parsed if len(types) > 1 else f"{parsed}.k0", len(bounds), key(order))
 
 
 def running_totals(
@@ -88,6 +102,10 @@ def rolling_mean(df: DataFrame, column: str, order: Sequence[str], window: int)
     )
 
 
+def _struct_array(types: Sequence[str]) -> str:
+    return "array<struct<" + ", ".join(f"k{i}:{data_type}" for i, data_type in enumerate(types)) + ">>"
+
+
 def _join_carries(rows: DataFrame, per_range: DataFrame, groups: Sequence[str], names: Iterable[str]) -> DataFrame:
     """Give each row the sums of its group's earlier ranges, and of all its ranges."""
     group = f"PARTITION BY {', '.join(map(quoted, groups))}"

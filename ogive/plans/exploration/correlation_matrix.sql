@@ -10,7 +10,10 @@ cells AS (
     SELECT *, unnest(['income', 'balance', 'credit_limit', 'monthly_spend', 'prior_monthly_spend']) AS variable,
            unnest([income, balance, credit_limit, monthly_spend, prior_monthly_spend]) AS x
     FROM money
+),
+correlations AS (
+    SELECT variable, corr(x, income) AS income, corr(x, balance) AS balance, corr(x, credit_limit) AS credit_limit,
+           corr(x, monthly_spend) AS monthly_spend, corr(x, prior_monthly_spend) AS prior_monthly_spend
+    FROM cells GROUP BY variable HAVING min(x) < max(x)
 )
-SELECT variable, corr(x, income) AS income, corr(x, balance) AS balance, corr(x, credit_limit) AS credit_limit,
-       corr(x, monthly_spend) AS monthly_spend, corr(x, prior_monthly_spend) AS prior_monthly_spend
-FROM cells GROUP BY variable
+SELECT variable, if(isnan(COLUMNS(* EXCLUDE variable)), NULL, COLUMNS(* EXCLUDE variable)) AS "\0" FROM correlations

@@ -27,6 +27,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # The JVM compiles no longer method, so very wide projections are faster without fusing.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("ogive").config(map=defaults | (settings or {}))

@@ -37,6 +37,9 @@ class Inbox:
         A backfill that was interrupted goes on with the parts that have not arrived yet.
         """
         pending = divide(rows.to(self.schema), self._pending, deliveries)
+        if not (pending.names() or self.arrived.names()):
+            # A table without rows still makes one delivery, so that the stream creates its output.
+            rows.to(self.schema).write.parquet((self.arrived / "delivery-0").path)
         if self.arrived.names():
             yield
         for name in pending.names():

@@ -33,6 +33,16 @@ def test_ranges_split_a_hot_value_evenly(spark, skewed):
     assert ranges.r.value_counts().max() < 0.1 * len(skewed)
 
 
+def test_thousands_of_ranges_over_mixed_types_keep_the_order(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "500")
+    times = pd.Timestamp("2024-03-31") + pd.to_timedelta(np.arange(5000) // 7, "s") / 8
+    table = frame(wide, at=times, name=[f"é'{i % 7}" for i in range(5000)]).repartition(4)
+    for order in (["at", "name"], ["row_id / 3"]):
+        ranges = fetch(table.selectExpr("row_id", f"{ordering.range_index(table, order)} AS r")).r
+        assert ranges.is_monotonic_increasing and ranges.nunique() > 1000
+
+
 def test_no_rows_get_no_numbers(spark):
     assert ordering.number_rows(frame(spark, x=[1]).limit(0), ["x"], "n").isEmpty()
 

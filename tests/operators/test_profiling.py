@@ -1,11 +1,12 @@
 import datetime
 
+import numpy as np
 import pytest
 
 from ogive.operators import profiling, readiness, shapes, variable_types
 from ogive.tasks import BINARY, COUNT
 from tests.support.comparison import assert_close
-from tests.support.frames import NAN, fetch, frame, no_numbers
+from tests.support.frames import NAN, cloud_frame, fetch, frame, no_numbers
 
 TYPED_COLUMNS = {
     "blank": ("constant", no_numbers(30)),
@@ -52,6 +53,13 @@ def test_a_table_without_rows_still_lists_its_columns(spark):
         assert fetch(summarize(empty, ["x", "label"], ["x"]), "variable").unique_count.tolist() == [0, 0]
 
 
+def test_hundreds_of_columns_are_profiled_together(spark):
+    table, names = cloud_frame(spark, np.arange(5 * 200.0).reshape(5, 200))
+    summary = fetch(profiling.column_summary(table.repartition(2), names, names), "variable").loc[names]
+    assert_close(summary[["unique_count", "median", "skewness"]], [(5, 400 + i, 0) for i in range(200)])
+    assert tuple(profiling.overview(table.repartition(2), names).first()) == (5, 200, 0, 0)
+
+
 def test_every_semantic_type_is_detected(typed):
     detected = fetch(variable_types.detect_types(typed, list(TYPED_COLUMNS)), "variable")
     assert detected.detected_type.to_dict() == {name: kind for name, (kind, _) in TYPED_COLUMNS.items()}

@@ -43,6 +43,13 @@ def test_an_interrupted_backfill_delivers_every_row_once(folder, inbox, rows):
     assert fetch(sink.read()).equals(fetch(rows))
 
 
+def test_a_table_without_rows_gives_an_empty_result(folder, inbox, rows):
+    sink = UpsertSink(folder / "counts", ["key"])
+    for _ in inbox.backfill(rows.limit(0)):
+        sink.drain(inbox.stream().groupBy("key").count(), state_partitions=1)
+    assert sink.read().isEmpty()
+
+
 def test_streams_leave_the_sessions_settings_alone(spark, folder, inbox, rows):
     before = spark.conf.getAll
     next(inbox.backfill(rows))
