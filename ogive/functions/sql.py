@@ -161,6 +161,14 @@ def with_expressions(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def where_computed(df: DataFrame, flag: str) -> DataFrame:
+    """The rows in which a costly boolean column is true.
+
+    Spark would push a plain filter down to the scan, and copy the column's whole derivation into it.
+    """
+    return df.selectExpr("*", f"explode(IF({quoted(flag)}, array(0), NULL)) AS _kept").drop("_kept")
+
+
 def rows_of(records: Iterable[dict[str, str]]) -> str:
     """A generator that turns each input row into one row per record of ``{column: expression}``."""
     structs = (

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import constant, distance, quoted
 from ogive.operators.batches import as_matrix, map_points, reduce_batches
-from ogive.operators.clustering.micro import MICRO_CLUSTERS, Sketch, sketch, squared_distances, with_micro_cluster
+from ogive.operators.clustering.micro import Sketch, sketch, squared_distances, with_micro_cluster
 from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
 from ogive.session import cached
 from ogive.tables import ROW_ID, small_table
 from ogive.validation import require, require_new_columns
 
+MICRO_CLUSTERS_PER_CLUSTER = 32
 RESTARTS = 20
 MAX_STEPS = 100
 
@@ -71,7 +72,7 @@ def _fit(
 ) -> list[tuple[np.ndarray, float]]:
     """For each k, the centres and the sum of all rows' squared distances to the nearest of them."""
     with cached(df.selectExpr(f"{point} AS point", f"{quoted(key)} AS id")) as points:
-        micro = with_micro_cluster(points, "point", seed, max(MICRO_CLUSTERS, 8 * max(ks)))
+        micro = with_micro_cluster(points, "point", seed, MICRO_CLUSTERS_PER_CLUSTER * max(*ks, 4))
         summary = sketch(micro, "point", dimensions, ["_micro"], "id")
         moving = {k: _best_restart(summary, k, np.random.default_rng([seed, k])) for k in ks}
         fits = {}

@@ -43,17 +43,30 @@ def local_outlier_factor(
     rows = df.selectExpr(f"BIGINT({quoted(key)}) AS id", f"{point} AS point")
     points = checkpoint(first_copies(rows, neighbours + 1).selectExpr("*", "id AS label"))
     found = checkpoint(with_neighbours(points, points.drop("copy"), Search(neighbours, slack=slack)))
-    edges = found.selectExpr("id AS own", "inline(neighbours)")
-    radii = found.selectExpr("id", "element_at(neighbours, -1).distance AS radius")
-    density = f"1 / (avg(greatest(distance, radius)) + {literal(MIN_REACH)}) AS density"
-    densities = checkpoint(edges.join(radii, "id").groupBy("own").agg(*columns(density)).toDF("id", "density"))
-    around = edges.join(densities, "id").groupBy("own").avg("density").toDF("id", "around")
-    scores = points.where("copy = 1").join(around, "id").join(densities, "id")
 
-    by_point = scores.selectExpr("point AS _point", "around / density AS _score")
-    scored = lookup(df.selectExpr("*", f"{point} AS _point"), by_point, ["_point"])
+    located = df.selectExpr("*", f"{point} AS _point")
+    scored = checkpoint(lookup(located, _scores_by_point(found), ["_point"]).drop("_point"))
     (cutoff,) = summarize(scored, ["_score"], [1 - flagged_share])[0].quantiles
     parameters = {"neighbours": neighbours, "flagged_share": flagged_share, "slack": slack}
     flag = f"_score > {literal(cutoff + FENCE_TOLERANCE)}"
     limits = [("outlier_score", None, cutoff)]
     return Detection("local_outlier_factor", df, features, parameters, scored, "_score", flag, limits)
+
+
+def _scores_by_point(found: DataFrame) -> DataFrame:
+    radii = found.selectExpr("id", "element_at(neighbours, -1).distance AS radius")
+    densities = (
+        found.selectExpr("id AS own", "inline(neighbours)")
+        .join(radii, "id")
+        .groupBy("own")
+        .agg(*columns(f"1 / (avg(greatest(distance, radius)) + {literal(MIN_REACH)})"))
+        .toDF("id", "density")
+    )
+    distinct = found.where("copy = 1")
+    scores = (
+        distinct.selectExpr("id AS own", "explode(array_append(neighbours.id, id)) AS id")
+        .join(densities, "id")
+        .groupBy("own")
+        .agg(*columns("avg(density) FILTER (WHERE id <> own) / max(density) FILTER (WHERE id = own) AS _score"))
+    )
+    return distinct.selectExpr("id AS own", "point AS _point").join(scores, "own").drop("own")

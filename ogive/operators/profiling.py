@@ -1,10 +1,10 @@
 """What a data set holds: size, duplicates, missing values, frequencies and a summary per column."""
 
 from collections.abc import Sequence
-from itertools import chain, starmap
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 from ogive.functions.moments import sample_kurtosis, sample_skewness
 from ogive.functions.parsing import parse_date
 from ogive.functions.sql import (
-    NULL_NUMBER,
     NULL_TEXT,
     columns,
     constant,
@@ -128,32 +127,29 @@ def daily_counts(df: DataFrame, name: str) -> DataFrame:
 
 
 def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of every distinct value of every column, from one scan and one shuffle.
+    """The ``row_count`` of every distinct value of every column, reading and shuffling each column once.
 
     Numbers are in ``value``, and whatever a double cannot hold exactly is in ``label`` as text;
-    ``known`` is false for the missing values. Every column has a row, even in an empty table.
-    Distinct counts, modes and types all follow from this table.
+    ``known`` is false for the missing values. Every column also has an unknown row that counts
+    nothing, so that it appears even for an empty table. Distinct counts, modes and types all follow
+    from this table.
     """
     require_columns(df, names)
-
-    def cell(position: int, name: str) -> dict[str, str]:
-        data_type = df.schema[name].dataType
-        return {
-            "position": str(position),
-            "value": number(name) if isinstance(data_type, NumericType) else NULL_NUMBER,
-            "label": NULL_TEXT if isinstance(data_type, DoubleType | IntegerType) else text(df, name),
-        }
-
-    cells = df.selectExpr(rows_of(starmap(cell, enumerate(names))), "1L AS row_count")
-    placeholders = df.sparkSession.range(0, len(names), 1, 1).selectExpr("INT(id)", NULL_NUMBER, NULL_TEXT, "0L")
-    counted = cells.union(placeholders).groupBy("position", "value", "label").agg(F.sum("row_count").alias("row_count"))
-    return counted.selectExpr(
-        f"{constant(list(names), 'array<string>')}[position] AS variable",
-        "value",
-        "label",
-        "row_count",
-        "value IS NOT NULL OR label IS NOT NULL AS known",
-    )
+    exact = [name for name in names if isinstance(df.schema[name].dataType, DoubleType | IntegerType)]
+    variable = f"{constant(list(names), 'array<string>')}[position] AS variable"
+
+    def counted(cells: dict[str, str]) -> DataFrame:
+        rows = rows_of({"position": str(list(names).index(name)), "cell": cell} for name, cell in cells.items())
+        return df.selectExpr(rows).groupBy("position", "cell").count().selectExpr(variable, "cell", "count")
+
+    schema = "variable string, value double, label string, row_count bigint"
+    parts = [small_table(df.sparkSession, [(name, None, None, 0) for name in names], schema)]
+    if numbers := {name: number(name) for name in exact}:
+        parts.append(counted(numbers).selectExpr("variable", "cell", NULL_TEXT, "count"))
+    if labels := {name: text(df, name) for name in names if name not in exact}:
+        value = f"IF({stored_as(df, NumericType)}, DOUBLE(cell), NULL)"
+        parts.append(counted(labels).selectExpr("variable", value, "cell", "count"))
+    return reduce(DataFrame.union, parts).selectExpr("*", "value IS NOT NULL OR label IS NOT NULL AS known")
 
 
 def stored_as(df: DataFrame, *types: type) -> str:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ogive.functions.sql import columns
+from ogive.functions.sql import columns, where_computed
 from ogive.models import diagnostics
 from ogive.models.evaluation import hold_out
 from ogive.models.runs import run_statistical
@@ -13,7 +13,7 @@ from ogive.operators.cleaning import complete_cases
 from ogive.operators.profiling import variables
 from ogive.operators.sampling import with_split
 from ogive.plans.studies import CLAIMS, FIFTH, FIFTH_UP, POLICY_FEATURES, SPEND, SPEND_FEATURES
-from ogive.session import concurrently
+from ogive.session import WIDE_PROJECTIONS, concurrently, preferred_settings
 from ogive.sources.outputs import Outputs
 from ogive.tables import ROW_ID, read_table
 
@@ -41,10 +41,11 @@ def ols_influence_diagnostics(spark: SparkSession, data_dir: str, output_dir: st
     train = with_split(complete_cases(subscribers, [SPEND.name, *SPEND_FEATURES]), FIFTH).where("split = 'train'")
     model = fit_statistical(train, SPEND, SPEND_FEATURES, "ols").model
     measured = diagnostics.influence(train, model).drop("split")
-    measures, _ = outputs.write_all(
-        influence=measured.drop(*variables(subscribers)),
-        influential_rows=measured.where("influential").select(*subscribers.columns, *INFLUENCE_MEASURES),
-    )
+    with preferred_settings(spark, WIDE_PROJECTIONS):
+        measures, _ = outputs.write_all(
+            influence=measured.drop(*variables(subscribers)),
+            influential_rows=where_computed(measured, "influential").select(*subscribers.columns, *INFLUENCE_MEASURES),
+        )
     measures = measures.select(ROW_ID, *INFLUENCE_MEASURES)
     ranked = measures.where("cooks_distance IS NOT NULL").orderBy(*columns("-cooks_distance", ROW_ID))
     outputs.write("largest_cooks_distances", ranked.limit(10))

@@ -107,11 +107,13 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str, output_dir: s
 
 def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the tenth of the measurements that lie in sparser surroundings than their twenty exact neighbours."""
-    detection = local.local_outlier_factor(read_table(spark, data_dir, "measurements"), MAIN_READINGS)
+    readings = read_table(spark, data_dir, "measurements").select(ROW_ID, *MAIN_READINGS)
+    detection = local.local_outlier_factor(readings, MAIN_READINGS)
     return detection.scored().select(ROW_ID, "outlier_score", "is_outlier")
 
 
 def approx_local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score local outliers over all eight readings, with a search that may settle for nearly nearest neighbours."""
-    detection = local.local_outlier_factor(read_table(spark, data_dir, "measurements"), READINGS, slack=NEIGHBOUR_SLACK)
+    readings = read_table(spark, data_dir, "measurements").select(ROW_ID, *READINGS)
+    detection = local.local_outlier_factor(readings, READINGS, slack=NEIGHBOUR_SLACK)
     return detection.scored().select(ROW_ID, "outlier_score", "is_outlier")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 TASK_ROWS_SETTING = "spark.ogive.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 8
+# The JVM only interprets methods of more bytes than this, so very wide projections are faster unfused.
+WIDE_PROJECTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _SHUFFLE_SETTINGS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 _folder_lock = threading.Lock()
@@ -27,11 +29,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # The JVM compiles no longer method, so very wide projections are faster without fusing.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
-    builder = SparkSession.builder.appName("ogive").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("ogive").config(map=defaults | WIDE_PROJECTIONS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
