@@ -9,7 +9,7 @@ from ogive.functions.distributions import chi_square_tail, reported
 from ogive.functions.sql import columns, constant, is_present, literal, number, quoted, rows_of, text
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.describe import describe_columns, describe_groups
-from ogive.operators.joins import lookup
+from ogive.operators.joins import lookup_each
 from ogive.session import checkpoint, task_rows
 from ogive.tables import small_table
 from ogive.validation import require, require_columns, require_numeric
@@ -91,12 +91,12 @@ def chi_square_tests(df: DataFrame, names: Sequence[str]) -> DataFrame:
     cells = checkpoint(df.selectExpr(levels).dropna().groupBy("pair", "a", "b").agg(*columns("count(*) AS seen")))
     totals = dict(cells.groupBy("pair").sum("seen").collect())
     totals = [totals.get(i, 0) for i in range(len(pairs))]
-    with_margins = cells
+    margins = []
     for side, other in (("a", "b"), ("b", "a")):
-        margin = cells.groupBy("pair", side).agg(
-            *columns(f"DOUBLE(sum(seen)) AS {side}_rows", f"min({other}) AS first_{other}")
-        )
-        with_margins = lookup(with_margins, margin, ["pair", side])
+        totalled = columns(f"DOUBLE(sum(seen)) AS {side}_rows", f"min({other}) AS first_{other}")
+        margins.append((cells.groupBy("pair", side).agg(*totalled), ["pair", side]))
+    with_margins = lookup_each(cells, margins)
+
     corrected = "pow(greatest(abs(seen - expected) - 0.5D, 0), 2) * pow(n, 3)"
     tables = (
         with_margins.selectExpr("*", f"{constant(totals)}[pair] AS n")

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns
-from ogive.operators.joins import lookup
+from ogive.operators.joins import lookup, lookup_each
 from ogive.session import checkpoint, checkpoint_measuring, task_rows
 
 
@@ -24,9 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leader = f"min_by(other, xxhash64(other, {len(contractions)})) AS leader"
         leaders = checkpoint(around.groupBy("node").agg(*columns(leader)))
         contractions.append(leaders)
-        for end in ("a", "b"):
-            edges = checkpoint(lookup(edges, leaders.toDF(end, f"new_{end}"), [end]))
-        edges, count = _distinct_edges(edges, "new_a", "new_b")
+        moved = lookup_each(edges, [(leaders.toDF(end, f"new_{end}"), [end]) for end in ("a", "b")])
+        edges, count = _distinct_edges(moved, "new_a", "new_b")
 
     components = edges.coalesce(1).mapInPandas(_finish, "node long, component long")
     for leaders in reversed(contractions):

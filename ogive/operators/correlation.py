@@ -16,11 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ogive.functions.parsing import coerce_number
-from ogive.functions.sql import array, columns, constant, literal, quoted, rows_of
-from ogive.operators.joins import lookup
+from ogive.functions.sql import array, columns, constant, literal, rows_of
+from ogive.operators.joins import lookup_each
 from ogive.operators.ordering import range_index, running_totals
 from ogive.session import checkpoint, concurrently, task_rows
-from ogive.tables import ROW_ID, small_table
+from ogive.tables import small_table
 from ogive.validation import require, require_columns
 
 HIGH_CORRELATION = 0.8
@@ -69,32 +69,25 @@ def pearson(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def spearman(df: DataFrame, names: Sequence[str], key: str = ROW_ID) -> DataFrame:
+def spearman(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Spearman correlations, with average ranks taken within each pair's own rows.
 
     A column is ranked once for all its partners: every distinct value counts, per partner, the rows
     in which that partner is present, and running totals of those counts are the ranks.
     """
-    values = _values(df, names)
     indexes = range(len(names))
-    cells = df.selectExpr(
-        f"{quoted(key)} AS row",
-        *(f"{value} IS NOT NULL AS has{j}" for j, value in enumerate(values)),
-        f"posexplode({array(values)}) AS (variable, value)",
-    ).where("value IS NOT NULL")
-    counts = cells.groupBy("variable", "value").agg(*columns(*(f"count_if(has{j}) AS tied{j}" for j in indexes)))
+    rows = df.selectExpr(*(f"{value} AS x{i}" for i, value in enumerate(_values(df, names))))
+    cells = rows.selectExpr("*", f"posexplode({array(rows.columns)}) AS (variable, value)").where("value IS NOT NULL")
+    counts = cells.groupBy("variable", "value").agg(*columns(*(f"count(x{j}) AS tied{j}" for j in indexes)))
     amounts = {f"through{j}": f"tied{j}" for j in indexes}
-    ranks = running_totals(counts, ["value"], amounts, ["variable"], range_index(cells, ["value"])).selectExpr(
-        "variable", "value", *(f"through{j} - (tied{j} + through{j}_total) / 2 AS centred{j}" for j in indexes)
-    )
-    own_ranks = (f"max(IF(variable = {i}, centred{j}, NULL)) AS r{i}_{j}" for i in indexes for j in indexes if i != j)
-    pairs = enumerate(combinations(indexes, 2))
+    totals = running_totals(counts, ["value"], amounts, ["variable"], range_index(cells, ["value"]))
+    centred = array(f"through{j} - (tied{j} + through{j}_total) / 2" for j in indexes)
+    ranks = checkpoint(totals.selectExpr("variable", "value", f"{centred} AS ranks"))
+
+    tables = [(ranks.where(f"variable = {i}").drop("variable").toDF(f"x{i}", f"r{i}"), [f"x{i}"]) for i in indexes]
+    ranked = lookup_each(rows, tables).selectExpr(f"{array(f'r{i}' for i in indexes)} AS row")
     return (
-        lookup(cells.select("row", "variable", "value"), ranks, ["variable", "value"])
-        .groupBy("row")
-        .agg(*columns(*own_ranks))
-        .selectExpr(rows_of({"pair": str(pair), "x": f"r{i}_{j}", "y": f"r{j}_{i}"} for pair, (i, j) in pairs))
-        .dropna()
+        _pairs(ranked, len(names), "row[sides.i][sides.j]", "row[sides.j][sides.i]")
         .groupBy("pair")
         .agg(*columns("count(*) AS complete_rows", "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))) AS r"))
         .where("r IS NOT NULL")
@@ -188,11 +181,15 @@ def _values(df: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def _pair_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    positions = [{"i": i, "j": j} for i, j in combinations(range(len(names)), 2)]
+    return _pairs(df.selectExpr(f"{array(_values(df, names))} AS row"), len(names), "row[sides.i]", "row[sides.j]")
+
+
+def _pairs(rows: DataFrame, column_count: int, x: str, y: str) -> DataFrame:
+    """Per row and ``pair`` of columns, the two expressions of ``sides.i`` and ``sides.j``, if both are present."""
+    positions = [{"i": i, "j": j} for i, j in combinations(range(column_count), 2)]
     return (
-        df.selectExpr(f"{array(_values(df, names))} AS row")
-        .selectExpr("row", f"posexplode({constant(positions, 'array<struct<i:int, j:int>>')}) AS (pair, sides)")
-        .selectExpr("pair", "row[sides.i] AS x", "row[sides.j] AS y")
+        rows.selectExpr("*", f"posexplode({constant(positions, 'array<struct<i:int, j:int>>')}) AS (pair, sides)")
+        .selectExpr("pair", f"{x} AS x", f"{y} AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
 

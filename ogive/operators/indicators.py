@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, columns, literal, quoted, text
-from ogive.operators.joins import lookup
+from ogive.functions.sql import array, columns, literal, quoted, text, with_expressions
+from ogive.operators.joins import lookup_each
 from ogive.operators.ordering import number_rows
 from ogive.operators.profiling import MOST_FREQUENT_VALUE, value_counts
 from ogive.session import checkpoint
@@ -27,9 +27,13 @@ def with_indicators(df: DataFrame, levels: DataFrame, names: Sequence[str]) -> D
     require_columns(df, names)
     learned = levels.groupBy("variable").agg(*columns("count(*) AS levels", f"{MOST_FREQUENT_VALUE} AS mode")).collect()
     modes = {row.variable: row.mode for row in learned}
-    for name in names:
-        filled = df.selectExpr("*", f"coalesce({text(df, name)}, {literal(modes.get(name))}) AS _level")
-        own = levels.where(f"variable = {literal(name)}")
-        indexes = own.selectExpr("value AS _level", f"indicator AS {quoted(name + '_index')}")
-        df = lookup(filled, indexes, ["_level"]).drop("_level")
-    return df.selectExpr("*", f"{sum(row.levels for row in learned)} AS indicator_count")
+    filled, tables = {}, []
+    for i, name in enumerate(names):
+        filled[f"_level{i}"] = f"coalesce({text(df, name)}, {literal(modes.get(name))})"
+        own = levels.where(f"variable = {literal(name)}").selectExpr(f"value AS _level{i}", f"indicator AS _index{i}")
+        tables.append((own, [f"_level{i}"]))
+    return lookup_each(with_expressions(df, filled), tables).selectExpr(
+        *map(quoted, df.columns),
+        *(f"_index{i} AS {quoted(name + '_index')}" for i, name in enumerate(names)),
+        f"{sum(row.levels for row in learned)} AS indicator_count",
+    )

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, Struc
 
 from ogive.functions.sql import one_of, quoted
 from ogive.operators.balance import balancing_sample
-from ogive.session import checkpoint_measuring, task_rows
+from ogive.session import checkpoint, checkpoint_measuring, concurrently, task_rows
 
 MAX_BROADCAST_BYTES = 64 << 20
 # A key is hot if it is this often in the balancing sample, which is an eighth of one task's share.
@@ -24,17 +25,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     of the hot keys are, so that those keys are never shuffled, and the rest take a merge join.
     ``rows`` is then read more than once, so a costly one should be checkpointed first.
     """
+    return lookup_each(rows, [(table, keys)], how)
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+    """:func:`lookup` in several tables, each by its own keys. Large ones come first, while the rows are narrow."""
+    measured = concurrently(*(partial(_measure, table) for table, _ in tables))
+    small, large = [], []
+    for (table, fits_broadcast), (_, keys) in zip(measured, tables, strict=True):
+        (small if fits_broadcast else large).append((table, list(keys)))
+
+    for position, (table, keys) in enumerate(large):
+        rows = _join_around_hot_keys(checkpoint(rows) if position else rows, table, keys, how)
+    for table, keys in small:
+        rows = rows.join(F.broadcast(table), keys, how)
+    return rows
+
+
+def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
     row_bytes = " + ".join(map(_bytes, table.schema))
     table, count, size = checkpoint_measuring(table, "count(*)", f"coalesce(sum({row_bytes}), 0)")
-    if count <= task_rows(table.sparkSession) and size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
+    return table, count <= task_rows(table.sparkSession) and size <= MAX_BROADCAST_BYTES
+
 
+def _join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     typed = (f"CAST({quoted(key)} AS {table.schema[key].dataType.simpleString()})" for key in keys)
     key_hash = f"xxhash64({', '.join(typed)})"
     frequent = Counter(balancing_sample(rows, [key_hash])).most_common(MAX_HOT_KEYS)
     is_hot = one_of(key_hash, [value for (value,), samples in frequent if samples >= HOT_SAMPLES])
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
-    return rows.where(f"NOT {is_hot}").join(table.hint("merge"), list(keys), how).union(hot)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return rows.where(f"NOT {is_hot}").join(table.hint("merge"), keys, how).union(hot)
 
 
 def _bytes(field: StructField) -> str:
