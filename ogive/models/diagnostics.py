@@ -9,12 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ogive.functions.distributions import with_normal_quantile
-from ogive.functions.sql import first_match, largest, literal, quoted
+from ogive.functions.sql import array, constant, first_match, literal, quoted
 from ogive.models.design import Design
 from ogive.models.evaluation import Holdout
 from ogive.models.least_squares import COLLINEAR, invert_gram
 from ogive.models.model import Model
 from ogive.models.runs import Run
+from ogive.models.statistical import INTERCEPT
 from ogive.operators.encoding import Preprocessing, learn_encoders
 from ogive.operators.ordering import running_totals
 from ogive.operators.readiness import MANY_ZEROS_SHARE
@@ -62,6 +63,7 @@ def influence(rows: DataFrame, model: Model) -> DataFrame:
     """How much leaving out each fitted row would change the model, with the customary flags.
 
     All measures have closed forms in the row's residual and leverage, so nothing is refitted.
+    ``dfbetas`` maps each term to the shift of its coefficient.
     """
     predictor = model.predictor
     encoder = model.encoder
@@ -72,10 +74,8 @@ def influence(rows: DataFrame, model: Model) -> DataFrame:
     degrees = literal(float(predictor.degrees))
     rescale = f"nanvl(sqrt(try_divide({degrees} - 1, {degrees} - pow(standardized_residual, 2))), NULL)"
     odds = "try_divide(leverage, 1 - leverage)"
-    shifts = (
-        f"{encoder.linear(row / (math.sqrt(max(row[j], 0)) or math.inf))} * _pull AS {quoted(term)}"
-        for j, (term, row) in enumerate(zip(["const", *encoder.terms], inverse, strict=True))
-    )
+    directions = (row / (math.sqrt(max(row[j], 0)) or math.inf) for j, row in enumerate(inverse))
+    shifts = array(f"{encoder.linear(direction)} * _pull" for direction in directions)
     flags = {
         "large_residual": f"abs(studentized_residual) > {LARGE_STUDENTIZED_RESIDUAL}",
         "high_leverage": f"leverage > {literal(2 * terms / count)}",
@@ -95,10 +95,11 @@ def influence(rows: DataFrame, model: Model) -> DataFrame:
             f"studentized_residual * sqrt({odds}) AS dffits",
             "try_divide(studentized_residual, sqrt(1 - leverage)) AS _pull",
         )
-        .selectExpr("*", f"struct({', '.join(shifts)}) AS dfbetas")
+        .selectExpr("*", f"{shifts} AS _shifts")
         .selectExpr(
-            "* EXCEPT (_pull, scale_location)",
-            f"{largest(f'abs(dfbetas.{quoted(term)})' for term in ['const', *encoder.terms])} AS max_abs_dfbetas",
+            "* EXCEPT (_pull, _shifts, scale_location)",
+            f"map_from_arrays({constant([INTERCEPT, *encoder.terms], 'array<string>')}, _shifts) AS dfbetas",
+            "greatest(array_max(_shifts), -array_min(_shifts)) AS max_abs_dfbetas",
             *(f"coalesce({test}, false) AS {name}" for name, test in flags.items()),
         )
     )

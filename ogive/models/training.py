@@ -17,7 +17,7 @@ from ogive.models.nearest import NearestPredictor, training_points
 from ogive.models.newton import Fit, maximize
 from ogive.models.target import Target
 from ogive.operators.encoding import STANDARDIZED, Preprocessing, learn_encoders_and_quantiles
-from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, MAX_DRAWS, Samples
+from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, Samples
 from ogive.session import cached, concurrently
 from ogive.tables import ROW_ID
 from ogive.validation import require
@@ -181,7 +181,7 @@ class Trainer:
         searched = max(spec.settings["neighbours"] for spec in specs)
         drawn = self.rows.selectExpr("*", f"posexplode(array_repeat(0, {self.samples.weight(sample)})) AS (_draw, _)")
         outcome = [f"{self.target.label} AS outcome"]
-        unique_key = f"{quoted(self.key)} * {MAX_DRAWS}L + _draw"
+        unique_key = f"IF(_draw = 0, {quoted(self.key)}, xxhash64({quoted(self.key)}, _draw))"
         stored = training_points(drawn, self.encoders[sample], searched, outcome, unique_key)
         predictor = partial(NearestPredictor, stored, searched, class_count=len(self.target.classes))
         return [self._fitted(spec, sample, predictor(**spec.settings)) for spec in specs]

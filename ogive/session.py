@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 TASK_ROWS_SETTING = "spark.ogive.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 8
+OBSERVATION_SECONDS = 5
 # The JVM only interprets methods of more bytes than this, so very wide projections are faster unfused.
 WIDE_PROJECTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -62,8 +63,13 @@ def checkpoint_measuring(df: DataFrame, *aggregates: str) -> tuple:
     names = [f"measure{i}" for i in range(len(aggregates))]
     measures = (F.expr(sql).alias(name) for sql, name in zip(aggregates, names, strict=True))
     stored = checkpoint(df.observe(observation, *measures))
-    values = observation.get
-    return stored, *(values[name] for name in names)
+
+    # Observed values arrive as a listener event, which Spark drops when its event queue is full.
+    observed = {}
+    waiting = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_SECONDS)
+    return stored, *([observed[name] for name in names] if observed else stored.selectExpr(*aggregates).first())
 
 
 @contextmanager

@@ -53,8 +53,9 @@ def test_inflation_is_infinite_only_for_columns_that_others_explain(spark):
 
 def test_a_row_with_a_level_of_its_own_has_no_leave_one_out_measures(spark):
     x, y = np.random.default_rng(19).normal(size=(2, 20))
-    table = frame(spark, x=x, y=y, g=["rare"] + ["usual"] * 19)
+    table = frame(spark, x=x, y=y, g=["rare", *["usual", "Usual", "USUAL"] * 6, "usual"])
     row = fetch(diagnostics.influence(table, fit_statistical(table, Target("y"), ["x", "g"], "ols").model)).loc[0]
+    assert list(dict(row.dfbetas)) == ["const", "x", "g_Usual", "g_rare", "g_usual"]
     assert (row.leverage, row.influential) == (pytest.approx(1), True)
     assert row[["standardized_residual", "studentized_residual", "cooks_distance", "max_abs_dfbetas"]].isna().all()
 

@@ -78,6 +78,11 @@ def test_neighbour_models_score_alike_when_partitioned(cramped, customers):
     assert report(cramped.createDataFrame(customers.toArrow())).equals(report(customers))
 
 
+def test_equally_near_neighbours_go_by_key_however_large(spark):
+    table = frame(spark, x=[1.0] * 3, y=[10.0, 20.0, 60.0]).selectExpr(f"{2**63 - 1} - row_id AS row_id", "x", "y")
+    assert_close(estimates(*fit_models(table, AMOUNT, ["x"], [Spec("knn", neighbours=2)]), table), [40] * 3)
+
+
 def test_trees_respect_their_row_minimums(spark, customers):
     (model,) = fit_models(customers, AMOUNT, FEATURES, [Spec("decision_tree", depth=6, min_leaf=9, min_split=40)])
     nodes = fetch(explain.tree_rules(spark, model), "node_id")

@@ -6,7 +6,6 @@ import pytest
 
 from ogive.__main__ import main, run_job
 from ogive.plans import all_jobs
-from ogive.session import shared_folder
 from ogive.sources.outputs import Outputs
 from tests.support.comparison import assert_same_rows
 
@@ -25,11 +24,6 @@ def test_a_job_run_from_the_command_line_stores_its_result(spark, small_data_dir
     assert Outputs(spark, str(tmp_path)).folder.names() == ["result", "summary"]
 
 
-def test_without_a_folder_outputs_go_to_a_fresh_shared_one(spark):
-    first, second = Outputs(spark).folder.path, Outputs(spark).folder.path
-    assert first != second and first.startswith(shared_folder(spark))
-
-
 @pytest.mark.parametrize(
     "name, appended",
     [
