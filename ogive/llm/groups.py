@@ -12,11 +12,11 @@ class Forest:
     """Disjoint sets over the items of one task, which reduce any number of links to fewer than one per item."""
 
     def __init__(self, size: int):
-        self._root = np.arange(size)
+        self.roots = np.arange(size)
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
         """Unite the sets of each pair of items."""
-        root = self._root
+        root = self.roots
         while (apart := root[left] != root[right]).any():
             left, right = root[left[apart]], root[right[apart]]
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -25,8 +25,8 @@ class Forest:
 
     def edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Each item that is not the first of its set, and that first item."""
-        linked = np.flatnonzero(self._root != np.arange(len(self._root)))
-        return linked, self._root[linked]
+        linked = np.flatnonzero(self.roots != np.arange(len(self.roots)))
+        return linked, self.roots[linked]
 
 
 def name_groups(points: DataFrame, node: str, edges: DataFrame) -> DataFrame:

@@ -6,18 +6,25 @@ A ``.sql`` file beside this module states a job's result in DuckDB's dialect, an
 from pyspark.sql import DataFrame, SparkSession
 
 from ogive.llm import secret_scan
+from ogive.llm.embedding_dedup import near_duplicate_vectors
 from ogive.llm.labels import HeldOutFold
+from ogive.llm.mixing import Mixture, plan_mixture
+from ogive.llm.pii import scan_personal_data
+from ogive.llm.pii_patterns import PATTERN_KINDS
 from ogive.llm.quality_classifier import score_quality, train_quality_model
 from ogive.llm.quality_rules import apply_rules
 from ogive.llm.simhash import near_duplicate_groups
 from ogive.llm.spans import span_report
+from ogive.llm.substring_dedup import remove_repeats
 from ogive.llm.tokenization import encode
+from ogive.llm.toxicity import score_toxicity, train_toxicity_model
 from ogive.llm.vocabularies import PIECE_MODEL, TokenizerFile, fertility_files
 from ogive.tables import read_table
 
 QUALITY_FOLD = HeldOutFold(folds=5, remainder=0)
 TOXICITY_FOLD = HeldOutFold(folds=4, remainder=2)
 DECISION_THRESHOLD = 0.3
+MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +40,52 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(found, secret_scan.KINDS, "span.layers = ''")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of what the checked patterns find."""
+    found = scan_personal_data(read_table(spark, data_dir, "documents"))
+    return span_report(found, PATTERN_KINDS, "NOT span.learned")
+
+
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to SentencePiece ids, and say whether they decode to its text again."""
     return encode(read_table(spark, data_dir, "documents"), TokenizerFile.read(PIECE_MODEL, tokenizer_dir))
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix of one and a half times the corpus, with the words taken from each document and their shards."""
+    plan = plan_mixture(read_table(spark, data_dir, "documents"), MIXTURE)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * size(shards) AS taken", "source", "shards")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every repeat of 100 bytes or more, and report per document what went and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "BIGINT(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity and locate its offending sentences, learning outside a held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir, TOXICITY_FOLD))
+    return _decisions(score_toxicity(docs, model, DECISION_THRESHOLD), TOXICITY_FOLD)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id that it reaches by links of up to three bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings at a cosine of 0.95 or more, and keep the smallest id of each group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Judge every document by its length, its repetition and the fertility of two public tokenizers on it."""
     return apply_rules(read_table(spark, data_dir, "documents"), fertility_files(tokenizer_dir))

@@ -63,7 +63,10 @@ class Texts:
 
     def runs(self, members: np.ndarray) -> "Runs":
         """The longest stretches of bytes of one class within each text."""
-        inside = members.take(self.data)
+        return self.runs_where(members.take(self.data))
+
+    def runs_where(self, inside: np.ndarray) -> "Runs":
+        """The longest stretches of flagged bytes within each text."""
         cut = np.ones(len(inside) + 1, bool)
         cut[1:-1] = inside[1:] != inside[:-1]
         cut[self.offsets] = True
