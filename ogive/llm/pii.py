@@ -19,7 +19,7 @@ from ogive.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from ogive.llm.semi_crf import Example, Segments, SemiMarkovCRF, fit_crf
 from ogive.llm.spans import REDACTION, find_where, redact_where
 
-STARTER_SENTENCES = 5000
+STARTER_SENTENCES = 3000
 
 
 class Mention(NamedTuple):

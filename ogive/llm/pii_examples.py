@@ -37,6 +37,7 @@ _CUES = {
 # Numbers and signs that identify nobody.
 _HARMLESS = (
     *("<number>", "<number> <number>", "<number>.##", "$<number>.##", "<number>,###", "<number>,###,###", "<number>%"),
+    *("+<number>", "+<number>.##", "-<number>", "<number>+<number>", "+##:##", "<number>-<number>", "<number>/<number>"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "####-##-## ##:##:##", "####-####", "(####)", "[<number>]"),
     *("#.#", "#.#.#", "v#.##.#", "version #.#.#.#", "9##.3##.<byte>.<byte>", "<byte>.<byte>.<byte>", "ISBN ###-#-##-######-#"),
     *("order ######", "id ##########", "#############", "^^-####", "<word>#<word>##", "^^^^#^^##^^^#^^^", "####################"),

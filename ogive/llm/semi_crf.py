@@ -98,7 +98,7 @@ class SemiMarkovCRF:
 
 
 def fit_crf(
-    examples: Sequence[Example], features: int, types: int, epochs: int = 3, batch: int = 32, rate: float = 0.5
+    examples: Sequence[Example], features: int, types: int, epochs: int = 2, batch: int = 48, rate: float = 0.5
 ) -> SemiMarkovCRF:
     """Maximise the conditional likelihood by AdaGrad over small batches, in the order given."""
     model = SemiMarkovCRF(np.zeros((features, types), np.float32), np.zeros((types + 1, types + 1)))

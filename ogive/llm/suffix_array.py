@@ -5,6 +5,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from ogive.llm.texts import offsets_of
 
+# Marks a slot that the current scan will fill. A slot that stays empty holds position 0, which induces nothing.
+_AWAITED = -1
+_LOOKAHEAD = 4096
+_SHORT_STRETCH = 96
 _COMPARED_AT_ONCE = 1 << 22
 
 
@@ -57,26 +61,46 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put the leftmost-smaller ``seeds`` at the ends of their buckets, and derive the order of all other suffixes."""
-    bounds = offsets_of(np.bincount(symbols))
+    """Put the leftmost-smaller ``seeds`` at the ends of their buckets, and derive the order of all other suffixes.
+
+    A scan from the left places the larger suffixes at the starts of their buckets, and one from the right the smaller.
+    """
+    sizes = np.bincount(2 * symbols + smaller, minlength=2 * symbols.max() + 2)
+    bounds, for_smaller = offsets_of(sizes)[::2], np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     seed_symbols = symbols[seeds]
     free_before = bounds[1:] - np.bincount(seed_symbols, minlength=len(bounds) - 1).cumsum()
-    suffixes = np.zeros(len(symbols), np.int32)
+    suffixes = np.where(for_smaller, 0, _AWAITED)
     suffixes[free_before[seed_symbols] + np.arange(len(seeds))] = seeds
-
-    # The scans read slots that they filled a moment ago, so they cannot be vectorised. An empty slot reads as
-    # position 0, which induces nothing.
-    slots = memoryview(suffixes)
-    for induced, free, step in ((~smaller, bounds[:-1].tolist(), 1), (smaller, (bounds[1:] - 1).tolist(), -1)):
-        bucket_before = memoryview(np.insert(symbols[:-1] * induced[:-1], 0, 0))
-        for position in slots[::step]:
-            if bucket := bucket_before[position]:
-                slot = free[bucket]
-                slots[slot] = position - 1
-                free[bucket] = slot + step
+    _scan(suffixes, np.insert(symbols[:-1] * ~smaller[:-1], 0, 0), bounds[:-1].copy())
+    suffixes[1:][for_smaller[1:]] = _AWAITED
+    _scan(suffixes[::-1], np.insert(symbols[:-1] * smaller[:-1], 0, 0), len(symbols) - bounds[1:])
     return suffixes
 
 
+def _scan(slots: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> None:
+    """For each suffix in turn, put the one before it in the ``free`` slot of its bucket, unless that bucket is 0.
+
+    All slots up to the first awaited one are final, so they are handled at once. Where few are, a plain loop is faster.
+    """
+    done, (slot_view, bucket_view, free_view) = 0, map(memoryview, (slots, bucket_before, free))
+    while done < len(slots):
+        ahead = slots[done : done + _LOOKAHEAD]
+        ready = (ahead == _AWAITED).argmax() or len(ahead)
+        if ready >= _SHORT_STRETCH:
+            buckets = bucket_before[ahead[:ready]]
+            inducing = buckets.nonzero()[0]
+            inducing = inducing[buckets[inducing].argsort(kind="stable")]
+            buckets = buckets[inducing].astype(np.int64)
+            slots[free[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)] = ahead[inducing] - 1
+            np.add.at(free, buckets, 1)
+        else:
+            for position in slot_view[done : done + _SHORT_STRETCH]:
+                if bucket := bucket_view[position]:
+                    slot_view[free_view[bucket]] = position - 1
+                    free_view[bucket] += 1
+        done += max(ready, _SHORT_STRETCH)
+
+
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The rank of each substring from one leftmost-smaller position to the next. Equal substrings share a rank."""
     starts, lengths = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order] + 1
