@@ -105,7 +105,8 @@ def _candidates(fragments: DataFrame, windows: Windows) -> DataFrame:
     home = f"min(shiftleft(BIGINT(hash(doc, variant)), 16) + start DIV {HOME_BYTES}) AS home"
     shared = runs.groupBy("anchor").agg(*columns("sum(uses) AS uses", home)).where("uses > 1")
     shards = shared.selectExpr("anchor", f"IF(uses > {FREQUENT_ANCHOR}, anchor, home) AS shard")
-    routed = runs.join(shards, "anchor").groupBy(*_DOCUMENT, "fragment")
+    # Spark estimates both sides by the fragments' compressed size, and must not broadcast either on that guess.
+    routed = runs.join(shards.hint("merge"), "anchor").groupBy(*_DOCUMENT, "fragment")
     listed = routed.agg(*columns("sort_array(collect_set(struct(start, end, shard))) AS runs"))
     return listed.withColumnRenamed("fragment", "start")
 
