@@ -51,7 +51,7 @@ class AdditiveModel:
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each column of ``values``."""
-        log_odds = np.full(values.shape[1], self.intercept)
+        log_odds = np.full(values.shape[1], self.intercept, float)
         for term in self.terms:
             log_odds += term.table.take(term.cells(values))
         return sigmoid(log_odds)

@@ -1,9 +1,13 @@
-"""Multiple-instance logistic regression: a bag is positive if any of its instances is (Maron and Lozano-Pérez 1998)."""
+"""Multiple-instance learning by noisy-or: a bag is positive if any instance is (Maron and Lozano-Pérez 1998)."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
+# An instance's probability is a logistic curve of its evidence that starts this far below its midpoint. The curve is
+# rescaled to begin at 0, so that any number of instances without evidence leave a bag negative.
+OFFSET = 2.0
+
 
 @dataclass
 class Bags:
@@ -18,38 +22,44 @@ class Bags:
     instance: np.ndarray
     feature: np.ndarray
 
-    def loss(self, bias: float, weights: np.ndarray) -> tuple[float, float, np.ndarray]:
-        """The negative log-likelihood of the labels under noisy-or, and its derivatives by the bias and the weights."""
-        log_odds = bias + np.bincount(self.instance, weights[self.feature], len(self.bag))
-        hazards = hazard(log_odds)
-        totals = np.bincount(self.bag, self.copies * hazards, len(self.labels)) + 1e-12
-        any_positive = -np.expm1(-totals)
+    def loss(self, log_leak: float, weights: np.ndarray) -> tuple[float, float, np.ndarray]:
+        """The negative log-likelihood of the labels, and its derivatives by ``log_leak`` and the weights.
+
+        The leak is a hazard that every bag has of its own. It takes the blame for labels that no feature explains.
+        """
+        evidence, leak = np.bincount(self.instance, weights[self.feature], len(self.bag)), np.exp(log_leak)
+        totals = np.bincount(self.bag, self.copies * hazard(evidence), len(self.labels)) + leak
+        any_positive = probability(totals)
         by_total = np.where(self.labels, 1 - 1 / any_positive, 1)
-        by_log_odds = by_total[self.bag] * self.copies * np.exp(log_odds - hazards)
+        by_evidence = by_total[self.bag] * self.copies / (1 + np.exp(OFFSET - evidence))
         loss = np.where(self.labels, -np.log(any_positive), totals).sum()
-        return loss, by_log_odds.sum(), np.bincount(self.feature, by_log_odds[self.instance], len(weights))
+        return loss, leak * by_total.sum(), np.bincount(self.feature, by_evidence[self.instance], len(weights))
+
+
+def hazard(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` of each instance. Under noisy-or, a bag's hazard is the sum of its instances'."""
+    return np.logaddexp(0, evidence - OFFSET) - np.logaddexp(0, -OFFSET)
 
 
-def hazard(log_odds: np.ndarray) -> np.ndarray:
-    """``-log(1 - p)`` of each instance. Noisy-or adds these up: a bag's probability is ``1 - exp(-sum)``."""
-    return np.logaddexp(0, log_odds)
+def probability(hazards: np.ndarray) -> np.ndarray:
+    """The chance that an instance or a bag with a given hazard is positive."""
+    return np.abs(np.expm1(-hazards))
 
 
-def fit_noisy_or(bags: Bags, features: int, penalty: float, steps: int, rate: float = 0.3) -> tuple[float, np.ndarray]:
-    """The bias and the weights of the instance model, by Adam with a falling rate and an L1 ``penalty``.
+def fit_noisy_or(bags: Bags, features: int, l1: float, l2: float, steps: int, rate: float = 0.3) -> np.ndarray:
+    """The evidence of each feature, by Adam with a falling rate and penalties on the weights and on their squares.
 
-    Weights stay at 0 or above: under noisy-or an instance is evidence for its bag or no evidence, so harmless features
-    must not be able to hide a harmful one.
+    Weights stay at 0 or above, so harmless features cannot hide a harmful one. The second penalty moves weight from
+    rare features to those that they share, which is what lets the model generalise.
     """
-    prior = (bags.labels.sum() + 1) / (bags.copies.sum() + 1000)
-    values = np.append(np.zeros(features), np.log(prior))
+    values = np.append(np.ones(features), -4.0)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        _, by_bias, by_weights = bags.loss(values[-1], values[:-1])
-        gradient = np.append(by_weights + penalty, by_bias)
+        _, by_leak, by_weights = bags.loss(values[-1], values[:-1])
+        gradient = np.append(by_weights + l1 + l2 * values[:-1], by_leak)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-3)
         values -= rate * (1 - step / (steps + 1)) * direction
         values[:-1] = np.maximum(values[:-1], 0)
-    return float(values[-1]), values[:-1]
+    return values[:-1]

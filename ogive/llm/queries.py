@@ -1,7 +1,4 @@
-"""The corpus operators as ready-made jobs of ``(spark, data_dir)``, each over its whole table.
-
-A ``.sql`` file beside this module states a job's result in DuckDB's dialect, and the tests compare the two.
-"""
+"""The corpus operators as ready-made jobs of ``(spark, data_dir)``, each over its whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ogive.functions.sql import columns
 from ogive.llm.batches import PORTION_BYTES, TEXT, group_offsets, map_rows, map_texts, portions
 from ogive.llm.labels import training_sample
-from ogive.llm.noisy_or import Bags, fit_noisy_or, hazard
+from ogive.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from ogive.llm.sentences import Sentences
 from ogive.llm.texts import Texts, owners
 from ogive.session import checkpoint_measuring
@@ -30,16 +30,16 @@ class Training:
 
     max_rows: int = 20_000
     max_features: int = 5_000
-    min_evidence: float = 10.0
-    penalty: float = 0.2
+    min_evidence: float = 15.0
+    l1: float = 0.1
+    l2: float = 0.3
     steps: int = 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are the bias plus the weights of the different word features in it."""
+    """A sentence's evidence is the sum of the weights of the different word features in it."""
 
-    bias: float
     features: np.ndarray
     weights: np.ndarray
 
@@ -50,14 +50,14 @@ def train_toxicity_model(
     """Learn which sentences make a document toxic, from labels of whole documents; see :func:`training_sample`.
 
     Spark counts and ranks the features of the whole sampled texts, and reduces each text to its different sets of kept
-    features. Only those are collected for the fit. Without toxic examples, every text will score about 0.
+    features. Only those are collected for the fit. Without toxic examples, every text will score 0.
     """
     sample = training_sample(docs, labels, label, training.max_rows).selectExpr("doc_id", "label", f"{TEXT} AS text")
     sample = sample.groupBy("doc_id", "label").agg(*columns("min(text) AS text"))
     sample, *sizes = checkpoint_measuring(sample, "sum(label * octet_length(text))", "sum(octet_length(text))")
     features = _telling_features(sample, ((sizes[0] or 0) + 1) / ((sizes[1] or 0) + 2), training)
-    bias, weights = fit_noisy_or(_bags(sample, features), len(features), training.penalty, training.steps)
-    return ToxicityModel(bias, features[weights > 0], weights[weights > 0])
+    weights = fit_noisy_or(_bags(sample, features), len(features), training.l1, training.l2, training.steps)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3) -> DataFrame:
@@ -70,13 +70,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     def kernel(known: pd.Index, texts: Texts) -> list:
         sentences = Sentences(texts)
         sentence, feature = sentences.occurrences(known)
-        hazards = hazard(model.bias + np.bincount(sentence, model.weights[feature], len(sentences.owner)))
-        scores = -np.expm1(-hazards)
+        hazards = hazard(np.bincount(sentence, model.weights[feature], len(sentences.owner)))
+        scores = probability(hazards)
         chosen = np.flatnonzero(scores >= sentence_threshold)
         offending = pa.StructArray.from_arrays([*sentences.ranges(chosen), scores[chosen]], ["start", "end", "score"])
         offsets = np.searchsorted(sentences.owner[chosen], np.arange(len(texts) + 1))
         totals = np.bincount(sentences.owner, hazards, len(texts))
-        return [np.abs(np.expm1(-totals)), pa.ListArray.from_arrays(offsets, offending)]
+        return [probability(totals), pa.ListArray.from_arrays(offsets, offending)]
 
     return map_texts(docs, lambda: partial(kernel, pd.Index(model.features)), _SCHEMA)
 
