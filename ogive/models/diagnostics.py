@@ -1,7 +1,7 @@
 """Checks of fitted regressions: influence, residual normality, collinearity and dispersion."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -27,10 +27,46 @@ from ogive.validation import require
 VIF_WARNING, VIF_STRONG_WARNING = 5, 10
 CONDITION_WARNING = 30
 OVERDISPERSION_RATIO = 1.5
-LARGE_STUDENTIZED_RESIDUAL = 3
 
 FULL_LEVERAGE = 1 - 1e-9
 
+# The customary limits that depend on the number of terms p and of rows n, by the measure that they apply to.
+_RULES_OF_THUMB = {
+    "studentized_residual": {},
+    "leverage": {"2p/n": lambda p, n: 2 * p / n, "3p/n": lambda p, n: 3 * p / n},
+    "cooks_distance": {"4/n": lambda p, n: 4 / n},
+    "dffits": {"2sqrt(p/n)": lambda p, n: 2 * math.sqrt(p / n)},
+}
+
+
+@dataclass(frozen=True)
+class InfluenceLimit:
+    """Flags the rows whose ``measure`` is larger in size than ``limit``, a number or the name of a rule of thumb."""
+
+    measure: str
+    limit: float | str
+
+    def __post_init__(self):
+        require(self.measure in _RULES_OF_THUMB, f"Choose a measure from {', '.join(_RULES_OF_THUMB)}.")
+        rules = _RULES_OF_THUMB[self.measure]
+        usable = self.limit >= 0 if isinstance(self.limit, int | float) else self.limit in rules
+        require(usable, f"The limit of {self.measure} must be {' or '.join([*rules, 'a number of 0 or more'])}.")
+
+    def cutoff(self, terms: int, rows: int) -> float:
+        """The limit for a model of this size."""
+        rule = _RULES_OF_THUMB[self.measure].get(self.limit)
+        return float(rule(terms, rows) if rule else self.limit)
+
+
+CUSTOMARY_LIMITS = {
+    "large_residual": InfluenceLimit("studentized_residual", 3),
+    "high_leverage": InfluenceLimit("leverage", "2p/n"),
+    "very_high_leverage": InfluenceLimit("leverage", "3p/n"),
+    "large_cooks_distance": InfluenceLimit("cooks_distance", "4/n"),
+    "cooks_distance_above_1": InfluenceLimit("cooks_distance", 1),
+    "large_dffits": InfluenceLimit("dffits", "2sqrt(p/n)"),
+}
+
 
 @dataclass(frozen=True)
 class Collinearity:
@@ -59,15 +95,17 @@ def residuals(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def influence(rows: DataFrame, model: Model) -> DataFrame:
-    """How much leaving out each fitted row would change the model, with the customary flags.
+def influence(
+    rows: DataFrame, model: Model, limits: Mapping[str, InfluenceLimit] = CUSTOMARY_LIMITS, count: int | None = None
+) -> DataFrame:
+    """How much leaving out each fitted row would change the model, with one flag per limit and ``influential`` for any.
 
     All measures have closed forms in the row's residual and leverage, so nothing is refitted.
-    ``dfbetas`` maps each term to the shift of its coefficient.
+    ``dfbetas`` maps each term to the shift of its coefficient. Passing the ``count`` of the rows saves a scan.
     """
     predictor = model.predictor
     encoder = model.encoder
-    count = rows.count()
+    count = count or rows.count()
     measured = residuals(rows, model)
     inverse = np.asarray(predictor.covariance)
     terms = len(inverse)
@@ -76,17 +114,8 @@ def influence(rows: DataFrame, model: Model) -> DataFrame:
     odds = "try_divide(leverage, 1 - leverage)"
     directions = (row / (math.sqrt(max(row[j], 0)) or math.inf) for j, row in enumerate(inverse))
     shifts = array(f"{encoder.linear(direction)} * _pull" for direction in directions)
-    flags = {
-        "large_residual": f"abs(studentized_residual) > {LARGE_STUDENTIZED_RESIDUAL}",
-        "high_leverage": f"leverage > {literal(2 * terms / count)}",
-        "large_cooks_distance": f"cooks_distance > {literal(4 / count)}",
-        "large_dffits": f"abs(dffits) > {literal(2 * math.sqrt(terms / count))}",
-    }
-    flags |= {
-        "influential": " OR ".join(flags.values()),
-        "very_high_leverage": f"leverage > {literal(3 * terms / count)}",
-        "cooks_distance_above_1": "cooks_distance > 1",
-    }
+    flags = {name: f"abs({own.measure}) > {literal(own.cutoff(terms, count))}" for name, own in limits.items()}
+    flags["influential"] = " OR ".join(flags.values()) or "false"
     return (
         measured.selectExpr("*", f"standardized_residual * {rescale} AS studentized_residual")
         .selectExpr(

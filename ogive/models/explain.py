@@ -26,7 +26,7 @@ from ogive.models.evaluation import measure, score_parts
 from ogive.models.model import Model, with_estimates
 from ogive.models.runs import tree_importances
 from ogive.models.selection import CURVE_METRICS, ERROR_METRICS, scoring_metrics
-from ogive.models.trees import SingleTree
+from ogive.models.trees.predictors import SingleTree
 from ogive.operators.balance import range_count
 from ogive.operators.ordering import number_rows
 from ogive.operators.profiling import may_have_few_values
@@ -36,12 +36,16 @@ from ogive.session import checkpoint, concurrently, spread
 from ogive.tables import ROW_ID, small_table
 from ogive.validation import is_numeric, require
 
+# Node numbers double with each level, and must fit an int.
+MAX_RULE_DEPTH = 30
+
 _STEP_TYPE = "struct<node_id:int, term:int, feature:string, threshold:double, direction:string>"
 
 
 def feature_grids(rows: DataFrame, features: Sequence[str], size: int) -> dict[str, list]:
     """Per feature, its distinct values if they are few; else evenly spaced quantiles, or the first levels."""
     require(size >= 2, "A grid needs at least two points.")
+    require_columns(rows, features)
     numeric = [name for name in features if is_numeric(rows, name)]
     steps = [Fraction(i, size - 1) for i in range(size)]
     listed, summaries = concurrently(
@@ -52,6 +56,8 @@ def feature_grids(rows: DataFrame, features: Sequence[str], size: int) -> dict[s
     for name, summary in zip(numeric, summaries, strict=True):
         if name not in listed or len(listed[name]) > size:
             grids[name] = sorted(set(summary.quantiles))
+    empty = [name for name in features if not grids[name]]
+    require(not empty, f"Columns have only missing values: {', '.join(empty)}.")
     return grids
 
 
@@ -147,6 +153,20 @@ def importance_ranking(spark: SparkSession, models: Sequence[Model]) -> DataFram
     return small_table(spark, rows, "model_name string, feature string, importance double, rank int")
 
 
+def both_importances(rows: DataFrame, model: Model) -> DataFrame:
+    """A tree model's shares of the error removed, and then its permutation importances on the rows, each ranked."""
+    shuffled = permutation_importance(rows, model).collect()
+    deviations = {row.feature: row.importance_std for row in shuffled}
+    kinds = {"tree_based": tree_importances(model), "permutation": {row.feature: row.importance for row in shuffled}}
+    table = [
+        (kind, feature, importance, deviations[feature] if kind == "permutation" else None, rank)
+        for kind, found in kinds.items()
+        for rank, (feature, importance) in enumerate(sorted(found.items(), key=_largest_first), 1)
+    ]
+    schema = "importance_type string, feature string, importance double, importance_std double, rank int"
+    return small_table(rows.sparkSession, table, schema)
+
+
 def tree_rules(spark: SparkSession, model: Model) -> DataFrame:
     """A decision tree with one row per node. Node i sends ``feature <= threshold`` to 2i and the rest to 2i+1.
 
@@ -159,25 +179,25 @@ def tree_rules(spark: SparkSession, model: Model) -> DataFrame:
 
 def decision_paths(df: DataFrame, model: Model) -> DataFrame:
     """Add each row's ``path`` through a decision tree, its ``leaf_id``, ``leaf_rows`` and ``estimate``."""
-    nodes, leaves = _tree_nodes(model), []
-    for node_id in model.predictor.leaf_node_ids():
+    nodes, places = _tree_nodes(model), []
+    for node_id, node in nodes.items():
         steps = [
             nodes[node_id >> climb] | {"direction": ">" if node_id >> (climb - 1) & 1 else "<="}
-            for climb in range(nodes[node_id]["depth"], 0, -1)
+            for climb in range(node["depth"], 0, -1)
         ]
-        leaves.append({"leaf_id": node_id, "leaf_rows": nodes[node_id]["row_count"], "steps": steps})
-    table = constant(leaves, f"array<struct<leaf_id:int, leaf_rows:bigint, steps:array<{_STEP_TYPE}>>>")
-    prepared, (estimate,) = with_estimates(df, [model])
-    leaf = f"{table}[{model.predictor.leaf}]"
-    values = model.encoder.unscaled().point
-    located = prepared.selectExpr("*", f"{leaf} AS _leaf", f"{values} AS _values")
+        places.append({"leaf_id": node_id, "leaf_rows": node["row_count"], "estimate": node["estimate"], "steps": steps})
+    fields = f"leaf_id:int, leaf_rows:bigint, estimate:{_estimate_type(model)}, steps:array<{_STEP_TYPE}>"
+    model.encoder.require_inputs(df)
+    located = model.predictor.with_leaf(df, model.encoder, "_node").selectExpr(
+        "*", f"{constant(places, f'array<struct<{fields}>>')}[_node] AS _leaf", f"{model.encoder.unscaled().point} AS _values"
+    )
     step = "struct(s.node_id, s.feature, s.threshold, _values[s.term] AS value, s.direction)"
     return located.selectExpr(
         *map(quoted, df.columns),
         f"transform(_leaf.steps, s -> {step}) AS path",
         "_leaf.leaf_id",
         "_leaf.leaf_rows",
-        f"{estimate} AS estimate",
+        "_leaf.estimate",
     )
 
 
@@ -203,20 +223,22 @@ def _smallest_values(rows: DataFrame, features: Sequence[str], count: int) -> di
 
 
 def _tree_nodes(model: Model) -> dict[int, dict]:
-    tree = model.predictor
-    require(isinstance(tree, SingleTree), f"Rules and paths need a decision tree, not a {model.name} model.")
-    described = {}
-    conditions = {1: []}
-    terms = model.encoder.terms
-    for node in tree.nodes[tree.nodes["stop"] == tree.nodes["id"]].itertuples():
-        depth = node.node_id.bit_length() - 1
-        row = {"node_id": node.node_id, "depth": depth, "row_count": round(node.rows), "estimate": node.value}
-        if node.splits:
-            threshold = tree.edges[node.term][int(node.bin)] if node.term < len(tree.edges) else node.bin
-            row |= {"term": node.term, "feature": terms[node.term], "threshold": threshold}
-            for child, sign in enumerate(("<=", ">"), 2 * node.node_id):
-                conditions[child] = [*conditions[node.node_id], f"{terms[node.term]} {sign} {threshold}"]
-        described[node.node_id] = row | {"rule": " and ".join(conditions[node.node_id]) or "all rows"}
+    """The nodes by ``node_id``, in the tree's own order."""
+    require(model.name == "decision_tree", f"Rules and paths need a decision tree, not a {model.name} model.")
+    readable = isinstance(model.predictor, SingleTree) and model.predictor.trees[0].depth.max() <= MAX_RULE_DEPTH
+    require(readable, "The tree is too large to lay out as rules; limit its depth.")
+    (tree,), binning, terms = model.predictor.trees, model.predictor.binning, model.encoder.terms
+    described, reached = {}, {0: (1, [])}
+    for node, (child, cut, rows, value) in enumerate(zip(tree.child, tree.cut, tree.rows, tree.value, strict=True)):
+        node_id, conditions = reached.pop(node)
+        estimate = value.tolist() if model.target.has_many_classes else value[0]
+        row = {"node_id": node_id, "depth": len(conditions), "row_count": round(rows), "estimate": estimate}
+        if child:
+            term, threshold = binning.term[cut], binning.threshold(cut)
+            row |= {"term": term, "feature": terms[term], "threshold": threshold}
+            for side, sign in enumerate(("<=", ">")):
+                reached[child + side] = 2 * node_id + side, [*conditions, f"{terms[term]} {sign} {threshold}"]
+        described[node_id] = row | {"rule": " and ".join(conditions) or "all rows"}
     return described
 
 

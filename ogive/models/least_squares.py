@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from ogive.operators.batches import Moments
+from ogive.validation import warn_unless_converged
 
 # A direction with less than this share of the largest standardized variance counts as collinear.
 COLLINEAR = 1e-12
@@ -108,8 +109,9 @@ def lasso(moments: Moments, penalty: float) -> np.ndarray:
             free = pull[j] + variances[j] * slopes[j]
             slopes[j] = (free - min(max(free, -penalty), penalty)) / variances[j]
             pull -= covariance[j, :-1] * (slopes[j] - before[j])
-        if variances @ (slopes - before) ** 2 <= 1e-26 * covariance[-1, -1]:
+        if converged := variances @ (slopes - before) ** 2 <= 1e-26 * covariance[-1, -1]:
             break
+    warn_unless_converged(converged, "The lasso")
     return _with_intercept(moments, slopes)
 
 

@@ -29,6 +29,11 @@ class LinearPredictor:
     error_variance: float = 1.0
     degrees: float | None = None
 
+    @property
+    def parameters(self) -> list[Sequence]:
+        """The numbers that decide the predictions."""
+        return [self.coefficients, self.cuts]
+
     def helpers(self, encoder: Encoder) -> dict[str, Callable[[DataFrame], DataFrame]]:
         """The linear predictors as a column, where the estimate uses each of them several times."""
         if self.link in INVERSE_LINKS:

@@ -1,22 +1,24 @@
 """A fitted model together with its preprocessing: score it, save it, load it."""
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import first_match, literal, quoted
 from ogive.models.linear import INVERSE_LINKS, LinearPredictor, chosen_estimate
 from ogive.models.nearest import NearestPredictor
 from ogive.models.target import Target
-from ogive.models.trees import SingleTree, TreeEnsemble
+from ogive.models.trees.predictors import PartitionedForest, SingleTree, TreeEnsemble
 from ogive.operators.encoding import Encoder
 from ogive.sources.files import Folder
 
 DESCRIPTION_FILE = "model.json"
 
-Predictor = LinearPredictor | NearestPredictor | SingleTree | TreeEnsemble
+Predictor = LinearPredictor | NearestPredictor | SingleTree | TreeEnsemble | PartitionedForest
 
 _PREDICTORS = {kind.__name__: kind for kind in Predictor.__args__}
 
@@ -43,6 +45,20 @@ class Model:
         scored = prepared.selectExpr(*map(quoted, df.columns), f"{estimate} AS _estimate")
         return scored.selectExpr(*map(quoted, df.columns), *self.target.predictions("_estimate", threshold))
 
+    def identity(self) -> str:
+        """A run id that is the same whenever this model is fitted again, and differs for any other model.
+
+        Numbers count to single precision, which hides the order of summation. A model that consists of stored rows,
+        as neighbours and partitioned forests do, is a new one each time.
+        """
+        if not isinstance(self.predictor, LinearPredictor | TreeEnsemble):
+            return str(uuid.uuid4())
+        scaling = [(own.fill or 0, own.centre, own.scale) for own in self.encoder.numbers]
+        numbers = np.concatenate([scaling, *self.predictor.parameters], axis=None).round(9).astype(np.float32) + 0
+        names = (self.name, asdict(self.target), self.encoder.terms, self.settings, self.threshold)
+        fills = [category.fill for category in self.encoder.categories]
+        return str(uuid.uuid5(uuid.NAMESPACE_OID, json.dumps([names, fills]).encode() + numbers.tobytes()))
+
     def save(self, folder: Folder, run_id: str) -> None:
         """Write the model to a new folder. Its description comes last and marks it complete."""
         description = {
@@ -86,7 +102,8 @@ def with_chosen_estimate(df: DataFrame, models: Sequence[Model], position: str)
     prepared, estimates = with_estimates(df, models)
     if len(models) == 1:
         return prepared, estimates[0]
-    (link, _), *other_forms = {(getattr(m.predictor, "link", None), tuple(m.encoder.features)) for m in models}
+    forms = {(isinstance(m.predictor, LinearPredictor) and m.predictor.link, tuple(m.encoder.features)) for m in models}
+    (link, _), *other_forms = forms
     if link in INVERSE_LINKS and not other_forms:
         return prepared, chosen_estimate([m.encoder for m in models], [m.predictor for m in models], position)
     return prepared, first_match((f"{position} = {i}", estimate) for i, estimate in enumerate(estimates))

@@ -43,6 +43,11 @@ class Fit:
     directions: int = 0
     converged: bool = False
 
+    @property
+    def settled(self) -> bool:
+        """Whether further steps would change nothing."""
+        return self.decrement < TOLERANCE
+
     def advance(self, value: float, gradient: np.ndarray, information: np.ndarray) -> None:
         """Take in the derivatives at ``parameters + step``: move there, or halve the step if it was too long."""
         trial = self.parameters + self.step
@@ -59,7 +64,7 @@ class Fit:
         self.step = self.covariance @ gradient
         previous = self.decrement
         self.decrement = float(gradient @ self.step)
-        if self.decrement < TOLERANCE:
+        if self.settled:
             # Steps toward a real optimum shrink quadratically. Toward one at infinity they shrink only
             # by a constant factor, until the likelihood has gone flat in that direction.
             self.parameters = trial + self.step
@@ -69,7 +74,7 @@ class Fit:
 def maximize(design: Design, likelihood: Likelihood, fits: Sequence[Fit]) -> None:
     """Move every fit to its optimum."""
     for _ in range(MAX_PASSES):
-        active = [fit for fit in fits if fit.decrement >= TOLERANCE]
+        active = [fit for fit in fits if not fit.settled]
         if not active:
             return
         trials = [(fit.sample, fit.parameters + fit.step) for fit in active]

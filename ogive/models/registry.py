@@ -1,7 +1,7 @@
 """The registry of run records, and the store of the fitted models that belong to them."""
 
+import json
 import re
-import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -40,9 +40,10 @@ class ModelStore:
         self.folder = folder
 
     def save(self, model: Model, run_id: str | None = None) -> str:
-        """Store a model and return its run id, which is made up if none is given."""
-        run_id = str(uuid.uuid4()) if run_id is None else run_id
-        model.save(self._home(run_id), run_id)
+        """Store a model and return its run id. That defaults to its identity, under which it is stored only once."""
+        run_id = model.identity() if run_id is None else run_id
+        if not (self._home(run_id).has(DESCRIPTION_FILE) and run_id == model.identity()):
+            model.save(self._home(run_id), run_id)
         return run_id
 
     def load(self, run_id: str) -> Model:
@@ -87,6 +88,13 @@ class Registry:
         self._table.write(small_table(self._table.folder.spark, [], RUN_SCHEMA), whole=True)
         self.models.remove(*self.models.run_ids())
 
+    def facts(self, run_id: str) -> dict[str, object]:
+        """A recorded run's metrics, under names such as ``test_rmse``, and its model's settings."""
+        record = self.runs().where(F.col("run_id") == run_id).first()
+        require(record, f"No run {run_id} is recorded.")
+        metrics = {entry.name: entry.value for entry in (*record.train_metrics, *record.test_metrics)}
+        return metrics | json.loads(record.notes)["settings"]
+
     def runs(self, task_type: str = NO_FILTER, target: str = NO_FILTER, model_family: str = NO_FILTER) -> DataFrame:
         """The stored records that match each given value exactly."""
         records = self._table.all_parts()

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -16,7 +17,7 @@ from ogive.models.model import Model
 from ogive.models.statistical import Inference, fit_statistical
 from ogive.models.target import Target
 from ogive.models.training import Fitted, Spec, Trainer
-from ogive.models.trees import SingleTree, TreeEnsemble
+from ogive.models.trees.forest import Forest
 from ogive.operators.encoding import STANDARDIZED, Preprocessing
 from ogive.operators.metrics import curve_summaries, threshold_curves
 from ogive.operators.sampling import Split
@@ -33,7 +34,8 @@ class Run:
     """A fitted model with how it was trained and how well it did.
 
     ``metrics`` has a ``train`` and a ``test`` entry. For a transformed target they are on the
-    transformed scale, and ``original_metrics`` holds the same on the original one.
+    transformed scale, and ``original_metrics`` holds the same on the original one. ``seconds`` is how
+    long a machine-learning model took to fit and measure.
     """
 
     model: Model
@@ -44,6 +46,7 @@ class Run:
     permutation_importances: Mapping[str, float] = field(default_factory=dict)
     folds: int | None = None
     tuning: Mapping[str, object] | None = None
+    seconds: float = 0.0
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
 
     def flat_metrics(self) -> dict[str, object]:
@@ -130,7 +133,7 @@ def coefficients(model: Model) -> list[dict]:
 
 def tree_importances(model: Model) -> dict[str, float]:
     """Each term's share of the impurity that a tree model's splits remove; nothing for other models."""
-    if not isinstance(model.predictor, SingleTree | TreeEnsemble):
+    if not isinstance(model.predictor, Forest):
         return {}
     return dict(zip(model.encoder.terms, model.predictor.importances().tolist(), strict=True))
 
@@ -153,7 +156,7 @@ def run_transformed_target(holdout: Holdout, target: Target, features: Sequence[
     """Fit least squares on an accepted transformation of the target, and measure it on both scales.
 
     Predictions are taken back to the original scale without any bias correction. One that no original
-    value can produce is left out of the original scale's metrics, as their ``row_count`` shows.
+    value can produce is left out of the original scale's metrics, and counted in ``uninvertible_rows``.
     """
     entry = outcome.entry
     stand_in = Target(*entry.new_columns)
@@ -167,6 +170,8 @@ def run_transformed_target(holdout: Holdout, target: Target, features: Sequence[
         partial(evaluate, holdout, [inference.model]), partial(measure, restored.dropna(), target)
     )
     by_part = {part: original.get((0, part), {}) for part in transformed}
+    for part, own in by_part.items():
+        own["uninvertible_rows"] = transformed[part].get("row_count", 0) - own.get("row_count", 0)
     return Run(inference.model, holdout.split, transformed, inference, by_part)
 
 
@@ -181,8 +186,8 @@ def run_models(
 
     def measured(group: list[Fitted]) -> list[tuple[Spec, Run]]:
         results = evaluate(holdout, [fitted.model for fitted in group])
-        pairs = zip(group, results, strict=True)
-        return [(fitted.spec, Run(fitted.model, holdout.split, metrics)) for fitted, metrics in pairs]
+        pairs, seconds = zip(group, results, strict=True), time.monotonic() - group[0].started
+        return [(fitted.spec, Run(fitted.model, holdout.split, metrics, seconds=seconds)) for fitted, metrics in pairs]
 
     split = holdout.split
     trainer = Trainer(holdout.train, target, features, specs, preprocessing, seed=split.seed, key=split.key)

@@ -6,9 +6,25 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import NULL_NUMBER, array, first_match, literal, number, one_of, quoted
 from ogive.models.model import Model, with_estimates
+from ogive.models.registry import ModelStore
+from ogive.session import checkpoint
+from ogive.sources.outputs import StoredTable
 from ogive.tasks import BINARY, DEFAULT_THRESHOLD
 from ogive.validation import require, require_columns
 
+LOGGED_COLUMNS = (
+    ("request_id", "bigint"),
+    ("requested_at", "timestamp_ntz"),
+    ("predicted_value", "double"),
+    ("probability", "double"),
+    ("threshold", "double"),
+    ("predicted_class", "string"),
+    ("mean_ci_lower", "double"),
+    ("mean_ci_upper", "double"),
+    ("obs_ci_lower", "double"),
+    ("obs_ci_upper", "double"),
+)
+
 
 def request_threshold(requests: DataFrame, model: Model) -> str:
     """SQL for the class threshold: the request's own, else the model's saved one, else one half."""
@@ -54,8 +70,30 @@ def score_requests(requests: DataFrame, models: Mapping[str, Model]) -> DataFram
 
 
 def log_rows(scored: DataFrame, run_id: str, features: Sequence[str]) -> DataFrame:
-    """Scored rows as the prediction log keeps them: time, run (given as SQL), inputs, and all other columns."""
-    others = (quoted(name) for name in scored.columns if name not in features)
-    inputs = f"struct({', '.join(map(quoted, features))}) AS inputs"
+    """Scored requests in the one layout of the prediction log: time, run (given as SQL), inputs and results.
+
+    Every model fills those of :data:`LOGGED_COLUMNS` that it has.
+    """
+    inputs = ", ".join(f"{literal(name)}, STRING({quoted(name)})" for name in features)
+    results = (f"CAST({name if name in scored.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in LOGGED_COLUMNS)
     now = "convert_timezone(current_timezone(), 'UTC', localtimestamp()) AS logged_at"
-    return scored.selectExpr(now, f"{run_id} AS run_id", inputs, *others)
+    return scored.selectExpr(now, f"{run_id} AS run_id", f"map({inputs}) AS inputs", *results)
+
+
+def append_to_log(log: StoredTable, scored: DataFrame, run_id: str, features: Sequence[str]) -> None:
+    """Add each run's prediction of each request once. A rerun adds nothing, and another run adds its own."""
+    log.append_new(log_rows(scored, run_id, features), ["run_id", "request_id"])
+
+
+def score_with_run(requests: DataFrame, store: ModelStore, run_id: str, log: StoredTable) -> DataFrame:
+    """Score each distinct request with a saved regression or binary model, and add the results to the log.
+
+    Nothing is refitted. A run without a usable model, and requests that lack one of its features, are rejected.
+    """
+    model = store.load(run_id)
+    model.encoder.require_inputs(requests)
+    needed = [name for name in requests.columns if name in ("request_id", "threshold", *model.encoder.features)]
+    named = requests.select(*map(quoted, needed)).distinct().selectExpr("*", f"{literal(run_id)} AS model_name")
+    scored = checkpoint(score_requests(named, {run_id: model}).drop("model_name", "status"))
+    append_to_log(log, scored, literal(run_id), model.encoder.features)
+    return scored

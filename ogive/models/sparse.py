@@ -18,11 +18,13 @@ from ogive.models.linear import LinearPredictor
 from ogive.models.target import Target
 from ogive.operators.encoding import Encoder
 from ogive.session import checkpoint_measuring
+from ogive.validation import warn_unless_converged
 
 # Designs with more terms than this are fitted here.
 MAX_DENSE_TERMS = 512
+MAX_STEPS = 500
 
-_SOLVER_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 500, "tol": 1e-10}
+_SOLVER_SETTINGS = {"weightCol": "weight", "standardization": False, "tol": 1e-10}
 
 
 class SparseDesign:
@@ -45,14 +47,19 @@ class SparseDesign:
             squares = self.table.selectExpr(f"sum(weight * pow(label - {literal(self.mean)}, 2))").first()[0]
             strength *= math.sqrt(squares / (self.rows - 1)) / self.rows
         penalty = {"regParam": strength, "elasticNetParam": float(family == "lasso")}
-        model = LinearRegression(solver="l-bfgs", **penalty, **_SOLVER_SETTINGS).fit(self.table)
+        model = self._solve(LinearRegression(solver="l-bfgs", **penalty, **_SOLVER_SETTINGS))
         return LinearPredictor("identity", [np.append(model.intercept, model.coefficients.toArray())])
 
     def _fit_classifier(self, strength: float) -> LinearPredictor:
         family, link = ("multinomial", "softmax") if self.target.has_many_classes else ("binomial", "logit")
-        model = LogisticRegression(family=family, regParam=strength, **_SOLVER_SETTINGS).fit(self.table)
+        model = self._solve(LogisticRegression(family=family, regParam=strength, **_SOLVER_SETTINGS))
         return LinearPredictor(link, np.c_[model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
 
+    def _solve(self, learner: LinearRegression | LogisticRegression):
+        model = learner.setMaxIter(MAX_STEPS).fit(self.table)
+        warn_unless_converged(model.summary.totalIterations < MAX_STEPS, "The sparse solver")
+        return model
+
 
 def _vectors(rows: DataFrame, encoder: Encoder, *outcome: str) -> DataFrame:
     """The outcome columns beside ``features``. A level without an indicator takes the last slot, which is dropped."""

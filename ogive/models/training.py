@@ -1,7 +1,8 @@
 """Fit machine-learning models on one or many samples of a table, sharing every pass that can be shared."""
 
+import time
 from collections.abc import Callable, Container, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -9,39 +10,38 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import quoted
-from ogive.models import least_squares, likelihoods, sparse, trees
+from ogive.models import least_squares, likelihoods, sparse
 from ogive.models.design import Design
 from ogive.models.linear import LinearPredictor
 from ogive.models.model import Model, Predictor
 from ogive.models.nearest import NearestPredictor, training_points
 from ogive.models.newton import Fit, maximize
 from ogive.models.target import Target
-from ogive.operators.encoding import STANDARDIZED, Preprocessing, learn_encoders_and_quantiles
+from ogive.models.trees.blocks import TrainingBlocks
+from ogive.models.trees.boosting import fit_boosted
+from ogive.models.trees.forest import fit_forests, fit_single_trees
+from ogive.operators.encoding import STANDARDIZED, Preprocessing, learn_encoders
 from ogive.operators.sampling import ALL_ROWS, DEFAULT_SEED, Samples
 from ogive.session import cached, concurrently
 from ogive.tables import ROW_ID
-from ogive.validation import require
+from ogive.validation import require, warn_unless_converged
 
-# The model families with their default settings. A depth of None means as deep as Spark ML allows.
+# The model families with their default settings. A depth of None means no limit, and ``bins`` is the number of
+# equal shares into which a tree's numbers are cut, besides finer bins in their tails.
 DEFAULT_SETTINGS = {
     "linear": {},
     "ridge": {"penalty": 1.0},
     "lasso": {"penalty": 1.0},
     "logistic": {"inverse_penalty": 1.0},
-    "decision_tree": {"depth": 4, "min_leaf": 1, "min_split": 2},
-    "random_forest": {"trees": 100, "depth": 8, "min_leaf": 1},
-    "gradient_boosting": {"trees": 100, "rate": 0.1, "depth": 3},
+    "decision_tree": {"depth": 4, "min_leaf": 1, "min_split": 2, "bins": 256},
+    "random_forest": {"trees": 100, "depth": None, "min_leaf": 1, "bins": 256},
+    "gradient_boosting": {"trees": 100, "rate": 0.1, "depth": 3, "bins": 256},
     "knn": {"neighbours": 5, "weights": "uniform"},
 }
 REGRESSORS = tuple(name for name in DEFAULT_SETTINGS if name != "logistic")
 CLASSIFIERS = tuple(name for name in DEFAULT_SETTINGS if name not in ("linear", "ridge", "lasso"))
 
-# Per tree family, its learner and the settings that need a fit of their own.
-_TREE_LEARNERS = {
-    "gradient_boosting": (trees.fit_boosted, ("rate", "depth")),
-    "random_forest": (trees.fit_forests, ("depth", "min_leaf")),
-    "decision_tree": (trees.fit_single_trees, ("min_leaf",)),
-}
+_TREE_FAMILIES = ("gradient_boosting", "random_forest", "decision_tree")
 _SOLVERS = {
     "linear": lambda moments: least_squares.ordinary(moments).coefficients,
     "ridge": least_squares.ridge,
@@ -65,11 +65,12 @@ class Spec:
 
 @dataclass(frozen=True)
 class Fitted:
-    """The model that a spec gave on a sample."""
+    """The model that a spec gave on a sample, and the time on the monotonic clock at which its fit began."""
 
     spec: Spec
     sample: int
     model: Model
+    started: float = 0.0
 
 
 _Task = Callable[[], list[Fitted]]
@@ -100,8 +101,7 @@ class Trainer:
         require(specs, "Choose at least one model.")
         require(len(self._specs_of(allowed)) == len(specs), f"For {target.task}, choose from {', '.join(allowed)}.")
         require(preprocessing.fill, "Machine-learning models need preprocessing that fills missing values.")
-        quantiles = trees.BIN_QUANTILES if self._specs_of(_TREE_LEARNERS) else ()
-        self.encoders, self.summaries = learn_encoders_and_quantiles(rows, features, preprocessing, samples, quantiles)
+        self.encoders = learn_encoders(rows, features, preprocessing, samples)
 
     def fit(self, then: Callable[[list[Fitted]], list] = list) -> list:
         """Fit every spec on every sample, side by side.
@@ -109,25 +109,32 @@ class Trainer:
         ``then`` receives each group of models that came from one fit as soon as it is ready, so that
         large models can be scored and let go. The lists that it returns are concatenated.
         """
+
+        def run(task: _Task) -> list:
+            started = time.monotonic()
+            return then([replace(fitted, started=started) for fitted in task()])
+
         tasks = [*self._tree_tasks(), *self._neighbour_tasks(), *self._linear_tasks()]
-        results = concurrently(*(lambda task=task: then(task()) for task in tasks))
+        results = concurrently(*(partial(run, task) for task in tasks))
         return [item for result in results for item in result]
 
     def _specs_of(self, families: Container[str]) -> list[Spec]:
         return [spec for spec in self.specs if spec.name in families]
 
     def _tree_tasks(self) -> Iterator[_Task]:
-        if not self._specs_of(_TREE_LEARNERS):
-            return
-        cells = trees.aggregate_cells(self.rows, self.target, self.encoders, self.summaries, self.samples, self.seed)
-        for family, (learner, decisive) in _TREE_LEARNERS.items():
-            groups = {}
-            for spec in self._specs_of([family]):
-                groups.setdefault(tuple(spec.settings[setting] for setting in decisive), []).append(spec)
-            # The deepest trees take longest, so they start first.
-            for group in sorted(groups.values(), key=lambda specs: -(specs[0].settings["depth"] or trees.MAX_DEPTH)):
-                for sample, own in enumerate(cells):
-                    yield partial(self._grow, learner, group, sample, own)
+        """One fit serves all specs of a family that agree on bins and leaf size. The slowest families start first."""
+        groups, blocks = {}, {}
+        for spec in sorted(self._specs_of(_TREE_FAMILIES), key=lambda spec: _TREE_FAMILIES.index(spec.name)):
+            groups.setdefault((spec.name, spec.settings["bins"], spec.settings.get("min_leaf")), []).append(spec)
+        for (family, bins, _), specs in groups.items():
+            if bins not in blocks:
+                prepare = partial(TrainingBlocks.prepare, self.rows, self.target, self.encoders, self.samples)
+                blocks[bins] = prepare(bins, self.seed, self.key)
+            if family == "gradient_boosting":
+                yield partial(self._boost, specs, blocks[bins])
+            else:
+                grow = partial(self._grow, fit_forests if family == "random_forest" else fit_single_trees, specs)
+                yield from (partial(grow, sample, blocks[bins]) for sample in range(self.samples.count))
 
     def _neighbour_tasks(self) -> Iterator[_Task]:
         if specs := self._specs_of(["knn"]):
@@ -168,13 +175,21 @@ class Trainer:
                 problems.append((spec, Fit(sample, np.zeros(len(penalty)), penalty)))
         design = Design(self.rows, self.target.label, self.encoders, self.samples)
         maximize(design, likelihood, [fit for _, fit in problems])
+        warn_unless_converged(all(fit.settled for _, fit in problems), "The logistic model")
         return [
             self._fitted(spec, fit.sample, LinearPredictor(link, fit.parameters.reshape(outputs, -1)))
             for spec, fit in problems
         ]
 
-    def _grow(self, learner: Callable, specs: list[Spec], sample: int, cells: trees.Cells) -> list[Fitted]:
-        predictors = learner(cells, [spec.settings for spec in specs])
+    def _boost(self, specs: list[Spec], blocks: TrainingBlocks) -> list[Fitted]:
+        return [
+            self._fitted(spec, sample, predictor)
+            for sample, predictors in enumerate(fit_boosted(blocks, [spec.settings for spec in specs]))
+            for spec, predictor in zip(specs, predictors, strict=True)
+        ]
+
+    def _grow(self, learner: Callable, specs: list[Spec], sample: int, blocks: TrainingBlocks) -> list[Fitted]:
+        predictors = learner(blocks, sample, [spec.settings for spec in specs])
         return [self._fitted(spec, sample, predictor) for spec, predictor in zip(specs, predictors, strict=True)]
 
     def _memorize(self, specs: list[Spec], sample: int) -> list[Fitted]:

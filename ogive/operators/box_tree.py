@@ -88,7 +88,8 @@ class BoxTree:
 class Search:
     """The ``k`` nearest points within ``radius``; equally near ones by smaller id.
 
-    With ``slack``, a reported neighbour may be up to ``1 + slack`` times as far as the true one.
+    With ``slack``, a reported neighbour may be up to ``1 + slack`` times as far as the true one. Which one is
+    reported depends on how the points are cut into cells, so such a search fixes their size at ``cell_rows``.
     With ``per_label``, only the best results among all queries of a label are needed.
     """
 
@@ -96,6 +97,7 @@ class Search:
     radius: float = np.inf
     slack: float = 0.0
     per_label: bool = False
+    cell_rows: int = 1 << 16
 
     def squared_reach(self, radii: np.ndarray) -> np.ndarray:
         """How far from queries that have matches within these radii a better match must be looked for, squared."""

@@ -18,7 +18,7 @@ from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
 from ogive.session import cached
 from ogive.tables import ROW_ID, small_table
-from ogive.validation import require, require_new_columns
+from ogive.validation import require, require_new_columns, warn_unless_converged
 
 MICRO_CLUSTERS_PER_CLUSTER = 32
 RESTARTS = 20
@@ -86,6 +86,7 @@ def _fit(
                     del moving[k]
             if not moving:
                 break
+    warn_unless_converged(not moving, "K-means")
     return [fits[k] for k in ks]
 
 

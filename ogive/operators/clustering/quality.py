@@ -8,9 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ogive.functions.sql import columns, distance, quoted, text
+from ogive.functions.sql import columns, quoted, text
 from ogive.operators.batches import as_matrix
-from ogive.operators.clustering.micro import MICRO_CLUSTERS, Sketch, sketch, squared_distances, with_micro_cluster
+from ogive.operators.clustering.micro import (
+    MICRO_CLUSTERS,
+    Sketch,
+    group_radii,
+    sketch,
+    squared_distances,
+    with_micro_cluster,
+)
 from ogive.operators.describe import describe_columns
 from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
@@ -51,7 +58,7 @@ def quality_scores(df: DataFrame, features: Sequence[str], label: str, scale: bo
         within = clusters.sizes @ clusters.variances
         between = sizes @ ((centres - sizes @ centres / rows) ** 2).sum(axis=1)
         variance_ratio = between * (rows - count) / (within * (count - 1)) if within else 1.0
-        scores = _davies_bouldin(centres, _mean_radii(labelled, clusters)), variance_ratio
+        scores = _davies_bouldin(centres, group_radii(labelled, "_point", "_label", clusters, "avg")), variance_ratio
     schema = "row_count bigint, cluster_count bigint, davies_bouldin double, calinski_harabasz double"
     return small_table(df.sparkSession, [(rows, count, *scores)], schema)
 
@@ -68,8 +75,10 @@ def silhouettes(
     labelled, rows, count = _labelled_points(df, features, label, scale)
     if not 2 <= count < rows:
         return df.limit(0).selectExpr("*", "0D AS silhouette")
-    pieces = MICRO_CLUSTERS if rows <= MAX_SUMMARY_ROWS else min(MICRO_CLUSTERS, MAX_SUMMARY_ROWS // count)
-    micro = with_micro_cluster(spread(labelled), "_point", seed, pieces)
+    micro = with_micro_cluster(spread(labelled), "_point", seed)
+    if min(rows, count * MICRO_CLUSTERS) > MAX_SUMMARY_ROWS:
+        pieces = micro.select("_label", "_micro").distinct().count()
+        require(pieces <= MAX_SUMMARY_ROWS, f"The {count} clusters of {label} overlap too much to rate accurately.")
     kernel = _Silhouettes(sketch(micro, "_point", len(features), ["_label", "_micro"], key))
 
     @F.arrow_udf("double")
@@ -122,16 +131,6 @@ def _labelled_points(df: DataFrame, features: Sequence[str], label: str, scale:
     return labelled, rows, count
 
 
-def _mean_radii(labelled: DataFrame, clusters: Sketch) -> np.ndarray:
-    """Each cluster's mean distance to its centre."""
-    labels = [label for (label,) in clusters.keys]
-    known = zip(labels, clusters.centres, strict=True)
-    centres = F.broadcast(small_table(labelled.sparkSession, known, "_label string, _centre array<double>"))
-    gap = distance("_point", "_centre", clusters.centres.shape[1])
-    radii = dict(labelled.join(centres, "_label").groupBy("_label").agg(*columns(f"avg({gap})")).collect())
-    return np.array([radii[label] for label in labels]) * (clusters.variances > 0)
-
-
 def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
     worst = []
     for centre, own in zip(centres, spreads, strict=True):

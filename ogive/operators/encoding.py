@@ -118,6 +118,11 @@ class Encoder:
         indicators = (f"{category.name}_{level}" for category in self.categories for level in category.levels)
         return [*(feature.name for feature in self.numbers), *indicators]
 
+    @property
+    def level_counts(self) -> list[int]:
+        """The number of indicators of each category."""
+        return [len(category.levels) for category in self.categories]
+
     @property
     def point(self) -> str:
         """SQL for the array of all terms."""
@@ -223,23 +228,12 @@ def learn_encoders(
     Missing numbers take the exact median and missing categories the mode, the first by code point
     among equals. Numeric and boolean columns are numbers; all others are categories.
     """
-    return learn_encoders_and_quantiles(df, features, preprocessing, samples, ())[0]
-
-
-def learn_encoders_and_quantiles(
-    df: DataFrame,
-    features: Sequence[str],
-    preprocessing: Preprocessing,
-    samples: Samples,
-    probabilities: Sequence[float],
-) -> tuple[list[Encoder], list[list[Summary]]]:
-    """:func:`learn_encoders`, and from the same passes each filled number's median and further quantiles."""
     require_columns(df, features)
     numeric = [name for name in features if is_numeric(df, name)]
     categorical = [name for name in features if name not in numeric]
     filled = [number(name) for name in numeric if preprocessing.fill]
     summaries, counts = concurrently(
-        partial(summarize_samples, df, filled, samples, (0.5, *probabilities)),
+        partial(summarize_samples, df, filled, samples),
         partial(_level_counts, df, categorical, samples),
     )
 
@@ -254,14 +248,13 @@ def learn_encoders_and_quantiles(
         mode = max(levels, key=seen.get, default=None) if preprocessing.fill else None
         return CategoryInput(name, levels[1:] if preprocessing.drop_first else levels, mode)
 
-    encoders = [
+    return [
         Encoder(
             [number_input(sample, i, name) for i, name in enumerate(numeric)],
             [category_input(sample, i, name) for i, name in enumerate(categorical)],
         )
         for sample in range(samples.count)
     ]
-    return encoders, summaries
 
 
 def feature_space(df: DataFrame, features: Sequence[str], scale: bool = True) -> tuple[str, int]:

@@ -21,6 +21,7 @@ from ogive.operators.box_tree import BoxTree, PointIndex, Search
 from ogive.operators.joins import lookup
 from ogive.operators.sampling import uniform
 from ogive.session import checkpoint, shuffle_width, spread, task_rows
+from ogive.validation import require
 
 MAX_CELLS = 1 << 16
 SAMPLES_PER_CELL = 32
@@ -50,10 +51,12 @@ def with_neighbours(queries: DataFrame, stored: DataFrame, search: Search) -> Da
     count, dimensions = stored.selectExpr("count(*)", "max(size(point))").first()
     if not count:
         return queries.withColumn("neighbours", F.array().cast(join.result_type))
-    cells = math.ceil(count * max(1.0, dimensions / NARROW_POINT) / task_rows(spark))
+    room, fewest = (search.cell_rows, 1) if search.slack else (task_rows(spark), spark.sparkContext.defaultParallelism)
+    cells = math.ceil(count * max(1.0, dimensions / NARROW_POINT) / room)
+    require(cells <= MAX_CELLS, f"{count} points need over {MAX_CELLS} cells of {room} rows; allow larger cells.")
     if cells == 1:
         return join.broadcast(queries)
-    cells = min(max(cells, spark.sparkContext.defaultParallelism), MAX_CELLS)
+    cells = min(max(cells, fewest), MAX_CELLS)
     return join.partitioned(queries, cells * SAMPLES_PER_CELL / count, dimensions)
 
 
@@ -148,6 +151,7 @@ class _Cell:
     """The stored rows that one task searches."""
 
     def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("id")
         self.index = PointIndex(as_matrix(rows["point"]), rows["id"].to_numpy(), rows["label"].to_numpy())
         self.carried = rows.drop_columns(["point", "label"]).combine_chunks()
 

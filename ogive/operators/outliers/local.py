@@ -27,11 +27,13 @@ def local_outlier_factor(
     slack: float = 0.0,
     scale: bool = True,
     key: str = ROW_ID,
+    cell_rows: int = Search.cell_rows,
 ) -> Detection:
     """Score rows by their neighbours' mean density over their own, and flag the highest share.
 
     The scores are exact unless ``slack`` is set, which speeds up searches over many features by
-    accepting neighbours up to ``1 + slack`` times as far as the true ones.
+    accepting neighbours up to ``1 + slack`` times as far as the true ones. The scores then depend on the rows and on
+    ``cell_rows``, but not on the cluster or its settings.
     """
     require(neighbours >= 1, "Use at least one neighbour.")
     require_flagged_share(flagged_share)
@@ -42,7 +44,7 @@ def local_outlier_factor(
     # rest out until the end bounds how often any row is a neighbour, so the joins have no hot key.
     rows = df.selectExpr(f"BIGINT({quoted(key)}) AS id", f"{point} AS point")
     points = checkpoint(first_copies(rows, neighbours + 1).selectExpr("*", "id AS label"))
-    found = checkpoint(with_neighbours(points, points.drop("copy"), Search(neighbours, slack=slack)))
+    found = checkpoint(with_neighbours(points, points.drop("copy"), Search(neighbours, slack=slack, cell_rows=cell_rows)))
 
     located = df.selectExpr("*", f"{point} AS _point")
     scored = checkpoint(lookup(located, _scores_by_point(found), ["_point"]).drop("_point"))

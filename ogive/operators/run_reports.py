@@ -25,7 +25,15 @@ BINARY_METRICS = {
     "roc_auc": "ROC AUC",
     "pr_auc": "PR AUC",
 }
-MULTICLASS_METRICS = "accuracy macro_precision macro_recall macro_f1 weighted_f1 log_loss ordered_mae".split()
+MULTICLASS_METRICS = (
+    "accuracy",
+    "macro_precision",
+    "macro_recall",
+    "macro_f1",
+    "weighted_f1",
+    "log_loss",
+    "ordered_mae",
+)
 CV_METRICS = ("rmse", "mae", "r2", "accuracy", "precision", "recall", "f1", "roc_auc")
 CRITERIA = {"aic": "AIC", "bic": "BIC"}
 DISPERSION = {

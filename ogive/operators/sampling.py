@@ -142,14 +142,18 @@ def sample_rows(df: DataFrame, size: int, key: str = ROW_ID, seed: int = DEFAULT
     return df.orderBy(*columns(shuffle_key(key, seed))).limit(size)
 
 
+def poisson_draws(hashes: np.ndarray) -> np.ndarray:
+    """Poisson numbers with mean 1, one for each unsigned 64-bit hash."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS)])
+    return np.searchsorted(cumulative, hashes / 2.0**64).astype(np.int8)
+
+
 def bootstrap_weights(resamples: int, key: str = ROW_ID, seed: int = DEFAULT_SEED) -> Column:
     """How often a row is drawn into each resample with replacement: Poisson with mean 1, fixed by its key."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS)])
 
     @F.arrow_udf("array<tinyint>")
     def draw(hashes: pa.Array) -> pa.Array:
-        shares = pd.util.hash_array(np.add.outer(hashes.to_numpy(), np.arange(resamples)).ravel()) / 2.0**64
-        draws = np.searchsorted(cumulative, shares).astype(np.int8)
+        draws = poisson_draws(pd.util.hash_array(np.add.outer(hashes.to_numpy(), np.arange(resamples)).ravel()))
         return pa.ListArray.from_arrays(np.arange(0, len(draws) + 1, resamples, np.int32), draws)
 
     return draw(F.xxhash64(quoted(key), F.lit(seed)))

@@ -16,7 +16,19 @@ EXAMPLE_COUNT = 5
 
 # Parts of a column's name that suggest an identifier, and a count.
 ID_WORDS = ("id", "code", "key")
-COUNT_WORDS = "count num visits events frequency qty quantity orders claims clicks cases".split()
+COUNT_WORDS = (
+    "count",
+    "num",
+    "visits",
+    "events",
+    "frequency",
+    "qty",
+    "quantity",
+    "orders",
+    "claims",
+    "clicks",
+    "cases",
+)
 
 # Ordered answer scales, lowest level first.
 RATING_SCALE = (1.0, 2.0, 3.0, 4.0, 5.0)

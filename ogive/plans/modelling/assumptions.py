@@ -1,19 +1,22 @@
 """Jobs that check whether a regression can be trusted."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ogive.functions.sql import columns, where_computed
 from ogive.models import diagnostics
+from ogive.models.diagnostics import InfluenceLimit
 from ogive.models.evaluation import hold_out
 from ogive.models.runs import run_statistical
+from ogive.models.sensitivity import sensitivity
 from ogive.models.statistical import complete_rows, fit_statistical
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.profiling import variables
 from ogive.operators.sampling import with_split
 from ogive.plans.studies import CLAIMS, FIFTH, FIFTH_UP, POLICY_FEATURES, SPEND, SPEND_FEATURES
-from ogive.session import WIDE_PROJECTIONS, concurrently, preferred_settings
+from ogive.session import WIDE_PROJECTIONS, cached, concurrently, preferred_settings
 from ogive.sources.outputs import Outputs
 from ogive.tables import ROW_ID, read_table
 
@@ -28,6 +31,12 @@ INFLUENCE_MEASURES = (
     "max_abs_dfbetas",
     "influential",
 )
+SENSITIVITY_RULES = {
+    "studentized": InfluenceLimit("studentized_residual", 2),
+    "leverage": InfluenceLimit("leverage", "3p/n"),
+    "cooks_relative": InfluenceLimit("cooks_distance", "4/n"),
+    "cooks_fixed": InfluenceLimit("cooks_distance", 1),
+}
 
 
 def ols_influence_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,8 +48,9 @@ def ols_influence_diagnostics(spark: SparkSession, data_dir: str, output_dir: st
     subscribers = read_table(spark, data_dir, "subscribers")
     outputs = Outputs(spark, output_dir)
     train = with_split(complete_cases(subscribers, [SPEND.name, *SPEND_FEATURES]), FIFTH).where("split = 'train'")
-    model = fit_statistical(train, SPEND, SPEND_FEATURES, "ols").model
-    measured = diagnostics.influence(train, model).drop("split")
+    with cached(train.select(SPEND.name, *SPEND_FEATURES)) as narrow:
+        model, count = fit_statistical(narrow, SPEND, SPEND_FEATURES, "ols").model, narrow.count()
+    measured = diagnostics.influence(train, model, count=count).drop("split")
     with preferred_settings(spark, WIDE_PROJECTIONS):
         measures, _ = outputs.write_all(
             influence=measured.drop(*variables(subscribers)),
@@ -52,6 +62,23 @@ def ols_influence_diagnostics(spark: SparkSession, data_dir: str, output_dir: st
     return measures
 
 
+def influence_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Mapping[str, InfluenceLimit] = SENSITIVITY_RULES,
+) -> DataFrame:
+    """Show how far the linear model of spend moves when the training rows that each rule flags are left out.
+
+    Stores ``flagged_rows``, with the rule and the source values. The subscribers themselves are only read.
+    """
+    subscribers, features = read_table(spark, data_dir, "subscribers"), ("income", "tenure_months", "usage_hours")
+    rows = with_split(complete_cases(subscribers, [SPEND.name, *features]), FIFTH)
+    found = sensitivity(rows, SPEND, features, rules)
+    Outputs(spark, output_dir).write("flagged_rows", found.flagged_rows)
+    return found.estimates
+
+
 def residual_qq_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the spend model's residuals against normal quantiles; points off the line show non-normal errors.
 

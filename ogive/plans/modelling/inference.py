@@ -134,13 +134,15 @@ def transformed_target_regression(spark: SparkSession, data_dir: str, output_dir
     A transformation that some spend value rules out is left out. Records the runs, and stores
     ``transformation_log``.
     """
-    return _compare_targets(Outputs(spark, output_dir), read_table(spark, data_dir, "subscribers"), ("log", "sqrt"))
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return _compare_targets(Outputs(spark, output_dir), subscribers, ("log", "sqrt")).drop("uninvertible_rows")
 
 
 def power_target_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit spend and its most likely Box-Cox and Yeo-Johnson powers, and compare them in the original currency.
 
-    Records the runs, and stores ``transformation_log`` with each λ.
+    Each λ is fitted on the train rows. ``uninvertible_rows`` counts the test predictions that no spend can produce, which
+    the original errors leave out. Records the runs, and stores ``transformation_log`` with each λ.
     """
     subscribers = read_table(spark, data_dir, "subscribers")
     return _compare_targets(Outputs(spark, output_dir), subscribers, transformations.POWER_METHODS)
@@ -152,7 +154,7 @@ def clean_transform_fit_compare(spark: SparkSession, data_dir: str, output_dir:
     Saves the prepared table and its log in ``workspace``, records three runs and exports ``comparison`` as CSV.
     """
     outputs = Outputs(spark, output_dir)
-    workspace = Workspace.create(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
+    workspace = Workspace.resume(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
     prepared = workspace.save(apply_steps(workspace.working, PREPARATION))
     rows = SPEND.usable_rows(prepared, (*SPEND_FEATURES, "income_cuberoot", "income_outlier"))
     with hold_out(rows, SPEND, FIFTH) as holdout:
@@ -202,8 +204,10 @@ def _fit_and_record(
 
 def _compare_targets(outputs: Outputs, subscribers: DataFrame, methods: Sequence[str]) -> DataFrame:
     checked = transformations.prepare(subscribers, [Transformation(method, [SPEND.name]) for method in methods])
-    accepted = [outcome for outcome in checked if not outcome.refusal]
+    allowed = [Transformation(own.transformation.method, [SPEND.name]) for own in checked if not own.refusal]
     with hold_out(complete_rows(subscribers, SPEND, SPEND_FEATURES), SPEND, FIFTH) as holdout:
+        # Every row must lie in a transformation's domain, but only train rows may choose its power.
+        accepted = [own for own in transformations.prepare(holdout.train, allowed) if not own.refusal] if allowed else []
         runs = concurrently(
             partial(run_statistical, holdout, SPEND, SPEND_FEATURES, "ols"),
             *(partial(run_transformed_target, holdout, SPEND, SPEND_FEATURES, outcome) for outcome in accepted),
@@ -215,11 +219,12 @@ def _compare_targets(outputs: Outputs, subscribers: DataFrame, methods: Sequence
     for method, run in zip(["none", *(outcome.entry.operation for outcome in accepted)], runs, strict=True):
         fit = [run.inference.statistics[name] for name in FIT_STATISTICS]
         scales = run.metrics, run.original_metrics or run.metrics
-        rows.append((method, *fit, *(scale["test"].get(name) for scale in scales for name in ("rmse", "mae", "r2"))))
+        errors = (scale["test"].get(name) for scale in scales for name in ("rmse", "mae", "r2"))
+        rows.append((method, *fit, *errors, scales[1]["test"].get("uninvertible_rows", 0)))
     return small_table(
         outputs.spark,
         rows,
         "method string, r_squared double, adj_r_squared double, f_statistic double, aic double, bic double, "
         "test_rmse double, test_mae double, test_r2 double, "
-        "original_rmse double, original_mae double, original_r2 double",
+        "original_rmse double, original_mae double, original_r2 double, uninvertible_rows bigint",
     )

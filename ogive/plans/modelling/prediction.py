@@ -1,4 +1,7 @@
-"""Jobs that score rows. A job that saves its model in ``models`` scores with the reloaded copy."""
+"""Jobs that score rows. A job that saves its model in ``models`` scores with the reloaded copy.
+
+A model is saved under its identity, so a rerun on the same data is the same run and adds nothing to the log.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -40,11 +43,11 @@ def batch_score_requests(spark: SparkSession, data_dir: str, output_dir: str | N
     requests = _requests(spark, data_dir, "model_name", "threshold", *REQUEST_FEATURES)
     scored = checkpoint(scoring.score_requests(requests, {name: model for name, (_, model) in saved.items()}))
     run_id = first_match((f"model_name = '{name}'", literal(run_id)) for name, (run_id, _) in saved.items())
-    additions = {
-        "prediction_log": scoring.log_rows(scored.where("status = 'scored'"), run_id, REQUEST_FEATURES),
-        "unscored": scored.where("status = 'no_model'").select(REQUEST_ID, "model_name"),
-    }
-    concurrently(*(partial(outputs.table(name).append_new, rows, [REQUEST_ID]) for name, rows in additions.items()))
+    answered, unscored = scored.where("status = 'scored'"), scored.where("status = 'no_model'")
+    concurrently(
+        partial(scoring.append_to_log, outputs.table("prediction_log"), answered, run_id, REQUEST_FEATURES),
+        partial(outputs.table("unscored").append_new, unscored.select(REQUEST_ID, "model_name"), [REQUEST_ID]),
+    )
     return scored.select(REQUEST_ID, "status", "predicted_value", "probability", "threshold", "predicted_class")
 
 
@@ -56,7 +59,8 @@ def ols_prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     run_id, model = _saved_fit(outputs, read_table(spark, data_dir, "subscribers"), SPEND, SPEND_FEATURES, "ols")
     scored = with_intervals(_requests(spark, data_dir, *SPEND_FEATURES), model)
-    return _logged(outputs, scored.withColumnRenamed("estimate", "predicted_mean"), run_id, SPEND_FEATURES)
+    logged = _logged(outputs, scored.withColumnRenamed("estimate", "predicted_value"), run_id, SPEND_FEATURES)
+    return logged.withColumnRenamed("predicted_value", "predicted_mean")
 
 
 def logit_probability_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,11 +77,12 @@ def logit_probability_intervals(spark: SparkSession, data_dir: str, output_dir:
         *CHURN_FEATURES,
         f"{threshold} AS threshold",
         "estimate AS probability",
-        "mean_ci_lower AS ci_lower",
-        "mean_ci_upper AS ci_upper",
+        "mean_ci_lower",
+        "mean_ci_upper",
         f"{scoring.class_at_threshold(model, 'estimate', threshold)} AS predicted_class",
     )
-    return _logged(outputs, scored, run_id, CHURN_FEATURES).drop("threshold")
+    logged = _logged(outputs, scored, run_id, CHURN_FEATURES).drop("threshold")
+    return logged.withColumnsRenamed({"mean_ci_lower": "ci_lower", "mean_ci_upper": "ci_upper"})
 
 
 def count_prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,7 +157,7 @@ def _expected_claims(outputs: Outputs, policies: DataFrame, family: str) -> Data
 
 def _logged(outputs: Outputs, scored: DataFrame, run_id: str, features: Sequence[str]) -> DataFrame:
     scored = checkpoint(scored)
-    outputs.table("prediction_log").append_new(scoring.log_rows(scored, literal(run_id), features), [REQUEST_ID])
+    scoring.append_to_log(outputs.table("prediction_log"), scored, literal(run_id), features)
     return scored.drop(*features)
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs.
 
-Each backfills its table into an inbox in several deliveries. The stream is started anew for every
+Each delivers the rows of its table that its inbox lacks, in several parts. The stream is started anew for every
 delivery and stops when it has caught up, as under a scheduler, so it always resumes from its checkpoint.
 """
 
@@ -47,7 +47,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
         requests = inbox.stream().where("model_name = 'churn'").dropDuplicates(["request_id"])
         scored = scoring.score_requests(requests, {"churn": store.load(run_id)})
         log.drain(scoring.log_rows(scored, literal(run_id), CHURN_FEATURES))
-    return log.read().select("request_id", "requested_at", "probability", "threshold", "predicted_class")
+    return log.read().selectExpr("request_id", "requested_at", "probability", "threshold", "INT(predicted_class)")
 
 
 def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

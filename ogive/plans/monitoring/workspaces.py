@@ -1,36 +1,38 @@
 """Jobs that keep track of analysts' workspaces."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ogive.operators import workspace_history
-from ogive.session import concurrently
-from ogive.sources.outputs import Outputs
-from ogive.streaming.inbox import divide
-from ogive.tables import read_table, small_table
-
+from ogive.sources.outputs import BucketedTable, Outputs
+from ogive.streaming.inbox import Inbox
+from ogive.streaming.sinks import MergeSink
+from ogive.tables import read_table
+
+EVENT_SCHEMA = """
+    event_id bigint, workspace_id bigint, occurred_at timestamp_ntz, action string,
+    run_id string, artifact_path string, artifact_run_id string
+"""
+REGISTRY_BUCKETS = 16
 SECTION_DETAILS = ("features", "train_metrics", "test_metrics", "coefficients", "importances")
 
 
 def artifact_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out which fitted models each workspace still has, by merging its events batch by batch.
 
-    Keeps the merged state in ``artifact_registry`` and adds refused saves to ``rejected_saves``. A batch
-    that was merged before a stop is not merged again.
+    The events that ``inbox`` lacks are merged into ``artifact_registry``, of which a batch rewrites only its own
+    workspaces' buckets. Refused saves are added to ``rejected_saves``. A batch that is replayed changes nothing.
     """
-    events = read_table(spark, data_dir, "workspace_events")
     outputs = Outputs(spark, output_dir)
-    batches = divide(events, outputs.folder / "batches")
-    state = small_table(spark, [], workspace_history.ARTIFACT_STATE_SCHEMA)
-    for number, name in enumerate(batches.names(), 1):
-        batch = spark.read.schema(events.schema).parquet((batches / name).path)
-        merged = workspace_history.merge_artifact_events(state, batch)
-        state, _ = concurrently(
-            partial(outputs.table("artifact_registry").write, merged, number),
-            partial(outputs.table("rejected_saves").append_new, workspace_history.rejected_saves(batch), ["event_id"]),
-        )
-    return workspace_history.live_artifacts(state)
+    inbox, schema = Inbox(outputs.folder / "inbox", EVENT_SCHEMA), workspace_history.ARTIFACT_STATE_SCHEMA
+    registry = BucketedTable(outputs.folder / "artifact_registry", schema, "workspace_id", REGISTRY_BUCKETS)
+
+    def merge(state: DataFrame, events: DataFrame) -> DataFrame:
+        outputs.table("rejected_saves").append_new(workspace_history.rejected_saves(events), ["event_id"])
+        return workspace_history.merge_artifact_events(state, events)
+
+    for _ in inbox.backfill(read_table(spark, data_dir, "workspace_events")):
+        MergeSink(registry, merge).drain(inbox.stream())
+    return workspace_history.live_artifacts(registry.read())
 
 
 def reproducibility_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that clean and transform the subscribers in a workspace, which keeps the original untouched."""
+"""Jobs that clean and transform the subscribers in a workspace, which keeps the original untouched.
+
+A job continues the workspace that an earlier job left in its output folder, and refuses to add a column twice.
+"""
 
 from functools import partial
 
@@ -47,7 +50,7 @@ def missing_value_cleaning(spark: SparkSession, data_dir: str, output_dir: str |
     Saves the whole cleaned table with one log row per step in ``workspace``, which discards the models
     that were fitted on the earlier table.
     """
-    workspace = Workspace.create(Outputs(spark, output_dir).folder / "workspace", table_path(data_dir, "subscribers"))
+    workspace = Workspace.resume(Outputs(spark, output_dir).folder / "workspace", table_path(data_dir, "subscribers"))
     cleaned = workspace.save(apply_steps(workspace.working, CLEANING_STEPS))
     return cleaned.select(ROW_ID, "monthly_spend", "income", "age", "plan", "city")
 
@@ -59,7 +62,7 @@ def feature_transformations(spark: SparkSession, data_dir: str, output_dir: str
     statistics of the source columns and of the new ones.
     """
     outputs = Outputs(spark, output_dir)
-    workspace = Workspace.create(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
+    workspace = Workspace.resume(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
     outcomes = transformations.prepare(workspace.working, NEW_FEATURES)
     change = transformations.add_accepted(workspace.working, outcomes)
     compared = dict.fromkeys(name for entry in change.entries for name in (*entry.source_columns, *entry.new_columns))
@@ -82,7 +85,7 @@ def power_transformations(spark: SparkSession, data_dir: str, output_dir: str |
         "balance": Transformation("yeojohnson", ["balance"], name="balance_yeojohnson"),
     }
     outputs = Outputs(spark, output_dir)
-    workspace = Workspace.create(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
+    workspace = Workspace.resume(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
     outcomes = transformations.prepare(workspace.working, list(wanted.values()))
     table, _ = concurrently(
         partial(workspace.save, transformations.add_accepted(workspace.working, outcomes)),

@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ogive.operators import cell_tables
 from ogive.operators.profiling import PREVIEW_ROWS
-from ogive.session import cached, concurrently, spread
+from ogive.session import cached, checkpoint, concurrently, spread
 from ogive.sources import csv
 from ogive.sources.outputs import Outputs
 from ogive.tables import read_table
@@ -33,14 +34,30 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         described = csv.infer_columns(loaded, records, key)
         described = described.selectExpr(key, "position", "'loaded' AS status", f"* EXCEPT ({key}, position)")
         columns = described.unionByName(rejected.selectExpr(key, "-1 AS position", "status"), allowMissingColumns=True)
-        additions = {
-            "originals": loaded.select(key, "file_name", "uploaded_at", "column_names", "content"),
-            "working": records,
-            "previews": records.where(f"record_number <= {PREVIEW_ROWS}"),
-            "rejected": rejected.select(key, "file_name", "status", "reason"),
-        }
+        additions = {"working": records, "previews": records.where(f"record_number <= {PREVIEW_ROWS}")}
         appends = (partial(outputs.table(name).append_new, rows, [key]) for name, rows in additions.items())
-        return concurrently(partial(outputs.write, "columns", columns), *appends)[0]
+        return concurrently(partial(outputs.write, "columns", columns), partial(_file_away, outputs, files), *appends)[0]
+
+
+def upload_clean_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type, clean and profile every uploaded CSV file, whatever its layout.
+
+    Records that miss their first column are dropped. Other gaps take their column's median, or its mode if it is not
+    numeric. The job adds to ``originals`` and ``rejected``, stores the typed ``working_cells`` before and after each
+    step, and replaces ``cleaning_log`` and ``summary``.
+    """
+    outputs = Outputs(spark, output_dir)
+    key = "upload_id"
+    with cached(csv.split_files(spread(read_table(spark, data_dir, "uploads")))) as files:
+        loaded = files.where("status = 'loaded'")
+        records = csv.numbered_records(loaded, key)
+        header, _ = concurrently(partial(checkpoint, csv.infer_columns(loaded, records, key)), partial(_file_away, outputs, files))
+        typed = outputs.write("working_cells", csv.typed_cells(records, header, key))
+    complete = outputs.write("working_cells", cell_tables.drop_records_missing(typed, key, position=0))
+    filled = outputs.write("working_cells", cell_tables.fill_missing(complete, key))
+    dropping = cell_tables.step_log(typed, complete, key, "drop_missing_rows_for_column").selectExpr("1 AS step", "*")
+    filling = cell_tables.step_log(complete, filled, key, "fill_median_or_mode").selectExpr("2 AS step", "*")
+    return outputs.write_all(summary=cell_tables.profile(filled, header, key), cleaning_log=dropping.union(filling))[0]
 
 
 def csv_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,3 +78,12 @@ def csv_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None
             malformed=files.where("status = 'malformed'").select(key, "reason"),
         )
     return visits
+
+
+def _file_away(outputs: Outputs, files: DataFrame) -> None:
+    """Add the loaded files to ``originals`` and the others to ``rejected``, unless they are there already."""
+    additions = {
+        "originals": files.where("status = 'loaded'").select("upload_id", "file_name", "uploaded_at", "column_names", "content"),
+        "rejected": files.where("status <> 'loaded'").select("upload_id", "file_name", "status", "reason"),
+    }
+    concurrently(*(partial(outputs.table(name).append_new, rows, ["upload_id"]) for name, rows in additions.items()))

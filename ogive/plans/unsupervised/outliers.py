@@ -26,7 +26,7 @@ def iqr_outlier_flagging(spark: SparkSession, data_dir: str, output_dir: str | N
     Adds the flag to the table in ``workspace``, and stores ``fences``, ``flagged_rows`` and ``summary``.
     """
     outputs = Outputs(spark, output_dir)
-    workspace = Workspace.create(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
+    workspace = Workspace.resume(outputs.folder / "workspace", table_path(data_dir, "subscribers"))
     detection = distance.iqr_outliers(workspace.working, AMOUNTS)
     scored = detection.scored()
     concurrently(
@@ -93,7 +93,7 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str, output_dir: s
     ``score_histogram``.
     """
     outputs = Outputs(spark, output_dir)
-    workspace = Workspace.create(outputs.folder / "workspace", table_path(data_dir, "measurements"))
+    workspace = Workspace.resume(outputs.folder / "workspace", table_path(data_dir, "measurements"))
     detection = isolation.isolation_forest(workspace.working, READINGS)
     scored = detection.scored()
     concurrently(

@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 
 from ogive.functions import parsing
 from ogive.functions.sql import array, columns, first_match, literal, one_of, quoted
-from ogive.session import preferred_settings, shuffle_width, spread
-from ogive.sources.files import Folder
-from ogive.tables import small_table
+from ogive.operators.joins import lookup
+from ogive.session import shuffle_width
 from ogive.validation import require
 
 # Cell texts that stand for a missing value.
@@ -35,6 +34,7 @@ _PARSERS = {
     "date": parsing.parse_date,
     "timestamp_ntz": parsing.parse_timestamp,
 }
+_MOVED_BY_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _STORED_TYPES = {"integer": "bigint", "double": "double", "boolean": "boolean"}
 
 
@@ -136,20 +136,40 @@ def infer_columns(files: DataFrame, records: DataFrame, key: str) -> DataFrame:
     )
 
 
+def typed_cells(records: DataFrame, header: DataFrame, key: str) -> DataFrame:
+    """Every cell of :func:`numbered_records` under its column's type from :func:`infer_columns`.
+
+    The layout is that of :mod:`ogive.operators.cell_tables`. A short record gets missing cells.
+    """
+    layout = "sort_array(collect_list(struct(position, inferred_type))) AS layout"
+    cells = lookup(records, header.groupBy(quoted(key)).agg(*columns(layout)), [key], "inner")
+    cell, digits = "get(cells, position)", literal(r"\A(?:\+|-(?=0+\z))?(-?)0*(?=[0-9])")
+    texts = {
+        "integer": f"regexp_replace(trim({cell}), {digits}, '$1')",
+        "boolean": f"STRING({parsing.parse_boolean(cell)})",
+        "string": cell,
+    }
+    return cells.selectExpr(quoted(key), "record_number", "cells", "inline(layout)").selectExpr(
+        "* EXCEPT (cells)",
+        f"IF(inferred_type IN ('integer', 'double'), {parsing.parse_number(cell)} + 0D, NULL) AS number",
+        first_match((f"inferred_type = {literal(kind)}", sql) for kind, sql in texts.items()) + " AS text",
+    )
+
+
 def write_files(files: DataFrame, key: str, folder: str) -> None:
-    """Place each row's ``content`` as a file of its own, in a subfolder named after its key."""
-    spread(files.select(key, "content")).write.partitionBy(key).text(folder)
+    """Place each different ``content`` as a file in one subfolder, with an index of the keys that it belongs to."""
+    files.selectExpr(quoted(key), f"{_digest('content')} AS digest").write.parquet(f"{folder}/index")
+    contents = files.select("content").distinct().repartition(shuffle_width(files.sparkSession))
+    contents.write.options(maxRecordsPerFile=1, **_MOVED_BY_TASKS).text(f"{folder}/contents")
 
 
 def read_files(spark: SparkSession, key: str, folder: str) -> DataFrame:
-    """The files that :func:`write_files` placed, one row each."""
-    if not Folder(spark, folder).has_entries():
-        return small_table(spark, [], f"{quoted(key)} bigint, file_name string, content string")
-    # By default Spark would start one task per subfolder just to list it.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
-    with preferred_settings(spark, listing):
-        texts = spark.read.schema(f"value string, {quoted(key)} bigint").text(folder, wholetext=True)
-    return texts.selectExpr(quoted(key), f"concat({quoted(key)}, '.csv') AS file_name", "value AS content")
+    """The files that :func:`write_files` placed, one row for each key."""
+    # The text writer ends every file with a line break of its own.
+    texts = spark.read.text(f"{folder}/contents", wholetext=True).selectExpr("left(value, length(value) - 1) AS content")
+    files = texts.selectExpr("*", f"{_digest('content')} AS digest").where("content <> ''")
+    indexed = spark.read.parquet(f"{folder}/index").join(files, "digest", "left")
+    return indexed.selectExpr(quoted(key), f"concat({quoted(key)}, '.csv') AS file_name", "content")
 
 
 def column_names(header: str) -> str:
@@ -160,6 +180,10 @@ def column_names(header: str) -> str:
     return f"aggregate({named}, CAST(array() AS array<string>), (taken, name) -> concat(taken, array({unique})))"
 
 
+def _digest(content: str) -> str:
+    return f"unhex(sha2({content}, 256))"
+
+
 def _cells(record: str) -> str:
     inside = f"replace(regexp_extract(cell, {literal(_QUOTED)}, 1), '\"\"', '\"')"
     after = f"regexp_replace(cell, {literal('^' + _QUOTED)}, '')"

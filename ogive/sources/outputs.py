@@ -7,11 +7,12 @@ that dies midway therefore leaves the earlier content readable, and a rerun dele
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ogive.functions.sql import quoted
 from ogive.session import concurrently, shared_folder
 from ogive.sources.files import Folder
 from ogive.tables import small_table
@@ -91,6 +92,36 @@ class StoredTable:
         return self.folder.spark.read.load(paths, self.file_format, **self._options)
 
 
+class BucketedTable:
+    """A table divided by a hash of one column, of which each version holds only the buckets that changed.
+
+    The number of ``buckets`` must stay the same for the life of the table.
+    """
+
+    def __init__(self, folder: Folder, schema: str, column: str, buckets: int):
+        self.folder = folder
+        self.schema = schema
+        self.buckets = buckets
+        self._bucket = f"pmod(hash({quoted(column)}), {buckets}) AS bucket"
+        self._versions = StoredTable(folder / f"in-{buckets}-buckets")
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some buckets, or of all."""
+        wanted, paths = {f"bucket={bucket}" for bucket in (range(self.buckets) if buckets is None else buckets)}, []
+        for _, path in sorted(self._versions.versions().items(), reverse=True):
+            found = wanted.intersection(Folder(self.folder.spark, path).names()) if wanted else set()
+            paths += [f"{path}/{name}" for name in found]
+            wanted -= found
+        spark = self.folder.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, [], self.schema)
+
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
+        """Replace the buckets that ``changes`` touch by ``merge(their rows, changes)``, which must not empty any."""
+        touched = [bucket for (bucket,) in changes.selectExpr(self._bucket).distinct().collect()]
+        merged = merge(self.read(touched), changes).selectExpr("*", self._bucket)
+        self._versions.write(merged.hint("rebalance", "bucket"), version, partition_by=["bucket"])
+
+
 class Outputs:
     """The output folder of one job: the given one, or else a fresh one in the shared folder."""
 

@@ -58,6 +58,13 @@ class Workspace:
         workspace.reset()
         return workspace
 
+    @classmethod
+    def resume(cls, folder: Folder, source: str) -> "Workspace":
+        """Continue the saved workspace of the table at ``source``. Any other table is a new upload, and starts anew."""
+        if cls.exists(folder) and (saved := cls.open(folder))._state.original.path == source:
+            return saved
+        return cls.create(folder, source)
+
     @classmethod
     def upload(cls, folder: Folder, df: DataFrame) -> "Workspace":
         """Start from any table, such as a CSV file just read, by storing it as the original.

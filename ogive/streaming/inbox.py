@@ -1,4 +1,4 @@
-"""A folder of arriving Parquet deliveries as a stream, and the backfill of a stored table into it."""
+"""A folder of arriving Parquet deliveries as a stream, and catching it up with a stored table."""
 
 from collections.abc import Iterator
 
@@ -11,20 +11,13 @@ from ogive.sources.outputs import StoredTable
 BACKFILL_DELIVERIES = 3
 
 
-def divide(rows: DataFrame, folder: Folder, parts: int = BACKFILL_DELIVERIES) -> Folder:
-    """Store all rows, unchanged, in that many subfolders. A later call finds the same division."""
-    table = StoredTable(folder)
-    table.write(rows.selectExpr("*", f"INT(rand(0) * {parts}) AS delivery"), version=1, partition_by=["delivery"])
-    return Folder(folder.spark, table.versions()[1])
-
-
 class Inbox:
     """Producers move finished folders of Parquet files with the declared ``schema`` into ``arrived``."""
 
     def __init__(self, folder: Folder, schema: str):
         self.arrived = folder / "arrived"
         self.schema = StructType.fromDDL(schema)
-        self._pending = folder / "pending"
+        self._pending = StoredTable(folder / "pending")
 
     def stream(self) -> DataFrame:
         """The rows of all deliveries, past and future."""
@@ -32,16 +25,28 @@ class Inbox:
         return reader.option("recursiveFileLookup", "true").parquet(self.arrived.path)
 
     def backfill(self, rows: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> Iterator[None]:
-        """Deliver a stored table in parts, pausing after each so that the caller can process it.
+        """Deliver the rows of a table that have not arrived yet, pausing after each part for the caller to process it.
 
-        A backfill that was interrupted goes on with the parts that have not arrived yet.
+        A table that has grown, or was rewritten into other files, thus adds just its new rows. A repeated row arrives
+        as often as the table holds it. A backfill that was interrupted is completed first.
         """
-        pending = divide(rows.to(self.schema), self._pending, deliveries)
-        if not (pending.names() or self.arrived.names()):
-            # A table without rows still makes one delivery, so that the stream creates its output.
-            rows.to(self.schema).write.parquet((self.arrived / "delivery-0").path)
+        rows = rows.to(self.schema)
         if self.arrived.names():
             yield
-        for name in pending.names():
-            pending.move(name, self.arrived, name.replace("=", "-"))
+        yield from self._deliver_pending()
+        if self.arrived.names():
+            reader = self.arrived.spark.read.schema(self.schema)
+            rows = rows.exceptAll(reader.parquet(self.arrived.path, recursiveFileLookup=True))
+        self._pending.write(rows.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS part"), partition_by=["part"])
+        yield from self._deliver_pending()
+        if not self.arrived.names():
+            # A table without rows still makes one delivery, so that the stream creates its output.
+            rows.write.parquet((self.arrived / "empty").path)
             yield
+
+    def _deliver_pending(self) -> Iterator[None]:
+        for version, path in sorted(self._pending.versions().items()):
+            pending = Folder(self.arrived.spark, path)
+            for name in pending.names():
+                pending.move(name, self.arrived, f"backfill-{version}-{name.replace('=', '-')}")
+                yield

@@ -4,7 +4,7 @@ A batch that is repeated after a failure has the same number, and each sink stor
 once. Together with the checkpoint, no row is lost or counted twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ogive.functions.sql import columns, quoted
 from ogive.session import preferred_settings, shuffle_width, temporary_settings
 from ogive.sources.files import Folder
-from ogive.sources.outputs import StoredTable
+from ogive.sources.outputs import BucketedTable, StoredTable
 
 # An upserted table is rewritten whole after this many batches, so that reading it stays cheap.
 COMPACTION_BATCHES = 50
@@ -72,6 +72,24 @@ class UpsertSink:
             self._changes.write(self.read(), 2 * number + 1, whole=True)
 
 
+class MergeSink:
+    """A bucketed table into which each batch is merged. Only the buckets that a batch touches are read and rewritten.
+
+    ``merge`` gives the new rows from the stored ones and the batch. It must allow for a batch that it has seen before.
+    """
+
+    def __init__(self, table: BucketedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.table = table
+        self.merge = merge
+
+    def drain(self, stream: DataFrame) -> None:
+        """Process everything that has arrived."""
+        _run(stream.writeStream.foreachBatch(self._store), self.table.folder)
+
+    def _store(self, batch: DataFrame, number: int) -> None:
+        self.table.update(batch, self.merge, version=number)
+
+
 def _run(writer: DataStreamWriter, folder: Folder, state_partitions: int | None = None) -> None:
     """A stream keeps the settings with which it first started."""
     spark = folder.spark

@@ -1,11 +1,22 @@
 """Input checks that fail early with a message an analyst can act on."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """An iterative method reached its limit of steps, so its result may be short of the optimum."""
+
+
+def warn_unless_converged(converged: object, method: str) -> None:
+    """Give a :class:`ConvergenceWarning` unless the method converged."""
+    if not converged:
+        warnings.warn(f"{method} reached its limit of steps before it converged.", ConvergenceWarning, stacklevel=3)
+
+
 def require(condition: object, message: str) -> None:
     """Raise ``ValueError`` unless ``condition`` holds."""
     if not condition:

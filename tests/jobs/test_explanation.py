@@ -8,7 +8,7 @@ import pytest
 from ogive.plans.modelling import explanation
 from ogive.plans.modelling.explanation import TREE_FEATURES
 from ogive.plans.studies import CHURN_FEATURES, REQUEST_FEATURES, SPEND_FEATURES
-from tests.support import brute_force
+from tests.support import brute_force, exact_trees
 from tests.support.brute_force import preprocessed
 from tests.support.comparison import assert_close
 from tests.support.results import checks
@@ -73,6 +73,16 @@ def test_tree_importances_single_out_what_drives_spend(result):
         assert own.importance["usage_hours"] > own.importance[["age", "usage_change"]].max()
 
 
+@checks(explanation.tree_feature_importance)
+def test_boosted_importances_are_those_of_exact_boosting(result, table):
+    spenders = table("subscribers").dropna(subset="monthly_spend")
+    x = preprocessed(spenders, spenders, ("age", "income", "tenure_months", "usage_hours", "usage_change", "plan"), False)
+    exact = exact_trees.boosted(x.to_numpy(float)[:, 1:], spenders.monthly_spend.to_numpy())
+    found = result.by("model_name", "feature").importance["gradient_boosting"]
+    assert found[x.columns[1:]].to_numpy() == pytest.approx(exact.importances, abs=0.03)
+    assert result.stored("top_features").equals(result.returned.to_pandas().query("rank <= 20"))
+
+
 @checks(explanation.partial_dependence)
 def test_partial_dependence_averages_over_all_rows(result, labelled, churn_probability):
     for name in CHURN_FEATURES:

@@ -85,7 +85,35 @@ def test_power_targets_are_inverted_with_their_logged_lambda(result, spend):
         power = float(dict(log.parameters[method])["lambda"])
         predicted = test_x @ brute_force.least_squares(x, ((y + shift) ** power - 1) / power)
         expected = brute_force.errors(test_y, (predicted * power + 1) ** (1 / power) - shift)
-        assert_close(result.by("method").loc[method, "original_rmse":], list(expected.values()))
+        assert_close(result.by("method").loc[method, "original_rmse":], [*expected.values(), 0])
+
+        def likelihood(power, shifted=y + shift):
+            return (power - 1) * np.log(shifted).sum() - len(shifted) / 2 * np.log(np.var(shifted**power / power))
+
+        assert likelihood(power) > max(likelihood(power - 1e-3), likelihood(power + 1e-3))
+
+
+@checks(assumptions.influence_sensitivity)
+def test_sensitivity_refits_without_the_rows_of_each_rule(result, table):
+    features = ["income", "tenure_months", "usage_hours"]
+    train, test = brute_force.split(table("subscribers").dropna(subset=["monthly_spend", *features]))
+    (x, test_x), y = (np.c_[np.ones(len(part)), part[features]] for part in (train, test)), train.monthly_spend.to_numpy()
+    (n, p), base = x.shape, brute_force.least_squares(x, y)
+    residual, leverage = y - x @ base, (np.linalg.qr(x).Q ** 2).sum(axis=1)
+    variance_without = (residual @ residual - residual**2 / (1 - leverage)) / (n - p - 1)
+    cooks = residual**2 * leverage / (1 - leverage) ** 2 / p / (residual @ residual / (n - p))
+    rules = {
+        "studentized": (abs(residual) / np.sqrt(variance_without * (1 - leverage)), 2),
+        "leverage": (leverage, 3 * p / n),
+        "cooks_relative": (cooks, 4 / n),
+        "cooks_fixed": (cooks, 1),
+    }
+    for rule, (measure, cutoff) in rules.items():
+        refit = brute_force.least_squares(x[measure <= cutoff], y[measure <= cutoff])
+        errors = [brute_force.errors(test.monthly_spend, test_x @ fit)["rmse"] for fit in (base, refit)]
+        expected = [(cutoff, (measure > cutoff).sum(), *pair, *errors) for pair in zip(base, refit, strict=True)]
+        assert_close(result.by("rule", "term").loc[rule].loc[["const", *features]], expected)
+        assert sorted(result.stored("flagged_rows").query("rule == @rule").row_id) == sorted(train.row_id[measure > cutoff])
 
 
 @checks(inference.logistic_regression_run)

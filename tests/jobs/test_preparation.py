@@ -9,7 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from ogive.plans.preparation import editing, loading
+from ogive.plans.preparation import chain, editing, loading
+from tests.support import brute_force
 from tests.support.comparison import assert_close, assert_same_rows
 from tests.support.results import checks
 
@@ -106,6 +107,56 @@ def test_visit_files_become_one_typed_table(result, table):
             expected.append((upload.upload_id, number, *typed))
     assert_same_rows(result.returned, pa.table(list(zip(*expected)), result.returned.column_names))
     assert not set(result.stored("malformed").upload_id) & set(result.stored("visits").upload_id)
+    assert sum(path.is_dir() for path in (result.output_dir / "files").rglob("*")) == 3
+
+
+def cleaned_profile(cells: list, kept: list[bool]) -> tuple:
+    present = [cell.strip(" ") for cell in cells if cell is not None]
+    fitting = (kind for kind, form in CELL_TYPES.items() if all(re.fullmatch(form, cell) for cell in present))
+    kind = next(fitting) if present else "empty"
+    read = {"integer": int, "double": float, "boolean": lambda cell: cell.strip(" ").lower()}.get(kind, str)
+    values = [read(cell) for cell, stays in zip(cells, kept, strict=True) if stays and cell is not None]
+    gaps = sum(kept) - len(values)
+    if not values:
+        return kind, gaps, 0, gaps, 0, None, None, None, None
+    if read not in (int, float):
+        return kind, sum(kept), gaps, 0, len(set(values)), None, None, None, max(sorted(set(values)), key=Counter(values).get)
+    numbers = pd.Series(values + [np.median(values)] * gaps, dtype=float)
+    return kind, sum(kept), gaps, 0, numbers.nunique(), numbers.mean(), numbers.std() if sum(kept) > 1 else None, numbers.median(), None
+
+
+@checks(loading.upload_clean_profile)
+def test_every_upload_is_typed_cleaned_and_profiled_by_itself(result, table):
+    expected = []
+    for upload in table("uploads").itertuples():
+        _, header, records = parse_upload(upload)
+        kept = [record[0] is not None for record in records]
+        expected += [(upload.upload_id, i, *cleaned_profile([own[i] for own in records], kept)) for i in range(len(header))]
+    assert_same_rows(result.returned, pa.table(list(zip(*expected)), result.returned.column_names))
+    fills = result.stored("cleaning_log").query("step == 2")
+    assert (fills.missing_before - fills.missing_after).sum() == result.stored("summary").filled_count.sum() > 0
+
+
+@checks(chain.workspace_job_chain)
+def test_each_job_builds_on_the_stored_workspace(result, table):
+    original = table("subscribers")
+    dropped = original.dropna(subset="monthly_spend")
+    q1, q3 = dropped.income.quantile([0.25, 0.75])
+    flagged = dropped.assign(income_outlier=(abs(dropped.income - (q1 + q3) / 2) > 2 * (q3 - q1) + 1e-9).astype(int))
+    filled = flagged.fillna({"income": flagged.income.median()})
+
+    def error(rows):
+        train, test = brute_force.split(rows.dropna(subset=list(chain.FEATURES)))
+        x, test_x = (np.c_[np.ones(len(part)), part[list(chain.FEATURES)]] for part in (train, test))
+        return brute_force.errors(test.monthly_spend, test_x @ brute_force.least_squares(x, train.monthly_spend))["rmse"]
+
+    tables = (original, dropped, flagged, flagged, filled, filled, original)
+    stored = zip(tables, (0, 1, 2, 2, 3, 3, 0), (0, 0, 0, 1, 1, 2, 2), (0, 0, 0, 1, 0, 1, 0), strict=True)
+    expected = [
+        (len(rows), rows.shape[1] - 1, rows.isna().sum().sum(), edits, runs, fits, error(rows) if fits else np.nan)
+        for rows, edits, runs, fits in stored
+    ]
+    assert_close(result.by("job"), expected)
 
 
 @checks(editing.missing_value_cleaning)

@@ -22,6 +22,7 @@ READ_ALL_COLUMNS = {
     "dataset_overview",
     "eda_column_summary",
     "feature_transformations",
+    "influence_sensitivity",
     "iqr_outlier_flagging",
     "missing_by_column",
     "missing_by_row",
@@ -29,6 +30,7 @@ READ_ALL_COLUMNS = {
     "ols_influence_diagnostics",
     "power_transformations",
     "variable_type_detection",
+    "workspace_job_chain",
     "workspace_resume",
 }
 

@@ -5,14 +5,16 @@ import pytest
 
 from ogive.functions.sql import with_expressions
 from ogive.models import explain, scoring, selection, sparse
-from ogive.models.evaluation import class_report, hold_out, score_parts
+from ogive.models.evaluation import Holdout, class_report, hold_out, score_parts
 from ogive.models.intervals import bootstrap_intervals
 from ogive.models.registry import ModelStore, Registry
-from ogive.models.runs import run_models
+from ogive.models.runs import run_models, run_transformed_target
 from ogive.models.target import Target
 from ogive.models.training import Spec, Trainer, fit_models
 from ogive.operators.sampling import Samples, Split
+from ogive.operators.transformations import Transformation, prepare
 from ogive.tasks import BINARY, MULTICLASS
+from ogive.validation import ConvergenceWarning
 from tests.support.comparison import assert_close
 from tests.support.frames import NAN, fetch, frame
 
@@ -104,6 +106,28 @@ def test_sparse_fits_reach_the_optimum_of_the_exact_solvers(customers, monkeypat
         assert estimates(model, customers) == pytest.approx(estimates(expected, customers), abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    "target, spec, limits",
+    [
+        (AMOUNT, Spec("lasso", penalty=0.01), {"least_squares.MAX_SWEEPS": 1}),
+        (LEAVES, Spec("logistic"), {"newton.MAX_PASSES": 2}),
+        (LEAVES, Spec("logistic"), {"sparse.MAX_DENSE_TERMS": 0, "sparse.MAX_STEPS": 2}),
+    ],
+)
+def test_a_solver_that_runs_out_of_steps_says_so(customers, monkeypatch, target, spec, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"ogive.models.{name}", value)
+    with pytest.warns(ConvergenceWarning):
+        fit_models(customers, target, FEATURES, [spec])
+
+
+def test_predictions_that_cannot_be_inverted_are_counted(spark):
+    rows = frame(spark, x=[1.0, 2, 3, 4, 5, -50], y=np.sqrt([1, 2, 3.1, 4, 5, 1]), split=["train"] * 4 + ["test"] * 2)
+    (squared,) = prepare(rows, [Transformation("boxcox", ["y"], power=2.0)])
+    metrics = run_transformed_target(Holdout(rows, Split(), None), AMOUNT, ["x"], squared).original_metrics
+    assert [(own["row_count"], own["uninvertible_rows"]) for own in metrics.values()] == [(4, 0), (1, 1)]
+
+
 def test_linear_models_scored_together_equal_each_alone(customers):
     samples = Samples.where(["row_id % 2 = 0", "`the plan` = 'plus'", "true"])
     models = [fitted.model for fitted in Trainer(customers, AMOUNT, FEATURES, [Spec("ridge")], samples=samples).fit()]

@@ -3,6 +3,7 @@ import pytest
 
 from ogive.operators.clustering import density, hierarchy, kmeans, quality
 from ogive.operators.pca import PrincipalComponents
+from ogive.validation import ConvergenceWarning
 from tests.support import brute_force
 from tests.support.comparison import assert_close
 from tests.support.frames import cloud_frame, fetch, frame
@@ -86,3 +87,30 @@ def test_clusters_without_spread_score_one(spark):
 def test_unusable_requests_are_rejected(spark, analyse, message):
     with pytest.raises(ValueError, match=message):
         analyse(frame(spark, x=[1.0, 2.0]))
+
+
+@pytest.fixture(scope="module")
+def touching_groups():
+    centres = np.repeat([[0, 0], [4, 0], [2, 3.5]], [600, 500, 400], axis=0)
+    return centres + np.random.default_rng(4).uniform(-2, 2, centres.shape) * np.random.default_rng(5).random((1500, 1)) ** 0.5
+
+
+@pytest.mark.parametrize("linkage, summary", [("complete", np.max), ("average", np.mean)])
+def test_linkages_of_touching_groups_are_as_tight_as_the_exact_ones(spark, touching_groups, linkage, summary):
+    labels = fetch(hierarchy.agglomerative(*cloud_frame(spark, touching_groups), 3, linkage, scale=False)).cluster.to_numpy()
+    exact, gaps = brute_force.hierarchy(touching_groups, 3, linkage), brute_force.distances(touching_groups, touching_groups)
+    assert min(np.bincount(exact).min(), np.bincount(labels).min()) > 250
+    assert summary(gaps[labels[:, None] == labels]) <= 1.1 * summary(gaps[exact[:, None] == exact])
+
+
+def test_silhouettes_are_refused_rather_than_coarsened(spark, touching_groups, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_SUMMARY_ROWS", 600)
+    table, names = cloud_frame(spark, touching_groups)
+    with pytest.raises(ValueError, match="overlap too much"):
+        quality.silhouettes(table.selectExpr("*", "row_id % 9 AS label"), names, "label")
+
+
+def test_kmeans_warns_when_it_runs_out_of_steps(spark, touching_groups, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.warns(ConvergenceWarning, match="K-means"):
+        kmeans.kmeans(*cloud_frame(spark, touching_groups), 5)

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from ogive.operators.box_tree import PointIndex, Search
 from ogive.operators.neighbours import with_neighbours
 from ogive.operators.outliers import distance, isolation, local
+from ogive.plans.unsupervised.outliers import NEIGHBOUR_SLACK
 from tests.support import brute_force
 from tests.support.comparison import assert_close
 from tests.support.frames import NAN, cloud_frame, fetch, frame
@@ -88,3 +89,22 @@ def test_isolation_forest_repeats_under_any_partitioning(spark):
 def test_unusable_requests_are_rejected(spark, detect, message):
     with pytest.raises(ValueError, match=message):
         detect(frame(spark, x=[1.0, 2.0]))
+
+
+@pytest.mark.parametrize("cell_rows", [Search.cell_rows, 300])
+def test_approximate_factors_meet_their_error_whatever_a_task_may_hold(spark, cramped, cell_rows):
+    random = np.random.default_rng(3)
+    cloud = random.normal(size=(1500, 8)) + 3 * random.normal(size=(3, 8))[random.integers(3, size=1500)]
+    settings = {"slack": NEIGHBOUR_SLACK, "scale": False, "cell_rows": cell_rows}
+    roomy, tight = (fetch(local.local_outlier_factor(*cloud_frame(own, cloud), **settings).scored()) for own in (spark, cramped))
+    assert_close(tight.outlier_score, roomy.outlier_score, 1e-12)
+    exact = brute_force.local_outlier_factors(cloud)
+    assert np.mean(abs(roomy.outlier_score / exact - 1) <= 0.05) >= 0.95
+    assert roomy.is_outlier[exact > np.quantile(exact, 0.9)].mean() >= 0.85
+
+
+def test_points_that_would_overfill_the_cells_are_refused(cramped, monkeypatch):
+    monkeypatch.setattr("ogive.operators.neighbours.MAX_CELLS", 2)
+    points = cramped.range(100).selectExpr("id", "array(DOUBLE(id)) AS point")
+    with pytest.raises(ValueError, match="allow larger cells"):
+        with_neighbours(points, points, Search(1))

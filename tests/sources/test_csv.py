@@ -39,6 +39,19 @@ def test_files_placed_in_a_folder_come_back_typed(spark, tmp_path):
     assert records == [(0, 1, 1.0, datetime.date(2024, 2, 29)), (0, 2, None, None), (1, 1, 3.0, None)]
 
 
+def test_equal_files_are_placed_once_and_come_back_unchanged_under_every_key(spark, tmp_path):
+    contents = ["a\n1\n", "\ufeffa\r\n2", "a\n1\n", "a\n1", None]
+    csv.write_files(frame(spark, content=contents), "row_id", str(tmp_path))
+    assert fetch(csv.read_files(spark, "row_id", str(tmp_path))).content.tolist() == contents
+
+
+def test_whole_numbers_are_told_apart_by_value_however_long(spark):
+    files = split(spark, "n\n+07\n 7\n-0\n0\n-03\n90071992547409931\n90071992547409932\nNA")
+    records = csv.numbered_records(files, "row_id")
+    cells = fetch(csv.typed_cells(records, csv.infer_columns(files, records, "row_id"), "row_id"), "record_number")
+    assert cells.text.tolist() == ["7", "7", "0", "0", "-3", "90071992547409931", "90071992547409932", None]
+
+
 def test_placing_no_files_gives_an_empty_table(spark, tmp_path):
     csv.write_files(frame(spark, content=["a"]).limit(0), "row_id", str(tmp_path / "files"))
     assert csv.split_files(csv.read_files(spark, "row_id", str(tmp_path / "files"))).isEmpty()

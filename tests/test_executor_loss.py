@@ -4,15 +4,7 @@ import pytest
 
 from ogive.plans import all_jobs
 from tests.support.comparison import assert_same_rows
-
-
-def lose_executor_state(spark) -> None:
-    """Drop all shuffle output and all cached blocks, as the loss of every executor would."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support.losses import losing_executors
 
 
 @pytest.mark.parametrize(
@@ -25,19 +17,8 @@ def lose_executor_state(spark) -> None:
         "ward_clustering_run",
     ],
 )
-def test_results_survive_the_loss_of_all_executors(cramped, small_data_dir, monkeypatch, name):
-    undisturbed = all_jobs()[name](cramped, small_data_dir)
-    expected, losses = undisturbed.toArrow(), []
-
-    def after_a_loss(action):
-        def disturbed(df):
-            if not cramped.sparkContext.statusTracker().getActiveJobsIds():
-                losses.append(lose_executor_state(cramped))
-            return action(df)
-
-        return disturbed
-
-    for action in ("checkpoint", "collect", "toArrow"):
-        monkeypatch.setattr(type(undisturbed), action, after_a_loss(getattr(type(undisturbed), action)))
-    assert_same_rows(all_jobs()[name](cramped, small_data_dir).toArrow(), expected)
+def test_results_survive_the_loss_of_all_executors(cramped, small_data_dir, name):
+    expected = all_jobs()[name](cramped, small_data_dir).toArrow()
+    with losing_executors(cramped) as losses:
+        assert_same_rows(all_jobs()[name](cramped, small_data_dir).toArrow(), expected)
     assert len(losses) > 1

@@ -2,11 +2,14 @@
 
 import inspect
 
+import pyarrow.parquet as pq
 import pytest
 
 from ogive.__main__ import main, run_job
 from ogive.plans import all_jobs
+from ogive.session import concurrently
 from ogive.sources.outputs import Outputs
+from ogive.sources.workspace import Workspace
 from tests.support.comparison import assert_same_rows
 
 
@@ -29,10 +32,11 @@ def test_a_job_run_from_the_command_line_stores_its_result(spark, small_data_dir
     [
         ("csv_upload_ingest", ["originals", "working", "previews", "rejected"]),
         ("batch_score_requests", ["prediction_log", "unscored"]),
-        ("artifact_registry_merge", ["artifact_registry", "rejected_saves"]),
+        ("artifact_registry_merge", ["rejected_saves"]),
         ("model_run_registry", ["model_runs"]),
         ("workspace_resume", []),
         ("stream_input_profile", []),
+        ("saved_run_scoring", ["prediction_log", "model_runs"]),
     ],
 )
 def test_a_second_run_adds_nothing(spark, small_data_dir, tmp_path, name, appended):
@@ -43,3 +47,48 @@ def test_a_second_run_adds_nothing(spark, small_data_dir, tmp_path, name, append
     (first, first_sizes), (second, second_sizes) = run(), run()
     assert_same_rows(second, first)
     assert second_sizes == first_sizes
+
+
+@pytest.mark.parametrize(
+    "name, growing",
+    [
+        ("artifact_registry_merge", "workspace_events"),
+        ("stream_input_profile", "subscribers"),
+        ("stream_daily_run_metrics", "predictions"),
+        ("stream_score_requests", "score_requests"),
+    ],
+)
+def test_half_a_table_and_then_all_of_it_equals_one_run(spark, small_data_dir, tmp_path, name, growing):
+    for table in {"subscribers", growing}:
+        rows = pq.read_table(f"{small_data_dir}/{table}.parquet")
+        pq.write_table(rows[1::2] if table == growing else rows, tmp_path / f"{table}.parquet")
+    job, output_dir = all_jobs()[name], str(tmp_path / "out")
+
+    def in_two_runs():
+        return [job(spark.newSession(), folder, output_dir).toArrow() for folder in (str(tmp_path), small_data_dir)]
+
+    (half, whole), fresh = concurrently(in_two_runs, lambda: job(spark.newSession(), small_data_dir).toArrow())
+    assert_same_rows(whole, fresh)
+    with pytest.raises(AssertionError):
+        assert_same_rows(half, fresh)
+
+
+def test_every_models_predictions_of_a_request_are_logged_once(spark, small_data_dir, tmp_path):
+    for name in ("ols_prediction_intervals", "logit_probability_intervals", "ols_prediction_intervals"):
+        requests = all_jobs()[name](spark, small_data_dir, str(tmp_path)).count()
+    log = Outputs(spark, str(tmp_path)).table("prediction_log").all_parts()
+    assert [row["count"] for row in log.groupBy("run_id").count().collect()] == [requests] * 2
+
+
+def test_scoring_rejects_a_run_without_a_model(spark, small_data_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No model is saved for run other"):
+        all_jobs()["saved_run_scoring"](spark, small_data_dir, str(tmp_path), run_id="other")
+
+
+def test_an_editing_job_continues_the_workspace_of_the_one_before(spark, small_data_dir, folder):
+    cleaned = all_jobs()["missing_value_cleaning"](spark, small_data_dir, folder.path).count()
+    flagged = all_jobs()["iqr_outlier_flagging"](spark, small_data_dir, folder.path).count()
+    workspace = Workspace.open(folder / "workspace")
+    assert cleaned == flagged == workspace.working.count() < workspace.original.count()
+    assert len(workspace.log) == 6 and "is_outlier" in workspace.working.columns
+    assert not Workspace.resume(workspace.folder, f"{small_data_dir}/accounts.parquet").log

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ogive.sources.outputs import BucketedTable
 from ogive.streaming.inbox import Inbox
 from ogive.streaming.sinks import AppendSink, UpsertSink
 from tests.support.frames import fetch, frame
@@ -55,3 +56,20 @@ def test_streams_leave_the_sessions_settings_alone(spark, folder, inbox, rows):
     next(inbox.backfill(rows))
     UpsertSink(folder / "counts", ["key"]).drain(inbox.stream().groupBy("key").count(), state_partitions=1)
     assert spark.conf.getAll == before
+
+
+def test_a_later_backfill_delivers_only_new_rows_and_further_copies(folder, inbox, rows):
+    for table in (rows.where("row_id < 30"), rows.union(rows.where("row_id = 7")), rows):
+        list(inbox.backfill(table))
+    sink = AppendSink(folder / "log")
+    sink.drain(inbox.stream())
+    assert sorted(row.row_id for row in sink.read().collect()) == sorted([*range(61), 7])
+
+
+def test_a_small_batch_rewrites_only_its_own_bucket(folder, rows, tmp_path):
+    table = BucketedTable(folder, "row_id bigint, key string", "row_id", buckets=8)
+    table.update(rows.where("row_id > 0"), lambda stored, batch: stored.union(batch), version=0)
+    for _ in range(2):
+        table.update(rows.where("row_id = 0"), lambda stored, batch: stored.union(batch), version=1)
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("*/v*"))] == [8, 1]
+    assert fetch(table.read()).equals(fetch(rows))
