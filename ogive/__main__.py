@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +19,9 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str) -> Da
     return Outputs(spark, output_dir).write("result", result)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """List, describe or run the ready-made jobs."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = _parser(list(jobs)).parse_args(arguments)
     if options.command == "list":
         for name, job in sorted(jobs.items()):

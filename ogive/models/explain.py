@@ -34,7 +34,7 @@ from ogive.operators.quantiles import summarize
 from ogive.operators.sampling import DEFAULT_SEED, uniform
 from ogive.session import checkpoint, concurrently, spread
 from ogive.tables import ROW_ID, small_table
-from ogive.validation import is_numeric, require
+from ogive.validation import is_numeric, require, require_columns
 
 # Node numbers double with each level, and must fit an int.
 MAX_RULE_DEPTH = 30
@@ -185,11 +185,15 @@ def decision_paths(df: DataFrame, model: Model) -> DataFrame:
             nodes[node_id >> climb] | {"direction": ">" if node_id >> (climb - 1) & 1 else "<="}
             for climb in range(node["depth"], 0, -1)
         ]
-        places.append({"leaf_id": node_id, "leaf_rows": node["row_count"], "estimate": node["estimate"], "steps": steps})
+        places.append(
+            {"leaf_id": node_id, "leaf_rows": node["row_count"], "estimate": node["estimate"], "steps": steps}
+        )
     fields = f"leaf_id:int, leaf_rows:bigint, estimate:{_estimate_type(model)}, steps:array<{_STEP_TYPE}>"
     model.encoder.require_inputs(df)
     located = model.predictor.with_leaf(df, model.encoder, "_node").selectExpr(
-        "*", f"{constant(places, f'array<struct<{fields}>>')}[_node] AS _leaf", f"{model.encoder.unscaled().point} AS _values"
+        "*",
+        f"{constant(places, f'array<struct<{fields}>>')}[_node] AS _leaf",
+        f"{model.encoder.unscaled().point} AS _values",
     )
     step = "struct(s.node_id, s.feature, s.threshold, _values[s.term] AS value, s.direction)"
     return located.selectExpr(

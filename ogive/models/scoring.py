@@ -75,7 +75,9 @@ def log_rows(scored: DataFrame, run_id: str, features: Sequence[str]) -> DataFra
     Every model fills those of :data:`LOGGED_COLUMNS` that it has.
     """
     inputs = ", ".join(f"{literal(name)}, STRING({quoted(name)})" for name in features)
-    results = (f"CAST({name if name in scored.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in LOGGED_COLUMNS)
+    results = (
+        f"CAST({name if name in scored.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in LOGGED_COLUMNS
+    )
     now = "convert_timezone(current_timezone(), 'UTC', localtimestamp()) AS logged_at"
     return scored.selectExpr(now, f"{run_id} AS run_id", f"map({inputs}) AS inputs", *results)
 

@@ -51,7 +51,9 @@ def sensitivity(
     terms, (base, base_error), table = [INTERCEPT, *model.encoder.terms], refit(whole), []
     for (name, limit), moments in zip(rules.items(), reduced, strict=True):
         (without, error), facts = refit(moments), (limit.cutoff(len(terms), count), count - round(moments.count))
-        table += [(name, term, *facts, *pair, base_error, error) for term, *pair in zip(terms, base, without, strict=True)]
+        table += [
+            (name, term, *facts, *pair, base_error, error) for term, *pair in zip(terms, base, without, strict=True)
+        ]
     schema = """
         rule string, term string, cutoff double, flagged_rows bigint,
         estimate double, estimate_without double, test_rmse double, test_rmse_without double

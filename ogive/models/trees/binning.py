@@ -26,7 +26,8 @@ def bin_edges(values: np.ndarray, bins: int) -> list[float]:
         holding = np.searchsorted(counts.cumsum(), shares * counts.sum())
         # A value that fills a share by itself gets a bin of its own.
         below = np.intersect1d(below, [*holding, *np.flatnonzero(counts * bins >= counts.sum()) - 1])
-    return np.minimum(distinct[below] / 2 + distinct[below + 1] / 2, np.nextafter(distinct[below + 1], -np.inf)).tolist()
+    low, high = distinct[below], distinct[below + 1]
+    return np.minimum(low / 2 + high / 2, np.nextafter(high, -np.inf)).tolist()
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,14 @@ class TrainingBlocks:
 
     @classmethod
     def prepare(
-        cls, rows: DataFrame, target: Target, encoders: Sequence[Encoder], samples: Samples, bins: int, seed: int, key: str
+        cls,
+        rows: DataFrame,
+        target: Target,
+        encoders: Sequence[Encoder],
+        samples: Samples,
+        bins: int,
+        seed: int,
+        key: str,
     ) -> "TrainingBlocks":
         """Bin the rows for each sample by edges of its own. A row's id is a hash of its key, if the table has one."""
         identity = quoted(key) if key in rows.columns else "monotonically_increasing_id()"
@@ -58,13 +65,23 @@ class TrainingBlocks:
 
         chosen = stored.where(f"{uniform('id')} < {literal(EDGE_SAMPLE_ROWS / count)}").toArrow()
         binnings = [
-            Binning([bin_edges(values[own > 0], bins) for values in filled(encoder, chosen.columns)], encoder.level_counts)
+            Binning(
+                [bin_edges(values[own > 0], bins) for values in filled(encoder, chosen.columns)], encoder.level_counts
+            )
             for encoder, own in zip(encoders, as_matrix(chosen["weights"]).T, strict=True)
         ]
         spark, work = rows.sparkSession, count * samples.count
-        tasks = math.ceil(max(min(work / TASK_START_ROWS, spark.sparkContext.defaultParallelism), work / task_rows(spark)))
+        tasks = math.ceil(
+            max(min(work / TASK_START_ROWS, spark.sparkContext.defaultParallelism), work / task_rows(spark))
+        )
         dealt = stored.repartition(tasks, "id").sortWithinPartitions("id")
-        return cls(checkpoint(dealt.mapInArrow(partial(_pack, encoders, binnings), "block binary")), count, binnings, target, seed)
+        return cls(
+            checkpoint(dealt.mapInArrow(partial(_pack, encoders, binnings), "block binary")),
+            count,
+            binnings,
+            target,
+            seed,
+        )
 
     @property
     def outputs(self) -> int:
@@ -122,7 +139,9 @@ def grow_level(blocks: RDD, source: RowSource, saplings: Mapping[Hashable, tuple
             sapling.open = sapling.open[:0]
 
 
-def _pack(encoders: Sequence[Encoder], binnings: Sequence[Binning], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    encoders: Sequence[Encoder], binnings: Sequence[Binning], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         rows, block = pa.concat_batches(batches), []
         for binning, encoder, weights in zip(binnings, encoders, as_matrix(rows["weights"]).T, strict=True):

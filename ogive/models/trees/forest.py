@@ -45,7 +45,9 @@ def fit_forests(blocks: TrainingBlocks, sample: int, settings: Sequence[Mapping]
     binning = blocks.binnings[sample]
     tried = max(math.isqrt(binning.term.max() + 1), 1) if blocks.target.classes else None
     rule = Rule(blocks.outputs, _deepest(settings), settings[0]["min_leaf"], tried)
-    grown = _grow(blocks, _Nursery(binning, rule, sample, blocks.seed, resample=True), max(s["trees"] for s in settings))
+    grown = _grow(
+        blocks, _Nursery(binning, rule, sample, blocks.seed, resample=True), max(s["trees"] for s in settings)
+    )
     return [grown.model(TreeEnsemble, own["trees"], own["depth"], 2) for own in settings]
 
 

@@ -123,7 +123,9 @@ class PartitionedForest:
     def load(cls, folder: Folder, saved: dict) -> "PartitionedForest":
         """Undo :meth:`save`."""
         subtrees = folder.spark.read.schema(TREE_SCHEMA).parquet((folder / "subtrees").path)
-        return cls(Binning(**saved["binning"]), _read_trees(folder / "trees"), subtrees, saved["depth"], saved["min_split"])
+        return cls(
+            Binning(**saved["binning"]), _read_trees(folder / "trees"), subtrees, saved["depth"], saved["min_split"]
+        )
 
     def _with_mean(self, encoder: Encoder, df: DataFrame) -> DataFrame:
         rows = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
@@ -179,7 +181,12 @@ def _answer(
 
 
 def _with_binned(
-    name: str, binning: Binning, encoder: Encoder, function: Callable[[np.ndarray], pa.Array], data_type: str, df: DataFrame
+    name: str,
+    binning: Binning,
+    encoder: Encoder,
+    function: Callable[[np.ndarray], pa.Array],
+    data_type: str,
+    df: DataFrame,
 ) -> DataFrame:
     @F.arrow_udf(data_type)
     def through_trees(*inputs: pa.Array) -> pa.Array:

@@ -84,7 +84,9 @@ def to_rows(trees: Mapping[tuple[int, int], Tree]) -> pa.Table:
         return pa.ListArray.from_arrays(np.cumsum([0, *map(np.size, parts)]), np.concatenate(parts, axis=None))
 
     numbers = dict(zip(("tree", "node"), np.array(list(trees), np.int32).T, strict=True))
-    return pa.table(numbers | {name: lists([vars(tree)[name] for tree in trees.values()]) for name in Tree.__match_args__})
+    return pa.table(
+        numbers | {name: lists([vars(tree)[name] for tree in trees.values()]) for name in Tree.__match_args__}
+    )
 
 
 def from_rows(rows: pa.Table | pa.RecordBatch) -> dict[tuple[int, int], Tree]:

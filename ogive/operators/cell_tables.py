@@ -1,8 +1,8 @@
 """Cleaning and profiling many tables of different layouts at once.
 
-The tables are held as one table of cells. Each has its table's key, its ``record_number`` and ``position``, its column's
-``inferred_type``, and its value as a ``number`` or a ``text``; a missing cell has neither. Whole numbers also keep their
-exact digits as text. No step gathers a table or a column in one task.
+The tables are held as one table of cells. Each has its table's key, its ``record_number`` and ``position``, its
+column's ``inferred_type``, and its value as a ``number`` or a ``text``; a missing cell has neither. Whole numbers also
+keep their exact digits as text. No step gathers a table or a column in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,9 @@ def column_statistics(cells: DataFrame, key: str) -> DataFrame:
     column = [quoted(key), "position"]
     numbers = describe_groups(cells, [key, "position"], "number").select(*column, "mean", "std", "median")
     texts = cells.where("number IS NULL AND text IS NOT NULL").groupBy(*column, *columns("text AS value"))
-    modes = texts.agg(*columns("count(*) AS row_count")).groupBy(*column).agg(*columns(f"{MOST_FREQUENT_VALUE} AS top_value"))
+    modes = texts.agg(*columns("count(*) AS row_count")).groupBy(*column).agg(
+        *columns(f"{MOST_FREQUENT_VALUE} AS top_value")
+    )
     return numbers.unionByName(modes, allowMissingColumns=True)
 
 

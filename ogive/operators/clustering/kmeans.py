@@ -9,9 +9,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ogive.functions.sql import constant, distance, quoted
+from ogive.functions.sql import MAX_INLINE_TERMS, array, constant, distance, quoted
 from ogive.operators.batches import as_matrix, map_points, reduce_batches
 from ogive.operators.clustering.micro import Sketch, sketch, squared_distances, with_micro_cluster
 from ogive.operators.encoding import feature_space
@@ -38,8 +39,7 @@ def kmeans(
     require(1 <= k <= rows, f"Cannot make {k} clusters of {rows} rows.")
     ((centres, _),) = _fit(df, point, len(features), [k], LABEL_TOLERANCE, seed, key)
     require(len(centres) == k, f"Cannot make {k} clusters of {len(centres)} distinct points.")
-    nearest = map_points(lambda points: squared_distances(points, centres).argmin(axis=1), "long", "_point")
-    assigned = df.selectExpr("*", f"{point} AS _point").withColumn("_nearest", nearest)
+    assigned = df.selectExpr("*", f"{point} AS _point").withColumn("_nearest", _nearest_centre(centres))
     clusters = sketch(assigned, "_point", len(features), ["_nearest"], key)
     numbers = constant([nearest for (nearest,) in clusters.keys], "array<int>")
     mean = f"{constant(clusters.centres, 'array<array<double>>')}[cluster]"
@@ -67,6 +67,14 @@ def elbow(
     return small_table(df.sparkSession, table, "k int, row_count bigint, inertia double")
 
 
+def _nearest_centre(centres: np.ndarray) -> Column:
+    """The place of the centre nearest to ``_point``: in SQL for a few, and by a matrix product for many."""
+    if centres.size > MAX_INLINE_TERMS:
+        return map_points(lambda points: squared_distances(points, centres).argmin(axis=1), "long", "_point")
+    gaps = (distance("_point", constant(centre), len(centre)) for centre in centres)
+    return F.expr(f"array_min({array(f'struct({gap} AS gap, {i} AS place)' for i, gap in enumerate(gaps))}).place")
+
+
 def _fit(
     df: DataFrame, point: str, dimensions: int, ks: Sequence[int], tolerance: float, seed: int, key: str
 ) -> list[tuple[np.ndarray, float]]:

@@ -19,7 +19,7 @@ from ogive.functions.parsing import coerce_number
 from ogive.functions.sql import array, columns, constant, literal, rows_of
 from ogive.operators.joins import lookup_each
 from ogive.operators.ordering import range_index, running_totals
-from ogive.session import checkpoint, concurrently, task_rows
+from ogive.session import checkpoint, checkpoint_measuring, concurrently, task_rows
 from ogive.tables import small_table
 from ogive.validation import require, require_columns
 
@@ -97,7 +97,8 @@ def spearman(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def kendall(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Kendall's tau-b from tie counts and a count of discordant rows, without forming pairs of rows."""
-    points = checkpoint(_pair_values(df, names).groupBy("pair", "x", "y").agg(*columns("DOUBLE(count(*)) AS weight")))
+    points = _pair_values(df, names).groupBy("pair", "x", "y").agg(*columns("DOUBLE(count(*)) AS weight"))
+    points, size = checkpoint_measuring(points, "count(*)")
     ties = (
         points.groupingSets([["pair", "x"], ["pair", "y"], ["pair"]], "pair", "x", "y")
         .agg(*columns("sum(weight) AS rows", "sum(weight * (weight - 1) / 2) AS tied_in_both"))
@@ -108,7 +109,7 @@ def kendall(df: DataFrame, names: Sequence[str]) -> DataFrame:
             *columns(*(f"sum(IF({side} IS NOT NULL, row_pairs, 0))" for side in "xy")),
         )
     )
-    ties, discordant = concurrently(ties.collect, partial(_discordant_rows, points))
+    ties, discordant = concurrently(ties.collect, partial(_discordant_rows, points, size))
     pairs = list(combinations(names, 2))
     rows = []
     for pair, count, total, tied_in_both, tied_in_x, tied_in_y in ties:
@@ -119,7 +120,7 @@ def kendall(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, rows, schema)
 
 
-def _discordant_rows(points: DataFrame) -> Counter:
+def _discordant_rows(points: DataFrame, size: int) -> Counter:
     """Per pair of columns, the weighted number of pairs of points that x and y order oppositely.
 
     The points are cut into stripes along x and then along y. Two points share an x stripe, or else a
@@ -129,7 +130,7 @@ def _discordant_rows(points: DataFrame) -> Counter:
     spark = points.sparkSession
     discordant = Counter()
     least_stripes = spark.sparkContext.defaultParallelism
-    while size := points.count():
+    while size:
         stripe_rows = max(task_rows(spark), 4 * math.isqrt(size))
         stripes = max(least_stripes, math.ceil(size / stripe_rows))
         for _ in range(1 if stripes == 1 else 2):
@@ -141,7 +142,7 @@ def _discordant_rows(points: DataFrame) -> Counter:
             break
         least_stripes = 1
         spanning = points.groupBy("pair").count().where("count > 1")
-        points = points.join(spanning, "pair", "left_semi")
+        points, size = checkpoint_measuring(points.join(spanning, "pair", "left_semi"), "count(*)")
     return discordant
 
 

@@ -1,24 +1,27 @@
 """Count, mean, sample deviation, range and exact quartiles of numbers within groups.
 
-Few groups are narrowed down with histograms, which shuffles almost nothing. Any number of groups is
-handled by running totals over value counts, which splits even the largest group across tasks.
+Few groups are narrowed down with histograms, which shuffles almost nothing. Of many groups, those that fit one task
+take a single aggregate, and the others running totals over value counts, which split them across tasks.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ogive.functions.sql import array, columns, constant, literal, number, quoted, rows_of, text
+from ogive.functions.sql import array, columns, constant, literal, number, one_of, quoted, rows_of, text
 from ogive.operators.cleaning import complete_cases
 from ogive.operators.ordering import range_index, running_totals
 from ogive.operators.quantiles import QUARTILES, summarize_samples
 from ogive.operators.sampling import ALL_ROWS, Groups
+from ogive.session import task_rows
 from ogive.tables import small_table
 from ogive.validation import require_numeric
 
 STATISTICS = ("mean", "std", "min", "q1", "median", "q3", "max")
 # Histograms are used for up to this many combinations of a group and a column.
 MAX_NARROWED_SERIES = 256
+# If more groups than this are too large for one task, all groups are treated as large.
+MAX_LISTED_GROUPS = 4096
 
 
 def numeric_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +57,22 @@ def describe_columns(df: DataFrame, names: Sequence[str], groups: Sequence[str]
 
 def describe_groups(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """The ``row_count`` and :data:`STATISTICS` of a double expression, for any number of groups of any size."""
-    values = df.selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    return describe_counts(count_values(df, groups, value), groups, range_index(values, ["value"]))
+    keys = list(map(quoted, groups))
+    values = df.selectExpr(*keys, f"{value} AS value")
+    values, key_hash = complete_cases(values, values.columns), f"xxhash64({', '.join(keys)})"
+    sizes = values.groupBy(*columns(key_hash)).count()
+    large = [row[0] for row in sizes.where(f"count > {task_rows(df.sparkSession)}").take(MAX_LISTED_GROUPS + 1)]
+    is_large = one_of(key_hash, large) if len(large) <= MAX_LISTED_GROUPS else "true"
+
+    moments = ("count(*) AS row_count", "avg(value) AS mean", "stddev_samp(value) AS std", "min(value) AS min")
+    quartiles = f"percentile(value, {array(map(literal, QUARTILES))}) AS _quartiles"
+    small = values.where(f"NOT {is_large}").groupBy(*keys).agg(*columns(*moments, quartiles, "max(value) AS _max"))
+    named = (f"_quartiles[{i}] AS {name}" for i, name in enumerate(("q1", "median", "q3")))
+    described = small.selectExpr("* EXCEPT (_quartiles, _max)", *named, "_max AS max")
+    if not large:
+        return described
+    rest = values.where(is_large)
+    return described.union(describe_counts(count_values(rest, groups, "value"), groups, range_index(rest, ["value"])))
 
 
 def count_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

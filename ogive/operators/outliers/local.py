@@ -44,7 +44,9 @@ def local_outlier_factor(
     # rest out until the end bounds how often any row is a neighbour, so the joins have no hot key.
     rows = df.selectExpr(f"BIGINT({quoted(key)}) AS id", f"{point} AS point")
     points = checkpoint(first_copies(rows, neighbours + 1).selectExpr("*", "id AS label"))
-    found = checkpoint(with_neighbours(points, points.drop("copy"), Search(neighbours, slack=slack, cell_rows=cell_rows)))
+    found = checkpoint(
+        with_neighbours(points, points.drop("copy"), Search(neighbours, slack=slack, cell_rows=cell_rows))
+    )
 
     located = df.selectExpr("*", f"{point} AS _point")
     scored = checkpoint(lookup(located, _scores_by_point(found), ["_point"]).drop("_point"))

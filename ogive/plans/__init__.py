@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,11 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    return jobs_in(*(importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules of jobs, by name."""
     return {
         name: function
         for module in modules

@@ -1,5 +1,7 @@
-"""Jobs that show what a fitted model has learned about subscribers."""
+"""Jobs that show what a fitted model has learned."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,21 @@ from ogive.models.evaluation import hold_out
 from ogive.models.model import Model
 from ogive.models.registry import Registry
 from ogive.models.runs import coefficients, run_models
+from ogive.models.target import Target
 from ogive.models.training import Spec, Trainer, fit_models
 from ogive.operators.encoding import UNSCALED, Preprocessing
 from ogive.operators.sampling import sample_rows
-from ogive.plans.studies import CHURN, CHURN_FEATURES, FIFTH_BY_CLASS, FIFTH_UP, REQUEST_FEATURES, SPEND, SPEND_FEATURES
-from ogive.session import checkpoint, concurrently
+from ogive.plans.studies import (
+    CHURN,
+    CHURN_FEATURES,
+    FIFTH_BY_CLASS,
+    FIFTH_UP,
+    READINGS,
+    REQUEST_FEATURES,
+    SPEND,
+    SPEND_FEATURES,
+)
+from ogive.session import cached, checkpoint, concurrently
 from ogive.sources.outputs import Outputs
 from ogive.tables import read_table, small_table
 
@@ -74,20 +86,21 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the mean churn probability of all subscribers moves as each feature alone is varied."""
-    rows, model = _churn_model(spark, data_dir)
-    return explain.partial_dependence(rows, model, CHURN_FEATURES)
+    with _churn_model(spark, data_dir) as (rows, model):
+        return explain.partial_dependence(rows, model, CHURN_FEATURES)
 
 
 def partial_dependence_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the mean churn probability of all subscribers over tenure and usage together."""
-    surface = explain.partial_dependence_2d(*_churn_model(spark, data_dir), "tenure_months", "usage_hours")
+    with _churn_model(spark, data_dir) as (rows, model):
+        surface = explain.partial_dependence_2d(rows, model, "tenure_months", "usage_hours")
     return surface.withColumnsRenamed({"first_index": "tenure_index", "second_index": "usage_index"})
 
 
 def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the churn probability of fifty sampled subscribers over usage, to reveal what the mean curve hides."""
-    rows, model = _churn_model(spark, data_dir)
-    return explain.ice_curves(checkpoint(sample_rows(rows, ICE_ROWS)), model, "usage_hours")
+    with _churn_model(spark, data_dir) as (rows, model):
+        return explain.ice_curves(checkpoint(sample_rows(rows, ICE_ROWS)), model, "usage_hours")
 
 
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +119,18 @@ def regression_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.tree_rules(spark, model).withColumnRenamed("estimate", "mean_spend")
 
 
+def multiclass_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out a small tree that tells from its readings at which site a measurement was taken.
+
+    The sites are whichever the table holds. Each node has their ``shares`` among its rows.
+    """
+    measurements = read_table(spark, data_dir, "measurements")
+    site = Target.of_classes(measurements, "site")
+    (model,) = fit_models(measurements, site, READINGS, [Spec("decision_tree", depth=3)], UNSCALED)
+    shares = f"map_from_arrays({site.class_texts}, estimate) AS shares"
+    return explain.tree_rules(spark, model).selectExpr("* EXCEPT (estimate)", shares)
+
+
 def decision_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each request's churn probability by the splits that led it to its leaf."""
     requests = read_table(spark, data_dir, "score_requests").select("request_id", *TREE_FEATURES).distinct()
@@ -113,9 +138,10 @@ def decision_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.selectExpr("request_id", "path", "leaf_id", "leaf_rows", "estimate AS probability")
 
 
-def _churn_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
-    rows = CHURN.usable_rows(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
-    return rows, *fit_models(rows, CHURN, CHURN_FEATURES, [Spec("logistic")])
+@contextmanager
+def _churn_model(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, Model]]:
+    with cached(CHURN.usable_rows(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)) as rows:
+        yield rows, *fit_models(rows, CHURN, CHURN_FEATURES, [Spec("logistic")])
 
 
 def _churn_tree(spark: SparkSession, data_dir: str) -> Model:

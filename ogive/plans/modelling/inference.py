@@ -141,8 +141,8 @@ def transformed_target_regression(spark: SparkSession, data_dir: str, output_dir
 def power_target_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit spend and its most likely Box-Cox and Yeo-Johnson powers, and compare them in the original currency.
 
-    Each λ is fitted on the train rows. ``uninvertible_rows`` counts the test predictions that no spend can produce, which
-    the original errors leave out. Records the runs, and stores ``transformation_log`` with each λ.
+    Each λ is fitted on the train rows. ``uninvertible_rows`` counts the test predictions that no spend can produce,
+    which the original errors leave out. Records the runs, and stores ``transformation_log`` with each λ.
     """
     subscribers = read_table(spark, data_dir, "subscribers")
     return _compare_targets(Outputs(spark, output_dir), subscribers, transformations.POWER_METHODS)
@@ -207,7 +207,8 @@ def _compare_targets(outputs: Outputs, subscribers: DataFrame, methods: Sequence
     allowed = [Transformation(own.transformation.method, [SPEND.name]) for own in checked if not own.refusal]
     with hold_out(complete_rows(subscribers, SPEND, SPEND_FEATURES), SPEND, FIFTH) as holdout:
         # Every row must lie in a transformation's domain, but only train rows may choose its power.
-        accepted = [own for own in transformations.prepare(holdout.train, allowed) if not own.refusal] if allowed else []
+        fitted = transformations.prepare(holdout.train, allowed) if allowed else []
+        accepted = [outcome for outcome in fitted if not outcome.refusal]
         runs = concurrently(
             partial(run_statistical, holdout, SPEND, SPEND_FEATURES, "ols"),
             *(partial(run_transformed_target, holdout, SPEND, SPEND_FEATURES, outcome) for outcome in accepted),

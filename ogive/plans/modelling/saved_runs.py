@@ -19,11 +19,13 @@ from ogive.tables import read_table
 TREE_DEPTHS = {"decision_tree": {"depth": (2, 4, 6, None)}}
 
 
-def saved_run_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def saved_run_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Score every request with a churn tree whose depth was chosen by cross-validated F1.
 
-    Given the ``run_id`` of a tree that an earlier job recorded in the output folder, nothing is trained. The predictions
-    are added to ``prediction_log``, once per run and request.
+    Given the ``run_id`` of a tree that an earlier job recorded in the output folder, nothing is trained. The
+    predictions are added to ``prediction_log``, once per run and request.
     """
     outputs = Outputs(spark, output_dir)
     registry = Registry(outputs.folder)

@@ -5,14 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ogive.operators import cell_tables
-from ogive.operators.profiling import PREVIEW_ROWS
+from ogive.functions.sql import where_computed
+from ogive.operators import cell_tables, cleaning
+from ogive.operators.profiling import PREVIEW_ROWS, column_summary
+from ogive.operators.steps import apply_steps
 from ogive.session import cached, checkpoint, concurrently, spread
 from ogive.sources import csv
 from ogive.sources.outputs import Outputs
+from ogive.sources.workspace import Workspace
 from ogive.tables import read_table
 
 VISIT_HEADER = ("Visit ID", "门店", "amount.net", "value", "value", "visit date", "free text")
+VISIT_AMOUNTS = ("amount.net", "value", "value.1")
 VISIT_SCHEMA = """
     visit_code string, shop string, amount double, value double, value_1 double, visit_date date, free_text string
 """
@@ -36,7 +40,8 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         columns = described.unionByName(rejected.selectExpr(key, "-1 AS position", "status"), allowMissingColumns=True)
         additions = {"working": records, "previews": records.where(f"record_number <= {PREVIEW_ROWS}")}
         appends = (partial(outputs.table(name).append_new, rows, [key]) for name, rows in additions.items())
-        return concurrently(partial(outputs.write, "columns", columns), partial(_file_away, outputs, files), *appends)[0]
+        writes = (partial(outputs.write, "columns", columns), partial(_file_away, outputs, files), *appends)
+        return concurrently(*writes)[0]
 
 
 def upload_clean_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +56,9 @@ def upload_clean_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     with cached(csv.split_files(spread(read_table(spark, data_dir, "uploads")))) as files:
         loaded = files.where("status = 'loaded'")
         records = csv.numbered_records(loaded, key)
-        header, _ = concurrently(partial(checkpoint, csv.infer_columns(loaded, records, key)), partial(_file_away, outputs, files))
+        header, _ = concurrently(
+            partial(checkpoint, csv.infer_columns(loaded, records, key)), partial(_file_away, outputs, files)
+        )
         typed = outputs.write("working_cells", csv.typed_cells(records, header, key))
     complete = outputs.write("working_cells", cell_tables.drop_records_missing(typed, key, position=0))
     filled = outputs.write("working_cells", cell_tables.fill_missing(complete, key))
@@ -68,10 +75,8 @@ def csv_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     outputs = Outputs(spark, output_dir)
     key = "upload_id"
-    uploads = read_table(spark, data_dir, "uploads")
     folder = (outputs.folder / "files" / uuid.uuid4().hex).path
-    visit_files = uploads.where(csv.is_csv_name("file_name")).where(csv.has_header("content", VISIT_HEADER))
-    csv.write_files(visit_files, key, folder)
+    csv.write_files(_visit_files(spark, data_dir), key, folder)
     with cached(csv.split_files(csv.read_files(spark, key, folder)).drop("content")) as files:
         visits, _ = outputs.write_all(
             visits=csv.typed_records(files, key, VISIT_SCHEMA),
@@ -80,10 +85,36 @@ def csv_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return visits
 
 
+def uploaded_visits_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Start a workspace from the different sound visit files, turn their amounts into numbers and profile them.
+
+    The files are read as one table with inferred types and kept as the original of ``workspace``. Amounts that are no
+    numbers become missing, and missing ones then take their column's median. Later jobs can continue from there.
+    """
+    outputs = Outputs(spark, output_dir)
+    folder = (outputs.folder / "files" / uuid.uuid4().hex).path
+    judged = csv.split_files(_visit_files(spark, data_dir)).selectExpr("*", "status = 'loaded' AS is_sound")
+    csv.write_files(where_computed(judged, "is_sound"), "upload_id", folder)
+    workspace = Workspace.upload(outputs.folder / "workspace", csv.read_csv(spark, csv.contents_path(folder)))
+    steps = [
+        partial(step, column=name)
+        for name in VISIT_AMOUNTS
+        for step in (cleaning.read_as_numbers, cleaning.fill_median)
+    ]
+    return column_summary(workspace.save(apply_steps(workspace.working, steps)), VISIT_AMOUNTS, VISIT_AMOUNTS)
+
+
+def _visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    uploads = read_table(spark, data_dir, "uploads")
+    return uploads.where(csv.is_csv_name("file_name")).where(csv.has_header("content", VISIT_HEADER))
+
+
 def _file_away(outputs: Outputs, files: DataFrame) -> None:
     """Add the loaded files to ``originals`` and the others to ``rejected``, unless they are there already."""
     additions = {
-        "originals": files.where("status = 'loaded'").select("upload_id", "file_name", "uploaded_at", "column_names", "content"),
+        "originals": files.where("status = 'loaded'").select(
+            "upload_id", "file_name", "uploaded_at", "column_names", "content"
+        ),
         "rejected": files.where("status <> 'loaded'").select("upload_id", "file_name", "status", "reason"),
     }
     concurrently(*(partial(outputs.table(name).append_new, rows, ["upload_id"]) for name, rows in additions.items()))

@@ -160,13 +160,19 @@ def write_files(files: DataFrame, key: str, folder: str) -> None:
     """Place each different ``content`` as a file in one subfolder, with an index of the keys that it belongs to."""
     files.selectExpr(quoted(key), f"{_digest('content')} AS digest").write.parquet(f"{folder}/index")
     contents = files.select("content").distinct().repartition(shuffle_width(files.sparkSession))
-    contents.write.options(maxRecordsPerFile=1, **_MOVED_BY_TASKS).text(f"{folder}/contents")
+    contents.write.options(maxRecordsPerFile=1, **_MOVED_BY_TASKS).text(contents_path(folder))
+
+
+def contents_path(folder: str) -> str:
+    """The subfolder in which :func:`write_files` places the files."""
+    return f"{folder}/contents.csv"
 
 
 def read_files(spark: SparkSession, key: str, folder: str) -> DataFrame:
     """The files that :func:`write_files` placed, one row for each key."""
     # The text writer ends every file with a line break of its own.
-    texts = spark.read.text(f"{folder}/contents", wholetext=True).selectExpr("left(value, length(value) - 1) AS content")
+    whole = spark.read.text(contents_path(folder), wholetext=True)
+    texts = whole.selectExpr("left(value, length(value) - 1) AS content")
     files = texts.selectExpr("*", f"{_digest('content')} AS digest").where("content <> ''")
     indexed = spark.read.parquet(f"{folder}/index").join(files, "digest", "left")
     return indexed.selectExpr(quoted(key), f"concat({quoted(key)}, '.csv') AS file_name", "content")

@@ -7,7 +7,7 @@ import pytest
 
 from ogive.plans.modelling import explanation
 from ogive.plans.modelling.explanation import TREE_FEATURES
-from ogive.plans.studies import CHURN_FEATURES, REQUEST_FEATURES, SPEND_FEATURES
+from ogive.plans.studies import CHURN_FEATURES, READINGS, REQUEST_FEATURES, SPEND_FEATURES
 from tests.support import brute_force, exact_trees
 from tests.support.brute_force import preprocessed
 from tests.support.comparison import assert_close
@@ -76,7 +76,9 @@ def test_tree_importances_single_out_what_drives_spend(result):
 @checks(explanation.tree_feature_importance)
 def test_boosted_importances_are_those_of_exact_boosting(result, table):
     spenders = table("subscribers").dropna(subset="monthly_spend")
-    x = preprocessed(spenders, spenders, ("age", "income", "tenure_months", "usage_hours", "usage_change", "plan"), False)
+    x = preprocessed(
+        spenders, spenders, ("age", "income", "tenure_months", "usage_hours", "usage_change", "plan"), False
+    )
     exact = exact_trees.boosted(x.to_numpy(float)[:, 1:], spenders.monthly_spend.to_numpy())
     found = result.by("model_name", "feature").importance["gradient_boosting"]
     assert found[x.columns[1:]].to_numpy() == pytest.approx(exact.importances, abs=0.03)
@@ -162,6 +164,16 @@ def test_regression_rules_reproduce_each_segments_mean(result, table):
     assert not waiting
 
 
+@checks(explanation.multiclass_tree_rules)
+def test_multiclass_rules_reproduce_each_nodes_shares(result, table):
+    located = table("measurements").dropna(subset="site")
+    rows = brute_force.filled(located, located, READINGS)
+    for node in result.by("node_id").itertuples():
+        sites = (rows.query(node.rule) if node.depth else rows).site
+        assert node.row_count == len(sites)
+        assert dict(node.shares) == pytest.approx({site: (sites == site).mean() for site in set(rows.site)})
+
+
 @checks(explanation.classifier_permutation_importance)
 def test_classifier_importance_is_the_loss_in_accuracy(result, labelled):
     (train, test), rows = brute_force.split(labelled, by="churn"), result.by("feature")

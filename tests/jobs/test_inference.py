@@ -97,7 +97,8 @@ def test_power_targets_are_inverted_with_their_logged_lambda(result, spend):
 def test_sensitivity_refits_without_the_rows_of_each_rule(result, table):
     features = ["income", "tenure_months", "usage_hours"]
     train, test = brute_force.split(table("subscribers").dropna(subset=["monthly_spend", *features]))
-    (x, test_x), y = (np.c_[np.ones(len(part)), part[features]] for part in (train, test)), train.monthly_spend.to_numpy()
+    x, test_x = (np.c_[np.ones(len(part)), part[features]] for part in (train, test))
+    y, flagged = train.monthly_spend.to_numpy(), result.stored("flagged_rows")
     (n, p), base = x.shape, brute_force.least_squares(x, y)
     residual, leverage = y - x @ base, (np.linalg.qr(x).Q ** 2).sum(axis=1)
     variance_without = (residual @ residual - residual**2 / (1 - leverage)) / (n - p - 1)
@@ -113,7 +114,7 @@ def test_sensitivity_refits_without_the_rows_of_each_rule(result, table):
         errors = [brute_force.errors(test.monthly_spend, test_x @ fit)["rmse"] for fit in (base, refit)]
         expected = [(cutoff, (measure > cutoff).sum(), *pair, *errors) for pair in zip(base, refit, strict=True)]
         assert_close(result.by("rule", "term").loc[rule].loc[["const", *features]], expected)
-        assert sorted(result.stored("flagged_rows").query("rule == @rule").row_id) == sorted(train.row_id[measure > cutoff])
+        assert sorted(flagged.row_id[flagged.rule == rule]) == sorted(train.row_id[measure > cutoff])
 
 
 @checks(inference.logistic_regression_run)

@@ -11,7 +11,7 @@ import pytest
 
 from ogive.plans.preparation import chain, editing, loading
 from tests.support import brute_force
-from tests.support.comparison import assert_close, assert_same_rows
+from tests.support.comparison import assert_close, assert_columns, assert_same_rows
 from tests.support.results import checks
 
 MISSING = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"}
@@ -110,6 +110,20 @@ def test_visit_files_become_one_typed_table(result, table):
     assert sum(path.is_dir() for path in (result.output_dir / "files").rglob("*")) == 3
 
 
+@checks(loading.uploaded_visits_profile)
+def test_uploaded_visits_become_a_cleaned_workspace(result, table):
+    parsed = {
+        upload.content: parse_upload(upload) for upload in table("uploads").itertuples() if parse_upload(upload)[1]
+    }
+    records = [
+        own for _, header, records in parsed.values() if tuple(header) == loading.VISIT_HEADER for own in records
+    ]
+    amounts = pd.DataFrame([map(as_number, record[2:5]) for record in records], columns=loading.VISIT_AMOUNTS)
+    filled, (working, log) = amounts.fillna(amounts.median()), result.workspace()
+    assert_columns(result.by("variable"), filled.agg(["mean", "std", "median", "max"]).T.assign(missing_count=0))
+    assert (len(working), len(log)) == (len(records), 6)
+
+
 def cleaned_profile(cells: list, kept: list[bool]) -> tuple:
     present = [cell.strip(" ") for cell in cells if cell is not None]
     fitting = (kind for kind, form in CELL_TYPES.items() if all(re.fullmatch(form, cell) for cell in present))
@@ -120,9 +134,11 @@ def cleaned_profile(cells: list, kept: list[bool]) -> tuple:
     if not values:
         return kind, gaps, 0, gaps, 0, None, None, None, None
     if read not in (int, float):
-        return kind, sum(kept), gaps, 0, len(set(values)), None, None, None, max(sorted(set(values)), key=Counter(values).get)
+        mode = max(sorted(set(values)), key=Counter(values).get)
+        return kind, sum(kept), gaps, 0, len(set(values)), None, None, None, mode
     numbers = pd.Series(values + [np.median(values)] * gaps, dtype=float)
-    return kind, sum(kept), gaps, 0, numbers.nunique(), numbers.mean(), numbers.std() if sum(kept) > 1 else None, numbers.median(), None
+    deviation = numbers.std() if sum(kept) > 1 else None
+    return kind, sum(kept), gaps, 0, numbers.nunique(), numbers.mean(), deviation, numbers.median(), None
 
 
 @checks(loading.upload_clean_profile)
@@ -131,7 +147,9 @@ def test_every_upload_is_typed_cleaned_and_profiled_by_itself(result, table):
     for upload in table("uploads").itertuples():
         _, header, records = parse_upload(upload)
         kept = [record[0] is not None for record in records]
-        expected += [(upload.upload_id, i, *cleaned_profile([own[i] for own in records], kept)) for i in range(len(header))]
+        expected += [
+            (upload.upload_id, i, *cleaned_profile([own[i] for own in records], kept)) for i in range(len(header))
+        ]
     assert_same_rows(result.returned, pa.table(list(zip(*expected)), result.returned.column_names))
     fills = result.stored("cleaning_log").query("step == 2")
     assert (fills.missing_before - fills.missing_after).sum() == result.stored("summary").filled_count.sum() > 0
@@ -148,7 +166,8 @@ def test_each_job_builds_on_the_stored_workspace(result, table):
     def error(rows):
         train, test = brute_force.split(rows.dropna(subset=list(chain.FEATURES)))
         x, test_x = (np.c_[np.ones(len(part)), part[list(chain.FEATURES)]] for part in (train, test))
-        return brute_force.errors(test.monthly_spend, test_x @ brute_force.least_squares(x, train.monthly_spend))["rmse"]
+        predicted = test_x @ brute_force.least_squares(x, train.monthly_spend)
+        return brute_force.errors(test.monthly_spend, predicted)["rmse"]
 
     tables = (original, dropped, flagged, flagged, filled, filled, original)
     stored = zip(tables, (0, 1, 2, 2, 3, 3, 0), (0, 0, 0, 1, 1, 2, 2), (0, 0, 0, 1, 0, 1, 0), strict=True)

@@ -32,7 +32,8 @@ def test_requests_are_scored_as_by_the_best_exact_tree(result, table):
     assert abs(rows.probability - probability(train, requests, depth)).mean() < 0.07
     assert_close(rows.predicted_class, rows.probability.to_numpy() >= requests.threshold.fillna(0.5))
     log = result.stored("prediction_log")
-    assert sorted(log.request_id) == rows.index.tolist() and set(log.run_id) == {result.runs()["decision_tree"]["run_id"]}
+    assert sorted(log.request_id) == rows.index.tolist()
+    assert set(log.run_id) == {result.runs()["decision_tree"]["run_id"]}
 
 
 @checks(saved_runs.saved_run_importances)
@@ -49,7 +50,9 @@ def test_both_kinds_of_importance_are_those_of_exact_boosting(result, table):
     shares = pd.Series(exact.importances, x.columns).iloc[1:]
     assert rows.importance["tree_based"].to_dict() == pytest.approx(shares.to_dict(), abs=0.03)
     assert rows.test_rmse.unique() == pytest.approx([rmse()], rel=0.05)
-    rises = {name: np.mean([rmse(**{name: random.permutation(test[name])}) for _ in range(5)]) - rmse() for name in features}
+    rises = {
+        name: np.mean([rmse(**{name: random.permutation(test[name])}) for _ in range(5)]) - rmse() for name in features
+    }
     assert rows.importance["permutation"].to_dict() == pytest.approx(rises, abs=0.1 * rmse())
     ranked = rows.reset_index().sort_values(["importance_type", "rank"], ascending=[False, True])
     assert [entry["feature"] for entry in result.runs()["gradient_boosting"]["importances"]] == ranked.feature.tolist()

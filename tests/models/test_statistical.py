@@ -121,7 +121,9 @@ def test_a_binary_target_needs_exactly_two_classes(spark):
         Target.of_classes(frame(spark, y=list("abc")), "y", positive="a")
 
 
-@pytest.mark.parametrize("measure, limit", [("cooks_distance", "3p/n"), ("cooks_distance", NAN), ("leverage", -1), ("size", 1)])
+@pytest.mark.parametrize(
+    "measure, limit", [("cooks_distance", "3p/n"), ("cooks_distance", NAN), ("leverage", -1), ("size", 1)]
+)
 def test_an_influence_limit_is_a_number_or_a_rule_of_its_measure(measure, limit):
     with pytest.raises(ValueError, match="measure|limit"):
         diagnostics.InfluenceLimit(measure, limit)

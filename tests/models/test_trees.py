@@ -64,15 +64,20 @@ def test_samples_and_settings_share_the_passes_of_boosting_and_survive_losses(sp
     for name, value in {"grow_level": disturbed, "CACHE_STEPS": 1, "CHECKPOINT_STEPS": 2}.items():
         monkeypatch.setattr(boosting, name, value)
     rows, specs = frame(spark, columns), [Spec("gradient_boosting", trees=4, rate=0.5, depth=depth) for depth in (1, 2)]
-    for own in Trainer(rows, NUMBER, FEATURES, specs, samples=Samples.where(["row_id % 2 = 0", "row_id % 2 = 1"])).fit():
-        exact = exact_trees.boosted(terms[own.sample :: 2], columns["y"][own.sample :: 2], 4, 0.5, own.spec.settings["depth"])
+    halves = Samples.where(["row_id % 2 = 0", "row_id % 2 = 1"])
+    for own in Trainer(rows, NUMBER, FEATURES, specs, samples=halves).fit():
+        exact = exact_trees.boosted(
+            terms[own.sample :: 2], columns["y"][own.sample :: 2], 4, 0.5, own.spec.settings["depth"]
+        )
         assert_close(estimates(own.model, rows)[own.sample :: 2], exact.predict(terms[own.sample :: 2]))
     assert len(passes) == 4 * 2
 
 
 def test_many_equal_rows_are_resampled_one_by_one_and_the_first_tree_is_shrunk(spark):
     rows = spark.range(100_000).selectExpr("id AS row_id", "STRING(id % 2) AS kind", "100D * (id % 2) AS y")
-    forest, boosted = fit_models(rows, NUMBER, ["kind"], [Spec("random_forest", trees=20), Spec("gradient_boosting", trees=1)])
+    forest, boosted = fit_models(
+        rows, NUMBER, ["kind"], [Spec("random_forest", trees=20), Spec("gradient_boosting", trees=1)]
+    )
     assert_close(estimates(forest, rows.limit(2)), [0, 100])
     assert_close(estimates(boosted, rows.limit(2)), [45, 55])
     assert np.std([tree.rows[0] for tree in forest.predictor.trees]) == pytest.approx(math.sqrt(100_000), rel=0.5)
@@ -115,8 +120,11 @@ def test_a_forest_agrees_with_exact_trees_on_resamples(spark, columns, terms):
     draws = np.random.default_rng(0).integers(len(terms), size=(100, len(terms)))
     exact, rows = [exact_trees.tree(terms[own], columns["y"][own], math.inf) for own in draws], frame(spark, columns)
     (model,) = fit_models(rows, NUMBER, FEATURES, [Spec("random_forest")])
-    assert model.predictor.importances() == pytest.approx(np.mean([own.importances for own in exact], axis=0), abs=0.015)
-    assert np.std(estimates(model, rows) - np.mean([own.predict(terms) for own in exact], axis=0)) < 0.06 * columns["y"].std()
+    assert model.predictor.importances() == pytest.approx(
+        np.mean([own.importances for own in exact], axis=0), abs=0.015
+    )
+    gaps = estimates(model, rows) - np.mean([own.predict(terms) for own in exact], axis=0)
+    assert gaps.std() < 0.06 * columns["y"].std()
 
 
 def test_each_tuned_run_records_its_own_time(spark, columns):

@@ -92,13 +92,15 @@ def test_unusable_requests_are_rejected(spark, analyse, message):
 @pytest.fixture(scope="module")
 def touching_groups():
     centres = np.repeat([[0, 0], [4, 0], [2, 3.5]], [600, 500, 400], axis=0)
-    return centres + np.random.default_rng(4).uniform(-2, 2, centres.shape) * np.random.default_rng(5).random((1500, 1)) ** 0.5
+    reach = np.random.default_rng(5).random((len(centres), 1)) ** 0.5
+    return centres + reach * np.random.default_rng(4).uniform(-2, 2, centres.shape)
 
 
 @pytest.mark.parametrize("linkage, summary", [("complete", np.max), ("average", np.mean)])
 def test_linkages_of_touching_groups_are_as_tight_as_the_exact_ones(spark, touching_groups, linkage, summary):
-    labels = fetch(hierarchy.agglomerative(*cloud_frame(spark, touching_groups), 3, linkage, scale=False)).cluster.to_numpy()
-    exact, gaps = brute_force.hierarchy(touching_groups, 3, linkage), brute_force.distances(touching_groups, touching_groups)
+    clustered = hierarchy.agglomerative(*cloud_frame(spark, touching_groups), 3, linkage, scale=False)
+    labels, exact = fetch(clustered).cluster.to_numpy(), brute_force.hierarchy(touching_groups, 3, linkage)
+    gaps = brute_force.distances(touching_groups, touching_groups)
     assert min(np.bincount(exact).min(), np.bincount(labels).min()) > 250
     assert summary(gaps[labels[:, None] == labels]) <= 1.1 * summary(gaps[exact[:, None] == exact])
 

@@ -96,7 +96,9 @@ def test_approximate_factors_meet_their_error_whatever_a_task_may_hold(spark, cr
     random = np.random.default_rng(3)
     cloud = random.normal(size=(1500, 8)) + 3 * random.normal(size=(3, 8))[random.integers(3, size=1500)]
     settings = {"slack": NEIGHBOUR_SLACK, "scale": False, "cell_rows": cell_rows}
-    roomy, tight = (fetch(local.local_outlier_factor(*cloud_frame(own, cloud), **settings).scored()) for own in (spark, cramped))
+    roomy, tight = (
+        fetch(local.local_outlier_factor(*cloud_frame(own, cloud), **settings).scored()) for own in (spark, cramped)
+    )
     assert_close(tight.outlier_score, roomy.outlier_score, 1e-12)
     exact = brute_force.local_outlier_factors(cloud)
     assert np.mean(abs(roomy.outlier_score / exact - 1) <= 0.05) >= 0.95

@@ -43,7 +43,9 @@ def tree(x: np.ndarray, y: np.ndarray, depth: float, curvature: np.ndarray | Non
     )
 
 
-def boosted(x: np.ndarray, y: np.ndarray, trees: int = 100, rate: float = 0.1, depth: int = 3, classes: int = 0) -> Exact:
+def boosted(
+    x: np.ndarray, y: np.ndarray, trees: int = 100, rate: float = 0.1, depth: int = 3, classes: int = 0
+) -> Exact:
     """Gradient boosting of a number, or of classes numbered from 0."""
     wanted = np.eye(classes)[y] if classes > 2 else y[:, None]
     link = softmax if classes > 2 else sigmoid if classes else np.asarray
@@ -56,7 +58,9 @@ def boosted(x: np.ndarray, y: np.ndarray, trees: int = 100, rate: float = 0.1, d
 
     for _ in range(trees):
         outputs = zip(wanted.T, link(scores).T, strict=True)
-        stages.append([tree(x, true - fitted, depth, fitted * (1 - fitted) if classes else None) for true, fitted in outputs])
+        stages.append(
+            [tree(x, true - fitted, depth, fitted * (1 - fitted) if classes else None) for true, fitted in outputs]
+        )
         scores = scores + shift(stages[-1], x)
     gains = sum(own.gains for stage in stages for own in stage)
     return Exact(lambda new: link(start + sum(shift(stage, new) for stage in stages)).squeeze(), gains)

@@ -77,7 +77,14 @@ EVENTS = {
 }
 PREDICTIONS = [
     *(
-        {"prediction_id": i, "run_id": "b", "task_type": BINARY, "logged_at": at, "probability": p, "is_positive": outcome}
+        {
+            "prediction_id": i,
+            "run_id": "b",
+            "task_type": BINARY,
+            "logged_at": at,
+            "probability": p,
+            "is_positive": outcome,
+        }
         for i, at, p, outcome in [
             (1, day(2), 0.5, True),
             (2, day(1, 23), 0.25, True),
@@ -112,7 +119,14 @@ EXAMPLES = {
     "value_counts": (
         "true",
         "variable value row_count",
-        [("plan", "x", 3), ("plan", "y", 3), ("city", "A", 5), ("city", "a", 1), ("autopay", "true", 1), ("autopay", "false", 1)],
+        [
+            ("plan", "x", 3),
+            ("plan", "y", 3),
+            ("city", "A", 5),
+            ("city", "a", 1),
+            ("autopay", "true", 1),
+            ("autopay", "false", 1),
+        ],
     ),
     # Thirteen of the 24 columns are null throughout.
     "missing_by_row": (
@@ -120,7 +134,11 @@ EXAMPLES = {
         "row_id row_number missing_count missing_pct",
         [(10, 4, 15, 62.5), (11, 5, 15, 62.5), (12, 6, 17, 1700 / 24), (20, 7, 18, 75.0)],
     ),
-    "daily_observation_counts": ("true", "day row_count", [(datetime.date(2025, 2, 3), 3), (datetime.date(2024, 2, 29), 1)]),
+    "daily_observation_counts": (
+        "true",
+        "day row_count",
+        [(datetime.date(2025, 2, 3), 3), (datetime.date(2024, 2, 29), 1)],
+    ),
     "event_rate_by_level": (
         "feature <> 'autopay'",
         "feature_value row_count event_count event_rate",
@@ -129,12 +147,21 @@ EXAMPLES = {
     "contingency_table": (
         "true",
         "city plan row_count row_pct column_pct",
-        [("A", "x", 2, 50.0, 100.0), ("A", "y", 2, 50.0, 200 / 3), ("a", "x", 0, 0.0, 0.0), ("a", "y", 1, 100.0, 100 / 3)],
+        [
+            ("A", "x", 2, 50.0, 100.0),
+            ("A", "y", 2, 50.0, 200 / 3),
+            ("a", "x", 0, 0.0, 0.0),
+            ("a", "y", 1, 100.0, 100 / 3),
+        ],
     ),
     "correlation_matrix": (
         "true",
         "variable income credit_limit monthly_spend",
-        [("income", 1.0, None, INCOME_WITH_SPEND), ("credit_limit", None, 1.0, -1.0), ("monthly_spend", INCOME_WITH_SPEND, -1.0, 1.0)],
+        [
+            ("income", 1.0, None, INCOME_WITH_SPEND),
+            ("credit_limit", None, 1.0, -1.0),
+            ("monthly_spend", INCOME_WITH_SPEND, -1.0, 1.0),
+        ],
     ),
     "boxplot_by_group": (
         "true",
@@ -145,20 +172,36 @@ EXAMPLES = {
     "feature_input_specs": (
         "feature IN ('age', 'income', 'autopay', 'plan', 'channel')",
         "feature options default_number default_text",
-        [("age", [], None, None), ("income", [], 10.0, None), ("autopay", [], 0.5, None), ("plan", ["x", "y"], None, "x"), ("channel", [], None, None)],
+        [
+            ("age", [], None, None),
+            ("income", [], 10.0, None),
+            ("autopay", [], 0.5, None),
+            ("plan", ["x", "y"], None, "x"),
+            ("channel", [], None, None),
+        ],
     ),
     # Filled with their median, the incomes are six times 10 and once 17: mean 11 and variance 6. The spends have
     # median 2.5 and median deviation 0.5.
     "zscore_outliers": (
         "row_id >= 11",
         "row_id z_score z_outlier modified_z_score modified_z_outlier",
-        [(11, 6**0.5, False, 95 * 0.6745, True), (12, 6**-0.5, False, 0.0, False), (20, 6**-0.5, False, 3 * 0.6745, False)],
+        [
+            (11, 6**0.5, False, 95 * 0.6745, True),
+            (12, 6**-0.5, False, 0.0, False),
+            (20, 6**-0.5, False, 3 * 0.6745, False),
+        ],
     ),
     "split_and_fold_assignment": (
         "true",
         "row_id random_split fold stratified_split stratified_fold",
         [
-            (row_id, "test" if row_id in SHUFFLED[:2] else "train", SHUFFLED.index(row_id) % 5, "train" if place else "test", place)
+            (
+                row_id,
+                "test" if row_id in SHUFFLED[:2] else "train",
+                SHUFFLED.index(row_id) % 5,
+                "train" if place else "test",
+                place,
+            )
             for members in CLASSES
             for place, row_id in enumerate(members)
         ],
@@ -175,8 +218,16 @@ EXAMPLES = {
             ("satisfaction_level", "constant", 1, 1),
         ],
     ),
-    "compare_binary_runs": ("true", "train_f1 test_f1 test_accuracy cv_f1_mean aic bic", [(0.8, None, None, 0.5, 12.0, None)]),
-    "compare_count_runs": ("true", "train_rmse test_rmse test_mae test_mean_deviance variance_mean_ratio", [(None, 2.0, 1.0, None, 1.8)]),
+    "compare_binary_runs": (
+        "true",
+        "train_f1 test_f1 test_accuracy cv_f1_mean aic bic",
+        [(0.8, None, None, 0.5, 12.0, None)],
+    ),
+    "compare_count_runs": (
+        "true",
+        "train_rmse test_rmse test_mae test_mean_deviance variance_mean_ratio",
+        [(None, 2.0, 1.0, None, 1.8)],
+    ),
     "compare_multiclass_ordinal_runs": (
         "true",
         "run_id classes test_accuracy test_log_loss",
@@ -199,7 +250,10 @@ EXAMPLES = {
     "multiclass_metrics_by_run": (
         "true",
         "run_id row_count accuracy macro_precision macro_recall macro_f1 weighted_f1 log_loss ordered_mae",
-        [("o", 2, 0.5, 1 / 6, 1 / 3, 2 / 9, 1 / 3, math.log(4), 1.0), ("m", 2, 0.5, 0.5, 0.25, 1 / 3, 2 / 3, None, None)],
+        [
+            ("o", 2, 0.5, 1 / 6, 1 / 3, 2 / 9, 1 / 3, math.log(4), 1.0),
+            ("m", 2, 0.5, 0.5, 0.25, 1 / 3, 2 / 3, None, None),
+        ],
     ),
     "stream_daily_run_metrics": (
         "true",
@@ -238,4 +292,6 @@ def results(spark, small_data_dir, tmp_path_factory):
 def test_job_gives_the_result_worked_out_by_hand(results, name):
     found = results[name].result()
     expected = [dict(zip(found.column_names, row, strict=True)) for row in EXAMPLES[name][-1]]
-    assert_same_rows(found, pa.Table.from_pylist(expected, pa.schema(field.with_nullable(True) for field in found.schema)))
+    assert_same_rows(
+        found, pa.Table.from_pylist(expected, pa.schema(field.with_nullable(True) for field in found.schema))
+    )
