@@ -57,7 +57,10 @@ def map_rows(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Sequen
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
+    schema: str,
 ) -> DataFrame:
     """Like :func:`map_rows` for batches of whole groups, whose size the caller has bounded.
 
@@ -99,7 +102,9 @@ def record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=fields)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     unfinished = None
     for batch in batches:
         rows = pa.concat_batches([unfinished, batch]) if unfinished else batch

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ogive.operators.components import connected_components
+from ogive.operators.joins import lookup
 from ogive.session import checkpoint
 
 
@@ -37,5 +38,6 @@ def name_groups(points: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     members = connected_components(edges).toDF(node, "group")
     placed = checkpoint(points.select(node, "id").join(members, node, "left"))
     alone = placed.where("group IS NULL").selectExpr(node, f"{node} AS group", "id AS component_id")
-    names = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("component_id"))
-    return placed.join(names, "group").select(*alone.columns).union(alone)
+    linked = placed.where("group IS NOT NULL")
+    names = linked.groupBy("group").agg(F.min("id").alias("component_id"))
+    return lookup(linked, names, ["group"], "inner").select(*alone.columns).union(alone)

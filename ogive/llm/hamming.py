@@ -1,8 +1,8 @@
 """An exact self-join of 64-bit fingerprints by Hamming distance, pruned by tables of distances to pivots.
 
-By the triangle inequality, two fingerprints differ in at least as many bits as their distances to any third one do. Each
-task therefore tabulates the distances to many pivots, discards the pairs whose rows differ too much in some coordinate,
-and counts bits only for the survivors. To bring pairs into one task, the bits are divided into blocks: near
+By the triangle inequality, two fingerprints differ in at least as many bits as their distances to any third one do.
+Each task therefore tabulates the distances to many pivots, discards the pairs whose rows differ too much in some
+coordinate, and counts bits only for the survivors. To bring pairs into one task, the bits are divided into blocks: near
 fingerprints must agree on all but a few blocks, so they share a bucket for some choice of blocks.
 """
 
@@ -55,7 +55,9 @@ def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
     return np.bitwise_count(fingerprints[:, None] ^ pivots).astype(np.int8)
 
 
-def surviving_pairs(buckets: np.ndarray, table: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def surviving_pairs(
+    buckets: np.ndarray, table: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of one bucket whose rows of the pivot table differ by at most ``max_distance`` in every coordinate.
 
     The rows are swept in order of the first coordinate, so pairs that it rules out are never formed.

@@ -139,7 +139,10 @@ def _through_base64(match: re.Match, skipped: int, length: int) -> Callable[[int
     def position(digit: int) -> int:
         return match.start() + skipped + digit + bisect_right(breaks, skipped + digit)
 
-    return lambda start, end: (position(4 * start // 3), position((4 * end - 1) // 3) + 1 if end < length else match.end())
+    return lambda start, end: (
+        position(4 * start // 3),
+        position((4 * end - 1) // 3) + 1 if end < length else match.end(),
+    )
 
 
 def _compression(data: bytes) -> str | None:

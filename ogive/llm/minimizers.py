@@ -28,7 +28,9 @@ def anchor_runs(texts: Texts, window: int, anchor: int) -> list[np.ndarray]:
     starts, ends = texts.offsets[text] + within, texts.offsets[text] + np.minimum(within + MAX_RUN, windows[text])
 
     slices = group_offsets(starts // _SLICE)
-    parts = [_runs(texts.data, starts[a:b], ends[a:b], window, anchor) for a, b in zip(slices, slices[1:], strict=False)]
+    parts = [
+        _runs(texts.data, starts[a:b], ends[a:b], window, anchor) for a, b in zip(slices, slices[1:], strict=False)
+    ]
     first, end, hashes, recurs = np.hstack([np.empty((4, 0), np.int64), *parts])
     owner = np.searchsorted(texts.offsets, first, side="right") - 1
     return [owner, first - texts.offsets[owner], end - texts.offsets[owner], hashes, recurs.astype(bool)]

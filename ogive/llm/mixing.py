@@ -1,8 +1,8 @@
 """Mixing sources to target weights, with DataFrame and SQL functions only.
 
 Each source's documents are put in a hashed order and read in that order, again and again, until its target of words is
-met. The draws are cut into blocks, a splitting tree shares each source's blocks among the output shards, and every shard
-shuffles its own rows. All randomness is a hash of the seed and the row, so reruns and retried tasks agree.
+met. The draws are cut into blocks, a splitting tree shares each source's blocks among the output shards, and every
+shard shuffles its own rows. All randomness is a hash of the seed and the row, so reruns and retried tasks agree.
 """
 
 import math
@@ -62,11 +62,11 @@ class Mixture:
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per row, ``doc_id``, ``source``, its ``size`` in words, its source's ``source_size`` and ``target``, and ``shards``.
+    """Per row: ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``, and ``shards``.
 
-    ``shards`` lists the output shard of each copy that the mix takes. Documents are taken whole, and a source misses its
-    target by at most half a document. A null source is a source of its own. Null and empty texts have size 0 and are
-    never taken. Repeated rows count as often as they occur.
+    ``shards`` lists the output shard of each copy that the mix takes. Documents are taken whole, and a source misses
+    its target by at most half a document. A null source is a source of its own. Null and empty texts have size 0 and
+    are never taken. Repeated rows count as often as they occur.
     """
     return _plan(docs, mixture).select("doc_id", "source", "size", "source_size", "target", "shards")
 
@@ -103,17 +103,23 @@ def source_targets(totals: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    sized = docs.selectExpr("doc_id", "STRING(source) AS source", f"{_WORDS} AS size", f"{row_key(*_CONTENTS)} AS row_key")
+    sized = docs.selectExpr(
+        "doc_id", "STRING(source) AS source", f"{_WORDS} AS size", f"{row_key(*_CONTENTS)} AS row_key"
+    )
     sized = checkpoint(sized)
     totals = sized.groupBy("source").agg(*columns("sum(size) AS source_size", "count(*) AS source_rows"))
-    sources, count, words = checkpoint_measuring(source_targets(totals, mixture), "count(*)", "coalesce(sum(target), 0)")
+    sources, count, words = checkpoint_measuring(
+        source_targets(totals, mixture), "count(*)", "coalesce(sum(target), 0)"
+    )
     drawn = checkpoint(_number_draws(_with_sources(sized, sources, count), mixture.seed))
 
     blocks = f"ceil(sum(size(draws)) / {mixture.block_documents}) AS blocks"
     shards = max(mixture.min_shards, math.ceil(words / mixture.shard_words))
     assigned = assign_blocks(drawn.groupBy("source_rank").agg(*columns(blocks)), shards, mixture.seed)
     identity = [name for name in drawn.columns if name != "draws"]
-    draws = drawn.selectExpr(*identity, "explode(draws) AS draw").selectExpr("*", f"draw DIV {mixture.block_documents} AS block")
+    draws = drawn.selectExpr(*identity, "explode(draws) AS draw").selectExpr(
+        "*", f"draw DIV {mixture.block_documents} AS block"
+    )
     taken = draws.join(assigned.hint("merge"), ["source_rank", "block"]).groupBy(*identity)
     left_out = drawn.where("size(draws) = 0").selectExpr(*identity, "draws")
     return taken.agg(*columns("sort_array(collect_list(shard)) AS shards")).union(left_out)
@@ -124,7 +130,8 @@ def _with_sources(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
     if count <= task_rows(rows.sparkSession):
         return rows.join(F.broadcast(sources), F.expr("source <=> name")).drop("name")
     salted = sources.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS salt")
-    return rows.join(salted, F.expr(f"source <=> name AND pmod(xxhash64(row_key), {SALTS}) = salt")).drop("name", "salt")
+    same_part = F.expr(f"source <=> name AND pmod(xxhash64(row_key), {SALTS}) = salt")
+    return rows.join(salted, same_part).drop("name", "salt")
 
 
 def _number_draws(rows: DataFrame, seed: int) -> DataFrame:
@@ -164,7 +171,9 @@ def _number_draws(rows: DataFrame, seed: int) -> DataFrame:
             "target - epochs * source_size - words_before AS wanted",
             "row_number() OVER (PARTITION BY source_rank, range ORDER BY lot, row_key) AS place",
         )
-        .selectExpr("*", f"{running('size')} <= wanted AS fits", f"texts_before + {running('INT(size > 0)')} - 1 AS position")
+        .selectExpr(
+            "*", f"{running('size')} <= wanted AS fits", f"texts_before + {running('INT(size > 0)')} - 1 AS position"
+        )
         .selectExpr("*", f"size > 0 AND (fits OR {closes_gap}) AS again")
         .selectExpr("*", f"epochs * texts + texts_before + {running('INT(again)')} - 1 AS last_draw")
         .selectExpr(

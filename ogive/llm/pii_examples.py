@@ -19,7 +19,15 @@ _FORMATS = {
     "iban": ["^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##"],
     "name": ["<Word>", "<Word> <Word>", "<Word> <Word>", "<Word> <Word>-<Word>", "^. <Word>"],
 }
-_MAILBOXES = ("<word>", "<word>.<word>", "<word>##", "<word>_<word>", "<Word>.<Word>", "<word>.<number>", "<word>+<word>")
+_MAILBOXES = (
+    "<word>",
+    "<word>.<word>",
+    "<word>##",
+    "<word>_<word>",
+    "<Word>.<Word>",
+    "<word>.<number>",
+    "<word>+<word>",
+)
 _HOSTS = ("<word>", "<word>.<word>", "<word>-<word>", "<word>#.<word>")
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")
 _STREETS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard", "Way")
@@ -37,11 +45,42 @@ _CUES = {
 # Numbers and signs that identify nobody.
 _HARMLESS = (
     *("<number>", "<number> <number>", "<number>.##", "$<number>.##", "<number>,###", "<number>,###,###", "<number>%"),
-    *("+<number>", "+<number>.##", "-<number>", "<number>+<number>", "+##:##", "<number>-<number>", "<number>/<number>"),
+    *(
+        "+<number>",
+        "+<number>.##",
+        "-<number>",
+        "<number>+<number>",
+        "+##:##",
+        "<number>-<number>",
+        "<number>/<number>",
+    ),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "####-##-## ##:##:##", "####-####", "(####)", "[<number>]"),
-    *("#.#", "#.#.#", "v#.##.#", "version #.#.#.#", "9##.3##.<byte>.<byte>", "<byte>.<byte>.<byte>", "ISBN ###-#-##-######-#"),
-    *("order ######", "id ##########", "#############", "^^-####", "<word>#<word>##", "^^^^#^^##^^^#^^^", "####################"),
-    *("<Word> <number>", "<number> <Word>", "#### <Word> <Word>", "<Word> <number>, ####", "^^ ^^-^^ #.#", "<Word> #.#"),
+    *(
+        "#.#",
+        "#.#.#",
+        "v#.##.#",
+        "version #.#.#.#",
+        "9##.3##.<byte>.<byte>",
+        "<byte>.<byte>.<byte>",
+        "ISBN ###-#-##-######-#",
+    ),
+    *(
+        "order ######",
+        "id ##########",
+        "#############",
+        "^^-####",
+        "<word>#<word>##",
+        "^^^^#^^##^^^#^^^",
+        "####################",
+    ),
+    *(
+        "<Word> <number>",
+        "<number> <Word>",
+        "#### <Word> <Word>",
+        "<Word> <number>, ####",
+        "^^ ^^-^^ #.#",
+        "<Word> #.#",
+    ),
     *("@<word>", "<number> @ $<number>", "<word>@#.#.#", "<word> @ <word>", "<word>=##<word>###<word>#"),
 )
 
@@ -73,7 +112,9 @@ def _sentence(chance: random.Random) -> Annotated:
 
 
 def _filler(chance: random.Random) -> str:
-    words = chance.choices(["<word> ", "<Word> ", "<word>. ", "<word>, ", "^^^ "], [10, 2, 1, 1, 0.3], k=chance.randint(0, 3))
+    words = chance.choices(
+        ["<word> ", "<Word> ", "<word>. ", "<word>, ", "^^^ "], [10, 2, 1, 1, 0.3], k=chance.randint(0, 3)
+    )
     return _filled("".join(words), chance) + chance.choices(["", "(", '"', ":"], [20, 1, 1, 1])[0]
 
 

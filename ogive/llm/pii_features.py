@@ -13,13 +13,31 @@ MAX_TOKENS = 16
 FEATURE_BITS = 17
 
 # Forms of address in English, German, French and Spanish.
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Monsieur", "Madame", "Sr", "Sra", "Señor", "Señora")
+TITLES = (
+    "Mr",
+    "Mrs",
+    "Ms",
+    "Dr",
+    "Prof",
+    "Herr",
+    "Frau",
+    "Mme",
+    "Mlle",
+    "Monsieur",
+    "Madame",
+    "Sr",
+    "Sra",
+    "Señor",
+    "Señora",
+)
 # Every candidate holds a digit or an at sign, or follows a title. Python and RE2 read this pattern alike.
 ANCHOR = rf"[0-9@]|[\[(]at[\])]|(?:{'|'.join(TITLES)})\.? "
 
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[\[(](?:at|dot)[\])]|\n|\S")
 _SIGNS = {sign: number for number, sign in enumerate("@.-+()_%/:,", 7)}
-_SIGNS |= {spelling.format(word): _SIGNS[sign] for word, sign in (("at", "@"), ("dot", ".")) for spelling in ("[{}]", "({})")}
+_SIGNS |= {
+    spelling.format(word): _SIGNS[sign] for word, sign in (("at", "@"), ("dot", ".")) for spelling in ("[{}]", "({})")
+}
 _BREAK, _DIGITS, _LOWER, _CAPITALISED, _UPPER, _TITLE, _OTHER = range(7)
 _STARTS_AT_ONCE = 2048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -46,7 +64,12 @@ class Tokens:
         self._forms = self._kinds * 32 + np.minimum(self._digits, 24)
 
         over_a_byte = [size > 3 or size == 3 and word > "255" for word, size in zip(words, self._digits, strict=True)]
-        counted = {"digits": self._digits, "numbers": self._kinds == _DIGITS, "spaces": self._spaced, "large": over_a_byte}
+        counted = {
+            "digits": self._digits,
+            "numbers": self._kinds == _DIGITS,
+            "spaces": self._spaced,
+            "large": over_a_byte,
+        }
         counted |= {"lower": self._kinds == _LOWER, "words": (self._kinds >= _LOWER) & (self._kinds <= _TITLE)}
         counted |= {"ats": self._kinds == _SIGNS["@"], "foreign": (self._kinds == _BREAK) | (self._kinds == _OTHER)}
         self._totals = {name: offsets_of(amounts) for name, amounts in counted.items()}
@@ -73,7 +96,9 @@ class Tokens:
             chosen = is_word[last] & anchored & (self._within("foreign", first, last + 1) == 0)
             spaced = self._spaced[last] * (last > first)
             letters_alike = np.where((kinds >= _LOWER) & (kinds <= _TITLE), _LOWER, kinds)
-            shapes = [_sequence_hashes(2 * codes[last] + spaced)[chosen] for codes in (self._forms, kinds, letters_alike)]
+            shapes = [
+                _sequence_hashes(2 * codes[last] + spaced)[chosen] for codes in (self._forms, kinds, letters_alike)
+            ]
             starts, ends = np.broadcast_to(first, last.shape)[chosen], last[chosen] + 1
             yield Segments(starts, ends, self._features(starts, ends, *shapes))
 
@@ -84,7 +109,8 @@ class Tokens:
         kinds, forms, words, spaced, last = self._kinds, self._forms, self._words, self._spaced, end - 1
         digits, ats = np.minimum(self._within("digits", start, end), 32), self._within("ats", start, end)
         letters, lower = np.minimum(self._within("words", start, end), 4), self._within("lower", start, end) > 0
-        spaces, bytes_only = np.minimum(self._within("spaces", start + 1, end), 8), self._within("large", start, end) == 0
+        spaces = np.minimum(self._within("spaces", start + 1, end), 8)
+        bytes_only = self._within("large", start, end) == 0
         before, through = self._totals["digits"][start], self._totals["digits"][end]
         luhn = (self._luhn[through % 2, through] - self._luhn[through % 2, before]) % 10 == 0
         left = kinds[start - 1] * ~spaced[start], kinds[start - 2] * ~(spaced[start] | spaced[start - 1])

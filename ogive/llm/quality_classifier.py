@@ -53,7 +53,9 @@ def train_quality_model(
     measured = map_texts(sample, lambda: text_features, schema, keep=["doc_id", "label"])
     once = measured.groupBy("doc_id").agg(F.min(F.struct("label", *FEATURES)).alias("row"))
     rows = once.select("doc_id", "row.*").toArrow().sort_by("doc_id")
-    return fit_additive_model(np.array([rows[name].to_numpy() for name in FEATURES]), rows["label"].to_numpy(), boosting)
+    return fit_additive_model(
+        np.array([rows[name].to_numpy() for name in FEATURES]), rows["label"].to_numpy(), boosting
+    )
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:

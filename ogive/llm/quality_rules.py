@@ -87,7 +87,9 @@ def filter_by_rules(
     docs: DataFrame, files: Sequence[TokenizerFile], bands: Mapping[str, Bands] | None = None
 ) -> DataFrame:
     """The documents that :func:`apply_rules` keeps, with all their columns."""
-    judged = _judge(docs.selectExpr("struct(* EXCEPT (text)) AS document", _language(docs), "text"), files, bands, "text")
+    judged = _judge(
+        docs.selectExpr("struct(* EXCEPT (text)) AS document", _language(docs), "text"), files, bands, "text"
+    )
     return judged.where("kept").select("document.*", "text").select(*map(quoted, docs.columns))
 
 

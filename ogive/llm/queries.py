@@ -51,7 +51,9 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, with the words taken from each document and their shards."""
     plan = plan_mixture(read_table(spark, data_dir, "documents"), MIXTURE)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * size(shards) AS taken", "source", "shards")
+    return plan.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * size(shards) AS taken", "source", "shards"
+    )
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ class SemiMarkovCRF:
         return entities[::-1]
 
     def gradient(self, examples: Sequence[Example]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The negative log-likelihood, the features in use, and the derivatives by their weights and the transitions."""
+        """The negative log-likelihood, the features in use, and its slopes by their weights and the transitions."""
         segments = Segments(*map(np.concatenate, zip(*(example.segments for example in examples), strict=True)))
         labels = np.concatenate([example.labels for example in examples])
         sequence = np.repeat(np.arange(len(examples)), [len(example.labels) for example in examples])

@@ -76,7 +76,9 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 def _grouped(rows: DataFrame, simhash: SimHash) -> DataFrame:
     """The rows without their text, with ``fingerprint``, ``component_id`` and a ``group`` number that is never null."""
     others = [name for name in rows.columns if name != "text"]
-    printed = checkpoint(map_texts(rows, lambda: lambda texts: [simhash.fingerprints(texts)], "fingerprint long", others))
+    printed = checkpoint(
+        map_texts(rows, lambda: lambda texts: [simhash.fingerprints(texts)], "fingerprint long", others)
+    )
     points, count = checkpoint_measuring(printed.groupBy("fingerprint").agg(*columns("min(doc_id) AS id")), "count(*)")
     edges = near_links(points, count, simhash.max_distance, simhash.bucket_rows)
     return lookup(printed, name_groups(points, "fingerprint", edges), ["fingerprint"], "inner")

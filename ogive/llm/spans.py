@@ -29,7 +29,9 @@ def redact_where(docs: DataFrame, clue: str, find: Finder, replacement: str) ->
 
     def kernel(texts: Texts) -> list:
         found = find_where(texts, clue, find)
-        return [[redact(texts.array[i].as_py(), spans, replacement) if spans else None for i, spans in enumerate(found)]]
+        return [
+            [redact(texts.array[i].as_py(), spans, replacement) if spans else None for i, spans in enumerate(found)]
+        ]
 
     packed = docs.selectExpr("struct(*) AS document", "text")
     changes = {"text": "redacted", "n_chars": "char_length(redacted)"}

@@ -116,7 +116,9 @@ def _bags(sample: DataFrame, features: np.ndarray) -> Bags:
         lists = pa.ListArray.from_arrays(np.searchsorted(sentence, np.arange(len(sentences.owner) + 1)), feature)
         return [pa.ListArray.from_arrays(np.searchsorted(sentences.owner, np.arange(len(texts) + 1)), lists)]
 
-    listed = map_texts(sample, lambda: partial(kernel, pd.Index(features)), "sets array<array<long>>", ["doc_id", "label"])
+    listed = map_texts(
+        sample, lambda: partial(kernel, pd.Index(features)), "sets array<array<long>>", ["doc_id", "label"]
+    )
     instances = listed.selectExpr("doc_id", "label", "explode(sets) AS features").groupBy("doc_id", "label", "features")
     rows = instances.count().selectExpr("*", "xxhash64(features) AS lot").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("lot", "ascending")])

@@ -7,7 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD_TEXTS = [None, "", " \t\n", "one", "Two words", "nul\x00l   İß 😀 梦 ▁", "a\n\na\n \n \na\r\nb", "x" * 3000, "ab " * 900]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n",
+    "one",
+    "Two words",
+    "nul\x00l   İß 😀 梦 ▁",
+    "a\n\na\n \n \na\r\nb",
+    "x" * 3000,
+    "ab " * 900,
+]
 SYLLABLES = "an ber con dis en for ga hol in ju ka lo men no or pre qui ra sta ter un ver wi zo".split()
 
 

@@ -19,7 +19,8 @@ JOBS = [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "to
 @pytest.mark.parametrize("job, label, folds, remainder", JOBS)
 def test_held_out_labels_are_predicted(spark, small_data_dir, job, label, folds, remainder):
     data_dir = str(Path(small_data_dir).with_name("sf0.1"))
-    rows = job(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "left").toArrow().to_pandas()
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    rows = job(spark, data_dir).join(labels, "doc_id", "left").toArrow().to_pandas()
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % folds == remainder for doc_id in rows.doc_id]
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= 0.3)).all()
     shares = rows[rows.held_out].groupby(label).predicted.mean()
@@ -27,7 +28,9 @@ def test_held_out_labels_are_predicted(spark, small_data_dir, job, label, folds,
 
 
 @pytest.mark.parametrize("job, label, folds, remainder", JOBS)
-def test_scores_owe_nothing_to_held_out_labels_or_other_columns(spark, small_data_dir, tmp_path, job, label, folds, remainder):
+def test_scores_owe_nothing_to_held_out_labels_or_other_columns(
+    spark, small_data_dir, tmp_path, job, label, folds, remainder
+):
     docs, labels = (spark.read.parquet(f"{small_data_dir}/{name}.parquet") for name in ("documents", "labels"))
     flipped = f"IF(crc32(STRING(doc_id)) % {folds} = {remainder}, 1 - {label}, {label}) AS {label}"
     labels.selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
@@ -38,12 +41,13 @@ def test_scores_owe_nothing_to_held_out_labels_or_other_columns(spark, small_dat
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = documents(spark, ["a"] * 6)
     labels = spark.createDataFrame([(0, 1), (0, 0), (1, None), (2, 7), (3, 0), (None, 1), (4, 1)], "doc_id long, y int")
-    assert [(row["doc_id"], row["label"]) for row in by_id(training_sample(docs, labels, "y", 9))] == [(0, 1), (3, 0), (4, 1)]
+    assert dict(training_sample(docs, labels, "y", 9).drop("text").collect()) == {0: 1, 3: 0, 4: 1}
     assert training_sample(docs, labels, "y", 2).count() == 2
 
 
 def test_without_labels_the_models_fall_back_on_their_priors(spark):
-    docs, labels = documents(spark, [None, "Some words."]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    docs = documents(spark, [None, "Some words."])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert column(score_quality(docs, train_quality_model(docs, labels)), "score") == [0.5, 0.5]
     assert column(score_toxicity(docs, train_toxicity_model(docs, labels)), "score") == pytest.approx([0, 0], abs=0.01)
 

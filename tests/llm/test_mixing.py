@@ -9,7 +9,7 @@ from ogive.llm import queries
 from ogive.llm.mixing import Mixture, mix_sources, plan_mixture, source_targets
 from ogive.llm.splitting_tree import assign_blocks, hypergeometric
 from tests.llm import brute_force
-from tests.llm.support import WORD, by_id, column, documents
+from tests.llm.support import WORD, column, documents
 
 
 @pytest.mark.parametrize(
@@ -40,7 +40,8 @@ def test_draws_are_the_quantiles_of_the_hypergeometric_distribution(spark):
 
 def test_the_tree_deals_every_block_once_as_a_global_shuffle_would(spark):
     quotas, shards = [9000, 3000, 1, 0], 300
-    rows = assign_blocks(spark.createDataFrame(enumerate(quotas), "source_rank long, blocks long"), shards, 0).toArrow().to_pandas()
+    sources = spark.createDataFrame(enumerate(quotas), "source_rank long, blocks long")
+    rows = assign_blocks(sources, shards, seed=0).toArrow().to_pandas()
     for source, quota in enumerate(quotas):
         assert sorted(rows.block[rows.source_rank == source]) == list(range(quota))
     assert set(np.bincount(rows.shard, minlength=shards)) == {40, 41}
@@ -51,7 +52,8 @@ def test_a_hot_source_among_very_many_meets_its_target(cramped):
     random = np.random.default_rng(0)
     sizes, sources = random.integers(0, 30, 3000), ["hot"] * 1500 + [f"s{i % 300}" for i in range(1499)] + [None]
     docs = documents(cramped, ["w " * size for size in sizes], source=sources)
-    plan = plan_mixture(docs, Mixture({"hot": 400} | {f"s{i}": 1 for i in range(300)}, 1.3, min_shards=4)).toArrow().to_pandas()
+    mixture = Mixture({"hot": 400} | {f"s{i}": 1 for i in range(300)}, budget=1.3, min_shards=4)
+    plan = plan_mixture(docs, mixture).toArrow().to_pandas()
     plan["copies"] = plan.shards.map(len)
     assert sorted(plan.doc_id) == list(range(3000)) and plan.copies.max() == 2
     assert plan.copies[plan.source.isna()].tolist() == [0]
@@ -65,7 +67,9 @@ def test_the_mix_is_the_plan_in_shuffled_order_whatever_the_partitioning(spark):
     mixture = Mixture({"a": 1, "b": 1}, min_shards=3, block_documents=4)
     mixed = mix_sources(docs, mixture)
     ids = [row.doc_id for row in mixed.collect()]
-    assert Counter(ids) == Counter(dict(enumerate(map(len, column(plan_mixture(docs.repartition(5), mixture), "shards")))))
+    assert Counter(ids) == Counter(
+        dict(enumerate(map(len, column(plan_mixture(docs.repartition(5), mixture), "shards"))))
+    )
     assert sum((a < 300) != (b < 300) for a, b in pairwise(ids)) > 0.4 * len(ids)
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
@@ -77,7 +81,9 @@ def test_the_job_comes_near_every_target(spark, small_data_dir, corpus):
     assert (rows.taken <= 2 * rows["size"]).all()
     sources = rows.groupby("source")
     weights = [weight for weight, _ in zip(cycle((3, 1, 2)), sources)]
-    assert sources.target.max().tolist() == pytest.approx(brute_force.water_filled(sources["size"].sum().tolist(), weights, 1.5, 2))
+    assert sources.target.max().tolist() == pytest.approx(
+        brute_force.water_filled(sources["size"].sum().tolist(), weights, 1.5, 2)
+    )
     assert (abs(sources.taken.sum() - sources.target.max()) <= sources["size"].max() / 2).all()
 
 

@@ -55,7 +55,9 @@ def test_the_likelihood_sums_over_all_labellings_and_has_the_right_slope(problem
     examples = [Example(TOKENS, segments, labels)] * 2
     loss, used, by_weight, by_transition = field.gradient(examples)
     true = total(field, segments, [(None, 0), (labels.argmax(), 2), (None, 0), (None, 0)])
-    assert loss / 2 == pytest.approx(np.logaddexp.reduce([total(field, segments, own) for own in labellings(segments)]) - true)
+    assert loss / 2 == pytest.approx(
+        np.logaddexp.reduce([total(field, segments, own) for own in labellings(segments)]) - true
+    )
     field.weights[used] -= 1e-7 * by_weight
     field.transitions -= 1e-7 * by_transition
     slope = (by_weight**2).sum() + (by_transition**2).sum()
@@ -75,17 +77,25 @@ def test_long_runs_do_not_stall_the_search():
 
 def test_the_field_finds_held_out_entities_exactly():
     pairs = [(set(pii.starter_model().entities(text)), set(spans)) for text, spans in annotated_sentences(400, seed=1)]
-    assert 2 * sum(len(found & true) for found, true in pairs) >= 0.97 * sum(len(found) + len(true) for found, true in pairs)
+    assert 2 * sum(len(found & true) for found, true in pairs) >= 0.97 * sum(
+        len(found) + len(true) for found, true in pairs
+    )
 
 
 @pytest.mark.parametrize(
     "text, expected",
     [
         ("Please ask Dr. Alma Verhoef about it", [("name", "Alma Verhoef")]),
-        ("call (415) 555-0134 or write to jo [at] example [dot] org today", [("phone", "(415) 555-0134"), ("email", "jo [at] example [dot] org")]),
+        (
+            "call (415) 555-0134 or write to jo [at] example [dot] org today",
+            [("phone", "(415) 555-0134"), ("email", "jo [at] example [dot] org")],
+        ),
         ("then +1 (415) 555-0134 4111111111111111 was", [("phone", "+1 (415) 555-0134"), ("card", "4111111111111111")]),
         ("she lives at 12 Elm Street, SSN 078-05-1120.", [("address", "12 Elm Street"), ("ssn", "078-05-1120")]),
-        ("On 2021-03-04 at 10:30, 1,250 people paid $19.99 for v2.10.1 under CC BY-NC 4.0 (order 4111111111111112).", []),
+        (
+            "On 2021-03-04 at 10:30, 1,250 people paid $19.99 for v2.10.1 under CC BY-NC 4.0 (order 4111111111111112).",
+            [],
+        ),
         (prose(2000, 0), []),
     ],
     ids=["name", "national", "run_together", "address", "harmless", "prose"],
@@ -97,8 +107,11 @@ def test_the_field_adds_what_patterns_miss_and_nothing_else(text, expected):
 
 def test_annotations_teach_a_new_kind(spark, monkeypatch):
     monkeypatch.setattr(pii, "STARTER_SENTENCES", 200)
-    rows = [(f"badge QX{1000 + 37 * i}/B {prose(3, i)}", [("badge", 6, 14)]) for i in range(100)] + [(None, None), ("", None)]
-    model = pii.train_pii_model(spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>"))
+    rows = [(f"badge QX{1000 + 37 * i}/B {prose(3, i)}", [("badge", 6, 14)]) for i in range(100)]
+    rows += [(None, None), ("", None)]
+    model = pii.train_pii_model(
+        spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    )
     redacted = pii.redact_personal_data(documents(spark, ["é\nher badge QX9917/B and jo@example.org"]), model, "#")
     assert column(redacted, "text") == ["é\nher badge # and #"]
 

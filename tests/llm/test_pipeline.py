@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -13,9 +16,8 @@ from tests.support.losses import losing_executors
 def stored(spark, folder, contents):
     sources = pa.array([f"s{i % 2}" for i in range(len(contents))], pa.string())
     lengths = pa.array([text and len(text) for text in contents], pa.int64())
-    documents(spark, contents, lang=pa.nulls(len(contents), pa.string()), source=sources, n_chars=lengths).write.parquet(
-        str(folder / "documents.parquet")
-    )
+    docs = documents(spark, contents, lang=pa.nulls(len(contents), pa.string()), source=sources, n_chars=lengths)
+    docs.write.parquet(str(folder / "documents.parquet"))
     return str(folder)
 
 
@@ -24,9 +26,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [prose(150, i) for i in range(20)]
     contents = [clean[0] + "password=hunter2hunter2", *clean[1:], clean[1].title(), None, "short", "spam ham " * 100]
     encoded = corpus_pipeline.run(spark, stored(spark, tmp_path, contents), str(tmp_path / "out"))
-    judged, distinct, redacted, mixed = (Outputs(spark, str(tmp_path / "out")).read(name) for name, _ in corpus_pipeline.STAGES[:4])
+    judged, distinct, redacted, mixed = (
+        Outputs(spark, str(tmp_path / "out")).read(name) for name, _ in corpus_pipeline.STAGES[:4]
+    )
 
-    assert {tuple(stage.columns) for stage in (judged, distinct, redacted, mixed)} == {("doc_id", "text", "lang", "source", "n_chars")}
+    assert {tuple(stage.columns) for stage in (judged, distinct, redacted, mixed)} == {
+        ("doc_id", "text", "lang", "source", "n_chars")
+    }
     assert column(judged, "doc_id") == list(range(21)) and column(distinct, "doc_id") == list(range(20))
     assert column(redacted, "text") == [clean[0] + "[REDACTED]", *clean[1:]]
     assert column(mixed, "doc_id") == sorted([*range(20), *range(0, 20, 2)])
@@ -44,3 +50,11 @@ def test_results_survive_the_loss_of_all_executors(spark, small_data_dir, job):
     with losing_executors(spark) as losses:
         assert by_id(job(spark, small_data_dir)) == expected
     assert len(losses) > 1
+
+
+def test_the_readme_example_runs(spark, small_data_dir, capsys):
+    (example,) = re.findall(
+        r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL
+    )
+    exec(example, {"spark": spark, "data_dir": small_data_dir})
+    assert "true" in capsys.readouterr().out

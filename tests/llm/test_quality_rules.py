@@ -63,7 +63,9 @@ def test_bands_keep_prose_and_name_what_is_wrong_with_junk(spark):
     chance = random.Random(0)
     # Deliberately corrupted text, made up for the test.
     encoded = " ".join(base64.b64encode(chance.randbytes(30)).decode() for _ in range(80))
-    garbled = " ".join(word + chr(chance.randrange(0x13000, 0x13400)) * (i % 4 == 0) for i, word in enumerate(ENGLISH.split()))
+    garbled = " ".join(
+        word + chr(chance.randrange(0x13000, 0x13400)) * (i % 4 == 0) for i, word in enumerate(ENGLISH.split())
+    )
     contents = [ENGLISH, RUSSIAN, " | ".join(ENGLISH.split()), encoded, garbled, ENGLISH * 2, "Too short."]
     reasons = column(apply_rules(documents(spark, contents), fertility_files()), "reason")
     assert reasons == [None, None, "token_entropy", "chars_per_token", "fallback_share", "repetitive", "too_short"]
@@ -71,7 +73,8 @@ def test_bands_keep_prose_and_name_what_is_wrong_with_junk(spark):
 
 def test_a_languages_own_bands_come_before_its_scripts(spark):
     docs = documents(spark, [ENGLISH] * 3, lang=["en", "de", None])
-    assert column(apply_rules(docs, fertility_files(), {"de/latin": Bands((1, 2), (0, 1))}), "kept") == [True, False, True]
+    bands = {"de/latin": Bands(chars_per_token=(1, 2), fallback_share=(0, 1))}
+    assert column(apply_rules(docs, fertility_files(), bands), "kept") == [True, False, True]
 
 
 def test_fitted_bands_reject_what_is_unusual_for_the_language(spark):

@@ -5,7 +5,6 @@ import lzma
 import zlib
 from urllib.parse import quote
 
-import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +16,22 @@ from tests.llm.support import by_id, column, documents, prose
 
 # Every credential in this file is made up.
 SECRET = b"password=hunter2hunter2"
-FRAGMENTS = ["token", "API_KEY", "ſecret", "toKen", "=", ":", " ", '"', "abc", "AKIA", "0123456789AB", "0123456789ab", "é", "\n"]
+FRAGMENTS = [
+    "token",
+    "API_KEY",
+    "ſecret",
+    "toKen",
+    "=",
+    ":",
+    " ",
+    '"',
+    "abc",
+    "AKIA",
+    "0123456789AB",
+    "0123456789ab",
+    "é",
+    "\n",
+]
 
 
 def url(data):
@@ -37,7 +51,8 @@ WRAPPINGS = {
     "base64>base64>base64": [base64.urlsafe_b64encode] * 3,
     "base64>unicode": [lambda data: "\u200b".join(chr(byte + 0xFEE0) for byte in data).encode(), base64.b64encode],
     "base64>gzip": [gzip.compress, base64.b64encode],
-    "base64>zlib>bzip2>xz>zstd": [zstandard.compress, lzma.compress, bz2.compress, zlib.compress, base64.b64encode],
+    "base64>xz>zlib": [zlib.compress, lzma.compress, base64.b64encode],
+    "base64>zstd>bzip2": [bz2.compress, zstandard.compress, base64.b64encode],
     "url>base64>gzip>url": [url, gzip.compress, base64.b64encode, escaped("%{:02X}")],
 }
 
@@ -70,7 +85,9 @@ def test_a_secret_inside_long_base64_covers_only_its_own_digits():
 
 def test_a_decoder_that_runs_in_circles_ends(monkeypatch):
     def reverse(layer):
-        yield layers.Layer(layer.data[::-1], "reverse", layer, lambda start, end: (len(layer.data) - end, len(layer.data) - start))
+        yield layers.Layer(
+            layer.data[::-1], "reverse", layer, lambda start, end: (len(layer.data) - end, len(layer.data) - start)
+        )
 
     monkeypatch.setattr("ogive.llm.secret_scan.unwrap", reverse)
     assert find_secrets("ab " + SECRET[::-1].decode()) == [("assign", 3, 3 + len(SECRET), "reverse")]
@@ -85,7 +102,12 @@ def test_bombs_are_reported_instead_of_let_through():
 
 def test_harmless_and_damaged_encodings_are_left_alone():
     damaged = base64.b64encode(gzip.compress(SECRET)[:10] + b"\xff" * 30).decode()
-    for text in (prose(3000, 0), "100%25 &amp; &nosuch; \\ud800 \\U000fffff", wrapped("base64>gzip", b"nothing"), damaged):
+    for text in (
+        prose(3000, 0),
+        "100%25 &amp; &nosuch; \\ud800 \\U000fffff",
+        wrapped("base64>gzip", b"nothing"),
+        damaged,
+    ):
         assert find_secrets(text) == []
 
 
@@ -93,7 +115,11 @@ def test_redaction_leaves_no_secret_and_updates_the_length(spark):
     contents = [f'a token = "{"ab12" * 10}" b {wrapped("base64")} é', "clean", None]
     redacted = redact_secrets(documents(spark, contents, n_chars=[0, 99, None]))
     expected = 'a [REDACTED]" b [REDACTED] é'
-    assert [(row["text"], row["n_chars"]) for row in by_id(redacted)] == [(expected, len(expected)), ("clean", 99), (None, None)]
+    assert [(row["text"], row["n_chars"]) for row in by_id(redacted)] == [
+        (expected, len(expected)),
+        ("clean", 99),
+        (None, None),
+    ]
 
 
 def test_the_job_counts_and_digests_the_plain_secrets(spark, small_data_dir, corpus):

@@ -58,11 +58,23 @@ def test_links_connect_what_all_near_pairs_would(spark, fingerprints, expected_r
 
 def test_one_document_of_each_group_stays(cramped):
     long = prose(3000, 0)
-    contents = [long + " more", long.upper(), None, " ", *[prose(50, 1)] * 100, *(prose(50, i) for i in range(2, 60)), long]
+    contents = [
+        long + " more",
+        long.upper(),
+        None,
+        " ",
+        *[prose(50, 1)] * 100,
+        *(prose(50, i) for i in range(2, 60)),
+        long,
+    ]
     assert column(drop_near_duplicates(documents(cramped, contents)), "doc_id") == [0, 2, 4, *range(104, 162)]
 
 
 def test_the_job_gives_fingerprints_and_components(spark, small_data_dir, corpus):
-    values, rows = [brute_force.fingerprint(row["text"]) for row in corpus], by_id(queries.simhash_groups(spark, small_data_dir))
+    values, rows = [brute_force.fingerprint(row["text"]) for row in corpus], by_id(
+        queries.simhash_groups(spark, small_data_dir)
+    )
     assert [row["fingerprint"] for row in rows] == [f"{value:016x}" for value in values]
-    assert [row["component_id"] for row in rows] == [corpus[i]["doc_id"] for i in brute_force.components(values, are_near)]
+    assert [row["component_id"] for row in rows] == [
+        corpus[i]["doc_id"] for i in brute_force.components(values, are_near)
+    ]
