@@ -64,24 +64,16 @@ class TrainingBlocks:
         require(count and math.isfinite(largest), f"Trees need rows, and finite values of {target.name}.")
 
         chosen = stored.where(f"{uniform('id')} < {literal(EDGE_SAMPLE_ROWS / count)}").toArrow()
-        binnings = [
-            Binning(
-                [bin_edges(values[own > 0], bins) for values in filled(encoder, chosen.columns)], encoder.level_counts
-            )
-            for encoder, own in zip(encoders, as_matrix(chosen["weights"]).T, strict=True)
-        ]
+        binnings = []
+        for encoder, own in zip(encoders, as_matrix(chosen["weights"]).T, strict=True):
+            edges = [bin_edges(values[own > 0], bins) for values in filled(encoder, chosen.columns)]
+            binnings.append(Binning(edges, encoder.level_counts))
+
         spark, work = rows.sparkSession, count * samples.count
-        tasks = math.ceil(
-            max(min(work / TASK_START_ROWS, spark.sparkContext.defaultParallelism), work / task_rows(spark))
-        )
-        dealt = stored.repartition(tasks, "id").sortWithinPartitions("id")
-        return cls(
-            checkpoint(dealt.mapInArrow(partial(_pack, encoders, binnings), "block binary")),
-            count,
-            binnings,
-            target,
-            seed,
-        )
+        worthwhile = min(work / TASK_START_ROWS, spark.sparkContext.defaultParallelism)
+        dealt = stored.repartition(math.ceil(max(worthwhile, work / task_rows(spark))), "id").sortWithinPartitions("id")
+        table = checkpoint(dealt.mapInArrow(partial(_pack, encoders, binnings), "block binary"))
+        return cls(table, count, binnings, target, seed)
 
     @property
     def outputs(self) -> int:

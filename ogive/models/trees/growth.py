@@ -113,16 +113,14 @@ class Sapling:
         self.cut[parents], self.gain[parents] = splits.cuts[made], splits.gains[made]
         self.child[parents] = children[::2]
 
-        self.cut, self.child, self.gain = (
-            np.append(own, 0 * own[parents.repeat(2)]) for own in (self.cut, self.child, self.gain)
-        )
+        unsplit = np.zeros(len(children), np.int32)
+        self.cut, self.child, self.gain = (np.append(own, unsplit) for own in (self.cut, self.child, self.gain))
         self.depth = np.append(self.depth, self.depth[parents].repeat(2) + 1)
         self.lots = np.append(self.lots, mixed(self.lots[parents, None] * 2 + np.arange(2, dtype=np.uint64)))
         sides = np.stack([splits.totals[:, made] - right, right], axis=2)
         self.sums = np.hstack([self.sums, sides.reshape(len(right), len(children))])
-        self.open = children[
-            (self.depth[children] < self.rule.depth) & (self.sums[0, children] >= 2 * self.rule.min_leaf)
-        ]
+        may_split = (self.depth[children] < self.rule.depth) & (self.sums[0, children] >= 2 * self.rule.min_leaf)
+        self.open = children[may_split]
 
     def slots(self) -> np.ndarray:
         """The slot of each node, or -1 if it is not open."""

@@ -20,7 +20,12 @@ from tests.support.frames import NAN, fetch, frame
 
 FEATURES = ["net.amount", "noise", "the plan"]
 AMOUNT, LEAVES, TIER = Target("y"), Target("leaves", BINARY, ("no", "yes")), Target("tier", MULTICLASS, list("abc"))
-FLEXIBLE = [Spec("decision_tree"), Spec("random_forest", trees=8), Spec("gradient_boosting", trees=3), Spec("knn")]
+FLEXIBLE = [
+    Spec("decision_tree"),
+    Spec("random_forest", trees=8),
+    Spec("gradient_boosting", trees=3, rate=0.7),
+    Spec("knn"),
+]
 
 
 @pytest.fixture(scope="module")
