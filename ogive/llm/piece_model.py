@@ -5,11 +5,13 @@ from collections import deque
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+import numpy as np
 import sentencepiece
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-MAX_REMEMBERED_PAIRS = 1 << 19
+MAX_REMEMBERED_PAIRS = 1 << 18
+MAX_SHARED = 16
 
 # Stands in for a piece at the start of a word, and for a character that the vocabulary lacks.
 _NO_PIECE = -1
@@ -124,26 +126,39 @@ class PieceModel:
         self._characters = {piece for piece in ids if len(piece) == 1}
         self._byte_ids = [i for i, is_byte in enumerate(processor.is_byte(every)) if is_byte]
 
-    def segment(self, word: str) -> list[int]:
-        """The ids on the best path through a word, in one pass. Of equal scores, the longer last piece wins."""
+    def segment(self, words: Sequence[str]) -> list[list[int]]:
+        """The ids on the best path through each word, in one pass. Of equal scores, the longer last piece wins.
+
+        A word takes over the states and scores of the beginning that it shares with the one before, so sorted words
+        cost least.
+        """
         children, outputs, step = self._automaton.children, self._automaton.outputs, self._automaton.step
         boundaries, characters, unreached = self._boundaries, self._characters, -math.inf
-        totals, pieces, lengths = [0.0], [_NO_PIECE], [0]
-        state = 0
-        for character in word:
-            state = children[state].get(character) or step(state, character)
-            best = unreached if character in characters else totals[-1] + self._unknown_score
-            best_piece, best_length = _NO_PIECE, 1
-            link = outputs[state]
-            while link:
-                piece, length, score, link = link
-                total = totals[-length] + score
-                if total > best and (boundaries is None or boundaries[pieces[-length], piece]):
-                    best, best_piece, best_length = total, piece, length
-            totals.append(best)
-            pieces.append(best_piece)
-            lengths.append(best_length)
-        return self._trace_back(word, pieces, lengths)
+        # For each position: the automaton's state, and the total, last piece and its length of the best path there.
+        states, totals, pieces, lengths = [0], [0.0], [_NO_PIECE], [0]
+        paths = []
+        for word, shared in zip(words, _shared_beginnings(words), strict=True):
+            del states[shared + 1 :], totals[shared + 1 :], pieces[shared + 1 :], lengths[shared + 1 :]
+            state = states[-1]
+            for character in word[shared:]:
+                state = children[state].get(character) or step(state, character)
+                best = unreached if character in characters else totals[-1] + self._unknown_score
+                best_piece, best_length = _NO_PIECE, 1
+                link = outputs[state]
+                while link:
+                    piece, length, score, link = link
+                    total = totals[-length] + score
+                    if total > best and (boundaries is None or boundaries[pieces[-length], piece]):
+                        best, best_piece, best_length = total, piece, length
+                        if boundaries is not None:
+                            # A text has one byte-pair encoding, so no shorter piece can end an allowed path here.
+                            break
+                states.append(state)
+                totals.append(best)
+                pieces.append(best_piece)
+                lengths.append(best_length)
+            paths.append(self._trace_back(word, pieces, lengths))
+        return paths
 
     def _trace_back(self, word: str, pieces: list[int], lengths: list[int]) -> list[int]:
         path, end = [], len(word)
@@ -157,3 +172,9 @@ class PieceModel:
             end -= lengths[end]
         path.reverse()
         return path
+
+
+def _shared_beginnings(words: Sequence[str]) -> list[int]:
+    """How many of its first :data:`MAX_SHARED` characters each word has in common with the one before."""
+    heads = np.array(["", *words], f"U{MAX_SHARED}").view(np.uint32).reshape(-1, MAX_SHARED)
+    return np.logical_and.accumulate((heads[1:] == heads[:-1]) & (heads[1:] > 0), axis=1).sum(axis=1).tolist()

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-MAX_CACHED_WORDS = 1 << 20
+MAX_CACHED_WORDS = 1 << 18
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -152,7 +152,10 @@ class Runs:
 
 
 class WordCache:
-    """Remembers the token ids of up to :data:`MAX_CACHED_WORDS` words, so that a task encodes most words once."""
+    """Remembers the token ids of up to :data:`MAX_CACHED_WORDS` words, so that a task encodes most words once.
+
+    ``encode`` gets the words that are new, in sorted order.
+    """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
         self._encode = encode
@@ -161,8 +164,11 @@ class WordCache:
 
     def tokens(self, distinct: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The token ids of each text, whose words are ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1, np.int32)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unseen = np.flatnonzero(places < 0)
+        unseen = unseen[pc.sort_indices(distinct.take(unseen)).to_numpy()]
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new = distinct.take(unseen)
         ids = pa.concat_arrays([self._ids, self._encode(new.cast(pa.large_string()).to_pylist())])

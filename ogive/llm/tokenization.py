@@ -14,7 +14,6 @@ from ogive.llm.piece_model import SPACE_MARK, PieceModel
 from ogive.llm.texts import Texts, WordCache, binary_array, id_lists, offsets_of
 from ogive.llm.vocabularies import TokenizerFile
 
-PORTION_BYTES = 2 << 20
 DECODED_ROWS = 256
 
 
@@ -38,7 +37,7 @@ def encode(
 
         return kernel
 
-    return map_texts(docs, make_kernel, "token_ids array<int>, n_tokens long, round_trip boolean", keep, PORTION_BYTES)
+    return map_texts(docs, make_kernel, "token_ids array<int>, n_tokens long, round_trip boolean", keep)
 
 
 def decode(token_ids: Column | str, model: TokenizerFile) -> Column:
@@ -62,7 +61,7 @@ class Encoder:
 
     def __init__(self, model: TokenizerFile, canonical: bool = True):
         self._model = pieces = PieceModel(model.content, canonical)
-        self._cache = WordCache(lambda words: id_lists([pieces.segment(w.replace(" ", SPACE_MARK)) for w in words]))
+        self._cache = WordCache(lambda words: id_lists(pieces.segment([w.replace(" ", SPACE_MARK) for w in words])))
 
     def __call__(self, texts: Texts) -> pa.ListArray:
         normalize = self._model.processor.normalize

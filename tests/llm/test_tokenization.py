@@ -59,8 +59,8 @@ def test_the_free_path_is_the_best_of_all_and_that_of_a_unigram_model(model, lib
         heads = ((library.piece_to_id(word[:end]), word[end:]) for end in range(1, len(word) + 1))
         return max((library.get_score(head) + best_total(rest) for head, rest in heads if head), default=0)
 
-    for word in ("unbelievable", "tokenization", "étrange", "Mississippi"):
-        path = free.segment("▁" + word)
+    words = ("unbelievable", "unbelief", "un", "tokenization", "étrange", "Mississippi")
+    for word, path in zip(words, free.segment(["▁" + word for word in words]), strict=True):
         assert sum(library.get_score(path)) == best_total("▁" + word)
         assert path == unigram.encode(word)
 
