@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns
 from ogive.llm.batches import PORTION_BYTES, arrays, group_offsets, map_groups, map_rows, portions
-from ogive.llm.minimizers import anchor_runs
+from ogive.llm.minimizers import MAX_RUN, anchor_runs
 from ogive.llm.staging import staged
 from ogive.llm.suffix_array import permuted_prefixes, suffix_array
 from ogive.llm.texts import Texts, binary_array, offsets_of
@@ -34,6 +34,8 @@ from ogive.validation import require
 FREQUENT_ANCHOR = 8
 # The other anchors whose home lies within this many bytes of one document share a shard.
 HOME_BYTES = 1 << 15
+# A fragment crosses no multiple of this in its text, so that a long periodic text gives few different fragments.
+FRAGMENT_WINDOWS = 4 * MAX_RUN
 # Small shards are sorted together, up to about this many bytes.
 SORTED_AT_ONCE = 1 << 18
 
@@ -75,17 +77,23 @@ def _marks(fragments: DataFrame, windows: Windows, layer: int) -> DataFrame:
     """Runs of windows by ``layer``. Applied in order, an even layer marks windows as repeats and an odd one clears."""
     candidates = staged(_candidates(fragments, windows))
     wanted = _attach(fragments, candidates, [*_DOCUMENT, "start"], "inner")
-    pieces = map_rows(wanted, partial(_pieces, windows.window), "shard long, doc long, variant int, start int, bytes binary")
+    pieces = map_rows(
+        wanted, partial(_pieces, windows), "shard long, doc long, variant int, start int, bytes binary"
+    )
     earliest = pieces.groupBy("shard", "bytes").agg(*columns("min(struct(doc, variant, start)) AS at"))
     distinct = staged(earliest.select("shard", "at.*", "bytes"))
-    marks = candidates.selectExpr(*_DOCUMENT, "inline(runs)").selectExpr(*_DOCUMENT, "start", "end", f"{layer} AS layer")
+    marks = candidates.selectExpr(*_DOCUMENT, "inline(runs)").selectExpr(
+        *_DOCUMENT, "start", "end", f"{layer} AS layer"
+    )
 
     if windows.anchor < windows.window:
         sizes = distinct.groupBy("shard").agg(*columns("sum(length(bytes)) AS size"))
         crowded = staged(sizes.where(f"size > {windows.shard_bytes}"))
         if not crowded.isEmpty():
             deferred = staged(distinct.join(crowded, "shard", "left_semi").drop("shard"))
-            cleared = deferred.selectExpr(*_DOCUMENT, "start", f"start + length(bytes) - {windows.window - 1}", f"{layer + 1}")
+            cleared = deferred.selectExpr(
+                *_DOCUMENT, "start", f"start + length(bytes) - {windows.window - 1}", f"{layer + 1}"
+            )
             marks = marks.union(cleared).union(_marks(deferred, replace(windows, anchor=windows.window), layer + 2))
             distinct = distinct.join(crowded, "shard", "left_anti")
 
@@ -104,8 +112,9 @@ def _candidates(fragments: DataFrame, windows: Windows) -> DataFrame:
     # Any rule will do that gives the anchors of a passage one home, so documents are ranked by a short hash here.
     home = f"min(shiftleft(BIGINT(hash(doc, variant)), 16) + start DIV {HOME_BYTES}) AS home"
     shared = runs.groupBy("anchor").agg(*columns("sum(uses) AS uses", home)).where("uses > 1")
-    shards = shared.selectExpr("anchor", f"IF(uses > {FREQUENT_ANCHOR}, anchor, home) AS shard")
-    # Spark estimates both sides by the fragments' compressed size, and must not broadcast either on that guess.
+    # Spark splits a hot anchor over many tasks only if the join shuffles both sides itself, so the shards are stored
+    # first. It estimates the runs by the fragments' compressed size, and must not broadcast them on that guess.
+    shards = staged(shared.selectExpr("anchor", f"IF(uses > {FREQUENT_ANCHOR}, anchor, home) AS shard"))
     routed = runs.join(shards.hint("merge"), "anchor").groupBy(*_DOCUMENT, "fragment")
     listed = routed.agg(*columns("sort_array(collect_set(struct(start, end, shard))) AS runs"))
     return listed.withColumnRenamed("fragment", "start")
@@ -118,12 +127,13 @@ def _anchored(windows: Windows, batch: pa.RecordBatch) -> Iterator[list]:
         yield [doc, variant, fragment + start, fragment + end, fragment, anchor, 1 + recurs]
 
 
-def _pieces(window: int, batch: pa.RecordBatch) -> Iterator[list]:
-    """The bytes of each stretch of neighbouring runs that go to one shard."""
-    for portion in portions([batch], "bytes", PORTION_BYTES):
+def _pieces(windows: Windows, batch: pa.RecordBatch) -> Iterator[list]:
+    """The bytes of each stretch of neighbouring runs that go to one shard. Longer anchors make them overlap more."""
+    window = windows.window
+    for portion in portions([batch], "bytes", PORTION_BYTES * (window - windows.anchor + 1) // window):
         texts, owner = Texts(portion["bytes"]), portion["runs"].value_parent_indices().to_numpy()
         start, end, shard = (field.to_numpy() for field in portion["runs"].flatten().flatten())
-        stretches = group_offsets(owner, shard, start - offsets_of(end - start)[:-1])
+        stretches = group_offsets(owner, shard, start // FRAGMENT_WINDOWS, start - offsets_of(end - start)[:-1])
         first, last = stretches[:-1], stretches[1:] - 1
         doc, variant, origin = (column[owner[first]] for column in arrays(portion, *_DOCUMENT, "start"))
         data, shift = texts.data.tobytes(), texts.offsets[owner[first]] - origin
@@ -154,7 +164,8 @@ def _cut_out(window: int, batch: pa.RecordBatch) -> Iterator[list]:
     for portion in portions([batch], "bytes", PORTION_BYTES):
         texts, owner = Texts(portion["bytes"]), portion["marks"].value_parent_indices().to_numpy()
         layer, start, end = (field.to_numpy() for field in portion["marks"].flatten().flatten())
-        start, end, is_repeat = start + texts.offsets[owner], end + texts.offsets[owner], np.zeros(len(texts.data), bool)
+        start, end = start + texts.offsets[owner], end + texts.offsets[owner]
+        is_repeat = np.zeros(len(texts.data), bool)
         for number in np.unique(layer):
             is_repeat[_covered(start[layer == number], end[layer == number], len(is_repeat))] = number % 2 == 0
         start, end = _true_runs(is_repeat)

@@ -17,7 +17,9 @@ from ogive.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\x00", b"\xff", b"baa"]), st.integers(1, 90)), max_size=12)
+REPETITIVE = st.lists(
+    st.tuples(st.sampled_from([b"a", b"ab", b"\x00", b"\xff", b"baa"]), st.integers(1, 90)), max_size=12
+)
 
 
 @settings(deadline=None, max_examples=200)
@@ -39,7 +41,9 @@ def test_runs_cover_every_window_once_and_equal_windows_share_an_anchor():
     assert covered == [list(range(len(text) - 99)) for text in contents]
 
 
-@pytest.mark.parametrize("windows", [Windows(), Windows(shard_bytes=600), Windows(7, 3)], ids=["usual", "crowded", "short"])
+@pytest.mark.parametrize(
+    "windows", [Windows(), Windows(shard_bytes=600), Windows(7, 3)], ids=["usual", "crowded", "short"]
+)
 def test_removal_equals_a_search_of_all_windows(cramped, windows):
     chance, passage, phrase = random.Random(0), prose(300, 1), prose(12, 2)
     contents = [
@@ -57,6 +61,11 @@ def test_removal_equals_a_search_of_all_windows(cramped, windows):
     assert found == brute_force.without_repeats(contents, windows.window)
 
 
+def test_a_very_long_periodic_text_keeps_one_period(spark):
+    (row,) = by_id(remove_repeats(documents(spark, ["word " * 1_000_000])))
+    assert (row["kept"], row["removed"]) == (b"word ", [{"start": 5, "end": 5_000_000}])
+
+
 def test_the_job_reports_what_goes_and_a_digest_of_the_rest(spark, small_data_dir, corpus):
     contents = [document["text"] for document in corpus]
     expected = [
