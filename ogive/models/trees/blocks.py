@@ -97,12 +97,13 @@ RowSource = Callable[[object, Iterable[Hashable]], Iterable[tuple[Hashable, np.n
 def grow_level(blocks: RDD, source: RowSource, saplings: Mapping[Hashable, tuple[Binning, Sapling]]) -> None:
     """Split the open nodes of all saplings by the histograms of a single pass."""
     growing = {key: (binning, sapling) for key, (binning, sapling) in saplings.items() if len(sapling.open)}
+    routes = {key: (binning, sapling.tree(), sapling.slots()) for key, (binning, sapling) in growing.items()}
 
     def histograms(block: object) -> Iterator[tuple[tuple, Histogram]]:
-        for key, bins, statistics in source(block, growing):
-            binning, sapling = growing[key]
-            slots = sapling.slots()[sapling.tree().leaves(binning, bins)]
-            for first in range(0, len(sapling.open), NODES_PER_PART):
+        for key, bins, statistics in source(block, routes):
+            binning, tree, slot_of_node = routes[key]
+            slots = slot_of_node[tree.leaves(binning, bins)]
+            for first in range(0, slot_of_node.max() + 1, NODES_PER_PART):
                 if len(own := np.flatnonzero((slots >= first) & (slots < first + NODES_PER_PART))):
                     own = own if len(own) < len(slots) else slice(None)
                     yield (key, first), histogram_of(binning, bins[:, own], slots[own], statistics[:, own])
