@@ -16,21 +16,21 @@ from ogive.llm.texts import Texts, offsets_of
 # Null counts as empty, and bytes that are not UTF-8 as replacement characters.
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 PORTION_BYTES = 1 << 20
+# Spark's default batches suit narrow rows. Of texts, the copies of a batch on both sides take hundreds of megabytes.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * PORTION_BYTES
 
 TextKernel = Callable[[Texts], Sequence]
 
 
 def map_texts(
-    docs: DataFrame,
-    make_kernel: Callable[[], TextKernel],
-    schema: str,
-    keep: Sequence[str] = ("doc_id",),
-    portion_bytes: int = PORTION_BYTES,
+    docs: DataFrame, make_kernel: Callable[[], TextKernel], schema: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The ``keep`` columns of every row, followed by the columns in ``schema`` that a kernel computes from its text.
 
     Each task makes one kernel. A computed column takes the place of a kept one of the same name.
     """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     computed = StructType.fromDDL(schema)
     fields = to_arrow_schema(computed)
     rows = docs.selectExpr(*(quoted(name) for name in keep if name.lower() not in computed.names), TEXT)
@@ -38,10 +38,11 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = make_kernel()
-        for portion in portions(batches, -1, portion_bytes):
+        for portion in portions(batches, -1, PORTION_BYTES):
             *kept, texts = portion.columns
             columns = kept + record_batch(kernel(Texts(texts)), fields).columns
             yield pa.RecordBatch.from_arrays(columns, portion.schema.names[:-1] + fields.names)
+            pa.default_memory_pool().release_unused()
 
     return positional.mapInArrow(run, StructType(rows.schema.fields[:-1] + computed.fields))
 
@@ -61,11 +62,13 @@ def map_groups(
     keys: Sequence[str],
     kernel: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
     schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Like :func:`map_rows` for batches of whole groups, whose size the caller has bounded.
 
     The kernel also gets the offsets of the groups in the batch, so that many small groups cost one call. The keys are
-    whole numbers without nulls.
+    whole numbers without nulls. A kernel whose output depends on the ``order`` within a group must name one, or a
+    retried task could disagree with the one that it replaces.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -73,14 +76,14 @@ def map_groups(
         for batch, offsets in _whole_groups(batches, keys):
             yield from (record_batch(columns, fields) for columns in kernel(batch, offsets))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: int | str, size: int) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes in one column, plus at most one row."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch.column(column)).to_numpy())[:-1]
-        for first, last in pairwise(group_offsets(starts // size)):
+        offsets = offsets_of(pc.binary_length(batch.column(column)).to_numpy())
+        for first, last in pairwise(group_offsets(offsets[:-1] * round(offsets[-1] / size) // (offsets[-1] + 1))):
             yield batch.slice(first, last - first)
 
 

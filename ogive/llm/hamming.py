@@ -46,7 +46,7 @@ def near_links(points: DataFrame, rows: int, max_distance: int, bucket_rows: int
         settled.append(marked.where("masks IS NULL").drop("masks"))
         members = marked.where("masks IS NOT NULL")
     buckets = reduce(DataFrame.unionByName, settled, members)
-    return map_groups(buckets, ["bucket"], partial(_link_buckets, max_distance), "a long, b long")
+    return map_groups(buckets, ["bucket"], partial(_link_buckets, max_distance), "a long, b long", ["fingerprint"])
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:

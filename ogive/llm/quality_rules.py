@@ -13,7 +13,6 @@ from ogive.llm.vocabularies import TokenizerFile
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-PORTION_BYTES = 2 << 20
 
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -69,7 +68,7 @@ def measure_quality(docs: DataFrame, files: Sequence[TokenizerFile], keep: Seque
 
         return kernel
 
-    return map_texts(docs, make_kernel, _SCHEMA, keep, PORTION_BYTES)
+    return map_texts(docs, make_kernel, _SCHEMA, keep)
 
 
 def apply_rules(docs: DataFrame, files: Sequence[TokenizerFile], bands: Mapping[str, Bands] | None = None) -> DataFrame:
