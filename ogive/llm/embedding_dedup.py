@@ -11,9 +11,7 @@ Roles are cut into blocks of bounded size, and each needed pair of blocks is one
 gives counts and a spanning forest, never its pairs. A hot group of near copies attracts a centre, and so costs little.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -22,16 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns
-from ogive.llm.batches import arrays, map_groups, map_rows
+from ogive.llm.batches import arrays, map_groups
 from ogive.llm.groups import Forest, name_groups
-from ogive.llm.spherical_kmeans import fit_centres, nearest_cells, unit_rows
+from ogive.llm.spherical_kmeans import CellIndex, assign_cells, unit_vectors
 from ogive.operators.joins import lookup
 from ogive.session import checkpoint
 from ogive.validation import require
 
-SAMPLE_ROWS_PER_CELL = 32
-MIN_SAMPLE_ROWS_PER_CELL = 8
-
 _RIM, _CORE, _VISITOR = range(3)
 _IS_USABLE = (
     "coalesce(exists(embedding, x -> x <> 0)"
@@ -39,44 +34,25 @@ _IS_USABLE = (
 )
 
 
-@dataclass(frozen=True)
-class CellIndex:
-    """The least cosine of a link, and how pairs are searched for.
-
-    Every point looks into its ``probes`` nearest cells; with as many probes as cells, the search is exact. ``cells``
-    defaults to the number that balances assigning against comparing. The centres are fitted on a hashed sample of at
-    most ``sample_values`` numbers. A product has about ``block_rows`` rows and as many columns at most.
-    """
-
-    threshold: float = 0.95
-    probes: int = 6
-    cells: int | None = None
-    sample_values: int = 1 << 23
-    iterations: int = 8
-    block_rows: int = 2048
-
-    def __post_init__(self):
-        require(0 < self.threshold <= 1, "The threshold must be above 0 and at most 1.")
-        require(min(self.probes, self.cells or 1, self.block_rows) >= 1, "Probes, cells and blocks start at 1.")
-
-
-def near_duplicate_vectors(vectors: DataFrame, index: CellIndex = CellIndex()) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, index: CellIndex = CellIndex()) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: its ``n_links``, the smallest id it reaches, and whether it is ``kept``.
 
     Cosines are in double precision, and none below the threshold is linked. Vectors that are null, empty or zero, or
-    hold a null or non-finite number, link with nothing. Vectors link only with those of their own length; the most
-    common length is indexed, and each other one is a single cell. Repeated rows link with each other. A row with a null
-    id links too, but never names a group and is not kept.
+    hold a null or non-finite number, link with nothing. Vectors link only with those of their own length.
+    Repeated rows link with each other. A row with a null id links too, but never names a group and is not kept.
     """
+    require(0 < threshold <= 1, "The threshold must be above 0 and at most 1.")
     # Two hashes, since one of 64 bits would confuse some of many billions of vectors.
     content = "named_struct('high', xxhash64(embedding), 'low', xxhash64(size(embedding), embedding)) AS content"
     rows = vectors.selectExpr("vec_id", "embedding", content, f"{_IS_USABLE} AS usable")
     merged = ("min(vec_id) AS id", "count(*) AS weight", "first(embedding) AS embedding")
     distinct = rows.where("usable").groupBy("content").agg(*columns(*merged))
     # Numbered in sorted order, the points get the same numbers from a task that is run again.
-    points = checkpoint(distinct.sortWithinPartitions("content").selectExpr("*", "monotonically_increasing_id() AS point"))
+    points = checkpoint(
+        distinct.sortWithinPartitions("content").selectExpr("*", "monotonically_increasing_id() AS point")
+    )
 
-    findings = _findings(points, index)
+    findings = _findings(points, threshold, index)
     counts = findings.groupBy("point").agg(*columns("sum(links) AS links"))
     groups = name_groups(points, "point", findings.selectExpr("point AS a", "partner AS b"))
     outcome = points.join(groups, "point").join(counts, "point", "left")
@@ -86,50 +62,16 @@ def near_duplicate_vectors(vectors: DataFrame, index: CellIndex = CellIndex()) -
     return every.selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")
 
 
-def _findings(points: DataFrame, index: CellIndex) -> DataFrame:
+def _findings(points: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     """Rows that add ``links`` to a ``point``, and connect it with a ``partner``."""
-    centres = _centres(points, index)
-    vector_type = points.schema["embedding"].dataType.simpleString()
-    schema = f"point long, weight long, embedding {vector_type}, cells array<int>, in_core boolean"
-    placed = checkpoint(map_rows(points.select("point", "weight", "embedding"), partial(_place, centres, index), schema))
-
+    placed = assign_cells(points.selectExpr("point", "content.high AS lot", "weight", "embedding"), threshold, index)
     core = placed.where("in_core").selectExpr("point", "weight", "cells[0] AS cell")
     cliques = core.groupBy("cell").agg(*columns("sum(weight) AS total", "min(point) AS partner"))
-    within_cores = core.join(cliques, "cell").selectExpr("point", "total - weight AS links", "partner")
-    keys, kernel = ["cell", "low", "high"], partial(_compare, index.threshold)
-    compared = map_groups(_block_pairs(placed, index.block_rows), keys, kernel, "point long, links long, partner long")
-    return checkpoint(compared.union(within_cores))
-
-
-def _centres(points: DataFrame, index: CellIndex) -> np.ndarray:
-    lengths = points.groupBy(*columns("size(embedding) AS length")).count().orderBy(*columns("-count", "length"))
-    length, count = lengths.first() or (0, 0)
-    if not count:
-        return np.empty((0, 0))
-    room = max(index.sample_values // length, 1)
-    cells = index.cells or math.ceil(min(math.sqrt(index.probes * count), min(room, count) / MIN_SAMPLE_ROWS_PER_CELL))
-    # The hash keeps about twice the wanted rows, so that few reach the task that picks the sample.
-    wanted = min(room, SAMPLE_ROWS_PER_CELL * cells)
-    likely = points.where(f"size(embedding) = {length} AND pmod(content.low, {count}L) < {2 * wanted}")
-    sample = likely.select("content.high", "embedding").orderBy("high").limit(wanted).toArrow().sort_by("high")
-    return fit_centres(_units(sample["embedding"].combine_chunks()), cells, index.threshold, index.iterations)
-
-
-def _units(vectors: pa.ListArray) -> np.ndarray:
-    return unit_rows(vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1))
-
-
-def _place(centres: np.ndarray, index: CellIndex, batch: pa.RecordBatch) -> Iterator[list]:
-    lengths = batch["embedding"].value_lengths().to_numpy()
-    indexed = lengths == centres.shape[1]
-    yield [*batch.filter(~indexed).columns, (-lengths[~indexed, None]).tolist(), indexed[~indexed]]
-    if indexed.any():
-        rows = batch.filter(indexed)
-        units = _units(rows["embedding"])
-        cells = nearest_cells(units, centres, index.probes)
-        # Two points within half the angle of a link from the centre are linked, by the triangle inequality.
-        in_core = (units * centres[cells[:, 0]]).sum(axis=1) > math.sqrt((1 + index.threshold) / 2) + 1e-9
-        yield [*rows.columns, cells.tolist(), in_core]
+    within_cores = lookup(core, cliques, ["cell"]).selectExpr("point", "total - weight AS links", "partner")
+    keys, kernel = ["cell", "low", "high"], partial(_compare, threshold)
+    blocks = _block_pairs(placed, index.block_rows)
+    compared = map_groups(blocks, keys, kernel, "point long, links long, partner long", ["point"])
+    return checkpoint(compared).union(checkpoint(within_cores))
 
 
 def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
@@ -140,7 +82,8 @@ def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
     counts = ", ".join(f"INT(ceil(count_if(role = {role}) / {block_rows}))" for role in range(3))
     sizes = members.groupBy("cell").agg(*columns(f"array({counts}) AS blocks"))
     wanted = f"IF(other = role AND role <> {_RIM}, 0, count)"
-    partners = f"flatten(transform(blocks, (count, other) -> transform(array_repeat(0, {wanted}), (_, i) -> 3 * i + other)))"
+    of_role = f"transform(array_repeat(0, {wanted}), (_, i) -> 3 * i + other)"
+    partners = f"flatten(transform(blocks, (count, other) -> {of_role}))"
     return (
         lookup(members, sizes, ["cell"], "inner")
         .selectExpr("*", "3 * pmod(hash(point), blocks[role]) + role AS block", f"explode({partners}) AS partner")
@@ -166,7 +109,7 @@ def _compare(threshold: float, batch: pa.RecordBatch, offsets: np.ndarray) -> It
 
 def _linked_pairs(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     """The links between two blocks of a cell. A pair that meets in both its homes counts in the lower one only."""
-    units = _units(rows["embedding"])
+    units = unit_vectors(rows["embedding"])
     found = np.nonzero(units[left] @ units[right].T >= threshold)
     left, right = left[found[0]], right[found[1]]
     cell, cells = rows["cell"][0].as_py(), rows["cells"].flatten().to_numpy().reshape(len(rows), -1)

@@ -1,27 +1,91 @@
-"""Spherical k-means (Dhillon and Modha 2001): cells of unit vectors around unit centres."""
+"""Spherical k-means (Dhillon and Modha 2001), applied again within every cell that is still crowded.
+
+Each fit sees a bounded sample of one cell and runs in one task, so the number of cells can grow with the table while a
+vector is compared with only a few hundred centres per level.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ogive.functions.sql import columns, literal
+from ogive.llm.batches import map_groups
+from ogive.operators.joins import lookup
+from ogive.session import checkpoint, checkpoint_measuring
+from ogive.validation import require
+
+# A cell's centres are copied to one task for each this many vectors that are to choose among them.
+ASSIGNED_AT_ONCE = 4096
 
-_SCORES_AT_ONCE = 1 << 22
 _BLOCK = 1024
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Finite, non-zero rows scaled to length 1 in double precision, without overflow or underflow."""
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+@dataclass(frozen=True)
+class CellIndex:
+    """How vectors are divided into cells.
+
+    A cell is split into at most ``branches`` cells of about ``cell_rows`` vectors, by centres that are fitted on a
+    hashed sample of ``sample_rows`` vectors for each. Cells of over ``block_rows`` are split again, for up to
+    ``levels``. Every vector keeps its ``probes`` nearest cells; with as many probes as cells, a search is exact.
+    """
+
+    probes: int = 6
+    cell_rows: int = 192
+    block_rows: int = 1024
+    branches: int = 512
+    levels: int = 4
+    sample_rows: int = 32
+    iterations: int = 8
+
+    def __post_init__(self):
+        require(min(vars(self).values()) >= 1, "Every setting of the index must be 1 or more.")
+
+
+def assign_cells(points: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """Add the nearest ``cells``, the home first, to rows of a unique ``point``, a hash ``lot`` and an ``embedding``.
+
+    ``in_core`` says that a point is within half the angle of ``threshold`` from its home's centre, so that any two such
+    points reach that cosine. They do not count towards crowding. Vectors of different lengths never share a cell.
+    """
+    in_core = f"choices[0].cosine > {literal(math.sqrt((1 + threshold) / 2) + 1e-9)}"
+    placed = points.selectExpr("*", "array(named_struct('cosine', -1D, 'cell', xxhash64(size(embedding)))) AS choices")
+    for level in range(index.levels):
+        visits = placed.selectExpr(
+            "point", "lot", "embedding", f"{in_core} AS in_core", "posexplode(choices) AS (rank, choice)"
+        )
+        visits = visits.selectExpr("*", "choice.cell")
+        counts = (
+            "count(*) AS visits",
+            "count_if(rank = 0 AND in_core) AS core",
+            "count_if(rank = 0 AND NOT in_core) AS rim",
+        )
+        crowded = visits.groupBy("cell").agg(*columns(*counts)).where(f"rim > {index.block_rows if level else 0}")
+        crowded, count = checkpoint_measuring(crowded, "count(*)")
+        if not count:
+            break
+        visits = lookup(visits, crowded, ["cell"])
+        finer = _choose_centres(visits.where("rim IS NOT NULL"), threshold, index)
+        options = finer.union(visits.where("rim IS NULL").select("point", "choice")).groupBy("point")
+        nearest = options.agg(*columns(f"slice(sort_array(collect_list(choice), false), 1, {index.probes}) AS choices"))
+        placed = checkpoint(points.join(nearest, "point"))
+    return placed.selectExpr("* EXCEPT (choices)", "choices.cell AS cells", f"{in_core} AS in_core")
 
 
-def nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the ``count`` centres of the highest cosine, nearest first."""
-    count, found = min(count, len(centres)), []
-    for block in np.array_split(units, 1 + len(units) * len(centres) // _SCORES_AT_ONCE):
-        scores, nearest = block @ centres.T, []
-        for _ in range(count):
-            nearest.append(scores.argmax(axis=1))
-            scores[np.arange(len(block)), nearest[-1]] = -np.inf
-        found.append(np.column_stack(nearest))
-    return np.vstack(found)
+def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
+    """A column of equally long vectors as :func:`unit_rows`."""
+    return unit_rows(vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1))
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Finite, non-zero rows scaled to length 1, without overflow or underflow."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def fit_centres(units: np.ndarray, cells: int, max_cosine: float, iterations: int) -> np.ndarray:
@@ -32,7 +96,8 @@ def fit_centres(units: np.ndarray, cells: int, max_cosine: float, iterations: in
     centres = _apart(units, max_cosine, cells)
     for _ in range(iterations):
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest_cells(units, centres, 1)[:, 0], units)
+        for block in np.array_split(units, 1 + len(units) // _BLOCK):
+            np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
         centres = _apart(unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centres)), max_cosine, cells)
     return centres
 
@@ -47,3 +112,39 @@ def _apart(units: np.ndarray, max_cosine: float, most: int) -> np.ndarray:
         if len(kept) >= most:
             break
     return kept[:most]
+
+
+def _choose_centres(visits: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """Fit centres in the visited cells, and give each visit's ``point`` a ``choice`` of each of its nearest."""
+    parts = f"least(ceil(rim / {index.cell_rows}), {index.branches})"
+    wanted = f"{index.sample_rows} * IF(in_core, 1, {parts})"
+    sample = visits.where(f"rank = 0 AND pmod(xxhash64(lot, cell), IF(in_core, core, rim)) < {wanted}")
+    sample = sample.selectExpr("cell", "lot", "embedding", "visits", f"{parts} AS parts")
+    fit = partial(_fit_cells, threshold, index.iterations)
+    centres = checkpoint(map_groups(sample, ["cell"], fit, "cell long, visits long, centres array<double>", ["lot"]))
+
+    tasks = f"ceil(visits / {ASSIGNED_AT_ONCE})"
+    asking = visits.selectExpr("cell", f"pmod(lot, {tasks}) AS task", "point", "embedding")
+    offered = centres.selectExpr("cell", f"explode(sequence(0L, {tasks} - 1)) AS task", "centres")
+    met = asking.unionByName(offered, allowMissingColumns=True)
+    schema = "point long, cosine double, cell long, part long"
+    chosen = map_groups(met, ["cell", "task"], partial(_nearest_centres, index.probes), schema)
+    return chosen.selectExpr("point", "named_struct('cosine', cosine, 'cell', xxhash64(cell, part)) AS choice")
+
+
+def _fit_cells(threshold: float, iterations: int, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[list]:
+    for first, last in pairwise(offsets):
+        sample = batch.slice(first, last - first)
+        centres = fit_centres(unit_vectors(sample["embedding"]), sample["parts"][0].as_py(), threshold, iterations)
+        yield [sample["cell"][:1], sample["visits"][:1], [centres.ravel()]]
+
+
+def _nearest_centres(probes: int, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[list]:
+    for first, last in pairwise(offsets):
+        group = batch.slice(first, last - first)
+        if asking := group.filter(group["point"].is_valid()):
+            units = unit_vectors(asking["embedding"])
+            cosines = units @ group["centres"].flatten().to_numpy().reshape(-1, units.shape[1]).T
+            parts = np.argpartition(-cosines, min(probes, cosines.shape[1]) - 1, axis=1)[:, :probes]
+            rows = np.arange(len(asking)).repeat(parts.shape[1])
+            yield [asking["point"].take(rows), cosines[rows, parts.ravel()], asking["cell"].take(rows), parts.ravel()]

@@ -3,10 +3,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ogive.llm import queries
-from ogive.llm.embedding_dedup import CellIndex, near_duplicate_vectors
-from ogive.llm.spherical_kmeans import unit_rows
+from ogive.llm.embedding_dedup import near_duplicate_vectors
+from ogive.llm.spherical_kmeans import CellIndex, unit_rows
 from tests.llm import brute_force
 from tests.llm.support import by_id, column
 
@@ -14,7 +15,9 @@ from tests.llm.support import by_id, column
 def table(spark, vectors, ids=None):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
     clashing = dict.fromkeys(("kept", "cell", "weight"), ids)
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64()))} | clashing))
+    return spark.createDataFrame(
+        pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64()))} | clashing)
+    )
 
 
 def all_links(vectors):
@@ -32,25 +35,42 @@ def test_probing_every_cell_is_exact_in_blocks_of_any_size(cramped):
     random = np.random.default_rng(0)
     cloud = np.vstack([random.normal(size=(200, 4)), 1 + 0.15 * random.normal(size=(100, 4))])
     vectors = np.vstack([cloud, cloud[:20], 3 * cloud[10:30]])
-    rows, links = by_id(near_duplicate_vectors(table(cramped, vectors.tolist()), CellIndex(cells=4, block_rows=50))), all_links(vectors)
+    index = CellIndex(branches=2, levels=2, cell_rows=20, block_rows=50)
+    rows, links = by_id(near_duplicate_vectors(table(cramped, vectors.tolist()), index=index)), all_links(vectors)
     assert [row["n_links"] for row in rows] == links.sum(axis=1).tolist()
     groups = brute_force.components(range(len(vectors)), lambda i, j: links[i, j])
-    assert [(row["component_id"], row["kept"]) for row in rows] == [(group, group == i) for i, group in enumerate(groups)]
+    assert [(row["component_id"], row["kept"]) for row in rows] == [
+        (group, group == i) for i, group in enumerate(groups)
+    ]
 
 
-def test_the_index_finds_nearly_all_links_at_the_threshold_and_all_of_a_hot_group(spark):
+@pytest.mark.parametrize(
+    "index", [CellIndex(), CellIndex(branches=12, cell_rows=24, block_rows=128)], ids=["flat", "deep"]
+)
+def test_the_index_finds_nearly_all_links_at_the_threshold_and_all_of_a_hot_group(spark, index):
     random = np.random.default_rng(1)
     bases = unit_rows(random.normal(size=(1500, 64)))
     hot = turned(random, bases[-1:].repeat(1500, axis=0), 0.995)
     vectors = np.vstack([bases, turned(random, bases[:1000], 0.9501), turned(random, bases[1000:1400], 0.9499), hot])
-    found, true = np.array(column(near_duplicate_vectors(table(spark, vectors.tolist())), "n_links")), all_links(vectors).sum(axis=1)
+    found = np.array(column(near_duplicate_vectors(table(spark, vectors.tolist()), index=index), "n_links"))
+    true = all_links(vectors).sum(axis=1)
     assert (found <= true).all() and (found[-1500:] == true[-1500:]).all()
     assert found[:1000].sum() >= 0.98 * true[:1000].sum()
 
 
 def test_odd_vectors_link_with_nothing_or_only_with_their_own_length(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    vectors = [*unusable, [1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [2.0, 2.0, 0.1], [1.0, -1.0], [1.0, -1.0], [2.0, 2.0]]
+    vectors = [
+        *unusable,
+        [1.0, 1.0],
+        [1e300, 1e300],
+        [1e-300, 1e-300],
+        [1.0, 1.0, 0.0],
+        [2.0, 2.0, 0.1],
+        [1.0, -1.0],
+        [1.0, -1.0],
+        [2.0, 2.0],
+    ]
     rows = by_id(near_duplicate_vectors(table(spark, vectors, [*range(18), 17, None])))
     expected = [*((0, i) for i in range(12)), *[(3, 12)] * 3, *[(1, 15)] * 2, *[(1, 17)] * 2, (3, 12)]
     assert [(row["n_links"], row["component_id"]) for row in rows] == expected
