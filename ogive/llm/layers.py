@@ -10,23 +10,30 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import zstandard
 
 MAX_INFLATED_BYTES = 16 << 20
+# Compressed data is read in steps of this size. Zstandard takes no limit on its output, but makes at most 8 MB of one.
+INFLATED_AT_ONCE = 256
 
 # Patterns, in the syntax of RE2, of which a text matches one if any decoder applies to it.
 ENCODING_CLUES = (
     r"%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}",
     r"\\[uUx][0-9A-Fa-f]{2}|\\[\"'/]|&#?\w{2,8};",
-    r"[\x{AD}\x{200B}-\x{200D}\x{2060}\x{FEFF}-\x{FF7F}]",
+    r"[\x{0}\x{AD}\x{200B}-\x{200D}\x{2060}\x{FEFF}-\x{FF7F}]",
     r"[A-Za-z0-9+/_-]{16}",
 )
 
 _PERCENT_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
+# Form fields write a space as a plus sign. Only those around an escaped colon or equals sign can hide an assignment.
+_FORM_SEPARATOR = re.compile(rb"(?<!\+)\++%3[ADad]\+*|%3[ADad]\++")
 _UNICODE_ESCAPE = re.compile(rb"""[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\["'/\\]|&#?\w{2,8};""")
 # In UTF-8: the soft hyphen, the zero-width characters and the full-width forms of ASCII.
 _DISGUISE = re.compile(rb"\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xef[\xbc\xbd][\x80-\xbf]")
+# ASCII text in UTF-16 of either byte order, from the first byte that is not zero.
+_UTF16 = re.compile(rb"(?:[\t-\r -~]\x00){11,}[\t-\r -~]?")
 # Either alphabet of base64, perhaps wrapped in the lines of mail or of key files.
 _BASE64 = re.compile(rb"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,76}\r?\n)*[\w+/-]+={0,2}")
 _WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+")
@@ -70,9 +77,13 @@ class Layer:
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """Every layer that one decoding step makes from ``layer``."""
-    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, lambda escape: bytes.fromhex(escape[1:].decode()))
+    if b"%" in layer.data:
+        yield from _unescaped(layer, "url", _PERCENT_ESCAPE, lambda escape: bytes.fromhex(escape[1:].decode()))
+        yield from _unescaped(layer, "form", _FORM_SEPARATOR, lambda separator: separator.replace(b"+", b" "))
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _escaped_character)
     yield from _unescaped(layer, "unicode", _DISGUISE, _plain_character)
+    if b"\x00" in layer.data:
+        yield from (_from_utf16(layer, match) for match in _UTF16.finditer(layer.data))
     yield from _from_base64(layer)
     yield from _inflated(layer)
 
@@ -116,6 +127,11 @@ def _through_escapes(escapes: list[tuple[int, int, int, int]]) -> Callable[[int,
     return lambda start, end: (source(start)[0], source(end - 1)[1])
 
 
+def _from_utf16(layer: Layer, match: re.Match) -> Layer:
+    first, last = match.span()
+    return Layer(match[0][::2], "utf16", layer, lambda start, end: (first + 2 * start, min(first + 2 * end, last)))
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """The decodings of each base64 run that look like text or compressed data.
 
@@ -128,7 +144,7 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         for skipped in range(4):
             usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
             data = base64.b64decode(digits[skipped:usable] + b"==")
-            if _PRINTABLE.search(_DISGUISE.sub(b"?", data)) or _compression(data):
+            if _PRINTABLE.search(_DISGUISE.sub(b"?", data)) or _UTF16.search(data) or _compression(data):
                 yield Layer(data, "base64", layer, _through_base64(match, skipped, len(data)))
 
 
@@ -145,28 +161,43 @@ def _through_base64(match: re.Match, skipped: int, length: int) -> Callable[[int
     )
 
 
-def _compression(data: bytes) -> str | None:
-    return next((name for name, (signatures, _) in _FORMATS.items() if data.startswith(signatures)), None)
+def _compression(data: bytes, start: int = 0) -> str | None:
+    return next((name for name, (signatures, _) in _FORMATS.items() if data.startswith(signatures, start)), None)
 
 
 def _inflated(layer: Layer) -> Iterator[Layer]:
-    """The content of a compressed layer, every part of which maps to all of it. Damaged data gives nothing."""
-    if not (name := _compression(layer.data)):
-        return
-    try:
-        data = _FORMATS[name][1](layer.data, MAX_INFLATED_BYTES + 1)
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return
-    if len(data) > MAX_INFLATED_BYTES:
-        raise TooLarge(name)
-    yield Layer(data, name, layer, lambda *_: (0, len(layer.data)))
-
-
-# Each format's first bytes, and how to inflate at most a given number of bytes.
+    """The joined content of the compressed members that a layer begins with. Every part of it maps to all the layer."""
+    content, position = bytearray(), 0
+    while name := _compression(layer.data, position):
+        member, position = _read_member(name, layer.data, position, MAX_INFLATED_BYTES - len(content))
+        content += member
+    if content:
+        yield Layer(bytes(content), _compression(layer.data), layer, lambda *_: (0, len(layer.data)))
+
+
+def _read_member(name: str, data: bytes, start: int, most: int, step: int = INFLATED_AT_ONCE) -> tuple[bytes, int]:
+    """The content of the member at ``start``, and where it ends. A damaged one gives what precedes the damage."""
+    stream, content = _FORMATS[name][1](), bytearray()
+    limit = () if name == "zstd" else (most + 1,)
+    for position in range(start, len(data), step):
+        portion = data[position : position + step]
+        try:
+            content += stream.decompress(portion, *limit)
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            # A step that fails gives no output, so single bytes get further.
+            return _read_member(name, data, start, most, 1) if step > 1 else (content, len(data))
+        if len(content) > most:
+            raise TooLarge(name)
+        if stream.eof:
+            return content, position + len(portion) - len(stream.unused_data)
+    return content, len(data)
+
+
+# Each format's first bytes, and how to start inflating it.
 _FORMATS = {
-    "gzip": ((b"\x1f\x8b\x08",), lambda data, most: zlib.decompressobj(31).decompress(data, most)),
-    "zlib": ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), lambda data, most: zlib.decompressobj().decompress(data, most)),
-    "bzip2": ((b"BZh",), lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
-    "xz": ((b"\xfd7zXZ\x00",), lambda data, most: lzma.LZMADecompressor().decompress(data, most)),
-    "zstd": ((b"\x28\xb5\x2f\xfd",), lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most)),
+    "gzip": ((b"\x1f\x8b\x08",), partial(zlib.decompressobj, 31)),
+    "zlib": ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), zlib.decompressobj),
+    "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
+    "xz": ((b"\xfd7zXZ\x00",), lzma.LZMADecompressor),
+    "zstd": ((b"\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
 }

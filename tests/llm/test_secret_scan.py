@@ -3,8 +3,9 @@ import bz2
 import gzip
 import lzma
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
+import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +39,10 @@ def url(data):
     return quote(data, safe="").encode()
 
 
+def utf16(data):
+    return data.decode().encode("utf-16-le")
+
+
 def escaped(template):
     return lambda data: "".join(template.format(byte) for byte in data).encode()
 
@@ -50,7 +55,10 @@ WRAPPINGS = {
     "base64": [base64.b64encode],
     "base64>base64>base64": [base64.urlsafe_b64encode] * 3,
     "base64>unicode": [lambda data: "\u200b".join(chr(byte + 0xFEE0) for byte in data).encode(), base64.b64encode],
+    "utf16": [utf16],
+    "base64>utf16": [utf16, base64.b64encode],
     "base64>gzip": [gzip.compress, base64.b64encode],
+    "base64>gzip>utf16": [utf16, gzip.compress, base64.b64encode],
     "base64>xz>zlib": [zlib.compress, lzma.compress, base64.b64encode],
     "base64>zstd>bzip2": [bz2.compress, zstandard.compress, base64.b64encode],
     "url>base64>gzip>url": [url, gzip.compress, base64.b64encode, escaped("%{:02X}")],
@@ -83,6 +91,39 @@ def test_a_secret_inside_long_base64_covers_only_its_own_digits():
     assert [span.layers for span in find_secrets("example.org/x/" + wrapped("base64"))] == ["base64"]
 
 
+def test_utf16_is_read_in_either_byte_order_after_its_mark():
+    for encoding in ("utf-16-le", "utf-16-be"):
+        text = base64.b64encode(f"\ufeff{SECRET.decode()}".encode(encoding)).decode()
+        assert [(span.end, span.layers) for span in find_secrets(text)] == [(len(text), "base64>utf16")]
+
+
+def test_a_form_field_may_write_its_spaces_as_plus_signs():
+    text = "body=" + quote_plus('{"token": "hunter2hunter2"}')
+    assert [text[span.start : span.end] for span in find_secrets(text)] == ["token%22%3A+%22hunter2hunter2"]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+def test_a_secret_may_span_several_compressed_members(compress):
+    members = prose(300, 0).encode(), b"", SECRET[:6], SECRET[6:]
+    text = base64.b64encode(b"".join(map(compress, members))).decode()
+    assert [span[:3] for span in find_secrets(text)].count(("assign", 0, len(text))) == 1
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, lzma.compress])
+def test_a_damaged_ending_hides_nothing_before_it(compress):
+    # Deliberately corrupted data, made up for the test.
+    packed = compress(prose(300, 0).encode() + SECRET)
+    for damaged in (packed[:-4], packed[:-4] + b"oops"):
+        assert [span.kind for span in find_secrets(base64.b64encode(damaged).decode())] == ["assign"]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zstandard.compress])
+def test_the_members_of_a_bomb_share_one_limit(compress):
+    # Deliberately hostile data, made up for the test.
+    bomb = base64.b64encode(compress(bytes(layers.MAX_INFLATED_BYTES // 2)) * 50).decode()
+    assert [span[:3] for span in find_secrets(bomb)] == [("opaque", 0, len(bomb))]
+
+
 def test_a_decoder_that_runs_in_circles_ends(monkeypatch):
     def reverse(layer):
         yield layers.Layer(
