@@ -39,11 +39,17 @@ FRAGMENT_WINDOWS = 4 * MAX_RUN
 # Small shards are sorted together, up to about this many bytes.
 SORTED_AT_ONCE = 1 << 18
 
-# Documents are ordered by id, with null last. Different texts under one id are ordered by a hash.
+# Documents are ordered by id, with null last. Different texts under one id are told apart and ordered by a hash, which
+# has 64 bits because much of a corpus may share a null or placeholder id.
 _DOCUMENT = ["doc", "variant"]
 _BYTES = "coalesce(CAST(CAST(text AS STRING) AS BINARY), X'')"
-_AS_FRAGMENT = (f"coalesce(BIGINT(doc_id), {2**63 - 1}L) AS doc", f"hash({_BYTES}) AS variant", f"{_BYTES} AS bytes")
-_RUN = "doc long, variant int, start int, end int"
+_AS_FRAGMENT = (
+    f"coalesce(BIGINT(doc_id), {2**63 - 1}L) AS doc",
+    f"xxhash64({_BYTES}) AS variant",
+    f"{_BYTES} AS bytes",
+)
+_PLACE = "doc long, variant long, start int"
+_RUN = f"{_PLACE}, end int"
 
 
 @dataclass(frozen=True)
@@ -77,9 +83,7 @@ def _marks(fragments: DataFrame, windows: Windows, layer: int) -> DataFrame:
     """Runs of windows by ``layer``. Applied in order, an even layer marks windows as repeats and an odd one clears."""
     candidates = staged(_candidates(fragments, windows))
     wanted = _attach(fragments, candidates, [*_DOCUMENT, "start"], "inner")
-    pieces = map_rows(
-        wanted, partial(_pieces, windows), "shard long, doc long, variant int, start int, bytes binary"
-    )
+    pieces = map_rows(wanted, partial(_pieces, windows), f"shard long, {_PLACE}, bytes binary")
     earliest = pieces.groupBy("shard", "bytes").agg(*columns("min(struct(doc, variant, start)) AS at"))
     distinct = staged(earliest.select("shard", "at.*", "bytes"))
     marks = candidates.selectExpr(*_DOCUMENT, "inline(runs)").selectExpr(

@@ -73,3 +73,10 @@ def test_the_job_reports_what_goes_and_a_digest_of_the_rest(spark, small_data_di
         for text, (kept, runs) in zip(contents, brute_force.without_repeats(contents, 100), strict=True)
     ]
     assert [tuple(row.values())[1:] for row in by_id(queries.repeated_substrings(spark, small_data_dir))] == expected
+
+
+def test_texts_under_one_id_stay_apart_although_a_short_hash_confuses_them(spark):
+    first, second, third = (hashlib.sha512(str(number).encode()).hexdigest() for number in (122910, 122911, 141782))
+    docs = documents(spark, [first + second, third + third], [None, None])
+    assert len(set(docs.selectExpr("hash(text)").collect())) == 1
+    assert {row.kept.decode() for row in remove_repeats(docs).collect()} == {first + second, third}
