@@ -40,7 +40,7 @@ _SPELLED_OUT = {"token_entropy": (3.0, 13.0), "collision_entropy": (2.0, 10.0)}
 DEFAULT_BANDS = {
     "latin": Bands((1.5, 6.0), (0.0, 0.15)),
     "vi/latin": Bands((1.0, 4.0), (0.0, 0.4)),
-    "cyrillic": Bands((1.3, 5.0), (0.0, 0.2)),
+    "cyrillic": Bands((1.0, 5.0), (0.0, 0.2)),
     "greek": Bands((0.7, 4.0), (0.0, 0.4), **_SPELLED_OUT),
     "hebrew": Bands((0.7, 4.0), (0.0, 0.4), **_SPELLED_OUT),
     "arabic": Bands((0.7, 4.0), (0.0, 0.4), **_SPELLED_OUT),

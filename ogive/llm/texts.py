@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 MAX_CACHED_WORDS = 1 << 18
+# In scripts without spaces a "word" is a whole paragraph, which will not come again and must not fill the cache.
+MAX_CACHED_WORD_BYTES = 64
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -152,7 +154,7 @@ class Runs:
 
 
 class WordCache:
-    """Remembers the token ids of up to :data:`MAX_CACHED_WORDS` words, so that a task encodes most words once.
+    """Remembers the token ids of up to :data:`MAX_CACHED_WORDS` short words, so that a task encodes most words once.
 
     ``encode`` gets the words that are new, in sorted order.
     """
@@ -171,7 +173,13 @@ class WordCache:
         unseen = unseen[pc.sort_indices(distinct.take(unseen)).to_numpy()]
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new = distinct.take(unseen)
-        ids = pa.concat_arrays([self._ids, self._encode(new.cast(pa.large_string()).to_pylist())])
-        self._words, self._ids = pa.concat_arrays([self._words, new])[:MAX_CACHED_WORDS], ids[:MAX_CACHED_WORDS]
-        by_word = ids.take(places[codes])
+        new_ids = self._encode(new.cast(pa.large_string()).to_pylist())
+        by_word = pa.concat_arrays([self._ids, new_ids]).take(places[codes])
+        self._remember(new, new_ids)
         return pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        if room := MAX_CACHED_WORDS - len(self._words):
+            short = np.flatnonzero(pc.binary_length(words).to_numpy() <= MAX_CACHED_WORD_BYTES)[:room]
+            self._words = pa.concat_arrays([self._words, words.take(short)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(short)])

@@ -2,17 +2,19 @@ import base64
 import math
 import random
 from collections import Counter
+from dataclasses import asdict
 
 import pyarrow as pa
 import pytest
 import sentencepiece
 
 from ogive.llm import queries, texts
-from ogive.llm.fertility import FertilityMeter, main_scripts
-from ogive.llm.quality_rules import Bands, apply_rules, fit_bands, measure_quality
+from ogive.llm.fertility import MEASURES, FertilityMeter, main_scripts
+from ogive.llm.quality_rules import DEFAULT_BANDS, Bands, apply_rules, fit_bands, measure_quality
 from ogive.llm.texts import Texts
 from ogive.llm.vocabularies import fertility_files
 from tests.llm import brute_force
+from tests.llm.stories import STORIES
 from tests.llm.support import ODD_TEXTS, WORD, by_id, column, documents, prose
 
 ENGLISH = """The harbour was quiet when the first boats came back, and the people who had waited on the pier since dawn
@@ -49,6 +51,19 @@ def test_fertility_is_that_of_the_tokenizer(monkeypatch, cached_words):
         assert meter(Texts(pa.array(["", text]))).T.tolist() == [[0] * 4, pytest.approx(expected)]
 
 
+def test_the_cache_does_not_hoard_texts_without_spaces():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return texts.id_lists([[len(word)] for word in words])
+
+    cache, words = texts.WordCache(encode), Texts(pa.array(["梦" * 500 + " a", "𓀀𓀁 a"])).words
+    for _ in range(2):
+        assert cache.tokens(words.distinct, words.codes, words.offsets).to_pylist() == [[500, 1], [2, 1]]
+    assert Counter(asked) == {"梦" * 500: 2, "a": 1, "𓀀𓀁": 1}
+
+
 def test_words_are_encoded_alike_whatever_their_neighbours():
     vocabulary, words = fertility_files()[1].vocabulary(), ["it's", "a ", " b", "12%", "梦😀", "<|endoftext|>"]
     assert vocabulary.encode(words).to_pylist() == [vocabulary.encode([word])[0].as_py() for word in words]
@@ -71,6 +86,15 @@ def test_bands_keep_prose_and_name_what_is_wrong_with_junk(spark):
     assert reasons == [None, None, "token_entropy", "chars_per_token", "fallback_share", "repetitive", "too_short"]
 
 
+@pytest.mark.parametrize("key", STORIES)
+def test_prose_in_every_script_lies_within_its_bands(key):
+    story, script = Texts(pa.array([STORIES[key]])), key.split("/")[1]
+    bands = asdict(DEFAULT_BANDS.get(key, DEFAULT_BANDS[script]))
+    assert main_scripts(story) == [script]
+    for name, (value,) in zip(MEASURES, FertilityMeter(fertility_files())(story), strict=True):
+        assert bands[name][0] <= value <= bands[name][1], name
+
+
 def test_a_languages_own_bands_come_before_its_scripts(spark):
     docs = documents(spark, [ENGLISH] * 3, lang=["en", "de", None])
     bands = {"de/latin": Bands(chars_per_token=(1, 2), fallback_share=(0, 1))}
