@@ -8,6 +8,7 @@ shard shuffles its own rows. All randomness is a hash of the seed and the row, s
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from ogive.functions.sql import columns, constant, first_match, literal
 from ogive.llm.rows import row_key, select_documents
 from ogive.llm.splitting_tree import assign_blocks
-from ogive.session import checkpoint, checkpoint_measuring, task_rows
+from ogive.session import checkpoint, checkpoint_measuring, shuffle_width, task_rows
 from ogive.validation import require
 
 # A source is numbered in about as many ranges as each has rows, but in no range of fewer rows than this.
 MIN_RANGE_ROWS = 256
 # Where the sources are too many to broadcast, each joins its documents in this many parts.
 SALTS = 64
+# Rows that agree in id, source and text are handled in parts of this many, so that no task has them all.
+REPEATS_PER_PART = 1024
 
 _WORDS = r"BIGINT(coalesce(regexp_count(CAST(text AS STRING), r'[^\x20\x09-\x0D]+'), 0))"
 _CONTENTS = ("source", "text")
+# Spark numbers rows by their partition, followed by this many bits for their place in it.
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     its target by at most half a document. A null source is a source of its own. Null and empty texts have size 0 and
     are never taken. Repeated rows count as often as they occur.
     """
-    return _plan(docs, mixture).select("doc_id", "source", "size", "source_size", "target", "shards")
+    rows, _ = _sized_rows(docs)
+    return _plan(rows, mixture).select("doc_id", "source", "size", "source_size", "target", "shards")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -76,37 +82,72 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Every partition holds whole shards, one after another, each in its shuffled order.
     """
-    taken = _plan(docs, mixture).groupBy("row_key")
-    copies = taken.agg(*columns("sort_array(flatten(collect_list(shards))) AS shards", "count(*) AS rows"))
-    chosen = select_documents(docs, _CONTENTS, copies.where("size(shards) > 0"), "rows")
+    rows, most_repeats = _sized_rows(docs)
+    taken = _plan(rows, mixture).groupBy("row_key", "repeats", *columns(f"repeat DIV {REPEATS_PER_PART} AS part"))
+    copies = taken.agg(*columns("sort_array(flatten(collect_list(shards))) AS shards"))
+    chosen = select_documents(docs, _CONTENTS, copies.where("size(shards) > 0"), "repeats")
+    if most_repeats > REPEATS_PER_PART:
+        chosen = _spread_parts(chosen)
     placed = chosen.selectExpr("document", "row_key", "posexplode(shards) AS (copy, shard)").repartition("shard")
-    return placed.sortWithinPartitions("shard", F.xxhash64(F.lit(mixture.seed), "row_key", "copy")).select("document.*")
+    lot = F.xxhash64(F.lit(mixture.seed), "row_key", "part", "copy")
+    return placed.sortWithinPartitions("shard", lot).select("document.*")
 
 
 def source_targets(totals: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``source_rank`` and ``target`` to one row of ``source`` and ``source_size`` per source, by water-filling.
 
-    Suppose the first sources in order of cap per weight are full, and the rest share what is left by weight. That never
-    overstates the words per weight, and is exact for the right number of full sources. The largest is thus the level.
+    The sources stay partitioned, so there may be as many as a crawl has hosts.
     """
-    by_cap = "ORDER BY try_divide(cap, weight) NULLS FIRST, source_rank ROWS BETWEEN"
-    before = f"coalesce(sum(cap) OVER ({by_cap} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    weight_left = "sum(weight) OVER (ORDER BY try_divide(cap, weight) DESC NULLS LAST, source_rank DESC)"
-    level = f"try_divide({literal(float(mixture.budget))} * sum(source_size) OVER () - {before}, {weight_left})"
-    return (
-        totals.selectExpr("*", "row_number() OVER (ORDER BY source NULLS LAST) - 1L AS source_rank")
-        .selectExpr("*", f"{mixture.weight} AS weight")
-        .selectExpr("*", f"IF(weight > 0, {mixture.max_epochs} * source_size, 0) AS cap")
-        .selectExpr("*", f"{level} AS level")
-        .selectExpr(*totals.columns, "source_rank", "least(cap, weight * max(level) OVER ()) AS target")
-    )
+    weighted = _ranked(totals).selectExpr("*", f"{mixture.weight} AS weight")
+    sources = weighted.selectExpr("*", f"IF(weight > 0, {mixture.max_epochs} * source_size, 0) AS cap")
+    level = literal(_water_level(sources, mixture.budget))
+    return sources.selectExpr(*totals.columns, "source_rank", f"least(cap, weight * {level}) AS target")
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
+    """Number the sources from 0: each sorted partition counts its own, and the earlier partitions' are added."""
+    ordered = totals.orderBy(F.asc_nulls_last("source")).selectExpr("*", "monotonically_increasing_id() AS source_rank")
+    ordered, partition = checkpoint(ordered), f"INT(shiftright(source_rank, {_PLACE_BITS}))"
+    sizes = dict(ordered.groupBy(*columns(partition)).count().collect())
+    before = constant([0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))], "array<bigint>")
+    return ordered.withColumn("source_rank", F.expr(f"{before}[{partition}] + source_rank % {1 << _PLACE_BITS}"))
+
 
+def _water_level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight at which the sources, each stopping at its cap, give the budget or all they have.
 
-def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    Each pass shares what the full sources leave among the others. That is Newton's method, so few passes are needed.
+    """
+    level = 0.0
+    while True:
+        full = f"cap <= weight * {literal(level)}"
+        left = f"{literal(float(budget))} * sum(source_size) - sum(IF({full}, cap, 0))"
+        (raised,) = sources.selectExpr(f"try_divide({left}, sum(IF({full}, 0, weight)))").first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _sized_rows(docs: DataFrame) -> tuple[DataFrame, int]:
+    """A narrow row for each document, and the most ``repeats`` of any. ``repeat`` numbers the rows that are alike."""
     sized = docs.selectExpr(
         "doc_id", "STRING(source) AS source", f"{_WORDS} AS size", f"{row_key(*_CONTENTS)} AS row_key"
     )
-    sized = checkpoint(sized)
+    counted = sized.groupBy(*sized.columns).agg(*columns("count(*) AS repeats"))
+    counted, most = checkpoint_measuring(counted, "coalesce(max(repeats), 0)")
+    parts = counted.selectExpr("*", f"explode(sequence(0L, repeats - 1, {REPEATS_PER_PART}L)) AS part")
+    if most > REPEATS_PER_PART:
+        parts = _spread_parts(parts)
+    numbers = f"explode(sequence(part, least(part + {REPEATS_PER_PART}, repeats) - 1)) AS repeat"
+    return parts.selectExpr(*counted.columns, numbers), most
+
+
+def _spread_parts(parts: DataFrame) -> DataFrame:
+    """Deal out parts before they are expanded. They look small, so Spark must not choose the number of tasks."""
+    return parts.repartition(shuffle_width(parts.sparkSession), "row_key", "part")
+
+
+def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
     totals = sized.groupBy("source").agg(*columns("sum(size) AS source_size", "count(*) AS source_rows"))
     sources, count, words = checkpoint_measuring(
         source_targets(totals, mixture), "count(*)", "coalesce(sum(target), 0)"
@@ -130,7 +171,7 @@ def _with_sources(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
     if count <= task_rows(rows.sparkSession):
         return rows.join(F.broadcast(sources), F.expr("source <=> name")).drop("name")
     salted = sources.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS salt")
-    same_part = F.expr(f"source <=> name AND pmod(xxhash64(row_key), {SALTS}) = salt")
+    same_part = F.expr(f"source <=> name AND pmod(xxhash64(row_key, repeat), {SALTS}) = salt")
     return rows.join(salted, same_part).drop("name", "salt")
 
 
@@ -142,8 +183,8 @@ def _number_draws(rows: DataFrame, seed: int) -> DataFrame:
     ranges = f"ceil(least(sqrt(source_rows), source_rows / {MIN_RANGE_ROWS}))"
     rows = rows.selectExpr(
         "*",
-        f"xxhash64({seed}L, row_key) AS lot",
-        f"pmod(xxhash64(row_key, {seed}L), {ranges}) AS range",
+        f"xxhash64({seed}L, row_key, repeat) AS lot",
+        f"pmod(xxhash64(row_key, repeat, {seed}L), {ranges}) AS range",
         "floor(target / greatest(source_size, 1)) AS epochs",
     )
     earlier = "PARTITION BY source_rank ORDER BY range"
@@ -169,7 +210,7 @@ def _number_draws(rows: DataFrame, seed: int) -> DataFrame:
         .selectExpr(
             "*",
             "target - epochs * source_size - words_before AS wanted",
-            "row_number() OVER (PARTITION BY source_rank, range ORDER BY lot, row_key) AS place",
+            "row_number() OVER (PARTITION BY source_rank, range ORDER BY lot, row_key, repeat) AS place",
         )
         .selectExpr(
             "*", f"{running('size')} <= wanted AS fits", f"texts_before + {running('INT(size > 0)')} - 1 AS position"
@@ -177,7 +218,7 @@ def _number_draws(rows: DataFrame, seed: int) -> DataFrame:
         .selectExpr("*", f"size > 0 AND (fits OR {closes_gap}) AS again")
         .selectExpr("*", f"epochs * texts + texts_before + {running('INT(again)')} - 1 AS last_draw")
         .selectExpr(
-            *("doc_id", "source", "size", "row_key", "source_size", "target", "source_rank", "place"),
+            *("doc_id", "source", "size", "row_key", "repeat", "repeats", "source_size", "target", "source_rank"),
             f"concat({whole_epochs}, array_repeat(last_draw, INT(again))) AS draws",
         )
     )

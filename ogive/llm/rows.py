@@ -19,9 +19,10 @@ def select_documents(docs: DataFrame, contents: Sequence[str], decisions: DataFr
     """Each of the narrow ``decisions`` with the ``document`` that its ``row_key`` names, as a struct of all columns.
 
     The column ``multiplicity`` says how many rows have that key. If any key has several, one row stands for them.
-    Decisions that are counted to be few are broadcast, which spares the texts a shuffle.
+    A decision may grow with its rows, so only decisions about few rows are broadcast, which spares the texts a shuffle.
     """
-    stored, count, most = checkpoint_measuring(decisions, "count(*)", f"coalesce(max({quoted(multiplicity)}), 0)")
+    measures = (f"coalesce({total}({quoted(multiplicity)}), 0)" for total in ("sum", "max"))
+    stored, count, most = checkpoint_measuring(decisions, *measures)
     keyed = docs.selectExpr(f"{row_key(*contents)} AS row_key", "struct(*) AS document")
     if most > 1:
         keyed = keyed.dropDuplicates(["row_key"])

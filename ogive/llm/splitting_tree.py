@@ -91,9 +91,8 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
         intervals = f"zip_with(intervals, counts, (own, drawn) -> struct(own.source_rank, {first}, {count}))"
         return f"named_struct('low', {low}, 'high', {high}, 'intervals', CAST({intervals} AS {_INTERVALS}))"
 
-    left, right = child("low", "middle", "own.first", "drawn"), child(
-        "middle", "high", "own.first + drawn", "own.count - drawn"
-    )
+    left = child("low", "middle", "own.first", "drawn")
+    right = child("middle", "high", "own.first + drawn", "own.count - drawn")
     both = _let("counts", counts, f"array({left}, {right})")
     halved = nodes.selectExpr("*", "(low + high) DIV 2 AS middle")
     return halved.selectExpr("tree", "quotas", f"inline({both})").where("low < high")

@@ -75,6 +75,25 @@ def test_the_mix_is_the_plan_in_shuffled_order_whatever_the_partitioning(spark):
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_sources_in_many_partitions_are_ranked_and_filled_as_one_list(spark):
+    session, sizes = spark.newSession(), (np.random.default_rng(1).pareto(1, 500) * 100).astype(int).tolist()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*(f"s{i:03d}" for i in range(499)), None]
+    totals = session.createDataFrame(zip(range(500), names, sizes), "place int, source string, source_size long")
+    targets = source_targets(totals.repartition(3), Mixture((3, 1, 2), 1.5))
+    assert column(targets, "source_rank") == list(range(500))
+    assert column(targets, "target") == pytest.approx(brute_force.water_filled(sizes, ([3, 1, 2] * 167)[:500], 1.5, 2))
+
+
+def test_a_row_repeated_very_often_is_mixed_in_parts(either, monkeypatch):
+    monkeypatch.setattr("ogive.llm.mixing.REPEATS_PER_PART", 64)
+    ids = [None] * 1000 + list(range(1000))
+    docs = documents(either, ["same words"] * 1000 + ["other words"] * 1000, ids, source=["a"] * 2000)
+    mixed = Counter(row.doc_id for row in mix_sources(docs, Mixture((1,), budget=1.5, min_shards=4)).collect())
+    assert mixed.total() == 3000 and mixed.pop(None) == pytest.approx(1500, abs=60)
+    assert len(mixed) == 1000 and set(mixed.values()) == {1, 2}
+
+
 def test_the_job_comes_near_every_target(spark, small_data_dir, corpus):
     rows = queries.source_mixture(spark, small_data_dir).toArrow().sort_by("doc_id").to_pandas()
     assert rows["size"].tolist() == [len(WORD.findall(document["text"])) for document in corpus]
