@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MERGE_FAN_IN = 64
+# Squared deviations below this share of the squares that they were taken from have lost digits.
+FRAGILE_SPREAD = 1e-4
 
 _PARTIAL_SCHEMA = "part long, summaries binary"
 
@@ -31,6 +34,18 @@ class Moments:
         return Moments(self.count, self.mean[positions], self.scatter[np.ix_(positions, positions)])
 
 
+class PairMoments(NamedTuple):
+    """Square matrices whose entry ``[i, j]`` is taken over the rows that have both column ``i`` and column ``j``.
+
+    They hold the number of such rows, the mean and the squared deviations of column ``i``, and the centred product.
+    """
+
+    rows: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    product: np.ndarray
+
+
 def add_parts(left: tuple, right: tuple) -> tuple:
     """Merge two summaries that consist of sums."""
     return tuple(a + b for a, b in zip(left, right, strict=True))
@@ -84,6 +99,12 @@ def point_moments(df: DataFrame, point: str) -> Moments:
     return batch_moments(df.selectExpr(f"{point} AS point"), lambda batch: [(as_matrix(batch[0]), None)])[0]
 
 
+def pair_moments(df: DataFrame) -> PairMoments:
+    """The moments of all pairs of numeric columns, in one pass. Values that are not finite count as missing."""
+    found = reduce_batches(df, lambda batch: [_pair_moments(batch)], _merge_pair_moments)
+    return PairMoments(*(found[0] if found else np.zeros((4, len(df.columns), len(df.columns)))))
+
+
 def as_numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A numeric column as doubles, with NaN for null."""
     return column.to_numpy(zero_copy_only=False).astype(float, copy=False)
@@ -123,3 +144,31 @@ def _merge_moments(left: tuple, right: tuple) -> tuple:
     gap = right_mean - left_mean
     between = np.outer(gap, gap) * (left_count * right_count / count)
     return count, left_mean + gap * (right_count / count), left_scatter + right_scatter + between
+
+
+def _pair_moments(batch: pa.RecordBatch) -> tuple:
+    """Four matrix products serve all pairs. A pair whose own rows lie far from the origin is measured again alone."""
+    values = np.column_stack([as_numbers(column) for column in batch.columns])
+    present = np.isfinite(values)
+    values = np.where(present, values, 0)
+    origin = values[present.argmax(axis=0), np.arange(batch.num_columns)]
+    shifted, flags = (values - origin) * present, present.astype(float)
+    rows, sums, squares = flags.T @ flags, shifted.T @ flags, (shifted**2).T @ flags
+    offset = sums / np.maximum(rows, 1)
+    mean = np.where(rows > 0, origin[:, None] + offset, 0)
+    spread, product = squares - offset * sums, shifted.T @ shifted - offset * sums.T
+
+    fragile = spread < FRAGILE_SPREAD * squares
+    for i, j in np.argwhere(np.triu(fragile | fragile.T)):
+        _, means, scatter = _moments(values[:, [i, j]][present[:, i] & present[:, j]], None)
+        both_ways = [i, j], [j, i]
+        mean[both_ways], spread[both_ways], product[both_ways] = means, np.diag(scatter), scatter[0, 1]
+    return rows, mean, spread, product
+
+
+def _merge_pair_moments(left: tuple, right: tuple) -> tuple:
+    left, right = PairMoments(*left), PairMoments(*right)
+    rows, gap = left.rows + right.rows, right.mean - left.mean
+    step = gap * (right.rows / np.maximum(rows, 1))
+    spread = left.spread + right.spread + left.rows * step * gap
+    return rows, left.mean + step, spread, left.product + right.product + left.rows * step * gap.T

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from ogive.functions.parsing import coerce_number
 from ogive.functions.sql import array, columns, constant, literal, rows_of
+from ogive.operators.batches import pair_moments
 from ogive.operators.joins import lookup_each
 from ogive.operators.ordering import range_index, running_totals
 from ogive.session import checkpoint, checkpoint_measuring, concurrently, task_rows
@@ -25,6 +26,8 @@ from ogive.validation import require, require_columns
 
 HIGH_CORRELATION = 0.8
 
+_PAIR_SCHEMA = "variable_1 string, variable_2 string, complete_rows bigint, correlation double"
+
 
 def correlation_pairs(df: DataFrame, names: Sequence[str], method: str = "pearson") -> DataFrame:
     """The pairwise correlations by the named method."""
@@ -50,23 +53,18 @@ def as_square(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def pearson(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson correlations, with the least-squares line of the second variable on the first."""
-    moments = (
-        _pair_values(df, names)
-        .groupBy("pair")
-        .agg(
-            *columns("count(*) AS complete_rows", "avg(x) AS x", "avg(y) AS y"),
-            *columns("var_pop(x) AS xx", "var_pop(y) AS yy", "covar_pop(x, y) AS xy"),
-            *columns("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
-        )
-    )
-    return moments.where("both_vary").selectExpr(
-        *_pair_names(names),
-        "complete_rows",
-        "greatest(-1, least(1, xy / sqrt(xx) / sqrt(yy))) AS correlation",
-        "IF(complete_rows >= 3, xy / xx, NULL) AS slope",
-        "IF(complete_rows >= 3, y - xy / xx * x, NULL) AS intercept",
-    )
+    """Pearson correlations, with the least-squares line of the second variable on the first.
+
+    All pairs share one scan, which makes no row per pair and shuffles nothing. Infinite values count as missing.
+    """
+    values = df.selectExpr(*(f"{value} AS x{i}" for i, value in enumerate(_values(df, names))))
+    counts, mean, spread, product = pair_moments(values)
+    rows = []
+    for i, j in np.argwhere(np.triu((spread > 0) & (spread.T > 0), 1)):
+        correlation = np.clip(product[i, j] / math.sqrt(spread[i, j]) / math.sqrt(spread[j, i]), -1, 1)
+        slope = product[i, j] / spread[i, j] if counts[i, j] >= 3 else math.nan
+        rows.append((names[i], names[j], int(counts[i, j]), correlation, slope, mean[j, i] - slope * mean[i, j]))
+    return small_table(df.sparkSession, rows, f"{_PAIR_SCHEMA}, slope double, intercept double")
 
 
 def spearman(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -116,8 +114,7 @@ def kendall(df: DataFrame, names: Sequence[str]) -> DataFrame:
         if total > max(tied_in_x, tied_in_y):
             surplus = total - tied_in_x - tied_in_y + tied_in_both - 2 * discordant[pair]
             rows.append((*pairs[pair], int(count), surplus / math.sqrt((total - tied_in_x) * (total - tied_in_y))))
-    schema = "variable_1 string, variable_2 string, complete_rows bigint, correlation double"
-    return small_table(df.sparkSession, rows, schema)
+    return small_table(df.sparkSession, rows, _PAIR_SCHEMA)
 
 
 def _discordant_rows(points: DataFrame, size: int) -> Counter:

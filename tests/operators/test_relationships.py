@@ -28,6 +28,24 @@ def test_correlations_use_each_pairs_own_rows(either, method):
         assert_close(row[:2], [len(both), BY_BRUTE_FORCE[method](both[first], both[second])])
 
 
+def test_pearson_keeps_its_digits_when_a_pairs_rows_lie_far_from_the_others(spark):
+    random = np.random.default_rng(3)
+    far, noise = np.arange(400) % 4 == 3, random.normal(size=(2, 400))
+    rows = pd.DataFrame({"x": noise[0] + 1e8 * far, "y": np.where(far, noise.sum(axis=0), NAN)})
+    rows["level"] = np.where(far, 0.1, noise[1])
+    found = fetch(correlation.pearson(frame(spark, dict(rows)), list(rows)), "variable_1", "variable_2")
+    assert found.index.tolist() == [("x", "level"), ("x", "y")]
+    x, y = rows.x[far] - 1e8, rows.y[far]
+    slope, intercept = np.polyfit(x, y, 1)
+    assert_close(found.loc["x", "y"], [100, x.corr(y), slope, intercept - 1e8 * slope], 1e-7)
+
+
+def test_pearson_of_too_few_rows_has_no_line_or_no_pair(spark):
+    table = frame(spark, x=[1.0, 2.0, np.inf], y=[5.0, 3.0, 4.0])
+    assert_close(fetch(correlation.pearson(table, ["x", "y"]), "variable_1", "variable_2").iloc[0], [2, -1, NAN, NAN])
+    assert correlation.pearson(table.limit(0), ["x", "y"]).isEmpty()
+
+
 def test_chi_square_corrects_two_by_two_tables_and_skips_single_levels(either):
     table = frame(either, a=list("xxxxxxyyyy"), b=list("pppppqqqqq"), one=["k"] * 10)
     tests = fetch(association.chi_square_tests(table, ["a", "b", "one"]), "variable_1", "variable_2")
