@@ -1,7 +1,7 @@
 """K-means with restarts, at the cost of a few passes over the table.
 
-Restarts run on the weighted micro-clusters, where they are nearly free. The best solution for every
-requested k is then refined by Lloyd steps over all rows, and all of those share their passes.
+One pass condenses the rows into weighted micro-clusters, on which restarts are nearly free. The best solution for
+every requested k is then refined by Lloyd steps over all rows, and all of those share their passes.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ogive.functions.sql import MAX_INLINE_TERMS, array, constant, distance, quoted
 from ogive.operators.batches import as_matrix, map_points, reduce_batches
-from ogive.operators.clustering.micro import Sketch, sketch, squared_distances, with_micro_cluster
+from ogive.operators.clustering.micro import sketch, squared_distances
 from ogive.operators.encoding import feature_space
 from ogive.operators.sampling import DEFAULT_SEED
 from ogive.session import cached
@@ -37,7 +37,7 @@ def kmeans(
     require_new_columns(df, ["cluster", "distance"])
     point, rows = feature_space(df, features, scale)
     require(1 <= k <= rows, f"Cannot make {k} clusters of {rows} rows.")
-    ((centres, _),) = _fit(df, point, len(features), [k], LABEL_TOLERANCE, seed, key)
+    ((centres, _),) = _fit(df, point, [k], LABEL_TOLERANCE, seed)
     require(len(centres) == k, f"Cannot make {k} clusters of {len(centres)} distinct points.")
     assigned = df.selectExpr("*", f"{point} AS _point").withColumn("_nearest", _nearest_centre(centres))
     clusters = sketch(assigned, "_point", len(features), ["_nearest"], key)
@@ -50,19 +50,14 @@ def kmeans(
 
 
 def elbow(
-    df: DataFrame,
-    features: Sequence[str],
-    max_k: int = 10,
-    scale: bool = True,
-    seed: int = DEFAULT_SEED,
-    key: str = ROW_ID,
+    df: DataFrame, features: Sequence[str], max_k: int = 10, scale: bool = True, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The inertia over all rows for each k from 1 to ``max_k``, or to the number of rows."""
     require(max_k >= 1, "Ask for at least one cluster.")
     point, rows = feature_space(df, features, scale)
     ks = range(1, min(max_k, rows) + 1)
     # A solution with fewer centres is also one with more, so inertia need never rise.
-    inertias = np.minimum.accumulate([fit[1] for fit in _fit(df, point, len(features), ks, ELBOW_TOLERANCE, seed, key)])
+    inertias = np.minimum.accumulate([fit[1] for fit in _fit(df, point, ks, ELBOW_TOLERANCE, seed)])
     table = [(k, rows, inertia) for k, inertia in zip(ks, inertias, strict=True)]
     return small_table(df.sparkSession, table, "k int, row_count bigint, inertia double")
 
@@ -75,17 +70,19 @@ def _nearest_centre(centres: np.ndarray) -> Column:
     return F.expr(f"array_min({array(f'struct({gap} AS gap, {i} AS place)' for i, gap in enumerate(gaps))}).place")
 
 
-def _fit(
-    df: DataFrame, point: str, dimensions: int, ks: Sequence[int], tolerance: float, seed: int, key: str
-) -> list[tuple[np.ndarray, float]]:
+def _fit(df: DataFrame, point: str, ks: Sequence[int], tolerance: float, seed: int) -> list[tuple[np.ndarray, float]]:
     """For each k, the centres and the sum of all rows' squared distances to the nearest of them."""
-    with cached(df.selectExpr(f"{point} AS point", f"{quoted(key)} AS id")) as points:
-        micro = with_micro_cluster(points, "point", seed, MICRO_CLUSTERS_PER_CLUSTER * max(*ks, 4))
-        summary = sketch(micro, "point", dimensions, ["_micro"], "id")
-        moving = {k: _best_restart(summary, k, np.random.default_rng([seed, k])) for k in ks}
+    condense = partial(_condense, MICRO_CLUSTERS_PER_CLUSTER * max(*ks, 4), seed)
+    with cached(df.selectExpr(f"{point} AS point")) as points:
+        (micro,) = reduce_batches(
+            points,
+            lambda batch: [condense(as_matrix(batch[0]), np.ones(batch.num_rows))],
+            lambda left, right: condense(*map(np.concatenate, zip(left, right, strict=True))),
+        )
+        moving = {k: _best_restart(*micro, k, np.random.default_rng([seed, k])) for k in ks}
         fits = {}
         for _ in range(MAX_STEPS):
-            totals = reduce_batches(points.select("point"), partial(_assign_batch, list(moving.values())))
+            totals = reduce_batches(points, partial(_assign_batch, list(moving.values())))
             for (k, centres), (sizes, sums, inertia) in zip(list(moving.items()), totals, strict=True):
                 if sizes.all() or k not in fits:
                     fits[k] = centres, float(inertia)
@@ -98,9 +95,27 @@ def _fit(
     return [fits[k] for k in ks]
 
 
-def _best_restart(summary: Sketch, k: int, random: np.random.Generator) -> np.ndarray:
-    points = summary.centres
-    weights = summary.sizes
+def _condense(count: int, seed: int, points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of at most ``count`` micro-clusters, which can be joined with others and condensed again.
+
+    Their seeds are drawn by squared distance (Ackermann and others 2012), so outliers keep micro-clusters of their own.
+    """
+    random, seeds, odds = np.random.default_rng(seed), [], weights
+    axes, owner, gaps = np.ascontiguousarray(points.T), np.zeros(len(points), int), np.full(len(points), np.inf)
+    while len(seeds) < count and odds.any():
+        chosen = random.choice(points, p=odds / odds.sum())
+        own = ((axes - chosen[:, None]) ** 2).sum(axis=0)
+        owner[own < gaps] = len(seeds)
+        seeds.append(chosen)
+        gaps = np.minimum(gaps, own)
+        odds = weights * gaps
+    # Measuring from the seeds keeps the mean of equal points equal to them.
+    seeds, sizes = np.array(seeds), np.bincount(owner, weights)
+    shifts = np.column_stack([np.bincount(owner, weights * axis) for axis in axes - seeds[owner].T])
+    return seeds + shifts / sizes[:, None], sizes
+
+
+def _best_restart(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     attempts = []
     if k >= len(points):
         return points

@@ -48,6 +48,13 @@ def test_hierarchies_of_few_rows_are_exact(spark):
         assert rows[linkage].tolist() == brute_force.hierarchy(cloud, 4, linkage).tolist()
 
 
+def test_kmeans_finds_a_tiny_far_group_among_many_batches(spark):
+    session, sizes = spark.newSession(), [3000, 2000, 3]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    cloud = np.repeat([[0, 0], [12, 0], [0, 300]], sizes, axis=0) + np.random.default_rng(2).normal(size=(5003, 2))
+    assert np.bincount(fetch(kmeans.kmeans(*cloud_frame(session, cloud), 3)).cluster).tolist() == sizes
+
+
 def test_kmeans_repeats(spark, ring_and_blob):
     first, second = (fetch(kmeans.kmeans(*cloud_frame(spark, ring_and_blob), 5)) for _ in range(2))
     assert first.cluster.equals(second.cluster)
