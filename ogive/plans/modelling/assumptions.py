@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ogive.functions.sql import columns, where_computed
+from ogive.functions.sql import columns, quoted
 from ogive.models import diagnostics
 from ogive.models.diagnostics import InfluenceLimit
 from ogive.models.evaluation import hold_out
@@ -16,7 +16,7 @@ from ogive.operators.cleaning import complete_cases
 from ogive.operators.profiling import variables
 from ogive.operators.sampling import with_split
 from ogive.plans.studies import CLAIMS, FIFTH, FIFTH_UP, POLICY_FEATURES, SPEND, SPEND_FEATURES
-from ogive.session import WIDE_PROJECTIONS, cached, concurrently, preferred_settings
+from ogive.session import WIDE_PROJECTIONS, cached, checkpoint, concurrently, preferred_settings
 from ogive.sources.outputs import Outputs
 from ogive.tables import ROW_ID, read_table
 
@@ -51,15 +51,19 @@ def ols_influence_diagnostics(spark: SparkSession, data_dir: str, output_dir: st
     with cached(train.select(SPEND.name, *SPEND_FEATURES)) as narrow:
         model, count = fit_statistical(narrow, SPEND, SPEND_FEATURES, "ols").model, narrow.count()
     measured = diagnostics.influence(train, model, count=count).drop("split")
+    # The measures are computed once for all three tables, and only influential rows carry their source values along.
+    values = ", ".join(map(quoted, variables(subscribers)))
+    packed = measured.selectExpr(f"* EXCEPT ({values})", f"IF(influential, struct({values}), NULL) AS source")
     with preferred_settings(spark, WIDE_PROJECTIONS):
-        measures, _ = outputs.write_all(
-            influence=measured.drop(*variables(subscribers)),
-            influential_rows=where_computed(measured, "influential").select(*subscribers.columns, *INFLUENCE_MEASURES),
-        )
-    measures = measures.select(ROW_ID, *INFLUENCE_MEASURES)
+        packed = checkpoint(packed)
+    measures = packed.select(ROW_ID, *INFLUENCE_MEASURES)
     ranked = measures.where("cooks_distance IS NOT NULL").orderBy(*columns("-cooks_distance", ROW_ID))
-    outputs.write("largest_cooks_distances", ranked.limit(10))
-    return measures
+    stored, *_ = outputs.write_all(
+        influence=packed.drop("source"),
+        influential_rows=packed.where("influential").select(ROW_ID, "source.*", *INFLUENCE_MEASURES),
+        largest_cooks_distances=ranked.limit(10),
+    )
+    return stored.select(*measures.columns)
 
 
 def influence_sensitivity(
