@@ -63,6 +63,11 @@ class Binning:
         indicator = len(self.edges) + np.cumsum(self.is_level & ~is_other) - 1
         return np.where(is_other, -1, np.where(self.is_level, indicator, self.feature))
 
+    @cached_property
+    def coarse_first(self) -> np.ndarray:
+        """The features in order of their number of bins."""
+        return np.argsort(np.diff(self.starts), kind="stable")
+
     def threshold(self, cut: int) -> float:
         """The value of a split's term above which rows go right."""
         feature = self.feature[cut]
@@ -76,6 +81,16 @@ class Binning:
             found.append(pc.index_in(labels, pa.array(category.levels, labels.type)).fill_null(len(category.levels)))
         return (np.array(found) + self.starts[:-1, None]).astype(np.min_scalar_type(self.starts[-1]))
 
+    def keys(self, bins: np.ndarray) -> np.ndarray:
+        """A row of bytes for each column of ``bins``. They sort by the features with the fewest bins first."""
+        return np.ascontiguousarray(bins[self.coarse_first].T, bins.dtype.newbyteorder(">")).view(np.uint8)
+
+    def from_keys(self, keys: bytes) -> np.ndarray:
+        """Undo :meth:`keys`."""
+        kind = np.min_scalar_type(self.starts[-1])
+        ordered = np.frombuffer(keys, kind.newbyteorder(">")).reshape(-1, len(self.coarse_first)).T
+        return np.ascontiguousarray(ordered[np.argsort(self.coarse_first)], kind)
+
     def goes_right(self, bins: np.ndarray, rows: np.ndarray | slice, cuts: np.ndarray | int) -> np.ndarray:
         """For some columns of ``bins``, whether each goes to the right at its split."""
         values = bins[self.feature[cuts], rows]

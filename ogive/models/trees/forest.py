@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from ogive.models.trees.binning import Binning
 from ogive.models.trees.blocks import Block, TrainingBlocks, grow_level, outputs_of
 from ogive.models.trees.growth import Rule, Sapling, mixed
+from ogive.models.trees.packing import SUBTREE_SCHEMA, narrow, pack, pack_tree, packed_rows, unpack, unpack_tree
 from ogive.models.trees.predictors import PartitionedForest, SingleTree, TreeEnsemble, rows_by_leaf
-from ogive.models.trees.tree import TREE_SCHEMA, Tree, from_rows, to_rows
+from ogive.models.trees.tree import Tree
 from ogive.operators.sampling import poisson_draws
 from ogive.session import checkpoint_measuring, shuffle_width, task_rows
 
@@ -99,24 +100,25 @@ class _Nursery:
         self, tops: Sequence[Tree], handed_out: Sequence[set[int]], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Each block's rows for each subtree, after the block's first id, which fixes the order of the parts."""
-        part = pa.struct({"tree": pa.int32(), "node": pa.int32(), "rows": pa.binary()})
-        for block in (pickle.loads(packed) for batch in batches for packed in batch["block"].to_pylist()):
-            first_id = block[self.sample][0][:1].tolist()
+        for block in (pickle.loads(packed.as_py()) for batch in batches for packed in batch["block"]):
+            first_id = block[self.sample][0][:1]
             for number, bins, statistics in self.rows(block, range(len(tops))):
+                carried = bins, narrow(statistics[:1]), statistics[1:]
                 parts = [
-                    (number, node, pickle.dumps((first_id, bins.take(own, axis=1), statistics.take(own, axis=1))))
+                    (number, node, pack(first_id, *(values.take(own, axis=1) for values in carried)))
                     for node, own in rows_by_leaf(tops[number].leaves(self.binning, bins))
                     if node in handed_out[number]
                 ]
-                yield pa.RecordBatch.from_struct_array(pa.array(parts, part))
+                yield packed_rows(parts, "tree", "node")
 
     def grow_subtree(self, saplings: Sequence[Sapling], group: pa.Table) -> pa.Table:
         """The subtree below one node, from all parts that :meth:`deal` made for it."""
         number, node = group["tree"][0].as_py(), group["node"][0].as_py()
-        parts = sorted(map(pickle.loads, group["rows"].to_pylist()), key=lambda part: part[0])
-        _, bins, statistics = map(np.hstack, zip(*parts, strict=True))
-        sapling = Sapling(self.rule, len(statistics), saplings[number].lots[node], saplings[number].depth[node])
-        return to_rows({(number, node): sapling.finish(self.binning, bins, statistics)})
+        parts = sorted(map(unpack, group["packed"].to_pylist()), key=lambda part: part[0][0])
+        _, bins, weights, outputs = map(np.hstack, zip(*parts, strict=True))
+        sapling = Sapling(self.rule, 1 + len(outputs), saplings[number].lots[node], saplings[number].depth[node])
+        tree = sapling.finish(self.binning, bins, np.vstack([weights, outputs]))
+        return pa.table(packed_rows([(number, node, len(tree), pack_tree(tree, sapling.sums))], "tree", "node", "size"))
 
 
 def _grow(blocks: TrainingBlocks, nursery: _Nursery, count: int) -> _Grown:
@@ -126,15 +128,15 @@ def _grow(blocks: TrainingBlocks, nursery: _Nursery, count: int) -> _Grown:
     if not any(handed_out):
         return _Grown(nursery.binning, tops)
 
-    parts = blocks.table.mapInArrow(partial(nursery.deal, tops, handed_out), "tree int, node int, rows binary")
+    parts = blocks.table.mapInArrow(partial(nursery.deal, tops, handed_out), "tree int, node int, packed binary")
     groups = parts.repartition(shuffle_width(spark), "tree", "node").groupBy("tree", "node")
-    subtrees = groups.applyInArrow(lambda group: nursery.grow_subtree(saplings, group), TREE_SCHEMA)
-    subtrees, nodes = checkpoint_measuring(subtrees, "coalesce(sum(size(child)), 0)")
+    subtrees = groups.applyInArrow(lambda group: nursery.grow_subtree(saplings, group), SUBTREE_SCHEMA)
+    subtrees, nodes = checkpoint_measuring(subtrees, "coalesce(sum(size), 0)")
     if nodes > NODES_PER_TASK_ROW * task_rows(spark):
         return _Grown(nursery.binning, tops, subtrees)
     below = [{} for _ in tops]
-    for (number, node), subtree in from_rows(subtrees.toArrow()).items():
-        below[number][node] = subtree
+    for number, node, _, packed in subtrees.collect():
+        below[number][node] = unpack_tree(packed)
     return _Grown(nursery.binning, list(map(Tree.grafted, tops, below)))
 
 

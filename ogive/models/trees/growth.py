@@ -135,14 +135,20 @@ class Sapling:
 
     def finish(self, binning: Binning, bins: np.ndarray, statistics: np.ndarray) -> Tree:
         """Grow a new sapling to the end on rows that are all at hand."""
-        slots = np.zeros(bins.shape[1], np.int64)
+        slots, stopped, carried = np.zeros(bins.shape[1], np.int64), [], []
         while len(slots):
             nodes, histogram = self.open[slots], histogram_of(binning, bins, slots, statistics)
             self.extend(best_splits(binning, self.rule, self.lots[self.open], histogram))
-            below = self.child[nodes] + binning.goes_right(bins, np.arange(len(nodes)), self.cut[nodes])
-            slots = self.slots()[below * (self.child[nodes] > 0)]
-            staying = np.flatnonzero(slots >= 0)
+            child = self.child[nodes]
+            nodes = np.where(child > 0, child + binning.goes_right(bins, np.arange(len(nodes)), self.cut[nodes]), nodes)
+            slots = self.slots()[nodes]
+            staying, leaving = np.flatnonzero(slots >= 0), np.flatnonzero(slots < 0)
+            stopped.append(nodes[leaving])
+            carried.append(statistics.take(leaving, axis=1))
             slots, bins, statistics = slots[staying], bins.take(staying, axis=1), statistics.take(staying, axis=1)
+        # Summed from their own rows, the leaves are free of the noise of subtraction, which does not compress.
+        leaves, sums = _summed(np.concatenate(stopped), np.hstack(carried))
+        self.sums[:, leaves] = sums
         return self.tree()
 
 

@@ -1,20 +1,25 @@
 """Fitted tree models: scoring, importances, saving and loading."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ogive.functions.sql import array, columns, quoted
+from ogive.functions.sql import columns, quoted
 from ogive.models.trees.binning import Binning
+from ogive.models.trees.packing import SUBTREE_SCHEMA, narrow, pack, pack_tree, packed_rows, unpack, unpack_tree
 from ogive.models.trees.tree import TREE_SCHEMA, Tree, from_rows, to_rows
 from ogive.operators.batches import reduce_batches
 from ogive.operators.encoding import Encoder
-from ogive.session import checkpoint, shuffle_width
+from ogive.operators.joins import lookup
+from ogive.session import checkpoint, checkpoint_measuring, shuffle_width, task_rows
 from ogive.sources.files import Folder
 
 Helpers = dict[str, Callable[[DataFrame], DataFrame]]
@@ -86,7 +91,7 @@ class SingleTree(TreeEnsemble):
 class PartitionedForest:
     """Trees with too many nodes to travel. Only their ``tops`` do, and rows are shuffled to the ``subtrees``.
 
-    ``subtrees`` is a table of :data:`TREE_SCHEMA`. It is cut back to ``depth`` and ``min_split`` as it is read.
+    ``subtrees`` is a table of :data:`SUBTREE_SCHEMA`. It is cut back to ``depth`` and ``min_split`` as it is read.
     """
 
     binning: Binning
@@ -107,10 +112,10 @@ class PartitionedForest:
         """Each term's share of the squared error that the splits remove."""
         binning, limits = self.binning, (self.depth, self.min_split)
 
-        def gains(trees: Sequence[Tree]) -> np.ndarray:
+        def gains(trees: Iterable[Tree]) -> np.ndarray:
             return sum(tree.cut_back(*limits).gains(binning) for tree in trees)
 
-        below = reduce_batches(self.subtrees, lambda batch: [(gains(from_rows(batch).values()),)])
+        below = reduce_batches(self.subtrees, lambda batch: [(gains(map(unpack_tree, batch["packed"].to_pylist())),)])
         return _shares(sum((part for (part,) in below), gains(self.tops)))
 
     def save(self, folder: Folder) -> dict:
@@ -122,62 +127,103 @@ class PartitionedForest:
     @classmethod
     def load(cls, folder: Folder, saved: dict) -> "PartitionedForest":
         """Undo :meth:`save`."""
-        subtrees = folder.spark.read.schema(TREE_SCHEMA).parquet((folder / "subtrees").path)
+        subtrees = folder.spark.read.parquet((folder / "subtrees").path)
+        if "packed" not in subtrees.columns:
+            subtrees = subtrees.mapInArrow(_pack_listed, SUBTREE_SCHEMA)
         return cls(
             Binning(**saved["binning"]), _read_trees(folder / "trees"), subtrees, saved["depth"], saved["min_split"]
         )
 
     def _with_mean(self, encoder: Encoder, df: DataFrame) -> DataFrame:
-        rows = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-        route = partial(_route, self.binning, self.tops, encoder)
-        visits = rows.selectExpr(*encoder.raw_inputs(), "_row").mapInArrow(route, _VISIT_SCHEMA)
+        """Rows with equal bins are scored once. Blocks of them visit the subtrees, and sum the answers that return."""
+        spark, binning, outputs = df.sparkSession, self.binning, self.tops[0].value.shape[1]
+        keyed = _with_binned("_bins", binning, encoder, partial(_as_keys, binning), "binary", df)
+        rows, count = checkpoint_measuring(keyed, "count(*)")
+        width = max(math.ceil(count / task_rows(spark)), spark.sparkContext.defaultParallelism)
+        keys = rows.select("_bins").distinct().repartitionByRange(width, "_bins").sortWithinPartitions("_bins")
+        blocks = checkpoint(keys.mapInArrow(partial(_as_block, binning), "block int, packed binary"))
+
+        visits = blocks.mapInArrow(partial(_route, binning, self.tops), "tree int, node int, block int, packed binary")
         # Each subtree sorts just before its visits, which then stream past it however many they are.
-        met = self.subtrees.unionByName(visits, allowMissingColumns=True)
-        met = met.repartition(shuffle_width(df.sparkSession), "tree", "node")
-        met = met.sortWithinPartitions("tree", "node", F.col("cut").isNull())
-        outputs = self.tops[0].value.shape[1]
-        answer = partial(_answer, self.binning, self.tops, (self.depth, self.min_split))
-        answers = met.mapInArrow(answer, f"_row long, value {'array<double>' if outputs > 1 else 'double'}")
-        mean = array(f"avg(value[{i}])" for i in range(outputs)) if outputs > 1 else "avg(value)"
-        means = answers.groupBy("_row").agg(*columns(f"{mean} AS {_column(self)}"))
-        return checkpoint(rows.join(means, "_row").select(*map(quoted, df.columns), _column(self)))
+        met = visits.unionByName(self.subtrees.drop("size"), allowMissingColumns=True)
+        met = met.repartition(shuffle_width(spark), "tree", "node").sortWithinPartitions("tree", "node", "block")
+        answer = partial(_answer, binning, self.tops, self.depth, self.min_split)
+        answers = met.mapInArrow(answer, "block int, tree int, packed binary")
 
-
-_VISIT_SCHEMA = "tree int, node int, visitors array<long>, bins array<int>"
+        returned = answers.unionByName(blocks, allowMissingColumns=True).repartitionById(width, "block")
+        average = partial(_average, binning, len(self.tops), outputs, _column(self))
+        schema = f"_bins binary, {_column(self)} {'array<double>' if outputs > 1 else 'double'}"
+        means = returned.sortWithinPartitions("block", "tree").mapInArrow(average, schema)
+        return lookup(rows, means, ["_bins"]).select(*map(quoted, df.columns), _column(self))
 
 
 def rows_by_leaf(leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf that is reached, with the places of its rows in order."""
-    order = np.argsort(leaves, kind="stable")
-    nodes, starts = np.unique(leaves[order], return_index=True)
-    return zip(nodes.tolist(), np.split(order, starts[1:]), strict=False)
+    order, sizes = np.argsort(narrow(leaves), kind="stable"), np.bincount(leaves)
+    nodes = np.flatnonzero(sizes)
+    return zip(nodes.tolist(), np.split(order, sizes[nodes].cumsum()), strict=False)
 
 
-def _route(
-    binning: Binning, tops: Sequence[Tree], encoder: Encoder, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    types = {"tree": pa.int32(), "node": pa.int32(), "visitors": pa.list_(pa.int64()), "bins": pa.list_(pa.int32())}
-    for batch in batches:
-        bins, ids = binning.bins(encoder, batch.columns).astype(np.int32), batch["_row"].to_numpy()
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
+
+
+def _as_keys(binning: Binning, bins: np.ndarray) -> pa.Array:
+    keys = binning.keys(bins)
+    return pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)]).cast(pa.binary())
+
+
+def _as_block(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if keys := b"".join(b"".join(batch["_bins"].to_pylist()) for batch in batches):
+        yield packed_rows([(TaskContext.get().partitionId(), pack(binning.from_keys(keys)))], "block")
+
+
+def _route(binning: Binning, tops: Sequence[Tree], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A visit names its rows by the steps between their places in the block."""
+    for block, packed in _rows(batches):
+        (bins,) = unpack(packed)
         for number, top in enumerate(tops):
-            reached = rows_by_leaf(top.leaves(binning, bins))
-            visits = [(number, node, ids[own], bins[:, own].ravel()) for node, own in reached]
-            yield pa.RecordBatch.from_struct_array(pa.array(visits, pa.struct(types)))
+            visits = [
+                (number, node, block, pack(narrow(np.diff(own, prepend=0)), bins.take(own, axis=1)))
+                for node, own in rows_by_leaf(top.leaves(binning, bins))
+            ]
+            yield packed_rows(visits, "tree", "node", "block")
 
 
 def _answer(
-    binning: Binning, tops: Sequence[Tree], limits: tuple, batches: Iterator[pa.RecordBatch]
+    binning: Binning, tops: Sequence[Tree], depth: int | None, min_split: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (number, node), group in groupby(_rows(batches), key=lambda row: row[:2]):
+        top = tops[number]
+        tree = top.cut_back(depth, min_split)
+        for *_, block, packed in group:
+            if block is not None:
+                steps, bins = unpack(packed)
+                values = tree.value.T.take(tree.leaves(binning, bins), axis=1)
+                yield packed_rows([(block, number, pack(steps, values))], "block", "tree")
+            elif top.depth[node] < (depth or math.inf) and top.rows[node] >= min_split:
+                tree = unpack_tree(packed).cut_back(depth, min_split)
+
+
+def _average(
+    binning: Binning, trees: int, outputs: int, name: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    current, tree = None, None
-    for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-        key = number, node = row["tree"][0].as_py(), row["node"][0].as_py()
-        if key != current:
-            below = {node: from_rows(row)[key]} if row["cut"][0].is_valid else {}
-            current, tree = key, tops[number].grafted(below).cut_back(*limits)
-        if row["visitors"][0].is_valid:
-            visitors = row["visitors"].flatten()
-            leaves = tree.leaves(binning, row["bins"].flatten().to_numpy().reshape(-1, len(visitors)))
-            yield pa.record_batch({"_row": visitors, "value": _as_column(tree.value[leaves])})
+    for _, group in groupby(_rows(batches), key=lambda row: row[0]):
+        parts = (unpack(packed) for *_, packed in group)
+        (bins,) = next(parts)
+        totals = np.zeros((outputs, bins.shape[1]))
+        for steps, values in parts:
+            places = steps.cumsum(dtype=np.int64)
+            for total, own in zip(totals, values, strict=True):
+                np.add.at(total, places, own)
+        yield pa.record_batch({"_bins": _as_keys(binning, bins), name: _as_column(totals.T / trees)})
+
+
+def _pack_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Earlier versions saved subtrees as rows of :data:`TREE_SCHEMA`."""
+    for key, tree in (item for batch in batches for item in from_rows(batch).items()):
+        packed = pack_tree(tree, np.vstack([tree.rows, tree.value.T * tree.rows]))
+        yield packed_rows([(*key, len(tree), packed)], "tree", "node", "size")
 
 
 def _with_binned(

@@ -59,6 +59,8 @@ class Tree:
     def cut_back(self, depth: int | None, min_split: int = 2) -> "Tree":
         """The tree as it would have grown with these limits."""
         splits = (self.child > 0) & (self.depth < (depth or math.inf)) & (self.rows >= min_split)
+        if 2 * np.count_nonzero(splits) + 1 == len(self):
+            return self
         kept = np.zeros(len(self), bool)
         kept[0] = kept[self.child[splits]] = kept[self.child[splits] + 1] = True
         renumbered = replace(self, child=(kept.cumsum(dtype=np.int32) - 1)[self.child] * splits)
