@@ -5,11 +5,15 @@ import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ogive.functions.sql import literal, quoted
 from ogive.models.target import Target
@@ -18,7 +22,7 @@ from ogive.models.trees.growth import Histogram, Sapling, Splits, best_splits, h
 from ogive.operators.batches import as_matrix, as_numbers
 from ogive.operators.encoding import Encoder
 from ogive.operators.sampling import Samples, uniform
-from ogive.session import checkpoint, checkpoint_measuring, task_rows
+from ogive.session import checkpoint_measuring, task_rows
 from ogive.validation import require
 
 # Bin edges are placed by about this many rows. All rows are then counted into the bins.
@@ -29,17 +33,43 @@ TASK_START_ROWS = 16_384
 # are merged and searched on the executors, and only the splits come back.
 NODES_PER_PART = 512
 MAX_COLLECTED_NODES = 4096
+# A task reads up to this many blocks, one after the other.
+BLOCKS_PER_TASK = 16
 
-# For each sample, the ids, labels, weights and bins of its rows in one partition, in order of id.
-Block = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+class Cells(NamedTuple):
+    """One sample's rows in a block. Rows with equal bins, which no tree can part, share a ``cell`` of ``bins``."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    cell: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, binning: Binning, ids: np.ndarray, labels: np.ndarray, weights: np.ndarray, bins: np.ndarray) -> Self:
+        """Gather rows that have a column of ``bins`` each."""
+        order = np.lexsort(bins[binning.coarse_first[::-1]])
+        bins, is_first = bins.take(order, axis=1), np.ones(len(order), bool)
+        is_first[1:] = (bins[:, 1:] != bins[:, :-1]).any(axis=0)
+        cell = is_first.cumsum(dtype=np.int32) - 1
+        return cls(ids[order], labels[order], weights[order], cell, bins.compress(is_first, axis=1))
+
+    def sums(self, weights: np.ndarray, outputs: int) -> np.ndarray:
+        """The weight and the weighted outputs of each cell, if the rows have these weights."""
+        weights, cell = weights.astype(float), self.cell.astype(np.int64)
+        return np.array([np.bincount(cell, own) for own in (weights, *outputs_of(self.labels, outputs) * weights)])
+
+
+Block = list[Cells]
 
 
 @dataclass(frozen=True)
 class TrainingBlocks:
-    """A checkpointed table of pickled blocks, one per task, which hold ``rows`` rows in all."""
+    """A checkpointed table of pickled blocks, which hold at most ``cells`` cells of any one sample in all."""
 
     table: DataFrame
-    rows: int
+    cells: int
     binnings: Sequence[Binning]
     target: Target
     seed: int
@@ -70,10 +100,16 @@ class TrainingBlocks:
             binnings.append(Binning(edges, encoder.level_counts))
 
         spark, work = rows.sparkSession, count * samples.count
-        worthwhile = min(work / TASK_START_ROWS, spark.sparkContext.defaultParallelism)
-        dealt = stored.repartition(math.ceil(max(worthwhile, work / task_rows(spark))), "id").sortWithinPartitions("id")
-        table = checkpoint(dealt.mapInArrow(partial(_pack, encoders, binnings), "block binary"))
-        return cls(table, count, binnings, target, seed)
+        cores, needed = spark.sparkContext.defaultParallelism, work / task_rows(spark)
+        tasks = min(math.ceil(max(work / TASK_START_ROWS, needed)), cores * math.ceil(needed / BLOCKS_PER_TASK / cores))
+        # Blocks are equal ranges of bins and id, so equal bins meet unless they fill more than a block.
+        place, blocks = partial(_places, encoders[0], binnings[0]), tasks * math.ceil(needed / tasks)
+        bounds = np.sort(place(chosen))[np.arange(1, blocks) * len(chosen) // blocks]
+        schema = StructType([*stored.schema.fields, StructField("_block", IntegerType())])
+        dealt = stored.mapInArrow(partial(_with_block, place, bounds), schema)
+        dealt = dealt.repartitionById(tasks, F.col("_block") % tasks).sortWithinPartitions("_block", "id")
+        table = dealt.mapInArrow(partial(_pack, encoders, binnings), "block binary, cells long")
+        return cls(*checkpoint_measuring(table, "sum(cells)"), binnings, target, seed)
 
     @property
     def outputs(self) -> int:
@@ -82,7 +118,12 @@ class TrainingBlocks:
 
     def rdd(self) -> RDD:
         """The blocks as objects. Training makes hundreds of short passes, which an RDD starts without planning."""
-        return self.table.rdd.map(lambda row: pickle.loads(row[0]))
+        return self.table.rdd.map(lambda row: read_block(row[0]))
+
+
+def read_block(pickled: bytes) -> Block:
+    """A stored block. It consists of plain tuples, because executors need not have the library installed."""
+    return [Cells(*own) for own in pickle.loads(pickled)]
 
 
 def outputs_of(labels: np.ndarray, outputs: int) -> np.ndarray:
@@ -117,10 +158,7 @@ def grow_level(blocks: RDD, source: RowSource, saplings: Mapping[Hashable, tuple
     if blocks.getNumPartitions() * sum(len(sapling.open) for _, sapling in growing.values()) > MAX_COLLECTED_NODES:
         found = parts.reduceByKey(merge_histograms).map(search).collect()
     else:
-        merged = {}
-        for name, histogram in parts.collect():
-            merged[name] = merge_histograms(merged[name], histogram) if name in merged else histogram
-        found = list(map(search, merged.items()))
+        found = list(map(search, _merged(parts.mapPartitions(_merged).collect())))
 
     by_sapling = {}
     for (key, _), splits in sorted(found, key=lambda item: item[0][1]):
@@ -132,13 +170,42 @@ def grow_level(blocks: RDD, source: RowSource, saplings: Mapping[Hashable, tuple
             sapling.open = sapling.open[:0]
 
 
+def _merged(parts: Iterable[tuple[tuple, Histogram]]) -> Iterable[tuple[tuple, Histogram]]:
+    merged = {}
+    for name, histogram in parts:
+        merged[name] = merge_histograms(merged[name], histogram) if name in merged else histogram
+    return merged.items()
+
+
+def _places(encoder: Encoder, binning: Binning, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Byte strings that order the rows by their bins, and those with equal bins by their ids."""
+    ids = rows["id"].to_numpy().view(np.uint8).reshape(-1, 8)
+    keys = np.hstack([binning.keys(binning.bins(encoder, rows.columns)), ids])
+    return keys.ravel().view(f"S{keys.shape[1]}")
+
+
+def _with_block(place: Callable, bounds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("_block", pa.array(bounds.searchsorted(place(batch)), pa.int32()))
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    slices = (
+        batch.slice(start, size)
+        for batch in batches
+        for _, start, size in zip(*np.unique(batch["_block"], return_index=True, return_counts=True), strict=True)
+    )
+    return (own for _, own in groupby(slices, key=lambda rows: rows["_block"][0].as_py()))
+
+
 def _pack(
     encoders: Sequence[Encoder], binnings: Sequence[Binning], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        rows, block = pa.concat_batches(batches), []
+    for parts in _by_block(batches):
+        rows, block = pa.concat_batches(list(parts)), []
         for binning, encoder, weights in zip(binnings, encoders, as_matrix(rows["weights"]).T, strict=True):
             own = rows.filter(weights > 0)
             labels, bins = as_numbers(own["label"]), binning.bins(encoder, own.columns)
-            block.append((own["id"].to_numpy(), labels, weights[weights > 0].astype(np.int16), bins))
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+            block.append(Cells.of(binning, own["id"].to_numpy(), labels, weights[weights > 0].astype(np.int16), bins))
+        cells = max(own.bins.shape[1] for own in block)
+        yield pa.record_batch({"block": [pickle.dumps(list(map(tuple, block)))], "cells": [cells]})

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from ogive.models.trees.binning import Binning
-from ogive.models.trees.blocks import Block, TrainingBlocks, grow_level, outputs_of
+from ogive.models.trees.blocks import Block, TrainingBlocks, grow_level
 from ogive.models.trees.growth import Rule, Sapling
 from ogive.models.trees.predictors import TreeEnsemble, through_link
 from ogive.models.trees.tree import Tree
@@ -25,8 +25,8 @@ CHECKPOINT_STEPS = 50
 # Class shares are kept this far from 0 and 1, and a leaf with less curvature than this does not move.
 TINY = 1e-12
 
-# A block with the scores that each model has given its rows so far.
-_Scored = tuple[Block, list[np.ndarray]]
+# For each sample the bins and the sums of a block's cells, and the scores that each model has given them so far.
+_Scored = tuple[list[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]
 
 
 class _Model(NamedTuple):
@@ -57,7 +57,7 @@ def _starts(blocks: TrainingBlocks, link: str) -> np.ndarray:
     outputs = blocks.outputs
 
     def sums(block: Block) -> np.ndarray:
-        return np.array([[w.sum(), *outputs_of(labels, outputs) @ w.astype(float)] for _, labels, w, _ in block])
+        return np.array([own.sums(own.weights, outputs).sum(axis=1) for own in block])
 
     totals = blocks.rdd().map(sums).reduce(np.add)
     means = totals[:, 1:] / np.maximum(totals[:, :1], 1)
@@ -69,7 +69,7 @@ def _boost(blocks: TrainingBlocks, link: str, starts: np.ndarray, steps: Mapping
     models, outputs = list(steps), blocks.outputs
     samples, binnings = [model.sample for model in models], [blocks.binnings[model.sample] for model in models]
     trees, counted = [[] for _ in models], 0
-    scored = blocks.rdd().map(lambda block: (block, [starts[s, :, None].repeat(len(block[s][0]), 1) for s in samples]))
+    scored = blocks.rdd().map(partial(_at_start, samples, starts))
     try:
         for step in range(max(steps.values())):
             if step % CACHE_STEPS == 0:
@@ -91,6 +91,11 @@ def _boost(blocks: TrainingBlocks, link: str, starts: np.ndarray, steps: Mapping
     return trees
 
 
+def _at_start(samples: Sequence[int], starts: np.ndarray, block: Block) -> _Scored:
+    cells = [(own.bins, own.sums(own.weights, starts.shape[1])) for own in block]
+    return cells, [starts[sample, :, None].repeat(block[sample].bins.shape[1], 1) for sample in samples]
+
+
 def _replace(scored: RDD, update: partial, durable: bool) -> RDD:
     """Cache the updated scores in place of the old. Lost ones are recomputed from the last checkpoint."""
     updated = scored.map(update).persist(StorageLevel.MEMORY_AND_DISK)
@@ -106,7 +111,7 @@ def _with_trees(
 ) -> _Scored:
     block, updated = scored[0], []
     for sample, binning, trees, scores in zip(samples, binnings, new_trees, scored[1], strict=True):
-        bins = block[sample][-1]
+        bins, _ = block[sample]
         updated.append(sum((tree.value.T.take(tree.leaves(binning, bins), axis=1) for tree in trees), scores))
     return block, updated
 
@@ -119,15 +124,15 @@ def _residuals(
     scored: _Scored,
     wanted: Iterable[tuple[int, int]],
 ) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
-    """The weight, residual and curvature of the rows for each wanted pair of model and output."""
+    """The weight, residual and curvature of the cells for each wanted pair of model and output."""
     block, scores = _with_trees(samples, binnings, new_trees, scored)
     for model, keys in groupby(wanted, key=lambda key: key[0]):
-        _, labels, weights, bins = block[samples[model]]
-        fitted = through_link(link, scores[model])
-        residuals = outputs_of(labels, len(fitted)) - fitted
+        bins, sums = block[samples[model]]
+        weights, fitted = sums[0], through_link(link, scores[model])
+        residuals = sums[1:] - weights * fitted
         for _, output in keys:
             curvature = 1 if link == "identity" else fitted[output] * (1 - fitted[output])
-            yield (model, output), bins, np.array([weights, weights * residuals[output], weights * curvature])
+            yield (model, output), bins, np.array([weights, residuals[output], weights * curvature])
 
 
 def _with_newton_steps(sapling: Sapling, rate: float, output: int, outputs: int) -> Tree:

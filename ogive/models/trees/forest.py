@@ -1,11 +1,10 @@
 """Decision trees and random forests of any depth (after Panda, Herbach, Basu and Bayardo 2009).
 
-Nodes with many rows are split by passes over all blocks. Once a node's rows fit one task, they are shuffled there and
+Nodes with many cells are split by passes over all blocks. Once a node's cells fit one task, they are shuffled there and
 its whole subtree grows at once. Subtrees that are too many to bring back stay a table.
 """
 
 import math
-import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,18 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ogive.models.trees.binning import Binning
-from ogive.models.trees.blocks import Block, TrainingBlocks, grow_level, outputs_of
+from ogive.models.trees.blocks import Block, TrainingBlocks, grow_level, read_block
 from ogive.models.trees.growth import Rule, Sapling, mixed
 from ogive.models.trees.packing import SUBTREE_SCHEMA, narrow, pack, pack_tree, packed_rows, unpack, unpack_tree
-from ogive.models.trees.predictors import PartitionedForest, SingleTree, TreeEnsemble, rows_by_leaf
+from ogive.models.trees.predictors import PartitionedForest, SingleTree, TreeEnsemble, can_travel, rows_by_leaf
 from ogive.models.trees.tree import Tree
 from ogive.operators.sampling import poisson_draws
 from ogive.session import checkpoint_measuring, shuffle_width, task_rows
 
 # Passes go on until the trees have this many nodes to hand out, so that even a single small tree keeps many tasks busy.
 MIN_SUBTREES = 16
-# A model travels with the tasks if it has at most this many nodes for each row that a task may hold.
-NODES_PER_TASK_ROW = 16
+# Trees take turns once they have more open nodes than this, which bounds the histograms that a task holds.
+NODES_PER_PASS = 2048
 
 Forest = TreeEnsemble | PartitionedForest
 
@@ -88,20 +87,25 @@ class _Nursery:
         return mixed(mixed(np.array([self.seed])) + number)[0]
 
     def rows(self, block: Block, trees: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The bins and the statistics of the rows that each tree learns from."""
-        ids, labels, weights, bins = block[self.sample]
-        unweighted = np.vstack([np.ones(len(ids)), outputs_of(labels, self.rule.outputs)])
+        """The bins and the statistics of the cells that each tree learns from. Rows are drawn one by one."""
+        cells = block[self.sample]
         for number in trees:
-            drawn = weights * poisson_draws(mixed(ids.view(np.uint64) ^ self.lot(number))) if self.resample else weights
-            own = np.flatnonzero(drawn)
-            yield number, bins.take(own, axis=1), unweighted.take(own, axis=1) * drawn[own]
+            draws = poisson_draws(mixed(cells.ids.view(np.uint64) ^ self.lot(number))) if self.resample else 1
+            statistics = cells.sums(cells.weights * draws, self.rule.outputs)
+            own = np.flatnonzero(statistics[0] > 0)
+            yield number, cells.bins.take(own, axis=1), statistics.take(own, axis=1)
+
+    def counted_rows(self, block: Block, trees: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """:meth:`rows` with a last statistic that counts the cells."""
+        for number, bins, statistics in self.rows(block, trees):
+            yield number, bins, np.vstack([statistics, np.ones(bins.shape[1])])
 
     def deal(
         self, tops: Sequence[Tree], handed_out: Sequence[set[int]], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Each block's rows for each subtree, after the block's first id, which fixes the order of the parts."""
-        for block in (pickle.loads(packed.as_py()) for batch in batches for packed in batch["block"]):
-            first_id = block[self.sample][0][:1]
+        for block in (read_block(packed.as_py()) for batch in batches for packed in batch["block"]):
+            first_id = block[self.sample].ids[:1]
             for number, bins, statistics in self.rows(block, range(len(tops))):
                 carried = bins, narrow(statistics[:1]), statistics[1:]
                 parts = [
@@ -132,7 +136,7 @@ def _grow(blocks: TrainingBlocks, nursery: _Nursery, count: int) -> _Grown:
     groups = parts.repartition(shuffle_width(spark), "tree", "node").groupBy("tree", "node")
     subtrees = groups.applyInArrow(lambda group: nursery.grow_subtree(saplings, group), SUBTREE_SCHEMA)
     subtrees, nodes = checkpoint_measuring(subtrees, "coalesce(sum(size), 0)")
-    if nodes > NODES_PER_TASK_ROW * task_rows(spark):
+    if not can_travel(spark, nodes):
         return _Grown(nursery.binning, tops, subtrees)
     below = [{} for _ in tops]
     for number, node, _, packed in subtrees.collect():
@@ -142,15 +146,18 @@ def _grow(blocks: TrainingBlocks, nursery: _Nursery, count: int) -> _Grown:
 
 def _grow_tops(blocks: TrainingBlocks, nursery: _Nursery, count: int) -> tuple[list[Sapling], list[set[int]]]:
     """The saplings, and the leaves of each at which a task takes over."""
-    saplings = [Sapling(nursery.rule, 1 + nursery.rule.outputs, nursery.lot(number)) for number in range(count)]
+    saplings = [Sapling(nursery.rule, 2 + nursery.rule.outputs, nursery.lot(number)) for number in range(count)]
     handed_out, room, level = [set() for _ in saplings], task_rows(blocks.table.sparkSession), 0
     while True:
         for sapling, nodes in zip(saplings, handed_out, strict=True):
-            rows = sapling.sums[0, sapling.open] if level else np.array([blocks.rows])
-            small = (rows <= room) & (count << level >= MIN_SUBTREES)
+            cells = sapling.sums[-1, sapling.open] if level else np.array([blocks.cells])
+            small = (cells <= room) & (count << level >= MIN_SUBTREES)
             nodes.update(sapling.open[small].tolist())
             sapling.open = sapling.open[~small]
-        if not any(len(sapling.open) for sapling in saplings):
+        growing = [(number, (nursery.binning, own)) for number, own in enumerate(saplings) if len(own.open)]
+        if not growing:
             return saplings, handed_out
-        grow_level(blocks.rdd(), nursery.rows, {number: (nursery.binning, own) for number, own in enumerate(saplings)})
+        turns = min(math.ceil(sum(len(own.open) for own in saplings) / NODES_PER_PASS), len(growing))
+        for turn in range(turns):
+            grow_level(blocks.rdd(), nursery.counted_rows, dict(growing[turn::turns]))
         level += 1

@@ -9,7 +9,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ogive.functions.sql import columns, quoted
@@ -22,9 +22,17 @@ from ogive.operators.joins import lookup
 from ogive.session import checkpoint, checkpoint_measuring, shuffle_width, task_rows
 from ogive.sources.files import Folder
 
+# A model travels with the tasks if it has at most this many nodes for each row that a task may hold.
+NODES_PER_TASK_ROW = 16
+
 Helpers = dict[str, Callable[[DataFrame], DataFrame]]
 
 
+def can_travel(spark: SparkSession, nodes: int) -> bool:
+    """Whether trees with this many nodes in all may be sent to every task."""
+    return nodes <= NODES_PER_TASK_ROW * task_rows(spark)
+
+
 def through_link(link: str, scores: np.ndarray) -> np.ndarray:
     """Scores with one row per output as they are, or as probabilities under the link ``logit`` or ``softmax``."""
     if link == "softmax":
@@ -50,8 +58,12 @@ class TreeEnsemble:
 
     def helpers(self, encoder: Encoder) -> Helpers:
         """The model's output as a column. It is a plain projection, so it works on streams."""
+        return {_column(self): partial(self.with_output, _column(self), encoder)}
+
+    def with_output(self, name: str, encoder: Encoder, df: DataFrame) -> DataFrame:
+        """Add the model's output under the given name."""
         output_type = "array<double>" if self.trees[0].value.shape[1] > 1 else "double"
-        return {_column(self): partial(_with_binned, _column(self), self.binning, encoder, self._predict, output_type)}
+        return _with_binned(name, self.binning, encoder, self._predict, output_type, df)
 
     def estimate(self, encoder: Encoder) -> str:
         """SQL for the expected value, the positive class's probability, or all classes' probabilities."""
@@ -101,8 +113,9 @@ class PartitionedForest:
     min_split: int
 
     def helpers(self, encoder: Encoder) -> Helpers:
-        """The mean over the trees as a column."""
-        return {_column(self): partial(self._with_mean, encoder)}
+        """The mean over the trees as a column. Trees that are small once they are cut back travel after all."""
+        is_small = self.depth and can_travel(self.subtrees.sparkSession, len(self.tops) * 2 << min(self.depth, 62))
+        return {_column(self): partial(self._with_gathered if is_small else self._with_mean, encoder)}
 
     def estimate(self, encoder: Encoder) -> str:
         """SQL for the expected value, the positive class's probability, or all classes' probabilities."""
@@ -134,6 +147,14 @@ class PartitionedForest:
             Binning(**saved["binning"]), _read_trees(folder / "trees"), subtrees, saved["depth"], saved["min_split"]
         )
 
+    def _with_gathered(self, encoder: Encoder, df: DataFrame) -> DataFrame:
+        limits, below = (self.depth, self.min_split), [{} for _ in self.tops]
+        short = self.subtrees.mapInArrow(partial(_cut_back, self.tops, *limits), TREE_SCHEMA)
+        for (number, node), subtree in from_rows(short.toArrow()).items():
+            below[number][node] = subtree
+        trees = [top.grafted(own).cut_back(*limits) for top, own in zip(self.tops, below, strict=True)]
+        return TreeEnsemble(self.binning, trees, divisor=len(trees)).with_output(_column(self), encoder, df)
+
     def _with_mean(self, encoder: Encoder, df: DataFrame) -> DataFrame:
         """Rows with equal bins are scored once. Blocks of them visit the subtrees, and sum the answers that return."""
         spark, binning, outputs = df.sparkSession, self.binning, self.tops[0].value.shape[1]
@@ -219,6 +240,14 @@ def _average(
         yield pa.record_batch({"_bins": _as_keys(binning, bins), name: _as_column(totals.T / trees)})
 
 
+def _cut_back(
+    tops: Sequence[Tree], depth: int, min_split: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for number, node, _, packed in _rows(batches):
+        if tops[number].depth[node] < depth:
+            yield from to_rows({(number, node): unpack_tree(packed).cut_back(depth, min_split)}).to_batches()
+
+
 def _pack_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Earlier versions saved subtrees as rows of :data:`TREE_SCHEMA`."""
     for key, tree in (item for batch in batches for item in from_rows(batch).items()):

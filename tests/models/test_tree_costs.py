@@ -9,15 +9,19 @@ import pytest
 from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
 from ogive.models.trees.binning import Binning
+from ogive.models.trees.blocks import TrainingBlocks
 from ogive.models.trees.growth import Rule, Sapling
 from ogive.models.trees.packing import pack_tree, unpack_tree
 from ogive.models.trees.predictors import PartitionedForest
 from ogive.models.trees.tree import TREE_SCHEMA, to_rows
+from ogive.operators.encoding import Encoder, NumberInput
+from ogive.operators.sampling import ALL_ROWS
 from ogive.session import TASK_ROWS_SETTING
 from tests.models.test_training import estimates
 from tests.support.comparison import assert_close
 
 NUMBER = Target("y")
+ENCODER = Encoder([NumberInput("a", 0.0), NumberInput("b", 0.0)])
 BINNING = Binning([list(range(199))] * 3, [3])
 
 
@@ -67,3 +71,21 @@ def test_subtrees_that_were_saved_as_lists_still_load(spark, folder):
         spark.createDataFrame(to_rows({(0, 0): own}), TREE_SCHEMA).write.parquet((folder / name).path)
     forest = PartitionedForest.load(folder, {"binning": asdict(BINNING), "depth": None, "min_split": 2})
     assert_close(forest.importances(), tree.gains(BINNING) / tree.gain.sum())
+
+
+@pytest.mark.parametrize("values", [1, 10])
+def test_rows_with_equal_bins_share_a_cell_and_blocks_stay_even(modest, values):
+    blocks = TrainingBlocks.prepare(noisy_rows(modest, 20_000, values), NUMBER, [ENCODER], ALL_ROWS, 256, 0, "row_id")
+    sizes = blocks.rdd().map(lambda block: len(block[0].ids)).collect()
+    assert sum(sizes) == 20_000 and max(sizes) <= 501
+    assert values**2 <= blocks.cells < values**2 + len(sizes)
+    assert blocks.rdd().getNumPartitions() == modest.sparkContext.defaultParallelism
+
+
+def test_a_shallow_cut_of_a_partitioned_forest_scores_without_a_shuffle(spark, modest):
+    specs, rows = [Spec("random_forest", trees=8, depth=depth) for depth in (4, None)], noisy_rows(modest, 3000, 60)
+    shallow, _ = fit_models(rows, NUMBER, ["a", "b"], specs)
+    (alone,) = fit_models(noisy_rows(spark, 3000, 60), NUMBER, ["a", "b"], specs[:1])
+    assert isinstance(shallow.predictor, PartitionedForest)
+    assert shallow.predict(modest.readStream.format("rate").load().selectExpr("1D AS a", "2D AS b")).isStreaming
+    assert_close(estimates(shallow, rows), estimates(alone, rows))
