@@ -1,6 +1,7 @@
 """What tree models store, send and hold stays small, and their results stay the same."""
 
 import pickle
+import tracemalloc
 from dataclasses import asdict
 
 import numpy as np
@@ -10,7 +11,7 @@ from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
 from ogive.models.trees.binning import Binning
 from ogive.models.trees.blocks import TrainingBlocks
-from ogive.models.trees.growth import Rule, Sapling
+from ogive.models.trees.growth import Rule, Sapling, histogram_of
 from ogive.models.trees.packing import pack_tree, unpack_tree
 from ogive.models.trees.predictors import PartitionedForest
 from ogive.models.trees.tree import TREE_SCHEMA, to_rows
@@ -37,6 +38,14 @@ def grown(rows):
     return sapling.finish(BINNING, *binned(rows)), sapling.sums
 
 
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def noisy_rows(session, rows, values):
     features = (f"DOUBLE(pmod(hash(id, {i}), {values})) AS {name}" for i, name in enumerate("ab"))
     drawn = session.range(rows).selectExpr("id AS row_id", *features)
@@ -89,3 +98,14 @@ def test_a_shallow_cut_of_a_partitioned_forest_scores_without_a_shuffle(spark, m
     assert isinstance(shallow.predictor, PartitionedForest)
     assert shallow.predict(modest.readStream.format("rate").load().selectExpr("1D AS a", "2D AS b")).isStreaming
     assert_close(estimates(shallow, rows), estimates(alone, rows))
+
+
+def test_a_histogram_of_few_nodes_does_not_copy_the_rows_for_every_feature():
+    bins, statistics = binned(100_000)
+    slots = np.arange(100_000) % 4
+    (keys, sums), peak = peak_bytes(lambda: histogram_of(BINNING, bins, slots, statistics))
+    assert peak < 3 * statistics.nbytes
+    expected = np.zeros((4 * BINNING.starts[-1], 2))
+    np.add.at(expected, slots * BINNING.starts[-1] + bins, statistics.T)
+    assert keys.tolist() == np.flatnonzero(expected[:, 0]).tolist()
+    assert_close(sums.T, expected[keys])
