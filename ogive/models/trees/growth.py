@@ -6,6 +6,7 @@ minimise the squared error of the outputs. For class indicators that is the Gini
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from ogive.models.trees.tree import Tree
 
 # Differences below this share of the outputs' size are rounding noise. They neither split a node nor break a tie.
 NOISE = 1e-9
+# A level of a subtree is searched in pieces of whole nodes with about this many rows, which fit the processor's cache.
+PIECE_ROWS = 8192
 
 # The ascending keys ``slot * bins + bin`` of the occupied pairs of open node and bin, and a column of sums for each.
 Histogram = tuple[np.ndarray, np.ndarray]
@@ -86,16 +89,19 @@ def best_splits(binning: Binning, rule: Rule, lots: np.ndarray, histogram: Histo
     gains = np.zeros(len(cell))
     gains[allowed] = distance * is_real * left_rows * right_rows / (left_rows + right_rows)
 
-    by_term = np.maximum.reduceat(gains, term_starts)
+    by_term = _maxima(gains, candidate)
     chance = mixed(lots[slot[term_starts]] + term[term_starts].astype(np.uint64)) / 2.0**64
     merit = by_term * (1 + NOISE * chance) * _is_tried(node[term_starts], by_term > 0, chance, rule.tried)
-    best_term = _first_maxima(merit, *_runs(node[term_starts]))
-    best = _first_maxima(np.minimum(gains, by_term[candidate] * (1 - NOISE)), term_starts, candidate)[best_term]
+    best_term = _first_reaching(merit, _maxima(merit, node[term_starts]), node[term_starts])
+    enough = np.full(len(by_term), np.nan)
+    enough[best_term] = by_term[best_term] * (1 - NOISE)
+    best = _first_reaching(gains, enough, candidate)
 
     # A number is cut midway to the node's next occupied bin.
     is_level, following = binning.is_level[cell[best]], cell[np.minimum(best + 1, len(cell) - 1)]
     cuts = np.where(gains[best] > 0, np.where(is_level, cell[best], (cell[best] + following - 1) // 2), -1)
-    return Splits(slot[node_starts], totals, cuts, gains[best], np.where(is_level, through[:, best], rest[:, best]))
+    right = np.where(is_level, through.take(best, axis=1), rest.take(best, axis=1))
+    return Splits(slot[node_starts], totals, cuts, gains[best], right)
 
 
 class Sapling:
@@ -115,7 +121,7 @@ class Sapling:
         """Split the open nodes that have a cut, and open those of their children that the rule lets split."""
         self.sums[:, self.open[splits.slots]] = splits.totals
         made = splits.cuts >= 0
-        parents, right = self.open[splits.slots[made]], splits.right[:, made]
+        parents, right = self.open[splits.slots[made]], splits.right.compress(made, axis=1)
         children = len(self.child) + np.arange(2 * len(parents))
         self.cut[parents], self.gain[parents] = splits.cuts[made], splits.gains[made]
         self.child[parents] = children[::2]
@@ -124,7 +130,7 @@ class Sapling:
         self.cut, self.child, self.gain = (np.append(own, unsplit) for own in (self.cut, self.child, self.gain))
         self.depth = np.append(self.depth, self.depth[parents].repeat(2) + 1)
         self.lots = np.append(self.lots, mixed(self.lots[parents, None] * 2 + np.arange(2, dtype=np.uint64)))
-        sides = np.stack([splits.totals[:, made] - right, right], axis=2)
+        sides = np.stack([splits.totals.compress(made, axis=1) - right, right], axis=2)
         self.sums = np.hstack([self.sums, sides.reshape(len(right), len(children))])
         may_split = (self.depth[children] < self.rule.depth) & (self.sums[0, children] >= 2 * self.rule.min_leaf)
         self.open = children[may_split]
@@ -144,12 +150,16 @@ class Sapling:
         """Grow a new sapling to the end on rows that are all at hand."""
         slots, stopped, carried = np.zeros(bins.shape[1], np.int64), [], []
         while len(slots):
-            nodes, histogram = self.open[slots], histogram_of(binning, bins, slots, statistics)
-            self.extend(best_splits(binning, self.rule, self.lots[self.open], histogram))
+            nodes = self.open[slots]
+            self.extend(self._search(binning, bins, slots, statistics))
             child = self.child[nodes]
             nodes = np.where(child > 0, child + binning.goes_right(bins, np.arange(len(nodes)), self.cut[nodes]), nodes)
+            if is_large := len(nodes) > PIECE_ROWS:
+                self.open = self.open[np.bincount(nodes, minlength=len(self.child))[self.open] > 1]
             slots = self.slots()[nodes]
             staying, leaving = np.flatnonzero(slots >= 0), np.flatnonzero(slots < 0)
+            if is_large:
+                staying = staying[np.argsort(slots[staying].astype(np.min_scalar_type(len(self.open))), kind="stable")]
             stopped.append(nodes[leaving])
             carried.append(statistics.take(leaving, axis=1))
             slots, bins, statistics = slots[staying], bins.take(staying, axis=1), statistics.take(staying, axis=1)
@@ -158,11 +168,21 @@ class Sapling:
         self.sums[:, leaves] = sums
         return self.tree()
 
+    def _search(self, binning: Binning, bins: np.ndarray, slots: np.ndarray, statistics: np.ndarray) -> Splits:
+        """The splits of the open nodes. More rows than one piece holds must be in order of their slots."""
+        bounds, found = {0, *slots.searchsorted(slots[PIECE_ROWS::PIECE_ROWS]), len(slots)}, []
+        for start, stop in pairwise(sorted(bounds)):
+            first, last = slots[start:stop].min(), slots[start:stop].max()
+            histogram = histogram_of(binning, bins[:, start:stop], slots[start:stop] - first, statistics[:, start:stop])
+            splits = best_splits(binning, self.rule, self.lots[self.open[first : last + 1]], histogram)
+            found.append(splits._replace(slots=splits.slots + first))
+        return Splits(*map(np.hstack, zip(*found, strict=True)))
+
 
 def _summed(keys: np.ndarray, sums: np.ndarray) -> Histogram:
-    if keys.max() < 8 * len(keys):
+    if keys.max() < 4 * len(keys):
         totals = [np.bincount(keys, row) for row in sums]
-        occupied = np.flatnonzero(totals[0])
+        occupied = np.flatnonzero(totals[0] > 0)
         return occupied, np.array([row[occupied] for row in totals])
     # Sorting keys with their places in the low bits is stable, and much faster than an indirect sort.
     bits = len(keys).bit_length()
@@ -171,16 +191,29 @@ def _summed(keys: np.ndarray, sums: np.ndarray) -> Histogram:
     return packed[starts] >> bits, np.array([np.bincount(run, row[order]) for row in sums])
 
 
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys starts, and the run of each key."""
+def _is_first(keys: np.ndarray) -> np.ndarray:
     is_first = np.ones(len(keys), bool)
     is_first[1:] = keys[1:] != keys[:-1]
-    return np.flatnonzero(is_first), is_first.cumsum() - 1
+    return is_first
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and the run of each key."""
+    is_first = _is_first(keys)
+    return np.flatnonzero(is_first), is_first.astype(np.int64).cumsum() - 1
+
+
+def _maxima(values: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """The largest value in each run. None is negative."""
+    maxima = np.zeros(run[-1] + 1)
+    np.maximum.at(maxima, run, values)
+    return maxima
 
 
-def _first_maxima(values: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
-    peaks = np.flatnonzero(values == np.maximum.reduceat(values, starts)[run])
-    return peaks[peaks.searchsorted(starts)]
+def _first_reaching(values: np.ndarray, bars: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """The place of the first value in each run that reaches the run's bar, if one does."""
+    reaching = np.flatnonzero(values >= bars[run])
+    return reaching.compress(_is_first(run[reaching]))
 
 
 def _is_tried(node: np.ndarray, can_split: np.ndarray, chance: np.ndarray, tried: int | None) -> np.ndarray:

@@ -17,6 +17,8 @@ TREE_SCHEMA = """
 
 # Up to this size, testing every split on all rows is faster than following each row's path.
 _FEW_NODES = 31
+# More rows than this at one node pass its split together.
+_MANY_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,21 @@ class Tree:
                 right = binning.goes_right(bins, slice(None), int(self.cut[node]))
                 nodes += (nodes == node) * (right + np.int8(self.child[node] - node))
             return nodes
-        nodes, moving = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
+        nodes, bins = np.zeros(bins.shape[1], np.int64), np.ascontiguousarray(bins)
+        crowds = [(0, np.arange(bins.shape[1]))]
+        while crowds:
+            node, rows = crowds.pop()
+            if (child := int(self.child[node])) and len(rows) > _MANY_ROWS:
+                right = binning.goes_right(bins, rows, int(self.cut[node]))
+                crowds += [(child, rows.compress(~right)), (child + 1, rows.compress(right))]
+            else:
+                nodes[rows] = node
+        moving = np.flatnonzero(self.child[nodes] > 0)
         while len(moving):
             at = nodes[moving]
-            nodes[moving] = at = self.child[at] + binning.goes_right(bins, moving, self.cut[at])
-            moving = moving[self.child[at] > 0]
+            at = self.child[at].astype(np.int64) + binning.goes_right(bins, moving, self.cut[at])
+            nodes[moving] = at
+            moving = moving.compress(self.child[at] > 0)
         return nodes
 
     def gains(self, binning: Binning) -> np.ndarray:

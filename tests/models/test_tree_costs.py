@@ -9,6 +9,7 @@ import pytest
 
 from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
+from ogive.models.trees import growth
 from ogive.models.trees.binning import Binning
 from ogive.models.trees.blocks import TrainingBlocks
 from ogive.models.trees.growth import Rule, Sapling, histogram_of
@@ -109,3 +110,14 @@ def test_a_histogram_of_few_nodes_does_not_copy_the_rows_for_every_feature():
     np.add.at(expected, slots * BINNING.starts[-1] + bins, statistics.T)
     assert keys.tolist() == np.flatnonzero(expected[:, 0]).tolist()
     assert_close(sums.T, expected[keys])
+
+
+def test_a_subtree_searched_in_pieces_is_the_same_and_needs_less_memory(monkeypatch):
+    (tree, _), peak = peak_bytes(lambda: grown(60_000))
+    monkeypatch.setattr(growth, "PIECE_ROWS", 60_000)
+    (whole, _), whole_peak = peak_bytes(lambda: grown(60_000))
+    assert peak < 0.75 * whole_peak
+    for name, values in vars(tree).items():
+        assert_close(values, getattr(whole, name))
+    bins, (weights, _) = binned(60_000)
+    assert_close(np.bincount(tree.leaves(BINNING, bins), weights), tree.rows * (tree.child == 0))
