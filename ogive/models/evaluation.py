@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -89,7 +89,12 @@ def measure(scored: DataFrame, target: Target, curves: bool = True) -> dict[tupl
 
 def evaluate(holdout: Holdout, models: Sequence[Model]) -> list[dict[str, Metrics]]:
     """Per model, its ``train`` and ``test`` metrics."""
-    measured = measure(score_parts(holdout.rows, models, "split"), models[0].target)
+    scored, target = score_parts(holdout.rows, models, "split"), models[0].target
+    with ExitStack() as stack:
+        # Binary metrics read the predictions twice, and those of trees and neighbours are costly.
+        if target.task == BINARY and any(model.predictor.helpers(model.encoder) for model in models):
+            stack.enter_context(cached(scored)).count()
+        measured = measure(scored, target)
     return [{part: measured.get((i, part), {}) for part in ("train", "test")} for i in range(len(models))]
 
 

@@ -2,11 +2,12 @@
 
 import pickle
 import tracemalloc
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
 
+from ogive.models.evaluation import evaluate, hold_out
 from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
 from ogive.models.trees import growth
@@ -14,11 +15,12 @@ from ogive.models.trees.binning import Binning
 from ogive.models.trees.blocks import TrainingBlocks
 from ogive.models.trees.growth import Rule, Sapling, histogram_of
 from ogive.models.trees.packing import pack_tree, unpack_tree
-from ogive.models.trees.predictors import PartitionedForest
+from ogive.models.trees.predictors import PartitionedForest, TreeEnsemble
 from ogive.models.trees.tree import TREE_SCHEMA, to_rows
 from ogive.operators.encoding import Encoder, NumberInput
-from ogive.operators.sampling import ALL_ROWS
+from ogive.operators.sampling import ALL_ROWS, Split
 from ogive.session import TASK_ROWS_SETTING
+from ogive.tasks import BINARY
 from tests.models.test_training import estimates
 from tests.support.comparison import assert_close
 
@@ -121,3 +123,18 @@ def test_a_subtree_searched_in_pieces_is_the_same_and_needs_less_memory(monkeypa
         assert_close(values, getattr(whole, name))
     bins, (weights, _) = binned(60_000)
     assert_close(np.bincount(tree.leaves(BINNING, bins), weights), tree.rows * (tree.child == 0))
+
+
+def test_a_binary_model_scores_each_row_once_for_all_its_metrics(spark):
+    seen, target = spark.sparkContext.accumulator(0), Target("high", BINARY, (0, 1))
+
+    class Counting(TreeEnsemble):
+        def _predict(self, bins):
+            seen.add(bins.shape[1])
+            return super()._predict(bins)
+
+    rows = noisy_rows(spark, 500, 20).selectExpr("*", "INT(y > 30) AS high")
+    (model,) = fit_models(rows, target, ["a", "b"], [Spec("decision_tree", depth=1)])
+    with hold_out(target.usable_rows(rows, ["a", "b"]), target, Split()) as holdout:
+        (metrics,) = evaluate(holdout, [replace(model, predictor=Counting(**vars(model.predictor)))])
+    assert seen.value == 500 and {"f1", "roc_auc"} <= set(metrics["test"])
