@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 
 from ogive.functions.sql import quoted
 from ogive.llm.texts import Texts, offsets_of
+from ogive.session import limit_batch_bytes
 
 # Null counts as empty, and bytes that are not UTF-8 as replacement characters.
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 PORTION_BYTES = 1 << 20
-# Spark's default batches suit narrow rows. Of texts, the copies of a batch on both sides take hundreds of megabytes.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * PORTION_BYTES
 
 TextKernel = Callable[[Texts], Sequence]
 
@@ -29,8 +28,7 @@ def map_texts(
 
     Each task makes one kernel. A computed column takes the place of a kept one of the same name.
     """
-    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_batch_bytes(docs.sparkSession)
     computed = StructType.fromDDL(schema)
     fields = to_arrow_schema(computed)
     rows = docs.selectExpr(*(quoted(name) for name in keep if name.lower() not in computed.names), TEXT)

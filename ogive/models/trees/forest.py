@@ -20,7 +20,7 @@ from ogive.models.trees.packing import SUBTREE_SCHEMA, narrow, pack, pack_tree,
 from ogive.models.trees.predictors import PartitionedForest, SingleTree, TreeEnsemble, can_travel, rows_by_leaf
 from ogive.models.trees.tree import Tree
 from ogive.operators.sampling import poisson_draws
-from ogive.session import checkpoint_measuring, shuffle_width, task_rows
+from ogive.session import checkpoint_measuring, limit_batch_bytes, shuffle_width, task_rows
 
 # Passes go on until the trees have this many nodes to hand out, so that even a single small tree keeps many tasks busy.
 MIN_SUBTREES = 16
@@ -132,6 +132,7 @@ def _grow(blocks: TrainingBlocks, nursery: _Nursery, count: int) -> _Grown:
     if not any(handed_out):
         return _Grown(nursery.binning, tops)
 
+    limit_batch_bytes(spark)
     parts = blocks.table.mapInArrow(partial(nursery.deal, tops, handed_out), "tree int, node int, packed binary")
     groups = parts.repartition(shuffle_width(spark), "tree", "node").groupBy("tree", "node")
     subtrees = groups.applyInArrow(lambda group: nursery.grow_subtree(saplings, group), SUBTREE_SCHEMA)

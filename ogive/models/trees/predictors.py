@@ -19,7 +19,7 @@ from ogive.models.trees.tree import TREE_SCHEMA, Tree, from_rows, to_rows
 from ogive.operators.batches import reduce_batches
 from ogive.operators.encoding import Encoder
 from ogive.operators.joins import lookup
-from ogive.session import checkpoint, checkpoint_measuring, shuffle_width, task_rows
+from ogive.session import checkpoint, checkpoint_measuring, limit_batch_bytes, shuffle_width, task_rows
 from ogive.sources.files import Folder
 
 # A model travels with the tasks if it has at most this many nodes for each row that a task may hold.
@@ -140,6 +140,7 @@ class PartitionedForest:
     @classmethod
     def load(cls, folder: Folder, saved: dict) -> "PartitionedForest":
         """Undo :meth:`save`."""
+        limit_batch_bytes(folder.spark)
         subtrees = folder.spark.read.parquet((folder / "subtrees").path)
         if "packed" not in subtrees.columns:
             subtrees = subtrees.mapInArrow(_pack_listed, SUBTREE_SCHEMA)
@@ -158,6 +159,7 @@ class PartitionedForest:
     def _with_mean(self, encoder: Encoder, df: DataFrame) -> DataFrame:
         """Rows with equal bins are scored once. Blocks of them visit the subtrees, and sum the answers that return."""
         spark, binning, outputs = df.sparkSession, self.binning, self.tops[0].value.shape[1]
+        limit_batch_bytes(spark)
         keyed = _with_binned("_bins", binning, encoder, partial(_as_keys, binning), "binary", df)
         rows, count = checkpoint_measuring(keyed, "count(*)")
         width = max(math.ceil(count / task_rows(spark)), spark.sparkContext.defaultParallelism)

@@ -19,7 +19,7 @@ from ogive.models.trees.predictors import PartitionedForest, TreeEnsemble
 from ogive.models.trees.tree import TREE_SCHEMA, to_rows
 from ogive.operators.encoding import Encoder, NumberInput
 from ogive.operators.sampling import ALL_ROWS, Split
-from ogive.session import TASK_ROWS_SETTING
+from ogive.session import BATCH_BYTES, BATCH_BYTES_SETTING, TASK_ROWS_SETTING
 from ogive.tasks import BINARY
 from tests.models.test_training import estimates
 from tests.support.comparison import assert_close
@@ -138,3 +138,12 @@ def test_a_binary_model_scores_each_row_once_for_all_its_metrics(spark):
     with hold_out(target.usable_rows(rows, ["a", "b"]), target, Split()) as holdout:
         (metrics,) = evaluate(holdout, [replace(model, predictor=Counting(**vars(model.predictor)))])
     assert seen.value == 500 and {"f1", "roc_auc"} <= set(metrics["test"])
+
+
+@pytest.mark.parametrize("chosen", [None, 100_000])
+def test_forests_ask_for_small_batches_unless_a_size_was_chosen(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(BATCH_BYTES_SETTING, chosen)
+    fit_models(noisy_rows(session, 100, 5), NUMBER, ["a", "b"], [Spec("random_forest", trees=16)])
+    assert session.conf.get(BATCH_BYTES_SETTING) == str(chosen or BATCH_BYTES)
