@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import groupby
 
@@ -63,7 +63,8 @@ class TreeEnsemble:
     def with_output(self, name: str, encoder: Encoder, df: DataFrame) -> DataFrame:
         """Add the model's output under the given name."""
         output_type = "array<double>" if self.trees[0].value.shape[1] > 1 else "double"
-        return _with_binned(name, self.binning, encoder, self._predict, output_type, df)
+        light = replace(self, trees=[tree.for_scoring() for tree in self.trees])
+        return _with_binned(name, self.binning, encoder, light._predict, output_type, df)
 
     def estimate(self, encoder: Encoder) -> str:
         """SQL for the expected value, the positive class's probability, or all classes' probabilities."""

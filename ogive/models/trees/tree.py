@@ -63,6 +63,11 @@ class Tree:
             moving = moving.compress(self.child[at] > 0)
         return nodes
 
+    def for_scoring(self) -> "Tree":
+        """The tree without the depths, sizes and gains of its nodes, which tasks that only score rows do not need."""
+        cut = self.cut.astype(np.min_scalar_type(self.cut.max()))
+        return Tree(cut, self.child, self.depth[:0], self.rows[:0], self.gain[:0], self.value)
+
     def gains(self, binning: Binning) -> np.ndarray:
         """The squared error that the splits on each term remove."""
         splits = self.child > 0

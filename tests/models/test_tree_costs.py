@@ -147,3 +147,10 @@ def test_forests_ask_for_small_batches_unless_a_size_was_chosen(spark, chosen):
         session.conf.set(BATCH_BYTES_SETTING, chosen)
     fit_models(noisy_rows(session, 100, 5), NUMBER, ["a", "b"], [Spec("random_forest", trees=16)])
     assert session.conf.get(BATCH_BYTES_SETTING) == str(chosen or BATCH_BYTES)
+
+
+def test_a_tree_travels_to_scoring_tasks_at_under_half_its_size():
+    (tree, _), (bins, _) = grown(5000), binned(6000)
+    light = tree.for_scoring()
+    assert len(pickle.dumps(light)) < len(pickle.dumps(tree)) / 2
+    assert_close(light.value[light.leaves(BINNING, bins)], tree.value[tree.leaves(BINNING, bins)])
