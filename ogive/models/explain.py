@@ -1,6 +1,7 @@
 """Why a model predicts what it does: dependence curves, permutation importance and tree rules.
 
-Altered copies of a row are generated, scored and aggregated inside one stage, and never stored.
+Altered copies of a row are generated, scored and aggregated inside one stage, and never stored. The mean of a sum of
+small trees needs no copies: it follows from how many rows can reach each leaf.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +10,7 @@ from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ogive.functions.sql import (
@@ -26,8 +28,9 @@ from ogive.models.evaluation import measure, score_parts
 from ogive.models.model import Model, with_estimates
 from ogive.models.runs import tree_importances
 from ogive.models.selection import CURVE_METRICS, ERROR_METRICS, scoring_metrics
-from ogive.models.trees.predictors import SingleTree
+from ogive.models.trees.predictors import SingleTree, TreeEnsemble
 from ogive.operators.balance import range_count
+from ogive.operators.batches import reduce_batches
 from ogive.operators.ordering import number_rows
 from ogive.operators.profiling import may_have_few_values
 from ogive.operators.quantiles import summarize
@@ -38,6 +41,8 @@ from ogive.validation import is_numeric, require, require_columns
 
 # Node numbers double with each level, and must fit an int.
 MAX_RULE_DEPTH = 30
+# Up to this size of tree, counting rows at every leaf is cheaper than scoring altered copies of them.
+MAX_COUNTED_NODES = 255
 
 _STEP_TYPE = "struct<node_id:int, term:int, feature:string, threshold:double, direction:string>"
 
@@ -246,15 +251,20 @@ def _tree_nodes(model: Model) -> dict[int, dict]:
     return described
 
 
-def _what_if(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]], of_class: object) -> DataFrame:
-    """One copy of each row per ``_case``, with that case's feature values, and its ``_prediction``."""
+def _altered(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]]) -> DataFrame:
+    """One copy of each row per ``_case``, with that case's feature values."""
     changed = {}
     for name in dict.fromkeys(name for case in cases for name in case):
         require(name in model.encoder.features, f"{name} is not a feature of the model.")
         values = constant([case.get(name) for case in cases], f"array<{_grid_type(rows, name)}>")
         changed[name] = f"coalesce({values}[_case], CAST({quoted(name)} AS {_grid_type(rows, name)}))"
-    copies = spread(rows).selectExpr("*", f"explode({constant(list(range(len(cases))), 'array<int>')}) AS _case")
-    prepared, (estimate,) = with_estimates(with_expressions(copies, changed), [model])
+    copies = rows.selectExpr("*", f"explode({constant(list(range(len(cases))), 'array<int>')}) AS _case")
+    return with_expressions(copies, changed)
+
+
+def _what_if(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]], of_class: object) -> DataFrame:
+    """The altered copies of the rows, each with its ``_prediction``."""
+    prepared, (estimate,) = with_estimates(_altered(spread(rows), model, cases), [model])
     if model.target.has_many_classes:
         require(of_class in model.target.classes, "Name the class whose probability is to be followed.")
         estimate = f"{estimate}[{list(model.target.classes).index(of_class)}]"
@@ -262,10 +272,37 @@ def _what_if(rows: DataFrame, model: Model, cases: Sequence[Mapping[str, object]
 
 
 def _mean_predictions(rows: DataFrame, model: Model, cases: Sequence[Mapping], of_class: object) -> list[float]:
+    own = model.predictor
+    is_sum = isinstance(own, TreeEnsemble) and own.link == "identity" and not model.target.has_many_classes
+    if is_sum and max(map(len, own.trees)) <= MAX_COUNTED_NODES:
+        return _means_from_leaf_counts(rows, model, cases)
     means = _what_if(rows, model, cases, of_class).groupBy("_case").avg("_prediction")
     return [mean for _, mean in sorted(means.collect())]
 
 
+def _means_from_leaf_counts(rows: DataFrame, model: Model, cases: Sequence[Mapping]) -> list[float]:
+    """An altered row ends at a leaf if the case passes the splits on the altered features, and the row all others."""
+    ensemble, encoder, binning = model.predictor, model.encoder, model.predictor.binning
+    encoder.require_inputs(rows)
+    examples = _altered(rows.limit(1), model, cases).selectExpr(*encoder.raw_inputs(), "_case").toArrow()
+    case_bins = binning.bins(encoder, examples.sort_by("_case").columns)
+    altered = [frozenset(map(encoder.features.index, case)) for case in cases]
+    kinds = list(dict.fromkeys(altered))
+
+    def count(batch: pa.RecordBatch) -> list[tuple]:
+        bins = binning.bins(encoder, batch.columns)
+        by_kind = ((leaf for tree in ensemble.trees for leaf in tree.reachable(binning, bins, free)) for free in kinds)
+        return [(len(batch), np.array([[np.count_nonzero(here) for _, here in leaves] for leaves in by_kind]))]
+
+    ((total, counts),) = reduce_batches(spread(rows.selectExpr(*encoder.raw_inputs())), count)
+    sums = {}
+    for free, sizes in zip(kinds, counts, strict=True):
+        others = set(range(len(encoder.features))) - free
+        leaves = ((tree, *leaf) for tree in ensemble.trees for leaf in tree.reachable(binning, case_bins, others))
+        sums[free] = sizes @ np.array([tree.value[node, 0] * here for tree, node, here in leaves])
+    return [sums[free][i] / total / ensemble.divisor + ensemble.start[0] for i, free in enumerate(altered)]
+
+
 def _grid_type(rows: DataFrame, name: str) -> str:
     return "double" if is_numeric(rows, name) else "string"
 

@@ -1,7 +1,7 @@
 """A binary tree as parallel arrays over its nodes."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -63,6 +63,20 @@ class Tree:
             moving = moving.compress(self.child[at] > 0)
         return nodes
 
+    def reachable(self, binning: Binning, bins: np.ndarray, free: Container[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf, and which columns of ``bins`` reach it if they go both ways at splits on ``free`` features."""
+        pending = [(0, np.ones(bins.shape[1], bool))]
+        while pending:
+            node, here = pending.pop()
+            child, cut = int(self.child[node]), int(self.cut[node])
+            if not child:
+                yield node, here
+            elif binning.feature[cut] in free:
+                pending += [(child, here), (child + 1, here)]
+            else:
+                right = here & binning.goes_right(bins, slice(None), cut)
+                pending += [(child, here ^ right), (child + 1, right)]
+
     def for_scoring(self) -> "Tree":
         """The tree without the depths, sizes and gains of its nodes, which tasks that only score rows do not need."""
         cut = self.cut.astype(np.min_scalar_type(self.cut.max()))

@@ -7,6 +7,7 @@ from dataclasses import asdict, replace
 import numpy as np
 import pytest
 
+from ogive.models import explain
 from ogive.models.evaluation import evaluate, hold_out
 from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
@@ -154,3 +155,22 @@ def test_a_tree_travels_to_scoring_tasks_at_under_half_its_size():
     light = tree.for_scoring()
     assert len(pickle.dumps(light)) < len(pickle.dumps(tree)) / 2
     assert_close(light.value[light.leaves(BINNING, bins)], tree.value[tree.leaves(BINNING, bins)])
+
+
+def test_dependence_of_boosted_trees_is_exact_without_scoring_copies(spark, monkeypatch):
+    rows = noisy_rows(spark, 400, 30).selectExpr(
+        "row_id", "nullif(a, 3) AS a", "b", "nullif(STRING(row_id % 4), '3') AS kind", "y + b * (row_id % 4) AS y"
+    )
+    features = ["kind", "a", "b"]
+    (model,) = fit_models(rows, NUMBER, features, [Spec("gradient_boosting", trees=3, rate=0.7)])
+
+    def means():
+        single = explain.partial_dependence(rows, model, features, 5)
+        paired = explain.partial_dependence_2d(rows, model, "a", "kind", 3)
+        return [row.average_prediction for table in (single, paired) for row in table.collect()]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(explain, "MAX_COUNTED_NODES", 0)
+        from_copies = means()
+    monkeypatch.delattr(explain, "_what_if")
+    assert_close(means(), from_copies)
