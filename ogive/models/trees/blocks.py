@@ -200,14 +200,21 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordB
     return (own for _, own in groupby(slices, key=lambda rows: rows["_block"][0].as_py()))
 
 
+def _binned(encoders: Sequence[Encoder], binnings: Sequence[Binning], rows: pa.RecordBatch) -> list[tuple]:
+    samples = []
+    for binning, encoder, weights in zip(binnings, encoders, as_matrix(rows["weights"]).T, strict=True):
+        own, bins = np.flatnonzero(weights > 0), binning.bins(encoder, rows.columns)
+        ids, labels = rows["id"].to_numpy(), as_numbers(rows["label"])
+        samples.append((ids[own], labels[own], weights[own].astype(np.int16), bins.take(own, axis=1)))
+    return samples
+
+
 def _pack(
     encoders: Sequence[Encoder], binnings: Sequence[Binning], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each batch is binned as it arrives, so that a task never holds the raw values of a whole block."""
     for parts in _by_block(batches):
-        rows, block = pa.concat_batches(list(parts)), []
-        for binning, encoder, weights in zip(binnings, encoders, as_matrix(rows["weights"]).T, strict=True):
-            own = rows.filter(weights > 0)
-            labels, bins = as_numbers(own["label"]), binning.bins(encoder, own.columns)
-            block.append(Cells.of(binning, own["id"].to_numpy(), labels, weights[weights > 0].astype(np.int16), bins))
+        samples = zip(binnings, *(_binned(encoders, binnings, rows) for rows in parts), strict=True)
+        block = [Cells.of(binning, *map(np.hstack, zip(*own, strict=True))) for binning, *own in samples]
         cells = max(own.bins.shape[1] for own in block)
         yield pa.record_batch({"block": [pickle.dumps(list(map(tuple, block)))], "cells": [cells]})

@@ -5,6 +5,7 @@ import tracemalloc
 from dataclasses import asdict, replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ogive.models import explain
@@ -13,7 +14,7 @@ from ogive.models.target import Target
 from ogive.models.training import Spec, fit_models
 from ogive.models.trees import growth
 from ogive.models.trees.binning import Binning
-from ogive.models.trees.blocks import TrainingBlocks
+from ogive.models.trees.blocks import TrainingBlocks, _pack, read_block
 from ogive.models.trees.growth import Rule, Sapling, histogram_of
 from ogive.models.trees.packing import pack_tree, unpack_tree
 from ogive.models.trees.predictors import PartitionedForest, TreeEnsemble
@@ -174,3 +175,18 @@ def test_dependence_of_boosted_trees_is_exact_without_scoring_copies(spark, monk
         from_copies = means()
     monkeypatch.delattr(explain, "_what_if")
     assert_close(means(), from_copies)
+
+
+def test_raw_rows_are_let_go_while_a_block_is_binned():
+    values, held = list(range(5000)), []
+    columns = dict.fromkeys(("a", "b", "label", "id"), values) | {"weights": [[1]] * 5000, "_block": [0] * 5000}
+
+    def batches():
+        for _ in range(20):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch(columns)
+
+    (packed,) = _pack([ENCODER], [Binning([[10.0], [20.0]], [])], batches())
+    (cells,) = read_block(packed["block"][0].as_py())
+    assert cells.sums(cells.weights, 1)[0].tolist() == [220, 200, 99_580]
+    assert max(held) - held[0] < 5 * pa.record_batch(columns).nbytes
