@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from ogive.functions.sql import array, columns, constant, literal, quoted
 from ogive.operators.batches import as_matrix, as_numbers, map_points
-from ogive.operators.box_tree import BoxTree, PointIndex, Search
+from ogive.operators.box_tree import QUERY_CHUNK, BoxTree, PointIndex, Search
 from ogive.operators.joins import lookup
 from ogive.operators.sampling import uniform
 from ogive.session import checkpoint, shuffle_width, spread, task_rows
@@ -27,6 +27,8 @@ MAX_CELLS = 1 << 16
 SAMPLES_PER_CELL = 32
 # A point of up to this many coordinates counts as one narrow row.
 NARROW_POINT = 16
+# A task answers its queries in batches of this many, so that only the finished lists add up.
+QUERY_BATCH = 8 * QUERY_CHUNK
 
 
 def first_copies(points: DataFrame, copies: int) -> DataFrame:
@@ -93,14 +95,15 @@ class _Join:
         kept = list(map(quoted, queries.columns))
 
         asked = {"_query": F.monotonically_increasing_id(), "_label": self.query_label, "_radius": limit}
-        at_home = self._visit(checkpoint(queries.withColumns(asked).withColumn("_cell", _own_cell(tree))), cells)
+        placed = checkpoint(queries.withColumns(asked).withColumn("_cell", _own_cell(tree)))
+        at_home = self._visit(placed, cells, None if search.per_label else tree)
         at_home = at_home.withColumn("_radius", F.coalesce(F.get("neighbours", search.k - 1).distance, limit))
         if search.per_label:
             at_home = checkpoint(at_home)
             shortest = at_home.groupBy("_label").agg(F.min("_radius").alias("_radius"))
             at_home = lookup(at_home.drop("_radius"), shortest, ["_label"])
-        other_cells = F.array_except(_touched_cells(tree, search), F.array("_cell"))
-        at_home = checkpoint(at_home.withColumn("_others", other_cells))
+            at_home = at_home.withColumn("_others", _touched_cells(tree, search))
+        at_home = checkpoint(at_home.withColumn("_others", F.array_except("_others", F.array("_cell"))))
 
         # A query gets at most one list of k neighbours from each cell that it touches.
         visits = at_home.selectExpr("_query", "point", "_label", "_radius", "explode(_others) AS _cell")
@@ -121,18 +124,30 @@ class _Join:
         tree.enclose(boxes["_cell"].to_numpy(), as_matrix(boxes["low"]), as_matrix(boxes["high"]), label_ranges)
         return tree, cells
 
-    def _visit(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
-        """Add to each visit its ``neighbours`` among the stored points of the ``_cell`` that it names."""
+    def _visit(self, visits: DataFrame, cells: DataFrame, tree: BoxTree | None = None) -> DataFrame:
+        """Add to each visit its ``neighbours`` among the stored points of the ``_cell`` that it names.
+
+        Given the ``tree`` of cells, the same Python worker lists in ``_others`` those that could hold nearer ones.
+        """
         spark = visits.sparkSession
         search = self.search
-        result_type = to_arrow_type(self.result_type)
+        added = {"neighbours": self.result_type} | ({"_others": ArrayType(LongType())} if tree else {})
+        types = {name: to_arrow_type(data_type) for name, data_type in added.items()}
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
-            found = pa.array([[]] * len(asked), result_type)
-            if len(asked) and len(rows):
-                cell = _Cell(rows.drop_columns(["_cell", "_shard"]))
-                found = cell.answer(asked["point"], asked["_label"], as_numbers(asked["_radius"]), search)
-            return asked.drop_columns("_shard").append_column("neighbours", found)
+            cell = _Cell(rows.drop_columns(["_cell", "_shard"])) if len(asked) and len(rows) else None
+            lists = {name: [] for name in types}
+            for batch in (asked.slice(start, QUERY_BATCH) for start in range(0, len(asked), QUERY_BATCH)):
+                points, labels, radii = batch["point"], batch["_label"], as_numbers(batch["_radius"])
+                nothing = [[]] * len(batch)
+                found = cell.answer(points, labels, radii, search) if cell else pa.array(nothing, types["neighbours"])
+                lists["neighbours"].append(found)
+                if tree:
+                    lists["_others"].append(_touched(tree, search, points, labels, _narrowed(radii, found, search.k)))
+            for name, data_type in types.items():
+                asked = asked.append_column(name, pa.chunked_array(lists[name] or [pa.array([], data_type)]))
+            pa.default_memory_pool().release_unused()
+            return asked.drop_columns("_shard")
 
         load = dict(visits.groupBy("_cell").count().collect())
         tasks = [math.ceil(load.get(cell, 0) / task_rows(spark)) for cell in range(max(load, default=0) + 1)]
@@ -143,7 +158,7 @@ class _Join:
         )
         width = max(shuffle_width(spark), 2 * sum(tasks))
         asking, serving = (side.repartition(width, "_cell", "_shard").groupBy("_cell", "_shard") for side in sides)
-        schema = StructType([*visits.schema.fields, StructField("neighbours", self.result_type)])
+        schema = StructType([*visits.schema.fields, *(StructField(*field) for field in added.items())])
         return asking.cogroup(serving).applyInArrow(answer, schema)
 
 
@@ -172,13 +187,25 @@ def _own_cell(tree: BoxTree) -> Column:
 def _touched_cells(tree: BoxTree, search: Search) -> Column:
     @F.arrow_udf("array<long>")
     def touched_cells(points: pa.Array, labels: pa.Array, radii: pa.Array) -> pa.Array:
-        askers, leaves, _ = tree.reach(as_matrix(points), search.squared_reach(as_numbers(radii)), _labels(labels))
-        order = np.argsort(askers)
-        return _lists(askers[order], pa.array(leaves[order]), len(points))
+        return _touched(tree, search, points, labels, as_numbers(radii))
 
     return touched_cells("point", "_label", "_radius")
 
 
+def _touched(tree: BoxTree, search: Search, points: pa.Array, labels: pa.Array, radii: np.ndarray) -> pa.Array:
+    askers, leaves, _ = tree.reach(as_matrix(points), search.squared_reach(radii), _labels(labels))
+    order = np.argsort(askers)
+    return _lists(askers[order], pa.array(leaves[order]), len(points))
+
+
+def _narrowed(radii: np.ndarray, neighbours: pa.Array, k: int) -> np.ndarray:
+    """The distance of each query's last neighbour if it has ``k`` of them, and else its radius."""
+    offsets, narrowed = neighbours.offsets.to_numpy(), radii.copy()
+    is_full = np.diff(offsets) == k
+    narrowed[is_full] = as_numbers(neighbours.values.field("distance"))[offsets[1:][is_full] - 1]
+    return narrowed
+
+
 def _labels(column: pa.Array) -> np.ndarray | None:
     return None if column.null_count else column.to_numpy()
 

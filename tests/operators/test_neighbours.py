@@ -3,10 +3,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ogive.operators import neighbours
 from ogive.operators.box_tree import PointIndex, Search
 from ogive.operators.neighbours import with_neighbours
 from ogive.operators.outliers import distance, isolation, local
 from ogive.plans.unsupervised.outliers import NEIGHBOUR_SLACK
+from ogive.session import checkpoint
 from tests.support import brute_force
 from tests.support.comparison import assert_close
 from tests.support.frames import NAN, cloud_frame, fetch, frame
@@ -110,3 +112,20 @@ def test_points_that_would_overfill_the_cells_are_refused(cramped, monkeypatch):
     points = cramped.range(100).selectExpr("id", "array(DOUBLE(id)) AS point")
     with pytest.raises(ValueError, match="allow larger cells"):
         with_neighbours(points, points, Search(1))
+
+
+def test_a_search_in_a_cell_needs_no_second_python_worker(cramped, monkeypatch, capsys):
+    plans = []
+
+    def explained(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return checkpoint(df)
+
+    monkeypatch.setattr(neighbours, "checkpoint", explained)
+    monkeypatch.setattr(neighbours, "QUERY_BATCH", 7)
+    points = cramped.range(200).selectExpr("id", "array(DOUBLE(id * id)) AS point", "id AS label")
+    found = with_neighbours(points, points, Search(1)).selectExpr("id", "neighbours[0].id")
+    assert dict(found.collect()) == {number: abs(number - 1) for number in range(200)}
+    (searching,) = (plan for plan in plans if "CoGroups" in plan)
+    assert "EvalPython" not in searching
