@@ -7,7 +7,7 @@ the windows are dealt to shards in such a way that equal ones always meet:
    All others are *candidates*.
 2. An anchor goes to the shard of one place where it occurs, which keeps a copied passage in one piece beside its
    original. A frequent anchor is a shard of its own, which spreads a hot passage over many tasks.
-3. Runs of candidates are cut out as fragments, and equal fragments are merged before they are shuffled.
+3. Runs of candidates are cut out as fragments, and equal fragments are merged as they are cut and again when shuffled.
 4. A suffix array over each shard finds the *first* occurrence of every window. The other candidates are repeats.
 
 A shard that is still too large, as when a common phrase stands in countless contexts, goes through the same steps once
@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ogive.functions.sql import columns
@@ -50,6 +51,11 @@ _AS_FRAGMENT = (
 )
 _PLACE = "doc long, variant long, start int"
 _RUN = f"{_PLACE}, end int"
+# One row for each stretch of neighbouring runs, whatever their shards.
+_JOINED_RUNS = """inline(arrays_zip(
+    filter(runs, (run, i) -> run.start IS DISTINCT FROM get(runs, i - 1).end).start,
+    filter(runs, (run, i) -> run.end IS DISTINCT FROM get(runs, i + 1).start).end
+))"""
 
 
 @dataclass(frozen=True)
@@ -86,9 +92,7 @@ def _marks(fragments: DataFrame, windows: Windows, layer: int) -> DataFrame:
     pieces = map_rows(wanted, partial(_pieces, windows), f"shard long, {_PLACE}, bytes binary")
     earliest = pieces.groupBy("shard", "bytes").agg(*columns("min(struct(doc, variant, start)) AS at"))
     distinct = staged(earliest.select("shard", "at.*", "bytes"))
-    marks = candidates.selectExpr(*_DOCUMENT, "inline(runs)").selectExpr(
-        *_DOCUMENT, "start", "end", f"{layer} AS layer"
-    )
+    marks = candidates.selectExpr(*_DOCUMENT, f"{_JOINED_RUNS} AS (start, end)", f"{layer} AS layer")
 
     if windows.anchor < windows.window:
         sizes = distinct.groupBy("shard").agg(*columns("sum(length(bytes)) AS size"))
@@ -132,7 +136,10 @@ def _anchored(windows: Windows, batch: pa.RecordBatch) -> Iterator[list]:
 
 
 def _pieces(windows: Windows, batch: pa.RecordBatch) -> Iterator[list]:
-    """The bytes of each stretch of neighbouring runs that go to one shard. Longer anchors make them overlap more."""
+    """The bytes of each stretch of neighbouring runs that go to one shard. Longer anchors make them overlap more.
+
+    Of the equal pieces of a shard only the earliest can hold a first window, so a portion's copies yield them once.
+    """
     window = windows.window
     for portion in portions([batch], "bytes", PORTION_BYTES * (window - windows.anchor + 1) // window):
         texts, owner = Texts(portion["bytes"]), portion["runs"].value_parent_indices().to_numpy()
@@ -142,7 +149,11 @@ def _pieces(windows: Windows, batch: pa.RecordBatch) -> Iterator[list]:
         doc, variant, origin = (column[owner[first]] for column in arrays(portion, *_DOCUMENT, "start"))
         data, shift = texts.data.tobytes(), texts.offsets[owner[first]] - origin
         slices = map(slice, (shift + start[first]).tolist(), (shift + end[last] + window - 1).tolist())
-        yield [shard[first], doc, variant, start[first], [data[piece] for piece in slices]]
+        pieces, shard, start = pa.array([data[piece] for piece in slices], pa.binary()), shard[first], start[first]
+        content = pc.dictionary_encode(pieces).indices.to_numpy()
+        order = np.lexsort((start, variant, doc, shard, content))
+        earliest = order[group_offsets(content[order], shard[order])[:-1]]
+        yield [*(column[earliest] for column in (shard, doc, variant, start)), pieces.take(earliest)]
 
 
 def _first_windows(window: int, batch: pa.RecordBatch, shards: np.ndarray) -> Iterator[list]:

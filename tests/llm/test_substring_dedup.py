@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ogive.llm import queries
 from ogive.llm.minimizers import anchor_runs
-from ogive.llm.substring_dedup import Windows, remove_repeats
+from ogive.llm.substring_dedup import Windows, _pieces, remove_repeats
 from ogive.llm.suffix_array import permuted_prefixes, suffix_array
 from ogive.llm.texts import Texts
 from tests.llm import brute_force
@@ -80,3 +80,17 @@ def test_texts_under_one_id_stay_apart_although_a_short_hash_confuses_them(spark
     docs = documents(spark, [first + second, third + third], [None, None])
     assert len(set(docs.selectExpr("hash(text)").collect())) == 1
     assert {row.kept.decode() for row in remove_repeats(docs).collect()} == {first + second, third}
+
+
+def test_many_copies_yield_only_the_pieces_of_the_earliest():
+    text = prose(300, 1).encode()
+    _, starts, ends, anchors, _ = anchor_runs(Texts(pa.array([text])), 100, 32)
+    runs = pa.StructArray.from_arrays([starts, ends, anchors], ["start", "end", "shard"])
+    (runs,) = pa.ListArray.from_arrays([0, len(runs)], runs)
+
+    def pieces(ids):
+        rows = [{"doc": doc, "variant": 0, "start": 0, "bytes": text, "runs": runs} for doc in ids]
+        (columns,) = _pieces(Windows(), pa.RecordBatch.from_pylist(rows))
+        return [column.tolist() for column in columns]
+
+    assert pieces(range(100, 0, -1)) == pieces([1])
